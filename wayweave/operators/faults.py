@@ -68,17 +68,19 @@ def twin_clusters(vertices: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     )
 
 
+def with_levels(staged: DataFrame) -> DataFrame:
+    """Add whether a way ``is_raised_or_sunk`` as a bridge or tunnel, and its ``layer`` as exact text."""
+    is_raised_or_sunk = T.is_set(staged.tags, "bridge") | T.is_set(staged.tags, "tunnel")
+    return staged.withColumns({"is_raised_or_sunk": is_raised_or_sunk, "layer": F.expr("coalesce(tags['layer'], '0')")})
+
+
 def crossing_segments(staged: DataFrame) -> DataFrame:
     """Each pair of segments of two ways that cross without a common point of their lines.
 
     The lower ``osm_id`` comes first. ``separated`` says whether a bridge, a tunnel or different
     layers explain the crossing.
     """
-    levels = {
-        "is_raised_or_sunk": T.is_set(staged.tags, "bridge") | T.is_set(staged.tags, "tunnel"),
-        "layer": F.expr("coalesce(tags['layer'], '0')"),
-    }
-    pieces = segments(staged.withColumns(levels), "osm_id", *levels)
+    pieces = segments(with_levels(staged), "osm_id", "is_raised_or_sunk", "layer")
     crossings = segment_pairs(pieces, pieces, F.expr("osm_id < other_osm_id") & segments_cross(SEGMENT, OTHER_SEGMENT))
     return crossings.selectExpr("*", "is_raised_or_sunk OR other_is_raised_or_sunk OR layer != other_layer AS separated")
 

@@ -65,7 +65,7 @@ def divide(edges: DataFrame) -> CellGraph:
     Islands that fit a cell stay whole and share cells with others. Larger ones are cut into
     compact tiles along ``place``.
     """
-    return _divide_stored(*materialize_and_count(edges))
+    return divide_counted(*materialize_and_count(edges), CELL_EDGES.read(edges.sparkSession))
 
 
 def divide_for_searches(edges: DataFrame) -> CellGraph:
@@ -75,18 +75,20 @@ def divide_for_searches(edges: DataFrame) -> CellGraph:
     share of the searches, like the small side of a broadcast join.
     """
     edges, n_edges = materialize_and_count(edges)
-    if n_edges > CELL_EDGES.read(edges.sparkSession):
-        return _divide_stored(edges, n_edges)
+    cell_edges = CELL_EDGES.read(edges.sparkSession)
+    if n_edges > cell_edges:
+        return divide_counted(edges, n_edges, cell_edges)
     return CellGraph(edges.selectExpr("*", "0 AS cell", *_NO_PORTALS), n_edges, n_cells=1, is_cut=False)
 
 
-def _divide_stored(edges: DataFrame, n_edges: int) -> CellGraph:
+def divide_counted(edges: DataFrame, n_edges: int, cell_edges: int) -> CellGraph:
+    """:func:`divide` for edges that are already stored and counted, with a chosen size of cell."""
     spark = edges.sparkSession
-    cell_edges = CELL_EDGES.read(spark)
+    n_tiles = task_count(spark, n_edges, cell_edges)
     # Shared cells are filled to a quarter on average, which leaves room for uneven hashing.
     n_shared = task_count(spark, 4 * n_edges, cell_edges)
     shared_cell = f"pmod(hash(island), {n_shared})"
-    labelled = tile_and_label(edges, n_edges)
+    labelled = tile_and_label(edges, n_edges, n_tiles)
     if n_edges <= cell_edges:
         placed = materialize(labelled.selectExpr("* EXCEPT (tile)", f"{shared_cell} AS cell"))
         return CellGraph(_mark_portals(placed, is_cut=False), n_edges, n_shared, is_cut=False)
@@ -99,8 +101,7 @@ def _divide_stored(edges: DataFrame, n_edges: int) -> CellGraph:
         where=f"cell >= {n_shared}",
     )
     is_cut = n_cut_edges > 0
-    n_cells = n_shared + (task_count(spark, n_edges, cell_edges) if is_cut else 0)
-    return CellGraph(_mark_portals(placed, is_cut), n_edges, n_cells, is_cut)
+    return CellGraph(_mark_portals(placed, is_cut), n_edges, n_shared + n_tiles * is_cut, is_cut)
 
 
 def _mark_portals(edges: DataFrame, is_cut: bool) -> DataFrame:

@@ -20,7 +20,8 @@ from wayweave.session import CELL_EDGES, task_count
 
 def with_islands(edges: DataFrame) -> DataFrame:
     """Add ``island`` to edges that have ``source``, ``target`` and ``place``."""
-    return tile_and_label(*materialize_and_count(edges)).drop("tile")
+    edges, n_edges = materialize_and_count(edges)
+    return tile_and_label(edges, n_edges, _tile_count(edges, n_edges)).drop("tile")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,11 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def tile_and_label(
-    edges: DataFrame, n_edges: int, order: Sequence[str] = ("place", "source", "target")
+    edges: DataFrame, n_edges: int, n_tiles: int, order: Sequence[str] = ("place", "source", "target")
 ) -> DataFrame:
-    """Add ``island`` to stored edges, and ``tile``: a run of them, in ``order``, that fits one task."""
-    spark = edges.sparkSession
-    n_tiles = task_count(spark, n_edges, CELL_EDGES.read(spark))
+    """Add ``island`` to stored edges, and ``tile``: which of ``n_tiles`` runs in ``order`` each is in."""
     # The hash divides even a hot vertex's parallel edges between tiles.
     tiled = edges.repartitionByRange(n_tiles, *order, F.xxhash64(*edges.columns))
     tiled = tiled.withColumn("tile", F.spark_partition_id())
@@ -64,10 +63,14 @@ def _merge_patches(links: DataFrame, at_most: int) -> DataFrame:
         return per_partition(links.repartition(1), _label_vertices, StructType.fromDDL("patch bigint, island bigint"))
     # With every link listed under both ends, a task sees whole neighbourhoods and always contracts them.
     both_ways = links.union(links.selectExpr("target", "source"))
-    labelled = tile_and_label(both_ways, 2 * at_most, order=("source", "target"))
+    labelled = tile_and_label(both_ways, 2 * at_most, _tile_count(links, 2 * at_most), order=("source", "target"))
     return materialize(labelled.selectExpr("source AS patch", "island").distinct())
 
 
+def _tile_count(edges: DataFrame, n_edges: int) -> int:
+    return task_count(edges.sparkSession, n_edges, CELL_EDGES.read(edges.sparkSession))
+
+
 def _label_edges(edges: pa.Table) -> Iterator[dict]:
     graph = LocalGraph(edges)
     yield columns_of(edges) | {"patch": graph.ids[graph.part_start[graph.source]]}

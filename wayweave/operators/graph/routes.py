@@ -60,15 +60,22 @@ def paths_in_cells(graph: CellGraph, legs: DataFrame) -> DataFrame:
     return in_lanes(graph, requests, find_paths, StructType.fromDDL(_PATH_SCHEMA))
 
 
-def join_legs(legs: DataFrame) -> DataFrame:
-    """Chain rows of ``from_node, to_node, total_cost, pos, steps`` into whole paths."""
+def fill_in_legs(graph: CellGraph, legs: DataFrame) -> DataFrame:
+    """Whole paths from their legs, each of which stays in one cell.
+
+    A leg is ``cell, source, target`` at position ``pos`` of the path ``from_node, to_node, total_cost``.
+    """
+    legs = materialize(legs)
+    stretches = paths_in_cells(graph, legs.selectExpr("cell", "source AS from_node", "target AS to_node").distinct())
+    stretches = stretches.selectExpr("cell", "from_node AS source", "to_node AS target", "steps")
     # Legs are found independently, so on free edges a later one may return to an earlier one.
     without_detours = """aggregate(steps, slice(steps, 1, 0), (path, step) -> concat(
         IF(array_contains(path.node, step.node), slice(path, 1, int(array_position(path.node, step.node)) - 1), path),
         array(step)))"""
     first_arrival = "int(array_position(steps.node, to_node))"
     return (
-        legs.groupBy(*PAIR, "total_cost")
+        legs.join(stretches, ["cell", "source", "target"])
+        .groupBy(*PAIR, "total_cost")
         .agg(F.expr("flatten(sort_array(collect_list(struct(pos, steps))).steps) AS steps"))
         .withColumn("steps", F.expr(f"IF({first_arrival} > 0, slice(steps, 1, {first_arrival} - 1), steps)"))
         .withColumn("steps", F.expr(f"IF(size(array_distinct(steps.node)) < size(steps), {without_detours}, steps)"))
@@ -86,15 +93,17 @@ def _paths_across_cells(graph: CellGraph, pairs: DataFrame) -> DataFrame:
     no_entries = "CAST(array() AS array<struct<cell: int, node: bigint>>)"
     seeds = goals.selectExpr("search", "search AS node", "0D AS agg_cost", f"{no_entries} AS trail").distinct()
     labels = explore(graph, seeds, goals=goals, on_entry="concat(trail, array(struct(cell, node)))")
-    legs = materialize(
+    legs = (
         labels.join(goals, ["search", "node"], "left_semi")
         .selectExpr("search", "node", "agg_cost", "trail", "posexplode(trail) AS (pos, entry)")
         .selectExpr(
-            "struct(search AS from_node, node AS to_node, agg_cost AS total_cost, pos) AS trip",
+            "search AS from_node",
+            "node AS to_node",
+            "agg_cost AS total_cost",
+            "pos",
             "entry.cell",
-            "entry.node AS from_node",
-            "coalesce(get(trail, pos + 1).node, node) AS to_node",
+            "entry.node AS source",
+            "coalesce(get(trail, pos + 1).node, node) AS target",
         )
     )
-    filled = legs.join(paths_in_cells(graph, legs.drop("trip").distinct()), ["cell", *PAIR])
-    return join_legs(filled.selectExpr("trip.*", "steps"))
+    return fill_in_legs(graph, legs)

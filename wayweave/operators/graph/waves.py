@@ -28,17 +28,11 @@ def find_labels(rows: pa.Table) -> Iterator[dict]:
     lane = _Lane(rows)
     portals = lane.graph.portals()
     for batch in lane.batches(np.arange(lane.n_waves)):
-        slot = np.flatnonzero(batch.cost < np.inf)
-        wave = np.searchsorted(batch.start, slot, side="right") - 1
-        node, arc = slot - batch.shift[wave], batch.via[slot]
-        row_of_slot = np.empty(len(batch.cost), dtype=np.int32)
-        row_of_slot[slot] = np.arange(len(slot))
-        parent = np.arange(len(slot))
-        moved = np.flatnonzero(arc >= 0)
-        parent[moved] = row_of_slot[batch.shift[wave[moved]] + lane.arcs.tail[arc[moved]]]
+        slot, wave, node, parent = batch.trees(lane.arcs)
+        arc = batch.via[slot]
         top, depth = climb(parent)
         seed_of_row = np.empty(len(slot), dtype=np.int64)
-        seed_of_row[row_of_slot[batch.seed_slot]] = batch.seeds
+        seed_of_row[np.searchsorted(slot, batch.seed_slot)] = batch.seeds
 
         wanted = (lane.n_goals[batch.waves][wave] == 0) | portals[node] | np.isin(slot, batch.goal_slot)
         keep = np.flatnonzero(wanted & (arc >= 0) & (batch.cost[slot] <= batch.bound[wave]))
@@ -56,6 +50,26 @@ def find_labels(rows: pa.Table) -> Iterator[dict]:
         }
 
 
+def find_shortcuts(rows: pa.Table) -> Iterator[dict]:
+    """The cost from each seed to the cell's portals, except where two cheaper shortcuts add up to it."""
+    lane = _Lane(rows)
+    portals = lane.graph.portals()
+    for batch in lane.batches(np.arange(lane.n_waves)):
+        slot, wave, node, parent = batch.trees(lane.arcs)
+        cost, row = batch.cost[slot], np.arange(len(slot))
+        portal_at_or_above, _ = climb(np.where(portals[node], row, parent))
+        cost_to_previous = cost[portal_at_or_above[parent]]
+        keep = np.flatnonzero(portals[node] & (parent != row) & ((cost_to_previous == 0) | (cost_to_previous == cost)))
+        seed = batch.seeds[wave[keep]]
+        yield {
+            "cell": lane.requests["cell"].take(seed),
+            "source": lane.requests["node"].take(seed),
+            "target": lane.graph.ids[node[keep]],
+            "cost": cost[keep],
+            "n_edges": climb(parent)[1][keep],
+        }
+
+
 def find_paths(rows: pa.Table) -> Iterator[dict]:
     """A cheapest path inside the cell to each goal that can be reached."""
     lane = _Lane(rows)
@@ -148,6 +162,17 @@ class _Batch:
         self.cost[self.seed_slot] = lane.start_cost[self.seeds]
         self._spread(lane.arcs, lane.band, wave[is_seed], self.seed_slot)
 
+    def trees(self, arcs: Arcs) -> tuple[np.ndarray, ...]:
+        """The slot, wave and vertex of each label, and the index of the label it came from."""
+        slot = np.flatnonzero(self.cost < np.inf)
+        wave = np.searchsorted(self.start, slot, side="right") - 1
+        parent = np.arange(len(slot))
+        index_of_slot = np.empty(len(self.cost), dtype=np.int32)
+        index_of_slot[slot] = parent
+        moved = np.flatnonzero(self.via[slot] >= 0)
+        parent[moved] = index_of_slot[self.shift[wave[moved]] + arcs.tail[self.via[slot[moved]]]]
+        return slot, wave, slot - self.shift[wave], parent
+
     def _spread(self, arcs: Arcs, band: float, wave: np.ndarray, slot: np.ndarray) -> None:
         queued_cost = self.cost[slot]
         while len(slot):

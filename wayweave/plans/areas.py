@@ -11,10 +11,9 @@ from wayweave.functions.tags import is_set
 from wayweave.operators.boxes import overlapping_boxes, valid_boxes
 from wayweave.operators.grid import OTHER_SEGMENT, POINT, points_near_segments, segment_pairs
 from wayweave.operators.lines import SEGMENT, segments
-from wayweave.operators.network import NODE_ID_NAMES, build_network
-from wayweave.operators.noding import EDGE_KEY, find_vertices
+from wayweave.operators.network import NODE_ID_NAMES, build_network, lines_and_vertices
+from wayweave.operators.noding import EDGE_KEY, find_vertices, split_ways
 from wayweave.operators.profiles import ALL_PROFILES, PEDESTRIAN, ROUTING, WATERWAY, stage_lines
-from wayweave.plans.staging import road_pieces
 from wayweave.scratch import materialize, output_folder
 from wayweave.session import side_by_side
 from wayweave.sources.export import export_wkb, export_wkt
@@ -85,7 +84,8 @@ def road_water_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 def simplify_edge_lines(spark: SparkSession, data_dir: str, tolerance: int = 500) -> DataFrame:
     """Road pieces with needless points dropped; both ends, and so every junction, stay in place."""
     return (
-        road_pieces(spark, data_dir)
+        split_ways(*lines_and_vertices(*read_map(spark, data_dir), [ROUTING]))
+        .where("near_vertex")
         .withColumn("kept", simplify_line("geom", tolerance))
         .withColumn("points", G.line_text("kept"))
         .selectExpr("osm_id", "piece", "size(geom) AS n_before", "size(kept) AS n_after", "points")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayweave.functions import tags as T
-from wayweave.operators import faults, noding
+from wayweave.functions.geodesy import geodesic_length
+from wayweave.operators import faults, noding, repair
 from wayweave.operators.keys import check_keys
 from wayweave.operators.lines import distinct_ways, locate_nodes
 from wayweave.operators.network import build_network, lines_and_vertices
-from wayweave.operators.profiles import ALL_PROFILES, GENERAL_PROFILES, ROUTING, stage_lines
+from wayweave.operators.profiles import ALL_PROFILES, GENERAL_PROFILES, ROUTING, WATERWAY, stage_lines
 from wayweave.scratch import materialize
+from wayweave.session import side_by_side
 from wayweave.sources.store import Store
 from wayweave.sources.tables import read_map, read_table
 
@@ -136,3 +138,20 @@ def unread_road_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("tag_key", "tag_value")
         .agg(F.expr("count(*) AS n_ways"), F.expr("min(osm_id) AS example_way"))
     )
+
+
+def repair_network_topology(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store mended road and waterway networks and report each edge with the repair made to it, if any.
+
+    Roads get level crossings joined, small gaps closed and twin vertices merged. Waterways that
+    seem to be drawn backwards are turned.
+    """
+    nodes, ways = read_map(spark, data_dir)
+    first_free_id = nodes.selectExpr("coalesce(max(id), 0) + 1").first()[0]
+    roads, waterways = side_by_side(
+        spark,
+        lambda: repair.mend_roads(build_network(nodes, ways, [ROUTING], with_tags=True), first_free_id),
+        lambda: repair.mend_waterways(build_network(nodes, ways, [WATERWAY]).edges),
+    )
+    edges = roads.union(waterways).withColumn("length_m", geodesic_length())
+    return Store(spark, output).replace("edges", edges, "network").drop("geom")

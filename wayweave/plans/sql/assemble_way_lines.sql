@@ -1,0 +1,32 @@
+-- Metres are the chord through the WGS84 ellipsoid, bent by the curvature in the segment's direction.
+WITH
+placed AS (
+    SELECT
+        *,
+        0.0066943799901413165::DOUBLE AS e2,
+        radians(lat / 1e7) AS phi,
+        6378137 / sqrt(1 - e2 * sin(phi) ** 2) AS radius,
+        radius * cos(phi) AS from_axis,
+        radius * (1 - e2) * sin(phi) AS from_equator
+    FROM line_points
+),
+chords AS (
+    SELECT
+        *,
+        (from_axis - lag(from_axis) OVER way) ** 2 + (from_equator - lag(from_equator) OVER way) ** 2 AS north2,
+        4 * from_axis * lag(from_axis) OVER way * sin(radians((lon - lag(lon) OVER way) / 2e7)) ** 2 AS east2,
+        1 - e2 * sin((phi + lag(phi) OVER way) / 2) ** 2 AS w
+    FROM placed
+    WINDOW way AS (PARTITION BY osm_id ORDER BY pos)
+),
+bent AS (SELECT *, sqrt(w) / 6378137 * (north2 * w / (1 - e2) + east2) / (north2 + east2) AS curvature FROM chords)
+SELECT
+    osm_id,
+    count(*)::INT AS n_points,
+    string_agg(lon || ' ' || lat, ',' ORDER BY pos) AS points,
+    arg_min([lon, lat], pos) = arg_max([lon, lat], pos) AS closed,
+    sum(step) / 1e7 AS length,
+    sum(2 / curvature * asin(sqrt(north2 + east2) * curvature / 2)) AS length_m
+FROM bent
+GROUP BY osm_id
+HAVING count(*) > 1

@@ -116,15 +116,11 @@ def snap_vertices_to_ways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_routing_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces into which the snapped vertices cut the roads."""
-    return road_pieces(spark, data_dir).select(
+    pieces = noding.split_ways(*lines_and_vertices(*read_map(spark, data_dir), [ROUTING]))
+    return pieces.where("near_vertex").select(
         "osm_id",
         "piece",
         F.size("geom").alias("n_points"),
         line_text().alias("points"),
         planar_length().alias("length"),
     )
-
-
-def road_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of the roads that have a vertex nearby, linked or not."""
-    return noding.split_ways(*lines_and_vertices(*read_map(spark, data_dir), [ROUTING])).where("near_vertex")

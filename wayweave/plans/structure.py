@@ -12,7 +12,11 @@ from wayweave.operators import connectivity
 from wayweave.operators.lines import segments
 from wayweave.operators.network import build_network
 from wayweave.operators.profiles import ALL_PROFILES, PEDESTRIAN, ROUTING, Profile, stage_lines
+from wayweave.operators.regions import assign_regions
+from wayweave.operators.weights import edge_ends
+from wayweave.scratch import materialize
 from wayweave.session import side_by_side
+from wayweave.sources.store import Store
 from wayweave.sources.tables import read_map
 
 
@@ -36,6 +40,26 @@ def merge_edge_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return connectivity.merge_chains(build_network(*read_map(spark, data_dir), [ROUTING]).edges)
 
 
+def partition_road_network(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_regions: int = 16
+) -> DataFrame:
+    """Store the road network by balanced regions, with the few edges between them apart, and list the vertices."""
+    network = build_network(*read_map(spark, data_dir), [ROUTING])
+    edges = materialize(network.edges)
+    regions = assign_regions(network.vertices, edges, n_regions)
+    edges = edges.join(regions.toDF("source", "region_id"), "source")
+    edges = edges.join(regions.toDF("target", "target_region_id"), "target")
+    with Store(spark, output).transaction() as transaction:
+        cut, _ = side_by_side(
+            spark,
+            lambda: transaction.replace("cut_edges", edges.where("region_id != target_region_id")),
+            lambda: transaction.replace("edges", edges.where("region_id = target_region_id"), "region_id"),
+        )
+        borders = edge_ends(cut).selectExpr("id", "true AS border").distinct()
+        vertices = network.vertices.join(regions, "id").join(borders, "id", "left").fillna(False, ["border"])
+        return transaction.replace("vertices", vertices, "region_id").select("id", "region_id", "border")
+
+
 def network_length_by_tile(spark: SparkSession, data_dir: str, tile_units: int = 1_000_000) -> DataFrame:
     """Ways, segments and metres of each network per tile; a segment counts where it starts."""
     return (

@@ -40,7 +40,7 @@ CELL_EDGES = Setting("spark.wayweave.cellEdges", 250_000)
 # Rows from which a square of the spatial join grid is divided into finer squares.
 CROWDED_ROWS = Setting("spark.wayweave.crowdedRows", 512)
 # Bytes of a map file that are decoded as one unit.
-SPLIT_BYTES = Setting("spark.wayweave.splitBytes", 8 * 1024 * 1024)
+SPLIT_BYTES = Setting("spark.wayweave.splitBytes", 2 * 1024 * 1024)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

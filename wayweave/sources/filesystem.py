@@ -15,10 +15,15 @@ class Folder:
         self._path = self._new_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def create(self) -> str:
-        """Make the folder if it is missing and return its full URI."""
+        """Make the folder if it is missing and return its :attr:`uri`."""
         self._files.mkdirs(self._path)
-        return self._files.makeQualified(self._path).toString()
+        return self.uri
 
     def create_for_this_run(self) -> None:
         """Make a new folder that is removed when the application ends."""
