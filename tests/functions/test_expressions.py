@@ -76,12 +76,25 @@ def test_distance_tests_are_exact_beside_segments_of_any_length(spark):
     for scale in (1, 7, 1000, 10**6, 2 * 10**8):
         for dx, dy in ((4, 3), (-3, 4), (4, 0), (0, -4), (4, 1)):
             for share in (-1, 0, 1):
-                offsets = [(60, -80), (-80, -60), (100, 0), (0, 101), (0, 0), *([draw.randint(-101, 101) for _ in "xy"] for _ in range(9))]
+                offsets = [
+                    (60, -80),
+                    (-80, -60),
+                    (100, 0),
+                    (0, 101),
+                    (0, 0),
+                    *([draw.randint(-101, 101) for _ in "xy"] for _ in range(9)),
+                ]
                 ends = (-dx * scale, -dy * scale, dx * scale, dy * scale + draw.choice([0, 0, 1]))
                 rows += [(share * dx * scale + x, share * dy * scale + y, *ends) for x, y in offsets]
     point, segment = G.Point("x", "y"), G.Segment(G.Point("ax", "ay"), G.Point("bx", "by"))
-    measures = {"near": G.within_distance(point, segment, 100), "gap": G.distance_to_segment(point, segment), "on": G.lies_on(point, segment)}
-    for row in rows_of(spark.createDataFrame(rows, "x int, y int, ax long, ay long, bx long, by long").withColumns(measures)):
+    measures = {
+        "near": G.within_distance(point, segment, 100),
+        "gap": G.distance_to_segment(point, segment),
+        "on": G.lies_on(point, segment),
+    }
+    for row in rows_of(
+        spark.createDataFrame(rows, "x int, y int, ax long, ay long, bx long, by long").withColumns(measures)
+    ):
         squared = plane.segment_gap2(row[:2], row[2:4], row[4:6])
         assert (row.near, row.on) == (squared <= 100**2, squared == 0) and close(row.gap, math.sqrt(squared))
 

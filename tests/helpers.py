@@ -83,7 +83,7 @@ def assert_depth_first(graph, rows):
     """Rows of one spanning tree list a vertex and then all its descendants, over edges of the graph."""
     rows = sorted(rows, key=lambda row: row.seq)
     assert_numbered(row.seq for row in rows)
-    assert rows[0][3:] == (1, 0, rows[0].root, 0, 0) and rows[0].node == rows[0].root
+    assert rows[0][3:8] == (1, 0, rows[0].root, 0, 0) and rows[0].node == rows[0].root
     assert close(rows[0].tree_cost, sum(row.cost for row in rows))
     ancestors = rows[:1]
     for row in rows[1:]:

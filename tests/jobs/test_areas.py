@@ -81,7 +81,9 @@ def test_exports_read_back_unchanged(report, world):
     paths, expected = world.map.network("pedestrian"), []
     for edge, line in paths.edges.items():
         text = ",".join(" ".join(f"{Decimal(value) / 10**7:.7f}" for value in point) for point in line)
-        binary = struct.pack(f"<BII{2 * len(line)}d", 1, 2, len(line), *(value / 1e7 for point in line for value in point))
+        binary = struct.pack(
+            f"<BII{2 * len(line)}d", 1, 2, len(line), *(value / 1e7 for point in line for value in point)
+        )
         expected.append((*edge, f"LINESTRING({text})", binary.hex().upper()))
     assert_rows([row[:-1] for row in report], expected)
     assert all(json.loads(row.tags_json) == paths.ways[row.osm_id].tags for row in report)

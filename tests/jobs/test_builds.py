@@ -97,4 +97,6 @@ def test_snapping(report, world):
 @job(staging.split_routing_ways)
 def test_pieces(report, world):
     pieces = world.map.network("routing").pieces_near_vertices()
-    assert_rows(report, [(*key, len(line), networks.text_of(line), plane.planar_length(line)) for key, line in pieces.items()])
+    assert_rows(
+        report, [(*key, len(line), networks.text_of(line), plane.planar_length(line)) for key, line in pieces.items()]
+    )

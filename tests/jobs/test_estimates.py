@@ -40,7 +40,9 @@ def test_route_estimates_are_tight_upper_bounds(report, world):
     least = {trial: graphs.least_cost(graph, *pair) for trial, pair in world.requests.items()}
     assert_rows([row[:3] for row in report], [(trial, *pair) for trial, pair in world.requests.items() if least[trial]])
     assert all(1 - 1e-7 <= row.estimate_m / least[row.trial] <= 1.2 + 1e-7 for row in report)
-    assert len({(frozenset(row[1:3]), row.estimate_m) for row in report}) == len({frozenset(row[1:3]) for row in report})
+    assert len(
+        {(frozenset(row[1:3]), row.estimate_m) for row in report}
+    ) == len({frozenset(row[1:3]) for row in report})
 
 
 @job(estimates.approx_edge_betweenness)
@@ -59,8 +61,12 @@ def test_betweenness(report, world):
 
 @job(learning.predict_missing_speeds)
 def test_learned_speeds_beat_the_median(report, world):
-    speeds = {key: networks.speed(way.tags.get("maxspeed", "")) for key, way in world.map.network("routing").ways.items()}
-    assert_rows([row[:2] for row in report], [(key, speed if 1 <= speed <= 200 else None) for key, speed in speeds.items()])
+    speeds = {
+        key: networks.speed(way.tags.get("maxspeed", "")) for key, way in world.map.network("routing").ways.items()
+    }
+    assert_rows(
+        [row[:2] for row in report], [(key, speed if 1 <= speed <= 200 else None) for key, speed in speeds.items()]
+    )
     assert all(1 <= row.predicted_speed <= 200 for row in report)
     labelled = [row for row in report if row.known_speed]
     if len(labelled) >= 300:

@@ -7,7 +7,10 @@ from wayweave.plans import imports
 
 @pytest.mark.parametrize(
     "file_format",
-    [pytest.param("pbf", marks=job(imports.read_pbf_extracts)), pytest.param("xml", marks=job(imports.read_xml_extracts))],
+    [
+        pytest.param("pbf", marks=job(imports.read_pbf_extracts)),
+        pytest.param("xml", marks=job(imports.read_xml_extracts)),
+    ],
 )
 def test_newest_copy_of_each_element_is_kept(file_format, report, world):
     imported = world.imported_map(file_format)

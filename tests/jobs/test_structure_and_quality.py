@@ -36,7 +36,9 @@ def crossings_of(roads):
 def test_vertex_degrees(report, roads):
     ein, eout = Counter(edge.target for edge in roads.edges), Counter(edge.source for edge in roads.edges)
     kinds = ["isolated", "dead_end", "through", "junction"]
-    assert_rows(report, [(v, ein[v], eout[v], ein[v] + eout[v], kinds[min(ein[v] + eout[v], 3)]) for v in roads.vertices])
+    assert_rows(
+        report, [(v, ein[v], eout[v], ein[v] + eout[v], kinds[min(ein[v] + eout[v], 3)]) for v in roads.vertices]
+    )
 
 
 @job(structure.network_islands)
@@ -67,10 +69,14 @@ def test_regions_are_balanced_and_beat_strips(report, roads):
     region, n = {row.id: row.region_id for row in report}, len(roads.vertices)
     by_longitude = sorted(roads.vertices, key=lambda vertex: (roads.vertices[vertex][0], vertex))
     strip = {vertex: 16 * place // n for place, vertex in enumerate(by_longitude)}
-    cut, cut_by_strips = ([edge for edge in roads.edges if of[edge.source] != of[edge.target]] for of in (region, strip))
+    cut, cut_by_strips = (
+        [edge for edge in roads.edges if of[edge.source] != of[edge.target]] for of in (region, strip)
+    )
     borders = {vertex for edge in cut for vertex in edge[2:]}
     assert_rows([(row.id, row.border) for row in report], [(vertex, vertex in borders) for vertex in roads.vertices])
-    assert all(0 <= number < 16 and size <= math.ceil(1.1 * n / 16) for number, size in Counter(region.values()).items())
+    assert all(
+        0 <= number < 16 and size <= math.ceil(1.1 * n / 16) for number, size in Counter(region.values()).items()
+    )
     assert len(cut) * (2 if n >= 20_000 else 1) <= len(cut_by_strips)
 
 
@@ -81,7 +87,9 @@ def test_length_by_tile(report, world):
         for way, line in world.map.network(name).lines.items():
             for a, b in pairwise(line):
                 tiles[name, a[0] // 10**6, a[1] // 10**6].append((way, plane.metres([a, b])))
-    assert_rows(report, [(*tile, len(dict(parts)), len(parts), sum(m for _, m in parts)) for tile, parts in tiles.items()])
+    assert_rows(
+        report, [(*tile, len(dict(parts)), len(parts), sum(m for _, m in parts)) for tile, parts in tiles.items()]
+    )
 
 
 @job(structure.editor_network_share)
@@ -92,7 +100,11 @@ def test_editor_share(report, world, roads):
     for node in world.map.nodes.values():
         by_editor[node.user_id].append(node)
     expected = [
-        (editor, len(nodes), *(sum(node.id in group for node in nodes) for group in (listed, roads.vertices, dead_ends)))
+        (
+            editor,
+            len(nodes),
+            *(sum(node.id in group for node in nodes) for group in (listed, roads.vertices, dead_ends)),
+        )
         + (max((node.edited_at for node in nodes if node.edited_at), default=None),)
         for editor, nodes in by_editor.items()
     ]
@@ -129,7 +141,9 @@ def test_dead_end_gaps(report, roads):
 
 @job(quality.twin_vertex_clusters)
 def test_twin_clusters(report, roads):
-    twins = [(vertex, other) for vertex, point in roads.vertices.items() for other in roads.near(point) if other != vertex]
+    twins = [
+        (vertex, other) for vertex, point in roads.vertices.items() for other in roads.near(point) if other != vertex
+    ]
     cluster = graphs.islands(twins)
     sizes, n_twins = Counter(cluster.values()), Counter(vertex for vertex, _ in twins)
     assert_rows(report, [(vertex, own, sizes[own], n_twins[vertex]) for vertex, own in cluster.items()])

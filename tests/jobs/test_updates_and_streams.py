@@ -38,7 +38,9 @@ def test_streamed_ways_end_in_their_latest_state(report, world):
         if change.op == "delete" or change.nodes is None:
             state = ("deleted", None, None, None, None)
         elif networks.ACCEPTS["routing"](change.tags):
-            state = ("routable", change.tags.get("name"), networks.oneway(change.tags)[0], *networks.speeds(change.tags))
+            state = (
+                "routable", change.tags.get("name"), networks.oneway(change.tags)[0], *networks.speeds(change.tags)
+            )
         else:
             state = ("other", None, None, None, None)
         latest[change.id] = (change.id, change.version, *state)
@@ -54,7 +56,9 @@ def test_streamed_activity_counts_late_edits_in_their_own_hour(report, world):
             tile = (None if value is None else value // 10**7 for value in (edit.lon, edit.lat))
             is_late = edit.received_at - edit.edited_at > timedelta(hours=1)
             groups[edit.edited_at.replace(minute=0, second=0, microsecond=0), *tile].append((edit.id, is_late))
-    assert_rows(report, [(*key, len(found), len(dict(found)), sum(late for _, late in found)) for key, found in groups.items()])
+    assert_rows(
+        report, [(*key, len(found), len(dict(found)), sum(late for _, late in found)) for key, found in groups.items()]
+    )
 
 
 @job(requests.stream_route_requests)
@@ -74,5 +78,7 @@ def test_streamed_files_keep_lines_current(report, world):
     for way in imported.ways.values():
         line = networks.line_of(way.nodes, imported.positions)
         size = (len(line), plane.planar_length(line)) if len(line) > 1 else (None, None)
-        expected.append((way.id, way.file_id, way.version, sum(node not in imported.nodes for node in way.nodes), *size))
+        expected.append(
+            (way.id, way.file_id, way.version, sum(node not in imported.nodes for node in way.nodes), *size)
+        )
     assert_rows(report, expected)

@@ -62,7 +62,9 @@ def test_spanning_trees(report, world, rivers):
 def test_downstream_mouths(report, rivers):
     graph = downstream(rivers.metres)
     mouths = {vertex for vertex, arcs in graph.items() if all(head == vertex for head, _, _ in arcs)}
-    expected = [(v, mouth, metres) for v in graph for mouth, metres in graphs.distances(graph, v).items() if mouth in mouths]
+    expected = [
+        (v, mouth, metres) for v in graph for mouth, metres in graphs.distances(graph, v).items() if mouth in mouths
+    ]
     assert_rows(report, expected)
 
 
@@ -120,8 +122,12 @@ def test_power_supply_reach(report, world):
     graph = both_ways(world.map.network("power").metres)
     supplied = {plant: graphs.distances(graph, plant) for plant in world.roots("plant") & graph.keys()}
     offers = {vertex: [metres[vertex] for metres in supplied.values() if vertex in metres] for vertex in graph}
-    assert_rows([row[:3] for row in report], [(v, len(metres), min(metres, default=None)) for v, metres in offers.items()])
-    assert all(close(row.distance_m, supplied[row.plant][row.id]) if row.n_plants else row.plant is None for row in report)
+    assert_rows(
+        [row[:3] for row in report], [(v, len(metres), min(metres, default=None)) for v, metres in offers.items()]
+    )
+    assert all(
+        close(row.distance_m, supplied[row.plant][row.id]) if row.n_plants else row.plant is None for row in report
+    )
 
 
 @job(power.critical_power_lines)

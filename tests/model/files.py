@@ -41,7 +41,9 @@ def write_pbf(elements, dense=True, compress=True, granularity=100, offset=0, bl
         block = _field(1, b"".join(_field(1, text.encode()) for text in strings))
         for kind, items in groupby(chunk, key=lambda item: item.kind):
             block += _field(2, _group(kind, list(items), dense, strings, granularity, offset))
-        blocks.append(_frame(b"OSMData", block + _field(17, granularity) + _field(19, offset) + _field(20, offset), compress))
+        blocks.append(
+            _frame(b"OSMData", block + _field(17, granularity) + _field(19, offset) + _field(20, offset), compress)
+        )
     return b"".join(blocks)
 
 
@@ -108,7 +110,9 @@ def _group(kind, items, dense, strings, granularity, offset):
         body = _field(2, words(item.tags)) + _field(3, words(item.tags.values()))
         body += b"" if item.version is None else _field(4, _field(1, item.version))
         if kind == "node":
-            body += _field(1, *_zigzag([item.id])) + _field(8, *scaled([item], "lat")) + _field(9, *scaled([item], "lon"))
+            body += _field(1, *_zigzag([item.id])) + _field(
+                8, *scaled([item], "lat")
+            ) + _field(9, *scaled([item], "lon"))
         else:
             body += _field(1, item.id) + _field(8, _zigzag(item.nodes or ()))
         messages.append(_field({"node": 1, "way": 3, "relation": 4}[kind], body))

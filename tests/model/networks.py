@@ -13,13 +13,16 @@ residential living_street service track pedestrian services bus_guideway path cy
 unclassified secondary_link tertiary_link""".split()
 CYCLEWAYS = ["lane", "track", "opposite_lane", "opposite"]
 TRACKTYPES = [f"grade{grade}" for grade in range(1, 6)]
-WALKABLE = "bridleway crossing footway living_street path pedestrian residential road service sidewalk steps track".split()
+WALKABLE = """bridleway crossing footway living_street path pedestrian residential road service sidewalk steps
+track""".split()
 GENERAL = ("pedestrian", "waterway", "power")
 ALL = (*GENERAL, "routing")
 
 
 def road_class(tags):
-    for key, first, values in (("highway", 100, HIGHWAYS), ("cycleway", 201, CYCLEWAYS), ("tracktype", 301, TRACKTYPES)):
+    for key, first, values in (
+        ("highway", 100, HIGHWAYS), ("cycleway", 201, CYCLEWAYS), ("tracktype", 301, TRACKTYPES)
+    ):
         if tags.get(key) in values:
             return first + values.index(tags[key])
     return None
@@ -29,7 +32,9 @@ ACCEPTS = {
     "pedestrian": lambda tags: tags.get("highway") in WALKABLE and tags.get("area") != "yes",
     "waterway": lambda tags: "waterway" in tags and tags.get("area") != "yes",
     "power": lambda tags: tags.get("power") in ("line", "minor_line", "cable") and tags.get("area") != "yes",
-    "routing": lambda tags: tags.get("highway") in HIGHWAYS or {tags.get("cycleway"), tags.get("tracktype")} & {*CYCLEWAYS},
+    "routing": lambda tags: tags.get("highway") in HIGHWAYS or {
+        tags.get("cycleway"), tags.get("tracktype")
+    } & {*CYCLEWAYS},
     "corrected_routing": road_class,
 }
 
@@ -101,7 +106,9 @@ class Network:
             cuts = {position for _, _, position in self.snaps(way).values()}
             points = line[:1]
             for a, b in pairwise(line):
-                inside = [cut for cut in cuts - {a, b} if not plane.turn(a, b, cut) and not plane.segment_gap2(cut, a, b)]
+                inside = [
+                    cut for cut in cuts - {a, b} if not plane.turn(a, b, cut) and not plane.segment_gap2(cut, a, b)
+                ]
                 points += [*sorted(inside, key=lambda cut: plane.gap2(a, cut)), b]
             stops = [place for place, point in enumerate(points) if point in cuts or place in (0, len(points) - 1)]
             for number, (start, end) in enumerate(pairwise(stops), 1):
@@ -149,7 +156,9 @@ class Network:
             tags, length = self.ways[edge.osm_id].tags, self.length[edge]
             naming = (*edge[:2], None, length, self.metres[edge], tags.get("name"), *edge[2:], *edge[2:])
             ends = (value / 1e7 for value in (*line[0], *line[-1]))
-            rows.append((*naming, length, length, *self.standard_times(edge), None, *oneway(tags), *ends, *speeds(tags), 0))
+            rows.append(
+                (*naming, length, length, *self.standard_times(edge), None, *oneway(tags), *ends, *speeds(tags), 0)
+            )
         return rows
 
     def corrected_rows(self):

@@ -65,16 +65,25 @@ class OddTables:
                 (self.random.choice([*self.town.values(), *self.nodes, None, UNKNOWN_NODE]), kind, "")
                 for kind in ["outlet"] * 30 + ["stop", "plant"] * 14 + ["depot"] * 12 + ["Outlet", None]
             ]
-            + [(None, "depot", ""), (self.town[0, 0], "depot", ""), (self.town[0, 0], "stop", ""), (UNKNOWN_NODE, "depot", "")],
+            + [
+                (None, "depot", ""),
+                (self.town[0, 0], "depot", ""),
+                (self.town[0, 0], "stop", ""),
+                (UNKNOWN_NODE, "depot", ""),
+            ],
         }
         for rows in tables.values():
             rows += self.random.sample(rows, 5) + rows[:1] * (len(rows) // 2)
             self.random.shuffle(rows)
-        return tables | self._legacy() | self._downloads() | {"search_boxes": self._boxes(), "profile_rules": self._rules()}
+        return tables | self._legacy() | self._downloads() | {
+            "search_boxes": self._boxes(), "profile_rules": self._rules()
+        }
 
     def _node(self, lon, lat):
         key = self.random.randrange(-(2**20), 2**40)
-        tags = self.random.choice([None, {}, {}, {"amenity": self.random.choice(NAMES)}, dict(zip(["junction", *NAMES], NAMES))])
+        tags = self.random.choice(
+            [None, {}, {}, {"amenity": self.random.choice(NAMES)}, dict(zip(["junction", *NAMES], NAMES))]
+        )
         self.nodes[key] = (lon, lat, tags)
         return key
 
@@ -104,7 +113,9 @@ class OddTables:
             walk = [self.random.choice(list(town))]
             for _ in range(self.random.randint(1, 3)):
                 x, y = walk[-1]
-                walk.append(self.random.choice([at for at in ((x + 1, y), (x - 1, y), (x, y - 1), (x, y + 1)) if at in town]))
+                walk.append(
+                    self.random.choice([at for at in ((x + 1, y), (x - 1, y), (x, y - 1), (x, y + 1)) if at in town])
+                )
             self._way(map(town.get, walk), kind)
         self._way([town[3, 3], self._node(-5_000_000, 603_000_000)], {"highway": "trunk"})
         self._way([self._node(-10_000_000, 601_000_000), self._node(-10_000_000, 602_000_000)], {"highway": "track"})
@@ -117,7 +128,9 @@ class OddTables:
         a, b, c = (self._node(500_000 + 9000 * step, -500_000) for step in range(3))
         lone = [self._node(700_000, 5000 * step) for step in range(2)]
         unknown = UNKNOWN_NODE
-        for nodes in ([], [a], [a, a], [unknown, a, b], [a, unknown, c], [a, b, c], [c, b, a], [unknown, *lone, unknown]):
+        for nodes in (
+            [], [a], [a, a], [unknown, a, b], [a, unknown, c], [a, b, c], [c, b, a], [unknown, *lone, unknown]
+        ):
             self._way(nodes, {"highway": "steps"})
         self.ways[7] = ([a, c], None)
 
@@ -127,12 +140,16 @@ class OddTables:
 
     def _moved_node(self, key):
         lon, lat, tags = self.nodes.get(key, (0, 2048, None))
-        return self.random.choice([(lon, lat, tags), (lon + 2048, lat, {}), (lon, lat - 40, {"a": ""}), (lon, None, tags)])
+        return self.random.choice(
+            [(lon, lat, tags), (lon + 2048, lat, {}), (lon, lat - 40, {"a": ""}), (lon, None, tags)]
+        )
 
     def _redrawn_way(self, key):
         other_nodes, other_tags = self.random.choice(list(self.ways.values()))
         nodes, tags = self.ways.get(key, (other_nodes, {"highway": "path"}))
-        return self.random.choice([(nodes, tags), (nodes[::-1], tags), (nodes, other_tags), (other_nodes, tags), (None, tags)])
+        return self.random.choice(
+            [(nodes, tags), (nodes[::-1], tags), (nodes, other_tags), (other_nodes, tags), (None, tags)]
+        )
 
     def _changes(self, elements, new_state, no_state, n_changes):
         keys, rows = [*self.random.sample(list(elements), n_changes // 3), UNKNOWN_NODE, 5], []
@@ -145,7 +162,9 @@ class OddTables:
 
     def _requests(self):
         ends = [*self.town.values()] * 4 + [*list(self.nodes)[:70], None, None, UNKNOWN_NODE]
-        pairs = [self.random.choices(ends, k=2) for _ in range(40)] + [self.random.sample(list(self.nodes)[:70], 2) for _ in range(12)]
+        pairs = [self.random.choices(ends, k=2) for _ in range(40)] + [
+            self.random.sample(list(self.nodes)[:70], 2) for _ in range(12)
+        ]
         pairs += [(self.town[0, 0], end) for end in self.town.values()] + [(None, None), pairs[0], pairs[0][::-1]]
         return [(trial, *pair, None, START + timedelta(self.random.random())) for trial, pair in enumerate(pairs)]
 
@@ -153,7 +172,12 @@ class OddTables:
         number = dict(zip(self.random.sample(list(self.town), len(self.town)), count(1)))
         vertices = [(number[at], key, *(value / 1e7 for value in self.nodes[key][:2])) for at, key in self.town.items()]
         vertices = [*vertices[2:], (*vertices[1][:2], None, None), (77, UNKNOWN_NODE, 0.0, 0.0)]
-        links = [(number[x, y], number.get(to)) for x, y in self.town for to in ((x + 1, y), (x, y + 1)) if x != 2 or to[0] == 2]
+        links = [
+            (number[x, y], number.get(to))
+            for x, y in self.town
+            for to in ((x + 1, y), (x, y + 1))
+            if x != 2 or to[0] == 2
+        ]
         links += self.random.sample(links, 6) + [(5, 5), (None, 5), (88, 88)]
         line = [1.5, 42.5, 1.5, 42.5, 2.5, 43.0]
         shapes = [struct.pack("<BII6d", 1, 2, 3, *line), struct.pack(">BII4d", 0, 2, 2, *line[2:]), None, b""]
@@ -184,19 +208,25 @@ class OddTables:
         xml, good = [files.write_xml(sheet) for sheet in sheets], files.write_xml(poisoned)
         xml += [None, "", good[:-9], good.replace('lat="0.0', 'alt="0.0', 1), "<html><body>Busy</body></html>"]
         styles = product([True, False], [True, False], [(100, 0), (10, -1200)])
-        pbf = [files.write_pbf(sheet, dense, compress, *scale) for sheet, (dense, compress, scale) in zip(sheets, styles)]
+        pbf = [
+            files.write_pbf(sheet, dense, compress, *scale) for sheet, (dense, compress, scale) in zip(sheets, styles)
+        ]
         good = files.write_pbf(poisoned)
         pbf += [None, b"", good[:-9], good[:-9] + bytes(9), b"<html><body>Busy</body></html>"]
         return {
             f"{name}_extracts": [
-                (file_id, "../same name", START + timedelta(self.random.random()), body) for file_id, body in enumerate(bodies, 6)
+                (
+                    file_id, "../same name", START + timedelta(self.random.random()), body
+                ) for file_id, body in enumerate(bodies, 6)
             ]
             for name, bodies in (("xml", xml), ("pbf", pbf))
         }
 
     def _boxes(self):
         boxes = [(-1_800_000_000, -900_000_000, 1_800_000_000, 900_000_000), (None, 0, 9, 9), (9, 0, 0, 9)]
-        boxes += [(-9_000_000, 601_000_000, -9_000_000, 603_000_000), (-9_000_000, 600_100_000, -8_990_000, 600_110_000)]
+        boxes += [
+            (-9_000_000, 601_000_000, -9_000_000, 603_000_000), (-9_000_000, 600_100_000, -8_990_000, 600_110_000)
+        ]
         for lon, lat, _ in self.random.sample(list(self.nodes.values()), 25):
             west, south, east, north = self.random.choices([0, 0, 1024, 2048, 40_000, 3_000_000], k=4)
             boxes.append((lon - west, lat - south, lon + east, lat + north))

@@ -32,7 +32,9 @@ class World:
                         del current[change.id]
             return current
 
-        return Map(merged(self.map.nodes, "node_changes", ["lon", "lat"]), merged(self.map.ways, "way_changes", ["nodes"]))
+        return Map(
+            merged(self.map.nodes, "node_changes", ["lon", "lat"]), merged(self.map.ways, "way_changes", ["nodes"])
+        )
 
     def files(self, file_format):
         """The elements of each downloaded file, or None if it is unreadable."""

@@ -13,7 +13,7 @@ from wayweave.operators.graph import routes, search, trees
 from wayweave.operators.graph.cells import divide
 from wayweave.operators.graph.components import connected_components
 from wayweave.operators.graph.strong import vertex_zones, with_zones
-from wayweave.session import CELL_EDGES, side_by_side
+from wayweave.session import CELL_EDGES, HOT_KEY_ROWS, side_by_side
 
 SCHEMA = "edge bigint, source bigint, target bigint, cost double, reverse_cost double, place bigint"
 CELL = 40
@@ -35,7 +35,8 @@ def town(seed, costs, reverse_costs):
 class Case:
     def __init__(self, spark, edges, cell=CELL):
         self.spark = spark.newSession()
-        self.spark.conf.set(CELL_EDGES.key, cell)
+        for setting in (CELL_EDGES, HOT_KEY_ROWS):
+            self.spark.conf.set(setting.key, cell)
         self.edges = edges
         self.model = graphs.graph_of(edge[:5] for edge in edges)
         self.graph = divide(self.spark.createDataFrame(edges, SCHEMA))
@@ -58,7 +59,9 @@ def undirected(spark):
 
 def test_cells_are_bounded_and_portals_are_the_shared_vertices(streets):
     edges = rows_of(streets.graph.edges)
-    cells_of = Counter(vertex for vertex, _ in {(end, edge.cell) for edge in edges for end in (edge.source, edge.target)})
+    cells_of = Counter(
+        vertex for vertex, _ in {(end, edge.cell) for edge in edges for end in (edge.source, edge.target)}
+    )
     assert streets.graph.is_cut and len(edges) == len(streets.edges)
     assert max(Counter(edge.cell for edge in edges).values()) <= CELL
     assert all((e.source_portal, e.target_portal) == (cells_of[e.source] > 1, cells_of[e.target] > 1) for e in edges)
@@ -72,13 +75,17 @@ def test_a_hot_vertex_is_spread_over_cells(spark):
 def test_components_of_a_long_scattered_chain(configure):
     spark, draw = configure({CELL_EDGES: 60}), random.Random(3)
     links = [*pairwise(draw.sample(range(1000), 200)), *pairwise(range(2000, 2100)), (5000, 5000)]
-    edges = spark.createDataFrame([(*link, draw.randrange(99)) for link in links], "source bigint, target bigint, place bigint")
+    edges = spark.createDataFrame(
+        [(*link, draw.randrange(99)) for link in links], "source bigint, target bigint, place bigint"
+    )
     assert_rows(rows_of(connected_components(edges)), graphs.islands(links).items())
 
 
 def test_path_trees_up_to_a_limit(streets):
     found = rows_of(search.driving_distance(streets.graph, streets.root_table(), 2.0))
-    expected = [(root, *item) for root in streets.roots for item in graphs.distances(streets.model, root, limit=2).items()]
+    expected = [
+        (root, *item) for root in streets.roots for item in graphs.distances(streets.model, root, limit=2).items()
+    ]
     assert_rows([(row.root, row.node, row.agg_cost) for row in found], expected)
     assert_path_trees(streets.model, found, {root: root for root in streets.roots})
 
@@ -114,7 +121,9 @@ def test_spanning_tree(undirected):
     found = rows_of(trees.spanning_trees(undirected.graph, undirected.root_table()))
     island = graphs.islands(edge[1:3] for edge in undirected.edges)
     root_of = {island[root]: root for root in sorted(undirected.roots, reverse=True) if root in island}
-    assert_rows([row[:2] for row in found], [(vertex, root_of[own]) for vertex, own in island.items() if own in root_of])
+    assert_rows(
+        [row[:2] for row in found], [(vertex, root_of[own]) for vertex, own in island.items() if own in root_of]
+    )
     for root in root_of.values():
         tree = [row for row in found if row.root == root]
         assert close(tree[0].tree_cost, graphs.spanning_cost(undirected.model, root))
@@ -122,7 +131,9 @@ def test_spanning_tree(undirected):
 
 
 def test_bridges(undirected):
-    sides = {edge[0]: [graphs.side_without(undirected.model, edge[0], end) for end in edge[1:3]] for edge in undirected.edges}
+    sides = {
+        edge[0]: [graphs.side_without(undirected.model, edge[0], end) for end in edge[1:3]] for edge in undirected.edges
+    }
     expected = [(edge, len(a), len(b)) for edge, (a, b) in sides.items() if a != b]
     assert_rows(rows_of(trees.bridges(undirected.graph).select("edge", "source_side", "target_side")), expected)
 
@@ -141,7 +152,12 @@ def test_river_measures_do_not_depend_on_the_cells(spark):
 
 def test_large_upstream_sizes_are_estimated_closely(spark):
     ladder = spark.range(60_000).selectExpr(
-        "id AS edge", "id div 2 AS source", "id div 2 + 1 + id % 2 AS target", "1D AS cost", "double(NULL) AS reverse_cost", "id AS place"
+        "id AS edge",
+        "id div 2 AS source",
+        "id div 2 + 1 + id % 2 AS target",
+        "1D AS cost",
+        "double(NULL) AS reverse_cost",
+        "id AS place",
     )
     sizes = rows_of(rivers.estimate_upstream_size(divide(ladder)))
     assert len(sizes) == 30_002 and all(abs(row.n_upstream - row.id - 1) <= 0.1 * (row.id + 1) for row in sizes)

@@ -90,15 +90,22 @@ def test_the_build_is_equi_joins_and_partitioned_windows_in_the_jvm(spark, capsy
 @pytest.mark.parametrize("crowded_rows", [3, 10_000])
 def test_grid_joins_find_every_pair_once(configure, crowded_rows):
     spark, draw = configure({CROWDED_ROWS: crowded_rows}), random.Random(5)
-    points = dict(enumerate((draw.randint(-reach, reach) * 64, draw.randint(-reach, reach) * 64) for reach in [12, 400] * 150))
+    points = dict(
+        enumerate((draw.randint(-reach, reach) * 64, draw.randint(-reach, reach) * 64) for reach in [12, 400] * 150)
+    )
     lines = {key: draw.sample(sorted(set(points.values())), 2) for key in range(60)}
-    segments = spark.createDataFrame([(key, *a, *b) for key, (a, b) in lines.items()], "key int, ax long, ay long, bx long, by long")
+    segments = spark.createDataFrame(
+        [(key, *a, *b) for key, (a, b) in lines.items()], "key int, ax long, ay long, bx long, by long"
+    )
     spots = spark.createDataFrame([(key, *point) for key, point in points.items()], "id int, lon int, lat int")
 
     near = [(key, point) for key, line in lines.items() for point in plane.PointIndex(points).near(line, 100)]
     assert_rows(rows_of(grid.points_near_segments(spots, segments, 100).select("key", "id")), near)
     meeting = grid.segment_pairs(segments, segments, segments_meet(SEGMENT, grid.OTHER_SEGMENT))
-    assert_rows(rows_of(meeting.select("key", "other_key")), [(a, b) for a in lines for b in lines if plane.meet(lines[a], lines[b])])
+    assert_rows(
+        rows_of(meeting.select("key", "other_key")),
+        [(a, b) for a in lines for b in lines if plane.meet(lines[a], lines[b])],
+    )
 
 
 def test_row_numbers_do_not_depend_on_partitioning(spark):
@@ -114,8 +121,12 @@ def test_broken_keys_are_refused(spark):
 
 
 def test_roads_are_mended(spark):
-    positions = {1: (0, 0), 2: (90_000, 0), 3: (10_000, 7000), 4: (11_000, -7000), 5: (20_000, 7000), 6: (20_000, -7000)}
-    positions |= {7: (30_000, 7000), 8: (30_000, 600), 9: (90_000, 60), 10: (99_000, 9000), 11: (40_000, 7000), 12: (40_000, 1001)}
+    positions = {
+        1: (0, 0), 2: (90_000, 0), 3: (10_000, 7000), 4: (11_000, -7000), 5: (20_000, 7000), 6: (20_000, -7000)
+    }
+    positions |= {
+        7: (30_000, 7000), 8: (30_000, 600), 9: (90_000, 60), 10: (99_000, 9000), 11: (40_000, 7000), 12: (40_000, 1001)
+    }
     ways = {way: ([2 * way - 1, 2 * way], {"highway": "path"}) for way in range(1, 7)}
     ways[3][1]["bridge"] = "yes"
     network = build_network(*map_tables(spark, positions, ways), [ROUTING], with_tags=True)
@@ -123,7 +134,10 @@ def test_roads_are_mended(spark):
     name = {edge.target: tuple(edge.geom[-1].values()) for edge in edges if edge.target >= 100}
     crossing, gap = (10_500, 0), (30_000, 0)
     assert_rows(
-        [(edge.osm_id, name.get(edge.source, edge.source), name.get(edge.target, edge.target), edge.repair) for edge in edges],
+        [
+            (edge.osm_id, name.get(edge.source, edge.source), name.get(edge.target, edge.target), edge.repair)
+            for edge in edges
+        ],
         [
             *((1, *ends, "junction_added") for ends in ((1, crossing), (crossing, gap), (gap, 2))),
             *((2, *ends, "junction_added") for ends in ((3, crossing), (crossing, 4))),

@@ -56,7 +56,9 @@ def test_a_stored_model_scores_a_later_map(spark, tmp_path):
     learning.train(Store(spark, str(tmp_path)), *map_tables(spark, positions, ways), learning.SPEED)
 
     store = Store(spark, str(tmp_path))
-    later = {1: ([1, 2], {"highway": "motorway", "never": "seen"}), 2: ([2, 1], {"highway": "service", "maxspeed": "90"})}
+    later = {
+        1: ([1, 2], {"highway": "motorway", "never": "seen"}), 2: ([2, 1], {"highway": "service", "maxspeed": "90"})
+    }
     predictions = learning.apply_stored_model(store, *map_tables(spark, positions, later), learning.SPEED)
     assert_rows(rows_of(predictions), [(1, None, 120.0), (2, 90, 20.0)])
     assert_rows(rows_of(store.read("held_out_quality")), [(40, 0.0)])

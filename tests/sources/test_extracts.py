@@ -12,7 +12,9 @@ from wayweave.sources.extracts import read_osm_pbf, read_osm_xml
 
 IDS = st.integers(-(2**61), 2**61)
 TEXT = st.text(st.characters(exclude_categories=["Cs", "Cc", "Cn"]) | st.sampled_from("\n\r\t"), max_size=6)
-COMMON = {"element_id": IDS, "version": st.none() | st.integers(0, 999), "tags": st.dictionaries(TEXT, TEXT, max_size=3)}
+COMMON = {
+    "element_id": IDS, "version": st.none() | st.integers(0, 999), "tags": st.dictionaries(TEXT, TEXT, max_size=3)
+}
 POSITION = {"lon": st.integers(-1_800_000_000, 1_800_000_000), "lat": st.integers(-900_000_000, 900_000_000)}
 ELEMENTS = st.lists(
     st.builds(files.element, st.just("node"), **POSITION, **COMMON)
@@ -62,7 +64,10 @@ def test_garbled_pbf_is_read_or_rejected_but_never_crashes(data, dense):
     ("content", "expected"),
     [
         ('<node id="1" lon="1e-7" lat="-0.00000016"/>', ("node", 1, None, 1, -2, None, {})),
-        ('<way id="2" version="x"><tag k="a" v="1"/><tag k="a" v=" &lt;"/></way>', ("way", 2, None, None, None, [], {"a": " <"})),
+        (
+            '<way id="2" version="x"><tag k="a" v="1"/><tag k="a" v=" &lt;"/></way>',
+            ("way", 2, None, None, None, [], {"a": " <"}),
+        ),
         ('<note><node id="9"/></note><way id="3"/>', ("way", 3, None, None, None, [], {})),
     ],
 )
@@ -70,7 +75,9 @@ def test_xml_details(content, expected):
     assert decoded(osm_xml, f"<osm>{content}</osm>".encode()) == [expected]
 
 
-@pytest.mark.parametrize("content", ['<node id="1" lon="NaN" lat="0"/>', '<way id="1_0"/>', '<way id="1"><nd/></way>', "<way"])
+@pytest.mark.parametrize(
+    "content", ['<node id="1" lon="NaN" lat="0"/>', '<way id="1_0"/>', '<way id="1"><nd/></way>', "<way"]
+)
 def test_xml_damage(content):
     with pytest.raises(DamagedFile):
         decoded(osm_xml, f"<osm>{content}</osm>".encode())

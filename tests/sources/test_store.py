@@ -39,7 +39,9 @@ def test_upserts_insert_replace_and_delete(spark, store):
     store.replace("a", pairs(spark, (1, "kept"), (2, "old"), (3, "old"), (4, "old"), (None, "old")))
     expected = [(1, "kept"), (2, "new"), (3, "back"), (5, "newer"), (None, "new")]
     with store.transaction() as transaction:
-        transaction.upsert("a", pairs(spark, (2, "new"), (5, "new"), (None, "new")), ["key"], pairs(spark, (3, ""), (4, "")))
+        transaction.upsert(
+            "a", pairs(spark, (2, "new"), (5, "new"), (None, "new")), ["key"], pairs(spark, (3, ""), (4, ""))
+        )
         transaction.upsert("a", pairs(spark, (3, "back"), (5, "newer")), ["key"])
     assert_rows(rows_of(store.read("a")), expected)
     with store.transaction() as transaction:
@@ -61,7 +63,7 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store.snapshot().marks == {"winner": "faster"}
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
+def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
@@ -71,14 +73,14 @@ def test_a_missing_or_retyped_column_is_reported(spark, tmp_path):
         check_schema(spark, str(tmp_path), "legacy_vertices")
 
 
-def test_a_small_area_lies_in_few_files_and_its_bounds_reach_the_scan(spark, tmp_path, capsys):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_small_area_lies_in_few_files_and_its_bounds_reach_the_scan(spark, store, capsys):
     lon, lat = "int(id % 100 - 50) * 9000", "int(id div 100 - 50) * 9000"
-    points = session.range(10_000).selectExpr("id", f"{lon} min_lon", f"{lat} min_lat", f"{lon} max_lon", f"{lat} max_lat")
-    stored = write_spatial(Store(session, str(tmp_path)), "points", points)
+    points = spark.range(10_000).selectExpr(
+        "id", f"{lon} min_lon", f"{lat} min_lat", f"{lon} max_lon", f"{lat} max_lat"
+    )
+    stored = write_spatial(store, "points", points)
     found = scan_bbox(stored, [(9000, 9000, 36_000, 36_000)])
-    assert found.count() == 16 and len(stored.inputFiles()) == 8
-    assert found.selectExpr("input_file_name()").distinct().count() <= 2
+    assert found.count() == 16 and len(stored.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert found.selectExpr("input_file_name()").distinct().count() == 1
     found.explain("formatted")
     assert "GreaterThanOrEqual(max_lon,9000)" in capsys.readouterr().out

@@ -61,7 +61,8 @@ def applying_changes(kind: ElementKind, snapshot: DataFrame, changes: DataFrame)
     """The history of just those ids whose latest change is newer than the snapshot."""
     latest = kind.history_of_changes(changes)
     known = snapshot.join(changes, "id", "left_semi").selectExpr("id", "version AS known_version").distinct()
-    return latest.join(known, "id", "left").where("known_version IS NULL OR version > known_version").drop("known_version")
+    applies = "known_version IS NULL OR version > known_version"
+    return latest.join(known, "id", "left").where(applies).drop("known_version")
 
 
 def patched(kind: ElementKind, snapshot: DataFrame, applying: DataFrame) -> DataFrame:

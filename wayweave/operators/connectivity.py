@@ -9,6 +9,7 @@ from wayweave.functions.geodesy import geodesic_length
 from wayweave.operators.graph.components import connected_components, with_islands
 from wayweave.operators.network import Network
 from wayweave.operators.noding import EDGE_KEY
+from wayweave.operators.skew import with_group_totals
 from wayweave.operators.weights import as_graph, edge_ends
 from wayweave.scratch import materialize
 
@@ -33,8 +34,8 @@ def island_sizes(edges: DataFrame) -> DataFrame:
     """``id, island, n_vertices, n_edges`` for each end of the edges."""
     ends = edge_ends(with_islands(as_graph(edges, "0")), "island")
     vertices = materialize(ends.groupBy("id", "island").agg(F.expr("count_if(starts) AS n_starting")))
-    sizes = vertices.groupBy("island").agg(F.expr("count(*) AS n_vertices"), F.expr("sum(n_starting) AS n_edges"))
-    return vertices.join(sizes, "island").select("id", "island", "n_vertices", "n_edges")
+    sized = with_group_totals(vertices, "island", "id", "count(*) AS n_vertices", "sum(n_starting) AS n_edges")
+    return sized.select("id", "island", "n_vertices", "n_edges")
 
 
 def merge_chains(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from wayweave.operators.grid import OTHER_SEGMENT, POINT, points_near_segments,
 from wayweave.operators.lines import SEGMENT, segments
 from wayweave.operators.network import Network
 from wayweave.operators.noding import TOLERANCE
+from wayweave.operators.skew import with_group_totals
 from wayweave.operators.weights import edge_ends
 from wayweave.scratch import materialize
 
@@ -62,7 +63,7 @@ def twin_clusters(vertices: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
         .agg(F.expr("int(n_here - 1 + sum(IF(source = target, 0, n_there))) AS n_twins"))
     )
     return (
-        twinned.join(twinned.groupBy("island").agg(F.expr("int(sum(n_here)) AS n_members")), "island")
+        with_group_totals(twinned, "island", "lon", "int(sum(n_here)) AS n_members")
         .join(placed, ["lon", "lat"])
         .selectExpr("id", "island AS cluster_id", "n_members", "n_twins")
     )
@@ -82,7 +83,9 @@ def crossing_segments(staged: DataFrame) -> DataFrame:
     """
     pieces = segments(with_levels(staged), "osm_id", "is_raised_or_sunk", "layer")
     crossings = segment_pairs(pieces, pieces, F.expr("osm_id < other_osm_id") & segments_cross(SEGMENT, OTHER_SEGMENT))
-    return crossings.selectExpr("*", "is_raised_or_sunk OR other_is_raised_or_sunk OR layer != other_layer AS separated")
+    return crossings.selectExpr(
+        "*", "is_raised_or_sunk OR other_is_raised_or_sunk OR layer != other_layer AS separated"
+    )
 
 
 def shared_links(staged: DataFrame) -> DataFrame:

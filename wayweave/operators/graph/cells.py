@@ -14,6 +14,8 @@ from wayweave.operators.graph.tasks import Kernel, per_group
 from wayweave.scratch import materialize, materialize_and_count
 from wayweave.session import CELL_EDGES, task_count
 
+# Up to this size, copying a graph costs less than finding its islands.
+_SMALL_GRAPH_EDGES = 100_000
 _NO_PORTALS = ("false AS source_portal", "false AS target_portal")
 
 
@@ -71,12 +73,12 @@ def divide(edges: DataFrame) -> CellGraph:
 def divide_for_searches(edges: DataFrame) -> CellGraph:
     """Like :func:`divide`, for work that is spread by search; it need not add ``island``.
 
-    A graph that is counted to be within the size of one cell is simply sent along with each
-    share of the searches, like the small side of a broadcast join.
+    A graph that is counted and found small is simply sent along with each share of the searches,
+    like the small side of a broadcast join.
     """
     edges, n_edges = materialize_and_count(edges)
     cell_edges = CELL_EDGES.read(edges.sparkSession)
-    if n_edges > cell_edges:
+    if n_edges > min(cell_edges, _SMALL_GRAPH_EDGES):
         return divide_counted(edges, n_edges, cell_edges)
     return CellGraph(edges.selectExpr("*", "0 AS cell", *_NO_PORTALS), n_edges, n_cells=1, is_cut=False)
 
@@ -93,9 +95,10 @@ def divide_counted(edges: DataFrame, n_edges: int, cell_edges: int) -> CellGraph
         placed = materialize(labelled.selectExpr("* EXCEPT (tile)", f"{shared_cell} AS cell"))
         return CellGraph(_mark_portals(placed, is_cut=False), n_edges, n_shared, is_cut=False)
 
+    # There are fewer such islands than tiles.
     too_large = labelled.groupBy("island").agg(F.expr(f"count(*) > {cell_edges} AS is_large")).where("is_large")
     placed, n_cut_edges = materialize_and_count(
-        labelled.join(too_large, "island", "left").selectExpr(
+        labelled.join(F.broadcast(too_large), "island", "left").selectExpr(
             "* EXCEPT (tile, is_large)", f"IF(is_large, {n_shared} + tile, {shared_cell}) AS cell"
         ),
         where=f"cell >= {n_shared}",

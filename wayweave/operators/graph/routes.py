@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,10 +12,16 @@ from pyspark.sql.types import StructType
 from wayweave.operators.graph.cells import CellGraph
 from wayweave.operators.graph.search import explore, in_lanes
 from wayweave.operators.graph.waves import find_paths
-from wayweave.scratch import materialize
+from wayweave.scratch import materialize, materialize_and_count
+from wayweave.session import CELL_EDGES
 
 PAIR = ["from_node", "to_node"]
 
+# How far a search first looks, in typical arcs.
+_HORIZON_ARCS = (100, 300)
+# An origin with more destinations than this is searched from several times, in different lanes.
+_SEARCH_GOALS = 2048
+
 _PATH_SCHEMA = (
     "cell int, from_node bigint, to_node bigint, total_cost double, "
     "steps array<struct<node: bigint, edge: bigint, forward: boolean, cost: double>>"
@@ -30,7 +39,7 @@ def shortest_paths(graph: CellGraph, requests: DataFrame) -> DataFrame:
     if graph.is_cut:
         paths = _paths_across_cells(graph, pairs)
     else:
-        paths = paths_in_cells(graph, graph.locate(pairs.selectExpr("*", "from_node AS node"))).drop("cell")
+        paths = paths_in_cells(graph, in_one_cell(graph, pairs)).drop("cell")
     return requests.join(paths, PAIR)
 
 
@@ -48,16 +57,19 @@ def path_steps(paths: DataFrame, key: str) -> DataFrame:
     )
 
 
+def in_one_cell(graph: CellGraph, pairs: DataFrame) -> DataFrame:
+    """Each pair with every ``cell`` that may hold both its ends."""
+    at_origin = graph.locate(pairs.selectExpr("*", "from_node AS node")).drop("node")
+    if graph.n_cells == 1:
+        return at_origin
+    return at_origin.join(graph.members.toDF("to_node", "cell"), ["to_node", "cell"], "left_semi")
+
+
 def paths_in_cells(graph: CellGraph, legs: DataFrame) -> DataFrame:
     """Cheapest paths that stay in one cell, for distinct rows of ``cell, from_node, to_node``."""
-    goals = legs.selectExpr("cell", "from_node AS search", "to_node AS node")
-    seeds = (
-        goals.groupBy("cell", "search")
-        .agg(F.expr("count(*) AS n_goals"))
-        .selectExpr("*", "search AS node", "0D AS start_cost", "double('inf') AS bound")
-    )
-    requests = seeds.unionByName(goals, allowMissingColumns=True)
-    return in_lanes(graph, requests, find_paths, StructType.fromDDL(_PATH_SCHEMA))
+    share = f"row_number() OVER (PARTITION BY cell, from_node ORDER BY to_node) div {_SEARCH_GOALS}"
+    goals = legs.selectExpr("cell", "from_node AS search", "to_node AS node", f"xxhash64(from_node, {share}) AS unit")
+    return in_lanes(graph, goals, find_paths, StructType.fromDDL(_PATH_SCHEMA), unit="unit")
 
 
 def fill_in_legs(graph: CellGraph, legs: DataFrame) -> DataFrame:
@@ -91,10 +103,16 @@ def _paths_across_cells(graph: CellGraph, pairs: DataFrame) -> DataFrame:
         .selectExpr("search", "node")
     )
     no_entries = "CAST(array() AS array<struct<cell: int, node: bigint>>)"
-    seeds = goals.selectExpr("search", "search AS node", "0D AS agg_cost", f"{no_entries} AS trail").distinct()
-    labels = explore(graph, seeds, goals=goals, on_entry="concat(trail, array(struct(cell, node)))")
+    arrived = []
+    for horizon in _horizons(graph):
+        seeds = goals.selectExpr("search", "search AS node", "0D AS agg_cost", f"{no_entries} AS trail").distinct()
+        labels = explore(graph, seeds, horizon, goals, on_entry="concat(trail, array(struct(cell, node)))")
+        arrived.append(materialize(labels))
+        goals, n_open = materialize_and_count(goals.join(arrived[-1], ["search", "node"], "left_anti"))
+        if not n_open:
+            break
     legs = (
-        labels.join(goals, ["search", "node"], "left_semi")
+        reduce(DataFrame.union, arrived)
         .selectExpr("search", "node", "agg_cost", "trail", "posexplode(trail) AS (pos, entry)")
         .selectExpr(
             "search AS from_node",
@@ -107,3 +125,14 @@ def _paths_across_cells(graph: CellGraph, pairs: DataFrame) -> DataFrame:
         )
     )
     return fill_in_legs(graph, legs)
+
+
+def _horizons(graph: CellGraph) -> list[float]:
+    """Growing cost limits, so that a short trip over a cell border does not search whole cells.
+
+    From about the width of a cell, spreading cell by cell is limit enough.
+    """
+    open_cost = "greatest(cost, reverse_cost)"
+    typical = graph.edges.where(f"{open_cost} > 0").selectExpr(f"approx_percentile({open_cost}, 0.5, 100)").first()[0]
+    cell_width = math.sqrt(min(CELL_EDGES.read(graph.edges.sparkSession), graph.n_edges))
+    return [*(typical * n_arcs for n_arcs in _HORIZON_ARCS if typical and 2 * n_arcs < cell_width), math.inf]

@@ -6,6 +6,7 @@ of the cell's edges. A cell that holds most of the searches therefore still uses
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import reduce
 
@@ -18,10 +19,13 @@ from wayweave.operators.graph.forests import sum_to_root
 from wayweave.operators.graph.tasks import Kernel, per_group
 from wayweave.operators.graph.waves import find_labels
 from wayweave.scratch import materialize, materialize_and_count
+from wayweave.session import shuffle_partitions
+
+_log = logging.getLogger(__name__)
 
 _LABEL_SCHEMA = (
     "search bigint, node bigint, agg_cost double, depth bigint, pred bigint, edge bigint, "
-    "is_portal boolean, found_in int, trail {trail}"
+    "edge_cost double, is_portal boolean, found_in int, trail {trail}"
 )
 _MAX_LANE_SEARCHES = 4096
 
@@ -29,19 +33,17 @@ _MAX_LANE_SEARCHES = 4096
 def driving_distance(graph: CellGraph, roots: DataFrame, max_cost: float = math.inf) -> DataFrame:
     """The tree of cheapest paths from each distinct ``root``, as far as ``max_cost``.
 
-    Columns are ``root, node, pred, edge, depth, agg_cost``. Every root has a row with itself as
-    ``pred`` and an ``edge`` of -1, even if no edge touches it.
+    Columns are ``root, node, pred, edge, cost, depth, agg_cost``. Every root has a row with itself
+    as ``pred`` and an ``edge`` of -1, even if no edge touches it.
     """
     tree = _grow_trees(graph, roots, max_cost)
     if graph.is_cut:
-        # A portal can change to an equally cheap path after its depth was passed on.
-        links = tree.selectExpr("* EXCEPT (depth)", "nullif(pred, node) AS parent", "bigint(pred != node) AS weight")
-        tree = sum_to_root(links, within=["root"]).withColumnRenamed("weight", "depth")
-    return tree.selectExpr("root", "node", "pred", "edge", "int(depth) AS depth", "agg_cost")
+        tree = _with_true_depths(materialize(tree))
+    return tree.selectExpr("root", "node", "pred", "edge", "edge_cost AS cost", "int(depth) AS depth", "agg_cost")
 
 
 def reachable(graph: CellGraph, roots: DataFrame, max_cost: float = math.inf) -> DataFrame:
-    """:func:`driving_distance` without ``depth``, which saves passes over a cut graph."""
+    """``root, node, pred, edge, agg_cost`` of :func:`driving_distance`; leaving out depths saves work."""
     return _grow_trees(graph, roots, max_cost).selectExpr("root", "node", "pred", "edge", "agg_cost")
 
 
@@ -69,7 +71,7 @@ def explore(
 
     Each label carries the ``trail`` of the seed it stems from; ``on_entry`` is SQL that rewrites
     it whenever the search enters a ``cell`` at a ``node``. With ``goals`` (``search, node``), a
-    search goes no further than its dearest goal and labels only goals and portals.
+    search goes no further than its dearest goal and returns only their labels.
     """
     start = seeds.selectExpr(
         "search",
@@ -78,20 +80,22 @@ def explore(
         "0L AS depth",
         "node AS pred",
         "-1L AS edge",
+        "0D AS edge_cost",
         "true AS is_portal",
         "-1 AS found_in",
         "trail",
     )
     if not graph.is_cut:
         arrivals = _arrivals(graph, start, start, max_cost, goals, on_entry)
-        return start.union(_label(graph, arrivals, goals))
+        return _only(goals, start.union(_label(graph, arrivals, goals)))
 
     fresh = best = materialize(start)
     found = [best]
     while True:
         arrivals, n_arrivals = materialize_and_count(_arrivals(graph, fresh, best, max_cost, goals, on_entry))
+        _log.info("search pass %d: %d labels enter a cell", len(found), n_arrivals)
         if not n_arrivals:
-            return _cheapest(reduce(DataFrame.union, found))
+            return _cheapest(_only(goals, reduce(DataFrame.union, found)))
         found.append(materialize(_label(graph, arrivals, goals)))
         # Only portals and goals steer later passes, and only those of searches that still move.
         known = best.join(arrivals, "search", "left_semi").withColumn("is_fresh", F.lit(False))
@@ -100,16 +104,23 @@ def explore(
         fresh = best.where("is_fresh AND is_portal")
 
 
-def in_lanes(graph: CellGraph, requests: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
-    """Run ``kernel`` on each cell's edges together with each lane of its ``requests``."""
+def in_lanes(
+    graph: CellGraph, requests: DataFrame, kernel: Kernel, schema: StructType, unit: str = "search"
+) -> DataFrame:
+    """Run ``kernel`` on each cell's edges together with each lane of its ``requests``.
+
+    Requests that agree in the column ``unit`` share a lane.
+    """
     spark = requests.sparkSession
-    n_tasks = max(
-        graph.n_cells, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    n_cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(graph.n_cells, n_cores, shuffle_partitions(spark))
     # The square root balances the cost of copying the edges against that of the searches.
-    n_searches = "approx_count_distinct(search)"
-    lanes = requests.groupBy("cell").agg(
-        F.expr(f"int(ceil(greatest(sqrt({n_searches}) / 6.5, {n_searches} / {_MAX_LANE_SEARCHES}))) AS n_lanes")
+    n_lanes = f"int(ceil(greatest(least(sqrt(n_units) / 4, {n_cores}), n_units / {_MAX_LANE_SEARCHES})))"
+    # One row per cell.
+    lanes = F.broadcast(
+        requests.groupBy("cell")
+        .agg(F.expr(f"count(DISTINCT {unit}) AS n_units"))
+        .selectExpr("cell", f"{n_lanes} AS n_lanes")
     )
     edges = graph.edges.join(lanes, "cell").selectExpr(
         "cell",
@@ -122,7 +133,7 @@ def in_lanes(graph: CellGraph, requests: DataFrame, kernel: Kernel, schema: Stru
         "source_portal",
         "target_portal",
     )
-    shares = requests.join(lanes, "cell").selectExpr("* EXCEPT (n_lanes)", "pmod(hash(search), n_lanes) AS lane")
+    shares = requests.join(lanes, "cell").selectExpr("* EXCEPT (n_lanes)", f"pmod(hash({unit}), n_lanes) AS lane")
     rows = edges.unionByName(shares, allowMissingColumns=True).selectExpr("*", "cell + lane AS task")
     return per_group(rows.repartitionById(n_tasks, "task"), ["task", "cell"], kernel, schema)
 
@@ -132,6 +143,19 @@ def _grow_trees(graph: CellGraph, roots: DataFrame, max_cost: float) -> DataFram
     return explore(graph, seeds, max_cost).withColumnRenamed("search", "root")
 
 
+def _with_true_depths(tree: DataFrame) -> DataFrame:
+    """Recount the trees in which a portal changed to an equally cheap path after passing its depth on."""
+    parents = tree.selectExpr("root", "node AS pred", "depth AS pred_depth")
+    stale = materialize(
+        tree.join(parents, ["root", "pred"]).where("node != pred AND depth != pred_depth + 1").select("root").distinct()
+    )
+    links = tree.join(stale, "root", "left_semi").selectExpr(
+        "* EXCEPT (depth)", "nullif(pred, node) AS parent", "bigint(pred != node) AS weight"
+    )
+    recounted = sum_to_root(links, within=["root"]).withColumnRenamed("weight", "depth")
+    return tree.join(stale, "root", "left_anti").unionByName(recounted)
+
+
 def _arrivals(
     graph: CellGraph, fresh: DataFrame, best: DataFrame, max_cost: float, goals: DataFrame | None, on_entry: str
 ) -> DataFrame:
@@ -162,9 +186,10 @@ def _label(graph: CellGraph, arrivals: DataFrame, goals: DataFrame | None) -> Da
 
 def _cheapest(labels: DataFrame, tie_break: str = "depth") -> DataFrame:
     """One label per search and vertex. Preferring the shallower keeps free edges from forming a cycle."""
-    fields = ", ".join(name for name in labels.columns if name not in ("search", "node"))
-    return (
-        labels.groupBy("search", "node")
-        .agg(F.expr(f"min(struct(agg_cost, {tie_break}, struct({fields}) AS label)).label AS label"))
-        .selectExpr("search", "node", "label.*")
-    )
+    # A vertex has at most one label per cell and pass, so the windows are small.
+    rank = f"row_number() OVER (PARTITION BY search, node ORDER BY agg_cost, {tie_break}, found_in, edge)"
+    return labels.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+
+
+def _only(goals: DataFrame | None, labels: DataFrame) -> DataFrame:
+    return labels if goals is None else labels.join(goals, ["search", "node"], "left_semi")

@@ -19,6 +19,7 @@ from wayweave.operators.graph.components import shared_vertex_links
 from wayweave.operators.graph.search import nearest_root
 from wayweave.operators.graph.tasks import Arcs, LocalGraph, columns_of, widened
 from wayweave.operators.numbering import number_rows
+from wayweave.operators.skew import with_group_totals
 from wayweave.scratch import materialize
 
 _ENDS = ("source", "target")
@@ -55,7 +56,8 @@ def _zoned_ends(zoned: DataFrame) -> DataFrame:
 def _between_partial_zones(zoned: DataFrame) -> DataFrame:
     """A graph of the partial zones of cut islands, in which those that share a portal reach each other."""
     at_portals = zoned.where("source_portal OR target_portal")
-    zoned = zoned.join(at_portals.select("island").distinct(), "island", "left_semi")
+    # There are fewer cut islands than cells.
+    zoned = zoned.join(F.broadcast(at_portals.select("island").distinct()), "island", "left_semi")
     places = zoned.groupBy(F.col("source_zone").alias("target")).agg(F.expr("min(place) AS place"))
     overlaps = shared_vertex_links(_zoned_ends(at_portals).withColumnRenamed("zone", "label"))
     return (
@@ -83,8 +85,7 @@ def _zones_by_pivots(graph: CellGraph) -> DataFrame:
     pivots = materialize(
         upstream.selectExpr("node", "root AS up").join(downstream.selectExpr("node", "root AS down"), "node")
     )
-    settled = pivots.where("up = down")
-    zones = settled.join(settled.groupBy("up").agg(F.expr("min(node) AS zone")), "up").select("node", "zone")
+    zones = with_group_totals(pivots.where("up = down"), "up", "node", "min(node) AS zone").select("node", "zone")
     undecided = (
         graph.edges.join(pivots.where("up != down").withColumnRenamed("node", "source"), "source")
         .join(pivots.withColumnRenamed("node", "target"), ["target", "up", "down"], "left_semi")

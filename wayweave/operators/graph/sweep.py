@@ -49,7 +49,8 @@ def sweep(graph: CellGraph, flow: Flow) -> DataFrame:
     outcomes, shares = [], None
     while True:
         outcomes.append(materialize(turn.per_cell(kernel, schema, extra=mail)))
-        offered = outcomes[-1].where("share IS NOT NULL").selectExpr("cell AS sender", "node", "share", "true AS is_new")
+        offered = outcomes[-1].where("share IS NOT NULL")
+        offered = offered.selectExpr("cell AS sender", "node", "share", "true AS is_new")
         if shares is not None:
             offered = offered.join(shares, ["sender", "node"], "left_anti")
             offered = offered.unionByName(shares.withColumn("is_new", F.lit(False)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from wayweave.operators.graph.components import connected_components
 from wayweave.operators.graph.forests import sum_to_root
 from wayweave.operators.graph.tasks import LocalGraph, climb, columns_of, widened
 from wayweave.operators.numbering import running_totals
+from wayweave.operators.skew import salted_join, with_group_totals
 from wayweave.scratch import materialize
 from wayweave.session import CELL_EDGES
 
@@ -45,7 +47,7 @@ def minimum_spanning_forest(graph: CellGraph) -> DataFrame:
     )
     merged = materialize(connected_components(undecided.join(cheapest, "edge", "left_semi")))
     for end in ("source", "target"):
-        undecided = undecided.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("island", end)
+        undecided = undecided.join(merged.toDF(end, "island"), end).drop(end).withColumnRenamed("island", end)
     chosen = minimum_spanning_forest(divide(undecided.where("source != target"))).select("edge").union(cheapest)
     forest = candidates.where("from_portal IS NULL").unionByName(candidates.join(chosen, "edge", "left_semi"))
     return materialize(forest.drop("from_portal", "to_portal"))
@@ -54,23 +56,27 @@ def minimum_spanning_forest(graph: CellGraph) -> DataFrame:
 def spanning_trees(graph: CellGraph, roots: DataFrame) -> DataFrame:
     """The minimum spanning tree of each island with a ``root``, listed depth first from its lowest.
 
-    Columns are ``node, root, tree_cost, seq, depth, pred, cost, agg_cost``; a root is its own ``pred``.
+    Columns are ``node, root, tree_cost, seq, depth, pred, cost, agg_cost, edge``. A root has itself
+    as ``pred`` and an ``edge`` of -1.
     """
     lowest_roots = graph.islands.join(roots, F.expr("node = root")).groupBy("island").agg(F.expr("min(root) AS root"))
-    tour = _tour(graph.with_edges(minimum_spanning_forest(graph).join(lowest_roots, "island")))
+    rooted = replace(graph, edges=salted_join(graph.edges, lowest_roots, "island", spread_by="edge"))
+    tour = _tour(graph.with_edges(minimum_spanning_forest(rooted)))
     # Costs are added on the way down and taken back on the way up; decimals cancel exactly.
-    sign, exact_cost = "IF(is_down, 1, -1)", "CAST(cost AS decimal(34, 20))"
-    totals = {"seq": "int(is_down)", "depth": sign, "agg_cost": f"IF(is_down, {exact_cost}, -{exact_cost})"}
+    exact_cost = "CAST(cost AS decimal(34, 20))"
+    totals = {
+        "seq": "int(is_down)", "depth": "IF(is_down, 1, -1)", "total": f"IF(is_down, {exact_cost}, -{exact_cost})"
+    }
     descendants = (
         _along_tour(tour, totals)
         .where("is_down")
-        .selectExpr("head AS node", "root", "seq + 1 AS seq", "int(depth)", "tail AS pred", "cost", "double(agg_cost)")
+        .selectExpr("head", "root", "seq + 1", "int(depth)", "tail", "cost", "double(total)", "edge")
     )
-    tree_costs = tour.where("is_down").groupBy("root").agg(F.expr("sum(cost) AS tree_cost"))
-    return (
-        descendants.union(lowest_roots.selectExpr("root", "root", "1L", "0", "root", "0D", "0D"))
-        .join(tree_costs, "root", "left")
-        .selectExpr("node", "root", "coalesce(tree_cost, 0D) AS tree_cost", "seq", "depth", "pred", "cost", "agg_cost")
+    listing = ("seq", "depth", "pred", "cost", "agg_cost", "edge")
+    vertices = descendants.union(lowest_roots.selectExpr("root", "root", "1L", "0", "root", "0D", "0D", "-1L"))
+    vertices = materialize(vertices.toDF("node", "root", *listing))
+    return with_group_totals(vertices, "root", "node", "sum(cost) AS tree_cost").select(
+        "node", "root", "tree_cost", *listing
     )
 
 
@@ -95,7 +101,7 @@ def bridges(graph: CellGraph) -> DataFrame:
 
     totals = {f"{name}_sum": f"coalesce({name}, 0)" for name in ("linear", "quadratic")}
     balanced = " AND ".join(f"min({total} - {own}) = max({total} - {own})" for total, own in totals.items())
-    subtrees = (
+    subtrees = materialize(
         _along_tour(tour.join(charges, ["root", "position"], "left"), totals)
         .groupBy("root", "edge")
         .agg(
@@ -103,9 +109,8 @@ def bridges(graph: CellGraph) -> DataFrame:
             F.expr("(max(position) - min(position) + 1) div 2 AS n_below"),
             F.expr(f"{balanced} AS is_bridge"),
         )
-        .where("is_bridge")
-        .join(entered.groupBy("root").agg(F.expr("count(*) + 1 AS n_all")), "root")
     )
+    subtrees = with_group_totals(subtrees, "root", "edge", "count(*) + 1 AS n_all").where("is_bridge")
     sides = (f"IF({end} = child, n_below, n_all - n_below) AS {end}_side" for end in ("source", "target"))
     return graph.edges.join(subtrees, "edge").selectExpr(*graph.edges.columns, *sides)
 

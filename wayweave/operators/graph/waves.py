@@ -18,9 +18,11 @@ import pyarrow as pa
 from wayweave.operators.graph.tasks import Arcs, LocalGraph, climb
 
 # Labels that a task holds at a time, at twelve bytes each.
-_BATCH_LABELS = 4_000_000
+_BATCH_LABELS = 8_000_000
+# Paths that a task spells out at a time.
+_BATCH_PATHS = 2048
 # Width of a band, in typical arc costs.
-_BAND_ARCS = 3
+_BAND_ARCS = 6
 
 
 def find_labels(rows: pa.Table) -> Iterator[dict]:
@@ -44,6 +46,7 @@ def find_labels(rows: pa.Table) -> Iterator[dict]:
             "depth": lane.requests["depth"].take(seed).to_numpy() + depth[keep],
             "pred": lane.graph.ids[lane.arcs.tail[arc]],
             "edge": lane.arcs.edge[arc],
+            "edge_cost": lane.arcs.cost[arc],
             "is_portal": portals[node],
             "found_in": lane.requests["cell"].take(seed),
             "trail": lane.requests["trail"].take(seed),
@@ -71,34 +74,42 @@ def find_shortcuts(rows: pa.Table) -> Iterator[dict]:
 
 
 def find_paths(rows: pa.Table) -> Iterator[dict]:
-    """A cheapest path inside the cell to each goal that can be reached."""
-    lane = _Lane(rows)
-    arcs = lane.arcs
+    """A cheapest path inside the cell to each goal that can be reached from the vertex ``search``."""
+    origins, n_goals = np.unique(rows["search"].drop_null().to_numpy(), return_counts=True)
+    zero = np.zeros(len(origins))
+    seeds = pa.table(
+        {"search": origins, "node": origins, "start_cost": zero, "bound": zero + np.inf, "n_goals": n_goals}
+    )
+    lane = _Lane(pa.concat_tables([rows, seeds], promote_options="default"))
     for batch in lane.batches(np.unique(lane.wave[~lane.is_seed])):
         reached = np.flatnonzero(batch.via[batch.goal_slot] >= 0)
-        if not len(reached):
-            continue
-        goals, goal_slot = batch.goals[reached], batch.goal_slot[reached]
-        shift = goal_slot - lane.node[goals]
-        # Walk back from all goals in step, then put each path's arcs in travelling order.
-        path, arc, walked = np.arange(len(goals)), batch.via[goal_slot], []
-        while len(path):
-            walked.append((path, arc))
-            arc = batch.via[shift[path] + arcs.tail[arc]]
-            path, arc = path[arc >= 0], arc[arc >= 0]
-        path, arc = (np.concatenate(parts[::-1]) for parts in zip(*walked))
-        arc = arc[np.argsort(path, kind="stable")]
-        steps = pa.StructArray.from_arrays(
-            [lane.graph.ids[arcs.tail[arc]], arcs.edge[arc], arcs.forward[arc], arcs.cost[arc]],
-            ["node", "edge", "forward", "cost"],
-        )
-        yield {
-            "cell": lane.requests["cell"].take(goals),
-            "from_node": lane.requests["search"].take(goals),
-            "to_node": lane.requests["node"].take(goals),
-            "total_cost": batch.cost[goal_slot],
-            "steps": pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(path))).astype(np.int32), steps),
-        }
+        for start in range(0, len(reached), _BATCH_PATHS):
+            chosen = reached[start : start + _BATCH_PATHS]
+            goals, slot = batch.goals[chosen], batch.goal_slot[chosen]
+            yield {
+                "cell": lane.requests["cell"].take(goals),
+                "from_node": lane.requests["search"].take(goals),
+                "to_node": lane.requests["node"].take(goals),
+                "total_cost": batch.cost[slot],
+                "steps": _steps(lane, batch.via, slot, slot - lane.node[goals]),
+            }
+
+
+def _steps(lane: _Lane, via: np.ndarray, slot: np.ndarray, shift: np.ndarray) -> pa.ListArray:
+    """Walk back from all the labels in step, then put each path's arcs in travelling order."""
+    arcs = lane.arcs
+    path, arc, walked = np.arange(len(slot)), via[slot], []
+    while len(path):
+        walked.append((path, arc))
+        arc = via[shift[path] + arcs.tail[arc]]
+        path, arc = path[arc >= 0], arc[arc >= 0]
+    path, arc = (np.concatenate(parts[::-1]) for parts in zip(*walked))
+    arc = arc[np.argsort(path, kind="stable")]
+    steps = pa.StructArray.from_arrays(
+        [lane.graph.ids[arcs.tail[arc]], arcs.edge[arc], arcs.forward[arc], arcs.cost[arc]],
+        ["node", "edge", "forward", "cost"],
+    )
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(path))).astype(np.int32), steps)
 
 
 class _Lane:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.functions.geometry import Point, Segment
@@ -16,6 +16,11 @@ def distinct_ways(ways: DataFrame, *columns: str) -> DataFrame:
     return ways.selectExpr("id AS osm_id", *columns).dropDuplicates(["osm_id"])
 
 
+def interior_nodes(nodes: str = "nodes") -> Column:
+    """A way's node ids without the first and the last."""
+    return F.expr(f"slice({nodes}, 2, greatest(size({nodes}) - 2, 0))")
+
+
 def locate_nodes(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``located`` and ``geom`` to ways that have a unique ``osm_id`` and a ``nodes`` list.
 

@@ -36,7 +36,9 @@ def fit(examples: DataFrame) -> DataFrame:
         .groupBy("model", "feature", "label")
         .agg(F.expr("sum(count) AS n"))
         .groupBy("model", "feature")
-        .agg(F.expr("sum(n) AS total"), F.expr("map_from_entries(sort_array(collect_list(struct(label, n)))) AS counts"))
+        .agg(
+            F.expr("sum(n) AS total"), F.expr("map_from_entries(sort_array(collect_list(struct(label, n)))) AS counts")
+        )
     )
     priors = counts.where(f"feature = {_ALWAYS}").selectExpr("model", "total AS n_examples", "counts AS sizes")
     likelihood = f"(coalesce(counts[label], 0) + {_SMOOTHING} * total / n_examples) / (sizes[label] + {_SMOOTHING})"
@@ -44,7 +46,9 @@ def fit(examples: DataFrame) -> DataFrame:
     return (
         counts.where(f"total >= {_MIN_COUNT} OR feature = {_ALWAYS}")
         .join(priors, "model")
-        .selectExpr("model", "feature", f"IF(feature = {_ALWAYS}, map_keys(sizes), NULL) AS labels", f"{weights} AS weights")
+        .selectExpr(
+            "model", "feature", f"IF(feature = {_ALWAYS}, map_keys(sizes), NULL) AS labels", f"{weights} AS weights"
+        )
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wayweave.functions.geometry import Point, distance_to_segment, lies_on, squared_gap
 from wayweave.operators.grid import POINT, points_near_segments
 from wayweave.operators.lines import SEGMENT, segments
+from wayweave.session import spread
 
 # Vertices act on a line from up to this many coordinate units away (0.00001 degrees).
 TOLERANCE = 100
@@ -186,8 +187,7 @@ def _marks(staged: DataFrame, vertices: DataFrame, tolerance: int) -> DataFrame:
     closest_first = f"filter({by_distance}, v -> v.gap <= {tolerance**2}).vertex_id"
     marks = f"transform({spots}, s -> struct(s.seg, s.along, s.point, {closest_first} AS vertices))"
     return (
-        vertices_near_ways(staged, vertices, tolerance)
-        .repartition(*WAY_KEY)
+        spread(vertices_near_ways(staged, vertices, tolerance), *WAY_KEY)
         .selectExpr("*", f"min({_closer_end(tolerance)}) OVER (PARTITION BY network, osm_id, vertex_id) AS snap")
         .selectExpr("*", "coalesce(snap.x, lon) AS cut_x", "coalesce(snap.y, lat) AS cut_y")
         .withColumn("is_cut", lies_on(cut, SEGMENT) & F.expr("cut_x != bx OR cut_y != by"))

@@ -31,7 +31,9 @@ class EditedMap:
     edited_ways: DataFrame
 
     @classmethod
-    def from_feeds(cls, nodes: DataFrame, ways: DataFrame, node_changes: DataFrame, way_changes: DataFrame) -> EditedMap:
+    def from_feeds(
+        cls, nodes: DataFrame, ways: DataFrame, node_changes: DataFrame, way_changes: DataFrame
+    ) -> EditedMap:
         node_edits, way_edits = side_by_side(
             nodes.sparkSession,
             lambda: materialize(applying_changes(NODES, nodes, node_changes)),
@@ -68,10 +70,11 @@ def refresh_road_network(store: Store, edited: EditedMap) -> None:
 def _refresh_vertices(transaction: Transaction, candidates: DataFrame) -> DataFrame:
     """Recompute the candidates, and return the old and new places of those that came, went or moved."""
     columns = ["network", "id", "geom"]
-    before = transaction.read("vertices").join(candidates, "id", "left_semi").selectExpr(*columns, "false AS is_current")
-    after = noding.find_vertices(transaction.read("ways"), among=candidates).selectExpr(*columns, "true")
+    before = transaction.read("vertices").join(candidates, "id", "left_semi")
+    after = noding.find_vertices(transaction.read("ways"), among=candidates)
     shifted = materialize(
-        before.union(after)
+        before.selectExpr(*columns, "false AS is_current")
+        .union(after.selectExpr(*columns, "true"))
         .groupBy(*columns)
         .agg(F.expr("count(*) AS n_states"), F.expr("bool_or(is_current) AS is_current"))
         .where("n_states = 1")

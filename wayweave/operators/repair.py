@@ -37,7 +37,8 @@ def mend_roads(network: Network, first_free_id: int) -> DataFrame:
     gaps = gaps.join(crossings.selectExpr("osm_id", "other_way AS own_way"), ["osm_id", "own_way"], "left_anti")
     new_points = crossings.select("osm_id", "seg", "point").union(gaps.select("osm_id", "seg", "point"))
     places = new_points.join(network.ways, "osm_id").selectExpr("network", "point AS geom").distinct()
-    junctions = number_rows(places, "id", ["geom"], within=["network"]).withColumn("id", F.expr(f"id + {first_free_id - 1}"))
+    junctions = number_rows(places, "id", ["geom"], within=["network"])
+    junctions = junctions.withColumn("id", F.expr(f"id + {first_free_id - 1}"))
     vertices = materialize(network.vertices.select("network", "id", "geom").unionByName(junctions))
 
     connectors = gaps.join(vertices.where(f"id >= {first_free_id}"), F.expr("point = geom")).selectExpr(
@@ -146,8 +147,9 @@ def _insert_points(ways: DataFrame, points: DataFrame) -> DataFrame:
         transform(geom, (point, seg) -> struct(seg AS seg, 0L AS along, point AS point)),
         transform(additions, new -> struct(new.seg, {along} AS along, new.point)))).point"""
     without_repeats = "filter(merged, (point, i) -> i = 0 OR point != merged[i - 1])"
+    additions = points.groupBy("osm_id").agg(F.expr("collect_set(struct(seg, point)) AS additions"))
     return (
-        ways.join(points.groupBy("osm_id").agg(F.expr("collect_set(struct(seg, point)) AS additions")), "osm_id", "left")
+        ways.join(additions, "osm_id", "left")
         .withColumn("merged", F.expr(merged))
         .withColumn("geom", F.expr(f"coalesce({without_repeats}, geom)"))
         .drop("additions", "merged")

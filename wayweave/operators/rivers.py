@@ -10,6 +10,7 @@ from wayweave.operators.graph.cells import CellGraph
 from wayweave.operators.graph.search import reachable
 from wayweave.operators.graph.strong import vertex_zones, with_zones
 from wayweave.operators.graph.sweep import Flow, sweep
+from wayweave.operators.skew import salted_join
 from wayweave.scratch import materialize
 
 # Planar degrees up to which a watershed is traced.
@@ -75,9 +76,10 @@ def estimate_upstream_size(graph: CellGraph) -> DataFrame:
 
 def _sweep_pools(graph: CellGraph, zoned: DataFrame, links: DataFrame, load: str, flow: Flow) -> DataFrame:
     """Sweep over pools, the sets of vertices between which water circles, and report by vertex."""
-    pools = graph.with_edges(links.selectExpr("cell", "source_zone AS source", "target_zone AS target", f"{load} AS load"))
-    results = sweep(pools, flow).withColumnRenamed("node", "zone")
-    return vertex_zones(zoned).join(results, "zone").selectExpr("node AS id", "zone AS pool_id", "result")
+    links = links.selectExpr("cell", "source_zone AS source", "target_zone AS target", f"{load} AS load")
+    results = sweep(graph.with_edges(links), flow).toDF("pool_id", "result")
+    vertices = vertex_zones(zoned).toDF("id", "pool_id")
+    return salted_join(vertices, results, "pool_id", spread_by="id").select("id", "pool_id", "result")
 
 
 def _two_highest(parts: list[list[int]]) -> list[int]:

@@ -77,7 +77,9 @@ def road_water_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .join(roads.selectExpr("osm_id AS road_id", "known AS road_nodes", "bridge"), "road_id")
         .join(waters.selectExpr("osm_id AS water_id", "known AS water_nodes", "waterway"), "water_id")
-        .selectExpr("road_id", "water_id", "arrays_overlap(road_nodes, water_nodes) AS shared_node", "bridge", "waterway")
+        .selectExpr(
+            "road_id", "water_id", "arrays_overlap(road_nodes, water_nodes) AS shared_node", "bridge", "waterway"
+        )
     )
 
 

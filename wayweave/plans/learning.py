@@ -48,8 +48,12 @@ def _known_class(tags: Column) -> Column:
     return F.when(T.has_tag(tags, "highway", [name for name in T.HIGHWAYS if name != "road"]), tags["highway"])
 
 
-SPEED = Target(_known_speed, "key LIKE 'maxspeed%'", _likely_speed, "avg(abs(predicted - known)) AS mean_absolute_error")
-ROAD_CLASS = Target(_known_class, "key = 'highway'", naive_bayes.likeliest_label, "avg(int(predicted <=> known)) AS accuracy")
+SPEED = Target(
+    _known_speed, "key LIKE 'maxspeed%'", _likely_speed, "avg(abs(predicted - known)) AS mean_absolute_error"
+)
+ROAD_CLASS = Target(
+    _known_class, "key = 'highway'", naive_bayes.likeliest_label, "avg(int(predicted <=> known)) AS accuracy"
+)
 
 
 def predict_missing_speeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayweave.functions.geodesy import geodesic_length
 from wayweave.operators.graph.cells import divide
@@ -12,6 +11,7 @@ from wayweave.operators.graph.trees import bridges
 from wayweave.operators.network import NODE_ID_NAMES, build_network
 from wayweave.operators.noding import EDGE_KEY
 from wayweave.operators.profiles import POWER
+from wayweave.operators.skew import salted_join
 from wayweave.operators.weights import as_graph
 from wayweave.sources.tables import read_map, read_roots
 
@@ -23,7 +23,7 @@ def power_supply_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     plants = read_roots(spark, data_dir, "plant")
     plants_per_island = graph.islands.join(plants.toDF("node"), "node").groupBy("island").count()
     return (
-        graph.islands.join(plants_per_island, "island", "left")
+        salted_join(graph.islands, plants_per_island, "island", spread_by="node", how="left")
         .join(nearest_root(graph, plants), "node", "left")
         .selectExpr("node AS id", "coalesce(count, 0) AS n_plants", "agg_cost AS distance_m", "root AS plant")
     )
@@ -32,5 +32,5 @@ def power_supply_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def critical_power_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose failure alone would split the grid, with the number of vertices on either side."""
     edges = build_network(*read_map(spark, data_dir), [POWER]).edges
-    critical = bridges(divide(as_graph(edges, F.lit(1), keep=["osm_id", "piece"])))
+    critical = bridges(divide(as_graph(edges, "1", keep=["osm_id", "piece"])))
     return critical.select(*EDGE_KEY, "source_side", "target_side").withColumnsRenamed(NODE_ID_NAMES)

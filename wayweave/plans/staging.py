@@ -9,7 +9,7 @@ from wayweave.functions import tags as T
 from wayweave.functions.geodesy import geodesic_length
 from wayweave.functions.geometry import degrees, line_text, planar_length
 from wayweave.operators import noding
-from wayweave.operators.lines import assemble_lines, distinct_ways
+from wayweave.operators.lines import assemble_lines, distinct_ways, interior_nodes
 from wayweave.operators.network import lines_and_vertices
 from wayweave.operators.profiles import GENERAL_PROFILES, ROUTING, stage_lines, stage_ways
 from wayweave.operators.roads import road_vertex_table
@@ -70,12 +70,12 @@ def classify_road_ways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_routing_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routable ways with their cleaned one-way flags and speeds."""
-    return stage_ways(*read_map(spark, data_dir), [ROUTING]).selectExpr(
+    return stage_ways(*read_map(spark, data_dir), [ROUTING]).select(
         "osm_id",
         "name",
         "original_source_node_id",
         "original_target_node_id",
-        "array_join(slice(nodes, 2, size(nodes) - 2), ',') AS internal_node_ids",
+        F.concat_ws(",", interior_nodes().cast("array<string>")).alias("internal_node_ids"),
         "one_way",
         "oneway",
         "maxspeed_forward",

@@ -50,7 +50,9 @@ def ways_touched_by_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def staged(nodes: DataFrame, ways: DataFrame, name: str) -> DataFrame:
         lines = stage_lines(nodes, ways.join(touched, "id", "left_semi"), [ROUTING])
-        return lines.selectExpr("osm_id", f"struct(nodes, geom AS line, sort_array(map_entries(tags)) AS tags) AS {name}")
+        return lines.selectExpr(
+            "osm_id", f"struct(nodes, geom AS line, sort_array(map_entries(tags)) AS tags) AS {name}"
+        )
 
     return (
         staged(*read_map(spark, data_dir), "before")
@@ -70,7 +72,9 @@ def _edited_map(spark: SparkSession, data_dir: str) -> EditedMap:
     return EditedMap.from_feeds(*read_map(spark, data_dir), *feeds)
 
 
-def _merge_in_batches(store: Store, kind: ElementKind, snapshot: DataFrame, feed: DataFrame, n_batches: int) -> DataFrame:
+def _merge_in_batches(
+    store: Store, kind: ElementKind, snapshot: DataFrame, feed: DataFrame, n_batches: int
+) -> DataFrame:
     changes.store_snapshot(store, kind, snapshot)
     for batch in changes.in_order_of_arrival(feed, "received_at", n_batches):
         changes.merge_changes(store, kind, batch)

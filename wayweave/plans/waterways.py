@@ -16,6 +16,7 @@ from wayweave.operators.graph.trees import spanning_trees
 from wayweave.operators.network import NODE_ID_NAMES, build_network, write_networks
 from wayweave.operators.noding import EDGE_KEY
 from wayweave.operators.profiles import WATERWAY, stage_ways
+from wayweave.operators.skew import with_group_totals
 from wayweave.operators.weights import as_graph
 from wayweave.scratch import materialize
 from wayweave.sources.store import Store
@@ -44,7 +45,7 @@ def full_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 def waterway_spanning_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum spanning tree of each river system with an outlet, listed depth first."""
     graph = divide(_waterway_graph(spark, data_dir, planar_length()))
-    return spanning_trees(graph, read_roots(spark, data_dir, "outlet"))
+    return spanning_trees(graph, read_roots(spark, data_dir, "outlet")).drop("edge")
 
 
 def downstream_mouths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,10 @@ def river_systems(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("sum(n_edges) AS n_edges"),
             F.expr("double(sum(length_m)) AS length_m"),
-            F.expr("min(struct(-length_m, name)) FILTER (WHERE name IS NOT NULL) AS main"),
+            F.expr("min(struct(name IS NULL, -length_m, name)).name AS main_name"),
         )
         .join(vertices, "island")
-        .selectExpr(
-            "island AS system_id", "n_vertices", "n_edges", "length_m", "n_springs", "n_mouths", "main.name AS main_name"
-        )
+        .selectExpr("island AS system_id", "n_vertices", "n_edges", "length_m", "n_springs", "n_mouths", "main_name")
     )
 
 
@@ -87,8 +86,8 @@ def waterway_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges on which water flows in a circle, a sign that one of them is drawn backwards."""
     zoned = with_zones(divide(_waterway_graph(spark, data_dir)))
     circling = materialize(zoned.where("source_zone = target_zone").selectExpr(*EDGE_KEY, "source_zone AS loop_id"))
-    sizes = circling.groupBy("loop_id").agg(F.expr("count(*) AS n_edges"))
-    return circling.join(sizes, "loop_id").select(*EDGE_KEY, "loop_id", "n_edges").withColumnsRenamed(NODE_ID_NAMES)
+    sized = with_group_totals(circling, "loop_id", "osm_id", "count(*) AS n_edges")
+    return sized.select(*EDGE_KEY, "loop_id", "n_edges").withColumnsRenamed(NODE_ID_NAMES)
 
 
 def stream_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -16,7 +16,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of lines are small but costly, so even little data is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Loops and batches repeat their plans; these three keep planning and code generation cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,9 +40,11 @@ class Setting:
 
 
 # Edges of a graph that one task holds in memory.
-CELL_EDGES = Setting("spark.wayweave.cellEdges", 250_000)
+CELL_EDGES = Setting("spark.wayweave.cellEdges", 1_000_000)
 # Rows from which a square of the spatial join grid is divided into finer squares.
 CROWDED_ROWS = Setting("spark.wayweave.crowdedRows", 512)
+# Rows of one key that a task takes in a salted join.
+HOT_KEY_ROWS = Setting("spark.wayweave.hotKeyRows", 5_000_000)
 # Bytes of a map file that are decoded as one unit.
 SPLIT_BYTES = Setting("spark.wayweave.splitBytes", 2 * 1024 * 1024)
 
@@ -54,6 +60,21 @@ def task_count(spark: SparkSession, units: int, units_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-units // units_per_task))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that costs far more than the size of its input suggests.
+
+    Adaptive execution would merge such input into a task or two, so it is only left to do so
+    where the session has many more partitions than cores.
+    """
+    n_partitions = shuffle_partitions(df.sparkSession)
+    is_few = n_partitions <= 4 * df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n_partitions, *keys) if is_few else df.repartition(*keys)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at the same time and return their results in order.
 

@@ -13,7 +13,6 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -109,7 +108,9 @@ def _first_failures(rows: DataFrame) -> DataFrame:
     return newest(failures, ["path"], "-part_start")
 
 
-def _split_files(split_points: Callable, split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_files(
+    split_points: Callable, split_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, _, size in zip(*batch.to_pydict().values()):
             with open_file(path) as file:
@@ -121,7 +122,9 @@ def _decode_parts(decode: Callable, schema: pa.Schema, batches: Iterator[pa.Reco
     parts = (part for batch in batches for part in zip(*batch.to_pydict().values()))
     rows = (row for part in parts for row in _decode_part(decode, *part))
     while chunk := list(islice(rows, _BATCH_ROWS)):
-        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)], schema=schema)
+        yield pa.record_batch(
+            [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)], schema=schema
+        )
 
 
 def _decode_part(decode: Callable, path: str, start: int, end: int) -> Iterator[tuple]:

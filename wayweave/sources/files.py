@@ -20,7 +20,7 @@ def land_files(downloads: DataFrame, folder: str, suffix: str) -> None:
     """Write each row's ``body`` to ``<folder>/<file_id>.<suffix>`` from the executors.
 
     A file appears only once it is whole, so that a stream may watch the folder. A null body
-    becomes an empty file.
+    becomes an empty file, and a file that has already landed is left as it is.
     """
     uri = _escaped(Folder(downloads.sparkSession, folder).create())
 
@@ -28,10 +28,11 @@ def land_files(downloads: DataFrame, folder: str, suffix: str) -> None:
         system, base = _resolve(uri)
         for batch in batches:
             for file_id, body in zip(*batch.columns):
-                draft = f"{base}/_draft-{uuid.uuid4().hex}"
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(body.as_py() or b"")
-                system.move(draft, f"{base}/{file_id}.{suffix}")
+                draft, path = f"{base}/_draft-{uuid.uuid4().hex}", f"{base}/{file_id}.{suffix}"
+                if not system.get_file_info(path).is_file:
+                    with system.open_output_stream(draft, compression=None) as stream:
+                        stream.write(body.as_py() or b"")
+                    system.move(draft, path)
             yield batch.select(["file_id"])
 
     landed = downloads.selectExpr("file_id", "binary(body) AS body").mapInArrow(write, "file_id bigint")

@@ -74,7 +74,8 @@ class _Block:
             for dense in map(_message, group[2]):
                 yield from self._dense_nodes(dense)
             for way in map(_message, group[3]):
-                yield Element("way", _signed(way[1][-1]), self._version(way), None, None, _deltas(way[8]), self._tags(way))
+                way_id, nodes = _signed(way[1][-1]), _deltas(way[8])
+                yield Element("way", way_id, self._version(way), nodes=nodes, tags=self._tags(way))
             for _ in map(_message, group[4]):
                 yield Element("relation")
 
@@ -93,7 +94,8 @@ class _Block:
             yield self._node(node_id, version, lon, lat, tags)
 
     def _node(self, node_id: int, version: int | None, lon: int, lat: int, tags: dict[str, str]) -> Element:
-        return Element("node", node_id, version, self._units(lon, self.lon_offset), self._units(lat, self.lat_offset), None, tags)
+        lon, lat = self._units(lon, self.lon_offset), self._units(lat, self.lat_offset)
+        return Element("node", node_id, version, lon, lat, tags=tags)
 
     def _units(self, value: int, offset: int) -> int:
         nanodegrees = offset + self.granularity * value

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.functions.geometry import z_order
-from wayweave.scratch import materialize
+from wayweave.scratch import materialize_and_count
+from wayweave.session import task_count
 from wayweave.sources.store import Store
 
+_FILE_ROWS = 1_000_000
 # Boxes are summed up by squares of 2 ** 29 coordinate units, of which there are 64.
 _REGION_BITS = 29
 
@@ -22,8 +24,9 @@ _REGION_BITS = 29
 def write_spatial(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Replace a table with rows that have ``min_lon, min_lat, max_lon, max_lat``, in spatial order."""
     # Range partitioning reads its input twice.
-    placed = materialize(rows.withColumn("place", z_order("min_lon", "min_lat")))
-    ordered = placed.repartitionByRange("place", "min_lon", "min_lat").sortWithinPartitions("place")
+    placed, n_rows = materialize_and_count(rows.withColumn("place", z_order("min_lon", "min_lat")))
+    n_files = task_count(store.spark, n_rows, _FILE_ROWS)
+    ordered = placed.repartitionByRange(n_files, "place", "min_lon", "min_lat").sortWithinPartitions("place")
     return store.replace(name, ordered.drop("place"))
 
 

@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from wayweave.scratch import output_folder
 from wayweave.sources.filesystem import Folder
 
+# Upserts after which a table is rewritten whole.
+_MAX_PATCHES = 64
 _PATCH = "_patch"
 _NAMESPACE = "namespace"
 
@@ -72,9 +74,11 @@ class Transaction(Snapshot):
     ) -> DataFrame:
         """Drop the stored rows whose key is in ``rows`` or ``delete``, and add ``rows``.
 
-        Only the new rows and the dropped keys are written; :meth:`compact` folds them in.
+        Only the new rows and the dropped keys are written. Now and then they are folded in.
         """
         is_new = name not in self.tables
+        if not is_new and self.tables[name]["patches"] >= _MAX_PATCHES:
+            self.compact(name)
         table = self._table(name, rows)
         if table.setdefault("key", list(key)) != list(key):
             raise ValueError(f"{name} is keyed by {table['key']}, not {list(key)}")
