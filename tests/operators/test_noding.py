@@ -150,6 +150,14 @@ def test_roads_are_mended(spark):
     )
 
 
+def test_a_new_junction_does_not_bend_a_road_away_from_an_old_one(spark):
+    positions = {1: (0, 0), 2: (30_000, 10_000), 3: (1000, 7000), 4: (1000, -7000), 5: (15_000, 5000), 6: (15_000, 0)}
+    ways = {way: ([2 * way - 1, 2 * way], {"highway": "path"}) for way in range(1, 4)}
+    network = build_network(*map_tables(spark, positions, ways), [ROUTING], with_tags=True)
+    main_road = repair.mend_roads(network, first_free_id=100).where("osm_id = 1").select("source", "target")
+    assert_rows(rows_of(main_road), [(1, 100), (100, 5), (5, 2)])
+
+
 def test_backwards_waterways_are_turned(spark):
     positions = {node: (9000 * node, 700 * node * node) for node in range(1, 20)}
     blocked = {1: [1, 2], 2: [3, 2], 3: [3, 4]}

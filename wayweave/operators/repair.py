@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayweave.functions.geometry import lies_on
 from wayweave.operators import faults, noding
 from wayweave.operators.graph.cells import divide
 from wayweave.operators.graph.strong import with_zones
+from wayweave.operators.grid import POINT
+from wayweave.operators.lines import SEGMENT
 from wayweave.operators.network import Network
 from wayweave.operators.noding import EDGE_KEY
 from wayweave.operators.numbering import number_rows
@@ -28,10 +31,9 @@ def mend_roads(network: Network, first_free_id: int) -> DataFrame:
     (piece 0 of the dead end's way), ``junction_added`` for an edge that now ends at a new
     junction, and ``twins_merged`` for one that ends at a merged vertex.
     """
+    spark = network.ways.sparkSession
     crossings, gaps = side_by_side(
-        network.ways.sparkSession,
-        lambda: materialize(_level_crossings(network.ways)),
-        lambda: materialize(_shortest_gaps(network)),
+        spark, lambda: materialize(_level_crossings(network.ways)), lambda: materialize(_shortest_gaps(network))
     )
     # A dead end just past a crossing is already connected by the new junction.
     gaps = gaps.join(crossings.selectExpr("osm_id", "other_way AS own_way"), ["osm_id", "own_way"], "left_anti")
@@ -41,27 +43,20 @@ def mend_roads(network: Network, first_free_id: int) -> DataFrame:
     junctions = junctions.withColumn("id", F.expr(f"id + {first_free_id - 1}"))
     vertices = materialize(network.vertices.select("network", "id", "geom").unionByName(junctions))
 
+    def recut() -> DataFrame:
+        ways = materialize(_insert_points(network.ways, new_points.union(_vertices_on(network, new_points))))
+        return noding.link_all(noding.split_ways(ways, vertices)).select(*_EDGE_COLUMNS)
+
+    edges, twins = side_by_side(spark, recut, lambda: faults.twin_clusters(vertices))
     connectors = gaps.join(vertices.where(f"id >= {first_free_id}"), F.expr("point = geom")).selectExpr(
         "network", "own_way", "0", "vertex_id", "id", "array(struct(lon, lat), point)"
     )
-    edges, twins = side_by_side(
-        network.ways.sparkSession,
-        lambda: noding.link_closest(noding.split_ways(_insert_points(network.ways, new_points), vertices)),
-        lambda: faults.twin_clusters(vertices),
-    )
-    edges = edges.select(*_EDGE_COLUMNS).union(connectors)
-    for end in ("source", "target"):
-        edges = edges.join(twins.selectExpr(f"id AS {end}", f"cluster_id AS merged_{end}"), end, "left")
     repair = f"""CASE
         WHEN piece = 0 THEN 'gap_closed'
         WHEN greatest(source, target) >= {first_free_id} THEN 'junction_added'
-        WHEN coalesce(merged_source, merged_target) IS NOT NULL THEN 'twins_merged' END"""
-    merged_ends = {end: F.coalesce(f"merged_{end}", end) for end in ("source", "target")}
-    return (
-        edges.withColumns({"repair": F.expr(repair), **merged_ends})
-        .where("piece > 0 OR source != target")
-        .select(*_EDGE_COLUMNS, "repair")
-    )
+        WHEN has_twins THEN 'twins_merged' END AS repair"""
+    merged = _merge_twins(edges.union(connectors), twins)
+    return merged.where("piece > 0 OR source != target").selectExpr(*_EDGE_COLUMNS, repair)
 
 
 def mend_waterways(edges: DataFrame) -> DataFrame:
@@ -140,6 +135,20 @@ def _shortest_gaps(network: Network) -> DataFrame:
     )
 
 
+def _vertices_on(network: Network, bent: DataFrame) -> DataFrame:
+    """The vertices exactly on some segments. A rounded new point would bend the segment away from them."""
+    near = noding.vertices_near_ways(network.ways.join(bent, "osm_id", "left_semi"), network.vertices)
+    return near.where(lies_on(POINT, SEGMENT)).selectExpr("osm_id", "seg", "struct(lon, lat) AS point")
+
+
+def _merge_twins(edges: DataFrame, twins: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        edges = edges.join(twins.selectExpr(f"id AS {end}", f"cluster_id AS merged_{end}"), end, "left")
+    merged = {end: F.coalesce(f"merged_{end}", end) for end in ("source", "target")}
+    merged["has_twins"] = F.coalesce("merged_source", "merged_target").isNotNull()
+    return edges.withColumns(merged).dropDuplicates(EDGE_KEY)
+
+
 def _insert_points(ways: DataFrame, points: DataFrame) -> DataFrame:
     """Add each ``point`` to the line of way ``osm_id``, within its segment ``seg``."""
     along = "abs(bigint(new.point.lon) - geom[new.seg].lon) + abs(bigint(new.point.lat) - geom[new.seg].lat)"
