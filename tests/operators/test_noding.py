@@ -9,7 +9,6 @@ from wayweave.functions.geometry import segments_meet
 from wayweave.functions.tags import has_tag
 from wayweave.operators import grid, repair
 from wayweave.operators.keys import BrokenKey, require_keys
-from wayweave.operators.lines import SEGMENT
 from wayweave.operators.network import build_network, read_network, road_edge_table, write_networks
 from wayweave.operators.noding import find_vertices
 from wayweave.operators.numbering import number_rows
@@ -94,6 +93,7 @@ def test_grid_joins_find_every_pair_once(configure, crowded_rows):
         enumerate((draw.randint(-reach, reach) * 64, draw.randint(-reach, reach) * 64) for reach in [12, 400] * 150)
     )
     lines = {key: draw.sample(sorted(set(points.values())), 2) for key in range(60)}
+    lines |= dict.fromkeys(range(60, 70), lines[0])
     segments = spark.createDataFrame(
         [(key, *a, *b) for key, (a, b) in lines.items()], "key int, ax long, ay long, bx long, by long"
     )
@@ -101,7 +101,7 @@ def test_grid_joins_find_every_pair_once(configure, crowded_rows):
 
     near = [(key, point) for key, line in lines.items() for point in plane.PointIndex(points).near(line, 100)]
     assert_rows(rows_of(grid.points_near_segments(spots, segments, 100).select("key", "id")), near)
-    meeting = grid.segment_pairs(segments, segments, segments_meet(SEGMENT, grid.OTHER_SEGMENT))
+    meeting = grid.segment_pairs(segments, segments, segments_meet)
     assert_rows(
         rows_of(meeting.select("key", "other_key")),
         [(a, b) for a in lines for b in lines if plane.meet(lines[a], lines[b])],

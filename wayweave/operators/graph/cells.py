@@ -51,6 +51,14 @@ class CellGraph:
         costs = {"cost": F.expr(f"double({cost})"), "reverse_cost": F.expr(f"double({reverse_cost})")}
         return replace(self, edges=self.edges.withColumns(costs))
 
+    def with_free_travel(self) -> CellGraph:
+        """The same open directions at no cost, for questions of reach alone."""
+        return self.with_costs("IF(cost >= 0, 0, NULL)", "IF(reverse_cost >= 0, 0, NULL)")
+
+    def backwards(self) -> CellGraph:
+        """The graph with all directions swapped, in which a search finds what leads to its root."""
+        return self.with_costs("reverse_cost", "cost")
+
     def with_edges(self, edges: DataFrame) -> CellGraph:
         """The same cells holding fewer edges, or edges whose ends were merged."""
         return replace(self, edges=_mark_portals(edges, self.is_cut))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayweave.operators.graph.cells import CellGraph
-from wayweave.operators.graph.search import explore, in_lanes
+from wayweave.operators.graph.lanes import in_lanes
+from wayweave.operators.graph.search import explore, nearest_root
 from wayweave.operators.graph.waves import find_paths
 from wayweave.scratch import materialize, materialize_and_count
 from wayweave.session import CELL_EDGES
@@ -19,6 +20,8 @@ PAIR = ["from_node", "to_node"]
 
 # How far a search first looks, in typical arcs.
 _HORIZON_ARCS = (100, 300)
+# Up to this many long searches, none is worth ruling out beforehand.
+_FEW_GOALS = 100
 # An origin with more destinations than this is searched from several times, in different lanes.
 _SEARCH_GOALS = 2048
 
@@ -96,7 +99,7 @@ def fill_in_legs(graph: CellGraph, legs: DataFrame) -> DataFrame:
 
 def _paths_across_cells(graph: CellGraph, pairs: DataFrame) -> DataFrame:
     """First find where each path enters a cell, then fill in the legs between those points."""
-    goals = materialize(
+    goals, n_open = materialize_and_count(
         pairs.selectExpr("from_node AS search", "to_node AS node")
         .join(graph.islands, "node")
         .join(graph.islands.withColumnRenamed("node", "search"), ["search", "island"], "left_semi")
@@ -105,6 +108,8 @@ def _paths_across_cells(graph: CellGraph, pairs: DataFrame) -> DataFrame:
     no_entries = "CAST(array() AS array<struct<cell: int, node: bigint>>)"
     arrived = []
     for horizon in _horizons(graph):
+        if horizon == math.inf and n_open > _FEW_GOALS:
+            goals = materialize(_without_cut_off_goals(graph, goals))
         seeds = goals.selectExpr("search", "search AS node", "0D AS agg_cost", f"{no_entries} AS trail").distinct()
         labels = explore(graph, seeds, horizon, goals, on_entry="concat(trail, array(struct(cell, node)))")
         arrived.append(materialize(labels))
@@ -127,6 +132,18 @@ def _paths_across_cells(graph: CellGraph, pairs: DataFrame) -> DataFrame:
     return fill_in_legs(graph, legs)
 
 
+def _without_cut_off_goals(graph: CellGraph, goals: DataFrame) -> DataFrame:
+    """Drop most goals that one-way streets cut off, since each would have its whole island searched.
+
+    One search from a vertex of each island tells: if that reaches the origin but not the goal,
+    the origin cannot reach the goal either.
+    """
+    pivots = goals.join(graph.islands, "node").selectExpr("island AS root").distinct()
+    reached = materialize(nearest_root(graph.with_free_travel(), pivots).select("node"))
+    cut_off = goals.join(reached, "node", "left_anti").join(reached.toDF("search"), "search", "left_semi")
+    return goals.join(cut_off, ["search", "node"], "left_anti")
+
+
 def _horizons(graph: CellGraph) -> list[float]:
     """Growing cost limits, so that a short trip over a cell border does not search whole cells.
 

@@ -1,8 +1,4 @@
-"""Cheapest-path searches for whole tables of roots.
-
-Work is split twice: by cell, and within a cell into *lanes* of searches, each with its own copy
-of the cell's edges. A cell that holds most of the searches therefore still uses many tasks.
-"""
+"""Cheapest-path searches for whole tables of roots."""
 
 from __future__ import annotations
 
@@ -16,10 +12,9 @@ from pyspark.sql.types import StructType
 
 from wayweave.operators.graph.cells import CellGraph
 from wayweave.operators.graph.forests import sum_to_root
-from wayweave.operators.graph.tasks import Kernel, per_group
+from wayweave.operators.graph.lanes import in_lanes
 from wayweave.operators.graph.waves import find_labels
 from wayweave.scratch import materialize, materialize_and_count
-from wayweave.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
@@ -27,7 +22,6 @@ _LABEL_SCHEMA = (
     "search bigint, node bigint, agg_cost double, depth bigint, pred bigint, edge bigint, "
     "edge_cost double, is_portal boolean, found_in int, trail {trail}"
 )
-_MAX_LANE_SEARCHES = 4096
 
 
 def driving_distance(graph: CellGraph, roots: DataFrame, max_cost: float = math.inf) -> DataFrame:
@@ -104,40 +98,6 @@ def explore(
         fresh = best.where("is_fresh AND is_portal")
 
 
-def in_lanes(
-    graph: CellGraph, requests: DataFrame, kernel: Kernel, schema: StructType, unit: str = "search"
-) -> DataFrame:
-    """Run ``kernel`` on each cell's edges together with each lane of its ``requests``.
-
-    Requests that agree in the column ``unit`` share a lane.
-    """
-    spark = requests.sparkSession
-    n_cores = spark.sparkContext.defaultParallelism
-    n_tasks = max(graph.n_cells, n_cores, shuffle_partitions(spark))
-    # The square root balances the cost of copying the edges against that of the searches.
-    n_lanes = f"int(ceil(greatest(least(sqrt(n_units) / 4, {n_cores}), n_units / {_MAX_LANE_SEARCHES})))"
-    # One row per cell.
-    lanes = F.broadcast(
-        requests.groupBy("cell")
-        .agg(F.expr(f"count(DISTINCT {unit}) AS n_units"))
-        .selectExpr("cell", f"{n_lanes} AS n_lanes")
-    )
-    edges = graph.edges.join(lanes, "cell").selectExpr(
-        "cell",
-        "explode(sequence(0, n_lanes - 1)) AS lane",
-        "edge",
-        "source",
-        "target",
-        "cost",
-        "reverse_cost",
-        "source_portal",
-        "target_portal",
-    )
-    shares = requests.join(lanes, "cell").selectExpr("* EXCEPT (n_lanes)", f"pmod(hash({unit}), n_lanes) AS lane")
-    rows = edges.unionByName(shares, allowMissingColumns=True).selectExpr("*", "cell + lane AS task")
-    return per_group(rows.repartitionById(n_tasks, "task"), ["task", "cell"], kernel, schema)
-
-
 def _grow_trees(graph: CellGraph, roots: DataFrame, max_cost: float) -> DataFrame:
     seeds = roots.selectExpr("root AS search", "root AS node", "0D AS agg_cost", "false AS trail")
     return explore(graph, seeds, max_cost).withColumnRenamed("search", "root")

@@ -79,9 +79,8 @@ def _zones_by_pivots(graph: CellGraph) -> DataFrame:
     """
     vertices = graph.members.selectExpr("node AS root").distinct()
     ranked = materialize(number_rows(vertices, "rank", ["root"]))
-    forward, backward = "IF(cost >= 0, 0, NULL)", "IF(reverse_cost >= 0, 0, NULL)"
-    upstream = nearest_root(graph.with_costs(forward, backward), ranked, head_start="rank")
-    downstream = nearest_root(graph.with_costs(backward, forward), ranked, head_start="rank")
+    upstream = nearest_root(graph.with_free_travel(), ranked, head_start="rank")
+    downstream = nearest_root(graph.with_free_travel().backwards(), ranked, head_start="rank")
     pivots = materialize(
         upstream.selectExpr("node", "root AS up").join(downstream.selectExpr("node", "root AS down"), "node")
     )

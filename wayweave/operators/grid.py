@@ -7,19 +7,19 @@ much finer ones, which spreads them over many tasks and keeps their candidate pa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.functions.geometry import Point, Segment, within_distance
 from wayweave.operators.lines import SEGMENT
+from wayweave.scratch import materialize
 from wayweave.session import CROWDED_ROWS
 
 # The columns that hold the point in :func:`points_near_segments`.
 POINT = Point("lon", "lat")
-# The columns that hold the second segment in :func:`segment_pairs`.
-OTHER_SEGMENT = Segment(Point("other_ax", "other_ay"), Point("other_bx", "other_by"))
+_OTHER_SEGMENT = Segment(Point("other_ax", "other_ay"), Point("other_bx", "other_by"))
 
 # A square is 2 ** bits coordinate units wide: about 90 m, or 1.4 m where rows crowd.
 _COARSE_BITS = 13
@@ -45,19 +45,33 @@ def points_near_segments(
     return pairs.where(within_distance(POINT, SEGMENT, distance)).drop(*_SQUARE)
 
 
-def segment_pairs(segments: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
-    """Each pair of a segment and another that meets ``condition``, once.
+def segment_pairs(segments: DataFrame, others: DataFrame, test: Callable[[Segment, Segment], Column]) -> DataFrame:
+    """Each pair of a segment and another that passes a geometric ``test``, once.
 
-    The condition must imply that the two share a point. Columns of ``others`` are prefixed with
+    The test must imply that the two share a point. Columns of ``others`` are prefixed with
     ``other_``; neither side may have map columns.
     """
-    others_names = {name: f"other_{name}" for name in others.columns}
-    sides = [_cover(side.withColumn("_bits", F.lit(_COARSE_BITS)), 0) for side in (segments, others)]
-    crowded = _crowded_squares(sides[1], ())
-    if crowded is not None:
-        sides = [_cover(_zoom(side, crowded, _FINE_BITS), 0) for side in sides]
-    pairs = sides[0].join(sides[1].withColumnsRenamed(others_names), _SQUARE)
-    return pairs.where(condition).drop(*_SQUARE).distinct()
+
+    def coarse_cover(side: DataFrame) -> DataFrame:
+        return _cover(side.withColumn("_bits", F.lit(_COARSE_BITS)), 0)
+
+    def paired(covered: DataFrame, other_covered: DataFrame) -> DataFrame:
+        candidates = covered.join(other_covered.withColumnsRenamed(prefixed), _SQUARE)
+        return candidates.where(test(SEGMENT, _OTHER_SEGMENT)).drop(*_SQUARE).distinct()
+
+    prefixed = {name: f"other_{name}" for name in others.columns}
+    crowded = _crowded_squares(coarse_cover(others), ())
+    if crowded is None:
+        return paired(coarse_cover(segments), coarse_cover(others))
+
+    # No grid separates segments that lie on top of each other, so those are tested as one.
+    ends = [*SEGMENT.a, *SEGMENT.b]
+    shapes = (coarse_cover(side.select(*ends).distinct()) for side in (segments, others))
+    return (
+        paired(*(_cover(_zoom(shape, crowded, _FINE_BITS), 0) for shape in shapes))
+        .join(segments, ends)
+        .join(others.withColumnsRenamed(prefixed), [prefixed[name] for name in ends])
+    )
 
 
 def _place(points: DataFrame) -> DataFrame:
@@ -96,7 +110,7 @@ def _crowded_squares(placed: DataFrame, within: Sequence[str]) -> DataFrame | No
         .agg(F.expr("count(*) AS _crowd"))
         .where(f"_crowd >= {CROWDED_ROWS.read(placed.sparkSession)}")
     )
-    return None if crowded.isEmpty() else crowded
+    return None if crowded.isEmpty() else materialize(crowded)
 
 
 def _zoom(placed: DataFrame, crowded: DataFrame, fine_bits: int) -> DataFrame:

@@ -32,7 +32,7 @@ def assign_regions(vertices: DataFrame, edges: DataFrame, n_regions: int) -> Dat
     n_vertices = vertices.count()
     if not n_vertices:
         return vertices.selectExpr("id", "0 AS region_id")
-    points = vertices.selectExpr("id", "geom.lon", "geom.lat").withColumn("place", z_order("lon", "lat"))
+    points = vertices.selectExpr("network", "id", "geom.lon", "geom.lat").withColumn("place", z_order("lon", "lat"))
     in_blocks, in_strips = side_by_side(
         spark,
         lambda: _equal_runs(points, ["place", "lon", "id"], n_vertices, _N_BLOCKS, "block"),
@@ -60,7 +60,7 @@ def _equal_runs(rows: DataFrame, order: Sequence[str], n_rows: int, n_runs: int,
     spark = rows.sparkSession
     ranges = rows.repartitionByRange(task_count(spark, n_rows, CELL_EDGES.read(spark)), *order)
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    return running_totals(ranges, {"_rank": "1L"}, "_range", order).selectExpr(
+    return running_totals(ranges, {"_rank": "1L"}, "_range", order, within=["network"]).selectExpr(
         *rows.columns, f"int((_rank - 1) * {n_runs} div {n_rows}) AS {name}"
     )
 

@@ -22,17 +22,12 @@ _SKETCH_SIZE = 4096
 
 def watershed(graph: CellGraph, outlets: DataFrame, max_cost: float = WATERSHED_MAX_COST) -> DataFrame:
     """``root, edge, agg_cost``: for each vertex upstream of an outlet, the first edge of its cheapest way there."""
-    return reachable(upstream(graph), outlets, max_cost).where("node != root").select("root", "edge", "agg_cost")
+    return reachable(graph.backwards(), outlets, max_cost).where("node != root").select("root", "edge", "agg_cost")
 
 
 def catchment(graph: CellGraph, outlets: DataFrame) -> DataFrame:
     """Every edge that drains to an outlet (``root``), all arms of a braided river included."""
-    return reachable(upstream(graph), outlets).selectExpr("root", "node AS target").join(graph.edges, "target")
-
-
-def upstream(graph: CellGraph) -> CellGraph:
-    """The graph that is travelled against the flow."""
-    return graph.with_costs("NULL", "cost")
+    return reachable(graph.backwards(), outlets).selectExpr("root", "node AS target").join(graph.edges, "target")
 
 
 def springs_and_mouths(edges: DataFrame, *keep: str) -> DataFrame:

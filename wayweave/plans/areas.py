@@ -9,7 +9,7 @@ from wayweave.functions import geometry as G
 from wayweave.functions.simplify import simplify_line
 from wayweave.functions.tags import is_set
 from wayweave.operators.boxes import overlapping_boxes, valid_boxes
-from wayweave.operators.grid import OTHER_SEGMENT, POINT, points_near_segments, segment_pairs
+from wayweave.operators.grid import POINT, points_near_segments, segment_pairs
 from wayweave.operators.lines import SEGMENT, segments
 from wayweave.operators.network import NODE_ID_NAMES, build_network, lines_and_vertices
 from wayweave.operators.noding import EDGE_KEY, find_vertices, split_ways
@@ -70,9 +70,9 @@ def road_water_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("network", "osm_id", "geom", "located.id AS known", "bridge", "tags['waterway'] AS waterway")
     )
     roads, waters = (staged.where(staged.network == profile.name) for profile in (ROUTING, WATERWAY))
-    meet = F.expr("osm_id != other_osm_id") & G.segments_meet(SEGMENT, OTHER_SEGMENT)
     return (
-        segment_pairs(segments(roads, "osm_id"), segments(waters, "osm_id"), meet)
+        segment_pairs(segments(roads, "osm_id"), segments(waters, "osm_id"), G.segments_meet)
+        .where("osm_id != other_osm_id")
         .selectExpr("osm_id AS road_id", "other_osm_id AS water_id")
         .distinct()
         .join(roads.selectExpr("osm_id AS road_id", "known AS road_nodes", "bridge"), "road_id")

@@ -52,7 +52,7 @@ def downstream_mouths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mouths that the water at each vertex can reach, and how many metres it travels to each."""
     graph = divide_for_searches(_waterway_graph(spark, data_dir, geodesic_length()))
     mouths = rivers.springs_and_mouths(graph.edges).where("is_mouth").selectExpr("id AS root")
-    return reachable(rivers.upstream(graph), mouths).selectExpr("node AS id", "root AS mouth", "agg_cost AS distance_m")
+    return reachable(graph.backwards(), mouths).selectExpr("node AS id", "root AS mouth", "agg_cost AS distance_m")
 
 
 def river_systems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +70,13 @@ def river_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         edges.groupBy("island", "name")
-        .agg(F.expr("count(*) AS n_edges"), F.expr("sum(CAST(cost AS decimal(22, 12))) AS length_m"))
+        .agg(F.expr("count(*) AS n_edges"), F.expr("sum(cost) AS length_m"))
         .groupBy("island")
         .agg(
             F.expr("sum(n_edges) AS n_edges"),
-            F.expr("double(sum(length_m)) AS length_m"),
-            F.expr("min(struct(name IS NULL, -length_m, name)).name AS main_name"),
+            F.expr("sum(length_m) AS length_m"),
+            # Lengths within a micrometre are a tie, whatever the order in which they were summed.
+            F.expr("min(struct(name IS NULL, -round(length_m, 6), name)).name AS main_name"),
         )
         .join(vertices, "island")
         .selectExpr("island AS system_id", "n_vertices", "n_edges", "length_m", "n_springs", "n_mouths", "main_name")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +43,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_and_count(df: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows that meet ``where`` in the same pass."""
+def materialize_and_measure(df: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, and evaluate a SQL aggregate over the rows as they are written."""
     observation = Observation()
-    stored = materialize(df.observe(observation, F.expr(f"count_if({where}) AS n")))
-    return stored, observation.get["n"]
+    stored = materialize(df.observe(observation, F.expr(f"{aggregate} AS measure")))
+    return stored, observation.get["measure"]
+
+
+def materialize_and_count(df: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count the rows that meet ``where`` as they are written."""
+    return materialize_and_measure(df, f"count_if({where})")
 
 
 def _scratch_folder(spark: SparkSession) -> str:
