@@ -35,8 +35,9 @@ def stream_extract_files(
 def follow_downloads(store: Store, folder: str, file_format: str) -> None:
     """Import the map files that have landed in ``folder`` since the last call."""
     spark = store.spark
-    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(folder).select("path", "length")
-    run_available(files, store, partial(import_files, file_format))
+    # Downloads may keep the date they had on their server, so no file is too old to count as new.
+    files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, maxFileAge="36500d")
+    run_available(files.select("path", "length"), store, partial(import_files, file_format))
 
     # Spark's file source passes over empty files, which have to be set aside too.
     empty_files = list_files(spark, folder).where("length = 0")
