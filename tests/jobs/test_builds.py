@@ -73,6 +73,17 @@ def test_resumed_build_equals_an_unbroken_one(report, world):
     assert_rows(report, expected)
 
 
+@job(staging.assemble_way_lines)
+def test_way_lines(report, world):
+    lines = {key: networks.line_of(way.nodes, world.map.positions) for key, way in world.map.ways.items()}
+    expected = [
+        (key, len(line), networks.text_of(line), line[0] == line[-1], plane.planar_length(line), plane.metres(line))
+        for key, line in lines.items()
+        if len(line) > 1
+    ]
+    assert_rows(report, expected)
+
+
 @job(staging.stage_routing_ways)
 def test_staged_roads(report, world):
     expected = [

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -5,7 +6,6 @@ import pytest
 
 from tests.helpers import assert_numbered, assert_rows, map_tables, rows_of
 from tests.model import plane
-from wayweave.functions.geometry import segments_meet
 from wayweave.functions.tags import has_tag
 from wayweave.operators import grid, repair
 from wayweave.operators.keys import BrokenKey, require_keys
@@ -94,6 +94,7 @@ def test_grid_joins_find_every_pair_once(configure, crowded_rows):
     )
     lines = {key: draw.sample(sorted(set(points.values())), 2) for key in range(60)}
     lines |= dict.fromkeys(range(60, 70), lines[0])
+    lines |= {key: [(77, -33), points[key]][:: (-1) ** key] for key in range(70, 90)}
     segments = spark.createDataFrame(
         [(key, *a, *b) for key, (a, b) in lines.items()], "key int, ax long, ay long, bx long, by long"
     )
@@ -101,11 +102,14 @@ def test_grid_joins_find_every_pair_once(configure, crowded_rows):
 
     near = [(key, point) for key, line in lines.items() for point in plane.PointIndex(points).near(line, 100)]
     assert_rows(rows_of(grid.points_near_segments(spots, segments, 100).select("key", "id")), near)
-    meeting = grid.segment_pairs(segments, segments, segments_meet)
-    assert_rows(
-        rows_of(meeting.select("key", "other_key")),
-        [(a, b) for a in lines for b in lines if plane.meet(lines[a], lines[b])],
-    )
+    offers = {(key, way): plane.segment_gap2(points[key], *lines[way]) for key in points for way in lines}
+    best = [(key, *min((offers[key, way], way) for way in lines)) for key in points]
+    closest = [(key, way, math.sqrt(squared)) for key, squared, way in best if squared <= 2000**2]
+    assert_rows(rows_of(grid.closest_ways(spots, segments.withColumnRenamed("key", "osm_id"), 2000)), closest)
+    joins = {plane.meet: grid.meeting_pairs(segments, segments), plane.cross: grid.crossing_pairs(segments)}
+    for test, pairs in joins.items():
+        expected = [(a, b) for a in lines for b in lines if test(lines[a], lines[b])]
+        assert_rows(rows_of(pairs.select("key", "other_key")), expected)
 
 
 def test_row_numbers_do_not_depend_on_partitioning(spark):

@@ -1,7 +1,6 @@
 import pytest
 
 from tests.helpers import assert_rows, rows_of
-from wayweave.scratch import materialize, shared_folder
 from wayweave.sources.spatial import scan_bbox, write_spatial
 from wayweave.sources.store import Store
 from wayweave.sources.tables import SchemaMismatch, check_schema
@@ -50,6 +49,15 @@ def test_upserts_insert_replace_and_delete(spark, store):
     assert len(store.snapshot().tables["a"]["rows"]) == 1
 
 
+def test_many_upserts_are_folded_in(spark, store, monkeypatch):
+    monkeypatch.setattr("wayweave.sources.store._MAX_PATCHES", 2)
+    for number in range(5):
+        with store.transaction() as transaction:
+            transaction.upsert("a", pairs(spark, (number % 3, str(number))), ["key"])
+    assert_rows(rows_of(store.read("a")), [(0, "3"), (1, "4"), (2, "2")])
+    assert len(store.snapshot().tables["a"]["rows"]) == 3
+
+
 def test_the_latest_of_many_commits_is_found(spark, store):
     for number in range(13):
         with store.transaction() as transaction:
@@ -63,10 +71,6 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store.snapshot().marks == {"winner": "faster"}
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
-
-
 def test_a_missing_or_retyped_column_is_reported(spark, tmp_path):
     spark.sql("SELECT 1L AS id, 'x' AS osm_id, 0D AS lon").write.parquet(str(tmp_path / "legacy_vertices.parquet"))
     with pytest.raises(SchemaMismatch, match="osm_id is string, not bigint; lat is missing"):

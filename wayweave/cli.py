@@ -50,8 +50,7 @@ def _option(text: str) -> tuple[str, object]:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     width = max(map(len, JOBS))
-    for name, job in JOBS.items():
-        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(JOBS.items())))
 
 
 def _run_job(options: argparse.Namespace) -> None:

@@ -45,7 +45,7 @@ def merge_chains(edges: DataFrame) -> DataFrame:
     """
     graph = materialize(as_graph(edges, geodesic_length(), keep=[f"struct({', '.join(EDGE_KEY)}) AS name"]))
     ends = edge_ends(graph, "edge", "place", "cost", "name")
-    passages = (
+    passages = materialize(
         ends.groupBy("id")
         .agg(*map(F.expr, ("count(*) AS n_ends", "min(edge) AS source", "max(edge) AS target", "min(place) AS place")))
         .where("n_ends = 2")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.functions import tags as T
-from wayweave.functions.geometry import distance_to_segment, segments_cross, z_order
+from wayweave.functions.geometry import distance_to_segment, z_order
 from wayweave.operators.graph.components import with_islands
-from wayweave.operators.grid import POINT, points_near_segments, segment_pairs
+from wayweave.operators.grid import POINT, crossing_pairs, points_near_segments
 from wayweave.operators.lines import SEGMENT, segments
 from wayweave.operators.network import Network
 from wayweave.operators.noding import TOLERANCE
@@ -82,7 +82,7 @@ def crossing_segments(staged: DataFrame) -> DataFrame:
     layers explain the crossing.
     """
     pieces = segments(with_levels(staged), "osm_id", "is_raised_or_sunk", "layer")
-    crossings = segment_pairs(pieces, pieces, segments_cross).where("osm_id < other_osm_id")
+    crossings = crossing_pairs(pieces).where("osm_id < other_osm_id")
     return crossings.selectExpr(
         "*", "is_raised_or_sunk OR other_is_raised_or_sunk OR layer != other_layer AS separated"
     )

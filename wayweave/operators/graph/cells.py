@@ -119,7 +119,7 @@ def _mark_portals(edges: DataFrame, is_cut: bool) -> DataFrame:
     edges = edges.drop("source_portal", "target_portal")
     if not is_cut:
         return edges.selectExpr("*", *_NO_PORTALS)
-    portals = (
+    portals = materialize(
         edges.selectExpr("explode(array(source, target)) AS node", "cell")
         .groupBy("node")
         .agg(F.expr("min(cell) != max(cell) AS is_portal"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayweave.operators.graph.cells import CellGraph
 from wayweave.operators.graph.routes import PAIR, shortest_paths
 from wayweave.operators.numbering import number_rows
+from wayweave.operators.skew import salted_join, with_group_totals
 from wayweave.scratch import materialize
 
 # Origins share a hub if their ``place`` agrees except in these bits: a square of about 700 m.
@@ -29,8 +30,9 @@ def estimate_route_costs(graph: CellGraph, requests: DataFrame, stretch: float =
         .groupBy("origin")
         .agg(F.expr(f"coalesce(shiftright(min(place), {_HUB_PLACE_BITS}), -1) AS square"))
     )
-    trips = materialize(requests.select("origin", "destination").distinct().join(squares, "origin"))
-    legs = trips.join(trips.groupBy("square").agg(F.expr("min(origin) AS from_node")), "square").selectExpr(
+    pairs = requests.select("origin", "destination").distinct()
+    trips = materialize(salted_join(pairs, squares, "origin", spread_by="destination"))
+    legs = with_group_totals(trips, "square", "destination", "min(origin) AS from_node").selectExpr(
         "origin", "destination", "from_node", "explode(array(origin, destination)) AS to_node"
     )
     at_hub = legs.where("from_node = to_node").selectExpr("*", "0D AS total_cost")

@@ -60,6 +60,7 @@ def find_shortcuts(rows: pa.Table) -> Iterator[dict]:
     for batch in lane.batches(np.arange(lane.n_waves)):
         slot, wave, node, parent = batch.trees(lane.arcs)
         cost, row = batch.cost[slot], np.arange(len(slot))
+        # A portal on the way splits a shortcut only if both halves cost something.
         portal_at_or_above, _ = climb(np.where(portals[node], row, parent))
         cost_to_previous = cost[portal_at_or_above[parent]]
         keep = np.flatnonzero(portals[node] & (parent != row) & ((cost_to_previous == 0) | (cost_to_previous == cost)))
@@ -75,10 +76,11 @@ def find_shortcuts(rows: pa.Table) -> Iterator[dict]:
 
 def find_paths(rows: pa.Table) -> Iterator[dict]:
     """A cheapest path inside the cell to each goal that can be reached from the vertex ``search``."""
-    origins, n_goals = np.unique(rows["search"].drop_null().to_numpy(), return_counts=True)
+    origins = np.unique(rows["search"].drop_null().to_numpy())
     zero = np.zeros(len(origins))
+    # A goal outside its origin's wave is out of reach, so the wave need not wait for it.
     seeds = pa.table(
-        {"search": origins, "node": origins, "start_cost": zero, "bound": zero + np.inf, "n_goals": n_goals}
+        {"search": origins, "node": origins, "start_cost": zero, "bound": zero + np.inf, "n_goals": zero + 1}
     )
     lane = _Lane(pa.concat_tables([rows, seeds], promote_options="default"))
     for batch in lane.batches(np.unique(lane.wave[~lane.is_seed])):
@@ -113,7 +115,11 @@ def _steps(lane: _Lane, via: np.ndarray, slot: np.ndarray, shift: np.ndarray) ->
 
 
 class _Lane:
-    """A cell's edges and one share of its seeds and goals, grouped into waves."""
+    """A cell's edges and one share of its seeds and goals, grouped into waves.
+
+    ``node``, ``is_seed``, ``wave`` and ``start_cost`` have an entry per row of ``requests``;
+    ``first_node``, ``bound`` and ``n_goals`` have one per wave.
+    """
 
     def __init__(self, rows: pa.Table):
         self.graph = LocalGraph(rows.filter(rows["edge"].is_valid()).sort_by("edge"))
@@ -124,6 +130,7 @@ class _Lane:
         requests = rows.filter(rows["edge"].is_null())
         node = self.graph.find(requests["node"].to_numpy())
         is_seed = requests["start_cost"].is_valid().to_numpy()
+        # A wave is named by its search and the first vertex of its part, and exists only if it has a seed.
         search = np.unique(requests["search"].to_numpy(), return_inverse=True)[1]
         key = search * self.graph.size + self.graph.part_start[node]
         waves = np.unique(key[is_seed & (node >= 0)])
@@ -137,6 +144,7 @@ class _Lane:
         self.bound, self.n_goals = (self._per_wave(name) for name in ("bound", "n_goals"))
 
     def batches(self, waves: np.ndarray) -> Iterator[_Batch]:
+        """Run the given waves, as many at a time as the budget of labels allows."""
         n_nodes = np.bincount(self.graph.part_start)[self.first_node[waves]]
         n_arcs = np.bincount(self.graph.part_start, self.arcs.degree)[self.first_node[waves]]
         number = np.cumsum(np.maximum(n_nodes, n_arcs // 4)) // _BATCH_LABELS
@@ -168,7 +176,7 @@ class _Batch:
         self.goals, self.goal_slot, self._goal_wave = rows[~is_seed], slot[~is_seed], wave[~is_seed]
         # Only a wave that holds all goals of its search may stop at the furthest of them.
         n_goals = np.bincount(self._goal_wave, minlength=len(waves))
-        self._beyond_goals = np.where((n_goals > 0) & (n_goals == lane.n_goals[waves]), 0.0, np.inf)
+        self._beyond_goals = np.where((n_goals > 0) & (n_goals >= lane.n_goals[waves]), 0.0, np.inf)
 
         self.cost[self.seed_slot] = lane.start_cost[self.seeds]
         self._spread(lane.arcs, lane.band, wave[is_seed], self.seed_slot)

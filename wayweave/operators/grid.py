@@ -8,17 +8,20 @@ much finer ones, which spreads them over many tasks and keeps their candidate pa
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayweave.functions.geometry import Point, Segment, within_distance
+from wayweave.functions.geometry import Point, Segment, distance_rank, segments_cross, segments_meet, within_distance
 from wayweave.operators.lines import SEGMENT
 from wayweave.scratch import materialize
 from wayweave.session import CROWDED_ROWS
 
 # The columns that hold the point in :func:`points_near_segments`.
 POINT = Point("lon", "lat")
+
+_ENDS = [*SEGMENT.a, *SEGMENT.b]
 _OTHER_SEGMENT = Segment(Point("other_ax", "other_ay"), Point("other_bx", "other_by"))
 
 # A square is 2 ** bits coordinate units wide: about 90 m, or 1.4 m where rows crowd.
@@ -45,35 +48,97 @@ def points_near_segments(
     return pairs.where(within_distance(POINT, SEGMENT, distance)).drop(*_SQUARE)
 
 
-def segment_pairs(segments: DataFrame, others: DataFrame, test: Callable[[Segment, Segment], Column]) -> DataFrame:
-    """Each pair of a segment and another that passes a geometric ``test``, once.
+def closest_ways(points: DataFrame, segments: DataFrame, limit: int) -> DataFrame:
+    """``id, osm_id, distance``: the way with the closest segment, for each point that has one within ``limit``.
 
-    The test must imply that the two share a point. Columns of ``others`` are prefixed with
-    ``other_``; neither side may have map columns.
+    Of equally close ways the lowest wins. If segments crowd anywhere, the search widens in steps,
+    so that a point amid the crowd is not compared with all of it.
     """
+    is_crowded = _crowded_squares(_coarse_cover(segments), ()) is not None
+    rank = F.struct(distance_rank(POINT, SEGMENT).alias("rank"), "osm_id")
+    found = []
+    for radius in (limit // 64, limit // 16, limit // 4, limit) if is_crowded else (limit,):
+        best = points_near_segments(points, segments, radius).groupBy("id").agg(F.min(rank).alias("best"))
+        found.append(materialize(best))
+        points = points.join(found[-1], "id", "left_anti")
+    distance = "sqrt(best.rank.whole + best.rank.fraction) AS distance"
+    return reduce(DataFrame.union, found).selectExpr("id", "best.osm_id", distance)
 
-    def coarse_cover(side: DataFrame) -> DataFrame:
-        return _cover(side.withColumn("_bits", F.lit(_COARSE_BITS)), 0)
 
-    def paired(covered: DataFrame, other_covered: DataFrame) -> DataFrame:
-        candidates = covered.join(other_covered.withColumnsRenamed(prefixed), _SQUARE)
-        return candidates.where(test(SEGMENT, _OTHER_SEGMENT)).drop(*_SQUARE).distinct()
+def meeting_pairs(segments: DataFrame, others: DataFrame) -> DataFrame:
+    """Each pair of a segment and another that cross, touch or overlap, once.
 
-    prefixed = {name: f"other_{name}" for name in others.columns}
-    crowded = _crowded_squares(coarse_cover(others), ())
+    Columns of ``others`` are prefixed with ``other_``; neither side may have map columns.
+    """
+    crowded = _crowded_squares(_coarse_cover(others), ())
     if crowded is None:
-        return paired(coarse_cover(segments), coarse_cover(others))
+        return _tested(_coarse_cover(segments), _coarse_cover(others), segments_meet)
+    shapes, other_shapes = (_fine_cover(_shapes(side), crowded) for side in (segments, others))
+    return _with_owners(_tested(shapes, other_shapes, segments_meet), segments, others)
+
+
+def crossing_pairs(segments: DataFrame) -> DataFrame:
+    """Like :func:`meeting_pairs` within one table, for segments that cross away from their ends.
+
+    Each pair comes in both orders.
+    """
+    covered = _coarse_cover(segments)
+    crowded = _crowded_squares(covered, ())
+    if crowded is None:
+        return _tested(covered, covered, segments_cross)
+
+    # Segments that fan out from one point cannot cross, so each meets only the other fans of its square.
+    shapes = materialize(_fine_cover(_with_fans(_shapes(segments)), crowded))
+    rivals = (
+        shapes.withColumnRenamed("_fan", "_own_fan")
+        .join(shapes.select(*_SQUARE, "_fan").distinct(), _SQUARE)
+        .where("_fan != _own_fan OR _fan.size = 0")
+        .drop("_own_fan")
+    )
+    return _with_owners(_tested(rivals, shapes, segments_cross, ["_fan"]), segments, segments)
+
+
+def _tested(
+    covered: DataFrame, others: DataFrame, test: Callable[[Segment, Segment], Column], within: Sequence[str] = ()
+) -> DataFrame:
+    keys = [*_SQUARE, *within]
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in others.columns if name not in keys})
+    return covered.join(others, keys).where(test(SEGMENT, _OTHER_SEGMENT)).drop(*keys).distinct()
 
-    # No grid separates segments that lie on top of each other, so those are tested as one.
-    ends = [*SEGMENT.a, *SEGMENT.b]
-    shapes = (coarse_cover(side.select(*ends).distinct()) for side in (segments, others))
+
+def _shapes(segments: DataFrame) -> DataFrame:
+    """No grid separates segments that lie on top of each other, so those are tested as one."""
+    return segments.select(*_ENDS).distinct()
+
+
+def _with_owners(shape_pairs: DataFrame, segments: DataFrame, others: DataFrame) -> DataFrame:
+    others = others.toDF(*(f"other_{name}" for name in others.columns))
+    return shape_pairs.join(segments, _ENDS).join(others, [f"other_{name}" for name in _ENDS])
+
+
+def _with_fans(shapes: DataFrame) -> DataFrame:
+    """Add ``_fan``: the end at which a crowd of segments meets, or a ``size`` of 0 if there is none."""
+    hubs = materialize(
+        shapes.selectExpr("stack(2, ax, ay, bx, by) AS (x, y)")
+        .groupBy("x", "y")
+        .agg(F.expr("struct(count(*) AS size, x, y) AS fan"))
+        .where(f"fan.size >= {CROWDED_ROWS.read(shapes.sparkSession)}")
+    )
     return (
-        paired(*(_cover(_zoom(shape, crowded, _FINE_BITS), 0) for shape in shapes))
-        .join(segments, ends)
-        .join(others.withColumnsRenamed(prefixed), [prefixed[name] for name in ends])
+        shapes.join(hubs.toDF(*SEGMENT.a, "at_a"), list(SEGMENT.a), "left")
+        .join(hubs.toDF(*SEGMENT.b, "at_b"), list(SEGMENT.b), "left")
+        .selectExpr(*_ENDS, "greatest(at_a, at_b, struct(0L AS size, 0L AS x, 0L AS y)) AS _fan")
     )
 
 
+def _coarse_cover(segments: DataFrame) -> DataFrame:
+    return _cover(segments.withColumn("_bits", F.lit(_COARSE_BITS)), 0)
+
+
+def _fine_cover(segments: DataFrame, crowded: DataFrame) -> DataFrame:
+    return _cover(_zoom(_coarse_cover(segments), crowded, _FINE_BITS), 0)
+
+
 def _place(points: DataFrame) -> DataFrame:
     return points.withColumns(
         {"_column": F.expr("shiftright(bigint(lon), _bits)"), "_row": F.expr("shiftright(bigint(lat), _bits)")}

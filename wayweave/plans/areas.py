@@ -9,8 +9,8 @@ from wayweave.functions import geometry as G
 from wayweave.functions.simplify import simplify_line
 from wayweave.functions.tags import is_set
 from wayweave.operators.boxes import overlapping_boxes, valid_boxes
-from wayweave.operators.grid import POINT, points_near_segments, segment_pairs
-from wayweave.operators.lines import SEGMENT, segments
+from wayweave.operators.grid import closest_ways, meeting_pairs
+from wayweave.operators.lines import segments
 from wayweave.operators.network import NODE_ID_NAMES, build_network, lines_and_vertices
 from wayweave.operators.noding import EDGE_KEY, find_vertices, split_ways
 from wayweave.operators.profiles import ALL_PROFILES, PEDESTRIAN, ROUTING, WATERWAY, stage_lines
@@ -48,18 +48,13 @@ def vertices_in_boxes(spark: SparkSession, data_dir: str, output: str | None = N
 def snap_places_to_paths(spark: SparkSession, data_dir: str, max_distance: int = 10_000) -> DataFrame:
     """The closest walkable way to each amenity, if there is one within ``max_distance`` coordinate units."""
     nodes, ways = read_map(spark, data_dir)
-    places = materialize(
-        nodes.selectExpr("id", "tags['amenity'] AS amenity", "lon", "lat").where("amenity IS NOT NULL").distinct()
-    )
-    paths = segments(stage_lines(nodes, ways, [PEDESTRIAN]), "osm_id")
-    closest = (
-        points_near_segments(places, paths, max_distance)
-        .groupBy("id")
-        .agg(F.min(F.struct(G.distance_rank(POINT, SEGMENT).alias("rank"), "osm_id")).alias("best"))
-    )
-    return places.join(closest, "id", "left").selectExpr(
-        "id", "amenity", "best.osm_id", "sqrt(best.rank.whole + best.rank.fraction) AS distance"
+    amenities = nodes.selectExpr("id", "tags['amenity'] AS amenity", "lon", "lat").where("amenity IS NOT NULL")
+    places, paths = side_by_side(
+        spark,
+        lambda: materialize(amenities.distinct()),
+        lambda: materialize(segments(stage_lines(nodes, ways, [PEDESTRIAN]), "osm_id")),
     )
+    return places.select("id", "amenity").join(closest_ways(places, paths, max_distance), "id", "left")
 
 
 def road_water_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +66,7 @@ def road_water_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     roads, waters = (staged.where(staged.network == profile.name) for profile in (ROUTING, WATERWAY))
     return (
-        segment_pairs(segments(roads, "osm_id"), segments(waters, "osm_id"), G.segments_meet)
+        meeting_pairs(segments(roads, "osm_id"), segments(waters, "osm_id"))
         .where("osm_id != other_osm_id")
         .selectExpr("osm_id AS road_id", "other_osm_id AS water_id")
         .distinct()

@@ -93,7 +93,7 @@ def decode_files(files: DataFrame, file_format: str) -> Extracts:
         unsure = _first_failures(rows).where("element = 'unsure'")
         reread = materialize(decoded(whole_files.join(unsure, "path", "left_semi")))
         rows = rows.join(unsure, "path", "left_anti").unionByName(reread)
-    damaged = _first_failures(rows).selectExpr("path", _FILE_ID, "reason")
+    damaged = materialize(_first_failures(rows).selectExpr("path", _FILE_ID, "reason"))
     return Extracts(rows.join(damaged, "path", "left_anti").selectExpr("* EXCEPT (reason)", _FILE_ID), damaged)
 
 

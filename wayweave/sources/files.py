@@ -22,7 +22,7 @@ def land_files(downloads: DataFrame, folder: str, suffix: str) -> None:
     A file appears only once it is whole, so that a stream may watch the folder. A null body
     becomes an empty file, and a file that has already landed is left as it is.
     """
-    uri = _escaped(Folder(downloads.sparkSession, folder).create())
+    uri = Folder(downloads.sparkSession, folder).create()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _resolve(uri)
@@ -41,11 +41,11 @@ def land_files(downloads: DataFrame, folder: str, suffix: str) -> None:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path, length`` of a folder's files. Unlike Spark's file sources, this includes empty ones."""
-    uri = _escaped(Folder(spark, folder).uri)
+    uri = Folder(spark, folder).uri
     system, base = _resolve(uri)
     entries = system.get_file_info(fs.FileSelector(base))
     visible = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
-    paths = pa.array([f"{uri}/{quote(entry.base_name)}" for entry in visible], pa.string())
+    paths = pa.array([f"{uri}/{entry.base_name}" for entry in visible], pa.string())
     return spark.createDataFrame(pa.table({"path": paths, "length": pa.array([e.size for e in visible], pa.int64())}))
 
 
@@ -55,10 +55,7 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def _escaped(location: str) -> str:
-    return quote(location, safe="/:@")
-
-
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    parts = urlsplit(uri)
+    # Hadoop writes paths without escapes.
+    parts = urlsplit(quote(uri, safe="/:@"))
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}{parts.path}")
