@@ -61,23 +61,13 @@ class OddTables:
             "node_changes": self._changes(self.nodes, self._moved_node, (None, None, None), 70),
             "way_changes": self._changes(self.ways, self._redrawn_way, (None, None), 40),
             "route_requests": self._requests(),
-            "search_roots": [
-                (self.random.choice([*self.town.values(), *self.nodes, None, UNKNOWN_NODE]), kind, "")
-                for kind in ["outlet"] * 30 + ["stop", "plant"] * 14 + ["depot"] * 12 + ["Outlet", None]
-            ]
-            + [
-                (None, "depot", ""),
-                (self.town[0, 0], "depot", ""),
-                (self.town[0, 0], "stop", ""),
-                (UNKNOWN_NODE, "depot", ""),
-            ],
+            "search_roots": self._roots(),
         }
         for rows in tables.values():
             rows += self.random.sample(rows, 5) + rows[:1] * (len(rows) // 2)
             self.random.shuffle(rows)
-        return tables | self._legacy() | self._downloads() | {
-            "search_boxes": self._boxes(), "profile_rules": self._rules()
-        }
+        tables |= self._legacy() | self._downloads()
+        return tables | {"search_boxes": self._boxes(), "profile_rules": self._rules()}
 
     def _node(self, lon, lat):
         key = self.random.randrange(-(2**20), 2**40)
@@ -168,6 +158,13 @@ class OddTables:
         pairs += [(self.town[0, 0], end) for end in self.town.values()] + [(None, None), pairs[0], pairs[0][::-1]]
         return [(trial, *pair, None, START + timedelta(self.random.random())) for trial, pair in enumerate(pairs)]
 
+    def _roots(self):
+        places = [*self.town.values(), *self.nodes, None, UNKNOWN_NODE]
+        kinds = ["outlet"] * 30 + ["stop", "plant"] * 14 + ["depot"] * 12 + ["Outlet", None]
+        roots = [(self.random.choice(places), kind) for kind in kinds]
+        roots += [(None, "depot"), (self.town[0, 0], "depot"), (self.town[0, 0], "stop"), (UNKNOWN_NODE, "depot")]
+        return [(*root, "") for root in roots]
+
     def _legacy(self):
         number = dict(zip(self.random.sample(list(self.town), len(self.town)), count(1)))
         vertices = [(number[at], key, *(value / 1e7 for value in self.nodes[key][:2])) for at, key in self.town.items()]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Receives all rows of one group and yields batches of result columns.
+# Receives all rows of one group and yields batches of result columns. The result must not depend
+# on the order of the rows: after an executor is lost, parts of two attempts may be combined.
 Kernel = Callable[[pa.Table], Iterator[Mapping[str, Any]]]
 
 

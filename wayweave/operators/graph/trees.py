@@ -65,7 +65,9 @@ def spanning_trees(graph: CellGraph, roots: DataFrame) -> DataFrame:
     # Costs are added on the way down and taken back on the way up; decimals cancel exactly.
     exact_cost = "CAST(cost AS decimal(34, 20))"
     totals = {
-        "seq": "int(is_down)", "depth": "IF(is_down, 1, -1)", "total": f"IF(is_down, {exact_cost}, -{exact_cost})"
+        "seq": "int(is_down)",
+        "depth": "IF(is_down, 1, -1)",
+        "total": f"IF(is_down, {exact_cost}, -{exact_cost})",
     }
     descendants = (
         _along_tour(tour, totals)
@@ -89,20 +91,10 @@ def bridges(graph: CellGraph) -> DataFrame:
     edge leaves it, since the parabola through the interval's ends is positive exactly outside.
     """
     tour = _tour(graph.with_edges(minimum_spanning_forest(graph).withColumn("root", F.col("island"))))
-    entered = tour.where("is_down")
-    spare = graph.edges.join(entered, "edge", "left_anti").selectExpr("island AS root", "source", "target")
-    for end in ("source", "target"):
-        spare = spare.join(entered.selectExpr(f"head AS {end}", f"position AS {end}_position"), end, "left")
-    near, far = (f"CAST(coalesce({end}_position, -1) AS decimal(13))" for end in ("source", "target"))
-    charges = spare.selectExpr(
-        "root", f"inline(array(struct({near} AS near, {far} AS far), struct({far} AS near, {near} AS far)))"
-    ).selectExpr("root", "bigint(near) AS position", "far - near AS linear", "far * far - near * near AS quadratic")
-    charges = charges.groupBy("root", "position").agg(*(F.sum(name).alias(name) for name in ("linear", "quadratic")))
-
     totals = {f"{name}_sum": f"coalesce({name}, 0)" for name in ("linear", "quadratic")}
     balanced = " AND ".join(f"min({total} - {own}) = max({total} - {own})" for total, own in totals.items())
     subtrees = materialize(
-        _along_tour(tour.join(charges, ["root", "position"], "left"), totals)
+        _along_tour(tour.join(_charges(graph.edges, tour), ["root", "position"], "left"), totals)
         .groupBy("root", "edge")
         .agg(
             F.expr("min_by(head, position) AS child"),
@@ -115,6 +107,21 @@ def bridges(graph: CellGraph) -> DataFrame:
     return graph.edges.join(subtrees, "edge").selectExpr(*graph.edges.columns, *sides)
 
 
+def _charges(edges: DataFrame, tour: DataFrame) -> DataFrame:
+    """``root, position, linear, quadratic``: the charges of the edges that the tour does not use."""
+    entered = tour.where("is_down")
+    spare = edges.join(entered, "edge", "left_anti").selectExpr("island AS root", "source", "target")
+    for end in ("source", "target"):
+        spare = spare.join(entered.selectExpr(f"head AS {end}", f"position AS {end}_position"), end, "left")
+    # The root is never entered; it lies before every interval.
+    a, b = (f"CAST(coalesce({end}_position, -1) AS decimal(13))" for end in ("source", "target"))
+    return (
+        spare.selectExpr("root", f"stack(2, {a}, {b}, {b}, {a}) AS (near, far)")
+        .groupBy("root", F.expr("bigint(near) AS position"))
+        .agg(F.expr("sum(far - near) AS linear"), F.expr("sum(far * far - near * near) AS quadratic"))
+    )
+
+
 def _tour(forest: CellGraph) -> DataFrame:
     """A walk around each tree from its ``root``, down every edge and later back up (an Euler tour).
 
@@ -185,6 +192,7 @@ def _settle_edges(edges: pa.Table) -> Iterator[dict]:
 
 def _walk_cell(edges: pa.Table) -> Iterator[dict]:
     """Number the steps of each stretch. A walk leaves a vertex by the edge after the one it came by."""
+    edges = edges.sort_by("edge")
     graph = LocalGraph(edges)
     tail, head = np.concatenate([graph.source, graph.target]), np.concatenate([graph.target, graph.source])
     step = np.arange(len(tail))

@@ -135,7 +135,7 @@ class _Lane:
         key = search * self.graph.size + self.graph.part_start[node]
         waves = np.unique(key[is_seed & (node >= 0)])
         usable = np.flatnonzero((node >= 0) & np.isin(key, waves))
-        usable = usable[np.argsort(key[usable], kind="stable")]
+        usable = usable[np.lexsort((node[usable], key[usable]))]
 
         self.requests, self.node, self.is_seed = requests.take(usable), node[usable], is_seed[usable]
         self.wave, self.n_waves = np.searchsorted(waves, key[usable]), len(waves)

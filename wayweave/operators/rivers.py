@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +54,7 @@ def strahler_order(graph: CellGraph) -> DataFrame:
 def accumulated_cost(graph: CellGraph) -> DataFrame:
     """``id, pool_id, upstream_cost``: the cost of all edges upstream, shared out equally at forks."""
     zoned = materialize(with_zones(graph))
-    flow = Flow(merge=sum, send=lambda load, n_out: load / n_out, finish=float)
+    flow = Flow(merge=math.fsum, send=lambda load, n_out: load / n_out, finish=float)
     return _sweep_pools(graph, zoned, zoned, "cost", flow).withColumnRenamed("result", "upstream_cost")
 
 
