@@ -70,10 +70,12 @@ def test_a_users_profile_is_stored_with_its_attributes_and_a_rerun_replaces_it(s
     rail = Profile("rail", lambda tags: has_tag(tags, "railway"), lambda tags: {"gauge": tags["gauge"]}, True)
     store = Store(spark, str(tmp_path))
     for lists in ([[1, 10]], [[1, 2, 3], [4, 2, 5]]):
-        ways = {key: (nodes, {"railway": "rail", "gauge": "1435"}) for key, nodes in enumerate(lists)}
+        ways = {
+            key: (nodes, {"railway": "rail", "gauge": "1435", "highway": "path"}) for key, nodes in enumerate(lists)
+        }
         nodes, ways = map_tables(spark, POSITIONS, ways)
-        write_networks(store, stage_ways(nodes, ways, [rail]), nodes)
-    stored = read_network(store)
+        write_networks(store, stage_ways(nodes, ways, [rail, PEDESTRIAN]), nodes)
+    stored = read_network(store, "rail")
     assert_rows(rows_of(stored.vertices.select("id")), [(node,) for node in range(1, 6)])
     expected = [(*ends, "1435") for ends in ((1, 2), (2, 3), (4, 2), (2, 5))]
     assert_rows(rows_of(stored.edges.select("source_node_id", "target_node_id", "gauge")), expected)

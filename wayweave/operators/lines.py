@@ -12,8 +12,12 @@ SEGMENT = Segment(Point("ax", "ay"), Point("bx", "by"))
 
 
 def distinct_ways(ways: DataFrame, *columns: str) -> DataFrame:
-    """``osm_id`` and ``columns`` once per way. Copies collapse before the shuffle."""
-    return ways.selectExpr("id AS osm_id", *columns).dropDuplicates(["osm_id"])
+    """``osm_id`` and ``columns`` once per way. Exact copies collapse before the shuffle.
+
+    Grouping by all the columns hashes instead of sorting, and lets later steps that read different
+    columns share the one shuffle.
+    """
+    return ways.selectExpr("id AS osm_id", *columns).groupBy("osm_id", *columns).count().drop("count")
 
 
 def interior_nodes(nodes: str = "nodes") -> Column:

@@ -33,8 +33,7 @@ def lines_and_vertices(
     nodes: DataFrame, ways: DataFrame, profiles: Sequence[Profile], with_tags: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The staged lines of some profiles and their vertices, both computed once for repeated use."""
-    staged = stage_lines(nodes, ways, profiles)
-    staged = materialize(staged if with_tags else staged.drop("tags"))
+    staged = materialize(stage_lines(nodes, ways, profiles, with_tags))
     return staged, materialize(noding.find_vertices(staged))
 
 
@@ -94,7 +93,7 @@ def write_road_network(
     return Network(staged, vertices, edges)
 
 
-def read_network(store: Store) -> Network:
-    """The three tables of a stored network, all from the same commit."""
-    snapshot = store.snapshot()
-    return Network(*(snapshot.read(name) for name in ("ways", "vertices", "edges")))
+def read_network(store: Store, name: str | None = None) -> Network:
+    """The three tables of the stored networks, or of the one with this name, all from the same commit."""
+    tables = map(store.snapshot().read, ("ways", "vertices", "edges"))
+    return Network(*(table if name is None else table.where(table.network == name) for table in tables))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,17 +40,20 @@ GENERAL_PROFILES = (PEDESTRIAN, WATERWAY, POWER)
 ALL_PROFILES = (*GENERAL_PROFILES, ROUTING)
 
 
-def stage_lines(nodes: DataFrame, ways: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+def stage_lines(nodes: DataFrame, ways: DataFrame, profiles: Sequence[Profile], with_tags: bool = False) -> DataFrame:
     """One row per profile (``network``) and accepted way with a line.
 
-    Columns are ``network, joins_shared_nodes, osm_id, nodes, tags, located, geom`` and the listed
-    end nodes. Ways are filtered before any shuffle, and a way that several profiles accept is
-    assembled once.
+    Columns are ``network, joins_shared_nodes, osm_id, nodes, located, geom``, the listed end nodes
+    and, on request, ``tags``. Ways are filtered before any shuffle, and a way that several
+    profiles accept is assembled once.
     """
     tags = F.col("tags")
-    memberships = F.array(*(F.when(profile.accepts(tags), _membership(profile)) for profile in profiles))
-    accepted = ways.withColumn("networks", F.array_compact(memberships)).where("size(networks) > 0")
-    return _stage(distinct_ways(accepted, "nodes", "tags", "networks"), nodes)
+    verdicts = [profile.accepts(tags) for profile in profiles]
+    memberships = F.array(*(F.when(verdict, _membership(profile)) for verdict, profile in zip(verdicts, profiles)))
+    # Spark would infer the test of the list for just one use of the ways, and then scan them twice.
+    accepted = ways.where("size(nodes) > 0 AND nodes IS NOT NULL").where(reduce(or_, verdicts))
+    columns = ["nodes", "networks", "tags"] if with_tags else ["nodes", "networks"]
+    return _stage(distinct_ways(accepted.withColumn("networks", memberships), *columns), nodes)
 
 
 def stage_ways(nodes: DataFrame, ways: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
@@ -59,7 +64,7 @@ def stage_ways(nodes: DataFrame, ways: DataFrame, profiles: Sequence[Profile]) -
         is_member = F.col("network") == profile.name
         for name, value in (profile.attributes(tags) if profile.attributes else {}).items():
             attributes[name] = F.when(is_member, value).otherwise(attributes.get(name))
-    return stage_lines(nodes, ways, profiles).withColumns(attributes)
+    return stage_lines(nodes, ways, profiles, with_tags=True).withColumns(attributes)
 
 
 def stage_ways_by_rules(nodes: DataFrame, ways: DataFrame, rules: DataFrame) -> DataFrame:
@@ -94,13 +99,6 @@ def _membership(profile: Profile) -> Column:
 
 
 def _stage(accepted: DataFrame, nodes: DataFrame) -> DataFrame:
-    return assemble_lines(accepted, nodes).selectExpr(
-        "inline(networks)",
-        "osm_id",
-        "nodes[0] AS original_source_node_id",
-        "element_at(nodes, -1) AS original_target_node_id",
-        "nodes",
-        "tags",
-        "located",
-        "geom",
-    )
+    ends = ("nodes[0] AS original_source_node_id", "element_at(nodes, -1) AS original_target_node_id")
+    lines = assemble_lines(accepted, nodes)
+    return lines.selectExpr("inline_outer(networks)", "* EXCEPT (networks)", *ends).where("network IS NOT NULL")

@@ -60,7 +60,7 @@ def snap_places_to_paths(spark: SparkSession, data_dir: str, max_distance: int =
 def road_water_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road and waterway whose lines meet, whether they share a node, and whether a bridge is mapped."""
     staged = materialize(
-        stage_lines(*read_map(spark, data_dir), [ROUTING, WATERWAY])
+        stage_lines(*read_map(spark, data_dir), [ROUTING, WATERWAY], with_tags=True)
         .withColumn("bridge", is_set(F.col("tags"), "bridge"))
         .selectExpr("network", "osm_id", "geom", "located.id AS known", "bridge", "tags['waterway'] AS waterway")
     )

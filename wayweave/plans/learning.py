@@ -94,7 +94,7 @@ def _examples(nodes: DataFrame, ways: DataFrame, target: Target) -> DataFrame:
         flatten(transform({usable}, tag -> array('key ' || tag.key, 'tag ' || tag.key || '=' || tag.value))),
         array('length ' || floor(log2(length)), 'points ' || floor(2 * log2(size(geom))))))"""
     return (
-        stage_lines(nodes, ways, [ROUTING])
+        stage_lines(nodes, ways, [ROUTING], with_tags=True)
         .withColumns({"label": target.known(F.col("tags")), "length": planar_length()})
         .selectExpr("osm_id AS id", "label", f"{features} AS features")
     )

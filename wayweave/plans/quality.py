@@ -94,7 +94,7 @@ def twin_vertex_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def unjoined_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads that cross without a junction, telling bridges and tunnels from likely errors."""
     return (
-        faults.crossing_segments(materialize(stage_lines(*read_map(spark, data_dir), [ROUTING])))
+        faults.crossing_segments(materialize(stage_lines(*read_map(spark, data_dir), [ROUTING], with_tags=True)))
         .groupBy(F.expr("osm_id AS way_a"), F.expr("other_osm_id AS way_b"))
         .agg(F.expr("int(count(*)) AS n_crossings"), F.expr("bool_or(separated) AS separated"))
     )
@@ -131,7 +131,7 @@ def unread_road_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = ", ".join(f"'{key}', tags['{key}']" for key in keys)
     value = F.col("tag_value")
     return (
-        stage_lines(*read_map(spark, data_dir), [ROUTING])
+        stage_lines(*read_map(spark, data_dir), [ROUTING], with_tags=True)
         .selectExpr("osm_id", f"stack({len(keys)}, {entries}) AS (tag_key, tag_value)")
         .where(value.isNotNull())
         .where(F.when(F.expr("tag_key = 'oneway'"), T.oneway_code(value) == 0).otherwise(T.clean_speed(value) <= 0))

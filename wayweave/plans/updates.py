@@ -49,7 +49,7 @@ def ways_touched_by_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = materialize(edited.touched_roads())
 
     def staged(nodes: DataFrame, ways: DataFrame, name: str) -> DataFrame:
-        lines = stage_lines(nodes, ways.join(touched, "id", "left_semi"), [ROUTING])
+        lines = stage_lines(nodes, ways.join(touched, "id", "left_semi"), [ROUTING], with_tags=True)
         return lines.selectExpr(
             "osm_id", f"struct(nodes, geom AS line, sort_array(map_entries(tags)) AS tags) AS {name}"
         )
