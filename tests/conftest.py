@@ -35,6 +35,7 @@ def spark(pytestconfig, tmp_path_factory):
         "spark.default.parallelism": "3",
         # No job may depend on the session's zone; this one is not even a whole hour from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", conf | dict(item.split("=", 1) for item in pytestconfig.getoption("conf")))

@@ -1,12 +1,18 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from wayweave.scratch import materialize_and_count, shared_folder
+from wayweave.scratch import materialize, materialize_and_count, release, scratch_scope
+from wayweave.session import shared_folder, side_by_side
 
 
-def cluster_session(conf):
-    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def cluster_session(conf, master="yarn"):
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+
+def folder_of(frame):
+    return Path(frame.inputFiles()[0].removeprefix("file:")).parent
 
 
 def test_intermediate_tables_are_counted_into_the_shared_folder(spark):
@@ -19,6 +25,29 @@ def test_a_cluster_uses_the_folder_that_it_names():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(cluster_session({}, master))
+
+
+def test_only_intermediate_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    stored = materialize(given)
+    folders = [folder_of(given), folder_of(stored)]
+    release(given, stored)
+    assert [folder.exists() for folder in folders] == [True, False]
+
+
+def test_a_scope_releases_its_own_tables_also_from_other_threads(spark):
+    outside = folder_of(materialize(spark.range(3)))
+    with scratch_scope():
+        inside = side_by_side(spark, *[lambda: folder_of(materialize(spark.range(3)))] * 2)
+    assert [folder.exists() for folder in (outside, *inside)] == [True, False, False]
+
+
+def test_the_session_keeps_its_settings(spark):
+    session = spark.newSession()
+    side_by_side(session, *[lambda: materialize(session.range(9).repartition(2))] * 3)
+    assert session.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"

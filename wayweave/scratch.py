@@ -2,32 +2,33 @@
 
 A result that is used twice, or that ends one pass of a loop, is written as Parquet and read
 back. That survives the loss of executors, cuts the lineage and gives the optimizer true sizes.
+A table lives until it is released, its scope ends or the application ends.
 """
 
 from __future__ import annotations
 
-import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wayweave.session import shared_folder
 from wayweave.sources.filesystem import Folder
 
-_scratch_folders: dict[str, str] = {}
-
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wayweave-"))
-    return context.getCheckpointDir()
+_lock = threading.Lock()
+_scratch_folders: dict[str, str] = {}
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+# Per session: the writes under way, and its own cleanup setting from before the first of them.
+_writes: dict[SparkSession, tuple[int, str]] = {}
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -38,9 +39,14 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and return a frame that reads the stored rows."""
     spark = df.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    path = scratch_path(spark)
+    with _dropping_shuffle_files(spark):
+        df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _paths[stored] = path
+    if (scope := _scope.get()) is not None:
+        scope.append(stored)
+    return stored
 
 
 def materialize_and_measure(df: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
@@ -55,10 +61,49 @@ def materialize_and_count(df: DataFrame, where: str = "true") -> tuple[DataFrame
     return materialize_and_measure(df, f"count_if({where})")
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind frames that :func:`materialize` returned. Other frames are left alone."""
+    for frame in frames:
+        if path := _paths.pop(frame, None):
+            Folder(frame.sparkSession, path).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every table that is materialized inside the block when the block ends."""
+    frames: list[DataFrame] = []
+    token = _scope.set(frames)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*frames)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the folder that this application made for itself and removes at its end."""
     parent = shared_folder(spark)
-    if parent not in _scratch_folders:
-        folder = f"{parent}/wayweave-scratch-{uuid.uuid4().hex}"
-        Folder(spark, folder).create_for_this_run()
-        _scratch_folders[parent] = folder
-    return _scratch_folders[parent]
+    with _lock:
+        if parent not in _scratch_folders:
+            folder = f"{parent}/wayweave-scratch-{uuid.uuid4().hex}"
+            Folder(spark, folder).create_for_this_run()
+            _scratch_folders[parent] = folder
+    return f"{_scratch_folders[parent]}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a stored table again, so they need not wait for garbage collection."""
+    with _lock:
+        n_writes, own_setting = _writes.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writes[spark] = n_writes + 1, own_setting
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            n_writes, own_setting = _writes.pop(spark)
+            if n_writes > 1:
+                _writes[spark] = n_writes - 1, own_setting
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, own_setting)

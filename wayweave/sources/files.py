@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from contextlib import contextmanager
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,11 +29,9 @@ def land_files(downloads: DataFrame, folder: str, suffix: str) -> None:
         system, base = _resolve(uri)
         for batch in batches:
             for file_id, body in zip(*batch.columns):
-                draft, path = f"{base}/_draft-{uuid.uuid4().hex}", f"{base}/{file_id}.{suffix}"
-                if not system.get_file_info(path).is_file:
-                    with system.open_output_stream(draft, compression=None) as stream:
+                if not system.get_file_info(f"{base}/{file_id}.{suffix}").is_file:
+                    with new_file(f"{uri}/{file_id}.{suffix}") as stream:
                         stream.write(body.as_py() or b"")
-                    system.move(draft, path)
             yield batch.select(["file_id"])
 
     landed = downloads.selectExpr("file_id", "binary(body) AS body").mapInArrow(write, "file_id bigint")
@@ -49,12 +48,27 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"path": paths, "length": pa.array([e.size for e in visible], pa.int64())}))
 
 
+def stored_files(table: DataFrame) -> list[str]:
+    """The files that a stored table is read from, in the form that :func:`open_file` takes."""
+    return sorted(map(unquote, table.inputFiles()))
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a listed file for reads at any offset."""
     system, path = _resolve(uri)
     return system.open_input_file(path)
 
 
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file in an existing folder. It appears under its name only once it is whole."""
+    system, path = _resolve(uri)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    system.move(draft, path)
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     # Hadoop writes paths without escapes.
     parts = urlsplit(quote(uri, safe="/:@"))

@@ -32,6 +32,10 @@ class Folder:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder with all it holds. Only for folders that this run has made."""
+        self._files.delete(self._path, True)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
