@@ -66,6 +66,7 @@ class Vocabulary:
         unsure = WHITE_SPACE + _WIDE_SPACE_STARTS + bytes(special[0] for special in specials)
         is_cut = np.zeros(len(data) + 1, dtype=bool)
         is_cut[:-2] = is_among(data[:-1], WHITE_SPACE) & ~is_among(data[1:], unsure)
+        is_cut[texts.offsets - 1] = False
         is_cut[1:-1] |= is_among(data[:-1], string.ascii_letters.encode()) & is_among(data[1:], b",.")
 
         any_special = re.compile(b"|".join(map(re.escape, specials)))
