@@ -2,6 +2,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.helpers import assert_rows, rows_of
 from tests.model import files
@@ -10,6 +12,8 @@ from wayweave.sources import osm_xml, pbf
 from wayweave.sources.elements import DamagedFile
 from wayweave.sources.extracts import read_osm_pbf, read_osm_xml
 
+pytestmark = pytest.mark.usefixtures("spark")
+
 IDS = st.integers(-(2**61), 2**61)
 TEXT = st.text(st.characters(exclude_categories=["Cs", "Cc", "Cn"]) | st.sampled_from("\n\r\t"), max_size=6)
 COMMON = {
@@ -25,10 +29,22 @@ STREET = [files.element("node", key, 1, 10 * key, -key, tags={"n": str(key)}) fo
 STREET.append(files.element("way", 1, 2, nodes=list(range(1, 60))))
 
 
-def decoded(codec, body, split_bytes=10**9):
+def decoded(codec, body, split_bytes=10**9, spark=None):
+    """The elements in file order. XML needs a session to read its numbers."""
     file = pa.BufferReader(body)
     starts = codec.split_points(file, split_bytes)
-    return [item for start, end in zip(starts, [*starts[1:], len(body)]) for item in codec.decode(file, start, end)]
+    ddl = f"part int, position bigint, reason string, element string, {codec.COLUMNS}, tags map<string, string>"
+    rows = [
+        {"part": start, **row}
+        for start, end in zip(starts, [*starts[1:], len(body)])
+        for columns in codec.decode(file, start, end)
+        for row in pa.table(columns).to_pylist()
+    ]
+    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl)))
+    table = codec.with_numbers(spark.createDataFrame(table)).toArrow() if spark else table
+    if table["reason"].null_count < len(table):
+        raise DamagedFile(table["reason"])
+    return [(*row[3:-1], dict(row[-1] or ())) for row in sorted(zip(*table.to_pydict().values()))]
 
 
 def as_tuples(elements):
@@ -43,21 +59,28 @@ def test_pbf_survives_encoding_and_splitting(elements, dense, compress, scale, s
 
 @settings(deadline=None, database=None)
 @given(ELEMENTS, st.integers(20, 900))
-def test_xml_survives_encoding_and_splitting(elements, split_bytes):
-    assert decoded(osm_xml, files.write_xml(elements).encode(), split_bytes) == as_tuples(elements)
+def test_xml_survives_encoding_and_splitting(spark, elements, split_bytes):
+    assert decoded(osm_xml, files.write_xml(elements).encode(), split_bytes, spark) == as_tuples(elements)
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.data(), st.booleans())
-def test_garbled_pbf_is_read_or_rejected_but_never_crashes(data, dense):
+@given(st.data(), st.booleans(), st.sampled_from([5, 60]))
+def test_garbled_pbf_is_read_or_rejected_but_never_crashes(data, dense, n_elements):
     # One byte is deliberately corrupted.
-    body = bytearray(files.write_pbf(STREET[-5:], dense, compress=False))
+    body = bytearray(files.write_pbf(STREET[-n_elements:], dense, compress=False))
     body[data.draw(st.integers(0, len(body) - 1))] = data.draw(st.integers(0, 255))
     try:
         elements = decoded(pbf, bytes(body))
     except DamagedFile:
         elements = []
-    assert pa.array([item.id for item in elements], pa.int64()) is not None
+    assert pa.array([item[1] for item in elements], pa.int64()) is not None
+
+
+@pytest.mark.parametrize("dense", [True, False])
+def test_many_elements_are_decoded_in_step(dense):
+    elements = [files.element("node", 3**(key % 39), key % 3 or None, -key, key, tags={"": "é"}) for key in range(200)]
+    elements += [files.element("way", -key, key, nodes=[*range(2**40, 2**40 + key)]) for key in range(200)]
+    assert decoded(pbf, files.write_pbf(elements, dense, block_size=90)) == as_tuples(elements)
 
 
 @pytest.mark.parametrize(
@@ -71,16 +94,26 @@ def test_garbled_pbf_is_read_or_rejected_but_never_crashes(data, dense):
         ('<note><node id="9"/></note><way id="3"/>', ("way", 3, None, None, None, [], {})),
     ],
 )
-def test_xml_details(content, expected):
-    assert decoded(osm_xml, f"<osm>{content}</osm>".encode()) == [expected]
+def test_xml_details(spark, content, expected):
+    assert decoded(osm_xml, f"<osm>{content}</osm>".encode(), spark=spark) == [expected]
 
 
 @pytest.mark.parametrize(
-    "content", ['<node id="1" lon="NaN" lat="0"/>', '<way id="1_0"/>', '<way id="1"><nd/></way>', "<way"]
+    "content",
+    [
+        '<node id="1" lon="NaN" lat="0"/>',
+        '<node id="1" lon="0" lat="215"/>',
+        '<way id="1_0"/>',
+        '<way id="1.0"/>',
+        '<way id="1" version="2147483648"/>',
+        '<way id="1"><nd/></way>',
+        '<relation id="1"><member ref="x"/></relation>',
+        "<way",
+    ],
 )
-def test_xml_damage(content):
+def test_xml_damage(spark, content):
     with pytest.raises(DamagedFile):
-        decoded(osm_xml, f"<osm>{content}</osm>".encode())
+        decoded(osm_xml, f"<osm>{content}</osm>".encode(), spark=spark)
 
 
 def test_a_large_pbf_file_is_read_in_parts_and_damage_discards_all_of_it(configure, tmp_path):

@@ -1,13 +1,11 @@
 """Thinning the points of a line."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_Point = tuple[int, int]
+from wayweave.functions.ragged import spans
 
 
 def simplify_line(line: str, tolerance: int) -> Column:
@@ -19,39 +17,40 @@ def simplify_line(line: str, tolerance: int) -> Column:
 
     def simplify(lines: pa.Array) -> pa.Array:
         points = lines.flatten()
-        coordinates = list(zip(*(axis.to_pylist() for axis in points.flatten())))
-        sizes = lines.value_lengths().fill_null(0).to_numpy()
-        ends = np.cumsum(sizes).tolist()
-        thin = partial(_thin, coordinates, tolerance)
-        kept = [thin(list(range(end - size, end))) for end, size in zip(ends, sizes.tolist())]
-        offsets = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
-        chosen = points.take(pa.array([index for indexes in kept for index in indexes], pa.int64()))
-        return pa.ListArray.from_arrays(offsets, chosen, mask=lines.is_null())
+        line_of, _ = spans(0, lines.value_lengths().fill_null(0).to_numpy())
+        kept = _thin(np.array([axis.to_numpy() for axis in points.flatten()], dtype=np.int64), line_of, tolerance)
+        offsets = pa.array(np.searchsorted(line_of[kept], np.arange(len(lines) + 1)), pa.int32())
+        return pa.ListArray.from_arrays(offsets, points.take(kept), mask=lines.is_null())
 
     return F.arrow_udf(simplify, "array<struct<lon: int, lat: int>>")(line)
 
 
-def _thin(points: list[_Point], tolerance: int, kept: list[int]) -> list[int]:
-    """Drop points until none can go. Neighbours never go in the same pass, so long runs halve each time."""
-    while len(kept) > 2:
-        survivors, just_dropped = kept[:1], False
-        for index, following in zip(kept[1:], kept[2:]):
-            a, b = points[survivors[-1]], points[following]
-            skipped = points[survivors[-1] + 1 : following]
-            just_dropped = not just_dropped and all(_is_within(point, a, b, tolerance) for point in skipped)
-            if not just_dropped:
-                survivors.append(index)
-        if len(survivors) + 1 == len(kept):
-            break
-        kept = [*survivors, kept[-1]]
-    return kept
-
-
-def _is_within(point: _Point, a: _Point, b: _Point, tolerance: int) -> bool:
-    x, y, dx, dy = point[0] - a[0], point[1] - a[1], b[0] - a[0], b[1] - a[1]
-    along, squared_length = x * dx + y * dy, dx * dx + dy * dy
-    if along <= 0:
-        return x * x + y * y <= tolerance**2
-    if along >= squared_length:
-        return (x - dx) ** 2 + (y - dy) ** 2 <= tolerance**2
-    return (x * dy - y * dx) ** 2 <= tolerance**2 * squared_length
+def _thin(points: np.ndarray, line_of: np.ndarray, tolerance: int) -> np.ndarray:
+    """Drop points of all lines until none can go. Neighbours never go together, so long runs halve each pass."""
+    kept, is_due = np.arange(len(line_of)), np.ones(len(line_of), dtype=bool)
+    while True:
+        tried = 1 + np.flatnonzero((line_of[kept[:-2]] == line_of[kept[2:]]) & is_due[kept[1:-1]])
+        if not len(tried):
+            return kept
+        before, after = kept[tried - 1], kept[tried + 1]
+        trial, skipped = spans(before + 1, after - before - 1)
+        strays = ~_is_within(points[:, skipped], points[:, before[trial]], points[:, after[trial]], tolerance)
+        needless = tried[np.bincount(trial, strays) == 0]
+        run_start = np.maximum.accumulate(np.where(np.diff(needless, prepend=-1) > 1, needless, 0))
+        dropped = needless[(needless - run_start) % 2 == 0]
+        # A point is tried again only once it has a new neighbour.
+        is_due[kept[tried]] = False
+        is_due[kept[dropped - 1]] = is_due[kept[dropped + 1]] = True
+        kept = np.delete(kept, dropped)
+
+
+def _is_within(point: np.ndarray, a: np.ndarray, b: np.ndarray, tolerance: int) -> np.ndarray:
+    from_a, from_b, direction = ((p - q).astype(float) for p, q in ((point, a), (point, b), (b, a)))
+    turn = (point - a)[0] * (b - a)[1] - (point - a)[1] * (b - a)[0]
+    area, limit = turn.astype(float) ** 2, tolerance**2 * (direction**2).sum(axis=0)
+    # Close calls are decided on whole numbers of any size.
+    is_beside, unsure = area <= limit, (limit > 0) & np.isclose(area, limit, rtol=1e-12)
+    exact_limit = tolerance**2 * ((b - a)[:, unsure].astype(object) ** 2).sum(axis=0)
+    is_beside[unsure] = turn[unsure].astype(object) ** 2 <= exact_limit
+    is_between = ((from_a * direction).sum(axis=0) > 0) & ((from_b * direction).sum(axis=0) < 0)
+    return (np.minimum((from_a**2).sum(axis=0), (from_b**2).sum(axis=0)) <= tolerance**2) | is_between & is_beside

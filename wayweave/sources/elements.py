@@ -1,20 +1,13 @@
-"""What the decoders of map files have in common."""
-
-from __future__ import annotations
-
-from typing import NamedTuple
+"""What the decoders of map files have in common.
 
+A decoder yields batches of columns with a row per ``element``: a node, a way or a relation. Its
+``position`` grows through the part of the file that is decoded. Relations are only counted.
+"""
 
-class Element(NamedTuple):
-    """A ``node``, ``way`` or ``relation`` as it stands in a file. Relations are only counted."""
+from __future__ import annotations
 
-    element: str
-    id: int | None = None
-    version: int | None = None
-    lon: int | None = None
-    lat: int | None = None
-    nodes: list[int] | None = None
-    tags: dict[str, str] | None = None
+import numpy as np
+import pyarrow as pa
 
 
 class DamagedFile(ValueError):
@@ -25,8 +18,13 @@ class UnsureSplit(ValueError):
     """A part of a file cannot be judged alone; only reading the whole file can tell."""
 
 
-def fit(value: int, bits: int, what: str) -> int:
-    """``value``, if it fits a signed integer of that many bits."""
-    if not -(1 << bits - 1) <= value < 1 << bits - 1:
-        raise DamagedFile(f"{what} {value} is out of range")
-    return value
+def list_offsets(owner: np.ndarray, n_elements: int) -> pa.Array:
+    """The offsets of a list per element, from the ascending numbers of the elements that own its values."""
+    return pa.array(np.searchsorted(owner, np.arange(n_elements + 1)), pa.int32())
+
+
+def tag_maps(owner: np.ndarray, keys: pa.Array, values: pa.Array, n_elements: int) -> pa.MapArray:
+    """The tags of each element. A repeated key keeps its last value."""
+    pairs = owner * len(keys) + keys.dictionary_encode().indices.to_numpy()
+    last = np.sort(len(pairs) - 1 - np.unique(pairs[::-1], return_index=True)[1])
+    return pa.MapArray.from_arrays(list_offsets(owner[last], n_elements), keys.take(last), values.take(last))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +17,22 @@ from pyspark.sql.types import StructType
 
 from wayweave.operators.versions import newest
 from wayweave.scratch import materialize, materialize_and_count
-from wayweave.session import SPLIT_BYTES, task_count
+from wayweave.session import SPLIT_BYTES, side_by_side, task_count
 from wayweave.sources import osm_xml, pbf
-from wayweave.sources.elements import DamagedFile, Element, UnsureSplit
+from wayweave.sources.elements import DamagedFile, UnsureSplit
 from wayweave.sources.files import list_files, open_file
 
-# Of several copies of an element the highest version wins, then the latest file, then the last in it.
-COPY_RANK = "struct(coalesce(version, 0) AS version, file_id, path, part_start, position)"
+_IS_PBF = "endswith(path, '.pbf')"
+# Of several copies of an element the highest version wins, then a PBF file, the latest file and the last in it.
+COPY_RANK = f"struct(coalesce(version, 0) AS version, {_IS_PBF} AS is_pbf, file_id, path, part_start, position)"
 
 _FORMATS = {"pbf": pbf, "xml": osm_xml}
 _PART_SCHEMA = "path string, part_start bigint, part_end bigint"
-_DECODED_SCHEMA = (
-    "path string, part_start bigint, position bigint, reason string, element string, id bigint, "
-    "version int, lon int, lat int, nodes array<bigint>, tags map<string, string>"
-)
+_ELEMENTS = "path string, part_start bigint, position bigint, reason string, element string, tags map<string, string>"
 _FILE_ID = r"try_cast(regexp_extract(path, '/(-?[0-9]+)[.][^/]*$') AS bigint) AS file_id"
 _ORIGIN = ("version", "file_id", "path", "part_start", "position")
 _EMPTY = "the file is empty"
 _PARTS_PER_TASK = 32
-_BATCH_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -76,11 +72,11 @@ def decode_files(files: DataFrame, file_format: str) -> Extracts:
     split_bytes = SPLIT_BYTES.read(spark)
     total_bytes, largest = files.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
     n_tasks = task_count(spark, total_bytes, split_bytes * _PARTS_PER_TASK)
-    schema = StructType.fromDDL(_DECODED_SCHEMA)
+    schema = StructType.fromDDL(f"{_ELEMENTS}, {codec.COLUMNS}")
 
     def decoded(parts: DataFrame) -> DataFrame:
         decode = partial(_decode_parts, codec.decode, to_arrow_schema(schema))
-        return parts.repartition(n_tasks, "path", "part_start").mapInArrow(decode, schema)
+        return codec.with_numbers(parts.repartition(n_tasks, "path", "part_start").mapInArrow(decode, schema))
 
     parts = whole_files = files.selectExpr("path", "0L AS part_start", "length AS part_end")
     if largest > split_bytes:
@@ -97,6 +93,16 @@ def decode_files(files: DataFrame, file_format: str) -> Extracts:
     return Extracts(rows.join(damaged, "path", "left_anti").selectExpr("* EXCEPT (reason)", _FILE_ID), damaged)
 
 
+def decode_mixed_files(files: DataFrame) -> Extracts:
+    """Decode the listed files whose name ends in ``.pbf`` as such, and all others as XML."""
+    binary, text = side_by_side(
+        files.sparkSession,
+        lambda: decode_files(files.where(_IS_PBF), "pbf"),
+        lambda: decode_files(files.where(f"NOT {_IS_PBF}"), "xml"),
+    )
+    return Extracts(binary.copies.unionByName(text.copies), binary.damaged.unionByName(text.damaged))
+
+
 def report_empty(files: DataFrame) -> DataFrame:
     """The rows of :attr:`Extracts.damaged` for files that are known to be empty."""
     return files.selectExpr("path", _FILE_ID, f"'{_EMPTY}' AS reason")
@@ -119,21 +125,19 @@ def _split_files(
 
 
 def _decode_parts(decode: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in batches for part in zip(*batch.to_pydict().values()))
-    rows = (row for part in parts for row in _decode_part(decode, *part))
-    while chunk := list(islice(rows, _BATCH_ROWS)):
-        yield pa.record_batch(
-            [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)], schema=schema
-        )
+    for path, start, end in (part for batch in batches for part in zip(*batch.to_pydict().values())):
+        for columns in _decode_part(decode, path, start, end):
+            size = len(columns["element"])
+            columns |= {"path": pa.repeat(path, size), "part_start": pa.repeat(start, size)}
+            yield pa.record_batch({name: columns.get(name, pa.nulls(size)) for name in schema.names}).cast(schema)
 
 
-def _decode_part(decode: Callable, path: str, start: int, end: int) -> Iterator[tuple]:
+def _decode_part(decode: Callable, path: str, start: int, end: int) -> Iterator[dict]:
     """Damage becomes a row. Errors of the file system are left to fail the task, which Spark retries."""
     try:
         if not end:
             raise DamagedFile(_EMPTY)
         with open_file(path) as file:
-            for position, element in enumerate(decode(file, start, end)):
-                yield path, start, position, None, *element
+            yield from decode(file, start, end)
     except (DamagedFile, UnsureSplit) as error:
-        yield path, start, None, str(error), *Element("unsure" if isinstance(error, UnsureSplit) else "damage")
+        yield {"element": ["unsure" if isinstance(error, UnsureSplit) else "damage"], "reason": [str(error)]}

@@ -5,33 +5,43 @@ Here a range is moved to the next opening tag of an element and parsed between t
 head and a closing tag. If every range is well-formed in that frame, so is the file. A tag that
 turns out to stand in a comment or inside another element makes the frame fail, and is reported
 as an unsure split rather than as damage.
+
+Numbers leave the parser as text, and Spark reads them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayweave.functions.geometry import UNITS_PER_DEGREE
-from wayweave.sources.elements import DamagedFile, Element, UnsureSplit, fit
+from wayweave.sources.elements import DamagedFile, UnsureSplit, list_offsets, tag_maps
+
+COLUMNS = "id string, version string, lon string, lat string, nodes array<string>"
 
 _OPENING_TAG = re.compile(rb"<(?:node|way|relation)[\s/>]")
 _LONGEST_OPENING_TAG = len(b"<relation ")
 _CLOSING_TAG = b"</osm>"
-_INTEGER = re.compile(r"\s*[+-]?\d{1,40}\s*", re.ASCII)
-_DECIMAL = re.compile(r"\s*[+-]?(\d{1,40}(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\s*", re.ASCII)
+_INTEGER = r"^\s*[+-]?\d{1,40}\s*\z"
+_DECIMAL = r"^\s*[+-]?(\d{1,40}(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\s*\z"
+# The child through which each kind of element refers to others.
+_REFERRING_CHILD = {"node": None, "way": "nd", "relation": "member"}
+_ATTRIBUTES = pa.struct(dict.fromkeys(("id", "version", "lon", "lat"), pa.string()))
 _CHUNK_BYTES = 256 * 1024
+_BATCH_ELEMENTS = 20_000
 
 
 def split_points(file: pa.NativeFile, split_bytes: int) -> list[int]:
     return list(range(0, file.size(), split_bytes))
 
 
-def decode(file: pa.NativeFile, start: int, end: int) -> Iterator[Element]:
+def decode(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
     """The elements whose opening tag begins between two offsets."""
     start, end = (_next_opening_tag(file, start) if start else 0), _next_opening_tag(file, end)
     if start == end:
@@ -46,74 +56,101 @@ def decode(file: pa.NativeFile, start: int, end: int) -> Iterator[Element]:
     yield from reader.feed(b"", is_final=True) if end == file.size() else reader.finish_part()
 
 
+def with_numbers(rows: DataFrame) -> DataFrame:
+    """Read the numbers of decoded rows. A row that lacks one where it belongs gets a ``reason``."""
+
+    def units(axis: str) -> str:
+        degrees = f"try_cast({axis} AS decimal(10, 7))"
+        is_wanted = f"element = 'node' AND {axis} RLIKE r'{_DECIMAL}'"
+        return f"IF({is_wanted}, try_cast({degrees} * {UNITS_PER_DEGREE} AS int), NULL)"
+
+    numbers = {
+        "id": "try_cast(id AS bigint)",
+        "version": "try_cast(version AS int)",
+        "lon": units("lon"),
+        "lat": units("lat"),
+        "nodes": "try_cast(nodes AS array<bigint>)",
+        "has_wild_version": f"try_cast(version AS int) IS NULL AND version RLIKE r'{_INTEGER}'",
+    }
+    reason = """CASE
+        WHEN reason IS NOT NULL THEN reason
+        WHEN id IS NULL THEN 'an element lacks a numeric id'
+        WHEN element = 'node' AND (lon IS NULL OR lat IS NULL) THEN 'a node lacks a numeric position in range'
+        WHEN exists(nodes, ref -> ref IS NULL) THEN 'an element lacks a numeric ref'
+        WHEN has_wild_version THEN 'a version is out of range' END"""
+    return (
+        rows.withColumns({name: F.expr(sql) for name, sql in numbers.items()})
+        .withColumns({"reason": F.expr(reason), "nodes": F.expr("IF(element = 'way', nodes, NULL)")})
+        .drop("has_wild_version")
+    )
+
+
 class _Reader:
-    """Collects the children of the root while bytes are fed to it."""
+    """Collects the children of the root, column by column, while bytes are fed to it."""
 
     def __init__(self) -> None:
         self._parser = expat.ParserCreate("utf-8")
         self._parser.StartElementHandler = self._open
         self._parser.EndElementHandler = self._close
-        self._depth = 0
-        self._current: Element | None = None
-        self._complete: list[Element] = []
+        self._depth, self._n_done, self._kind = 0, 0, None
+        self._complete: list[dict] = []
+        self._begin_batch()
 
-    def feed(self, data: bytes, is_final: bool = False) -> list[Element]:
+    def feed(self, data: bytes, is_final: bool = False) -> list[dict]:
         try:
             self._parser.Parse(data, is_final)
         except expat.ExpatError as error:
             raise DamagedFile(f"not well-formed: {expat.ErrorString(error.code)}") from error
+        if is_final:
+            self._end_batch()
         complete, self._complete = self._complete, []
         return complete
 
-    def finish_part(self, data: bytes = b"") -> list[Element]:
+    def finish_part(self, data: bytes = b"") -> list[dict]:
         try:
             return self.feed(data + _CLOSING_TAG, is_final=True)
         except DamagedFile as error:
             raise UnsureSplit(str(error)) from error
 
     def _open(self, name: str, attributes: dict[str, str]) -> None:
-        self._depth += 1
-        if self._depth == 1 and name != "osm":
+        self._depth = depth = self._depth + 1
+        if depth == 3 and self._kind:
+            if name == _REFERRING_CHILD[self._kind]:
+                self._refs.append(attributes.get("ref"))
+                self._ref_owners.append(len(self._kinds) - 1)
+            elif name == "tag" and "k" in attributes:
+                self._tags += attributes["k"], attributes.get("v", "")
+                self._tag_owners.append(len(self._kinds) - 1)
+        elif depth == 2:
+            if len(self._kinds) == _BATCH_ELEMENTS:
+                self._end_batch()
+            self._kind = name if name in _REFERRING_CHILD else None
+            if self._kind:
+                self._kinds.append(name)
+                self._attributes.append(attributes)
+        elif depth == 1 and name != "osm":
             raise DamagedFile(f"the root is {name}, not osm")
-        if self._depth == 2:
-            self._current = _new_element(name, attributes)
-        elif self._depth == 3 and self._current:
-            if name == "tag" and "k" in attributes:
-                self._current.tags[attributes["k"]] = attributes.get("v", "")
-            elif (self._current.element, name) == ("way", "nd"):
-                self._current.nodes.append(_identifier(attributes, "ref"))
-            elif (self._current.element, name) == ("relation", "member"):
-                _identifier(attributes, "ref")
 
     def _close(self, _: str) -> None:
         self._depth -= 1
-        if self._depth == 1 and self._current:
-            self._complete.append(self._current)
-
-
-def _new_element(name: str, attributes: dict[str, str]) -> Element | None:
-    if name not in ("node", "way", "relation"):
-        return None
-    stated = attributes.get("version", "")
-    version = fit(int(stated), 32, "version") if _INTEGER.fullmatch(stated) else None
-    lon, lat = (_units(attributes, "lon"), _units(attributes, "lat")) if name == "node" else (None, None)
-    return Element(name, _identifier(attributes, "id"), version, lon, lat, [] if name == "way" else None, {})
-
-
-def _identifier(attributes: dict[str, str], name: str) -> int:
-    return fit(int(_numeric(attributes, name, _INTEGER)), 64, name)
-
-
-def _units(attributes: dict[str, str], name: str) -> int:
-    units = Decimal(_numeric(attributes, name, _DECIMAL)) * UNITS_PER_DEGREE
-    return fit(int(units.to_integral_value(ROUND_HALF_UP)), 32, name)
-
 
-def _numeric(attributes: dict[str, str], name: str, pattern: re.Pattern) -> str:
-    text = attributes.get(name, "")
-    if not pattern.fullmatch(text):
-        raise DamagedFile(f"an element lacks a numeric {name}")
-    return text
+    def _end_batch(self) -> None:
+        size, tags = len(self._kinds), pa.array(self._tags, pa.string())
+        tag_owners, ref_owners = (np.array(owners, dtype=np.int64) for owners in (self._tag_owners, self._ref_owners))
+        columns = {
+            "position": self._n_done + np.arange(size),
+            "element": pa.array(self._kinds, pa.string()),
+            "nodes": pa.ListArray.from_arrays(list_offsets(ref_owners, size), pa.array(self._refs, pa.string())),
+            "tags": tag_maps(tag_owners, tags[0::2], tags[1::2], size),
+        }
+        self._complete.append(columns | dict(zip(_ATTRIBUTES.names, pa.array(self._attributes, _ATTRIBUTES).flatten())))
+        self._n_done += size
+        self._begin_batch()
+
+    def _begin_batch(self) -> None:
+        self._kinds, self._attributes = [], []
+        self._tags, self._tag_owners = [], []
+        self._refs, self._ref_owners = [], []
 
 
 def _next_opening_tag(file: pa.NativeFile, offset: int) -> int:

@@ -7,24 +7,27 @@ messages. The numbers in this module are the field numbers of the published form
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from wayweave.sources.elements import DamagedFile, Element, fit
+from wayweave.functions.ragged import spans
+from wayweave.sources.elements import DamagedFile, list_offsets, tag_maps
+from wayweave.sources.protobuf import Messages, single_message
+
+COLUMNS = "id bigint, version int, lon int, lat int, nodes array<bigint>"
 
 # Size limits of the format.
 _MAX_HEADER_BYTES = 64 * 1024
 _MAX_BLOB_BYTES = 32 * 1024 * 1024
 
 _NANODEGREES_PER_UNIT = 100
-_FIXED_WIDTHS = {1: 8, 5: 4}
-_DECODING_ERRORS = (IndexError, TypeError, ValueError, zlib.error)
-
-_Message = dict[int, list]
+_NO_VERSION = -1
+_DECODING_ERRORS = (LookupError, TypeError, ValueError, zlib.error)
+# Inflated bytes from which blocks are decoded together.
+_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def split_points(file: pa.NativeFile, split_bytes: int) -> list[int]:
@@ -41,75 +44,110 @@ def split_points(file: pa.NativeFile, split_bytes: int) -> list[int]:
     return points
 
 
-def decode(file: pa.NativeFile, start: int, end: int) -> Iterator[Element]:
+def decode(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
     """The elements of the blocks between two of the file's :func:`split_points`."""
-    offset = start
+    offset, contents, n_done, n_waiting = start, [], 0, 0
     try:
         while offset < end:
-            kind, blob_start, blob_end = _read_frame(file, offset, end)
-            content = _inflate(_message(file.read_at(blob_end - blob_start, blob_start)))
+            kind, blob_start, offset = _read_frame(file, offset, end)
+            content = _inflate(single_message(file.read_at(offset - blob_start, blob_start)))
             if kind == b"OSMData":
-                yield from _Block(_message(content)).elements()
+                contents.append(content)
+                n_waiting += len(content)
             elif kind == b"OSMHeader":
-                _message(content)
-            offset = blob_end
+                single_message(content)
+            if n_waiting >= _BATCH_BYTES or offset == end:
+                for columns in _Blocks(Messages.of(contents)).elements():
+                    yield columns | {"position": n_done + columns["position"]}
+                start, contents, n_done, n_waiting = offset, [], n_done + n_waiting, 0
     except _DECODING_ERRORS as error:
-        raise DamagedFile(f"block at byte {offset}: {error}") from error
-
-
-class _Block:
-    """A data block with its string table and coordinate scale."""
-
-    def __init__(self, block: _Message):
-        self.groups = block[2]
-        self.strings = [str(text, "utf-8") for table in block[1] for text in _message(table)[1]]
-        self.granularity = _last(block[17], 100)
-        self.lat_offset, self.lon_offset = _last(block[19], 0), _last(block[20], 0)
-
-    def elements(self) -> Iterator[Element]:
-        for group in map(_message, self.groups):
-            for node in map(_message, group[1]):
-                node_id, lat, lon = (_unzigzag(node[field][-1]) for field in (1, 8, 9))
-                yield self._node(node_id, self._version(node), lon, lat, self._tags(node))
-            for dense in map(_message, group[2]):
-                yield from self._dense_nodes(dense)
-            for way in map(_message, group[3]):
-                way_id, nodes = _signed(way[1][-1]), _deltas(way[8])
-                yield Element("way", way_id, self._version(way), nodes=nodes, tags=self._tags(way))
-            for _ in map(_message, group[4]):
-                yield Element("relation")
-
-    def _dense_nodes(self, dense: _Message) -> Iterator[Element]:
-        ids = _deltas(dense[1])
-        versions = [version for info in dense[5] for version in _numbers(_message(info)[1])]
-        versions = map(_known_version, versions) if versions else repeat(None, len(ids))
-        # Each node's keys and values alternate and end with a zero.
-        words, at = _numbers(dense[10]), 0
-        for node_id, version, lat, lon in zip(ids, versions, _deltas(dense[8]), _deltas(dense[9]), strict=True):
-            tags = {}
-            while words and words[at]:
-                tags[self.strings[words[at]]] = self.strings[words[at + 1]]
-                at += 2
-            at += 1
-            yield self._node(node_id, version, lon, lat, tags)
-
-    def _node(self, node_id: int, version: int | None, lon: int, lat: int, tags: dict[str, str]) -> Element:
-        lon, lat = self._units(lon, self.lon_offset), self._units(lat, self.lat_offset)
-        return Element("node", node_id, version, lon, lat, tags=tags)
-
-    def _units(self, value: int, offset: int) -> int:
-        nanodegrees = offset + self.granularity * value
-        units = (abs(nanodegrees) + _NANODEGREES_PER_UNIT // 2) // _NANODEGREES_PER_UNIT
-        return fit(units if nanodegrees >= 0 else -units, 32, "coordinate")
-
-    def _tags(self, element: _Message) -> dict[str, str]:
-        pairs = zip(_numbers(element[2]), _numbers(element[3]), strict=True)
-        return {self.strings[key]: self.strings[value] for key, value in pairs}
-
-    @staticmethod
-    def _version(element: _Message) -> int | None:
-        versions = [version for info in element[4] for version in _message(info)[1]]
-        return _known_version(versions[-1]) if versions else None
+        raise DamagedFile(f"blocks from byte {start}: {error}") from error
+
+
+def with_numbers(rows: DataFrame) -> DataFrame:
+    """Decoded rows have their numbers already."""
+    return rows
+
+
+class _Blocks:
+    """Data blocks with their string tables and coordinate scales. ``block`` says which one each element is in."""
+
+    def __init__(self, blocks: Messages):
+        self.groups, self.block_of_group = blocks.nested(2)
+        tables, block_of_table = blocks.nested(1)
+        self.strings, table = tables.texts(1)
+        self.first_string = np.searchsorted(block_of_table[table], np.arange(len(blocks) + 1))
+        self.granularity = blocks.last(17, 100)
+        self.offsets = {"lat": blocks.last(19, 0), "lon": blocks.last(20, 0)}
+
+    def elements(self) -> Iterator[dict]:
+        readers = ("node", self._nodes), ("node", self._dense_nodes), ("way", self._ways), ("relation", None)
+        for number, (kind, read) in enumerate(readers, 1):
+            messages, group = self.groups.nested(number)
+            if len(messages):
+                columns = {"position": messages.starts} | (read(messages, self.block_of_group[group]) if read else {})
+                yield columns | {"element": pa.repeat(kind, len(columns["position"]))}
+
+    def _nodes(self, nodes: Messages, block: np.ndarray) -> dict:
+        ids, lat, lon = (_unzigzag(nodes.last(number)) for number in (1, 8, 9))
+        return {"id": ids, **self._units(block, lon=lon, lat=lat), **self._version_and_tags(nodes, block)}
+
+    def _ways(self, ways: Messages, block: np.ndarray) -> dict:
+        nodes, way = _running_sums(*ways.numbers(8))
+        lists = pa.ListArray.from_arrays(list_offsets(way, len(ways)), nodes)
+        return {"id": ways.last(1), "nodes": lists, **self._version_and_tags(ways, block)}
+
+    def _dense_nodes(self, dense: Messages, block: np.ndarray) -> dict:
+        (ids, run), (lat, lat_run), (lon, lon_run) = (_running_sums(*dense.numbers(number)) for number in (1, 8, 9))
+        infos, run_of_info = dense.nested(5)
+        stated, info = infos.numbers(1)
+        words, word_run = dense.numbers(10)
+        # Each node's keys and values alternate and end with a zero, so a key is due after every zero.
+        place = np.arange(len(words))
+        is_key_place = (place - np.maximum.accumulate(np.where(np.append(0, words)[:-1] == 0, place, 0))) % 2 == 0
+        is_end, key = is_key_place & (words == 0), np.flatnonzero(is_key_place & (words != 0))
+        versioned, tagged = (np.flatnonzero(np.isin(run, runs)) for runs in (run_of_info[info], word_run))
+        counted = (lat_run, run), (lon_run, run), (run_of_info[info], run[versioned]), (word_run[is_end], run[tagged])
+        if not all(np.array_equal(*pair) for pair in counted) or not is_end[np.diff(word_run, append=-1) != 0].all():
+            raise DamagedFile("the columns of dense nodes differ in length")
+
+        versions = np.full(len(ids), _NO_VERSION)
+        versions[versioned] = stated
+        keys, values = (self._strings(words[at], block[word_run[key]]) for at in (key, key + 1))
+        return {
+            "position": spans(dense.starts, np.bincount(run, minlength=len(dense)))[1],
+            "id": ids,
+            "version": _known_versions(versions),
+            "tags": tag_maps(tagged[np.cumsum(is_end)[key]], keys, values, len(ids)),
+            **self._units(block[run], lon=lon, lat=lat),
+        }
+
+    def _version_and_tags(self, elements: Messages, block: np.ndarray) -> dict:
+        infos, element_of_info = elements.nested(4)
+        stated, info = infos.numbers(1, may_be_packed=False)
+        versions = np.full(len(elements), _NO_VERSION)
+        versions[element_of_info[info]] = stated
+        (keys, owner), (values, value_owner) = elements.numbers(2), elements.numbers(3)
+        if not np.array_equal(owner, value_owner):
+            raise DamagedFile("keys and values differ in number")
+        tags = tag_maps(owner, self._strings(keys, block[owner]), self._strings(values, block[owner]), len(elements))
+        return {"version": _known_versions(versions), "tags": tags}
+
+    def _strings(self, numbers: np.ndarray, block: np.ndarray) -> pa.Array:
+        if ((numbers < 0) | (numbers >= np.diff(self.first_string)[block])).any():
+            raise DamagedFile("a tag is not in the string table")
+        return self.strings.take(self.first_string[block] + numbers)
+
+    def _units(self, block: np.ndarray, **axes: np.ndarray) -> dict[str, pa.Array]:
+        units = {}
+        for axis, values in axes.items():
+            offset, granularity = self.offsets[axis][block], self.granularity[block]
+            if (np.abs(offset + granularity * values.astype(float)) > (2**31 - 1) * _NANODEGREES_PER_UNIT).any():
+                raise DamagedFile("a coordinate is out of range")
+            exact = offset + granularity * values
+            rounded = np.sign(exact) * ((np.abs(exact) + _NANODEGREES_PER_UNIT // 2) // _NANODEGREES_PER_UNIT)
+            units[axis] = pa.array(rounded, pa.int32())
+        return units
 
 
 def _read_frame(file: pa.NativeFile, offset: int, end: int) -> tuple[bytes, int, int]:
@@ -118,98 +156,38 @@ def _read_frame(file: pa.NativeFile, offset: int, end: int) -> tuple[bytes, int,
     blob_start = offset + 4 + header_size
     if header_size > _MAX_HEADER_BYTES or blob_start > end:
         raise DamagedFile("no whole block header")
-    header = _message(file.read_at(header_size, offset + 4))
-    if header[3][-1] > min(_MAX_BLOB_BYTES, end - blob_start):
+    header = single_message(file.read_at(header_size, offset + 4))
+    if header[3] > min(_MAX_BLOB_BYTES, end - blob_start):
         raise DamagedFile("cut short")
-    return header[1][-1], blob_start, blob_start + header[3][-1]
+    return header[1], blob_start, blob_start + header[3]
 
 
-def _inflate(blob: _Message) -> bytes:
-    if blob[1]:
-        return blob[1][-1]
-    if not blob[3]:
+def _inflate(blob: dict[int, int | bytes]) -> bytes:
+    if 1 in blob:
+        return blob[1]
+    if 3 not in blob:
         raise DamagedFile("neither raw nor zlib data")
     inflater = zlib.decompressobj()
-    content = inflater.decompress(blob[3][-1], _MAX_BLOB_BYTES)
+    content = inflater.decompress(blob[3], _MAX_BLOB_BYTES)
     if not inflater.eof:
         raise DamagedFile("incomplete or oversized zlib data")
     return content
 
 
-def _message(data: bytes) -> _Message:
-    """The values of a message by field number: integers, or bytes that are yet to be interpreted."""
-    fields, at, size = defaultdict(list), 0, len(data)
-    while at < size:
-        key, at = _varint(data, at)
-        number, wire_type = key >> 3, key & 7
-        if not number or wire_type not in (0, 1, 2, 5):
-            raise DamagedFile("not a protocol buffer message")
-        value, at = (_FIXED_WIDTHS[wire_type], at) if wire_type in _FIXED_WIDTHS else _varint(data, at)
-        if wire_type:
-            value, at = data[at : at + value], at + value
-        fields[number].append(value)
-    if at > size:
-        raise DamagedFile("a field runs past the end of its message")
-    return fields
-
-
-def _varint(data: bytes, at: int) -> tuple[int, int]:
-    value = shift = 0
-    while (byte := data[at]) > 127:
-        value, shift, at = value | (byte & 127) << shift, shift + 7, at + 1
-        if shift > 63:
-            raise DamagedFile("a number is too long")
-    return (value | byte << shift) & 0xFFFF_FFFF_FFFF_FFFF, at + 1
-
-
-def _numbers(field: list) -> list[int]:
-    """The values of a repeated integer field, packed or not."""
-    numbers = []
-    for part in field:
-        if isinstance(part, int):
-            numbers.append(part)
-        elif part.isascii():
-            numbers.extend(part)
-        else:
-            numbers.extend(_unpack_many(part) if len(part) > 128 else _unpack_few(part))
-    return numbers
-
-
-def _unpack_few(data: bytes) -> Iterator[int]:
-    at = 0
-    while at < len(data):
-        value, at = _varint(data, at)
-        yield value
-
-
-def _unpack_many(data: bytes) -> list[int]:
-    digits = np.frombuffer(data, np.uint8)
-    starts = np.flatnonzero(np.append(True, digits[:-1] < 128))
-    place = np.arange(len(digits)) - np.repeat(starts, np.diff(starts, append=len(digits)))
-    if digits[-1] > 127 or place.max() > 9:
-        raise DamagedFile("a packed number is incomplete or too long")
-    return np.add.reduceat((digits & 127).astype(np.uint64) << (7 * place).astype(np.uint64), starts).tolist()
-
-
-def _deltas(field: list) -> list[int]:
-    values = list(accumulate(map(_unzigzag, _numbers(field))))
-    for extreme in (min(values, default=0), max(values, default=0)):
-        fit(extreme, 64, "sum of differences")
-    return values
-
-
-def _unzigzag(value: int) -> int:
-    return value >> 1 ^ -(value & 1)
-
-
-def _signed(value: int) -> int:
-    return value - (value >> 63 << 64)
+def _running_sums(differences: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Undo the coding of each message's values as differences."""
+    differences = _unzigzag(differences)
+    totals = np.cumsum(differences)
+    first = np.maximum.accumulate(np.where(np.diff(owner, prepend=-1), np.arange(len(owner)), 0))
+    sums = totals - (totals - differences)[first]
+    if ((sums ^ differences) & (sums ^ sums - differences) < 0).any():
+        raise DamagedFile("a sum of differences is out of range")
+    return sums, owner
 
 
-def _last(field: list, default: int) -> int:
-    return _signed(field[-1]) if field else default
+def _unzigzag(values: np.ndarray) -> np.ndarray:
+    return (values.view(np.uint64) >> 1).view(np.int64) ^ -(values & 1)
 
 
-def _known_version(value: int) -> int | None:
-    version = fit(_signed(value), 32, "version")
-    return None if version == -1 else version
+def _known_versions(versions: np.ndarray) -> pa.Array:
+    return pa.array(versions, pa.int32(), mask=versions == _NO_VERSION)
