@@ -9,7 +9,7 @@ from tests.model import plane
 from wayweave.functions.tags import has_tag
 from wayweave.operators import grid, repair
 from wayweave.operators.keys import BrokenKey, require_keys
-from wayweave.operators.network import build_network, read_network, road_edge_table, write_networks
+from wayweave.operators.network import build_network, read_network, road_edge_table, write_profile_networks
 from wayweave.operators.noding import find_vertices
 from wayweave.operators.numbering import number_rows
 from wayweave.operators.profiles import PEDESTRIAN, ROUTING, WATERWAY, Profile, stage_ways
@@ -74,7 +74,7 @@ def test_a_users_profile_is_stored_with_its_attributes_and_a_rerun_replaces_it(s
             key: (nodes, {"railway": "rail", "gauge": "1435", "highway": "path"}) for key, nodes in enumerate(lists)
         }
         nodes, ways = map_tables(spark, POSITIONS, ways)
-        write_networks(store, stage_ways(nodes, ways, [rail, PEDESTRIAN]), nodes)
+        write_profile_networks(store, nodes, ways, [rail, PEDESTRIAN])
     stored = read_network(store, "rail")
     assert_rows(rows_of(stored.vertices.select("id")), [(node,) for node in range(1, 6)])
     expected = [(*ends, "1435") for ends in ((1, 2), (2, 3), (4, 2), (2, 5))]

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.helpers import assert_rows, rows_of
-from wayweave.sources.spatial import scan_bbox, write_spatial
+from wayweave.sources.spatial import scan_around, scan_bbox, write_spatial
 from wayweave.sources.store import Store
 from wayweave.sources.tables import SchemaMismatch, check_schema
 
@@ -84,7 +84,22 @@ def test_a_small_area_lies_in_few_files_and_its_bounds_reach_the_scan(spark, sto
     )
     stored = write_spatial(store, "points", points)
     found = scan_bbox(stored, [(9000, 9000, 36_000, 36_000)])
-    assert found.count() == 16 and len(stored.inputFiles()) == spark.sparkContext.defaultParallelism
-    assert found.selectExpr("input_file_name()").distinct().count() == 1
+    assert found.count() == 16 and len(stored.inputFiles()) > 30
+    assert found.selectExpr("input_file_name()").distinct().count() <= 2
     found.explain("formatted")
     assert "GreaterThanOrEqual(max_lon,9000)" in capsys.readouterr().out
+
+    corners = [(x, y, x + 9000, y + 9000) for x in (-450_000, 432_000) for y in (-450_000, 432_000)]
+    around = scan_around(store, "points", spark.createDataFrame(corners, points.drop("id").schema))
+    assert len(around.inputFiles()) == 4 and scan_bbox(around, corners).count() == 16
+
+
+def test_namespaces_are_replaced_and_read_one_at_a_time(spark, store):
+    odd_names = ["", "a b+c", "{*}/%41", "é"]
+    store.replace("a", pairs(spark, *enumerate(odd_names), (9, "gone")))
+    with store.transaction() as transaction:
+        wider = pairs(spark, (7, "a b+c")).selectExpr("*", "true AS is_new")
+        transaction.replace_namespaces("a", wider, "value", ["a b+c", "gone"])
+    assert_rows(rows_of(store.read("a")), [(0, "", None), (7, "a b+c", True), (2, "{*}/%41", None), (3, "é", None)])
+    for name in odd_names:
+        assert [row.value for row in rows_of(store.snapshot().read("a", "value", [name]))] == [name]

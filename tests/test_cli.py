@@ -1,3 +1,6 @@
+import csv
+from pathlib import Path
+
 import pytest
 
 from tests.model import files
@@ -43,3 +46,26 @@ def test_a_folder_of_files_becomes_a_stored_network(spark, tmp_path, capsys):
     assert "edges: 1 rows" in capsys.readouterr().out
     (edge,) = Store(spark, str(tmp_path / "roads")).read("edges").collect()
     assert (edge.tag_id, edge.cost, edge.reverse_cost) == (106, 0.0009, -0.0009)
+
+
+def test_files_are_imported_once_and_watersheds_exported_from_the_store(spark, tmp_path, capsys):
+    downloads, network, export = tmp_path / "downloads", str(tmp_path / "rivers"), str(tmp_path / "export")
+    downloads.mkdir()
+    nodes = [files.element("node", key, 1, 9000 * key, -5, tags={"ref": str(key)}) for key in (1, 2, 3)]
+    ways = [files.element("way", key, 1, nodes=[key, key + 1], tags={"waterway": "river"}) for key in (1, 2)]
+    (downloads / "nodes.pbf").write_bytes(files.write_pbf(nodes))
+    (downloads / "ways.osm").write_text(files.write_xml([files.element("node", 1, 1, 0, 0), *ways]))
+    write_tables(tmp_path, {"profile_rules": [(1, "waterway", True, "waterway", None)]})
+    main(["import", "custom", str(downloads), network, "--rules", str(tmp_path / "profile_rules.parquet")])
+    imported = Store(spark, network).snapshot().tables
+
+    main(["watersheds", network, export, "2", "777"])
+    folder = Path(capsys.readouterr().out.splitlines()[-1])
+    edges, vertices = (
+        [row for path in (folder / layer).glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+        for layer in ("edges", "vertices")
+    )
+    line = "LINESTRING(0.0009000 -0.0000005,0.0018000 -0.0000005)"
+    assert [(row["root"], row["wkt"], row["tags_json"]) for row in edges] == [("2", line, '{"waterway":"river"}')]
+    assert sorted(row["tags_json"] for row in vertices) == ['{"ref":"1"}', '{"ref":"2"}']
+    assert Store(spark, network).snapshot().tables == imported

@@ -1,15 +1,19 @@
-"""The command line: list the jobs, run one, or build networks straight from map files."""
+"""The command line: list the jobs, run one, build networks from map files, and work on stored ones."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from wayweave.catalog import JOBS
-from wayweave.operators.profiles import CORRECTED_ROUTING, GENERAL_PROFILES, ROUTING
-from wayweave.plans.imports import import_networks, import_road_network
+from wayweave.operators.legacy import LegacyNetwork
+from wayweave.operators.network import ROAD_NETWORKS
+from wayweave.operators.profiles import CORRECTED_ROUTING, GENERAL_PROFILES
+from wayweave.plans.imports import import_networks, import_road_network, import_rule_networks
+from wayweave.plans.publishing import export_routes, export_watersheds, publish_drop_in
 from wayweave.session import build_session
 from wayweave.sources.store import Store
 
@@ -30,11 +34,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.set_defaults(action=_run_job, fail=run.error)
 
     load = commands.add_parser("import", help="build a network from a folder of map files")
-    load.add_argument("profile", choices=[*_GENERAL, ROUTING.name, CORRECTED_ROUTING.name])
+    load.add_argument("profile", choices=[*_GENERAL, *ROAD_NETWORKS, "custom"])
     load.add_argument("folder")
     load.add_argument("output")
-    load.add_argument("--format", choices=["pbf", "xml"], default="pbf")
-    load.set_defaults(action=_import_files)
+    load.add_argument("--format", choices=["pbf", "xml"], help="by default, *.pbf files are PBF and all others XML")
+    load.add_argument("--rules", help="for custom: a Parquet table of profile, accepts, tag_key, tag_value")
+    load.set_defaults(action=_import_files, fail=load.error)
+
+    def on_stored_network(name: str, action: Callable[..., str], summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary)
+        command.add_argument("network", help="the output of an import or a build")
+        command.add_argument("output")
+        command.set_defaults(action=partial(_from_store, action))
+        return command
+
+    rivers = on_stored_network("watersheds", _watersheds, "export the watersheds of outlets as map layers")
+    rivers.add_argument("outlets", nargs="+", type=int, metavar="node_id")
+    routes = on_stored_network("routes", _routes, "export the routes of requests as map layers")
+    routes.add_argument("requests", help="a Parquet table of trial, from_node, to_node")
+    routes.add_argument("--legacy", help="a folder with a legacy network to route on as well")
+    on_stored_network("publish", lambda _, *stores: publish_drop_in(*stores), "write roads in the legacy layout")
 
     options = parser.parse_args(arguments)
     options.action(options)
@@ -66,9 +85,27 @@ def _run_job(options: argparse.Namespace) -> None:
         report.show()
 
 
+def _from_store(action: Callable[..., str], options: argparse.Namespace) -> None:
+    spark = build_session()
+    print(action(options, Store(spark, options.network), Store(spark, options.output)))
+
+
+def _watersheds(options: argparse.Namespace, stored: Store, export: Store) -> str:
+    return export_watersheds(stored, options.outlets, export)
+
+
+def _routes(options: argparse.Namespace, stored: Store, export: Store) -> str:
+    legacy = LegacyNetwork.read(stored.spark, options.legacy) if options.legacy else None
+    return export_routes(stored, stored.spark.read.parquet(options.requests), export, legacy)
+
+
 def _import_files(options: argparse.Namespace) -> None:
+    if bool(options.rules) != (options.profile == "custom"):
+        options.fail("the profile custom and --rules go together")
     store = Store(build_session(), options.output)
-    if options.profile in _GENERAL:
+    if options.rules:
+        import_rule_networks(store, options.folder, store.spark.read.parquet(options.rules), options.format)
+    elif options.profile in _GENERAL:
         import_networks(store, options.folder, options.format, [_GENERAL[options.profile]])
     else:
         import_road_network(store, options.folder, options.format, options.profile == CORRECTED_ROUTING.name)

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wayweave.functions.geometry import UNITS_PER_DEGREE, z_order
-from wayweave.functions.well_known import from_wkb
-from wayweave.sources.tables import read_table
+from wayweave.functions.well_known import start_of_wkb
+from wayweave.sources.tables import check_schema, read_table
 
+LEGACY_TABLES = ("legacy_vertices", "legacy_edges")
 # The columns that hold the forward and the backward cost of each metric.
 METRICS = {"distance": ("cost", "reverse_cost"), "time": ("cost_s", "reverse_cost_s")}
 
@@ -23,7 +24,13 @@ class LegacyNetwork:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> LegacyNetwork:
-        return cls(read_table(spark, data_dir, "legacy_vertices"), read_table(spark, data_dir, "legacy_edges"))
+        """The declared columns of a folder's two tables."""
+        return cls(*(read_table(spark, data_dir, name) for name in LEGACY_TABLES))
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str) -> LegacyNetwork:
+        """All columns of a folder's two tables, which must include the declared ones."""
+        return cls(*(check_schema(spark, data_dir, name) for name in LEGACY_TABLES))
 
     def graph(self, metric: str) -> DataFrame:
         """The edges that have both ends, as a graph weighted by ``distance`` or ``time``."""
@@ -64,7 +71,7 @@ class LegacyNetwork:
 
 def graph_of_edges(edges: DataFrame, metric: str) -> DataFrame:
     """Like :meth:`LegacyNetwork.graph` without a vertex table; edges are placed by their geometry."""
-    return _as_graph(_with_both_ends(edges).withColumn("start", from_wkb("the_geom")[0]), metric)
+    return _as_graph(_with_both_ends(edges).withColumn("start", start_of_wkb("the_geom")), metric)
 
 
 def _with_both_ends(edges: DataFrame) -> DataFrame:

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayweave.operators import noding
 from wayweave.operators.keys import require_keys
 from wayweave.operators.noding import EDGE_KEY
 from wayweave.operators.numbering import number_rows
-from wayweave.operators.profiles import CORRECTED_ROUTING, ROUTING, Profile, stage_lines, stage_ways
+from wayweave.operators.profiles import (
+    CORRECTED_ROUTING,
+    ROUTING,
+    Profile,
+    stage_lines,
+    stage_ways,
+    stage_ways_by_rules,
+)
 from wayweave.operators.roads import corrected_costs, road_vertex_table, standard_costs
 from wayweave.scratch import materialize
-from wayweave.sources.store import Store
+from wayweave.sources.store import Store, Transaction
 
 # What the stored tables of general networks call an edge's ends.
 NODE_ID_NAMES = {"source": "source_node_id", "target": "target_node_id"}
+ROAD_NETWORKS = (ROUTING.name, CORRECTED_ROUTING.name)
+
+_COLUMNS = "columns_of_networks"
 
 
 @dataclass(frozen=True)
@@ -62,38 +74,71 @@ def road_edge_table(
     return add_costs(number_rows(edges, "gid", EDGE_KEY, within=["network"]))
 
 
-def write_networks(store: Store, staged: DataFrame, nodes: DataFrame) -> Network:
-    """Build general networks from staged ways and replace the store's tables with them.
+def write_networks(store: Store, staged: DataFrame, nodes: DataFrame, names: Collection[str]) -> Network:
+    """Build general networks from staged ways, and replace the stored networks of these ``names`` with them.
 
-    Each network has a folder of its own in each table. Nothing is published unless all keys are sound.
+    Each network has a folder of its own in each table, and others stay as they are. Nothing is
+    published unless all keys are sound.
     """
     with store.transaction() as transaction:
-        staged = transaction.replace("ways", staged, "network")
-        vertices = noding.with_node_tags(noding.find_vertices(staged), nodes)
-        vertices = transaction.replace("vertices", vertices, "network")
-        edges = transaction.replace("edges", general_edge_table(staged, vertices), "network")
+        replace = partial(_replace_networks, transaction, names)
+        staged = replace("ways", staged)
+        vertices = replace("vertices", noding.with_node_tags(noding.find_vertices(staged), nodes))
+        edges = replace("edges", general_edge_table(staged, vertices))
         require_keys({"vertices": (vertices, ["network", "id"]), "edges": (edges, ["network", "id"])})
     return Network(staged, vertices, edges)
 
 
+def write_profile_networks(store: Store, nodes: DataFrame, ways: DataFrame, profiles: Sequence[Profile]) -> Network:
+    """:func:`write_networks` for general profiles."""
+    return write_networks(store, stage_ways(nodes, ways, profiles), nodes, [profile.name for profile in profiles])
+
+
+def write_rule_networks(store: Store, nodes: DataFrame, ways: DataFrame, rules: DataFrame) -> Network:
+    """:func:`write_networks` for each profile of a rule table, also one that no longer accepts any way."""
+    names = [name for (name,) in rules.select("profile").distinct().collect()]
+    return write_networks(store, stage_ways_by_rules(nodes, ways, rules), nodes, names)
+
+
 def write_road_network(
     store: Store, nodes: DataFrame, ways: DataFrame, corrected: bool = False, by_node_id: bool = False
 ) -> Network:
-    """Build a road network and replace the store's tables with it, if all keys are sound.
+    """Build a road network and make it the store's only one, if all keys are sound.
 
     ``corrected`` chooses the corrected conventions over the standard ones. With ``by_node_id``,
     ways are joined only where they list the same node, not where they merely touch.
     """
     profile = CORRECTED_ROUTING if corrected else ROUTING
     with store.transaction() as transaction:
-        staged = transaction.replace("ways", stage_ways(nodes, ways, [profile]))
-        vertices = transaction.replace("vertices", road_vertex_table(noding.find_vertices(staged)))
-        edges = transaction.replace("edges", road_edge_table(staged, vertices, corrected, by_node_id))
+        replace = partial(_replace_networks, transaction, ROAD_NETWORKS)
+        staged = replace("ways", stage_ways(nodes, ways, [profile]))
+        vertices = replace("vertices", noding.with_node_tags(road_vertex_table(noding.find_vertices(staged)), nodes))
+        edges = replace("edges", road_edge_table(staged, vertices, corrected, by_node_id))
         require_keys({"vertices": (vertices, ["id"]), "edges": (edges, ["gid"])})
     return Network(staged, vertices, edges)
 
 
-def read_network(store: Store, name: str | None = None) -> Network:
-    """The three tables of the stored networks, or of the one with this name, all from the same commit."""
-    tables = map(store.snapshot().read, ("ways", "vertices", "edges"))
-    return Network(*(table if name is None else table.where(table.network == name) for table in tables))
+def read_network(store: Store, *names: str) -> Network:
+    """The three tables of the stored networks, or of those with these names, all from the same commit."""
+    snapshot = store.snapshot()
+
+    def read(table: str) -> DataFrame:
+        if not names:
+            return snapshot.read(table)
+        rows = snapshot.read(table, "network", names).where(F.col("network").isin(*names))
+        own = [snapshot.marks.get(_COLUMNS, {}).get(name, {}).get(table, rows.columns) for name in names]
+        return rows.select(*dict.fromkeys(column for columns in own for column in columns))
+
+    return Network(*map(read, ("ways", "vertices", "edges")))
+
+
+def read_road_network(store: Store) -> Network:
+    """The store's road network, whichever conventions it follows."""
+    return read_network(store, *ROAD_NETWORKS)
+
+
+def _replace_networks(transaction: Transaction, names: Collection[str], table: str, rows: DataFrame) -> DataFrame:
+    """Networks of different kinds share a table but not all its columns, so each remembers its own."""
+    for name in names:
+        transaction.marks.setdefault(_COLUMNS, {}).setdefault(name, {})[table] = rows.columns
+    return transaction.replace_namespaces(table, rows, "network", names)

@@ -1,25 +1,40 @@
-"""Bringing a stored road network in line with an edited map, rewriting only what the edits affect."""
+"""Bringing a stored road network in line with an edited map, rewriting only what the edits affect.
+
+The first refresh lays the stored tables out in square *tiles*. From then on a refresh opens only the
+tiles around the edited ways, and one narrow table that tells where each way is.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.operators import noding
 from wayweave.operators.changes import NODES, WAYS, applying_changes, patched
-from wayweave.operators.noding import EDGE_KEY
+from wayweave.operators.noding import EDGE_KEY, WAY_KEY
 from wayweave.operators.numbering import number_rows
 from wayweave.operators.profiles import ROUTING, stage_ways
 from wayweave.operators.roads import road_vertex_table, standard_costs
-from wayweave.scratch import materialize
+from wayweave.scratch import materialize, materialize_and_count
 from wayweave.session import side_by_side
 from wayweave.sources.store import Store, Transaction
 
 # All other columns of an edge follow from these.
 _EDGE_CONTENT = "struct(geom, sort_array(map_entries(tags)) AS tags)"
 
+# A line is in the tile of its south-western corner, unless it is too long to have one.
+_TILE_BITS, _TILED_EXTENT, _WIDE = 24, 1 << 22, "wide"
+_LINE_TILE = f"""IF(
+    greatest(bigint(array_max(geom.lon)) - array_min(geom.lon), bigint(array_max(geom.lat)) - array_min(geom.lat))
+        < {_TILED_EXTENT},
+    concat(array_min(geom.lon) >> {_TILE_BITS}, '_', array_min(geom.lat) >> {_TILE_BITS}),
+    '{_WIDE}')"""
+_POINT_TILE = f"concat(geom.lon >> {_TILE_BITS}, '_', geom.lat >> {_TILE_BITS})"
+_TILE_OF = {"ways": _LINE_TILE, "vertices": _POINT_TILE, "edges": _LINE_TILE}
+
 
 @dataclass(frozen=True)
 class EditedMap:
@@ -55,48 +70,92 @@ def refresh_road_network(store: Store, edited: EditedMap) -> None:
     Running it again with the same edits changes nothing.
     """
     touched = materialize(edited.touched_roads())
-    touched_keys = touched.toDF("osm_id")
+    touched_keys = touched.selectExpr(f"'{ROUTING.name}' AS network", "id AS osm_id")
     with store.transaction() as transaction:
-        before = transaction.read("ways").join(touched_keys, "osm_id", "left_semi")
+        if transaction.tables["ways"].get("split_by") != _TILE_OF["ways"]:
+            lay_out_in_tiles(transaction)
+        homes = transaction.read("way_tiles").join(touched_keys, WAY_KEY, "left_semi").select("tile").distinct()
+        before = _roads(transaction, "ways", {tile for (tile,) in homes.collect()}).join(touched_keys, WAY_KEY)
         restaged = stage_ways(edited.nodes, edited.ways.join(touched, "id", "left_semi"), [ROUTING])
-        after = transaction.upsert("ways", restaged, ["osm_id"], delete=touched_keys)
+        after = transaction.upsert("ways", restaged, WAY_KEY, delete=touched_keys)
+        transaction.upsert("way_tiles", _way_tiles(after), WAY_KEY, delete=touched_keys)
+
+        both_states = materialize(before.select("nodes", "geom").union(after.select("nodes", "geom")))
+        tiles = _tiles_around(both_states)
+        ways = _roads(transaction, "ways", tiles)
+        listed = both_states.selectExpr("explode(nodes) AS id").distinct()
+        shifted = _refresh_vertices(transaction, tiles, ways, listed, edited.nodes)
+        bystanders = noding.vertices_near_ways(ways, shifted).select(*WAY_KEY)
+        _refresh_edges(transaction, tiles, ways, materialize(touched_keys.union(bystanders).distinct()))
+
+
+def lay_out_in_tiles(transaction: Transaction) -> None:
+    """Rewrite a network's tables by tile. A refresh does so itself if nobody has yet."""
+
+    def lay_out(name: str) -> DataFrame:
+        rows = transaction.read(name).withColumn("tile", F.expr(_TILE_OF[name])).hint("rebalance", "tile")
+        return transaction.replace(name, rows.drop("tile"), _TILE_OF[name])
+
+    ways, _, edges = side_by_side(transaction.spark, *(partial(lay_out, name) for name in _TILE_OF))
+    transaction.replace("way_tiles", _way_tiles(ways))
+    last_gid = edges.selectExpr("coalesce(max(gid), 0)").first()[0]
+    transaction.marks["last_gid"] = max(transaction.marks.get("last_gid", 0), last_gid)
 
-        listed = before.select("nodes").union(after.select("nodes")).selectExpr("explode(nodes) AS id").distinct()
-        shifted = _refresh_vertices(transaction, listed)
-        bystanders = noding.vertices_near_ways(transaction.read("ways"), shifted).select("osm_id")
-        _refresh_edges(transaction, materialize(touched_keys.union(bystanders).distinct()))
 
+def _way_tiles(ways: DataFrame) -> DataFrame:
+    return ways.selectExpr(*WAY_KEY, f"{_TILE_OF['ways']} AS tile")
 
-def _refresh_vertices(transaction: Transaction, candidates: DataFrame) -> DataFrame:
-    """Recompute the candidates, and return the old and new places of those that came, went or moved."""
-    columns = ["network", "id", "geom"]
-    before = transaction.read("vertices").join(candidates, "id", "left_semi")
-    after = noding.find_vertices(transaction.read("ways"), among=candidates)
+
+def _roads(transaction: Transaction, name: str, tiles: set[str]) -> DataFrame:
+    return transaction.read(name, _TILE_OF[name], tiles).where(F.col("network") == ROUTING.name)
+
+
+def _tiles_around(lines: DataFrame) -> set[str]:
+    """The tiles of all rows that may come within the tolerance of the lines. The globe has 23,000 tiles."""
+    reach = _TILED_EXTENT + noding.TOLERANCE
+    x, y = (
+        f"sequence(array_min(geom.{axis}) - {reach}L >> {_TILE_BITS}, "
+        f"array_max(geom.{axis}) + {noding.TOLERANCE}L >> {_TILE_BITS})"
+        for axis in ("lon", "lat")
+    )
+    tiles = lines.selectExpr(f"explode({x}) AS x", f"{y} AS ys").selectExpr("x", "explode(ys) AS y").distinct()
+    return {_WIDE, *(f"{tile.x}_{tile.y}" for tile in tiles.collect())}
+
+
+def _refresh_vertices(
+    transaction: Transaction, tiles: set[str], ways: DataFrame, candidates: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """Recompute the candidates, and return the old and new states of those that came, went or changed."""
+    state = ["network", "id", "geom", "sort_array(map_entries(tags)) AS entries"]
+    before = _roads(transaction, "vertices", tiles).join(candidates, "id", "left_semi")
+    after = noding.with_node_tags(noding.find_vertices(ways, among=candidates), nodes.join(candidates, "id"))
     shifted = materialize(
-        before.selectExpr(*columns, "false AS is_current")
-        .union(after.selectExpr(*columns, "true"))
-        .groupBy(*columns)
+        before.selectExpr(*state, "false AS is_current")
+        .union(after.selectExpr(*state, "true"))
+        .groupBy("network", "id", "geom", "entries")
         .agg(F.expr("count(*) AS n_states"), F.expr("bool_or(is_current) AS is_current"))
         .where("n_states = 1")
+        .withColumn("tags", F.map_from_entries("entries"))
     )
-    transaction.upsert("vertices", road_vertex_table(shifted.where("is_current")), ["id"], delete=shifted)
+    current = road_vertex_table(shifted.where("is_current"), "tags")
+    transaction.upsert("vertices", current, ["network", "id"], delete=shifted)
     return shifted
 
 
-def _refresh_edges(transaction: Transaction, recut: DataFrame) -> None:
-    stored = transaction.read("edges")
-    last_gid = max(transaction.marks.get("last_gid", 0), stored.selectExpr("coalesce(max(gid), 0)").first()[0])
-    transaction.marks["last_gid"] = last_gid
-
-    ways = transaction.read("ways").join(recut, "osm_id", "left_semi")
-    before = stored.join(recut, "osm_id", "left_semi").selectExpr(*EDGE_KEY, "gid", f"{_EDGE_CONTENT} AS content")
-    differing = materialize(
-        noding.link_all(noding.split_ways(ways, transaction.read("vertices")))
-        .join(before, EDGE_KEY, "full")
+def _refresh_edges(transaction: Transaction, tiles: set[str], ways: DataFrame, recut: DataFrame) -> None:
+    ways = materialize(ways.join(recut, WAY_KEY, "left_semi"))
+    tiles = tiles | _tiles_around(ways)
+    stored = _roads(transaction, "edges", tiles).join(recut, WAY_KEY, "left_semi")
+    before = stored.selectExpr("network", *EDGE_KEY, "gid", f"{_EDGE_CONTENT} AS content")
+    differing, n_added = materialize_and_count(
+        noding.link_all(noding.split_ways(ways, _roads(transaction, "vertices", tiles)))
+        .join(before, ["network", *EDGE_KEY], "full")
         .where(f"NOT (content <=> {_EDGE_CONTENT})")
-        .drop("content")
+        .drop("content"),
+        where="gid IS NULL",
     )
     altered = differing.where("gid IS NOT NULL AND geom IS NOT NULL")
     added = number_rows(differing.where("gid IS NULL").drop("gid"), "gid", EDGE_KEY, within=["network"])
-    edges = standard_costs(altered.unionByName(added.withColumn("gid", F.expr(f"gid + {last_gid}"))))
-    transaction.upsert("edges", edges, ["gid"], delete=differing.where("geom IS NULL"))
+    edges = standard_costs(altered.unionByName(added.withColumn("gid", F.col("gid") + transaction.marks["last_gid"])))
+    transaction.marks["last_gid"] += n_added
+    transaction.upsert("edges", edges, ["network", "gid"], delete=differing.where("geom IS NULL"))

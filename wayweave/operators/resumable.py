@@ -48,7 +48,7 @@ def _stage_rows(
     staged = done.read("ways")
     if stage == "vertices":
         vertices = noding.find_vertices(staged)
-        return (road_vertex_table(vertices) if is_road else noding.with_node_tags(vertices, nodes)), "id"
+        return noding.with_node_tags(road_vertex_table(vertices) if is_road else vertices, nodes), "id"
     if is_road:
         return road_edge_table(staged, done.read("vertices"), corrected=profile == CORRECTED_ROUTING), "gid"
     return general_edge_table(staged, done.read("vertices")), "id"

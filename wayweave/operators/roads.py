@@ -63,7 +63,7 @@ def corrected_costs(edges: DataFrame) -> DataFrame:
     )
 
 
-def road_vertex_table(vertices: DataFrame) -> DataFrame:
+def road_vertex_table(vertices: DataFrame, *keep: str) -> DataFrame:
     """Vertices in the layout of routing tables, whose four connectivity columns start out null."""
     placeholders = (F.expr(f"string(NULL) AS {name}") for name in ("eout", "cnt", "chk", "ein"))
     return vertices.select(
@@ -74,6 +74,7 @@ def road_vertex_table(vertices: DataFrame) -> DataFrame:
         degrees("geom.lat").alias("lat"),
         *placeholders,
         "geom",
+        *keep,
     )
 
 

@@ -25,11 +25,10 @@ from wayweave.sources.tables import read_map, read_table
 def edges_in_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the road edges in spatial order and find those whose line touches each search box."""
     edges = build_network(*read_map(spark, data_dir), [ROUTING]).edges
-    stored = write_spatial(Store(spark, output), "edges", edges.withColumns(G.line_bounds()))
     low, high = G.Point("box_min_lon", "box_min_lat"), G.Point("box_max_lon", "box_max_lat")
     inside = "min_lon >= box_min_lon AND min_lat >= box_min_lat AND max_lon <= box_max_lon AND max_lat <= box_max_lat"
     return (
-        _in_search_boxes(spark, data_dir, stored)
+        _store_and_search(Store(spark, output), data_dir, "edges", edges.withColumns(G.line_bounds()))
         .where(F.expr(inside) | G.line_meets_box("geom", low, high))
         .selectExpr("box_id", *EDGE_KEY, f"{inside} AS inside")
     )
@@ -39,10 +38,8 @@ def vertices_in_boxes(spark: SparkSession, data_dir: str, output: str | None = N
     """Store the vertices of all four networks in spatial order and list those in each search box."""
     vertices = find_vertices(stage_lines(*read_map(spark, data_dir), ALL_PROFILES))
     bounds = (f"geom.{axis} AS {bound}_{axis}" for bound in ("min", "max") for axis in ("lon", "lat"))
-    stored = write_spatial(Store(spark, output), "vertices", vertices.selectExpr("network", "id", *bounds))
-    return _in_search_boxes(spark, data_dir, stored).selectExpr(
-        "box_id", "network", "id", "min_lon AS lon", "min_lat AS lat"
-    )
+    found = _store_and_search(Store(spark, output), data_dir, "vertices", vertices.selectExpr("network", "id", *bounds))
+    return found.selectExpr("box_id", "network", "id", "min_lon AS lon", "min_lat AS lat")
 
 
 def snap_places_to_paths(spark: SparkSession, data_dir: str, max_distance: int = 10_000) -> DataFrame:
@@ -101,6 +98,7 @@ def export_edge_geometry(spark: SparkSession, data_dir: str, output: str | None
     return text.join(binary.drop("tags_json"), key).selectExpr(*key, "wkt", "hex(wkb) AS wkb_hex", "tags_json")
 
 
-def _in_search_boxes(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
-    boxes = valid_boxes(read_table(spark, data_dir, "search_boxes"))
-    return overlapping_boxes(scan_around(stored, boxes), boxes)
+def _store_and_search(store: Store, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    write_spatial(store, name, rows)
+    boxes = valid_boxes(read_table(store.spark, data_dir, "search_boxes"))
+    return overlapping_boxes(scan_around(store, name, boxes), boxes)

@@ -9,16 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayweave.functions.geometry import planar_length
-from wayweave.operators.network import write_networks, write_road_network
-from wayweave.operators.profiles import (
-    ALL_PROFILES,
-    PEDESTRIAN,
-    POWER,
-    WATERWAY,
-    Profile,
-    stage_ways,
-    stage_ways_by_rules,
-)
+from wayweave.operators.network import write_profile_networks, write_road_network, write_rule_networks
+from wayweave.operators.profiles import ALL_PROFILES, PEDESTRIAN, POWER, WATERWAY, Profile
 from wayweave.operators.resumable import STAGES, build_missing_stages
 from wayweave.sources.store import Store
 from wayweave.sources.tables import read_map, read_table
@@ -52,8 +44,7 @@ def build_profile_networks(
     spark: SparkSession, data_dir: str, profiles: Sequence[Profile], output: str | None = None
 ) -> DataFrame:
     """Store the ways, vertices and edges of any general profiles, and report the edges."""
-    nodes, ways = read_map(spark, data_dir)
-    return edge_report(write_networks(Store(spark, output), stage_ways(nodes, ways, profiles), nodes).edges)
+    return edge_report(write_profile_networks(Store(spark, output), *read_map(spark, data_dir), profiles).edges)
 
 
 def build_pedestrian_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,9 +64,8 @@ def build_power_network(spark: SparkSession, data_dir: str, output: str | None =
 
 def build_custom_networks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a network for every profile in the rule table, all in one pass, and report the edges."""
-    nodes, ways = read_map(spark, data_dir)
-    staged = stage_ways_by_rules(nodes, ways, read_table(spark, data_dir, "profile_rules"))
-    return edge_report(write_networks(Store(spark, output), staged, nodes).edges)
+    rules = read_table(spark, data_dir, "profile_rules")
+    return edge_report(write_rule_networks(Store(spark, output), *read_map(spark, data_dir), rules).edges)
 
 
 def build_routing_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

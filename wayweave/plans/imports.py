@@ -10,46 +10,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayweave.functions.tags import tags_text
-from wayweave.operators.network import Network, write_networks, write_road_network
-from wayweave.operators.profiles import GENERAL_PROFILES, Profile, stage_ways
+from wayweave.operators.network import Network, write_profile_networks, write_road_network, write_rule_networks
+from wayweave.operators.profiles import GENERAL_PROFILES, Profile
 from wayweave.plans.builds import ROAD_EDGE_COLUMNS, edge_report
 from wayweave.session import side_by_side
-from wayweave.sources.extracts import Extracts, decode_files
+from wayweave.sources.extracts import Extracts, decode_files, decode_mixed_files
 from wayweave.sources.files import land_files, list_files
 from wayweave.sources.store import Store
 from wayweave.sources.tables import read_table
 
 
-def import_map(store: Store, folder: str, file_format: str) -> tuple[DataFrame, DataFrame]:
-    """Replace the store's ``map_nodes``, ``map_ways`` and ``damaged_files`` from a folder of map files."""
-    extracts = decode_files(list_files(store.spark, folder), file_format)
+def import_map(store: Store, folder: str, file_format: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace the store's ``map_nodes``, ``map_ways`` and ``damaged_files`` from a folder of map files.
+
+    Without a format, files whose name ends in ``.pbf`` are read as ``pbf`` and all others as ``xml``.
+    """
+    files = list_files(store.spark, folder)
+    extracts = decode_files(files, file_format) if file_format else decode_mixed_files(files)
     tables = {"map_nodes": extracts.nodes, "map_ways": extracts.ways, "damaged_files": extracts.damaged}
     with store.transaction() as transaction:
         nodes, ways, _ = side_by_side(store.spark, *(partial(transaction.replace, *table) for table in tables.items()))
     return nodes, ways
 
 
-def import_networks(store: Store, folder: str, file_format: str, profiles: Sequence[Profile]) -> Network:
-    """Go from a folder of ``pbf`` or ``xml`` files to stored general networks."""
-    nodes, ways = import_map(store, folder, file_format)
-    return write_networks(store, stage_ways(nodes, ways, profiles), nodes)
+def import_networks(store: Store, folder: str, file_format: str | None, profiles: Sequence[Profile]) -> Network:
+    """Go from a folder of map files to stored general networks."""
+    return write_profile_networks(store, *import_map(store, folder, file_format), profiles)
+
 
+def import_rule_networks(store: Store, folder: str, rules: DataFrame, file_format: str | None = None) -> Network:
+    """Go from a folder of map files to a stored network for each profile of a rule table."""
+    return write_rule_networks(store, *import_map(store, folder, file_format), rules)
 
-def import_road_network(store: Store, folder: str, file_format: str, corrected: bool = False) -> Network:
-    """Go from a folder of ``pbf`` or ``xml`` files to a stored road network."""
+
+def import_road_network(store: Store, folder: str, file_format: str | None, corrected: bool = False) -> Network:
+    """Go from a folder of map files to a stored road network."""
     return write_road_network(store, *import_map(store, folder, file_format), corrected=corrected)
 
 
+def import_custom_networks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the XML and PBF downloads together, store a network for every profile in the rule table, and report it."""
+    store, rules = Store(spark, output), read_table(spark, data_dir, "profile_rules")
+    return edge_report(import_rule_networks(store, land_downloads(store, data_dir, "xml", "pbf"), rules).edges)
+
+
 def import_pbf_networks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the PBF downloads, store the walking, waterway and power networks, and report their edges."""
     store = Store(spark, output)
-    return edge_report(import_networks(store, _land(store, data_dir, "pbf"), "pbf", GENERAL_PROFILES).edges)
+    return edge_report(import_networks(store, land_downloads(store, data_dir, "pbf"), "pbf", GENERAL_PROFILES).edges)
 
 
 def import_xml_routing_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the XML downloads, store the standard road network, and report its edges."""
     store = Store(spark, output)
-    return import_road_network(store, _land(store, data_dir, "xml"), "xml").edges.selectExpr(*ROAD_EDGE_COLUMNS)
+    network = import_road_network(store, land_downloads(store, data_dir, "xml"), "xml")
+    return network.edges.selectExpr(*ROAD_EDGE_COLUMNS)
 
 
 def read_pbf_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,7 +85,7 @@ def audit_extract_files(spark: SparkSession, data_dir: str, output: str | None =
     store = Store(spark, output)
 
     def audit(file_format: str) -> DataFrame:
-        extracts = decode_files(list_files(spark, _land(store, data_dir, file_format)), file_format)
+        extracts = decode_files(list_files(spark, land_downloads(store, data_dir, file_format)), file_format)
         damaged = store.namespace(file_format).replace("damaged_files", extracts.damaged)
         counts = ("n_nodes", "n_ways", "n_relations", "n_missing")
         return (
@@ -89,14 +104,16 @@ def audit_extract_files(spark: SparkSession, data_dir: str, output: str | None =
     return reduce(DataFrame.union, side_by_side(spark, partial(audit, "xml"), partial(audit, "pbf")))
 
 
-def _land(store: Store, data_dir: str, file_format: str) -> str:
+def land_downloads(store: Store, data_dir: str, *file_formats: str) -> str:
+    """Write the downloads of these formats as files to a new folder of the store, and return it."""
     folder = f"{store.location}/downloads/{uuid.uuid4().hex}"
-    land_files(read_table(store.spark, data_dir, f"{file_format}_extracts"), folder, file_format)
+    for file_format in file_formats:
+        land_files(read_table(store.spark, data_dir, f"{file_format}_extracts"), folder, file_format)
     return folder
 
 
 def _import_and_list(store: Store, data_dir: str, file_format: str) -> DataFrame:
-    nodes, ways = import_map(store, _land(store, data_dir, file_format), file_format)
+    nodes, ways = import_map(store, land_downloads(store, data_dir, file_format), file_format)
     return (
         nodes.selectExpr("'node' AS element", "*")
         .unionByName(ways.selectExpr("'way' AS element", "*"), allowMissingColumns=True)

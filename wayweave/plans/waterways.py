@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from wayweave.functions.geodesy import geodesic_length
 from wayweave.functions.geometry import planar_length
 from wayweave.operators import rivers
-from wayweave.operators.graph.cells import divide, divide_for_searches
+from wayweave.operators.graph.cells import divide
 from wayweave.operators.graph.components import with_islands
 from wayweave.operators.graph.search import reachable
 from wayweave.operators.graph.strong import with_zones
 from wayweave.operators.graph.trees import spanning_trees
-from wayweave.operators.network import NODE_ID_NAMES, build_network, write_networks
+from wayweave.operators.network import NODE_ID_NAMES, build_network, write_profile_networks
 from wayweave.operators.noding import EDGE_KEY
-from wayweave.operators.profiles import WATERWAY, stage_ways
+from wayweave.operators.profiles import WATERWAY
 from wayweave.operators.skew import with_group_totals
 from wayweave.operators.weights import as_graph
 from wayweave.scratch import materialize
@@ -25,11 +25,10 @@ from wayweave.sources.tables import read_map, read_roots
 
 def outlet_watersheds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the waterway network and, for each outlet, the tree of cheapest paths that drain to it."""
-    nodes, ways = read_map(spark, data_dir)
     store = Store(spark, output)
-    edges = write_networks(store, stage_ways(nodes, ways, [WATERWAY]), nodes).edges
+    edges = write_profile_networks(store, *read_map(spark, data_dir), [WATERWAY]).edges
     ends = edges.selectExpr("id", "source_node_id AS source", "target_node_id AS target", "geom")
-    graph = divide_for_searches(as_graph(ends, planar_length(), edge="id"))
+    graph = divide(as_graph(ends, planar_length(), edge="id"))
     trees = rivers.watershed(graph, read_roots(spark, data_dir, "outlet"))
     stored = store.replace("watersheds", trees.withColumnRenamed("edge", "id").join(edges, "id"))
     return stored.select("root", "source_node_id", "target_node_id", "osm_id", "piece", "agg_cost")
@@ -37,7 +36,7 @@ def outlet_watersheds(spark: SparkSession, data_dir: str, output: str | None = N
 
 def full_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every waterway edge that drains to each outlet, all arms of braided rivers included."""
-    graph = divide_for_searches(_waterway_graph(spark, data_dir, planar_length()))
+    graph = divide(_waterway_graph(spark, data_dir, planar_length()))
     edges = rivers.catchment(graph, read_roots(spark, data_dir, "outlet"))
     return edges.selectExpr("root", *EDGE_KEY, "cost AS length").withColumnsRenamed(NODE_ID_NAMES)
 
@@ -50,7 +49,7 @@ def waterway_spanning_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downstream_mouths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mouths that the water at each vertex can reach, and how many metres it travels to each."""
-    graph = divide_for_searches(_waterway_graph(spark, data_dir, geodesic_length()))
+    graph = divide(_waterway_graph(spark, data_dir, geodesic_length()))
     mouths = rivers.springs_and_mouths(graph.edges).where("is_mouth").selectExpr("id AS root")
     return reachable(graph.backwards(), mouths).selectExpr("node AS id", "root AS mouth", "agg_cost AS distance_m")
 

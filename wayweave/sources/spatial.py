@@ -1,47 +1,59 @@
 """Tables that can be searched by area.
 
-Rows are sorted along a space-filling curve and carry their bounding rectangle in plain columns.
-Each Parquet row group then covers a small area, and its statistics let a scan skip the others.
+Rows are sorted along a space-filling curve and carry their bounding rectangle in plain columns. Equally
+long runs of them form *tiles*, each in a folder of its own, and a small second table tells which
+ground each tile covers. A lookup opens only the tiles that it touches.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.functions.geometry import z_order
-from wayweave.scratch import materialize_and_count
+from wayweave.operators.boxes import BOUNDS, overlapping_boxes
+from wayweave.scratch import materialize_and_count, release
 from wayweave.session import task_count
 from wayweave.sources.store import Store
 
-_FILE_ROWS = 1_000_000
-# Boxes are summed up by squares of 2 ** 29 coordinate units, of which there are 64.
-_REGION_BITS = 29
+_TILE_ROWS = 1_000_000
+# The curve jumps, so a tile's ground is recorded separately for squares of 2 ** 20 coordinate units.
+_SQUARE_BITS = 20
 
 
 def write_spatial(store: Store, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a table with rows that have ``min_lon, min_lat, max_lon, max_lat``, in spatial order."""
+    """Replace a table with rows of ``min_lon, min_lat, max_lon, max_lat``, adding ``place`` and ``tile``."""
     # Range partitioning reads its input twice.
     placed, n_rows = materialize_and_count(rows.withColumn("place", z_order("min_lon", "min_lat")))
-    n_files = task_count(store.spark, n_rows, _FILE_ROWS)
-    ordered = placed.repartitionByRange(n_files, "place", "min_lon", "min_lat").sortWithinPartitions("place")
-    return store.replace(name, ordered.drop("place"))
+    # The square root lets neither the number of tiles nor their size grow as fast as the table.
+    n_tiles = max(task_count(store.spark, n_rows, _TILE_ROWS), math.isqrt(n_rows) // 3)
+    tiled = placed.repartitionByRange(n_tiles, "place", *BOUNDS).withColumn("tile", F.spark_partition_id())
+    with store.transaction() as transaction:
+        stored = transaction.replace(name, tiled, "tile", order=["place"])
+        squares = stored.groupBy("tile", *(F.shiftright(axis, _SQUARE_BITS) for axis in BOUNDS[:2]))
+        ground = squares.agg(*(F.expr(f"{bound[:3]}({bound}) AS {bound}") for bound in BOUNDS))
+        transaction.replace(f"{name}_tiles", ground.select("tile", *BOUNDS))
+    release(placed)
+    return stored
+
+
+def scan_around(store: Store, name: str, boxes: DataFrame) -> DataFrame:
+    """The rows of all tiles that touch any of a table of valid boxes. Other tiles are not even listed."""
+    snapshot = store.snapshot()
+    touched = overlapping_boxes(snapshot.read(f"{name}_tiles"), boxes.select(*BOUNDS)).select("tile").distinct()
+    return snapshot.read(name, "tile", {str(tile) for (tile,) in touched.collect()})
 
 
 def scan_bbox(table: DataFrame, boxes: Iterable[Sequence[int]]) -> DataFrame:
-    """The rows whose rectangle touches any of a few ``(min_lon, min_lat, max_lon, max_lat)`` boxes."""
+    """The rows whose rectangle touches any of a few ``(min_lon, min_lat, max_lon, max_lat)`` boxes.
+
+    The test reaches the scan, where the statistics of row groups rule most of them out.
+    """
     tests = [
         f"(max_lon >= {west} AND max_lat >= {south} AND min_lon <= {east} AND min_lat <= {north})"
         for west, south, east, north in boxes
     ]
     return table.where(" OR ".join(tests) or "false")
-
-
-def scan_around(table: DataFrame, boxes: DataFrame) -> DataFrame:
-    """:func:`scan_bbox` for the few regions that enclose a table of valid boxes."""
-    regions = boxes.groupBy(*(F.shiftright(axis, _REGION_BITS) for axis in ("min_lon", "min_lat"))).agg(
-        F.expr("array(min(min_lon), min(min_lat), max(max_lon), max(max_lat)) AS bounds")
-    )
-    return scan_bbox(table, [region.bounds for region in regions.collect()])

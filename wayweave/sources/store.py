@@ -11,9 +11,10 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,17 @@ class Snapshot:
         self.tables: dict[str, dict[str, Any]] = state["tables"]
         self.marks: dict[str, Any] = state["marks"]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, namespace: str | None = None, only: Collection[str] = ()) -> DataFrame:
+        """A table. If it is split by ``namespace``, just the subfolders of ``only`` these values are opened."""
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
+        folders = _subfolders(table, table["rows"], only if namespace and namespace == table.get("split_by") else None)
         if not table["removed"]:
-            return self._scan(table["rows"], schema)
+            return self._scan(folders, schema)
         key = table["key"]
-        rows = self._scan(table["rows"], StructType([*schema]).add(_PATCH, "integer"))
-        removed = self._scan(table["removed"], StructType([schema[k] for k in key]).add(_PATCH, "integer"))
+        rows = self._scan(folders, StructType([*schema]).add(_PATCH, "integer"))
+        key_schema = StructType([schema[k] for k in key]).add(_PATCH, "integer")
+        removed = self._scan(_subfolders(table, table["removed"]), key_schema)
         same_key = " AND ".join(f"kept.{k} <=> gone.{k}" for k in key)
         superseded = F.expr(f"{same_key} AND coalesce(kept.{_PATCH}, 0) < gone.{_PATCH}")
         return rows.alias("kept").join(removed.alias("gone"), superseded, "left_anti").drop(_PATCH)
@@ -55,60 +59,86 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Writes that become visible together. Each returns the rows it wrote, read back."""
+    """Writes that become visible together. Each returns the rows it wrote, read back.
 
-    def replace(self, name: str, rows: DataFrame, namespace: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, in one subfolder per value of the column ``namespace``."""
+    A table may be split by a ``namespace``: SQL for a value of each row that names its subfolder.
+    """
+
+    def replace(self, name: str, rows: DataFrame, namespace: str | None = None, order: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table. The files of a split table are sorted by ``order``."""
         self.tables.pop(name, None)
-        table = self._table(name, rows)
-        if namespace:
-            return self._add(name, table, rows.withColumn(_NAMESPACE, rows[namespace]), _NAMESPACE)
-        return self._add(name, table, rows)
+        return self._add(name, self._table(name, rows, namespace), rows, order)
+
+    def replace_namespaces(self, name: str, rows: DataFrame, namespace: str, values: Collection[str]) -> DataFrame:
+        """Make ``rows`` all that the table holds for these values. The rest stays, and may have other columns."""
+        if name not in self.tables:
+            return self.replace(name, rows, namespace)
+        if self.tables[name].get("split_by") != namespace or self.tables[name]["patches"]:
+            self.replace(name, self.read(name), namespace)
+        table = self.tables[name]
+        for subfolders in table["subfolders"].values():
+            for value in values:
+                subfolders.pop(value, None)
+        if not any(table["subfolders"].values()):
+            return self.replace(name, rows, namespace)
+        fields = [*table["schema"]["fields"], *rows.schema.jsonValue()["fields"]]
+        table["schema"]["fields"] = [*{field["name"]: field for field in fields}.values()]
+        return self._add(name, table, rows).select(*rows.columns)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if needed."""
         return self._add(name, self._table(name, rows), rows)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> DataFrame:
+        """Drop the stored rows whose key is in ``rows`` or ``delete``, and add ``rows``."""
+        written = self.exchange(name, rows, key, delete)
+        if self.tables[name]["patches"]:
+            self.tables[name]["removed"].append(self.tables[name]["rows"][-1])
+        return written
+
+    def exchange(
+        self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None, namespace: str | None = None
     ) -> DataFrame:
-        """Drop the stored rows whose key is in ``rows`` or ``delete``, and add ``rows``.
+        """Drop the stored rows whose key is in ``delete``, and add ``rows``. A new table is split by ``namespace``.
 
         Only the new rows and the dropped keys are written. Now and then they are folded in.
         """
         is_new = name not in self.tables
         if not is_new and self.tables[name]["patches"] >= _MAX_PATCHES:
             self.compact(name)
-        table = self._table(name, rows)
+        table = self._table(name, rows, namespace)
         if table.setdefault("key", list(key)) != list(key):
             raise ValueError(f"{name} is keyed by {table['key']}, not {list(key)}")
-        if is_new:
-            return self._add(name, table, rows)
-        table["patches"] += 1
-        written = self._add(name, table, rows)
-        table["removed"].append(table["rows"][-1])
-        if delete is not None:
-            keys = delete.selectExpr(*key, f"{table['patches']} AS {_PATCH}")
-            table["removed"].append(self._write(name, keys))
-        return written
+        table["patches"] += not is_new
+        if delete is not None and not is_new:
+            table["removed"].append(self._write(name, delete.selectExpr(*key, f"{table['patches']} AS {_PATCH}")))
+        return self._add(name, table, rows)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many upserts have made slow to read."""
-        self.replace(name, self.read(name))
+        self.replace(name, self.read(name), self.tables[name].get("split_by"))
 
     def clear(self, name: str) -> None:
         """Forget the table, if there is one."""
         self.tables.pop(name, None)
 
-    def _table(self, name: str, rows: DataFrame) -> dict[str, Any]:
+    def _table(self, name: str, rows: DataFrame, namespace: str | None = None) -> dict[str, Any]:
         empty = {"schema": rows.schema.jsonValue(), "rows": [], "removed": [], "patches": 0}
-        return self.tables.setdefault(name, empty)
+        return self.tables.setdefault(name, empty | {"split_by": namespace, "subfolders": {}})
 
-    def _add(self, name: str, table: dict[str, Any], rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    def _add(self, name: str, table: dict[str, Any], rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         if table["patches"]:
             rows = rows.withColumn(_PATCH, F.lit(table["patches"]))
-        table["rows"].append(self._write(name, rows, split_by))
-        return self._scan(table["rows"][-1:], StructType.fromJson(table["schema"]))
+        if table.get("split_by"):
+            # Encoded, no value can be mistaken for a pattern of paths. The dash keeps it from being empty.
+            rows = rows.withColumn(_NAMESPACE, F.expr(f"concat_ws('', url_encode(string({table['split_by']})), '-')"))
+            folder = self._write(name, rows.sortWithinPartitions(_NAMESPACE, *order), _NAMESPACE)
+            written = Folder(self.spark, f"{self.location}/{folder}").subfolders()
+            table["subfolders"][folder] = {unquote_plus(unquote(sub.partition("=")[2][:-1])): sub for sub in written}
+        else:
+            folder = self._write(name, rows)
+        table["rows"].append(folder)
+        return self._scan([folder], StructType.fromJson(table["schema"]))
 
     def _write(self, name: str, rows: DataFrame, split_by: str | None = None) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
@@ -164,5 +194,13 @@ class Store:
         return copy.deepcopy(self._state)
 
 
+def _subfolders(table: dict[str, Any], folders: Sequence[str], only: Collection[str] | None = None) -> list[str]:
+    """The parts of a table's folders that are still current; of a split one, those of ``only`` some values."""
+    if not table.get("split_by"):
+        return list(folders)
+    parts = ((folder, *part) for folder in folders for part in table["subfolders"].get(folder, {"": ""}).items())
+    return [f"{folder}/{subfolder}" for folder, value, subfolder in parts if only is None or value in only]
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -40,9 +40,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail if the files disagree with the declaration; a missing column would read as nulls."""
-    stored = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
+def check_schema(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as it is stored, if its files agree with the declaration; a missing column would read as nulls."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = dict(table.dtypes)
     wrong = [
         f"{field.name} is {stored.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
         for field in StructType.fromDDL(SCHEMAS[name])
@@ -50,6 +51,7 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     ]
     if wrong:
         raise SchemaMismatch(f"{name}: {'; '.join(wrong)}")
+    return table
 
 
 def read_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from wayweave.functions.tags import is_routable
 from wayweave.operators.changes import CHANGE_RANK, WAYS
 from wayweave.operators.roads import road_attributes
 from wayweave.operators.versions import newest, upsert_newer
+from wayweave.scratch import materialize_and_measure
 from wayweave.session import side_by_side
 from wayweave.sources.store import Store, Transaction
 from wayweave.streaming.sink import replay_feed
@@ -57,7 +58,7 @@ def update_edit_activity(transaction: Transaction, node_changes: DataFrame) -> N
     """Record a batch of node edits, recount the hours that it affects and set aside edits without a time.
 
     An edit that was sent twice counts as it was first sent. If that copy arrives second, the hour
-    of the other copy is recounted as well.
+    of the other copy is recounted as well. Edits are stored by day, and only those days are recounted from.
     """
     edited = "unix_micros(edited_at)"
     offers = node_changes.selectExpr(
@@ -68,12 +69,19 @@ def update_edit_activity(transaction: Transaction, node_changes: DataFrame) -> N
         f"int(floor(lat / {UNITS_PER_DEGREE})) AS tile_y",
         f"unix_micros(received_at) - {edited} > {_HOUR_MICROS} AS is_late",
     )
-    before = transaction.read("edits") if "edits" in transaction.tables else offers.limit(0)
-    accepted = upsert_newer(transaction, "edits", newest(offers, _EDIT_KEY, _FIRST_SENT), _EDIT_KEY, _FIRST_SENT)
-    replaced = before.join(accepted, _EDIT_KEY, "left_semi")
+    stored = transaction.read("edits") if "edits" in transaction.tables else offers.limit(0)
+    rivals = stored.join(offers, _EDIT_KEY, "left_semi").selectExpr(*_EDIT_KEY, "(change_id, window_start) AS rival")
+    contests = newest(offers, _EDIT_KEY, _FIRST_SENT).join(rivals, _EDIT_KEY, "left")
+    accepted, days = materialize_and_measure(
+        contests.where("rival IS NULL OR change_id < rival.change_id"),
+        f"concat(collect_set({_day('window_start')}), collect_set({_day('rival.window_start')}))",
+    )
+    replaced = accepted.where("rival IS NOT NULL").select(*_EDIT_KEY, "rival.window_start")
+    accepted = accepted.drop("rival")
+    transaction.exchange("edits", accepted, _EDIT_KEY, delete=replaced, namespace=_day("window_start"))
     hours = accepted.select("window_start").union(replaced.select("window_start")).distinct()
     counts = (
-        transaction.read("edits")
+        transaction.read("edits", _day("window_start"), set(days))
         .join(hours, "window_start", "left_semi")
         .groupBy("window_start", "tile_x", "tile_y")
         .agg(*map(F.expr, ("count(*) AS n_edits", "count(DISTINCT id) AS n_nodes", "count_if(is_late) AS n_late")))
@@ -83,3 +91,7 @@ def update_edit_activity(transaction: Transaction, node_changes: DataFrame) -> N
         lambda: transaction.upsert("edit_activity", counts, ["window_start"], delete=replaced),
         lambda: transaction.upsert("untimed_edits", accepted.where("window_start IS NULL"), _EDIT_KEY, delete=replaced),
     )
+
+
+def _day(instant: str) -> str:
+    return f"string(unix_micros({instant}) div {24 * _HOUR_MICROS})"

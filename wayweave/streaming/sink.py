@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wayweave.operators.changes import in_order_of_arrival
+from wayweave.scratch import scratch_scope
 from wayweave.sources.store import Store, Transaction
 from wayweave.sources.tables import SCHEMAS, read_table
 
@@ -31,11 +32,14 @@ def run_available(stream: DataFrame, store: Store, handle: BatchHandler) -> None
 
 
 def exactly_once(store: Store, handle: BatchHandler) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that commits a batch's number with its writes and skips repeats."""
+    """A ``foreachBatch`` function that commits a batch's number with its writes and skips repeats.
+
+    The intermediate tables of a batch are released when it ends.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.snapshot().marks.get(_LAST_BATCH, -1):
-            with store.transaction() as transaction:
+            with scratch_scope(), store.transaction() as transaction:
                 handle(transaction, batch)
                 transaction.marks[_LAST_BATCH] = batch_id
 
