@@ -1,118 +1,168 @@
 """Dividing a network into balanced regions with few edges between them.
 
-Spark orders the vertices along a space-filling curve, cuts that into a fixed number of equal
-blocks and counts the edges between blocks. Only this summary, whose size does not depend on the
-network's, is collected to group the blocks into regions.
+Regions are halved level by level. For each of a few directions Spark ranks a region's vertices
+exactly and adds up how many edges a straight border behind each of them would cut. Only the best
+border of each region, one row, is collected. Afterwards single vertices move to the neighbouring
+region that holds more of their edges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import math
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wayweave.functions.geometry import z_order
 from wayweave.operators.numbering import running_totals
-from wayweave.scratch import materialize
-from wayweave.session import CELL_EDGES, side_by_side, task_count
+from wayweave.scratch import materialize, materialize_and_count, release, scratch_scope
+from wayweave.session import side_by_side
+
+_log = logging.getLogger(__name__)
 
-_N_BLOCKS = 2048
 # Percent by which a region may exceed an equal share of the vertices.
 _SLACK_PERCENT = 10
-# Directions in which a straight border is tried.
-_DIRECTIONS = np.linspace(0, np.pi, 12, endpoint=False)
+# Directions, as steps east and north, across which a straight border is tried.
+_DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
+_MOVE_ROUNDS = 2
 
 
 def assign_regions(vertices: DataFrame, edges: DataFrame, n_regions: int) -> DataFrame:
-    """``id, region_id`` for stored vertices and edges. It never cuts more edges than north-south strips do."""
-    spark = vertices.sparkSession
-    n_vertices = vertices.count()
-    if not n_vertices:
-        return vertices.selectExpr("id", "0 AS region_id")
-    points = vertices.selectExpr("network", "id", "geom.lon", "geom.lat").withColumn("place", z_order("lon", "lat"))
-    in_blocks, in_strips = side_by_side(
-        spark,
-        lambda: _equal_runs(points, ["place", "lon", "id"], n_vertices, _N_BLOCKS, "block"),
-        lambda: _equal_runs(points, ["lon", "id"], n_vertices, n_regions, "strip"),
-    )
-    points = materialize(in_blocks.join(in_strips.select("id", "strip"), "id"))
+    """``id, region_id`` for stored vertices and edges.
+
+    Halving is greedy, so north-south strips are counted as a second starting point, and the one that
+    cuts fewer edges is refined. Both counts are logged. The result never cuts more than the strips.
+    """
+    points = vertices.selectExpr("id", "(id, bigint(geom.lon) AS lon, bigint(geom.lat) AS lat) AS point")
     for end in ("source", "target"):
-        edges = edges.join(points.selectExpr(f"id AS {end}", f"block AS {end}_block", f"strip AS {end}_strip"), end)
-    between_blocks = edges.groupBy("source_block", "target_block").agg(
-        F.expr("count(*) AS n_edges"), F.expr("count_if(source_strip != target_strip) AS n_cut_by_strips")
+        edges = edges.join(points.toDF(end, f"{end}_point"), end)
+    both_ways = edges.where("source != target").selectExpr(
+        "stack(2, source_point, target_point, target_point, source_point) AS (here, there)"
     )
-    per_block = points.groupBy("block").agg(*map(F.expr, ("count(*) AS size", "avg(lon) AS lon", "avg(lat) AS lat")))
-    links, blocks = side_by_side(spark, between_blocks.toArrow, per_block.toArrow)
-
+    links, n_vertices = materialize_and_count(both_ways.union(points.select("point", "point")), "here.id = there.id")
     capacity = -(-n_vertices * (100 + _SLACK_PERCENT) // (100 * n_regions))
-    grouping = _BlockGrouping(blocks.sort_by("block"), links, n_regions, capacity)
-    if grouping.n_cut() > links["n_cut_by_strips"].to_numpy().sum():
-        return points.selectExpr("id", "strip AS region_id")
-    regions = pa.table({"block": grouping.blocks, "region_id": grouping.region.astype(np.int32)})
-    return points.join(F.broadcast(spark.createDataFrame(regions)), "block").select("id", "region_id")
-
-
-def _equal_runs(rows: DataFrame, order: Sequence[str], n_rows: int, n_runs: int, name: str) -> DataFrame:
-    """Add the column ``name``: which of ``n_runs`` equally long runs of the sorted rows each is in."""
-    spark = rows.sparkSession
-    ranges = rows.repartitionByRange(task_count(spark, n_rows, CELL_EDGES.read(spark)), *order)
-    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    return running_totals(ranges, {"_rank": "1L"}, "_range", order, within=["network"]).selectExpr(
-        *rows.columns, f"int((_rank - 1) * {n_runs} div {n_rows}) AS {name}"
-    )
+    neighbours = links.where("here.id != there.id").selectExpr("here.id", "there.id AS neighbour")
 
+    def counted(regions: DataFrame) -> tuple[int, DataFrame]:
+        regions = materialize(regions)
+        return _with_regions(neighbours, regions).where("region_id < other").count(), regions
 
-class _BlockGrouping:
-    """Regions of blocks: halve along the cheapest straight border, then move single blocks while that helps."""
-
-    def __init__(self, blocks: pa.Table, links: pa.Table, n_regions: int, capacity: int):
-        self.blocks, self.size, self.lon, self.lat = (column.to_numpy() for column in blocks.columns)
-        self.capacity = capacity
-        ends = tuple(np.searchsorted(self.blocks, links[f"{end}_block"].to_numpy()) for end in ("source", "target"))
-        self.links = np.zeros((len(self.blocks),) * 2, dtype=np.int64)
-        self.links[ends] = links["n_edges"].to_numpy()
-        self.links += self.links.T.copy()
-        np.fill_diagonal(self.links, 0)
-        self.region = np.zeros(len(self.blocks), dtype=np.int64)
-        self._divide(np.arange(len(self.blocks)), range(n_regions))
-        self._refine(n_regions)
-
-    def n_cut(self) -> int:
-        return self.links[self.region[:, None] != self.region].sum() // 2
-
-    def _divide(self, members: np.ndarray, regions: range) -> None:
-        if len(regions) == 1 or not len(members):
-            self.region[members] = regions[0]
-            return
-        halves = regions[: len(regions) // 2], regions[len(regions) // 2 :]
-        # Each border that is yet to be drawn may waste up to a block of room.
-        room = [len(half) * self.capacity - (len(half) - 1) * (self.size.max() - 1) for half in halves]
-        a, b = np.nonzero(self.links[np.ix_(members, members)])
-        weight = self.links[members[a], members[b]]
-        options = []
-        for angle in _DIRECTIONS:
-            order = np.argsort(self.lon[members] * np.cos(angle) + self.lat[members] * np.sin(angle), kind="stable")
-            place = np.argsort(order)
-            cut = np.cumsum(np.bincount(place[a] + 1, weight * np.sign(place[b] - place[a]), len(members) + 1))
-            before = np.append(0, np.cumsum(self.size[members[order]]))
-            fitting = np.flatnonzero((before <= room[0]) & (before[-1] - before <= room[1]))
-            border = fitting[np.argmin(cut[fitting])]
-            options.append((cut[border], np.split(members[order], [border])))
-        for side, half in zip(min(options, key=lambda option: option[0])[1], halves):
-            self._divide(side, half)
-
-    def _refine(self, n_regions: int) -> None:
-        load = np.bincount(self.region, self.size, n_regions)
-        improved = True
-        while improved:
-            improved = False
-            for block, home in enumerate(self.region):
-                pull = np.bincount(self.region, self.links[block], n_regions)
-                gain = np.where(load + self.size[block] <= self.capacity, pull - pull[home], 0)
-                if gain.max() > 0:
-                    self.region[block], improved = gain.argmax(), True
-                    load[home] -= self.size[block]
-                    load[gain.argmax()] += self.size[block]
+    starts = side_by_side(
+        vertices.sparkSession,
+        lambda: counted(_halves(links, n_vertices, n_regions, capacity)),
+        lambda: counted(_strips(points, n_vertices, n_regions)),
+    )
+    _log.info("halving cuts %d edges and strips cut %d", *(n_cut for n_cut, _ in starts))
+    return _move_border_vertices(min(starts, key=lambda start: start[0])[1], neighbours, capacity)
+
+
+def _halves(links: DataFrame, n_vertices: int, n_regions: int, capacity: int) -> DataFrame:
+    """An area that is yet to be divided is named by the range of the region numbers it will get."""
+    borders: dict[range, Row] = {}
+
+    def sides(area: range) -> tuple[range, range]:
+        return area[: len(area) // 2], area[len(area) // 2 :]
+
+    def region_of(point: str, area: range = range(n_regions)) -> str:
+        if not (border := borders.get(area)):
+            return str(area[0])
+        place = f"named_struct('along', {border.along}L, 'across', {border.across}L, 'id', {border.id}L)"
+        is_before = f"{_place(point, border.east, border.north)} <= {place}"
+        return f"IF({is_before}, {', '.join(region_of(point, side) for side in sides(area))})"
+
+    sizes = {range(n_regions): n_vertices}
+    while sizes := {area: size for area, size in sizes.items() if size and len(area) > 1}:
+        inner = links.selectExpr("*", f"{region_of('here')} AS region_id").where(f"region_id = {region_of('there')}")
+        best = _best_borders(inner, {area[0]: _sizes_before(size, len(area), capacity) for area, size in sizes.items()})
+        borders |= {area: best[area[0]] for area in sizes}
+        sizes = {
+            side: n_inside
+            for area, size in sizes.items()
+            for side, n_inside in zip(sides(area), (borders[area].rank, size - borders[area].rank))
+        }
+    return links.where("here.id = there.id").selectExpr("here.id", f"{region_of('here')} AS region_id")
+
+
+def _sizes_before(size: int, n_regions: int, capacity: int) -> tuple[int, float, int]:
+    """The least, even and greatest number of vertices before a border. Later levels keep their part of the slack."""
+    n_before, n_levels = n_regions // 2, math.ceil(math.log2(n_regions))
+    even = size * n_before / n_regions
+    least, greatest = size - (n_regions - n_before) * capacity, n_before * capacity
+    low, high = (even + (bound - even) / n_levels for bound in (least, greatest))
+    return max(math.floor(low), least), even, min(math.ceil(high), greatest)
+
+
+def _best_borders(links: DataFrame, allowed: Mapping[int, tuple[int, float, int]]) -> dict[int, Row]:
+    """For each region, the direction of its cheapest border and the ``rank`` and place of the last vertex before it."""
+    directions = ", ".join(f"({east} AS east, {north} AS north)" for east, north in _DIRECTIONS)
+    here, there = (_place(point, "east", "north") for point in ("here", "there"))
+    line, order = ["region_id", "east", "north"], ["along", "across", "id"]
+    changes = (
+        links.selectExpr("*", f"inline(array({directions}))")
+        .selectExpr(*line, f"{here} AS place", f"int({there} > {here}) - int({there} < {here}) AS change")
+        .groupBy(*line, *(F.col("place")[name].alias(name) for name in order))
+        .agg(F.sum("change").alias("change"))
+    )
+    imbalance = " ".join(
+        f"WHEN region_id = {region} AND rank BETWEEN {low} AND {high} THEN abs(rank - {even}D)"
+        for region, (low, even, high) in allowed.items()
+    )
+    with scratch_scope():
+        best = (
+            _totals_in_order(changes, {"rank": "1L", "n_cut": "change"}, line, order)
+            .selectExpr("*", f"CASE {imbalance} END AS imbalance")
+            .where("imbalance IS NOT NULL")
+            .groupBy("region_id")
+            .agg(F.min(F.struct("n_cut", "imbalance", "east", "north", "rank", *order)))
+        )
+        return dict(best.collect())
+
+
+def _place(point: str, east: int | str, north: int | str) -> str:
+    along, across = (f"({x}) * {point}.lon + ({y}) * {point}.lat" for x, y in ((east, north), (f"-({north})", east)))
+    return f"named_struct('along', {along}, 'across', {across}, 'id', {point}.id)"
+
+
+def _strips(points: DataFrame, n_vertices: int, n_regions: int) -> DataFrame:
+    ranked = _totals_in_order(points.select("point.*"), {"rank": "1L"}, [], ["lon", "id"])
+    return ranked.selectExpr("id", f"int((rank - 1) * {n_regions} div {n_vertices}) AS region_id")
+
+
+def _totals_in_order(
+    rows: DataFrame, totals: Mapping[str, str], within: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    ranges = materialize(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    return running_totals(ranges, totals, "_range", order, within)
+
+
+def _with_regions(neighbours: DataFrame, regions: DataFrame) -> DataFrame:
+    return neighbours.join(regions.toDF("neighbour", "other"), "neighbour").join(regions, "id")
+
+
+def _move_border_vertices(regions: DataFrame, neighbours: DataFrame, capacity: int) -> DataFrame:
+    """Two neighbours never move in the same round, so each move gains what it expects."""
+    for _ in range(_MOVE_ROUNDS):
+        wishes, n_wishes = materialize_and_count(
+            _with_regions(neighbours, regions)
+            .groupBy("id", "region_id", "other")
+            .count()
+            .groupBy("id")
+            .agg(F.expr("max((count, other)) AS best"), F.expr("sum(IF(other = region_id, count, 0)) AS n_own"))
+            .selectExpr("id", "best.other AS goal", "(best.count - n_own AS gain, id) AS claim")
+            .where("claim.gain > 0")
+        )
+        if not n_wishes:
+            break
+        rivals = neighbours.join(wishes, "id").join(wishes.toDF("neighbour", "rival_goal", "rival"), "neighbour")
+        room = regions.groupBy(F.col("region_id").alias("goal")).agg(F.expr(f"{capacity} - count(*) AS room"))
+        moves = (
+            wishes.join(rivals.where("rival > claim"), "id", "left_anti")
+            .selectExpr("*", "row_number() OVER (PARTITION BY goal ORDER BY claim DESC) AS turn")
+            .join(F.broadcast(room), "goal")
+            .where("turn <= room")
+        )
+        moved = regions.join(moves, "id", "left").selectExpr("id", "coalesce(goal, region_id) AS region_id")
+        superseded, regions = regions, materialize(moved)
+        release(superseded, wishes)
+    return regions
