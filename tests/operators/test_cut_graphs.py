@@ -97,7 +97,6 @@ def test_nearest_root(streets):
 
 
 def test_paths_between_all_pairs(streets, monkeypatch):
-    monkeypatch.setattr(routes, "_HORIZON_ARCS", (1,))
     monkeypatch.setattr(routes, "_SEARCH_GOALS", 5)
     pairs = [(a, b) for a in [*streets.model, None, 9999] for b in streets.model]
     requests = streets.spark.createDataFrame(pairs, "from_node bigint, to_node bigint")

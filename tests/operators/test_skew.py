@@ -1,6 +1,10 @@
+from collections import Counter
+
 import pytest
 
 from tests.helpers import assert_rows, rows_of
+from wayweave.operators import naive_bayes
+from wayweave.operators.graph import routes, search
 from wayweave.operators.skew import salted_join, with_group_totals
 from wayweave.session import HOT_KEY_ROWS
 
@@ -22,3 +26,26 @@ def test_a_hot_group_is_totalled_whole_but_spread_over_tasks(rows):
     totalled = with_group_totals(rows, "key", "id", "count(*) AS size")
     hot = [row for row in rows_of(totalled.selectExpr("*", "spark_partition_id() AS task")) if row.key == 0]
     assert [row.size for row in hot] == [600] * 600 and len({row.task for row in hot}) > 3
+
+
+def assert_spread(result, n_rows, by="spark_partition_id()"):
+    shares = Counter(share for (share,) in rows_of(result.selectExpr(f"{by} AS share")))
+    assert shares.total() == n_rows and max(shares.values()) < n_rows / 2
+
+
+def test_the_labels_of_a_single_search_are_spread(rows):
+    labels = rows.selectExpr("id div 1000 AS search", "id AS node")
+    assert_spread(search.still_moving(labels, labels.where("node < 5")), 900)
+
+
+def test_the_destinations_of_a_hot_origin_are_spread(rows, monkeypatch):
+    monkeypatch.setattr(routes, "_SEARCH_GOALS", 100)
+    searches = routes.as_searches(rows.selectExpr("id div 1000 AS from_node", "id AS to_node"))
+    assert_spread(searches, 900)
+    assert_spread(searches, 900, by="search")
+
+
+def test_a_feature_that_all_examples_have_is_spread(rows):
+    examples = rows.selectExpr("id", "int(id div 1000) AS model", "array('paved') AS features")
+    models = rows.where("id < 2").selectExpr("int(id) AS model", "repeat('paved', 1 + int(id)) feature", "id weights")
+    assert_spread(naive_bayes.evidence(examples, models), 900)

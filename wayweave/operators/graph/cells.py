@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +13,7 @@ from wayweave.operators.graph.tasks import Kernel, per_group
 from wayweave.scratch import materialize, materialize_and_count
 from wayweave.session import CELL_EDGES, task_count
 
-# Up to this size, copying a graph costs less than finding its islands.
-_SMALL_GRAPH_EDGES = 100_000
-_NO_PORTALS = ("false AS source_portal", "false AS target_portal")
+GRAPH_COLUMNS = ("edge", "source", "target", "cost", "reverse_cost", "place")
 
 
 @dataclass(frozen=True)
@@ -30,12 +27,12 @@ class CellGraph:
     n_edges: int
     n_cells: int
     is_cut: bool
+    stored_members: DataFrame | None = None
 
-    @cached_property
+    @property
     def members(self) -> DataFrame:
         """``node, cell`` for each vertex and each cell that holds one of its edges."""
-        members = self.edges.selectExpr("explode(array(source, target)) AS node", "cell").distinct()
-        return materialize(members) if self.is_cut else members
+        return self.stored_members or self.edges.selectExpr("explode(array(source, target)) AS node", "cell").distinct()
 
     @property
     def islands(self) -> DataFrame:
@@ -43,8 +40,8 @@ class CellGraph:
         return self.edges.selectExpr("explode(array(source, target)) AS node", "island").distinct()
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every ``cell`` that may hold its ``node``."""
-        return rows.selectExpr("*", "0 AS cell") if self.n_cells == 1 else rows.join(self.members, "node")
+        """Repeat each row for every ``cell`` that holds its ``node``."""
+        return rows.join(self.members, "node")
 
     def with_costs(self, cost: str, reverse_cost: str = "NULL") -> CellGraph:
         """The same cells with other costs, given as SQL over the edge columns."""
@@ -75,25 +72,13 @@ def divide(edges: DataFrame) -> CellGraph:
     Islands that fit a cell stay whole and share cells with others. Larger ones are cut into
     compact tiles along ``place``.
     """
-    return divide_counted(*materialize_and_count(edges), CELL_EDGES.read(edges.sparkSession))
-
-
-def divide_for_searches(edges: DataFrame) -> CellGraph:
-    """Like :func:`divide`, for work that is spread by search; it need not add ``island``.
-
-    A graph that is counted and found small is simply sent along with each share of the searches,
-    like the small side of a broadcast join.
-    """
-    edges, n_edges = materialize_and_count(edges)
-    cell_edges = CELL_EDGES.read(edges.sparkSession)
-    if n_edges > min(cell_edges, _SMALL_GRAPH_EDGES):
-        return divide_counted(edges, n_edges, cell_edges)
-    return CellGraph(edges.selectExpr("*", "0 AS cell", *_NO_PORTALS), n_edges, n_cells=1, is_cut=False)
+    return divide_counted(*materialize_and_count(edges))
 
 
-def divide_counted(edges: DataFrame, n_edges: int, cell_edges: int) -> CellGraph:
-    """:func:`divide` for edges that are already stored and counted, with a chosen size of cell."""
+def divide_counted(edges: DataFrame, n_edges: int) -> CellGraph:
+    """:func:`divide` for edges that are already stored and counted."""
     spark = edges.sparkSession
+    cell_edges = CELL_EDGES.read(spark)
     n_tiles = task_count(spark, n_edges, cell_edges)
     # Shared cells are filled to a quarter on average, which leaves room for uneven hashing.
     n_shared = task_count(spark, 4 * n_edges, cell_edges)
@@ -118,7 +103,7 @@ def divide_counted(edges: DataFrame, n_edges: int, cell_edges: int) -> CellGraph
 def _mark_portals(edges: DataFrame, is_cut: bool) -> DataFrame:
     edges = edges.drop("source_portal", "target_portal")
     if not is_cut:
-        return edges.selectExpr("*", *_NO_PORTALS)
+        return edges.selectExpr("*", "false AS source_portal", "false AS target_portal")
     portals = materialize(
         edges.selectExpr("explode(array(source, target)) AS node", "cell")
         .groupBy("node")

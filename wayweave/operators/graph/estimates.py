@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.operators.graph.cells import CellGraph
-from wayweave.operators.graph.routes import PAIR, shortest_paths
+from wayweave.operators.graph.routes import PAIR, least_costs, shortest_paths
 from wayweave.operators.numbering import number_rows
 from wayweave.operators.skew import salted_join, with_group_totals
 from wayweave.scratch import materialize
@@ -37,8 +37,7 @@ def estimate_route_costs(graph: CellGraph, requests: DataFrame, stretch: float =
     )
     at_hub = legs.where("from_node = to_node").selectExpr("*", "0D AS total_cost")
     via_hub = materialize(
-        shortest_paths(graph, legs)
-        .drop("steps")
+        least_costs(graph, legs)
         .unionByName(at_hub)
         .groupBy("origin", "destination")
         .agg(*map(F.expr, ("count(*) AS n_ends", "min(total_cost) AS near", "max(total_cost) AS far")))
@@ -47,7 +46,7 @@ def estimate_route_costs(graph: CellGraph, requests: DataFrame, stretch: float =
     # A hub that reaches only one of the ends proves that they are not connected.
     estimated = via_hub.where("n_ends = 2").selectExpr("origin", "destination", "far + near AS estimate")
     open_trips = trips.join(via_hub, ["origin", "destination"], "left_anti").select("origin", "destination")
-    exact = shortest_paths(graph, open_trips.toDF(*PAIR)).select(*PAIR, "total_cost")
+    exact = least_costs(graph, open_trips.toDF(*PAIR)).select(*PAIR, "total_cost")
     return requests.join(estimated.union(exact), ["origin", "destination"]).drop("origin", "destination")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from wayweave.operators.graph.cells import CellGraph
 from wayweave.operators.graph.tasks import Kernel, per_group
-from wayweave.scratch import materialize_and_measure
 from wayweave.session import shuffle_partitions
 
 _MAX_LANE_UNITS = 4096
@@ -20,24 +19,27 @@ _EDGE_COLUMNS = ("cell", "edge", "source", "target", "cost", "reverse_cost", "so
 
 
 def in_lanes(
-    graph: CellGraph, requests: DataFrame, kernel: Kernel, schema: StructType, unit: str = "search"
+    graph: CellGraph,
+    requests: DataFrame,
+    kernel: Kernel,
+    schema: StructType,
+    unit: str = "search",
+    common: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``kernel`` on each cell's edges together with each lane of its ``requests``.
 
-    Requests that agree in the column ``unit`` share a lane.
+    Requests that agree in the column ``unit`` share a lane. Rows of ``common`` go to all lanes of their cell.
     """
     spark = requests.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
-    if graph.n_cells == 1:
-        requests, n_units = materialize_and_measure(requests, f"approx_count_distinct({unit})")
-        edges, requests = (side.withColumn("n_units", F.lit(n_units)) for side in (graph.edges, requests))
-    else:
-        one_per_cell = F.broadcast(requests.groupBy("cell").agg(F.expr(f"count(DISTINCT {unit}) AS n_units")))
-        edges, requests = (side.join(one_per_cell, "cell") for side in (graph.edges, requests))
+    edges = graph.edges.select(*_EDGE_COLUMNS)
+    edges = edges if common is None else edges.unionByName(common, allowMissingColumns=True)
+    one_per_cell = F.broadcast(requests.groupBy("cell").agg(F.expr(f"approx_count_distinct({unit}, 0.2) AS n_units")))
+    edges, requests = (side.join(one_per_cell, "cell") for side in (edges, requests))
 
     # The square root balances the cost of copying the edges against that of the searches.
     n_lanes = f"int(ceil(greatest(1, least(sqrt(n_units) / 4, {n_cores}), n_units / {_MAX_LANE_UNITS})))"
-    copies = edges.selectExpr(*_EDGE_COLUMNS, f"explode(sequence(cell, cell + {n_lanes} - 1)) AS lane")
+    copies = edges.selectExpr("* EXCEPT (n_units)", f"explode(sequence(cell, cell + {n_lanes} - 1)) AS lane")
     shares = requests.selectExpr("* EXCEPT (n_units)", f"cell + pmod(hash({unit}), {n_lanes}) AS lane")
     # A cell's lanes have consecutive numbers, which puts them in different tasks.
     n_tasks = max(graph.n_cells, n_cores, shuffle_partitions(spark))

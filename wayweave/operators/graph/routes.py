@@ -1,49 +1,47 @@
-"""Cheapest paths between the pairs of a table."""
+"""Cheapest paths between the pairs of a table.
+
+Each pair is first searched for in the cell of its origin. That settles it unless the search meets a
+portal before it meets the destination. For the pairs that remain, the cells are reduced to shortcuts
+between the portals and those pairs' ends. The search goes on over that much smaller *overlay*, and
+only the shortcuts that it chooses are spelled out.
+"""
 
 from __future__ import annotations
 
-import math
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayweave.operators.graph.cells import CellGraph
+from wayweave.operators.graph.cells import GRAPH_COLUMNS, CellGraph, divide_counted
 from wayweave.operators.graph.lanes import in_lanes
-from wayweave.operators.graph.search import explore, nearest_root
+from wayweave.operators.graph.search import explore
+from wayweave.operators.graph.shortcuts import shortcuts
+from wayweave.operators.graph.tasks import STEPS_TYPE
 from wayweave.operators.graph.waves import find_paths
+from wayweave.operators.skew import salted_join
 from wayweave.scratch import materialize, materialize_and_count
-from wayweave.session import CELL_EDGES
 
 PAIR = ["from_node", "to_node"]
 
-# How far a search first looks, in typical arcs.
-_HORIZON_ARCS = (100, 300)
-# Up to this many long searches, none is worth ruling out beforehand.
-_FEW_GOALS = 100
 # An origin with more destinations than this is searched from several times, in different lanes.
 _SEARCH_GOALS = 2048
 
-_PATH_SCHEMA = (
-    "cell int, from_node bigint, to_node bigint, total_cost double, "
-    "steps array<struct<node: bigint, edge: bigint, forward: boolean, cost: double>>"
-)
-
 
 def shortest_paths(graph: CellGraph, requests: DataFrame) -> DataFrame:
     """The requests (``from_node, to_node``, ...) that have a path, with ``total_cost`` and ``steps``.
 
     Each step names the ``node`` it leaves, its ``edge``, whether that is travelled ``forward``,
     and its ``cost``. No path repeats a vertex. Null, equal, unknown and unconnected ends give no
-    row. Repeated pairs are routed once, and all pairs with one origin share a search.
+    row. Repeated pairs are routed once, and pairs with one origin share a search.
     """
-    pairs = requests.where("from_node != to_node").selectExpr(*PAIR).distinct()
-    if graph.is_cut:
-        paths = _paths_across_cells(graph, pairs)
-    else:
-        paths = paths_in_cells(graph, in_one_cell(graph, pairs)).drop("cell")
-    return requests.join(paths, PAIR)
+    return requests.join(_route(graph, requests, with_steps=True), PAIR)
+
+
+def least_costs(graph: CellGraph, requests: DataFrame) -> DataFrame:
+    """:func:`shortest_paths` without ``steps``, and without the work of finding them."""
+    return requests.join(_route(graph, requests, with_steps=False), PAIR)
 
 
 def path_steps(paths: DataFrame, key: str) -> DataFrame:
@@ -60,96 +58,85 @@ def path_steps(paths: DataFrame, key: str) -> DataFrame:
     )
 
 
-def in_one_cell(graph: CellGraph, pairs: DataFrame) -> DataFrame:
-    """Each pair with every ``cell`` that may hold both its ends."""
-    at_origin = graph.locate(pairs.selectExpr("*", "from_node AS node")).drop("node")
-    if graph.n_cells == 1:
-        return at_origin
-    return at_origin.join(graph.members.toDF("to_node", "cell"), ["to_node", "cell"], "left_semi")
+def spell_out(paths: DataFrame, links: DataFrame) -> DataFrame:
+    """Stored paths of distinct pairs, with each step over a link replaced by the steps that it stands for."""
+    legs = paths.selectExpr(*PAIR, "total_cost", "posexplode(steps) AS (pos, step)").selectExpr("*", "step.edge")
+    legs = salted_join(legs, links.select("edge", "steps", "reverse_steps"), "edge", ", ".join(PAIR))
+    return _joined(legs.withColumn("steps", F.expr("IF(step.forward, steps, reverse_steps)")))
 
 
-def paths_in_cells(graph: CellGraph, legs: DataFrame) -> DataFrame:
-    """Cheapest paths that stay in one cell, for distinct rows of ``cell, from_node, to_node``."""
-    share = f"row_number() OVER (PARTITION BY cell, from_node ORDER BY to_node) div {_SEARCH_GOALS}"
-    goals = legs.selectExpr("cell", "from_node AS search", "to_node AS node", f"xxhash64(from_node, {share}) AS unit")
-    return in_lanes(graph, goals, find_paths, StructType.fromDDL(_PATH_SCHEMA), unit="unit")
+def as_searches(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """Add ``search``, which pairs with one origin share unless there are too many, and the columns of ``starts``.
 
+    ``starts`` has one row per ``from_node`` that may be searched from.
+    """
+    origins = pairs.groupBy("from_node").agg(F.expr(f"ceil(count(*) / {_SEARCH_GOALS}) AS n_shares"))
+    origins = origins if starts is None else origins.join(starts, "from_node")
+    return salted_join(pairs, origins, "from_node", "to_node").selectExpr(
+        "* EXCEPT (n_shares)", "xxhash64(pmod(xxhash64(to_node), n_shares), from_node) AS search"
+    )
 
-def fill_in_legs(graph: CellGraph, legs: DataFrame) -> DataFrame:
-    """Whole paths from their legs, each of which stays in one cell.
 
-    A leg is ``cell, source, target`` at position ``pos`` of the path ``from_node, to_node, total_cost``.
-    """
-    legs = materialize(legs)
-    stretches = paths_in_cells(graph, legs.selectExpr("cell", "source AS from_node", "target AS to_node").distinct())
-    stretches = stretches.selectExpr("cell", "from_node AS source", "to_node AS target", "steps")
+def _route(graph: CellGraph, requests: DataFrame, with_steps: bool) -> DataFrame:
+    pairs = requests.where("from_node != to_node").select(*PAIR).distinct()
+    homes = graph.edges.selectExpr("explode(array(source, target)) AS from_node", "cell")
+    searches = as_searches(pairs, homes.groupBy("from_node").agg(F.min("cell").alias("cell")))
+    found = _search_cells(graph, materialize(searches), with_steps, may_leave=True)
+    found, n_open = materialize_and_count(found.drop("cell"), where="total_cost IS NULL")
+    settled = found.where("total_cost IS NOT NULL")
+    if not n_open:
+        return settled
+    return settled.unionByName(_route_on_overlay(graph, found.where("total_cost IS NULL").select(*PAIR), with_steps))
+
+
+def _search_cells(graph: CellGraph, searches: DataFrame, with_steps: bool, may_leave: bool) -> DataFrame:
+    """Cheapest paths that stay in a ``cell``. If paths ``may_leave`` it, the cost is null where that could pay."""
+    goals = searches.selectExpr("cell", "search AS unit", "from_node AS search", "to_node AS node")
+    schema = "cell int, from_node bigint, to_node bigint, total_cost double" + f", steps {STEPS_TYPE}" * with_steps
+    kernel = partial(find_paths, with_steps=with_steps, may_leave=may_leave)
+    return in_lanes(graph, goals, kernel, StructType.fromDDL(schema), unit="unit")
+
+
+def _route_on_overlay(graph: CellGraph, pairs: DataFrame, with_steps: bool) -> DataFrame:
+    ends = pairs.selectExpr(f"explode(array({', '.join(PAIR)})) AS node").distinct()
+    links, n_links = materialize_and_count(shortcuts(graph, graph.locate(ends)))
+    overlay = divide_counted(links.select(*GRAPH_COLUMNS), n_links)
+
+    searches = as_searches(pairs, overlay.islands.toDF("from_node", "island"))
+    searches = materialize(searches.join(overlay.islands.toDF("to_node", "island"), ["to_node", "island"], "left_semi"))
+    no_entries = "CAST(array() AS array<struct<cell: int, node: bigint>>)"
+    seeds = searches.selectExpr("search", "from_node AS node", "0D AS agg_cost", f"{no_entries} AS trail").distinct()
+    on_entry = "concat(trail, array(struct(cell, node)))"
+    labels = explore(overlay, seeds, goals=searches.selectExpr("search", "to_node AS node"), on_entry=on_entry)
+    trips = labels.selectExpr("get(trail, 0).node AS from_node", "node AS to_node", "agg_cost AS total_cost", "trail")
+    return spell_out(materialize(_fill_in(overlay, trips)), links) if with_steps else trips.drop("trail")
+
+
+def _fill_in(graph: CellGraph, trips: DataFrame) -> DataFrame:
+    """Whole paths for trips whose ``trail`` lists the ``cell`` and ``node`` at which they enter each cell."""
+    legs = materialize(
+        trips.selectExpr("*", "posexplode(trail) AS (pos, entry)").selectExpr(
+            *PAIR,
+            "total_cost",
+            "pos",
+            "(entry.cell, entry.node AS from_node, coalesce(get(trail, pos + 1).node, to_node) AS to_node) AS leg",
+        )
+    )
+    stretches = _search_cells(graph, as_searches(legs.select("leg.*").distinct()), with_steps=True, may_leave=False)
+    stretches = stretches.selectExpr("(cell, from_node, to_node) AS leg", "steps")
+    return _joined(salted_join(legs, stretches, "leg", ", ".join(PAIR)))
+
+
+def _joined(legs: DataFrame) -> DataFrame:
+    """Whole paths from the ``steps`` at each ``pos`` of ``from_node, to_node, total_cost``."""
     # Legs are found independently, so on free edges a later one may return to an earlier one.
     without_detours = """aggregate(steps, slice(steps, 1, 0), (path, step) -> concat(
         IF(array_contains(path.node, step.node), slice(path, 1, int(array_position(path.node, step.node)) - 1), path),
         array(step)))"""
     first_arrival = "int(array_position(steps.node, to_node))"
     return (
-        legs.join(stretches, ["cell", "source", "target"])
-        .groupBy(*PAIR, "total_cost")
+        legs.groupBy(*PAIR, "total_cost")
         .agg(F.expr("flatten(sort_array(collect_list(struct(pos, steps))).steps) AS steps"))
         .withColumn("steps", F.expr(f"IF({first_arrival} > 0, slice(steps, 1, {first_arrival} - 1), steps)"))
         .withColumn("steps", F.expr(f"IF(size(array_distinct(steps.node)) < size(steps), {without_detours}, steps)"))
     )
-
-
-def _paths_across_cells(graph: CellGraph, pairs: DataFrame) -> DataFrame:
-    """First find where each path enters a cell, then fill in the legs between those points."""
-    goals, n_open = materialize_and_count(
-        pairs.selectExpr("from_node AS search", "to_node AS node")
-        .join(graph.islands, "node")
-        .join(graph.islands.withColumnRenamed("node", "search"), ["search", "island"], "left_semi")
-        .selectExpr("search", "node")
-    )
-    no_entries = "CAST(array() AS array<struct<cell: int, node: bigint>>)"
-    arrived = []
-    for horizon in _horizons(graph):
-        if horizon == math.inf and n_open > _FEW_GOALS:
-            goals = materialize(_without_cut_off_goals(graph, goals))
-        seeds = goals.selectExpr("search", "search AS node", "0D AS agg_cost", f"{no_entries} AS trail").distinct()
-        labels = explore(graph, seeds, horizon, goals, on_entry="concat(trail, array(struct(cell, node)))")
-        arrived.append(materialize(labels))
-        goals, n_open = materialize_and_count(goals.join(arrived[-1], ["search", "node"], "left_anti"))
-        if not n_open:
-            break
-    legs = (
-        reduce(DataFrame.union, arrived)
-        .selectExpr("search", "node", "agg_cost", "trail", "posexplode(trail) AS (pos, entry)")
-        .selectExpr(
-            "search AS from_node",
-            "node AS to_node",
-            "agg_cost AS total_cost",
-            "pos",
-            "entry.cell",
-            "entry.node AS source",
-            "coalesce(get(trail, pos + 1).node, node) AS target",
-        )
-    )
-    return fill_in_legs(graph, legs)
-
-
-def _without_cut_off_goals(graph: CellGraph, goals: DataFrame) -> DataFrame:
-    """Drop most goals that one-way streets cut off, since each would have its whole island searched.
-
-    One search from a vertex of each island tells: if that reaches the origin but not the goal,
-    the origin cannot reach the goal either.
-    """
-    pivots = goals.join(graph.islands, "node").selectExpr("island AS root").distinct()
-    reached = materialize(nearest_root(graph.with_free_travel(), pivots).select("node"))
-    cut_off = goals.join(reached, "node", "left_anti").join(reached.toDF("search"), "search", "left_semi")
-    return goals.join(cut_off, ["search", "node"], "left_anti")
-
-
-def _horizons(graph: CellGraph) -> list[float]:
-    """Growing cost limits, so that a short trip over a cell border does not search whole cells.
-
-    From about the width of a cell, spreading cell by cell is limit enough.
-    """
-    open_cost = "greatest(cost, reverse_cost)"
-    typical = graph.edges.where(f"{open_cost} > 0").selectExpr(f"approx_percentile({open_cost}, 0.5, 100)").first()[0]
-    cell_width = math.sqrt(min(CELL_EDGES.read(graph.edges.sparkSession), graph.n_edges))
-    return [*(typical * n_arcs for n_arcs in _HORIZON_ARCS if typical and 2 * n_arcs < cell_width), math.inf]

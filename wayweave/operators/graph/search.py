@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from wayweave.operators.graph.cells import CellGraph
 from wayweave.operators.graph.forests import sum_to_root
 from wayweave.operators.graph.lanes import in_lanes
 from wayweave.operators.graph.waves import find_labels
-from wayweave.scratch import materialize, materialize_and_count
+from wayweave.operators.skew import salted_join
+from wayweave.scratch import materialize, materialize_and_count, release
 
 _log = logging.getLogger(__name__)
 
@@ -36,9 +38,14 @@ def driving_distance(graph: CellGraph, roots: DataFrame, max_cost: float = math.
     return tree.selectExpr("root", "node", "pred", "edge", "edge_cost AS cost", "int(depth) AS depth", "agg_cost")
 
 
-def reachable(graph: CellGraph, roots: DataFrame, max_cost: float = math.inf) -> DataFrame:
-    """``root, node, pred, edge, agg_cost`` of :func:`driving_distance`; leaving out depths saves work."""
-    return _grow_trees(graph, roots, max_cost).selectExpr("root", "node", "pred", "edge", "agg_cost")
+def reachable(
+    graph: CellGraph, roots: DataFrame, max_cost: float = math.inf, among: DataFrame | None = None
+) -> DataFrame:
+    """``root, node, pred, edge, agg_cost`` of :func:`driving_distance`; leaving out depths saves work.
+
+    ``among`` restricts the answer to a table of ``node``, before it leaves the tasks.
+    """
+    return _grow_trees(graph, roots, max_cost, among).selectExpr("root", "node", "pred", "edge", "agg_cost")
 
 
 def nearest_root(graph: CellGraph, roots: DataFrame, head_start: str | None = None) -> DataFrame:
@@ -59,13 +66,15 @@ def explore(
     seeds: DataFrame,
     max_cost: float = math.inf,
     goals: DataFrame | None = None,
+    among: DataFrame | None = None,
     on_entry: str = "trail",
 ) -> DataFrame:
-    """Spread searches from seeds (``search, node, agg_cost, trail``) until no label improves.
+    """Spread searches from seeds (``search, node, agg_cost, trail``) until no better label reaches a portal.
 
     Each label carries the ``trail`` of the seed it stems from; ``on_entry`` is SQL that rewrites
     it whenever the search enters a ``cell`` at a ``node``. With ``goals`` (``search, node``), a
-    search goes no further than its dearest goal and returns only their labels.
+    search goes no further than its dearest goal and returns only their labels. With ``among``
+    (``node``), all searches return only the labels of those vertices.
     """
     start = seeds.selectExpr(
         "search",
@@ -79,28 +88,40 @@ def explore(
         "-1 AS found_in",
         "trail",
     )
-    if not graph.is_cut:
-        arrivals = _arrivals(graph, start, start, max_cost, goals, on_entry)
-        return _only(goals, start.union(_label(graph, arrivals, goals)))
-
-    fresh = best = materialize(start)
-    found = [best]
+    fresh = best = start
+    found = [start]
     while True:
         arrivals, n_arrivals = materialize_and_count(_arrivals(graph, fresh, best, max_cost, goals, on_entry))
         _log.info("search pass %d: %d labels enter a cell", len(found), n_arrivals)
         if not n_arrivals:
-            return _cheapest(_only(goals, reduce(DataFrame.union, found)))
-        found.append(materialize(_label(graph, arrivals, goals)))
-        # Only portals and goals steer later passes, and only those of searches that still move.
-        known = best.join(arrivals, "search", "left_semi").withColumn("is_fresh", F.lit(False))
-        offered = found[-1].where("is_portal" if goals is None else "true").withColumn("is_fresh", F.lit(True))
-        best = materialize(_cheapest(known.unionByName(offered), tie_break="is_fresh"))
+            break
+        labels, n_at_portals = materialize_and_count(_label(graph, arrivals, goals, among), where="is_portal")
+        found.append(labels)
+        if not n_at_portals:
+            break
+        # Only portals and goals steer later passes.
+        offered = labels.where("is_portal" if goals is None else "true").withColumn("is_fresh", F.lit(True))
+        known = still_moving(best, arrivals).withColumn("is_fresh", F.lit(False))
+        superseded, best = best, materialize(_cheapest(known.unionByName(offered), tie_break="is_fresh"))
         fresh = best.where("is_fresh AND is_portal")
+        release(arrivals, superseded)
+        graph = replace(graph, stored_members=graph.stored_members or materialize(graph.members))
+    release(arrivals, best, graph.members)
+    labels = reduce(DataFrame.union, found)
+    for wanted in (goals, among):
+        labels = labels if wanted is None else labels.join(wanted, wanted.columns, "left_semi")
+    # Only a later pass can label a vertex again.
+    return _cheapest(labels) if len(found) > 2 else labels
 
 
-def _grow_trees(graph: CellGraph, roots: DataFrame, max_cost: float) -> DataFrame:
+def still_moving(labels: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The labels of the searches that have arrivals. A search from many roots may have all the labels."""
+    return salted_join(labels, arrivals.select("search").distinct(), "search", spread_by="node")
+
+
+def _grow_trees(graph: CellGraph, roots: DataFrame, max_cost: float, among: DataFrame | None = None) -> DataFrame:
     seeds = roots.selectExpr("root AS search", "root AS node", "0D AS agg_cost", "false AS trail")
-    return explore(graph, seeds, max_cost).withColumnRenamed("search", "root")
+    return explore(graph, seeds, max_cost, among=among).withColumnRenamed("search", "root")
 
 
 def _with_true_depths(tree: DataFrame) -> DataFrame:
@@ -136,12 +157,13 @@ def _arrivals(
     )
 
 
-def _label(graph: CellGraph, arrivals: DataFrame, goals: DataFrame | None) -> DataFrame:
+def _label(graph: CellGraph, arrivals: DataFrame, goals: DataFrame | None, among: DataFrame | None) -> DataFrame:
     schema = StructType.fromDDL(_LABEL_SCHEMA.format(trail=arrivals.schema["trail"].dataType.simpleString()))
     if goals is not None:
         in_reach = graph.locate(goals).join(arrivals, ["cell", "search"], "left_semi")
         arrivals = arrivals.unionByName(in_reach, allowMissingColumns=True)
-    return in_lanes(graph, arrivals, find_labels, schema)
+    kernel = partial(find_labels, report_all=goals is None and among is None)
+    return in_lanes(graph, arrivals, kernel, schema, common=None if among is None else graph.locate(among))
 
 
 def _cheapest(labels: DataFrame, tie_break: str = "depth") -> DataFrame:
@@ -149,7 +171,3 @@ def _cheapest(labels: DataFrame, tie_break: str = "depth") -> DataFrame:
     # A vertex has at most one label per cell and pass, so the windows are small.
     rank = f"row_number() OVER (PARTITION BY search, node ORDER BY agg_cost, {tie_break}, found_in, edge)"
     return labels.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
-
-
-def _only(goals: DataFrame | None, labels: DataFrame) -> DataFrame:
-    return labels if goals is None else labels.join(goals, ["search", "node"], "left_semi")

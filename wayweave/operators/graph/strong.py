@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wayweave.operators.graph.cells import CellGraph, divide
 from wayweave.operators.graph.components import shared_vertex_links
 from wayweave.operators.graph.search import nearest_root
-from wayweave.operators.graph.tasks import Arcs, LocalGraph, columns_of, widened
+from wayweave.operators.graph.tasks import Arcs, LocalGraph, columns_of, lowest_connected, peel, widened
 from wayweave.operators.numbering import number_rows
 from wayweave.operators.skew import with_group_totals
 from wayweave.scratch import materialize
@@ -94,14 +94,29 @@ def _zones_by_pivots(graph: CellGraph) -> DataFrame:
 
 
 def _zone_edges(edges: pa.Table) -> Iterator[dict]:
+    """Two-way edges are merged and vertices off any cycle are trimmed in bulk; little is left to search."""
     graph = LocalGraph(edges)
-    zone = graph.ids[_lowest_in_zone(Arcs(graph))]
+    arcs = Arcs(graph)
+    is_two_way = np.bincount(arcs.row, minlength=edges.num_rows) == 2
+    part = lowest_connected(graph.size, graph.source[is_two_way], graph.target[is_two_way])
+    tail, head = (part[end][part[arcs.tail] != part[arcs.head]] for end in (arcs.tail, arcs.head))
+    # Trimming goes forwards and then backwards; zones do not depend on the direction.
+    for _ in range(2):
+        remains = np.ones(graph.size, dtype=bool)
+        for layer in peel(graph.size, tail, head):
+            remains[layer] = False
+        tail, head = head[remains[tail]], tail[remains[tail]]
+
+    vertices, ends = np.unique(np.stack([tail, head])[:, np.argsort(tail)], return_inverse=True)
+    lowest = np.arange(graph.size)
+    lowest[vertices] = vertices[_lowest_in_zone(np.searchsorted(ends[0], np.arange(len(vertices) + 1)), ends[1])]
+    zone = graph.ids[lowest[part]]
     yield columns_of(edges) | {"source_zone": zone[graph.source], "target_zone": zone[graph.target]}
 
 
-def _lowest_in_zone(arcs: Arcs) -> np.ndarray:
+def _lowest_in_zone(first_arc: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """Path-based depth-first search for strong components (Gabow 2000), without recursion."""
-    head, next_arc, stop = arcs.head.tolist(), arcs.first.tolist(), (arcs.first + arcs.degree).tolist()
+    head, next_arc, stop = heads.tolist(), first_arc[:-1].tolist(), first_arc[1:].tolist()
     zone, height = [-1] * len(stop), [-1] * len(stop)
     unassigned, boundaries = [], []
     for start in range(len(stop)):
@@ -126,4 +141,4 @@ def _lowest_in_zone(arcs: Arcs) -> np.ndarray:
                 lowest = min(members)
                 for member in members:
                     zone[member] = lowest
-    return np.array(zone)
+    return np.array(zone, dtype=np.int64)

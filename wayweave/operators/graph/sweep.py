@@ -5,31 +5,36 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayweave.functions.ragged import spans
 from wayweave.operators.graph.cells import CellGraph
-from wayweave.operators.graph.tasks import LocalGraph
-from wayweave.scratch import materialize, materialize_and_count
+from wayweave.operators.graph.tasks import LocalGraph, peel
+from wayweave.scratch import materialize, materialize_and_count, release
+
+# Lists of numbers for many vertices: the vertex of each number, and the numbers.
+Bags = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Flow:
-    """What travels along the edges.
+    """What travels along the edges: a short list of numbers.
 
-    A vertex's value is the ``merge`` of the ``load`` of all edges that end there, and of what the
-    other vertices ``send`` along them, given their own value and their number of outgoing edges.
-    ``merge`` must accept any grouping of its inputs, including none. ``finish`` turns the value
-    into the number that is reported.
+    A vertex's value is the ``merge`` of the ``load`` of all edges that end there, and of what other
+    vertices ``send`` along them, given their values, their results and their numbers of outgoing edges.
+    ``merge`` gets the numbers sorted by vertex and size, and must accept any grouping of its inputs.
+    ``finish`` turns the values of so many vertices into the results that are reported.
     """
 
-    merge: Callable[[list[Any]], Any]
-    send: Callable[[Any, int], Any]
-    finish: Callable[[Any], float]
+    merge: Callable[[np.ndarray, np.ndarray], Bags]
+    finish: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+    send: Callable[[Bags, np.ndarray, np.ndarray], Bags]
 
 
 def sweep(graph: CellGraph, flow: Flow) -> DataFrame:
@@ -38,24 +43,21 @@ def sweep(graph: CellGraph, flow: Flow) -> DataFrame:
     Each cell gets as far as it can. Once it knows its whole ``share`` of a portal's value, that
     goes to the portal's other cells, and those take another turn.
     """
-    load_type = graph.edges.schema["load"].dataType.simpleString()
-    schema = StructType.fromDDL(f"cell int, node bigint, result double, share {load_type}")
+    schema = StructType.fromDDL("cell int, node bigint, result double, share array<double>")
     kernel = partial(_sweep_cell, flow)
-    if not graph.is_cut:
-        return graph.per_cell(kernel, schema).select("node", "result")
-
     portals = materialize(_portal_plan(graph))
-    turn, mail = graph, portals.selectExpr("*", f"CAST(NULL AS {load_type}) AS share")
+    turn, mail = graph, portals.selectExpr("*", "CAST(NULL AS array<double>) AS share")
     outcomes, shares = [], None
     while True:
         outcomes.append(materialize(turn.per_cell(kernel, schema, extra=mail)))
         offered = outcomes[-1].where("share IS NOT NULL")
         offered = offered.selectExpr("cell AS sender", "node", "share", "true AS is_new")
-        if shares is not None:
-            offered = offered.join(shares, ["sender", "node"], "left_anti")
-            offered = offered.unionByName(shares.withColumn("is_new", F.lit(False)))
-        shares, n_new = materialize_and_count(offered, where="is_new")
+        known = offered.limit(0) if shares is None else shares
+        offered = offered.join(known, ["sender", "node"], "left_anti")
+        shares, n_new = materialize_and_count(offered.unionByName(known.withColumn("is_new", F.lit(False))), "is_new")
+        release(known)
         if not n_new:
+            release(portals, shares)
             return reduce(DataFrame.union, outcomes).groupBy("node").agg(F.expr("max(result) AS result"))
         delivered = shares.join(portals, "node").where("cell != sender")
         woken = delivered.where("is_new").select("cell").distinct()
@@ -69,7 +71,8 @@ def _portal_plan(graph: CellGraph) -> DataFrame:
         struct(source AS node, source_portal AS is_portal, int(source != target) AS n_out, 0 AS feeds),
         struct(target AS node, target_portal AS is_portal, 0 AS n_out, 1 AS feeds)))"""
     return (
-        graph.edges.selectExpr("cell", ends)
+        graph.edges.where("source_portal OR target_portal")
+        .selectExpr("cell", ends)
         .where("is_portal")
         .groupBy("node", "cell")
         .agg(F.expr("sum(n_out) AS n_out"), F.expr("max(feeds) AS feeds"))
@@ -83,46 +86,61 @@ def _portal_plan(graph: CellGraph) -> DataFrame:
 
 
 def _sweep_cell(flow: Flow, rows: pa.Table) -> Iterator[dict]:
-    edges = rows.filter(rows["source"].is_valid())
+    """Settle the vertices level by level, each as late as possible, so that few values wait at a time."""
+    edges, mail = rows.filter(rows["source"].is_valid()), rows.filter(rows["source"].is_null())
     graph = LocalGraph(edges)
-    own, received, below = ([[] for _ in range(graph.size)] for _ in range(3))
-    edges_awaited, shares_awaited = [0] * graph.size, [0] * graph.size
-    for source, target, load in zip(graph.source.tolist(), graph.target.tolist(), edges["load"].to_pylist()):
-        own[target].append(load)
-        if source != target:
-            below[source].append(target)
-            edges_awaited[target] += 1
-    n_out = [len(targets) for targets in below]
-
-    for letter in rows.filter(rows["source"].is_null()).to_pylist():
-        vertex = int(graph.find(letter["node"]))
-        if letter["share"] is None:
-            n_out[vertex] = letter["n_out"]
-            shares_awaited[vertex] += letter["n_senders"]
-        else:
-            received[vertex].append(letter["share"])
-            shares_awaited[vertex] -= 1
-
-    is_portal = graph.portals()
-    result, share = [None] * graph.size, [None] * graph.size
-    ready = [vertex for vertex, count in enumerate(edges_awaited) if not count]
-    while ready:
-        vertex = ready.pop()
-        parts, own[vertex] = own[vertex], []
-        if is_portal[vertex] and parts:
-            share[vertex] = flow.merge(parts)
-        if shares_awaited[vertex]:
-            continue
-        value = flow.merge(parts + received[vertex])
-        result[vertex] = flow.finish(value)
-        for target in below[vertex]:
-            own[target].append(flow.send(value, n_out[vertex]))
-            edges_awaited[target] -= 1
-            if not edges_awaited[target]:
-                ready.append(target)
+    source, target = (end[graph.source != graph.target] for end in (graph.source, graph.target))
+    levels = [*peel(graph.size, target, source)][::-1]
+    bounds, order = np.cumsum([0, *map(len, levels)]), np.concatenate(levels)
+    # From here on vertices are numbered by level, so that a level is a range of any sorted array.
+    number, is_portal = np.argsort(order), graph.portals()[order]
+    source, target = np.divmod(np.sort(number[source] * graph.size + number[target]), graph.size)
+    first_edge = np.searchsorted(source, np.arange(graph.size + 1))
+    n_out = np.diff(first_edge)
+
+    addressee = number[graph.find(mail["node"].to_numpy())]
+    n_out[addressee] = mail["n_out"].to_numpy()
+    n_missing = np.where(mail["share"].is_null().to_numpy(), mail["n_senders"].to_numpy(), -1)
+    awaits_share, awaits_edge = np.bincount(addressee, n_missing, graph.size) > 0, np.zeros(graph.size, dtype=bool)
+
+    def merged(*bags: Bags) -> Bags:
+        # Complex numbers sort by both parts, and a stable sort merges the sorted runs that it is given.
+        both = np.sort(np.concatenate([vertex + 1j * value for vertex, value in bags]), kind="stable")
+        return flow.merge(both.real.astype(np.int64), both.imag)
+
+    result, shares = np.zeros(graph.size), []
+    heading_for, travelling = np.zeros(0, dtype=np.int64), np.zeros(0)
+    loads = _by_level(number[graph.target], edges["load"], bounds)
+    for low, high, load, sent_in in zip(bounds, bounds[1:], loads, _by_level(addressee, mail["share"], bounds)):
+        arrives = heading_for < high
+        vertex, value = np.append(load[0], heading_for[arrives]), np.append(load[1], travelling[arrives])
+        shares.append((vertex[is_portal[vertex]], value[is_portal[vertex]]))
+        vertex, value = merged((vertex, value), sent_in)
+        result[low:high] = flow.finish(vertex - low, value, high - low)
+        vertex, value = flow.send((vertex - low, value), result[low:high], np.maximum(n_out[low:high], 1))
+
+        leaving = slice(first_edge[low], first_edge[high])
+        awaits_edge[target[leaving][awaits_share[source[leaving]] | awaits_edge[source[leaving]]]] = True
+        start, stop = (np.searchsorted(vertex, source[leaving] - low, side) for side in ("left", "right"))
+        edge, item = spans(start, stop - start)
+        heading_for = np.append(heading_for[~arrives], target[leaving][edge])
+        travelling = np.append(travelling[~arrives], value[item])
+
+    vertex, value = merged(*shares)
+    has_share = is_portal & ~awaits_edge & (np.bincount(number[graph.target], minlength=graph.size) > 0)
+    offsets = pa.array(np.searchsorted(vertex, np.arange(graph.size + 1)), pa.int32())
     yield {
         "cell": pa.repeat(edges["cell"][0], graph.size),
-        "node": graph.ids,
-        "result": pa.array(result, pa.float64()),
-        "share": pa.array(share, edges["load"].type),
+        "node": graph.ids[order],
+        "result": pa.array(result, mask=awaits_share | awaits_edge),
+        "share": pa.ListArray.from_arrays(offsets, np.ascontiguousarray(value), mask=pa.array(~has_share)),
     }
+
+
+def _by_level(vertices: np.ndarray, lists: pa.ChunkedArray, bounds: np.ndarray) -> Iterator[Bags]:
+    """The numbers of the lists, each with the vertex of its row, for one level after the other."""
+    vertex = vertices[pc.list_parent_indices(lists).to_numpy()]
+    order = np.argsort(vertex, kind="stable")
+    vertex, value = vertex[order], pc.list_flatten(lists).to_numpy()[order]
+    cuts = np.searchsorted(vertex, bounds)
+    return ((vertex[start:stop], value[start:stop]) for start, stop in zip(cuts, cuts[1:]))

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wayweave.functions.ragged import spans
+
 # Receives all rows of one group and yields batches of result columns. The result must not depend
 # on the order of the rows: after an executor is lost, parts of two attempts may be combined.
 Kernel = Callable[[pa.Table], Iterator[Mapping[str, Any]]]
 
+STEPS_TYPE = "array<struct<node: bigint, edge: bigint, forward: boolean, cost: double>>"
+
 
 def per_group(df: DataFrame, keys: Sequence[str], kernel: Kernel, schema: StructType) -> DataFrame:
     return df.groupBy(*keys).applyInArrow(_over_batches(kernel, schema), schema)
@@ -43,7 +47,7 @@ class LocalGraph:
         ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
         self._sorted_ids, ends = np.unique(ends, return_inverse=True)
         self.size = len(self._sorted_ids)
-        lowest = _lowest_connected(self.size, *np.split(ends, 2))
+        lowest = lowest_connected(self.size, *np.split(ends, 2))
         order = np.argsort(lowest, kind="stable")
         self._number = np.argsort(order)
         self.ids = self._sorted_ids[order]
@@ -75,10 +79,30 @@ class Arcs:
         self.tail = tail[order]
         self.head = np.concatenate([graph.target, graph.source])[order]
         self.cost = cost[order]
-        self.edge = graph.edges["edge"].to_numpy()[order % n_edges]
+        self.row = order % n_edges
+        self.edge = graph.edges["edge"].to_numpy()[self.row]
         self.forward = order < n_edges
         self.degree = np.bincount(self.tail, minlength=graph.size)
         self.first = np.cumsum(self.degree) - self.degree
+        self._ids = graph.ids
+
+    def as_steps(self, arcs: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        """Paths of the given lengths from their arcs, which are listed one path after the other."""
+        fields = [self._ids[self.tail[arcs]], self.edge[arcs], self.forward[arcs], self.cost[arcs]]
+        steps = pa.StructArray.from_arrays(fields, ["node", "edge", "forward", "cost"])
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), steps)
+
+
+def peel(size: int, tail: np.ndarray, head: np.ndarray) -> Iterator[np.ndarray]:
+    """Layers of vertices: first those that no arc enters, then those entered only from earlier layers."""
+    n_in, n_out = np.bincount(head, minlength=size), np.bincount(tail, minlength=size)
+    head, first = head[np.argsort(tail)], np.cumsum(n_out) - n_out
+    layer = np.flatnonzero(n_in == 0)
+    while len(layer):
+        yield layer
+        entered = head[spans(first[layer], n_out[layer])[1]]
+        np.subtract.at(n_in, entered, 1)
+        layer = np.unique(entered[n_in[entered] == 0])
 
 
 def climb(parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +113,8 @@ def climb(parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return parent, depth
 
 
-def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The lowest vertex that the links from ``a`` to ``b`` connect each vertex to."""
     label = np.arange(size)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]

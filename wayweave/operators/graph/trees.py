@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from wayweave.operators.graph.cells import CellGraph, divide
 from wayweave.operators.graph.components import connected_components
 from wayweave.operators.graph.forests import sum_to_root
-from wayweave.operators.graph.tasks import LocalGraph, climb, columns_of, widened
+from wayweave.operators.graph.tasks import LocalGraph, climb, columns_of, lowest_connected, widened
 from wayweave.operators.numbering import running_totals
 from wayweave.operators.skew import salted_join, with_group_totals
 from wayweave.scratch import materialize
@@ -154,40 +154,36 @@ def _along_tour(tour: DataFrame, totals: dict[str, str]) -> DataFrame:
 
 
 def _settle_edges(edges: pa.Table) -> Iterator[dict]:
-    """Kruskal's method in one cell. An edge that joins two parts with portals stays undecided.
+    """The minimum spanning forest of one cell. An edge that joins two parts with portals stays undecided.
 
-    It is reported with the portals that its ends are tied to by settled edges.
+    It is reported with the portals that its ends are tied to by settled edges. The settled ones are
+    those that would be needed even if all portals were one vertex.
     """
     edges = edges.sort_by([("cost", "ascending"), ("edge", "ascending")])
     graph = LocalGraph(edges)
-    is_portal = graph.portals().tolist()
-    joined, settled = list(range(graph.size)), list(range(graph.size))
-
-    def leader(parent: list[int], vertex: int) -> int:
-        while parent[vertex] != vertex:
-            parent[vertex] = parent[parent[vertex]]
-            vertex = parent[vertex]
-        return vertex
-
-    def unite(parent: list[int], a: int, b: int) -> None:
-        follower, head = (b, a) if is_portal[a] else (a, b)
-        parent[follower] = head
-
-    kept, portal_pairs = [], []
-    for row, ends in enumerate(zip(graph.source.tolist(), graph.target.tolist())):
-        a, b = (leader(joined, end) for end in ends)
-        if a == b:
-            continue
-        unite(joined, a, b)
-        anchors = [leader(settled, end) for end in ends]
-        if not (is_portal[a] and is_portal[b]):
-            unite(settled, *anchors)
-            anchors = [-1, -1]
-        kept.append(row)
-        portal_pairs.append(anchors)
-    if kept:
-        from_portal, to_portal = (pa.array(graph.ids[side], mask=side < 0) for side in np.array(portal_pairs).T)
-        yield columns_of(edges.take(kept)) | {"from_portal": from_portal, "to_portal": to_portal}
+    kept = np.flatnonzero(_spans_cheapest(graph.size, graph.source, graph.target))
+    ends, portals = np.stack([graph.source[kept], graph.target[kept]]), np.flatnonzero(graph.portals())
+    is_settled = _spans_cheapest(graph.size + 1, *np.where(graph.portals()[ends], graph.size, ends))
+    part = lowest_connected(graph.size, *ends[:, is_settled])
+    portal_of_part = np.zeros(graph.size, dtype=np.int64)
+    portal_of_part[part[portals]] = graph.ids[portals]
+    from_portal, to_portal = (pa.array(side, mask=is_settled) for side in portal_of_part[part[ends]])
+    yield columns_of(edges.take(kept)) | {"from_portal": from_portal, "to_portal": to_portal}
+
+
+def _spans_cheapest(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether each edge, cheapest first, is in the minimum spanning forest: Borůvka's rounds."""
+    is_chosen, row = np.zeros(len(a), dtype=bool), np.arange(len(a))
+    while (apart := a != b).any():
+        row, a, b = row[apart], a[apart], b[apart]
+        cheapest = np.full(size, len(row))
+        for end in (a, b):
+            np.minimum.at(cheapest, end, np.arange(len(row)))
+        cheapest = cheapest[cheapest < len(row)]
+        is_chosen[row[cheapest]] = True
+        part = lowest_connected(size, a[cheapest], b[cheapest])
+        a, b = part[a], part[b]
+    return is_chosen
 
 
 def _walk_cell(edges: pa.Table) -> Iterator[dict]:

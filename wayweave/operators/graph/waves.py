@@ -5,19 +5,22 @@ the same NumPy operations, a band of costs at a time (delta-stepping, Meyer and
 
 A task receives the cell's edges and rows of ``search, node``. Those with a ``start_cost`` are
 seeds; they also have the search's cost ``bound`` and its total number of goals, ``n_goals``.
-Those without are goals.
+Those without are goals. Rows without a ``search`` name vertices that all searches report.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
+from wayweave.functions.ragged import spans
 from wayweave.operators.graph.tasks import Arcs, LocalGraph, climb
 
-# Labels that a task holds at a time, at twelve bytes each.
+# Labels that a task holds at a time, at twenty bytes each.
 _BATCH_LABELS = 8_000_000
 # Paths that a task spells out at a time.
 _BATCH_PATHS = 2048
@@ -25,18 +28,20 @@ _BATCH_PATHS = 2048
 _BAND_ARCS = 6
 
 
-def find_labels(rows: pa.Table) -> Iterator[dict]:
-    """The vertices that the seeds reach. Searches with goals report only those and portals."""
+def find_labels(rows: pa.Table, report_all: bool = True) -> Iterator[dict]:
+    """The vertices that the seeds reach: all, or else only goals, named vertices and portals."""
     lane = _Lane(rows)
     portals = lane.graph.portals()
-    for batch in lane.batches(np.arange(lane.n_waves)):
+    named = rows["node"].filter(rows["search"].is_null()).drop_null().to_numpy()
+    is_reported = report_all | portals | np.isin(lane.graph.ids, named)
+    for batch in lane.batches():
         slot, wave, node, parent = batch.trees(lane.arcs)
         arc = batch.via[slot]
         top, depth = climb(parent)
         seed_of_row = np.empty(len(slot), dtype=np.int64)
         seed_of_row[np.searchsorted(slot, batch.seed_slot)] = batch.seeds
 
-        wanted = (lane.n_goals[batch.waves][wave] == 0) | portals[node] | np.isin(slot, batch.goal_slot)
+        wanted = is_reported[node] | np.isin(slot, batch.goal_slot)
         keep = np.flatnonzero(wanted & (arc >= 0) & (batch.cost[slot] <= batch.bound[wave]))
         seed, node, arc = seed_of_row[top[keep]], node[keep], arc[keep]
         yield {
@@ -53,48 +58,40 @@ def find_labels(rows: pa.Table) -> Iterator[dict]:
         }
 
 
-def find_shortcuts(rows: pa.Table) -> Iterator[dict]:
-    """The cost from each seed to the cell's portals, except where two cheaper shortcuts add up to it."""
-    lane = _Lane(rows)
-    portals = lane.graph.portals()
-    for batch in lane.batches(np.arange(lane.n_waves)):
-        slot, wave, node, parent = batch.trees(lane.arcs)
-        cost, row = batch.cost[slot], np.arange(len(slot))
-        # A portal on the way splits a shortcut only if both halves cost something.
-        portal_at_or_above, _ = climb(np.where(portals[node], row, parent))
-        cost_to_previous = cost[portal_at_or_above[parent]]
-        keep = np.flatnonzero(portals[node] & (parent != row) & ((cost_to_previous == 0) | (cost_to_previous == cost)))
-        seed = batch.seeds[wave[keep]]
-        yield {
-            "cell": lane.requests["cell"].take(seed),
-            "source": lane.requests["node"].take(seed),
-            "target": lane.graph.ids[node[keep]],
-            "cost": cost[keep],
-            "n_edges": climb(parent)[1][keep],
-        }
-
+def find_paths(rows: pa.Table, with_steps: bool = True, may_leave: bool = False) -> Iterator[dict]:
+    """A cheapest path inside the cell to each goal that can be reached from the vertex ``search``.
 
-def find_paths(rows: pa.Table) -> Iterator[dict]:
-    """A cheapest path inside the cell to each goal that can be reached from the vertex ``search``."""
-    origins = np.unique(rows["search"].drop_null().to_numpy())
+    If paths ``may_leave`` the cell, a goal that is further away than a portal gets a null cost instead.
+    """
+    goals = rows.filter(rows["search"].is_valid()).select(["cell", "search", "node"]).combine_chunks()
+    origins, origin = np.unique(goals["search"].to_numpy(), return_inverse=True)
     zero = np.zeros(len(origins))
-    # A goal outside its origin's wave is out of reach, so the wave need not wait for it.
+    # A goal outside its origin's wave is out of its reach, so the wave need not wait for it.
     seeds = pa.table(
         {"search": origins, "node": origins, "start_cost": zero, "bound": zero + np.inf, "n_goals": zero + 1}
     )
-    lane = _Lane(pa.concat_tables([rows, seeds], promote_options="default"))
-    for batch in lane.batches(np.unique(lane.wave[~lane.is_seed])):
-        reached = np.flatnonzero(batch.via[batch.goal_slot] >= 0)
+    numbered = goals.append_column("number", pa.array(np.arange(len(goals))))
+    lane = _Lane(pa.concat_tables([rows.filter(rows["search"].is_null()), numbered, seeds], promote_options="default"))
+    exits = lane.graph.portals() & may_leave
+    # A wave that is not run knows only whether its part has a way out.
+    may_exit = np.isin(lane.graph.part_start, lane.graph.part_start[exits])[lane.graph.find(origins)]
+    is_open = may_exit[origin]
+
+    def answers(chosen: np.ndarray, total_cost: Any, steps: Any) -> dict:
+        ends = dict(zip(("cell", "from_node", "to_node"), goals.take(chosen).columns))
+        return ends | {"total_cost": total_cost, "steps": steps}
+
+    for batch in lane.batches(np.unique(lane.wave[~lane.is_seed]), exits):
+        cost = batch.cost[batch.goal_slot]
+        reached = np.flatnonzero((batch.via[batch.goal_slot] >= 0) & (cost <= batch.bound[batch.goal_wave]))
         for start in range(0, len(reached), _BATCH_PATHS):
             chosen = reached[start : start + _BATCH_PATHS]
-            goals, slot = batch.goals[chosen], batch.goal_slot[chosen]
-            yield {
-                "cell": lane.requests["cell"].take(goals),
-                "from_node": lane.requests["search"].take(goals),
-                "to_node": lane.requests["node"].take(goals),
-                "total_cost": batch.cost[slot],
-                "steps": _steps(lane, batch.via, slot, slot - lane.node[goals]),
-            }
+            found, slot = batch.goals[chosen], batch.goal_slot[chosen]
+            steps = _steps(lane, batch.via, slot, slot - lane.node[found]) if with_steps else None
+            numbers = lane.requests["number"].take(found).to_numpy()
+            is_open[numbers] = False
+            yield answers(numbers, cost[chosen], steps)
+    yield answers(np.flatnonzero(is_open), *[pa.nulls(is_open.sum())] * 2)
 
 
 def _steps(lane: _Lane, via: np.ndarray, slot: np.ndarray, shift: np.ndarray) -> pa.ListArray:
@@ -106,12 +103,7 @@ def _steps(lane: _Lane, via: np.ndarray, slot: np.ndarray, shift: np.ndarray) ->
         arc = via[shift[path] + arcs.tail[arc]]
         path, arc = path[arc >= 0], arc[arc >= 0]
     path, arc = (np.concatenate(parts[::-1]) for parts in zip(*walked))
-    arc = arc[np.argsort(path, kind="stable")]
-    steps = pa.StructArray.from_arrays(
-        [lane.graph.ids[arcs.tail[arc]], arcs.edge[arc], arcs.forward[arc], arcs.cost[arc]],
-        ["node", "edge", "forward", "cost"],
-    )
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(path))).astype(np.int32), steps)
+    return arcs.as_steps(arc[np.argsort(path, kind="stable")], np.bincount(path))
 
 
 class _Lane:
@@ -127,7 +119,7 @@ class _Lane:
         positive = self.arcs.cost[self.arcs.cost > 0]
         self.band = _BAND_ARCS * np.median(positive) if len(positive) else np.inf
 
-        requests = rows.filter(rows["edge"].is_null())
+        requests = rows.filter(rows["search"].is_valid())
         node = self.graph.find(requests["node"].to_numpy())
         is_seed = requests["start_cost"].is_valid().to_numpy()
         # A wave is named by its search and the first vertex of its part, and exists only if it has a seed.
@@ -143,14 +135,23 @@ class _Lane:
         self.start_cost = self.requests["start_cost"].to_numpy()
         self.bound, self.n_goals = (self._per_wave(name) for name in ("bound", "n_goals"))
 
-    def batches(self, waves: np.ndarray) -> Iterator[_Batch]:
-        """Run the given waves, as many at a time as the budget of labels allows."""
+    def batches(self, waves: np.ndarray | None = None, exits: np.ndarray | None = None) -> Iterator[_Batch]:
+        """Run some waves or all, as many at a time as the budget of labels allows. They stop at any of ``exits``.
+
+        Batches share their slots and clear only those they used, so a short search is cheap in a large cell.
+        """
+        waves = np.arange(self.n_waves) if waves is None else waves
         n_nodes = np.bincount(self.graph.part_start)[self.first_node[waves]]
         n_arcs = np.bincount(self.graph.part_start, self.arcs.degree)[self.first_node[waves]]
         number = np.cumsum(np.maximum(n_nodes, n_arcs // 4)) // _BATCH_LABELS
-        for members in np.split(np.arange(len(waves)), np.flatnonzero(np.diff(number)) + 1):
-            if len(members):
-                yield _Batch(self, waves[members], n_nodes[members])
+        groups = np.split(np.arange(len(waves)), np.flatnonzero(np.diff(number)) + 1)
+        n_slots = max(n_nodes[members].sum() for members in groups)
+        cost, via = np.full(n_slots, np.inf), np.full(n_slots, -1, dtype=np.int32)
+        for members in filter(len, groups):
+            batch = _Batch(self, waves[members], n_nodes[members], cost, via)
+            batch.spread(self.arcs, self.band, exits)
+            yield batch
+            cost[batch.used], via[batch.used] = np.inf, -1
 
     def _per_wave(self, name: str) -> np.ndarray:
         values = np.empty(self.n_waves)
@@ -161,49 +162,52 @@ class _Lane:
 class _Batch:
     """The labels of some waves. Wave ``w`` keeps that of vertex ``v`` in slot ``shift[w] + v``."""
 
-    def __init__(self, lane: _Lane, waves: np.ndarray, n_nodes: np.ndarray):
-        self.waves = waves
+    def __init__(self, lane: _Lane, waves: np.ndarray, n_nodes: np.ndarray, cost: np.ndarray, via: np.ndarray):
         self.start = np.cumsum(n_nodes) - n_nodes
         self.shift = self.start - lane.first_node[waves]
         self.bound = lane.bound[waves]
-        self.cost = np.full(n_nodes.sum(), np.inf)
-        self.via = np.full(n_nodes.sum(), -1, dtype=np.int32)
-
-        rows = np.flatnonzero(np.isin(lane.wave, waves))
-        wave, is_seed = np.searchsorted(waves, lane.wave[rows]), lane.is_seed[rows]
-        slot = self.shift[wave] + lane.node[rows]
-        self.seeds, self.seed_slot = rows[is_seed], slot[is_seed]
-        self.goals, self.goal_slot, self._goal_wave = rows[~is_seed], slot[~is_seed], wave[~is_seed]
+        self.cost, self.via = cost, via
+
+        first_row, end_row = (np.searchsorted(lane.wave, waves, side) for side in ("left", "right"))
+        wave, rows = spans(first_row, end_row - first_row)
+        slot, is_seed = self.shift[wave] + lane.node[rows], lane.is_seed[rows]
+        self.seeds, self.seed_slot, self._seed_wave = rows[is_seed], slot[is_seed], wave[is_seed]
+        self.goals, self.goal_slot, self.goal_wave = rows[~is_seed], slot[~is_seed], wave[~is_seed]
         # Only a wave that holds all goals of its search may stop at the furthest of them.
-        n_goals = np.bincount(self._goal_wave, minlength=len(waves))
+        n_goals = np.bincount(self.goal_wave, minlength=len(waves))
         self._beyond_goals = np.where((n_goals > 0) & (n_goals >= lane.n_goals[waves]), 0.0, np.inf)
-
         self.cost[self.seed_slot] = lane.start_cost[self.seeds]
-        self._spread(lane.arcs, lane.band, wave[is_seed], self.seed_slot)
+        self._used = [self.seed_slot]
+
+    @cached_property
+    def used(self) -> np.ndarray:
+        """The slots that hold a label once the waves have spread."""
+        return np.concatenate(self._used)
 
     def trees(self, arcs: Arcs) -> tuple[np.ndarray, ...]:
         """The slot, wave and vertex of each label, and the index of the label it came from."""
-        slot = np.flatnonzero(self.cost < np.inf)
+        slot = np.sort(self.used)
         wave = np.searchsorted(self.start, slot, side="right") - 1
         parent = np.arange(len(slot))
-        index_of_slot = np.empty(len(self.cost), dtype=np.int32)
-        index_of_slot[slot] = parent
         moved = np.flatnonzero(self.via[slot] >= 0)
-        parent[moved] = index_of_slot[self.shift[wave[moved]] + arcs.tail[self.via[slot[moved]]]]
+        parent[moved] = np.searchsorted(slot, self.shift[wave[moved]] + arcs.tail[self.via[slot[moved]]])
         return slot, wave, slot - self.shift[wave], parent
 
-    def _spread(self, arcs: Arcs, band: float, wave: np.ndarray, slot: np.ndarray) -> None:
-        queued_cost = self.cost[slot]
+    def spread(self, arcs: Arcs, band: float, exits: np.ndarray | None) -> None:
+        wave, slot, queued_cost = self._seed_wave, self.seed_slot, self.cost[self.seed_slot]
         while len(slot):
             furthest_goal = self._beyond_goals.copy()
-            np.maximum.at(furthest_goal, self._goal_wave, self.cost[self.goal_slot])
+            np.maximum.at(furthest_goal, self.goal_wave, self.cost[self.goal_slot])
             self.bound = np.minimum(self.bound, furthest_goal)
-            lowest = np.full(len(self.waves), np.inf)
+            lowest = np.full(len(self.start), np.inf)
             np.minimum.at(lowest, wave, queued_cost)
 
             is_current = (queued_cost == self.cost[slot]) & (queued_cost <= self.bound[wave])
             is_due = queued_cost <= (lowest + band)[wave]
             due, later = np.flatnonzero(is_current & is_due), np.flatnonzero(is_current & ~is_due)
+            if exits is not None:
+                leaving = due[exits[slot[due] - self.shift[wave[due]]]]
+                np.minimum.at(self.bound, wave[leaving], queued_cost[leaving])
             improved = self._relax(arcs, wave[due], slot[due], queued_cost[due])
             wave, slot, queued_cost = (
                 np.concatenate([old[later], new]) for old, new in zip((wave, slot, queued_cost), improved)
@@ -213,15 +217,15 @@ class _Batch:
         """Follow all arcs out of the given labels; return the wave, slot and cost of those improved."""
         shift = self.shift[wave]
         node = slot - shift
-        degree = arcs.degree[node]
-        owner = np.repeat(np.arange(len(slot)), degree)
-        arc = np.arange(len(owner)) + (arcs.first[node] - np.cumsum(degree) + degree)[owner]
+        owner, arc = spans(arcs.first[node], arcs.degree[node])
         offer, head = cost[owner] + arcs.cost[arc], shift[owner] + arcs.head[arc]
 
         better = np.flatnonzero(offer < self.cost[head])
         owner, arc, offer, head = owner[better], arc[better], offer[better], head[better]
+        is_new = self.cost[head] == np.inf
         np.minimum.at(self.cost, head, offer)
         cheapest = offer == self.cost[head]
         self.via[head[cheapest]] = arc[cheapest]
         won = np.flatnonzero(self.via[head] == arc)
+        self._used.append(head[won[is_new[won]]])
         return wave[owner[won]], head[won], offer[won]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayweave.operators.skew import salted_join
+
 N_FOLDS = 5
 # The model that leaves out no fold.
 FULL_MODEL = N_FOLDS
@@ -59,17 +61,25 @@ def score(examples: DataFrame, models: DataFrame, held_out: bool) -> DataFrame:
     else is scored by the full model. A model without training rows gives no answer.
     """
     model = f"IF(label IS NULL, {FULL_MODEL}, {_FOLD})" if held_out else str(FULL_MODEL)
-    summed = "aggregate(slice(parts, 2, size(parts)), parts[0], (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
+    examples = examples.selectExpr("id", f"{model} AS model", "features")
+    # Each model has one row of priors.
+    priors = F.broadcast(models.where(f"feature = {_ALWAYS}"))
+    parts = evidence(examples, models).groupBy("id").agg(F.expr("sort_array(collect_list(weights)) AS parts"))
+    summed = "aggregate(coalesce(parts, array()), weights, (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
     return (
-        examples.selectExpr("id", f"{model} AS model", _FEATURES)
-        .join(models, ["model", "feature"])
-        .groupBy("id")
-        .agg(F.expr("any_value(labels, true) AS labels"), F.expr("sort_array(collect_list(weights)) AS parts"))
+        examples.join(priors, "model")
+        .join(parts, "id", "left")
         .selectExpr("id", "labels", f"{summed} AS scores")
         .selectExpr("id", "labels", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
     )
 
 
+def evidence(examples: DataFrame, models: DataFrame) -> DataFrame:
+    """``id, weights`` for each feature of an example that its ``model`` knows. Most examples may share one."""
+    features = examples.selectExpr("id", "model", "explode(features) AS feature")
+    return salted_join(features, models, ["model", "feature"], spread_by="id").select("id", "weights")
+
+
 def likeliest_label() -> Column:
     """The answer with the fewest expected mistakes, from the columns of :func:`score`."""
     return F.expr("element_at(labels, int(array_position(odds, 1D)))")

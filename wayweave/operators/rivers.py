@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 from wayweave.operators.graph.cells import CellGraph
 from wayweave.operators.graph.search import reachable
 from wayweave.operators.graph.strong import vertex_zones, with_zones
-from wayweave.operators.graph.sweep import Flow, sweep
+from wayweave.operators.graph.sweep import Bags, Flow, sweep
 from wayweave.operators.skew import salted_join
 from wayweave.scratch import materialize
 
@@ -46,16 +44,16 @@ def strahler_order(graph: CellGraph) -> DataFrame:
     """``id, pool_id, strahler``. The order rises where two feeders of the highest order meet."""
     zoned = materialize(with_zones(graph))
     feeders = zoned.groupBy("source_zone", "target_zone").agg(F.expr("min(cell) AS cell"))
-    flow = Flow(merge=_two_highest, send=lambda orders, _: [_order_below(orders)], finish=_order_below)
-    pools = _sweep_pools(graph, zoned, feeders, "CAST(array() AS array<int>)", flow)
+    flow = Flow(merge=_two_highest, finish=_order_below, send=lambda _, orders, __: (np.arange(len(orders)), orders))
+    pools = _sweep_pools(graph, zoned, feeders, "CAST(array() AS array<double>)", flow)
     return pools.selectExpr("id", "pool_id", "int(result) AS strahler")
 
 
 def accumulated_cost(graph: CellGraph) -> DataFrame:
     """``id, pool_id, upstream_cost``: the cost of all edges upstream, shared out equally at forks."""
     zoned = materialize(with_zones(graph))
-    flow = Flow(merge=math.fsum, send=lambda load, n_out: load / n_out, finish=float)
-    return _sweep_pools(graph, zoned, zoned, "cost", flow).withColumnRenamed("result", "upstream_cost")
+    flow = Flow(merge=_sums, finish=np.bincount, send=lambda _, sums, n_out: (np.arange(len(sums)), sums / n_out))
+    return _sweep_pools(graph, zoned, zoned, "array(cost)", flow).withColumnRenamed("result", "upstream_cost")
 
 
 def estimate_upstream_size(graph: CellGraph) -> DataFrame:
@@ -67,7 +65,7 @@ def estimate_upstream_size(graph: CellGraph) -> DataFrame:
     """
     zoned = materialize(with_zones(graph))
     hashes = "array(xxhash64(source) / pow(2, 64) + 0.5, xxhash64(target) / pow(2, 64) + 0.5)"
-    flow = Flow(merge=_lowest_hashes, send=lambda sketch, _: sketch, finish=_distinct_count)
+    flow = Flow(merge=_lowest_hashes, finish=_distinct_counts, send=lambda sketches, *_: sketches)
     return _sweep_pools(graph, zoned, zoned, hashes, flow).selectExpr("id", "bigint(rint(result)) AS n_upstream")
 
 
@@ -79,20 +77,32 @@ def _sweep_pools(graph: CellGraph, zoned: DataFrame, links: DataFrame, load: str
     return salted_join(vertices, results, "pool_id", spread_by="id").select("id", "pool_id", "result")
 
 
-def _two_highest(parts: list[list[int]]) -> list[int]:
-    return sorted(order for part in parts for order in part)[-2:]
+def _two_highest(vertex: np.ndarray, order: np.ndarray) -> Bags:
+    is_high = vertex != np.append(vertex, [-1, -1])[2:]
+    return vertex[is_high], order[is_high]
+
+
+def _order_below(vertex: np.ndarray, order: np.ndarray, n_vertices: int) -> np.ndarray:
+    below = np.ones(n_vertices)
+    is_second_of_two = (np.diff(vertex, prepend=-1) == 0) & (np.diff(order, prepend=0) == 0)
+    np.maximum.at(below, vertex, order + is_second_of_two)
+    return below
 
 
-def _order_below(highest: list[int]) -> int:
-    return highest[-1] + highest.count(highest[-1]) - 1 if highest else 1
+def _sums(vertex: np.ndarray, cost: np.ndarray) -> Bags:
+    first = np.flatnonzero(np.diff(vertex, prepend=-1))
+    return vertex[first], np.add.reduceat(cost, first)
 
 
-def _lowest_hashes(parts: list[np.ndarray]) -> np.ndarray:
-    sketch = np.empty(0)
-    for start in range(0, len(parts), 64):
-        sketch = np.unique(np.concatenate([sketch, *parts[start : start + 64]]))[:_SKETCH_SIZE]
-    return sketch
+def _lowest_hashes(vertex: np.ndarray, hashes: np.ndarray) -> Bags:
+    is_new = (np.diff(vertex, prepend=-1) != 0) | (np.diff(hashes, prepend=-1) != 0)
+    vertex, hashes = vertex[is_new], hashes[is_new]
+    is_low = vertex != np.append(np.full(_SKETCH_SIZE, -1), vertex)[: len(vertex)]
+    return vertex[is_low], hashes[is_low]
 
 
-def _distinct_count(sketch: np.ndarray) -> float:
-    return max(len(sketch), 1) if len(sketch) < _SKETCH_SIZE else (_SKETCH_SIZE - 1) / sketch[-1]
+def _distinct_counts(vertex: np.ndarray, hashes: np.ndarray, n_vertices: int) -> np.ndarray:
+    ends = np.searchsorted(vertex, np.arange(n_vertices + 1))
+    counts = np.maximum(np.diff(ends), 1.0)
+    counts[counts == _SKETCH_SIZE] = (_SKETCH_SIZE - 1) / hashes[ends[1:][counts == _SKETCH_SIZE] - 1]
+    return counts

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from wayweave.session import HOT_KEY_ROWS
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join in which the rows of a hot key are divided by the column ``spread_by``.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str | list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An ``inner`` or ``left`` join in which the rows of a hot key are divided by the columns ``spread_by``.
 
     Adaptive execution splits skewed joins only between plain shuffles, not where ``lookup`` is
     an aggregate by the same key. ``rows`` is read twice.
     """
-    limit = HOT_KEY_ROWS.read(rows.sparkSession)
+    limit, key = HOT_KEY_ROWS.read(rows.sparkSession), [key] if isinstance(key, str) else key
     # There is at most one hot key per ``limit`` rows.
     hot = F.broadcast(rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {limit}) AS _n_salts")).where("_n_salts > 1"))
 
@@ -23,7 +25,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
 
     shares = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_n_salts, 1))")
     copies = salted(lookup, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
-    return shares.join(copies, [key, "_salt"], how).drop("_salt")
+    return shares.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, *aggregates: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayweave.operators.graph.cells import CellGraph, divide_for_searches
+from wayweave.operators.graph.cells import CellGraph, divide
 from wayweave.operators.graph.routes import shortest_paths
 from wayweave.operators.legacy import LegacyNetwork
 from wayweave.operators.trials import ROUTE_TABLE, edges_on_paths
@@ -22,7 +22,7 @@ def stream_route_requests(
     """Stream the requests and store, once per trial, its status, its quickest time and its route."""
     legacy = LegacyNetwork.read(spark, data_dir)
     store = Store(spark, output)
-    handle = partial(answer_requests, legacy, divide_for_searches(legacy.graph("time")))
+    handle = partial(answer_requests, legacy, divide(legacy.graph("time")))
     replay_feed(store, data_dir, "route_requests", handle, n_deliveries)
     return store.read("answers")
 
