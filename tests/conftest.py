@@ -9,7 +9,11 @@ import pytest
 from tests.helpers import rows_of
 from tests.model.odd_tables import OddTables, write_tables
 from tests.model.world import World
-from wayweave.session import build_session
+from wayweave.session import CELL_EDGES, build_session
+from wayweave.sources.store import Store
+
+# Marks a run of a job with cells so small that the largest island of its graph spans several.
+CUT = "+cut"
 
 
 def pytest_addoption(parser):
@@ -24,6 +28,9 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "world" in metafunc.fixturenames:
         names = [*metafunc.config.getoption("worlds").split(","), *getattr(metafunc.module, "MORE_WORLDS", ())]
+        mark = metafunc.definition.get_closest_marker("job")
+        if mark and mark.kwargs["cut"]:
+            names.append(names[0] + CUT)
         metafunc.parametrize("world", list(dict.fromkeys(names)), indirect=True)
 
 
@@ -69,6 +76,7 @@ def open_world(spark, tmp_path_factory):
         return folder
 
     def by_name(name):
+        name = name.removesuffix(CUT)
         if name not in worlds:
             worlds[name] = World(folder_of(name))
         return worlds[name]
@@ -82,22 +90,38 @@ def world(request, open_world):
 
 
 @pytest.fixture(scope="module")
-def running_jobs(request, spark, open_world):
+def running_jobs(request, spark, open_world, tmp_path_factory):
     """The jobs of a module's selected tests, started together because small jobs mostly wait."""
 
-    def run(job, folder):
-        return rows_of(job(spark, folder))
-
-    with ThreadPoolExecutor(5) as pool:
-        yield {
-            item: pool.submit(run, mark.kwargs["run"], open_world(item.callspec.params["world"]).folder)
-            for item in request.session.items
-            if item.module is request.module and (mark := item.get_closest_marker("job"))
-        }
+    def outcome(item, output, run, cut):
+        name, session = item.callspec.params["world"], spark.newSession()
+        if name.endswith(CUT):
+            session.conf.set(CELL_EDGES.key, max(2 * open_world(name).largest_island(cut) // 3, 1))
+            session.conf.set("spark.sql.shuffle.partitions", 2)
+        options = {"output": output} if "stored" in item.fixturenames else {}
+        if options and not name.endswith(CUT):
+            run(session, open_world(name).folder, **options)
+        return rows_of(run(session, open_world(name).folder, **options)), output
+
+    items = [item for item in request.session.items if item.module is request.module and item.get_closest_marker("job")]
+    for item in items:
+        open_world(item.callspec.params["world"])
+    with ThreadPoolExecutor(7) as pool:
+        started = {}
+        for item in items:
+            output = str(tmp_path_factory.mktemp("job"))
+            started[item] = pool.submit(outcome, item, output, **item.get_closest_marker("job").kwargs)
+        yield started
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def report(request, world, running_jobs):
     """The rows that the test's job returns for the test's world."""
-    return running_jobs[request.node].result()
+    return running_jobs[request.node].result()[0]
+
+
+@pytest.fixture
+def stored(request, spark, world, running_jobs):
+    """The store of the test's job, which has then run twice with the same ``output``."""
+    return Store(spark, running_jobs[request.node].result()[1])

@@ -1,15 +1,17 @@
 """Assertions that several test modules share."""
 
 import math
-from collections import namedtuple
+from collections import defaultdict, namedtuple
 from itertools import pairwise
 
 import pytest
 
+from wayweave.operators.network import read_network
 
-def job(run):
-    """Name the job whose rows a test receives as ``report``."""
-    return pytest.mark.job(run=run)
+
+def job(run, cut=None):
+    """Name the job whose rows a test receives as ``report``, and the network to ``cut`` for a second run."""
+    return pytest.mark.job(run=run, cut=cut)
 
 
 def map_tables(spark, positions, ways):
@@ -53,6 +55,42 @@ def assert_numbered(numbers):
     assert numbers == list(range(1, len(numbers) + 1))
 
 
+def assert_stored_network(stored, name, model, nodes):
+    """The store holds the model's ways, vertices and edges once each, with their geometry and tags."""
+    network = read_network(stored, name)
+    edges = network.edges.withColumnsRenamed({"source_node_id": "source", "target_node_id": "target"})
+
+    def described(table, *key):
+        for *names, geom, tags in rows_of(table.select(*key, "geom", "tags")):
+            points = [tuple(point.values()) for point in (geom if isinstance(geom, list) else [geom])]
+            yield *names, points, sorted(tags or ())
+
+    def tags_of(element):
+        return sorted(element.tags.items())
+
+    lines = [(key, line, tags_of(model.ways[key])) for key, line in model.lines.items()]
+    assert_rows(described(network.ways, "osm_id"), lines)
+    points = [(key, [point], tags_of(nodes[key])) for key, point in model.vertices.items()]
+    assert_rows(described(network.vertices, "id"), points)
+    pieces = [(*edge, line, tags_of(model.ways[edge.osm_id])) for edge, line in model.edges.items()]
+    assert_rows(described(edges, "osm_id", "piece", "source", "target"), pieces)
+
+
+def assert_stored_routes(stored, graph, requests, costs):
+    """The store's route table holds a path of the right cost for each routed trial; returns their lengths."""
+    steps = defaultdict(list)
+    for step in sorted(rows_of(stored.read("route_result")), key=lambda step: step.path_seq):
+        steps[step.trial].append(step)
+    assert steps.keys() == costs.keys()
+    for trial, route in steps.items():
+        nodes = [requests[trial][0]]
+        for step in route:
+            nodes.append(step.source + step.target - nodes[-1])
+        edges = [(s.osm_id, s.piece, s.source, s.target) if hasattr(s, "piece") else s.gid for s in route]
+        assert_path(graph, nodes, edges, requests[trial], costs[trial])
+    return {trial: len(route) for trial, route in steps.items()}
+
+
 def ids_in(text):
     return [int(part) for part in text.split(",")]
 

@@ -1,4 +1,8 @@
-from tests.helpers import assert_numbered, assert_rows, job
+from copy import copy
+
+import pytest
+
+from tests.helpers import assert_numbered, assert_rows, assert_stored_network, job
 from tests.model import networks, plane
 from wayweave.plans import builds, staging
 
@@ -8,53 +12,49 @@ def assert_numbered_rows(report, expected):
     assert_rows([row[1:] for row in report], expected)
 
 
-@job(builds.build_pedestrian_network)
-def test_pedestrian_network(report, world):
-    assert_numbered_rows(report, world.map.network("pedestrian").general_rows())
-
-
-@job(builds.build_waterway_network)
-def test_waterway_network(report, world):
-    assert_numbered_rows(report, world.map.network("waterway").general_rows())
-
-
-@job(builds.build_power_network)
-def test_power_network(report, world):
-    assert_numbered_rows(report, world.map.network("power").general_rows())
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=job(getattr(builds, f"build_{name}_network"))) for name in networks.GENERAL]
+)
+def test_general_network(name, report, world, stored):
+    assert_numbered_rows(report, world.map.network(name).general_rows())
+    assert_stored_network(stored, name, world.map.network(name), world.map.nodes)
 
 
 @job(builds.build_routing_network)
-def test_standard_road_network(report, world):
+def test_standard_road_network(report, world, stored):
     assert_numbered_rows(report, world.map.network("routing").road_rows())
+    assert_stored_network(stored, "routing", world.map.network("routing"), world.map.nodes)
 
 
 @job(builds.build_corrected_routing_network)
-def test_corrected_road_network(report, world):
-    assert_numbered_rows(report, world.map.network("corrected_routing").corrected_rows())
+def test_corrected_road_network(report, world, stored):
+    roads = copy(world.map.network("corrected_routing"))
+    assert_numbered_rows(report, roads.corrected_rows())
+    reported = {(row.osm_id, row.piece, row.source, row.target) for row in report}
+    roads.edges = {edge: line for edge, line in roads.edges.items() if edge in reported}
+    assert_stored_network(stored, "corrected_routing", roads, world.map.nodes)
 
 
 @job(builds.build_network_by_node_id)
-def test_network_by_node_id(report, world):
-    roads, positions, expected = world.map.network("routing"), world.map.positions, []
+def test_network_by_node_id(report, world, stored):
+    roads, positions, expected = copy(world.map.network("routing")), world.map.positions, []
+    roads.edges = {}
     for key, way in roads.ways.items():
         path = networks.line_of(way.nodes, {node: node for node in way.nodes if node in positions})
         stops = [place for place, node in enumerate(path) if node in roads.vertices]
         for piece, (start, end) in enumerate(zip(stops, stops[1:]), 1):
             line = [positions[node] for node in path[start : end + 1]]
             expected.append((key, piece, path[start], path[end], len(line), plane.planar_length(line)))
+            roads.edges[networks.Edge(*expected[-1][:4])] = line
     assert_numbered_rows(report, expected)
+    assert_stored_network(stored, "routing", roads, world.map.nodes)
 
 
 @job(builds.build_custom_networks)
-def test_custom_networks_do_not_affect_each_other(report, world):
-    rules, expected = world.table("profile_rules"), []
-    for profile in {rule.profile for rule in rules}:
-
-        def accepts(tags, profile=profile):
-            own = (rule for rule in rules if rule.profile == profile and rule.tag_key in tags)
-            return {rule.accepts for rule in own if rule.tag_value in (None, tags[rule.tag_key])} == {True}
-
-        network = networks.Network(world.map.positions, world.map.ways, accepts, joins_shared_nodes=False)
+def test_custom_networks_do_not_affect_each_other(report, world, stored):
+    expected = []
+    for profile, network in world.custom_networks(world.map).items():
+        assert_stored_network(stored, profile, network, world.map.nodes)
         expected += [(profile, *row) for row in network.general_rows()]
         assert_numbered(row.id for row in report if row.profile == profile)
     assert_rows([(row.profile, *row[2:]) for row in report], expected)

@@ -34,7 +34,7 @@ def test_tag_statistics(report, world):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-@job(estimates.approx_route_costs)
+@job(estimates.approx_route_costs, cut="routing")
 def test_route_estimates_are_tight_upper_bounds(report, world):
     graph = both_ways(world.map.network("routing").metres)
     least = {trial: graphs.least_cost(graph, *pair) for trial, pair in world.requests.items()}

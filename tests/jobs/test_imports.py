@@ -1,6 +1,6 @@
 import pytest
 
-from tests.helpers import assert_numbered, assert_rows, job
+from tests.helpers import assert_numbered, assert_rows, assert_stored_network, job, rows_of
 from tests.model import networks
 from wayweave.plans import imports
 
@@ -12,7 +12,7 @@ from wayweave.plans import imports
         pytest.param("xml", marks=job(imports.read_xml_extracts)),
     ],
 )
-def test_newest_copy_of_each_element_is_kept(file_format, report, world):
+def test_newest_copy_of_each_element_is_kept(file_format, report, world, stored):
     imported = world.imported_map(file_format)
     expected = [
         (item.kind, item.id, item.file_id, item.version, item.lon, item.lat)
@@ -20,21 +20,38 @@ def test_newest_copy_of_each_element_is_kept(file_format, report, world):
         for item in [*imported.nodes.values(), *imported.ways.values()]
     ]
     assert_rows(report, expected)
+    unreadable = [(file_id, True) for file_id, items in world.files(file_format).items() if items is None]
+    assert_rows(rows_of(stored.read("damaged_files").selectExpr("file_id", "reason != '' AS is_told")), unreadable)
 
 
 @job(imports.import_pbf_networks)
-def test_networks_from_pbf_files(report, world):
+def test_networks_from_pbf_files(report, world, stored):
     imported = world.imported_map("pbf")
     for name in networks.GENERAL:
         assert_numbered(row.id for row in report if row.profile == name)
+        assert_stored_network(stored, name, imported.network(name), imported.nodes)
     expected = [(name, *row) for name in networks.GENERAL for row in imported.network(name).general_rows()]
     assert_rows([(row.profile, *row[2:]) for row in report], expected)
 
 
 @job(imports.import_xml_routing_network)
-def test_road_network_from_xml_files(report, world):
+def test_road_network_from_xml_files(report, world, stored):
+    imported = world.imported_map("xml")
     assert_numbered(row.gid for row in report)
-    assert_rows([row[1:] for row in report], world.imported_map("xml").network("routing").road_rows())
+    assert_rows([row[1:] for row in report], imported.network("routing").road_rows())
+    assert_stored_network(stored, "routing", imported.network("routing"), imported.nodes)
+
+
+@job(imports.import_custom_networks)
+def test_own_profiles_from_files_of_both_formats(report, world, stored):
+    imported, expected = world.imported_map("xml", "pbf"), []
+    for name, network in world.custom_networks(imported).items():
+        expected += [(name, *row) for row in network.general_rows()]
+        assert_numbered(row.id for row in report if row.profile == name)
+        assert_stored_network(stored, name, network, imported.nodes)
+    assert_rows([(row.profile, *row[2:]) for row in report], expected)
+    n_unreadable = [*world.files("xml").values(), *world.files("pbf").values()].count(None)
+    assert stored.read("damaged_files").count() == n_unreadable
 
 
 @job(imports.audit_extract_files)

@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.helpers import assert_rows, close, job
+from tests.helpers import assert_rows, close, job, rows_of
 from tests.model import graphs, networks, plane
 from wayweave.plans import quality, structure
 
@@ -65,7 +65,7 @@ def test_edge_chains(report, roads):
 
 
 @job(structure.partition_road_network)
-def test_regions_are_balanced_and_beat_strips(report, roads):
+def test_regions_are_balanced_and_beat_strips(report, roads, stored):
     region, n = {row.id: row.region_id for row in report}, len(roads.vertices)
     by_longitude = sorted(roads.vertices, key=lambda vertex: (roads.vertices[vertex][0], vertex))
     strip = {vertex: 16 * place // n for place, vertex in enumerate(by_longitude)}
@@ -78,6 +78,9 @@ def test_regions_are_balanced_and_beat_strips(report, roads):
         0 <= number < 16 and size <= math.ceil(1.1 * n / 16) for number, size in Counter(region.values()).items()
     )
     assert len(cut) * (2 if n >= 20_000 else 1) <= len(cut_by_strips)
+    for table, edges in (("cut_edges", cut), ("edges", roads.edges.keys() - cut)):
+        rows = rows_of(stored.read(table).select("osm_id", "piece", "source", "target", "region_id"))
+        assert_rows(rows, [(*edge, region[edge.source]) for edge in edges])
 
 
 @job(structure.network_length_by_tile)

@@ -1,14 +1,14 @@
 from collections import defaultdict
 from datetime import timedelta
 
-from tests.helpers import assert_rows, job
+from tests.helpers import assert_rows, assert_stored_network, assert_stored_routes, job, rows_of
 from tests.model import graphs, networks, plane
 from wayweave.plans import updates
 from wayweave.streaming import downloads, edits, requests
 
 
 @job(updates.update_routing_network)
-def test_updated_network_equals_a_fresh_build(report, world):
+def test_updated_network_equals_a_fresh_build(report, world, stored):
     roads, expected = world.edited_map.network("routing"), []
     for edge in roads.edges:
         tags = roads.ways[edge.osm_id].tags
@@ -16,6 +16,7 @@ def test_updated_network_equals_a_fresh_build(report, world):
         expected.append((*edge, tags.get("name"), networks.oneway(tags)[0], *lengths, *roads.standard_times(edge)))
     assert len({row.gid for row in report} - {None}) == len(report)
     assert_rows([row[1:] for row in report], expected)
+    assert_stored_network(stored, "routing", roads, world.edited_map.nodes)
 
 
 @job(updates.ways_touched_by_changes)
@@ -48,10 +49,12 @@ def test_streamed_ways_end_in_their_latest_state(report, world):
 
 
 @job(edits.stream_edit_activity)
-def test_streamed_activity_counts_late_edits_in_their_own_hour(report, world):
+def test_streamed_activity_counts_late_edits_in_their_own_hour(report, world, stored):
     newest_first = sorted(world.table("node_changes"), key=lambda change: -change.change_id)
-    groups = defaultdict(list)
-    for edit in {(change.id, change.version): change for change in newest_first}.values():
+    groups, first_sent = defaultdict(list), {(change.id, change.version): change for change in newest_first}
+    untimed = [(*key, edit.change_id) for key, edit in first_sent.items() if not edit.edited_at]
+    assert_rows(rows_of(stored.read("untimed_edits").select("id", "version", "change_id")), untimed)
+    for edit in first_sent.values():
         if edit.edited_at:
             tile = (None if value is None else value // 10**7 for value in (edit.lon, edit.lat))
             is_late = edit.received_at - edit.edited_at > timedelta(hours=1)
@@ -61,8 +64,8 @@ def test_streamed_activity_counts_late_edits_in_their_own_hour(report, world):
     )
 
 
-@job(requests.stream_route_requests)
-def test_streamed_requests_are_answered_once(report, world):
+@job(requests.stream_route_requests, cut="legacy")
+def test_streamed_requests_are_answered_once(report, world, stored):
     graph, expected = world.legacy_graph("cost_s"), []
     for trial, ends in world.legacy_requests.items():
         seconds = graphs.least_cost(graph, *ends)
@@ -70,6 +73,8 @@ def test_streamed_requests_are_answered_once(report, world):
         reasons |= {"unreachable": seconds is None, "routed": True}
         expected.append((trial, next(status for status, applies in reasons.items() if applies), seconds))
     assert_rows(report, expected)
+    routed = {row.trial: row.seconds for row in report if row.status == "routed"}
+    assert_stored_routes(stored, graph, world.legacy_requests, routed)
 
 
 @job(downloads.stream_extract_files)

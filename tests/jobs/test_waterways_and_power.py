@@ -4,7 +4,7 @@ from graphlib import TopologicalSorter
 
 import pytest
 
-from tests.helpers import assert_depth_first, assert_rows, close, job
+from tests.helpers import assert_depth_first, assert_rows, close, job, rows_of
 from tests.model import graphs
 from tests.model.networks import Edge
 from tests.model.world import both_ways, downstream, upstream
@@ -25,8 +25,8 @@ def pools_in_flow_order(rivers):
     return pool, {own: arriving[own] for own in TopologicalSorter(feeders).static_order()}
 
 
-@job(waterways.outlet_watersheds)
-def test_watersheds_are_trees_of_cheapest_paths(report, world, rivers):
+@job(waterways.outlet_watersheds, cut="waterway")
+def test_watersheds_are_trees_of_cheapest_paths(report, world, rivers, stored):
     graph = upstream(rivers.length)
     costs = {root: graphs.distances(graph, root) for root in world.roots("outlet")}
     expected = [(root, vertex, cost) for root in costs for vertex, cost in costs[root].items() if vertex != root]
@@ -34,9 +34,14 @@ def test_watersheds_are_trees_of_cheapest_paths(report, world, rivers):
     for row in report:
         first_edge = Edge(row.osm_id, row.piece, row.source_node_id, row.target_node_id)
         assert close(row.agg_cost, rivers.length[first_edge] + costs[row.root][row.target_node_id])
+    full_rows = rows_of(stored.read("watersheds"))
+    assert_rows([(row.root, row.source_node_id, row.agg_cost) for row in full_rows], expected)
+    for row in full_rows:
+        line = rivers.edges[row.osm_id, row.piece, row.source_node_id, row.target_node_id]
+        assert [tuple(point.values()) for point in row.geom] == line and dict(row.tags) == rivers.ways[row.osm_id].tags
 
 
-@job(waterways.full_catchments)
+@job(waterways.full_catchments, cut="waterway")
 def test_full_catchments(report, world, rivers):
     graph = upstream(rivers.length)
     expected = [
@@ -48,7 +53,7 @@ def test_full_catchments(report, world, rivers):
     assert_rows(report, expected)
 
 
-@job(waterways.waterway_spanning_trees)
+@job(waterways.waterway_spanning_trees, cut="waterway")
 def test_spanning_trees(report, world, rivers):
     graph, expected = both_ways(rivers.length), {}
     for root in sorted(world.roots("outlet") & graph.keys()):
@@ -58,7 +63,7 @@ def test_spanning_trees(report, world, rivers):
     assert_rows([row[:3] for row in report], [(vertex, *tree) for vertex, tree in expected.items()])
 
 
-@job(waterways.downstream_mouths)
+@job(waterways.downstream_mouths, cut="waterway")
 def test_downstream_mouths(report, rivers):
     graph = downstream(rivers.metres)
     mouths = {vertex for vertex, arcs in graph.items() if all(head == vertex for head, _, _ in arcs)}
@@ -84,7 +89,7 @@ def test_river_systems(report, rivers):
     assert_rows(report, expected)
 
 
-@job(waterways.waterway_loops)
+@job(waterways.waterway_loops, cut="waterway")
 def test_waterway_loops(report, rivers):
     pool = graphs.zones(downstream(rivers.length))
     circling = {edge: pool[edge.source] for edge in rivers.edges if pool[edge.source] == pool[edge.target]}
@@ -92,7 +97,7 @@ def test_waterway_loops(report, rivers):
     assert_rows(report, [(*edge, loop, sizes[loop]) for edge, loop in circling.items()])
 
 
-@job(waterways.stream_order)
+@job(waterways.stream_order, cut="waterway")
 def test_stream_order(report, rivers):
     (pool, arriving), order = pools_in_flow_order(rivers), {}
     for own, edges in arriving.items():
@@ -101,7 +106,7 @@ def test_stream_order(report, rivers):
     assert_rows(report, [(vertex, own, order[own]) for vertex, own in pool.items()])
 
 
-@job(waterways.flow_accumulation)
+@job(waterways.flow_accumulation, cut="waterway")
 def test_flow_accumulation(report, rivers):
     (pool, arriving), load = pools_in_flow_order(rivers), {}
     n_leaving = Counter(pool[edge.source] for edge in rivers.edges if pool[edge.source] != pool[edge.target])
@@ -111,13 +116,13 @@ def test_flow_accumulation(report, rivers):
     assert_rows(report, [(vertex, own, load[own]) for vertex, own in pool.items()])
 
 
-@job(waterways.approx_upstream_size)
+@job(waterways.approx_upstream_size, cut="waterway")
 def test_small_upstream_sizes_are_exact(report, rivers):
     graph = upstream(rivers.length)
     assert_rows(report, [(vertex, len(graphs.distances(graph, vertex))) for vertex in graph])
 
 
-@job(power.power_supply_reach)
+@job(power.power_supply_reach, cut="power")
 def test_power_supply_reach(report, world):
     graph = both_ways(world.map.network("power").metres)
     supplied = {plant: graphs.distances(graph, plant) for plant in world.roots("plant") & graph.keys()}
@@ -130,7 +135,7 @@ def test_power_supply_reach(report, world):
     )
 
 
-@job(power.critical_power_lines)
+@job(power.critical_power_lines, cut="power")
 def test_critical_power_lines(report, world):
     lines = world.map.network("power").length
     graph, expected = both_ways(lines), []

@@ -1,12 +1,13 @@
 """A folder of input tables as plain Python objects."""
 
-from functools import cached_property
+from collections import Counter
+from functools import cached_property, partial
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
 from tests.model import files, graphs
-from tests.model.networks import Map
+from tests.model.networks import Map, Network
 
 
 class World:
@@ -41,9 +42,10 @@ class World:
         read = files.read_pbf if file_format == "pbf" else files.read_xml
         return {row.file_id: read(row.body) for row in self.table(f"{file_format}_extracts")}
 
-    def imported_map(self, file_format):
+    def imported_map(self, *file_formats):
         copies = [
             SimpleNamespace(**vars(item), file_id=file_id)
+            for file_format in file_formats
             for file_id, items in sorted(self.files(file_format).items())
             for item in items or ()
         ]
@@ -72,6 +74,26 @@ class World:
     def legacy_roots(self, kind):
         return {root: self.vertex_of[root] for root in self.roots(kind) if root in self.vertex_of}
 
+    def custom_networks(self, source):
+        """The network of each profile of the rule table, on a map."""
+        rules = self.table("profile_rules")
+
+        def accepts(profile, tags):
+            own = (rule for rule in rules if rule.profile == profile and rule.tag_key in tags)
+            return {rule.accepts for rule in own if rule.tag_value in (None, tags[rule.tag_key])} == {True}
+
+        profiles = {rule.profile for rule in rules}
+        return {name: Network(source.positions, source.ways, partial(accepts, name), False) for name in profiles}
+
+    def largest_island(self, network):
+        """The number of edges on the largest island of a built network, or of the legacy one."""
+        edges = self.legacy_edges.values() if network == "legacy" else self.map.network(network).edges
+        links = [(edge.source, edge.target) for edge in edges if None not in (edge.source, edge.target)]
+        if network == "corrected_routing":
+            links = [row[3:5] for row in self.map.network(network).corrected_rows()]
+        island = graphs.islands(links)
+        return max(Counter(island[source] for source, _ in links).values(), default=0)
+
     def legacy_graph(self, cost):
         return graphs.graph_of(
             (edge.gid, edge.source, edge.target, getattr(edge, cost), getattr(edge, f"reverse_{cost}"))
