@@ -39,37 +39,49 @@ def compare_groups(
 ) -> tuple[DataFrame, DataFrame, int]:
     """The links between the members (``group, set, size, tokens``) of pairs of groups (``left, right``).
 
-    Large groups are divided into *slices*, and a tile is a pair of slices. With ``neighbours_only``, a
-    slice meets only itself and the next, and just the first slices of different groups meet. With
-    ``spanning``, a tile reports no more links than it has sets, which connect the same sets.
+    The larger group of a pair is its *host*, and all guests of a host are compared with it together, so
+    that it is not sent to each of them. Both sides are divided into *slices*, the host's first, and a
+    tile is a pair of slices. With ``neighbours_only``, a slice of the host meets only itself and the
+    next, and a slice of guests meets one of the host. With ``spanning``, a tile reports no more links
+    than it has sets, which connect the same sets.
 
-    Returns the links (``source, target, jaccard``), the pairs with tiles left out, and their number.
+    Returns the links (``source, target, jaccard``), the pairs with tiles left out, and how many hosts those have.
     """
-    per_slice = TILE_SETS.read(members.sparkSession)
-    n_slices = f"least(count(*), ceil(greatest(count(*) / {per_slice}, sum(size) / {_TILE_TOKENS}))) AS n_slices"
-    groups = materialize(members.groupBy("group").agg(F.expr(n_slices)))
-    for side in ("left", "right"):
-        pairs = pairs.join(groups.toDF(side, f"n_{side}"), side)
-    is_partial = f"{neighbours_only} AND n_left + n_right > IF(left = right, 4, 2)"
-    pairs, n_partial = materialize_and_count(pairs, where=is_partial)
-
-    last_left, last_right = "n_left - 1", "n_right - 1"
+    groups = materialize(members.groupBy("group").agg(F.expr("(count(*) AS n_sets, sum(size) AS n_tokens, group) a")))
+    visits = materialize(
+        pairs.join(groups.toDF("left", "a"), "left")
+        .join(groups.toDF("right", "b"), "right")
+        .selectExpr("greatest(a, b) AS host", "IF(left = right, NULL, least(a, b)) AS guest")
+    )
+
+    def n_slices(n_sets: str, n_tokens: str) -> str:
+        per_slice = TILE_SETS.read(members.sparkSession)
+        return f"coalesce(least({n_sets}, ceil(greatest({n_sets} / {per_slice}, {n_tokens} / {_TILE_TOKENS}))), 0)"
+
+    hosts = visits.groupBy(F.expr("host.group AS host"), F.expr(f"{n_slices('host.n_sets', 'host.n_tokens')} AS n_own"))
+    guests = F.expr(f"{n_slices('sum(guest.n_sets)', 'sum(guest.n_tokens)')} AS n_guest")
+    is_partial = f"{neighbours_only} AND n_own > 1"
+    hosts = hosts.agg(guests, F.expr("any(guest IS NULL) AS meets_itself"))
+    hosts, n_partial = materialize_and_count(hosts, where=is_partial)
+
+    last = "n_own + n_guest - 1"
+    others = f"IF(is_guest, sequence(0, n_own - 1), sequence(IF(meets_itself, 0, n_own), {last}))"
     if neighbours_only:
-        last_left, last_right = f"IF(left = right, {last_left}, 0)", f"IF(left = right, least(i + 1, {last_right}), 0)"
-    seats = (
-        pairs.selectExpr("*", f"explode(sequence(0, {last_left})) AS i")
-        .repartition("left", "right", "i")
-        .selectExpr("*", f"explode(sequence(IF(left = right, i, 0), {last_right})) AS j")
+        own = "filter(sequence(slice - 1, slice + 1), other -> meets_itself AND other BETWEEN 0 AND n_own - 1)"
+        visiting = f"array_remove(sequence(slice, {last}, n_own), slice)"
+        others = f"IF(is_guest, array(slice % n_own), concat({own}, {visiting}))"
+    invited = visits.where("guest IS NOT NULL").selectExpr("host.group AS host", "guest.group", "true AS is_guest")
+    parties = hosts.selectExpr("*", "host AS group", "false AS is_guest").unionByName(invited.join(hosts, "host"))
+    seated = (
+        salted_join(members, parties, "group", "set")
+        .withColumn("slice", F.expr("IF(is_guest, n_own + pmod(set, n_guest), pmod(set, n_own))"))
+        .selectExpr("host", "slice", f"explode({others}) AS other", "set", "tokens")
         .selectExpr(
-            "concat_ws(' ', left, i, right, j) AS tile",
-            f"stack(2, left, i, {_LEFT}, right, j, {_RIGHT}) AS (group, slice, side)",
-            "left = right AND i = j AS is_mirror",
+            "concat_ws(' ', host, least(slice, other), greatest(slice, other)) AS tile",
+            f"IF(slice <= other, {_LEFT}, 0) + IF(slice >= other, {_RIGHT}, 0) AS sides",
+            "set",
+            "tokens",
         )
-        .where(f"side = {_LEFT} OR NOT is_mirror")
-    )
-    sliced = salted_join(members, groups, "group", "set").withColumn("slice", F.expr("pmod(set, n_slices)"))
-    seated = sliced.join(seats, ["group", "slice"]).selectExpr(
-        "tile", f"IF(is_mirror, {_LEFT | _RIGHT}, side) AS sides", "set", "tokens"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -83,7 +95,8 @@ def compare_groups(
 
     tiles = spread(seated, "tile").sortWithinPartitions("tile", "set")
     links = map_partitions(tiles, compare, "source bigint, target bigint, jaccard double")
-    return links, pairs.where(is_partial).select("left", "right"), n_partial
+    visits = visits.selectExpr("host.group AS left", "coalesce(guest.group, host.group) AS right")
+    return links, visits.join(hosts.where(is_partial).selectExpr("host AS left"), "left"), n_partial
 
 
 def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -93,7 +106,7 @@ def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     ``|X ∩ Y| = |P ∩ X| + |P ∩ Y| - |P| + |D(X) ∩ D(Y)|``.
     """
     sizes = np.array([len(tokens) for tokens in sets])
-    pivot = sets[np.argsort(sizes)[(len(sets) - 1) // 2]]
+    pivot = sets[left[np.argsort(sizes[left])[(len(left) - 1) // 2]]]
     tokens, owner = np.concatenate(sets), owners(sizes)
     place = np.minimum(np.searchsorted(pivot, tokens), len(pivot) - 1)
     is_common = pivot[place] == tokens
