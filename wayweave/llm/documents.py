@@ -7,6 +7,7 @@ texts under one id, and a retried task computes it alike.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ KEY_TYPE = "struct<id: bigint, variant: bigint>"
 KEY_LAYOUT = np.dtype([("id", "<i8"), ("variant", "<i8")])
 
 _NO_ID = -(2**63)
+_SIEVE_WORDS = 1 << 20
 
 
 def document_key() -> Column:
@@ -59,5 +61,26 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return once.join(unwanted.select(F.col("doc").alias(key)), key, "left_anti").drop(key)
 
 
+def sieve(docs: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be a ``doc`` of ``listed``, and the rest, both without a shuffle.
+
+    Only the former need to be joined. The sieve is a Bloom filter of bounded size. With tens of
+    millions of keys it fills up and lets ever more rows through, which changes no result.
+    """
+
+    def word_and_bits(of: Column) -> tuple[Column, Column]:
+        digest = F.xxhash64(of)
+        places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return digest.bitwiseAND(_SIEVE_WORDS - 1), reduce(Column.bitwiseOR, bits)
+
+    word, bits = _unused_name(), _unused_name()
+    own_word, own_bits = word_and_bits(F.col("doc"))
+    words = listed.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    own_word, own_bits = word_and_bits(key)
+    fits = (F.col(word) == own_word) & (F.col(bits).bitwiseOR(own_bits) == F.col(bits))
+    return docs.join(F.broadcast(words), fits, "left_semi"), docs.join(F.broadcast(words), fits, "left_anti")
+
+
 def _unused_name() -> str:
     return f"key_{uuid.uuid4().hex}"

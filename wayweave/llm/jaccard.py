@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wayweave.llm.arrays import runs
 from wayweave.llm.batches import Columns, binaries, map_batches, with_text_columns
-from wayweave.llm.documents import KEY_TYPE, id_of, keyed_texts, with_findings, without_documents
+from wayweave.llm.documents import KEY_TYPE, id_of, keyed_texts, sieve, with_findings, without_documents
 from wayweave.llm.set_answers import compare_groups
 from wayweave.llm.set_index import TokenOrder, family_pairs, index_entries
 from wayweave.llm.shingles import ShingleSets
@@ -89,7 +89,8 @@ class _Join:
         paired = self.pairs.selectExpr("explode(array(left, right)) AS group").distinct()
         examples = self.sets.groupBy("set").agg(F.min("doc").alias("doc"))
         needed = materialize(families.join(paired, "group").join(examples, "set"))
-        members = with_text_columns(texts.join(needed, "doc").dropDuplicates(["doc"]), tokens_of, "tokens binary")
+        members = sieve(texts, F.col("doc"), needed)[0].join(needed, "doc").dropDuplicates(["doc"])
+        members = with_text_columns(members, tokens_of, "tokens binary")
         self.members = materialize(members.select("group", "set", "size", "tokens"))
 
 
