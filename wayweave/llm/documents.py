@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.llm.buckets import records_of
+from wayweave.scratch import materialize
 
 KEY_TYPE = "struct<id: bigint, variant: bigint>"
 KEY_LAYOUT = np.dtype([("id", "<i8"), ("variant", "<i8")])
@@ -54,11 +55,17 @@ def with_findings(docs: DataFrame, findings: DataFrame, key: Column | None = Non
     return keyed.join(findings.toDF(name, *added), name, "left").drop(name)
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """One row of each document that is not a ``doc`` of ``unwanted``. The texts are shuffled once."""
+def only_keepers(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each document that is its own ``keeper`` in ``groups`` (``doc, keeper, n_rows``).
+
+    Only the texts of documents that go or are repeated have to be shuffled.
+    """
     key = _unused_name()
-    once = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return once.join(unwanted.select(F.col("doc").alias(key)), key, "left_anti").drop(key)
+    listed = materialize(groups.where("doc != keeper OR n_rows > 1").selectExpr("doc", "doc != keeper AS goes"))
+    doubtful, clear = sieve(docs, document_key(), listed)
+    once = doubtful.withColumn(key, document_key()).dropDuplicates([key])
+    staying = once.join(listed.where("goes").select(F.col("doc").alias(key)), key, "left_anti")
+    return clear.union(staying.drop(key))
 
 
 def sieve(docs: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wayweave.llm.arrays import owners, ranges
 from wayweave.llm.batches import Columns, binaries, map_batches, map_partitions
-from wayweave.llm.documents import KEY_TYPE, id_of, keyed_texts, with_findings, without_documents
+from wayweave.llm.documents import KEY_TYPE, id_of, keyed_texts, only_keepers, with_findings
 from wayweave.llm.texts import in_batches
 from wayweave.operators.skew import salted_join
 from wayweave.scratch import materialize, materialize_and_count, release
@@ -44,7 +44,7 @@ def mark_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 def drop_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exactly one row of each text: one with the largest id."""
-    return without_documents(docs, materialize(_groups(docs, block_bytes).where("doc != keeper").select("doc")))
+    return only_keepers(docs, _groups(docs, block_bytes))
 
 
 def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -64,11 +64,11 @@ def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 
 def _groups(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """``doc``, its group's ``keeper`` and ``group_size``."""
+    """``doc, n_rows``, and its group's ``keeper`` and ``group_size``."""
     named = identities(docs, block_bytes)
     totals = named.groupBy("identity").agg(F.max("doc").alias("keeper"), F.sum("n_rows").alias("group_size"))
     return salted_join(named, materialize(totals.where("group_size > 1")), "identity", "doc", "left").selectExpr(
-        "doc", "coalesce(keeper, doc) AS keeper", "coalesce(group_size, 1L) AS group_size"
+        "doc", "n_rows", "coalesce(keeper, doc) AS keeper", "coalesce(group_size, 1L) AS group_size"
     )
 
 

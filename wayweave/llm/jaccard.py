@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wayweave.llm.arrays import runs
 from wayweave.llm.batches import Columns, binaries, map_batches, with_text_columns
-from wayweave.llm.documents import KEY_TYPE, id_of, keyed_texts, sieve, with_findings, without_documents
+from wayweave.llm.documents import KEY_TYPE, id_of, keyed_texts, only_keepers, sieve, with_findings
 from wayweave.llm.set_answers import compare_groups
 from wayweave.llm.set_index import TokenOrder, family_pairs, index_entries
 from wayweave.llm.shingles import ShingleSets
@@ -46,7 +46,7 @@ def mark_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Exactly one row of each group of :func:`mark_near_duplicates`: one with the smallest id."""
-    return without_documents(docs, materialize(_groups(docs, width, threshold).where("doc != keeper").select("doc")))
+    return only_keepers(docs, _groups(docs, width, threshold))
 
 
 def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -110,10 +110,11 @@ def _scan(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
 
 
 def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``doc, n_shingles``, and its group's ``keeper`` and ``component_id``."""
+    """``doc, n_rows, n_shingles``, and its group's ``keeper`` and ``component_id``."""
     join = _Join(docs, width, threshold)
-    labelled = salted_join(join.sets.distinct(), _connect(join), "set", "doc", "left")
-    labelled = materialize(labelled.selectExpr("doc", "size AS n_shingles", "coalesce(island, set) AS island"))
+    sets = join.sets.groupBy("doc", "set", "size").agg(F.count("*").alias("n_rows"))
+    sets = salted_join(sets, _connect(join), "set", "doc", "left")
+    labelled = materialize(sets.selectExpr("doc", "n_rows", "size AS n_shingles", "coalesce(island, set) AS island"))
     release(join.members)
     first = F.min(F.struct(id_of("doc").isNull(), "doc"))["doc"].alias("keeper")
     keepers = labelled.where("n_shingles > 0").groupBy("island").agg(first, F.count("*").alias("n_docs"))
