@@ -34,12 +34,8 @@ def decoded(codec, body, split_bytes=10**9, spark=None):
     file = pa.BufferReader(body)
     starts = codec.split_points(file, split_bytes)
     ddl = f"part int, position bigint, reason string, element string, {codec.COLUMNS}, tags map<string, string>"
-    rows = [
-        {"part": start, **row}
-        for start, end in zip(starts, [*starts[1:], len(body)])
-        for columns in codec.decode(file, start, end)
-        for row in pa.table(columns).to_pylist()
-    ]
+    parts = ((file, start, end) for start, end in zip(starts, [*starts[1:], len(body)]))
+    rows = [row for columns in codec.decode(parts) for row in pa.table(columns).to_pylist()]
     table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl)))
     table = codec.with_numbers(spark.createDataFrame(table)).toArrow() if spark else table
     if table["reason"].null_count < len(table):

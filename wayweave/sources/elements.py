@@ -1,7 +1,8 @@
 """What the decoders of map files have in common.
 
-A decoder yields batches of columns with a row per ``element``: a node, a way or a relation. Its
-``position`` grows through the part of the file that is decoded. Relations are only counted.
+A decoder takes *parts* of files and yields batches of columns with a row per ``element``: a node, a way
+or a relation, which is only counted. ``part`` numbers the parts, and ``position`` grows through each.
+Damage becomes a row with a ``reason``. Errors of the file system fail the task, which Spark retries.
 """
 
 from __future__ import annotations
@@ -9,6 +10,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+# An open file, and two of its split points.
+Part = tuple[pa.NativeFile, int, int]
+
+EMPTY_FILE = "the file is empty"
+
 
 class DamagedFile(ValueError):
     """The bytes are not a readable map file."""
@@ -18,6 +24,12 @@ class UnsureSplit(ValueError):
     """A part of a file cannot be judged alone; only reading the whole file can tell."""
 
 
+def failure(part: int, error: Exception) -> dict:
+    """The row that reports why a part could not be decoded."""
+    element = "unsure" if isinstance(error, UnsureSplit) else "damage"
+    return {"part": [part], "element": [element], "reason": [str(error)]}
+
+
 def list_offsets(owner: np.ndarray, n_elements: int) -> pa.Array:
     """The offsets of a list per element, from the ascending numbers of the elements that own its values."""
     return pa.array(np.searchsorted(owner, np.arange(n_elements + 1)), pa.int32())

@@ -19,7 +19,7 @@ from wayweave.operators.versions import newest
 from wayweave.scratch import materialize, materialize_and_count
 from wayweave.session import SPLIT_BYTES, side_by_side, task_count
 from wayweave.sources import osm_xml, pbf
-from wayweave.sources.elements import DamagedFile, UnsureSplit
+from wayweave.sources.elements import EMPTY_FILE, Part
 from wayweave.sources.files import list_files, open_file
 
 _IS_PBF = "endswith(path, '.pbf')"
@@ -31,7 +31,6 @@ _PART_SCHEMA = "path string, part_start bigint, part_end bigint"
 _ELEMENTS = "path string, part_start bigint, position bigint, reason string, element string, tags map<string, string>"
 _FILE_ID = r"try_cast(regexp_extract(path, '/(-?[0-9]+)[.][^/]*$') AS bigint) AS file_id"
 _ORIGIN = ("version", "file_id", "path", "part_start", "position")
-_EMPTY = "the file is empty"
 _PARTS_PER_TASK = 32
 
 
@@ -105,7 +104,7 @@ def decode_mixed_files(files: DataFrame) -> Extracts:
 
 def report_empty(files: DataFrame) -> DataFrame:
     """The rows of :attr:`Extracts.damaged` for files that are known to be empty."""
-    return files.selectExpr("path", _FILE_ID, f"'{_EMPTY}' AS reason")
+    return files.selectExpr("path", _FILE_ID, f"'{EMPTY_FILE}' AS reason")
 
 
 def _first_failures(rows: DataFrame) -> DataFrame:
@@ -125,19 +124,14 @@ def _split_files(
 
 
 def _decode_parts(decode: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, start, end in (part for batch in batches for part in zip(*batch.to_pydict().values())):
-        for columns in _decode_part(decode, path, start, end):
-            size = len(columns["element"])
-            columns |= {"path": pa.repeat(path, size), "part_start": pa.repeat(start, size)}
-            yield pa.record_batch({name: columns.get(name, pa.nulls(size)) for name in schema.names}).cast(schema)
-
-
-def _decode_part(decode: Callable, path: str, start: int, end: int) -> Iterator[dict]:
-    """Damage becomes a row. Errors of the file system are left to fail the task, which Spark retries."""
-    try:
-        if not end:
-            raise DamagedFile(_EMPTY)
+    for batch in batches:
+        for columns in decode(_opened(batch)):
+            columns |= {name: batch[name].take(columns["part"]) for name in ("path", "part_start")}
+            missing = pa.nulls(len(columns["part"]))
+            yield pa.record_batch({name: columns.get(name, missing) for name in schema.names}).cast(schema)
+
+
+def _opened(parts: pa.RecordBatch) -> Iterator[Part]:
+    for path, start, end in zip(*parts.to_pydict().values()):
         with open_file(path) as file:
-            yield from decode(file, start, end)
-    except (DamagedFile, UnsureSplit) as error:
-        yield {"element": ["unsure" if isinstance(error, UnsureSplit) else "damage"], "reason": [str(error)]}
+            yield file, start, end

@@ -12,7 +12,7 @@ Numbers leave the parser as text, and Spark reads them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.parsers import expat
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.functions.geometry import UNITS_PER_DEGREE
-from wayweave.sources.elements import DamagedFile, UnsureSplit, list_offsets, tag_maps
+from wayweave.sources.elements import EMPTY_FILE, DamagedFile, Part, UnsureSplit, failure, list_offsets, tag_maps
 
 COLUMNS = "id string, version string, lon string, lat string, nodes array<string>"
 
@@ -41,8 +41,19 @@ def split_points(file: pa.NativeFile, split_bytes: int) -> list[int]:
     return list(range(0, file.size(), split_bytes))
 
 
-def decode(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
-    """The elements whose opening tag begins between two offsets."""
+def decode(parts: Iterable[Part]) -> Iterator[dict]:
+    """The elements whose opening tag begins in one of the parts."""
+    for part, (file, start, end) in enumerate(parts):
+        try:
+            for columns in _decode_part(file, start, end):
+                yield columns | {"part": np.full(len(columns["element"]), part)}
+        except (DamagedFile, UnsureSplit) as error:
+            yield failure(part, error)
+
+
+def _decode_part(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
+    if not end:
+        raise DamagedFile(EMPTY_FILE)
     start, end = (_next_opening_tag(file, start) if start else 0), _next_opening_tag(file, end)
     if start == end:
         return

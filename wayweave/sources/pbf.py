@@ -7,14 +7,15 @@ messages. The numbers in this module are the field numbers of the published form
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wayweave.functions.ragged import spans
-from wayweave.sources.elements import DamagedFile, list_offsets, tag_maps
+from wayweave.sources.elements import EMPTY_FILE, DamagedFile, Part, failure, list_offsets, tag_maps
 from wayweave.sources.protobuf import Messages, single_message
 
 COLUMNS = "id bigint, version int, lon int, lat int, nodes array<bigint>"
@@ -44,29 +45,58 @@ def split_points(file: pa.NativeFile, split_bytes: int) -> list[int]:
     return points
 
 
-def decode(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
-    """The elements of the blocks between two of the file's :func:`split_points`."""
-    offset, contents, n_done, n_waiting = start, [], 0, 0
+def decode(parts: Iterable[Part]) -> Iterator[dict]:
+    """The elements of some parts. Small blocks are decoded together, also those of different files."""
+    waiting, n_bytes, numbers = [], 0, count()
+    for part, (file, start, end) in enumerate(parts):
+        try:
+            for content in _data_blocks(file, start, end):
+                waiting.append((part, next(numbers), content))
+                if (n_bytes := n_bytes + len(content)) >= _BATCH_BYTES:
+                    yield from _decode_blocks(waiting)
+                    waiting, n_bytes = [], 0
+        except DamagedFile as error:
+            yield failure(part, error)
+    if waiting:
+        yield from _decode_blocks(waiting)
+
+
+def with_numbers(rows: DataFrame) -> DataFrame:
+    """Decoded rows have their numbers already."""
+    return rows
+
+
+def _data_blocks(file: pa.NativeFile, offset: int, end: int) -> Iterator[bytes]:
+    if not end:
+        raise DamagedFile(EMPTY_FILE)
     try:
         while offset < end:
-            kind, blob_start, offset = _read_frame(file, offset, end)
-            content = _inflate(single_message(file.read_at(offset - blob_start, blob_start)))
+            kind, blob_start, blob_end = _read_frame(file, offset, end)
+            content = _inflate(single_message(file.read_at(blob_end - blob_start, blob_start)))
             if kind == b"OSMData":
-                contents.append(content)
-                n_waiting += len(content)
+                yield content
             elif kind == b"OSMHeader":
                 single_message(content)
-            if n_waiting >= _BATCH_BYTES or offset == end:
-                for columns in _Blocks(Messages.of(contents)).elements():
-                    yield columns | {"position": n_done + columns["position"]}
-                start, contents, n_done, n_waiting = offset, [], n_done + n_waiting, 0
+            offset = blob_end
     except _DECODING_ERRORS as error:
-        raise DamagedFile(f"blocks from byte {start}: {error}") from error
+        raise DamagedFile(f"block at byte {offset}: {error}") from error
 
 
-def with_numbers(rows: DataFrame) -> DataFrame:
-    """Decoded rows have their numbers already."""
-    return rows
+def _decode_blocks(blocks: list[tuple[int, int, bytes]]) -> list[dict]:
+    """Blocks are given with their part and a running number. Halving finds those that are damaged."""
+    parts, numbers, contents = zip(*blocks)
+    try:
+        messages = Messages.of(contents)
+        batches = list(_Blocks(messages).elements())
+    except _DECODING_ERRORS as error:
+        if len(blocks) == 1:
+            return [failure(parts[0], DamagedFile(f"undecodable block: {error}"))]
+        return _decode_blocks(blocks[: len(blocks) // 2]) + _decode_blocks(blocks[len(blocks) // 2 :])
+    for columns in batches:
+        block = np.searchsorted(messages.starts, columns["position"]) - 1
+        columns["part"] = np.array(parts)[block]
+        columns["position"] = np.array(numbers)[block] << 32 | columns["position"] - messages.starts[block]
+    return batches
 
 
 class _Blocks:
@@ -163,7 +193,7 @@ def _read_frame(file: pa.NativeFile, offset: int, end: int) -> tuple[bytes, int,
 
 
 def _inflate(blob: dict[int, int | bytes]) -> bytes:
-    if 1 in blob:
+    if isinstance(blob.get(1), bytes):
         return blob[1]
     if 3 not in blob:
         raise DamagedFile("neither raw nor zlib data")
