@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayweave.scratch import materialize_and_count
+from wayweave.scratch import materialize_and_count, release
 
 
 def sum_to_root(forest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +25,9 @@ def sum_to_root(forest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             .withColumns({"parent": F.col("grandparent"), "weight": F.expr("weight + weight_above")})
             .drop("grandparent", "weight_above")
         )
+        superseded = forest
         forest, n_climbing = materialize_and_count(
             forest.where("parent IS NULL").unionByName(doubled), where="parent IS NOT NULL"
         )
+        release(superseded)
     return forest.drop("parent")

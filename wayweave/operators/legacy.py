@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayweave.functions.geometry import UNITS_PER_DEGREE, z_order
 from wayweave.functions.well_known import start_of_wkb
+from wayweave.operators.skew import salted_join
 from wayweave.sources.tables import check_schema, read_table
 
 LEGACY_TABLES = ("legacy_vertices", "legacy_edges")
@@ -37,12 +38,6 @@ class LegacyNetwork:
         starts = self.vertices.selectExpr("id AS source", "struct(lon, lat) AS start")
         return _as_graph(_with_both_ends(self.edges).join(starts, "source", "left"), metric)
 
-    def with_vertex_ids(self, rows: DataFrame, **map_nodes: str) -> DataFrame:
-        """Add, per keyword, the vertex id for a column of map nodes; null where there is none."""
-        for name, column in map_nodes.items():
-            rows = rows.join(self.vertices.selectExpr(f"osm_id AS {column}", f"id AS {name}"), column, "left")
-        return rows
-
     def with_map_nodes(self, rows: DataFrame, **vertex_ids: str) -> DataFrame:
         """Add, per keyword, the map node for a column of vertex ids; null where there is none."""
         for name, column in vertex_ids.items():
@@ -64,8 +59,14 @@ class LegacyNetwork:
             WHEN from_vertex IS NULL OR to_vertex IS NULL THEN 'unknown'
             WHEN from_vertex = to_vertex THEN 'same'
             ELSE 'ready' END AS status"""
-        return self.with_vertex_ids(requests, from_vertex="from_node", to_vertex="to_node").selectExpr(
-            "trial", "from_vertex AS from_node", "to_vertex AS to_node", status
+        origins, destinations = (
+            self.vertices.selectExpr(f"osm_id AS {end}_node", f"id AS {end}_vertex") for end in ("from", "to")
+        )
+        # One depot may be the origin of a large share of all requests.
+        return (
+            salted_join(requests, origins, "from_node", spread_by="trial", how="left")
+            .join(destinations, "to_node", "left")
+            .selectExpr("trial", "from_vertex AS from_node", "to_vertex AS to_node", status)
         )
 
 
