@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 
 from wayweave.llm.texts import Texts
+from wayweave.llm.vocabulary import BYTE_SYMBOLS
 
 _OPEN, _CLOSED = 0, 1
 # Tokens are numbered by when they come to be: 256 open bytes, 256 closed bytes, then one per merge.
@@ -32,8 +33,7 @@ class PrefixBpe:
         suffix = model.get("end_of_word_suffix")
         if not suffix or model.get("ignore_merges") or model.get("dropout"):
             raise ValueError("prefix counts need a plain BPE model that marks the ends of words")
-        symbols = _byte_symbols()
-        number = {name: i for i, name in enumerate([*symbols, *(symbol + suffix for symbol in symbols)])}
+        number = {name: i for i, name in enumerate([*BYTE_SYMBOLS, *(symbol + suffix for symbol in BYTE_SYMBOLS)])}
         spellings = [(bytes([i % 256]), i // 256) for i in range(_FIRST_MERGE)]
         halves = [(-1, -1)] * _FIRST_MERGE
         for merge in model["merges"]:
@@ -136,9 +136,3 @@ class PrefixBpe:
         steps = {key: node for node, key in enumerate(self._steps.tolist(), 1)}
         merges = {key: token for token, key in enumerate(self._merges.tolist(), _FIRST_MERGE)}
         return steps, list(zip(*self._token_at.tolist())), merges, self._left.tolist(), self._right.tolist()
-
-
-def _byte_symbols() -> list[str]:
-    """How byte-level vocabularies write the 256 bytes: visible ones as themselves, others from U+0100 on."""
-    invisible = [*range(33), *range(127, 161), 173]
-    return [chr(256 + invisible.index(byte) if byte in invisible else byte) for byte in range(256)]

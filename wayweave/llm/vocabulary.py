@@ -6,6 +6,7 @@ ones gives the library's exact result for a fraction of the work.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -17,8 +18,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from wayweave.llm.arrays import offsets_of
 from wayweave.llm.texts import WHITE_SPACE, Texts, in_batches, is_among
 
+# How byte-level vocabularies write the 256 bytes: visible ones as themselves, the others from U+0100 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 # The bytes with which white space outside ASCII starts in UTF-8.
 _WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
 _BYTES_PER_CALL = 32 << 10
@@ -41,6 +47,8 @@ class Vocabulary:
         if any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word", "normalized")):
             raise ValueError(f"{path} has special tokens that depend on their neighbours")
         self.special_strings = [token["content"] for token in added]
+        self._leaves_words_alone = steps[0] is splitter and not definition["normalizer"]
+        self._leaves_words_alone &= not any(text.lstrip().isalpha() for text in self.special_strings)
 
     @classmethod
     def named(cls, name: str, folder: str | None = None) -> Vocabulary:
@@ -78,9 +86,24 @@ class Vocabulary:
         return texts.cut(is_cut[:-1])
 
     def encode(self, chunks: pa.Array) -> pa.ListArray:
-        """The token ids of each chunk."""
-        parts = [pa.array([], pa.list_(pa.uint32()))]
+        """The token ids of each chunk. A plain word goes straight to the model, which takes a quarter of the time."""
+        parts, tokenize = [pa.array([], pa.list_(pa.uint32()))], self.tokenizer.model.tokenize
         for _, some in in_batches(chunks, _BYTES_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(some.column.to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+            is_word = self._are_plain_words(some)
+            symbols = codecs.charmap_decode(some.data.tobytes(), "strict", BYTE_SYMBOLS)[0]
+            bounds = zip(some.offsets[:-1][is_word].tolist(), some.offsets[1:][is_word].tolist())
+            others = some.column.filter(~is_word).to_pylist()
+            ids = [[token.id for token in tokenize(symbols[start:end])] for start, end in bounds]
+            ids += (encoding.ids for encoding in self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            parts.append(pa.array(ids, parts[0].type).take(np.argsort(np.argsort(~is_word, kind="stable"))))
         return pa.concat_arrays(parts)
+
+    def _are_plain_words(self, chunks: Texts) -> np.ndarray:
+        """Whether each chunk is only letters, after at most one space. The tokenizer itself says what a letter is."""
+        points, split = chunks.code_points(), self.tokenizer.pre_tokenizer.pre_tokenize_str
+        is_other = np.bincount(points).astype(bool)
+        for point in np.flatnonzero(is_other).tolist():
+            is_other[point] = len(split(f"a{chr(point)}")) > 1
+        firsts, is_odd = offsets_of(chunks.char_counts())[:-1], is_other[points]
+        is_odd[firsts] &= points[firsts] != ord(" ")
+        return ~np.logical_or.reduceat(is_odd, firsts) & self._leaves_words_alone
