@@ -116,6 +116,8 @@ def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
     n_buckets = bucket_count(spark, n_words * sum(2 / (window + 1) for window in matching.seeds.values()))
     seeds = map_batches(texts, partial(_seeds, matching=matching, n_buckets=n_buckets), PACKED)
     anchors, n_anchors, stored = find_anchors(seeds)
+    # Within one document only long seeds matter, for the windows that they leave unsettled.
+    anchors = anchors.where(f"doc != source OR length = {matching.long_seed_words}")
     chains, n_chains = materialize_and_count(
         per_hash_bucket(anchors, "doc", n_anchors, partial(_chains, matching=matching), _CHAINS)
     )
@@ -125,7 +127,7 @@ def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
     step = partial(_alignments, matching=matching, n_buckets=n_buckets)
     aligned = materialize(map_batches(_with_words(chains, texts), step, f"{_PASSAGES}, {PACKED}"))
     windows, n_windows, stored = find_anchors(aligned.where("bucket IS NOT NULL").select("bucket", "records"))
-    verbatim = per_hash_bucket(windows, "doc", n_windows, _verbatim_passages, _PASSAGES)
+    verbatim = per_hash_bucket(windows.where("doc != source"), "doc", n_windows, _verbatim_passages, _PASSAGES)
     passages = materialize(verbatim.union(aligned.where("bucket IS NULL").select(*verbatim.columns)).distinct())
     release(chains, aligned, stored)
     return passages
@@ -169,13 +171,12 @@ def _chains(anchors: pa.Table, matching: Matching) -> Iterator[Columns]:
     keys, pair, matches = _merged_anchors(anchors)
     first, n_matches = runs(pair)
     extent = np.maximum.reduceat(matches[:, 0] + matches[:, 2], first) - np.minimum.reduceat(matches[:, 0], first)
-    # Within one document only long seeds matter, for the windows that they leave unsettled.
-    shortest = np.where(keys["doc"][first] == keys["source"][first], matching.long_seed_words, matching.min_words // 3)
+    shortest = matching.min_words // 3
     found = [
         (start, chain)
-        for start, count, least in np.column_stack([first, n_matches, shortest])[extent >= shortest].tolist()
+        for start, count in np.column_stack([first, n_matches])[extent >= shortest].tolist()
         for chain in collinear_chains([*map(Match._make, matches[start : start + count].tolist())], matching.gap_cost)
-        if chain[-1].x + chain[-1].length - chain[0].x >= least
+        if chain[-1].x + chain[-1].length - chain[0].x >= shortest
     ]
     example = np.array([start for start, _ in found], dtype=np.int64)
     offsets = offsets_of(np.array([len(chain) for _, chain in found], dtype=np.int64))

@@ -34,6 +34,7 @@ def minimizers(
 
     Two texts that share ``k + window - 1`` words in a row both choose one of the k-mers in them
     (Schleimer et al. 2003). Text ``i`` has ``n_words[i]``, at least that many, from ``firsts[i]`` on.
+    Where one word repeats on and on, all k-mers tie; the two ends and one per window then stand for them.
     """
     n_kmers = n_words - k + 1
     offsets, values = offsets_of(n_kmers), hashes.of(ranges(firsts, n_kmers), k) | 1
@@ -43,7 +44,10 @@ def minimizers(
     least[ranges(offsets[1:], np.full(len(n_kmers), window - 1))] = 0
     chosen = np.flatnonzero(values == _sliding(np.maximum, least, window))
     text = np.searchsorted(offsets, chosen, side="right") - 1
-    return text, chosen - offsets[text], values[chosen]
+    start, seed = chosen - offsets[text], values[chosen]
+    is_amid_equals = (values[chosen - 1] == seed) & (values.take(chosen + 1, mode="clip") == seed)
+    is_needed = ~is_amid_equals | (start % window == 0) | (start == n_kmers[text] - 1)
+    return text[is_needed], start[is_needed], seed[is_needed]
 
 
 def delegated(occurrences: np.ndarray, n_buckets: int) -> Columns:
