@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from wayweave.llm.arrays import SpanHashes, bounded_slices, offsets_of, owners, ranges, run_starts, runs
 from wayweave.llm.batches import Columns, binaries, by_column, map_batches, rows_in
-from wayweave.llm.buckets import PACKED, bucket_count, per_hash_bucket, records_of
+from wayweave.llm.buckets import PACKED, bucket_count, records_of
 from wayweave.llm.chaining import Alignment, Match, align, collinear_chains, maximal_matches
 from wayweave.llm.documents import KEY_TYPE, id_of, key_array, keyed_texts, with_findings
-from wayweave.llm.seeds import ALONE, OCCURRENCE, delegated, find_anchors, minimizers
+from wayweave.llm.seeds import ALONE, OCCURRENCE, delegated, minimizers, over_anchors
 from wayweave.llm.spans import edit_texts, merge_ranges
 from wayweave.llm.texts import BATCH_BYTES, Texts, Words, in_batches
 from wayweave.operators.skew import salted_join
@@ -115,21 +115,16 @@ def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
     n_buckets = bucket_count(spark, n_words * sum(2 / (window + 1) for window in matching.seeds.values()))
     seeds = map_batches(texts, partial(_seeds, matching=matching, n_buckets=n_buckets), PACKED)
-    anchors, n_anchors, stored = find_anchors(seeds)
-    # Within one document only long seeds matter, for the windows that they leave unsettled.
-    anchors = anchors.where(f"doc != source OR length = {matching.long_seed_words}")
-    chains, n_chains = materialize_and_count(
-        per_hash_bucket(anchors, "doc", n_anchors, partial(_chains, matching=matching), _CHAINS)
-    )
-    release(stored)
+    chains = over_anchors(seeds, n_buckets, partial(_chains, matching=matching), _CHAINS)
+    chains, n_chains = materialize_and_count(chains)
 
     n_buckets = bucket_count(spark, n_chains * matching.min_words)
     step = partial(_alignments, matching=matching, n_buckets=n_buckets)
     aligned = materialize(map_batches(_with_words(chains, texts), step, f"{_PASSAGES}, {PACKED}"))
-    windows, n_windows, stored = find_anchors(aligned.where("bucket IS NOT NULL").select("bucket", "records"))
-    verbatim = per_hash_bucket(windows.where("doc != source"), "doc", n_windows, _verbatim_passages, _PASSAGES)
+    windows = aligned.where("bucket IS NOT NULL").select("bucket", "records")
+    verbatim = over_anchors(windows, n_buckets, _verbatim_passages, _PASSAGES)
     passages = materialize(verbatim.union(aligned.where("bucket IS NULL").select(*verbatim.columns)).distinct())
-    release(chains, aligned, stored)
+    release(chains, aligned)
     return passages
 
 
@@ -151,10 +146,10 @@ def _seeds(batch: pa.RecordBatch, matching: Matching, n_buckets: int) -> Iterato
         yield delegated(np.concatenate(found), n_buckets)
 
 
-def _merged_anchors(anchors: pa.Table) -> tuple[Columns, np.ndarray, np.ndarray]:
+def _merged_anchors(anchors: np.ndarray) -> tuple[Columns, np.ndarray, np.ndarray]:
     """Join the anchors that touch on a diagonal: their two documents, the number of that pair, and x, y, length."""
-    doc, source = (key_array(anchors[name].combine_chunks()) for name in ("doc", "source"))
-    x, y, length = (anchors[name].to_numpy().astype(np.int64) for name in ("start", "source_start", "length"))
+    doc, source = anchors["doc"], anchors["source"]
+    x, y, length = (anchors[name].astype(np.int64) for name in ("start", "source_start", "length"))
     pair = doc["id"], doc["variant"], source["id"], source["variant"]
     order = np.lexsort((x - y, *reversed(pair)))
     pair = np.cumsum(run_starts(*(part[order] for part in pair)))
@@ -166,9 +161,11 @@ def _merged_anchors(anchors: pa.Table) -> tuple[Columns, np.ndarray, np.ndarray]
     return {"doc": doc.take(order[example]), "source": source.take(order[example])}, pair[example], matches
 
 
-def _chains(anchors: pa.Table, matching: Matching) -> Iterator[Columns]:
+def _chains(anchors: np.ndarray, matching: Matching) -> Iterator[Columns]:
     """The chains that are long enough to be part of a passage, each with the ranges of words to align."""
-    keys, pair, matches = _merged_anchors(anchors)
+    # Within one document only long seeds matter, for the windows that they leave unsettled.
+    matters = (anchors["doc"] != anchors["source"]) | (anchors["length"] == matching.long_seed_words)
+    keys, pair, matches = _merged_anchors(anchors.compress(matters))
     first, n_matches = runs(pair)
     extent = np.maximum.reduceat(matches[:, 0] + matches[:, 2], first) - np.minimum.reduceat(matches[:, 0], first)
     shortest = matching.min_words // 3
@@ -253,8 +250,8 @@ def _windows(chains: pa.RecordBatch, row: np.ndarray, low: np.ndarray, high: np.
     return records_of(OCCURRENCE, seed=seed, doc=doc, start=start, length=length, role=ALONE)
 
 
-def _verbatim_passages(anchors: pa.Table) -> Iterator[Columns]:
-    keys, _, matches = _merged_anchors(anchors)
+def _verbatim_passages(anchors: np.ndarray) -> Iterator[Columns]:
+    keys, _, matches = _merged_anchors(anchors.compress(anchors["doc"] != anchors["source"]))
     x, y, length = matches.T
     yield keys | dict(zip(Alignment._fields, (x, x + length, y, y + length, np.zeros_like(x))))
 

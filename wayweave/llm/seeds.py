@@ -6,26 +6,27 @@ share the seed. Occurrences are ordered by document key and then by position.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from wayweave.llm.arrays import SpanHashes, mix, offsets_of, ranges, run_starts, runs
 from wayweave.llm.batches import Columns
-from wayweave.llm.buckets import packed, per_bucket
-from wayweave.llm.documents import KEY_LAYOUT, KEY_TYPE
-from wayweave.scratch import materialize_and_count
+from wayweave.llm.buckets import PACKED, packed, per_bucket, records_of
+from wayweave.llm.documents import KEY_LAYOUT
 
+_PLACE = [("doc", KEY_LAYOUT), ("start", "<i4"), ("length", "<u2"), ("role", "u1")]
 # ``length`` words from ``start`` of ``doc`` have the hash ``seed``.
-OCCURRENCE = np.dtype([("seed", "<u8"), ("doc", KEY_LAYOUT), ("start", "<i4"), ("length", "<u2"), ("role", "u1")])
+OCCURRENCE = np.dtype([("seed", "<u8"), *_PLACE])
+# Those words also stand from ``source_start`` of ``source``.
+_ANCHOR = np.dtype([*_PLACE, ("source", KEY_LAYOUT), ("source_start", "<i4")])
 
 # Of the occurrences of a seed in one batch, only the first goes to the seed's bucket, as the delegate of the rest.
 ALONE, _DELEGATE, _FOLLOWER = 0, 1, 2
 
-_ANCHORS = f"doc {KEY_TYPE}, start int, length int, source {KEY_TYPE}, source_start int, role tinyint"
-
 
 def minimizers(
     hashes: SpanHashes, firsts: np.ndarray, n_words: np.ndarray, k: int, window: int
@@ -58,36 +59,46 @@ def delegated(occurrences: np.ndarray, n_buckets: int) -> Columns:
     rows, is_first, is_new = _repeated(occurrences)
     groups = occurrences.take(rows[is_new])
     leaders = groups.compress(is_first[is_new])
-    place = leaders["doc"]["id"], leaders["doc"]["variant"], leaders["start"]
-    own_seed = reduce(lambda seed, part: mix(seed ^ part.astype(np.uint64)), place, leaders["seed"])
-    groups["seed"] = own_seed[np.cumsum(is_first[is_new]) - 1]
+    groups["seed"] = _place_hashes(leaders)[np.cumsum(is_first[is_new]) - 1]
     groups["role"] = np.where(is_first[is_new], ALONE, _FOLLOWER)
     leaders["role"] = _DELEGATE
     records = np.concatenate([np.delete(occurrences, rows), leaders, groups])
     return packed(records, records["seed"], n_buckets)
 
 
-def find_anchors(occurrences: DataFrame) -> tuple[DataFrame, int, DataFrame]:
-    """``doc, start, length, source, source_start`` for each packed occurrence but the first of its seed.
-
-    Also returns about how many there are, and the stored table that they are read from.
-    """
-    found, n_anchors = materialize_and_count(per_bucket(occurrences, OCCURRENCE, _pair_with_first, _ANCHORS))
-    beyond = found.where(f"role = {_DELEGATE}").drop("role").distinct()
-    beyond = beyond.toDF("source", "source_start", "length", "origin", "origin_start")
-    followers = found.where(f"role = {_FOLLOWER}").join(beyond, ["source", "source_start", "length"], "left")
-    followers = followers.selectExpr(
-        "doc", "start", "length", "coalesce(origin, source)", "coalesce(origin_start, source_start)"
-    )
-    return found.where(f"role != {_FOLLOWER}").drop("role").union(followers), n_anchors, found
+def over_anchors(
+    occurrences: DataFrame, n_buckets: int, step: Callable[[np.ndarray], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Anchor each packed occurrence but the first of its seed, and run ``step`` on the anchors of whole documents."""
+    anchors = per_bucket(occurrences, OCCURRENCE, partial(_pair_with_first, n_buckets=n_buckets), PACKED)
+    anchors = per_bucket(anchors, _ANCHOR, partial(_follow_delegates, n_buckets=n_buckets), PACKED)
+    return per_bucket(anchors, _ANCHOR, step, schema)
 
 
-def _pair_with_first(occurrences: np.ndarray) -> Iterator[Columns]:
+def _pair_with_first(occurrences: np.ndarray, n_buckets: int) -> Iterator[Columns]:
+    """A follower is paired with its delegate, and goes on to where the delegate's own anchor goes."""
     rows, is_first, is_new = _repeated(occurrences)
     is_later = is_new & ~is_first
     later, first = occurrences.take(rows[is_later]), occurrences.take(rows[is_first][np.cumsum(is_first)[is_later] - 1])
-    own = {name: later[name] for name in ("doc", "start", "length", "role")}
-    yield own | {"source": first["doc"], "source_start": first["start"]}
+    own = {name: later[name] for name, _ in _PLACE}
+    anchors = records_of(_ANCHOR, **own, source=first["doc"], source_start=first["start"])
+    yield packed(anchors, np.where(later["role"] == _FOLLOWER, _place_hashes(first), _place_hashes(later)), n_buckets)
+
+
+def _follow_delegates(anchors: np.ndarray, n_buckets: int) -> Iterator[Columns]:
+    """Followers take over the source of their delegate, unless it is itself the first of all."""
+    anchors, delegates = anchors.copy(), anchors.compress(anchors["role"] == _DELEGATE)
+    followers = np.flatnonzero(anchors["role"] == _FOLLOWER)
+    wanted = _place_hashes(anchors.take(followers), "source", "source_start")
+    found = pd.Index(_place_hashes(delegates)).get_indexer(wanted)
+    for name in ("source", "source_start"):
+        anchors[name][followers[found >= 0]] = delegates[name][found[found >= 0]]
+    yield packed(anchors, anchors["doc"]["id"] ^ anchors["doc"]["variant"], n_buckets)
+
+
+def _place_hashes(records: np.ndarray, doc: str = "doc", start: str = "start") -> np.ndarray:
+    parts = records[doc]["id"], records[doc]["variant"], records[start]
+    return reduce(lambda so_far, part: mix(so_far ^ part.astype(np.uint64)), parts, mix(records["length"]))
 
 
 def _repeated(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
