@@ -27,7 +27,7 @@ from wayweave.llm.arrays import SpanHashes, bounded_slices, offsets_of, owners,
 from wayweave.llm.batches import Columns, binaries, by_column, map_batches, rows_in
 from wayweave.llm.buckets import PACKED, bucket_count, records_of
 from wayweave.llm.chaining import Alignment, Match, align, collinear_chains, maximal_matches
-from wayweave.llm.documents import KEY_TYPE, id_of, key_array, keyed_texts, with_findings
+from wayweave.llm.documents import KEY_TYPE, document_key, id_of, key_array, keyed_texts, sieve, with_findings
 from wayweave.llm.seeds import ALONE, OCCURRENCE, delegated, minimizers, over_anchors
 from wayweave.llm.spans import edit_texts, merge_ranges
 from wayweave.llm.texts import BATCH_BYTES, Texts, Words, in_batches
@@ -98,16 +98,19 @@ def cut_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> D
     sharers = repeaters.join(passages.selectExpr("source AS doc").distinct(), "doc", "full")
     # The spans travel in the place of their count, so that they clash with no other column.
     cut = F.struct("spans", F.expr(in_union).alias("n_words")).alias("n_removed_words")
-    marked = with_findings(docs, materialize(sharers.select("doc", cut, "source_doc_ids")))
-    cut = F.col("n_removed_words")
-    return marked.withColumns(
+    sharers = materialize(sharers.select("doc", cut, "source_doc_ids"))
+    doubtful, clear = sieve(docs, document_key(), sharers)
+    cut, no_words, no_sources = F.col("n_removed_words"), F.lit(0).cast("bigint"), F.array().cast("array<bigint>")
+    shortened = with_findings(doubtful, sharers).withColumns(
         {
             "text": edit_texts(F.col("text"), cut["spans"], _without_words),
-            "n_removed_words": F.coalesce(cut["n_words"], F.lit(0)),
-            "source_doc_ids": F.coalesce("source_doc_ids", F.array().cast("array<bigint>")),
+            "n_removed_words": F.coalesce(cut["n_words"], no_words),
+            "source_doc_ids": F.coalesce("source_doc_ids", no_sources),
             "shares_passage": cut.isNotNull(),
         }
     )
+    untouched = {"n_removed_words": no_words, "source_doc_ids": no_sources, "shares_passage": F.lit(False)}
+    return shortened.unionByName(clear.withColumns(untouched))
 
 
 def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
@@ -188,7 +191,7 @@ def _chains(anchors: np.ndarray, matching: Matching) -> Iterator[Columns]:
 
 
 def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each chain with the ``words`` and ``source_words`` of its ranges. Texts are shuffled as codes, once."""
+    """Each chain with the ``words`` and ``source_words`` of its ranges. Only the texts in chains are shuffled."""
 
     def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows, some in in_batches(batch["text"]):
@@ -199,8 +202,9 @@ def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
         "(doc, source, start, source_start, matches) AS chain",
         "stack(2, false, doc, start, end, true, source, source_start, source_end) AS (is_source, holder, low, high)",
     )
+    holders = sieve(texts, F.col("doc"), requests.selectExpr("holder AS doc"))[0]
     # The first document with a popular passage is the source of all others.
-    served = salted_join(requests, map_batches(texts, encode, f"holder {KEY_TYPE}, codes binary"), "holder", "chain")
+    served = salted_join(requests, map_batches(holders, encode, f"holder {KEY_TYPE}, codes binary"), "holder", "chain")
     words = "substring(codes, 4 * low + 1, 4 * (high - low))"
     return (
         served.selectExpr("chain", "xxhash64(chain) AS lot", "is_source", f"{words} AS words")
