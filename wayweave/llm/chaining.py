@@ -84,7 +84,7 @@ def align(
             overlap = max(current.end - x, current.source_end - y, 0)
             allowed = min(max_gap_edits, int(max_edit_rate * (x + length - current.start)) - current.n_edits)
             gap = a[current.end : x + overlap], b[current.source_end : y + overlap]
-            if overlap < length and (n_edits := edit_distance(*gap, allowed)) is not None:
+            if current.start <= x and overlap < length and (n_edits := edit_distance(*gap, allowed)) is not None:
                 current = current._replace(end=x + length, source_end=y + length, n_edits=current.n_edits + n_edits)
                 continue
             yield current
