@@ -35,7 +35,8 @@ def minimizers(
 
     Two texts that share ``k + window - 1`` words in a row both choose one of the k-mers in them
     (Schleimer et al. 2003). Text ``i`` has ``n_words[i]``, at least that many, from ``firsts[i]`` on.
-    Where one word repeats on and on, all k-mers tie; the two ends and one per window then stand for them.
+    Where a few words repeat on and on, so does the least k-mer. The first, the last two and one per window
+    then stand for all: each different window of that stretch still holds one that is not the first.
     """
     n_kmers = n_words - k + 1
     offsets, values = offsets_of(n_kmers), hashes.of(ranges(firsts, n_kmers), k) | 1
@@ -46,8 +47,10 @@ def minimizers(
     chosen = np.flatnonzero(values == _sliding(np.maximum, least, window))
     text = np.searchsorted(offsets, chosen, side="right") - 1
     start, seed = chosen - offsets[text], values[chosen]
-    is_amid_equals = (values[chosen - 1] == seed) & (values.take(chosen + 1, mode="clip") == seed)
-    is_needed = ~is_amid_equals | (start % window == 0) | (start == n_kmers[text] - 1)
+    periods = np.pad(np.diff(start) * ~run_starts(text, seed)[1:], (1, 2))
+    period, following, after_that = (periods[shift : shift + len(start)] for shift in range(3))
+    is_amid_repeats, period = (period > 0) & (period == following) & (period == after_that), np.maximum(period, 1)
+    is_needed = ~is_amid_repeats | (start // period % np.maximum(window // period, 1) == 0)
     return text[is_needed], start[is_needed], seed[is_needed]
 
 
