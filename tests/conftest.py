@@ -38,6 +38,8 @@ def pytest_generate_tests(metafunc):
 def spark(pytestconfig, tmp_path_factory):
     conf = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny plans, for which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         # No job may depend on the session's zone; this one is not even a whole hour from UTC.
