@@ -54,12 +54,17 @@ class Texts:
         is_cut = np.append(is_cut, True)
         is_cut[self.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return strings(self.data, cuts).dictionary_encode(), np.searchsorted(cuts, self.offsets)
+        del is_cut
+        pieces = strings(self.data, cuts).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        return pieces, np.searchsorted(cuts, self.offsets)
 
 
 def in_batches(column: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[tuple[slice, Texts]]:
     """Runs of whole texts of bounded size, each with the rows that it covers."""
     for rows in bounded_slices(pc.binary_length(column).fill_null(0).to_numpy(), max_bytes):
+        # Workers outlive their tasks, and Arrow would hold on to all that their largest batch ever needed.
+        pa.default_memory_pool().release_unused()
         yield rows, Texts(column[rows])
 
 
