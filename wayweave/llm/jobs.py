@@ -15,7 +15,7 @@ from wayweave.llm.documents import whole_text
 from wayweave.llm.exact_dedup import mark_copies
 from wayweave.llm.jaccard import mark_near_duplicates
 from wayweave.llm.mentions import SEED_KINDS
-from wayweave.llm.packing import cut_pieces, pack_pieces
+from wayweave.llm.packing import CHUNKED_BYTES, cut_pieces, pack_pieces
 from wayweave.llm.passages import cut_repeated_passages
 from wayweave.llm.personal_data import mark_personal_data
 from wayweave.llm.token_counts import count_tokens
@@ -145,9 +145,9 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return fit_toxicity(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~_is_held_out()))
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, batch_bytes: int = CHUNKED_BYTES) -> DataFrame:
     """The documents as pieces of token ids that each fit a training sequence."""
-    return cut_pieces(docs, Vocabulary.named("byte_bpe_50k.json", tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+    return cut_pieces(docs, Vocabulary.named("byte_bpe_50k.json", tokenizer_dir), SEQUENCE_TOKENS, END_ID, batch_bytes)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

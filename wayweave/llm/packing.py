@@ -30,21 +30,24 @@ Pattern = tuple[tuple[int, int], ...]
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOTS = "length bigint, first_rank bigint, n_slots bigint, repeats bigint, first_sequence bigint, first_offset bigint"
 # The more text a batch has, the more of its words repeat.
-_CHUNKED_BYTES = 32 << 20
+CHUNKED_BYTES = 32 << 20
 # Pieces of one length that are ranked together.
 _RANKED_PIECES = 256
 
 
-def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int, batch_bytes: int = CHUNKED_BYTES
+) -> DataFrame:
     """Tokenize each text, append ``end_id`` and cut the ids into pieces of ``capacity`` and a rest.
 
     Returns ``doc_id, start, length, doc_tokens`` and ``ids`` as little-endian 32-bit numbers; other
     columns are dropped. A text that fits a sequence is never cut, and a null or empty one is just
-    ``end_id``. Every row is packed, also if it repeats another or has no id.
+    ``end_id``. Every row is packed, also if it repeats another or has no id. Smaller
+    ``batch_bytes`` give the same pieces with less memory and more time.
     """
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for covered, texts in in_batches(batch["text"], _CHUNKED_BYTES):
+        for covered, texts in in_batches(batch["text"], batch_bytes):
             chunks, chunk_offsets = vocabulary.chunks(texts)
             encoded = vocabulary.encode(chunks.dictionary)
             for rows in bounded_slices(np.diff(texts.offsets), BATCH_BYTES):
