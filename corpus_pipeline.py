@@ -46,7 +46,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     :func:`wayweave.llm.packing.assemble_sequences` joins and pads them.
     """
-    return pack_pieces(jobs.token_pieces(docs), jobs.SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    # Executors have grown through the earlier stages, so this one keeps its batches small.
+    pieces = jobs.token_pieces(docs, batch_bytes=4 << 20)
+    return pack_pieces(pieces, jobs.SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
