@@ -61,6 +61,11 @@ def per_hash_bucket(
     return _grouped(rows.withColumn("bucket", bucket), lambda batches: step(pa.Table.from_batches(batches)), schema)
 
 
+def per_numbered_bucket(rows: DataFrame, step: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
+    """Run ``step`` on all ordinary rows that have the same number in ``bucket``."""
+    return _grouped(rows, lambda batches: step(pa.Table.from_batches(batches)), schema)
+
+
 def _grouped(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
     fields = arrow_schema(schema)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
 
 # Equal words after which two texts count as in step again, and the skips that are tried to get there.
-_IN_STEP = 3
+IN_STEP = 3
 _SKIPS = sorted(product(range(4), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
 
 
@@ -92,6 +93,56 @@ def align(
     yield current
 
 
+def all_alignments(
+    a: Sequence[int], b: Sequence[int], min_words: int, max_edit_rate: float, max_gap_edits: int
+) -> Iterator[Alignment]:
+    """Every stretch of ``a`` that some chain of maximal matches aligns within the limits, unless another holds it.
+
+    Each match keeps the chains that end in it, but for those that start later and have no more edits to spare.
+    """
+    matches = sorted(_all_matches(a, b))
+    if not matches or max(x + length for x, _, length in matches) - matches[0].x < min_words:
+        return
+    on_diagonal, found, widest = defaultdict(list), [], widest_gap(max_gap_edits)
+    shifts = sorted(range(-max_gap_edits, max_gap_edits + 1), key=abs)
+
+    def beats(one: tuple, other: tuple) -> bool:
+        return one[0] <= other[0] and one[2] - other[2] <= max_edit_rate * (other[0] - one[0])
+
+    def unbeaten(earlier: list[tuple], n_more: int, rivals: list[tuple]) -> list[tuple]:
+        longer = ((start, source_start, n_edits + n_more) for start, source_start, n_edits in earlier)
+        return [chain for chain in longer if not any(beats(rival, chain) for rival in rivals)]
+
+    for x, y, length in matches:
+        chains = [(x, y, 0)]
+        for shift in shifts:
+            for before, earlier in reversed(on_diagonal.get(x - y + shift, ())):
+                end, source_end = before.x + before.length, before.y + before.length
+                if max(x - end, y - source_end) > widest:
+                    break
+                overlap = max(end - x, source_end - y, 0)
+                if overlap >= min(length, before.length) or not unbeaten(earlier, max(abs(shift), 1), chains):
+                    continue
+                n_edits = edit_distance(a[end : x + overlap], b[source_end : y + overlap], max_gap_edits)
+                for chain in () if n_edits is None else unbeaten(earlier, n_edits, chains):
+                    chains = [chain, *(rival for rival in chains if not beats(chain, rival))]
+        on_diagonal[x - y].append((Match(x, y, length), chains))
+        for start, source_start, n_edits in chains:
+            if x + length - start >= min_words and n_edits <= max_edit_rate * (x + length - start):
+                found.append(Alignment(start, x + length, source_start, y + length, n_edits))
+
+    reached = 0
+    for alignment in sorted(found, key=lambda one: (one.start, -one.end, one.n_edits)):
+        if alignment.end > reached:
+            reached = alignment.end
+            yield alignment
+
+
+def widest_gap(n_edits: int) -> int:
+    """The most words that so many edits can keep out of step."""
+    return IN_STEP * (n_edits - 1) + 1
+
+
 def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> int | None:
     """The fewest insertions, deletions and substitutions, or None above ``limit`` (Ukkonen 1985)."""
     goal, furthest = len(a) - len(b), {0: -1}
@@ -106,11 +157,24 @@ def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> int | None:
     return None
 
 
+def _all_matches(a: Sequence[int], b: Sequence[int]) -> Iterator[Match]:
+    """All maximal matches of ``IN_STEP`` words or more. Each starts where the words before it differ."""
+    own, other = ([*zip(*(words[skip:] for skip in range(IN_STEP)))] for words in (a, b))
+    places = {kmer: defaultdict(list) for kmer in set(own).intersection(other)}
+    for y, kmer in enumerate(other):
+        if kmer in places:
+            places[kmer][b[y - 1] if y else None].append(y)
+    for x, kmer in enumerate(own):
+        for before, starts in places[kmer].items() if kmer in places else ():
+            if not x or before != a[x - 1]:
+                yield from (Match(x, y, _equal_run(a, b, x, y, 1)) for y in starts)
+
+
 def _hops(a: Sequence[int], b: Sequence[int], x: int, y: int, step: int) -> Iterator[Match]:
     """Further matches in the direction ``step`` from a mismatch, each a few skipped words from the last."""
     while True:
         for skip_x, skip_y in _SKIPS:
-            if (length := _equal_run(a, b, x + step * skip_x, y + step * skip_y, step)) >= _IN_STEP:
+            if (length := _equal_run(a, b, x + step * skip_x, y + step * skip_y, step)) >= IN_STEP:
                 break
         else:
             return

@@ -6,9 +6,11 @@
 3. The words around each chain are fetched and aligned (:mod:`~wayweave.llm.chaining`).
 4. The first document with a long seed may lack some words of a passage that later ones share. Those
    windows are joined once more, in full.
+5. Wherever words are left, all earlier documents that may hold them with edits are compared
+   (:mod:`~wayweave.llm.bridges`).
 
-Every verbatim window of ``min_words`` holds a long seed, so all of them are found, although no seed
-is ever paired with more than one other.
+Every verbatim window of ``min_words`` holds a long seed, so the first four steps find all of them with
+one partner per seed. They also settle most edited copies, which spares the last step their pairs.
 """
 
 from __future__ import annotations
@@ -25,14 +27,16 @@ from pyspark.sql import functions as F
 
 from wayweave.llm.arrays import SpanHashes, bounded_slices, offsets_of, owners, ranges, run_starts, runs
 from wayweave.llm.batches import Columns, binaries, by_column, map_batches, rows_in
+from wayweave.llm.bridges import bridged_pairs
 from wayweave.llm.buckets import PACKED, bucket_count, records_of
-from wayweave.llm.chaining import Alignment, Match, align, collinear_chains, maximal_matches
+from wayweave.llm.chaining import Alignment, Match, align, all_alignments, collinear_chains, maximal_matches
 from wayweave.llm.documents import KEY_TYPE, document_key, id_of, key_array, keyed_texts, sieve, with_findings
 from wayweave.llm.seeds import ALONE, OCCURRENCE, delegated, minimizers, over_anchors
 from wayweave.llm.spans import edit_texts, merge_ranges
 from wayweave.llm.texts import BATCH_BYTES, Texts, Words, in_batches
 from wayweave.operators.skew import salted_join
 from wayweave.scratch import materialize, materialize_and_count, release
+from wayweave.session import shuffle_partitions
 
 _PASSAGES = f"doc {KEY_TYPE}, source {KEY_TYPE}, start int, end int, source_start int, source_end int, n_edits int"
 _CHAINS = f"doc {KEY_TYPE}, source {KEY_TYPE}, start int, end int, source_start int, source_end int, matches binary"
@@ -45,8 +49,9 @@ class Matching:
     """What counts as a passage, and how it is looked for.
 
     A passage has ``min_words`` or more, at most ``max_edit_rate`` edits per word and at most
-    ``max_gap_edits`` in a row. One of every ``seed_window`` k-mers of ``seed_words`` is a short seed, so
-    an edited passage is seeded wherever ``seed_words + seed_window - 1`` of its words are unchanged.
+    ``max_gap_edits`` before three words in a row are equal again. It starts and ends with three such words.
+    One of every ``seed_window`` k-mers of ``seed_words`` is a short seed. These find close copies cheaply;
+    a passage that holds none is found all the same.
     """
 
     min_words: int = 50
@@ -128,7 +133,34 @@ def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
     verbatim = over_anchors(windows, n_buckets, _verbatim_passages, _PASSAGES)
     passages = materialize(verbatim.union(aligned.where("bucket IS NULL").select(*verbatim.columns)).distinct())
     release(chains, aligned)
-    return passages
+    return _with_remaining(passages, texts, n_words, matching)
+
+
+def _with_remaining(passages: DataFrame, texts: DataFrame, n_words: float, matching: Matching) -> DataFrame:
+    """Add the edited passages that hold a word outside ``passages``, each with its first source."""
+    covered = passages.groupBy("doc").agg(F.expr("collect_set((start, end)) AS spans"))
+    coded = _coded(texts).withColumnRenamed("holder", "doc").join(covered, "doc", "left")
+    pairs = bridged_pairs(coded, n_words, matching.min_words, matching.max_edit_rate, matching.max_gap_edits)
+    chains = pairs.withColumn("matches", F.lit(b""))
+    compared = _with_words(chains, texts).repartition(shuffle_partitions(texts.sparkSession), "doc", "source")
+    found = map_batches(compared, partial(_edited_passages, matching=matching), _PASSAGES)
+    first = F.min(F.struct("source", "source_start", "source_end", "n_edits")).alias("first")
+    found = found.groupBy("doc", "start", "end").agg(first).select("doc", "start", "end", "first.*")
+    # The first word left in a passage is its own first, or follows a span.
+    is_left = "at >= start AND at < end AND NOT exists(spans, span -> at >= span.start AND at < span.end)"
+    adds_words = f"spans IS NULL OR exists(array_append(spans.end, start), at -> {is_left})"
+    whole = materialize(passages.unionByName(found.join(covered, "doc", "left").where(adds_words).drop("spans")))
+    release(passages, pairs)
+    return whole
+
+
+def _edited_passages(batch: pa.RecordBatch, matching: Matching) -> Iterator[Columns]:
+    limits, passages = (matching.min_words, matching.max_edit_rate, matching.max_gap_edits), []
+    for row, (x, y, *raw) in enumerate(rows_in([batch.select(["start", "source_start", "words", "source_words"])])):
+        for found in all_alignments(*(memoryview(data).cast("i").tolist() for data in raw), *limits):
+            passages.append((row, *map(sum, zip(found, (x, x, y, y, 0)))))
+    found = by_column(passages, "row", *Alignment._fields)
+    yield {name: batch[name].take(pa.array(found["row"], pa.int64())) for name in ("doc", "source")} | found
 
 
 def _word_codes(words: Words) -> np.ndarray:
@@ -190,21 +222,24 @@ def _chains(anchors: np.ndarray, matching: Matching) -> Iterator[Columns]:
     }
 
 
-def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each chain with the ``words`` and ``source_words`` of its ranges. Only the texts in chains are shuffled."""
-
+def _coded(texts: DataFrame) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows, some in in_batches(batch["text"]):
             words = Words(some)
             yield {"holder": batch["doc"][rows], "codes": binaries(words.offsets, _word_codes(words))}
 
+    return map_batches(texts, encode, f"holder {KEY_TYPE}, codes binary")
+
+
+def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each chain with the ``words`` and ``source_words`` of its ranges. Only the texts in chains are shuffled."""
     requests = chains.selectExpr(
         "(doc, source, start, source_start, matches) AS chain",
         "stack(2, false, doc, start, end, true, source, source_start, source_end) AS (is_source, holder, low, high)",
     )
     holders = sieve(texts, F.col("doc"), requests.selectExpr("holder AS doc"))[0]
     # The first document with a popular passage is the source of all others.
-    served = salted_join(requests, map_batches(holders, encode, f"holder {KEY_TYPE}, codes binary"), "holder", "chain")
+    served = salted_join(requests, _coded(holders), "holder", "chain")
     words = "substring(codes, 4 * low + 1, 4 * (high - low))"
     return (
         served.selectExpr("chain", "xxhash64(chain) AS lot", "is_source", f"{words} AS words")
