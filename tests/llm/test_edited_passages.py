@@ -50,3 +50,19 @@ def test_a_passage_of_common_lines_meets_the_document_that_joins_them(cluster):
     passages = passages_in(cluster(), texts)
     assert (24, 5, 66, 23, 5, 65, 1) in [*map(tuple, passages)]
     assert found_words(passages) == repeated_words(texts)
+
+
+def test_passages_are_found_however_their_edits_are_spread(cluster):
+    draw, texts = random.Random(1), []
+    for period in 20, 10, 8, 5:
+        for trial in range(20):
+            words = prose(f"{period} {trial}", 63).split()
+            places = range(period - 1, 60, period) if trial < 10 else draw.sample(range(3, 60), 60 // period)
+            retold = [[word] for word in words]
+            for at in places:
+                new = f"new-{period}-{trial}-{at}"
+                retold[at] = [new] if trial < 5 else draw.choice([[new], [], [words[at], new], [words[at]] * 2])
+            texts += words, [word for piece in retold for word in piece]
+    found, expected = found_words(passages_in(cluster(), texts)), repeated_words(texts)
+    assert len({key for key, _ in expected}) > 70
+    assert found == expected
