@@ -95,3 +95,20 @@ def test_redaction_replaces_the_spans_and_nothing_else(results):
     clean = {text: redaction for _, text, _, redaction in results[0]}
     assert clean[MIXED] == "😀 <identifier> again, and <ip>, <card> or <phone>."
     assert all(text == redaction for _, text, spans, redaction in results[0] if not spans)
+
+
+def test_any_word_or_row_of_digit_groups_fills_a_trusted_slot_or_is_a_given_seed(cluster):
+    # These names, handles and numbers are made up for the test.
+    expected = {
+        **{f"Do reach me at {name}.": [name] for name in ("jane_doe", "555 010 9999", "janedoe", "jd7")},
+        "Ask jane_doe\nor dial 555 010 9999 now": ["jane_doe", "555 010 9999"],
+        "Never reach me at 4111 1111 1111 1112": [],
+        **{f"Look at {'o' * n}h": [] for n in range(40)},
+        **{f"My alias is {name}": [name] for name in ("ann", "Bob", "cyd", "12 34", "dee")},
+        "Tell Bob, not dee": ["Bob"],
+    }
+    spark = cluster()
+    given = spark.createDataFrame([("ann",), ("Bob",), ("cyd",), ("12 34",)], "instance string")
+    rows = findings(mark_personal_data(table(spark, [*enumerate([*TEXTS[:30], *expected])]), seeds=given), "spans")
+    found = {text: [text[span["start"] : span["end"]] for span in spans] for key, text, spans in rows if key >= 30}
+    assert found == expected

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 DISCOVERED = "identifier"
@@ -17,15 +18,20 @@ _FORMATS = {
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
 }
 SEED_KINDS = tuple(_FORMATS)
-# Every mention holds one of these.
-TELLTALES = b"0123456789@"
+# Every seed entity and candidate holds one of these.
+TELLTALES = b"0123456789@_"
 
 _TELLTALE = re.compile(f"[{TELLTALES.decode()}]")
 _NON_DIGITS = re.compile("[^0-9]+")
-_CANDIDATE = re.compile(r"(?<![\w.+/@-])(?:[^\W0-9]|[.+/-])*+[0-9@][\w.+/@-]*+")
+_CANDIDATE = re.compile(r"(?<![\w.+/@-])(?:[^\W0-9_]|[.+/-])*+[0-9@_][\w.+/@-]*+")
+_WORD = re.compile(r"[\w.+/@-]+")
+_DIGIT_GROUP = re.compile(r"\+?[0-9][0-9-]*")
+_JOINERS = ".+/@-"
 _TRIMMED = "./-"
 _CONTEXT_TOKEN = re.compile(r"\w+|\S")
 _CONTEXT_CHARS = 48
+# Next to these a context may end within a word or change case otherwise than its line, or a word has many tokens.
+_ODD_CONTEXT = re.compile(r"(?<![\w.+/@-])[\w.+/@-]{20}|\s{4}|[İΣ]")
 _SHORTEST_CANDIDATE = 6
 
 
@@ -46,7 +52,8 @@ class Mention(NamedTuple):
 def find_mentions(text: str) -> Iterator[Mention]:
     """All seed entities, leftmost and without overlap per kind, and the candidates that touch none of them.
 
-    A candidate is a word of six or more characters that has ``@`` or a digit. Nothing spans two lines.
+    A candidate is a word, or a row of digit groups, of six or more characters with ``@``, ``_`` or a digit.
+    Nothing spans two lines.
     """
     line_start = 0
     for line in text.split("\n"):
@@ -56,7 +63,46 @@ def find_mentions(text: str) -> Iterator[Mention]:
         line_start += len(line) + 1
 
 
-def _stretches(line: str) -> Iterator[tuple[str | None, int, int]]:
+def find_plain_words(text: str, is_cue: Callable[[str], bool]) -> Iterator[Mention]:
+    """The words that :func:`find_mentions` leaves, and that are an instance or fit a pattern whose cues are wanted."""
+    line_start = 0
+    for line in text.split("\n"):
+        openings = ("",) if _ODD_CONTEXT.search(line) else tuple(set(_openings(line, is_cue)))
+        for kind, start, end in _stretches(line, plain=True) if openings else ():
+            if (word := line[start:end]).lower().startswith(openings):
+                patterns = _patterns(line, start, end)
+                if is_cue(word) or any(map(is_cue, patterns)):
+                    yield Mention(kind, line_start + start, line_start + end, word, patterns)
+        line_start += len(line) + 1
+
+
+def pattern_cues(pattern: str) -> list[str]:
+    """The pattern, and the token before its slot."""
+    return [pattern, *(f"{token} " for token, following in pairwise(pattern.split()) if following == "_")]
+
+
+def instance_cues(instance: str) -> list[str]:
+    """The instance, and its first token."""
+    first = "".join(_CONTEXT_TOKEN.findall(instance.lower())[:1])
+    return [instance, f"{first} ", f"= {first}"]
+
+
+def _openings(line: str, is_cue: Callable[[str], bool]) -> Iterator[str]:
+    """The first token of each word that may be wanted."""
+    tokens = [*_CONTEXT_TOKEN.findall(line.lower()), "", ""]
+    for at in -1, *(at for at, token in enumerate(tokens[:-2]) if is_cue(f"{token} ")):
+        slot, after = f"{tokens[at]} _".lstrip(), at + 2
+        names = [slot, f"{tokens[at - 1]} {slot}", f"{slot} {tokens[after]}"]
+        while tokens[after] and (tokens[after] in _JOINERS or tokens[after - 1] in _JOINERS):
+            after += 1
+            names.append(f"{slot} {tokens[after]}")
+        if tokens[at + 1] and any(map(is_cue, names)):
+            yield tokens[at + 1]
+        if is_cue(f"= {tokens[at]}"):
+            yield tokens[at]
+
+
+def _stretches(line: str, plain: bool = False) -> Iterator[tuple[str | None, int, int]]:
     is_seed, refuted = bytearray(len(line)), set()
     for kind, pattern in _FORMATS.items():
         for match in pattern.finditer(line) if kind != "email" or "@" in line else ():
@@ -66,12 +112,28 @@ def _stretches(line: str) -> Iterator[tuple[str | None, int, int]]:
                 yield kind, *match.span()
             elif verdict is False:
                 refuted.add(match.span())
-    for match in _CANDIDATE.finditer(line):
-        start, end = match.end() - len(match[0].lstrip(_TRIMMED)), match.start() + len(match[0].rstrip(_TRIMMED))
-        if end - start >= _SHORTEST_CANDIDATE and is_seed.find(1, start, end) < 0:
+    for start, end in _words(line, _WORD if plain else _CANDIDATE, is_seed):
+        if plain != bool(end - start >= _SHORTEST_CANDIDATE and _TELLTALE.search(line, start, end)):
             yield None if (start, end) in refuted else DISCOVERED, start, end
 
 
+def _words(line: str, form: re.Pattern, is_seed: bytearray) -> Iterator[tuple[int, int]]:
+    """The words outside seed entities. Digit groups a space apart are one word; long ones also count alone."""
+    rows, digits_end = [], None
+    for match in form.finditer(line):
+        start, end = match.end() - len(match[0].lstrip(_TRIMMED)), match.start() + len(match[0].rstrip(_TRIMMED))
+        if start < end and is_seed.find(1, start, end) < 0:
+            is_digits = _DIGIT_GROUP.fullmatch(line, start, end)
+            if not (is_digits and digits_end == start - 1 and line[digits_end] == " "):
+                rows.append([])
+            rows[-1].append((start, end))
+            digits_end = end if is_digits else None
+    for row in rows:
+        yield row[0][0], row[-1][1]
+        if len(row) > 1:
+            yield from ((start, end) for start, end in row if end - start >= _SHORTEST_CANDIDATE)
+
+
 def _verdict(kind: str, found: str) -> bool | None:
     """Whether a match passes the check of its kind; None if it has the wrong number of digits to be checked."""
     if kind == "ip":

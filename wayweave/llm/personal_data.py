@@ -5,12 +5,14 @@ E-mail addresses, IP addresses, card and phone numbers prove themselves by their
 patterns and distinct instances, a pattern is trusted as far as its instances are, and an instance as
 far as its best pattern. A few rounds of that discover identifiers that no format describes.
 
-The texts are read once by Python and never shuffled; the rounds are joins on the mentions alone.
+The rounds are joins on the mentions alone. The accepted patterns are then applied to all lines, where
+any word may fill their slot. Python reads the texts where they lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +23,16 @@ from pyspark.sql import functions as F
 from wayweave.llm.arrays import group_sums
 from wayweave.llm.batches import Columns, by_column, map_batches
 from wayweave.llm.documents import KEY_TYPE, keyed_texts, with_findings
-from wayweave.llm.mentions import DISCOVERED, SEED_KINDS, TELLTALES, Mention, find_mentions
+from wayweave.llm.mentions import (
+    DISCOVERED,
+    SEED_KINDS,
+    TELLTALES,
+    Mention,
+    find_mentions,
+    find_plain_words,
+    instance_cues,
+    pattern_cues,
+)
 from wayweave.llm.spans import replace_spans
 from wayweave.llm.texts import in_batches, is_among
 from wayweave.operators.skew import salted_join
@@ -29,6 +40,7 @@ from wayweave.scratch import materialize, materialize_and_count, release
 
 _MENTIONS = f"doc {KEY_TYPE}, kind string, start bigint, end bigint, instance string, patterns array<string>"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_CUE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -48,19 +60,28 @@ def mark_personal_data(
 ) -> DataFrame:
     """Add ``spans`` of ``kind, start, end``, sorted by kind (email, ip, card, phone, identifier) and start.
 
-    ``seeds`` may list further known identifiers in a column ``instance``. A discovered identifier is
-    marked wherever it occurs, and never overlaps a seed entity. Null and empty texts have no spans.
+    ``seeds`` may list further known identifiers in a column ``instance``, each a word or a row of digit
+    groups. These and discovered candidates are marked wherever they occur. A plain word, which may mean
+    something else elsewhere, is marked in the slot of a pattern that stays trusted with all its words counted.
+    No identifier overlaps a seed entity. Null and empty texts have no spans.
     Copies of a text or a row add no evidence, as the graph holds each pattern and instance once.
     """
-    mentions = materialize(map_batches(keyed_texts(docs), _mentions, _MENTIONS))
+    texts = keyed_texts(docs)
+    mentions = map_batches(texts, _mentions, _MENTIONS)
+    if seeds:
+        given = seeds.select("instance").dropna().distinct()
+        words = _plain_words(texts, given, instance_cues)
+        mentions = mentions.unionByName(salted_join(words, given, "instance", "doc"))
+    mentions = materialize(mentions)
     known = mentions.where(F.col("kind").isin(*SEED_KINDS))
     instances = known.select("instance")
-    trusted = _trusted_instances(mentions, instances.union(seeds.select("instance")) if seeds else instances, bootstrap)
+    trusted, patterns = _bootstrap(mentions, instances.union(given) if seeds else instances, bootstrap)
     discovered = salted_join(mentions.where(F.col("kind") == DISCOVERED), trusted, "instance", "doc")
 
     rank = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind"))
     in_order = F.sort_array(F.collect_set(F.struct(rank, F.struct("kind", "start", "end").alias("span"))))
-    spans = known.unionByName(discovered.drop("trust")).groupBy("doc").agg(in_order["span"].alias("spans"))
+    found = known.unionByName(discovered.drop("trust")).unionByName(_in_slots(texts, patterns, trusted, bootstrap))
+    spans = found.groupBy("doc").agg(in_order["span"].alias("spans"))
     return with_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
@@ -77,22 +98,72 @@ def _mentions(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield {"doc": batch["doc"][rows].take(pa.array(columns["row"], pa.int64())), **columns}
 
 
-def _trusted_instances(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """``instance, trust`` of the seeds and of all that accepted patterns extract."""
+def _plain_words(texts: DataFrame, wanted: DataFrame, cues_of: Callable[[str], list[str]]) -> DataFrame:
+    """The mentions of plain words that are, or fit, one of the ``wanted`` instances or patterns, and some more.
+
+    Tasks know the cues by a Bloom filter of bounded size. As it fills up, it only lets more words through.
+    """
+
+    def places(batch: pa.RecordBatch) -> Iterator[Columns]:
+        found = (cue for name in batch[0].to_pylist() for cue in cues_of(name))
+        yield {"place": [zlib.crc32(cue.encode()) % (8 * _CUE_BYTES) for cue in found]}
+
+    def is_cue(token: str) -> bool:
+        place = zlib.crc32(token.encode()) % (8 * _CUE_BYTES)
+        return cues[place >> 3] >> (place & 7) & 1 == 1
+
+    def read(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for rows, some in in_batches(batch["text"]):
+            numbered = enumerate(some.column.to_pylist())
+            found = ((row, *mention) for row, text in numbered for mention in find_plain_words(text, is_cue))
+            columns = by_column(found, "row", *Mention._fields)
+            yield {"doc": batch["doc"][rows].take(pa.array(columns["row"], pa.int64())), **columns}
+
+    cues, by_byte = bytearray(_CUE_BYTES), map_batches(wanted, places, "place int").groupBy(F.expr("place div 8"))
+    for byte, bits in by_byte.agg(F.expr("bit_or(shiftleft(1, place % 8))")).collect():
+        cues[byte] = bits
+    return materialize(map_batches(texts if any(cues) else texts.limit(0), read, _MENTIONS))
+
+
+def _in_slots(texts: DataFrame, patterns: DataFrame, trusted: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The plain words that patterns extract. Each counts against its pattern, so ``at _`` takes none in prose.
+
+    A pattern that fails on a part of the texts fails on all of them, so growing parts drop such patterns cheaply.
+    """
+    for n_parts in 64, 8, 1:
+        part = texts.where(f"pmod(xxhash64(doc), {n_parts}) = 0")
+        words = _plain_words(part, patterns.select("pattern"), pattern_cues)
+        words = salted_join(words.withColumn("pattern", F.explode("patterns")), patterns, "pattern", "doc")
+        words = salted_join(words, trusted, "instance", "doc", "left").where("trust IS NULL")
+        counts = words.groupBy("pattern", "total", "size").agg(F.count_distinct("instance").alias("n_words"))
+        failed = counts.where(f"double(total / (size + n_words + 1)) < {bootstrap.min_confidence}")
+        patterns, n_patterns = materialize_and_count(patterns.join(failed, "pattern", "left_anti"))
+        if not n_patterns:
+            return words.select("doc", *Mention._fields).limit(0)
+    return salted_join(words.where("kind IS NOT NULL"), patterns, "pattern", "doc").select("doc", *Mention._fields)
+
+
+def _bootstrap(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """``instance, trust`` of the seeds and of all that accepted patterns extract, and those patterns.
+
+    Each ``pattern`` has its number of instances as ``size``, and their ``total`` trust.
+    """
     edges = mentions.selectExpr("explode(patterns) AS pattern", "instance", "kind IS NULL AS refuted")
     edges = materialize(edges.distinct())
     sizes = edges.groupBy("pattern").count().where(F.col("count") > bootstrap.min_support)
     edges = materialize(salted_join(edges, sizes.select("pattern"), "pattern", "instance"))
     seeds, n_trusted = materialize_and_count(seeds.dropna().distinct().withColumn("trust", F.lit(1.0)))
 
-    trusted = seeds
+    trusted, patterns = seeds, edges.selectExpr("pattern", "0 AS total", "0 AS size").limit(0)
     for _ in range(bootstrap.rounds):
         # Sums of decimals do not depend on their order. One doubtful instance more keeps rare patterns modest.
-        confidence = "double(sum(CAST(trust AS decimal(7, 6))) / (count(*) + 1)) AS trust"
-        patterns = (
+        sums = "sum(CAST(trust AS decimal(7, 6))) AS total", "count(*) AS size", "count(trust) AS support"
+        release(patterns)
+        patterns = materialize(
             salted_join(edges, trusted, "instance", "pattern", "left")
             .groupBy("pattern")
-            .agg(F.expr(confidence), F.count("trust").alias("support"))
+            .agg(*map(F.expr, sums))
+            .withColumn("trust", F.expr("double(total / (size + 1))"))
             .where(f"support >= {bootstrap.min_support} AND trust >= {bootstrap.min_confidence}")
         )
         extracted = salted_join(edges.where("NOT refuted"), patterns, "pattern", "instance").select("instance", "trust")
@@ -104,4 +175,4 @@ def _trusted_instances(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstr
         if n_trusted == n_earlier:
             break
     release(edges)
-    return trusted
+    return trusted, patterns.select("pattern", "total", "size")
