@@ -18,6 +18,7 @@ from wayweave.llm.mentions import SEED_KINDS
 from wayweave.llm.packing import CHUNKED_BYTES, cut_pieces, pack_pieces
 from wayweave.llm.passages import cut_repeated_passages
 from wayweave.llm.personal_data import mark_personal_data
+from wayweave.llm.quality import fit_quality, score_quality
 from wayweave.llm.token_counts import count_tokens
 from wayweave.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from wayweave.llm.url_filter import judge_urls
@@ -86,6 +87,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """How likely each document is of good quality. The labels of a third, marked ``held_out``, are not learned from."""
+    docs, is_held_out = _documents(spark, data_dir), _is_held_out(n_folds=3, fold=1)
+    model = fit_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out))
+    return score_quality(docs, model).select(
+        "doc_id", is_held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
 def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = token_pieces(_documents(spark, data_dir), tokenizer_dir)
@@ -154,5 +164,5 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+def _is_held_out(n_folds: int = 4, fold: int = 2) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
