@@ -2,8 +2,10 @@
 
 Each stage takes the documents that the one before it kept. All but the last return rows of their input
 unchanged, extra columns included. A null text counts as empty, rows that repeat an id and a text leave
-the second stage as one, and an empty table stays empty. ``sf_dir`` is the folder of the tables
-``documents``, ``labels`` and ``benchmark``.
+the second stage as one, very long texts are judged and packed whole, and an empty table stays empty.
+``sf_dir`` is the folder of the tables ``documents``, ``labels`` and ``benchmark``.
+
+The stages share executors, so each lowers the session's size of Arrow batches unless that has been set.
 """
 
 from __future__ import annotations
@@ -12,32 +14,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayweave.llm import jobs
+from wayweave.llm.batches import use_small_batches
 from wayweave.llm.decontamination import drop_contaminated
 from wayweave.llm.exact_dedup import drop_copies
 from wayweave.llm.jaccard import drop_near_duplicates
 from wayweave.llm.packing import pack_pieces
+from wayweave.llm.texts import BATCH_BYTES
 from wayweave.llm.toxicity import drop_toxic
 from wayweave.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Without toxic labels, nothing."""
+    use_small_batches(spark)
     model = jobs.toxicity_model(jobs.read_corpus_table(spark, sf_dir, "documents"), sf_dir)
     return drop_toxic(docs, model, jobs.TOXIC_FROM)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the largest id of each text."""
+    use_small_batches(spark)
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group that shares 80% of its five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    use_small_batches(spark)
     return drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -46,8 +54,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     :func:`wayweave.llm.packing.assemble_sequences` joins and pads them.
     """
-    # Executors have grown through the earlier stages, so this one keeps its batches small.
-    pieces = jobs.token_pieces(docs, batch_bytes=4 << 20)
+    use_small_batches(spark)
+    pieces = jobs.token_pieces(docs, batch_bytes=BATCH_BYTES)
     return pack_pieces(pieces, jobs.SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 

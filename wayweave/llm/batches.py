@@ -5,7 +5,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from wayweave.llm.texts import BATCH_BYTES, Texts, in_batches
 # Result columns by name. A column of the schema that is left out is null.
 Columns = Mapping[str, Any]
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
     """Replace each batch of rows by the batches that ``step`` makes of it."""
@@ -30,6 +32,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batch for batch in batches if batch.num_rows):
             yield record_batch(columns, fields)
+        hand_back_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -45,11 +48,29 @@ def with_text_columns(
         for column in columns:
             for _, texts in in_batches(column, max_bytes):
                 yield from (record_batch(result, fields).to_struct_array() for result in compute(texts))
+        hand_back_memory()
 
     computed = of_text(F.col("text").cast("string"))
     return docs.withColumns({name: computed[name] for name in fields.names})
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session send its workers no more text at once than they work on, unless it has a limit of its own.
+
+    Both the JVM and the workers keep the memory of their largest batch. That adds up when executors run many
+    different operators in turn.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        # A batch ends with the row that crosses the limit, so some room is left for that.
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES * 3 // 4)
+
+
+def hand_back_memory() -> None:
+    """Return freed memory to the system. A worker may now idle while others, for other operators, need it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

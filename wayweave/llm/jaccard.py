@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.llm.arrays import runs
-from wayweave.llm.batches import Columns, binaries, map_batches, with_text_columns
+from wayweave.llm.batches import Columns, binaries, map_partitions, with_text_columns
 from wayweave.llm.documents import KEY_TYPE, id_of, keyed_texts, only_keepers, sieve, with_findings
 from wayweave.llm.set_answers import compare_groups
 from wayweave.llm.set_index import TokenOrder, family_pairs, index_entries
@@ -29,8 +29,8 @@ from wayweave.operators.graph.components import connected_components
 from wayweave.operators.skew import salted_join
 from wayweave.scratch import materialize, materialize_and_count, materialize_and_measure, release
 
-# A token is hot if so many rows of one batch hold it. At most ``_HOT_TOKENS`` are set apart.
-_HOT_ROWS, _HOT_TOKENS = 16, 200_000
+# A token is hot if so many rows hold it among ``_TALLIED_TOKENS`` in a row. At most ``_HOT_TOKENS`` are set apart.
+_HOT_ROWS, _TALLIED_TOKENS, _HOT_TOKENS = 16, 4 << 20, 200_000
 
 
 def mark_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -70,7 +70,8 @@ class _Join:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         texts = keyed_texts(docs)
         schema = f"doc {KEY_TYPE}, set bigint, size bigint, token bigint, n_rows bigint"
-        scan, n_tokens = materialize_and_measure(map_batches(texts, partial(_scan, width=width), schema), "sum(size)")
+        scan = map_partitions(texts, partial(_scan, width=width), schema)
+        scan, n_tokens = materialize_and_measure(scan, "sum(size)")
         self.sets = scan.where("set IS NOT NULL").select("doc", "set", "size")
         hot = scan.where("token IS NOT NULL").groupBy("token").agg(F.sum("n_rows").alias("n_rows"))
         hot = hot.orderBy(F.desc("n_rows"), "token").limit(_HOT_TOKENS).toArrow().to_pandas()
@@ -94,19 +95,29 @@ class _Join:
         self.members = materialize(members.select("group", "set", "size", "tokens"))
 
 
-def _scan(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
-    """A row for each document's set, and one for each token that is hot in the batch."""
-    seen = []
-    for rows, texts in in_batches(batch["text"]):
-        sets = ShingleSets(texts, width)
-        seen.append(sets.tokens.view(np.int64))
-        yield {"doc": batch["doc"][rows], "set": sets.ids, "size": sets.sizes}
-    tokens = np.concatenate(seen)
+def _scan(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
+    """A row for each document's set, and one for each token that is hot in a stretch of the partition."""
+    seen, n_seen = np.empty(_TALLIED_TOKENS, dtype=np.int64), 0
+    for batch in batches:
+        for rows, texts in in_batches(batch["text"]):
+            sets = ShingleSets(texts, width)
+            yield {"doc": batch["doc"][rows], "set": sets.ids, "size": sets.sizes}
+            for start in range(0, len(sets.tokens), len(seen)):
+                tokens = sets.tokens[start : start + len(seen)].view(np.int64)
+                if n_seen + len(tokens) > len(seen):
+                    yield _hot_tokens(seen[:n_seen])
+                    n_seen = 0
+                seen[n_seen : n_seen + len(tokens)] = tokens
+                n_seen += len(tokens)
+    yield _hot_tokens(seen[:n_seen])
+
+
+def _hot_tokens(tokens: np.ndarray) -> Columns:
     tokens.sort()
     late = tokens[_HOT_ROWS - 1 :]
     surplus = late[late == tokens[: len(late)]]
     first, lengths = runs(surplus)
-    yield {"token": surplus[first], "n_rows": lengths + _HOT_ROWS - 1}
+    return {"token": surplus[first], "n_rows": lengths + _HOT_ROWS - 1}
 
 
 def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
