@@ -1,11 +1,18 @@
 """Edited passages against a comparison of all pairs. All texts here are made up for the tests."""
 
 import random
+from collections import defaultdict
+from functools import cache
 from itertools import combinations
 
+import numpy as np
+import pytest
+
 from tests.helpers import rows_of
 from tests.llm.corpus import prose, table
-from wayweave.llm.passages import repeated_passages
+from wayweave.llm.passages import Matching, repeated_passages
+from wayweave.llm.seeds import hardy_seeds
+from wayweave.session import side_by_side
 
 
 def by_brute_force(own, source):
@@ -26,34 +33,19 @@ def by_brute_force(own, source):
     return places
 
 
-def passages_in(spark, texts):
-    return rows_of(repeated_passages(table(spark, [*enumerate(map(" ".join, texts))])))
-
-
-def found_words(passages):
-    return {(passage.doc_id, at) for passage in passages for at in range(passage.start, passage.end)}
-
-
-def repeated_words(texts):
-    pairs = combinations(enumerate(texts), 2)
-    return {(key, at) for (_, source), (key, own) in pairs for at in by_brute_force(own, source)}
-
-
-def test_a_passage_of_common_lines_meets_the_document_that_joins_them(cluster):
+def common_lines():
     draw, lines = random.Random(0), [prose(f"line {n}", 30).split() for n in range(4)]
     # Each line, and even the seam between the first two, has earlier holders.
     parts = [*lines * 5, *[lines[0][-12:] + lines[1][:12]] * 3, lines[0] + lines[1], [*lines[0], "x", *lines[1]]]
     for n in range(16):
         first, second = draw.sample(lines, 2)
         parts.append([*first[: draw.randint(25, 30)], *prose(f"gap {n}", draw.randrange(9)).split(), *second])
-    texts = [[*prose(n, 5).split(), *words, *prose(-n - 0.5, 5).split()] for n, words in enumerate(parts)]
-    passages = passages_in(cluster(), texts)
-    assert (24, 5, 66, 23, 5, 65, 1) in [*map(tuple, passages)]
-    assert found_words(passages) == repeated_words(texts)
+    return [[*prose(n, 5).split(), *words, *prose(-n - 0.5, 5).split()] for n, words in enumerate(parts)]
 
 
-def test_passages_are_found_however_their_edits_are_spread(cluster):
-    draw, texts = random.Random(1), []
+def retellings():
+    """By the distance between edits: passages, each followed by a copy with edits at even or random places."""
+    draw, texts = random.Random(1), defaultdict(list)
     for period in 20, 10, 8, 5:
         for trial in range(20):
             words = prose(f"{period} {trial}", 63).split()
@@ -62,7 +54,71 @@ def test_passages_are_found_however_their_edits_are_spread(cluster):
             for at in places:
                 new = f"new-{period}-{trial}-{at}"
                 retold[at] = [new] if trial < 5 else draw.choice([[new], [], [words[at], new], [words[at]] * 2])
-            texts += words, [word for piece in retold for word in piece]
-    found, expected = found_words(passages_in(cluster(), texts)), repeated_words(texts)
-    assert len({key for key, _ in expected}) > 70
-    assert found == expected
+            texts[period] += words, [word for piece in retold for word in piece]
+    return texts
+
+
+def filled_forms(n_forms):
+    form = prose("form", 100).split()
+    return [[f"{n}-{at}" if at % 7 == 3 else word for at, word in enumerate(form)] for n in range(n_forms)]
+
+
+def numbered(first_id, texts):
+    return [*enumerate(texts, first_id)]
+
+
+CASES = {"common lines": numbered(0, common_lines())} | {
+    f"one edit in {period}": numbered(100 * period, texts) for period, texts in retellings().items()
+}
+FORMS = numbered(5000, filled_forms(400))
+FOUR_WORDS = numbered(9000, (random.Random(seed).choices("abcd", k=20_000) for seed in (1, 2)))
+
+
+@pytest.fixture(scope="module")
+def passages(cluster):
+    """What the exhaustive search finds in the cases, and what the default one finds in all texts."""
+    spark, cases = cluster(), [row for rows in CASES.values() for row in rows]
+
+    def search(rows, matching):
+        return rows_of(repeated_passages(table(spark, [(key, " ".join(words)) for key, words in rows]), matching))
+
+    everything = [*cases, *FORMS, *FOUR_WORDS]
+    return side_by_side(spark, lambda: search(cases, Matching(exhaustive=True)), lambda: search(everything, Matching()))
+
+
+def found_words(passages, rows):
+    own = (passage for passage in passages if passage.doc_id in dict(rows))
+    return {(passage.doc_id, at) for passage in own for at in range(passage.start, passage.end)}
+
+
+@cache
+def repeated_words(case):
+    pairs = combinations(CASES[case], 2)
+    return {(key, at) for (_, source), (key, own) in pairs for at in by_brute_force(own, source)}
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_the_exhaustive_search_finds_every_word(passages, case):
+    assert len({key for key, _ in repeated_words(case)}) > (6 if case == "common lines" else 15)
+    assert found_words(passages[0], CASES[case]) == repeated_words(case)
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_the_default_search_finds_nine_in_ten_and_nothing_else(passages, case):
+    found, expected = found_words(passages[1], CASES[case]), repeated_words(case)
+    assert found <= expected and len(found) >= 0.9 * len(expected)
+
+
+def test_a_passage_of_common_lines_meets_the_document_that_joins_them(passages):
+    assert all((24, 5, 66, 23, 5, 65, 1) in map(tuple, found) for found in passages)
+
+
+def test_each_filled_form_is_aligned_with_the_first_and_with_few_others(passages):
+    sources = [(passage.doc_id, passage.source_doc_id) for passage in passages[1] if passage.doc_id in dict(FORMS)]
+    assert {(key, FORMS[0][0]) for key, _ in FORMS[1:]} <= set(sources) and len(sources) < 3 * len(FORMS)
+
+
+def test_a_long_text_of_four_words_has_few_seeds():
+    codes = np.array([*map(ord, FOUR_WORDS[0][1])])
+    seeds = hardy_seeds(codes, np.array([len(codes)]), np.ones(len(codes), dtype=bool))
+    assert all(0 < len(start) <= 4**4 for _, start, _, _ in seeds)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import product
+from itertools import accumulate, product
 from typing import NamedTuple
 
 # Equal words after which two texts count as in step again, and the skips that are tried to get there.
@@ -93,6 +93,31 @@ def align(
     yield current
 
 
+def stretched_alignments(
+    a: list[int], b: list[int], matches: Sequence[Match], max_edit_rate: float, max_gap_edits: int
+) -> Iterator[Alignment]:
+    """The longest alignment within the limits through each maximal match that an earlier one does not hold.
+
+    Unlike in :func:`align`, only the whole has to keep to the rate, so the edits may crowd at either end.
+    """
+    reached = 0
+    for x, y, length in matches:
+        if x + length > reached:
+            before = _gains(a, b, x - 1, y - 1, -1, max_edit_rate, max_gap_edits)
+            after = _gains(a, b, x + length, y + length, 1, max_edit_rate, max_gap_edits)
+            # The least that any of the longer gains behind the match overdraws the rate.
+            least_debts = [*accumulate((n - max_edit_rate * own for n, own, _ in reversed(after)), min)][::-1]
+            best = Alignment(x, x + length, y, y + length, 0)
+            for n_edits, own, other in before:
+                n_affordable = bisect_right(least_debts, max_edit_rate * (own + length) - n_edits + 1e-9)
+                n_more, own_end, other_end = after[max(n_affordable - 1, 0)]
+                n_words, n_edits = own + length + own_end, n_edits + n_more
+                if n_words > best.end - best.start and n_edits <= max_edit_rate * n_words:
+                    best = Alignment(x - own, x + length + own_end, y - other, y + length + other_end, n_edits)
+            reached = best.end
+            yield best
+
+
 def all_alignments(
     a: Sequence[int], b: Sequence[int], min_words: int, max_edit_rate: float, max_gap_edits: int
 ) -> Iterator[Alignment]:
@@ -157,9 +182,40 @@ def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> int | None:
     return None
 
 
+def _gains(
+    a: list[int], b: list[int], x: int, y: int, step: int, max_edit_rate: float, max_gap_edits: int
+) -> list[tuple[int, int, int]]:
+    """Edits, and the words of both texts that they gain in the direction ``step`` until the texts are in step again.
+
+    Each further edit advances the furthest point of every diagonal. Those that fall far behind are given up, which
+    keeps the work within a band.
+    """
+    gains, widest = [(0, 0, 0)], widest_gap(max_gap_edits) + IN_STEP
+    own, other = (slice(at, at + widest) if step > 0 else slice(max(at + 1 - widest, 0), at + 1) for at in (x, y))
+    if set(_kmers(a[own])).isdisjoint(_kmers(b[other])):
+        return gains
+    n_own, n_other = (len(a) - x, len(b) - y) if step > 0 else (x + 1, y + 1)
+    furthest, n_edits = {0: 0}, 0
+    while furthest and n_edits < min(gains[-1][0], max_edit_rate * gains[-1][1] + max_gap_edits) + max_gap_edits:
+        before, furthest, n_edits = furthest, {}, n_edits + 1
+        lagging = max(before.values()) - widest
+        for diagonal in range(min(before) - 1, max(before) + 2):
+            i = max(before.get(diagonal - 1, -2) + 1, before.get(diagonal, -2) + 1, before.get(diagonal + 1, -1))
+            if max(lagging, diagonal, 0) <= i <= min(n_own, n_other + diagonal):
+                n_equal = _equal_run(a, b, x + step * i, y + step * (i - diagonal), step)
+                furthest[diagonal] = i = i + n_equal
+                if n_equal >= IN_STEP and i > gains[-1][1]:
+                    gains.append((n_edits, i, i - diagonal))
+    return gains
+
+
+def _kmers(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[skip:] for skip in range(IN_STEP)))
+
+
 def _all_matches(a: Sequence[int], b: Sequence[int]) -> Iterator[Match]:
     """All maximal matches of ``IN_STEP`` words or more. Each starts where the words before it differ."""
-    own, other = ([*zip(*(words[skip:] for skip in range(IN_STEP)))] for words in (a, b))
+    own, other = [*_kmers(a)], [*_kmers(b)]
     places = {kmer: defaultdict(list) for kmer in set(own).intersection(other)}
     for y, kmer in enumerate(other):
         if kmer in places:

@@ -6,11 +6,11 @@
 3. The words around each chain are fetched and aligned (:mod:`~wayweave.llm.chaining`).
 4. The first document with a long seed may lack some words of a passage that later ones share. Those
    windows are joined once more, in full.
-5. Wherever words are left, all earlier documents that may hold them with edits are compared
-   (:mod:`~wayweave.llm.bridges`).
+5. The words that are left go through the first three steps again, with seeds that survive dense edits and
+   common lines, and with a more patient aligner.
 
-Every verbatim window of ``min_words`` holds a long seed, so the first four steps find all of them with
-one partner per seed. They also settle most edited copies, which spares the last step their pairs.
+Every verbatim window of ``min_words`` holds a long seed, so the first four steps find all of them. A seed only ever
+has one partner, so the work is linear however many documents share a passage.
 """
 
 from __future__ import annotations
@@ -20,18 +20,27 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayweave.llm.arrays import SpanHashes, bounded_slices, offsets_of, owners, ranges, run_starts, runs
+from wayweave.llm.arrays import SpanHashes, bounded_slices, mix, offsets_of, owners, ranges, run_starts, runs
 from wayweave.llm.batches import Columns, binaries, by_column, map_batches, rows_in
 from wayweave.llm.bridges import bridged_pairs
 from wayweave.llm.buckets import PACKED, bucket_count, records_of
-from wayweave.llm.chaining import Alignment, Match, align, all_alignments, collinear_chains, maximal_matches
+from wayweave.llm.chaining import (
+    Alignment,
+    Match,
+    align,
+    all_alignments,
+    collinear_chains,
+    maximal_matches,
+    stretched_alignments,
+)
 from wayweave.llm.documents import KEY_TYPE, document_key, id_of, key_array, keyed_texts, sieve, with_findings
-from wayweave.llm.seeds import ALONE, OCCURRENCE, delegated, minimizers, over_anchors
+from wayweave.llm.seeds import ALONE, LINKED_WORDS, OCCURRENCE, delegated, hardy_seeds, minimizers, over_anchors
 from wayweave.llm.spans import edit_texts, merge_ranges
 from wayweave.llm.texts import BATCH_BYTES, Texts, Words, in_batches
 from wayweave.operators.skew import salted_join
@@ -42,6 +51,8 @@ _PASSAGES = f"doc {KEY_TYPE}, source {KEY_TYPE}, start int, end int, source_star
 _CHAINS = f"doc {KEY_TYPE}, source {KEY_TYPE}, start int, end int, source_start int, source_end int, matches binary"
 # Few words are shorter, with their space; this only sizes buckets.
 _BYTES_PER_WORD = 5
+# Hardy seeds are short and far apart. At this cost per word, two still chain across a whole passage.
+_SPARSE_GAP_COST = 0.02
 
 
 @dataclass(frozen=True)
@@ -50,8 +61,11 @@ class Matching:
 
     A passage has ``min_words`` or more, at most ``max_edit_rate`` edits per word and at most
     ``max_gap_edits`` before three words in a row are equal again. It starts and ends with three such words.
-    One of every ``seed_window`` k-mers of ``seed_words`` is a short seed. These find close copies cheaply;
-    a passage that holds none is found all the same.
+    One of every ``seed_window`` k-mers of ``seed_words`` is a short seed. These find close copies cheaply.
+
+    Verbatim passages are always found, and over nine in ten of the shortest ones with the most edits. To find every
+    edited one, ask for an ``exhaustive`` last step (:mod:`~wayweave.llm.bridges`). That compares each stretch with all
+    earlier documents that may hold it, which grows with the square of their number and suits small corpora only.
     """
 
     min_words: int = 50
@@ -60,6 +74,7 @@ class Matching:
     seed_words: int = 8
     seed_window: int = 8
     gap_cost: float = 0.1
+    exhaustive: bool = False
 
     def __post_init__(self):
         if not 0 < self.seed_words <= self.seed_words + self.seed_window - 1 <= self.min_words < 1024:
@@ -139,10 +154,17 @@ def _passages(docs: DataFrame, matching: Matching) -> DataFrame:
 def _with_remaining(passages: DataFrame, texts: DataFrame, n_words: float, matching: Matching) -> DataFrame:
     """Add the edited passages that hold a word outside ``passages``, each with its first source."""
     covered = passages.groupBy("doc").agg(F.expr("collect_set((start, end)) AS spans"))
-    coded = _coded(texts).withColumnRenamed("holder", "doc").join(covered, "doc", "left")
-    pairs = bridged_pairs(coded, n_words, matching.min_words, matching.max_edit_rate, matching.max_gap_edits)
-    chains = pairs.withColumn("matches", F.lit(b""))
-    compared = _with_words(chains, texts).repartition(shuffle_partitions(texts.sparkSession), "doc", "source")
+    doubtful, clear = (_coded(side).withColumnRenamed("holder", "doc") for side in sieve(texts, F.col("doc"), passages))
+    coded = doubtful.join(covered, "doc", "left").unionByName(clear, allowMissingColumns=True)
+    if matching.exhaustive:
+        pairs = bridged_pairs(coded, n_words, matching.min_words, matching.max_edit_rate, matching.max_gap_edits)
+        compared = _with_words(pairs.withColumn("matches", F.lit(b"")), texts)
+        compared = compared.repartition(shuffle_partitions(texts.sparkSession), "doc", "source")
+    else:
+        n_buckets = bucket_count(texts.sparkSession, n_words / 2)
+        seeds = map_batches(coded, partial(_seeds_of_open_words, n_buckets=n_buckets), PACKED)
+        pairs = materialize(over_anchors(seeds, n_buckets, partial(_sparse_chains, matching=matching), _CHAINS))
+        compared = _with_words(pairs, texts)
     found = map_batches(compared, partial(_edited_passages, matching=matching), _PASSAGES)
     first = F.min(F.struct("source", "source_start", "source_end", "n_edits")).alias("first")
     found = found.groupBy("doc", "start", "end").agg(first).select("doc", "start", "end", "first.*")
@@ -156,9 +178,13 @@ def _with_remaining(passages: DataFrame, texts: DataFrame, n_words: float, match
 
 def _edited_passages(batch: pa.RecordBatch, matching: Matching) -> Iterator[Columns]:
     limits, passages = (matching.min_words, matching.max_edit_rate, matching.max_gap_edits), []
-    for row, (x, y, *raw) in enumerate(rows_in([batch.select(["start", "source_start", "words", "source_words"])])):
-        for found in all_alignments(*(memoryview(data).cast("i").tolist() for data in raw), *limits):
-            passages.append((row, *map(sum, zip(found, (x, x, y, y, 0)))))
+    columns = batch.select(["start", "source_start", "matches", "words", "source_words"])
+    for row, (x, y, *raw) in enumerate(rows_in([columns])):
+        chain, a, b = (memoryview(data).cast("i").tolist() for data in raw)
+        matches = maximal_matches(a, b, [*map(Match, chain[::3], chain[1::3], chain[2::3])])
+        for found in stretched_alignments(a, b, matches, *limits[1:]) if matches else all_alignments(a, b, *limits):
+            if found.end - found.start >= matching.min_words:
+                passages.append((row, *map(sum, zip(found, (x, x, y, y, 0)))))
     found = by_column(passages, "row", *Alignment._fields)
     yield {name: batch[name].take(pa.array(found["row"], pa.int64())) for name in ("doc", "source")} | found
 
@@ -181,6 +207,22 @@ def _seeds(batch: pa.RecordBatch, matching: Matching, n_buckets: int) -> Iterato
         yield delegated(np.concatenate(found), n_buckets)
 
 
+def _seeds_of_open_words(batch: pa.RecordBatch, n_buckets: int) -> Iterator[Columns]:
+    n_words = pc.binary_length(batch["codes"]).to_numpy().astype(np.int64) // 4
+    for rows in bounded_slices(n_words, BATCH_BYTES // _BYTES_PER_WORD):
+        docs, offsets = batch[rows], offsets_of(n_words[rows])
+        first_word = np.repeat(offsets[:-1], docs["spans"].value_lengths().fill_null(0))
+        starts, ends = merge_ranges(*(first_word + side.to_numpy() for side in docs["spans"].flatten().flatten()))
+        is_open = np.ones(offsets[-1], dtype=bool)
+        is_open[ranges(starts, ends - starts)] = False
+        codes, keys = np.frombuffer(b"".join(docs["codes"].to_pylist()), dtype="<u4"), key_array(docs["doc"])
+        found = [
+            records_of(OCCURRENCE, seed=seed, doc=keys.take(text), start=start, length=length, role=ALONE)
+            for text, start, seed, length in hardy_seeds(codes, n_words[rows], is_open)
+        ]
+        yield delegated(np.concatenate(found), n_buckets)
+
+
 def _merged_anchors(anchors: np.ndarray) -> tuple[Columns, np.ndarray, np.ndarray]:
     """Join the anchors that touch on a diagonal: their two documents, the number of that pair, and x, y, length."""
     doc, source = anchors["doc"], anchors["source"]
@@ -210,13 +252,38 @@ def _chains(anchors: np.ndarray, matching: Matching) -> Iterator[Columns]:
         for chain in collinear_chains([*map(Match._make, matches[start : start + count].tolist())], matching.gap_cost)
         if chain[-1].x + chain[-1].length - chain[0].x >= shortest
     ]
+    yield _chain_rows(keys, found, matching)
+
+
+def _sparse_chains(anchors: np.ndarray, matching: Matching) -> Iterator[Columns]:
+    """Like :func:`_chains` for hardy seeds. One brief seed may be chance, but two in step or a linked one are not."""
+
+    def pair_hashes(keys: Columns) -> np.ndarray:
+        return mix(keys["doc"]["id"] ^ keys["doc"]["variant"]) + keys["source"]["variant"].view(np.uint64)
+
+    anchors = anchors.compress(anchors["doc"] != anchors["source"])
+    keys, pair, matches = _merged_anchors(anchors)
+    first, n_matches = runs(pair)
+    is_linked = pd.Index(pair_hashes(keys)[first]).isin(pair_hashes(anchors)[anchors["length"] == LINKED_WORDS])
+    fewest = 2 - is_linked
+    found = [
+        (start, chain)
+        for start, count, needed in np.column_stack([first, n_matches, fewest])[n_matches >= fewest].tolist()
+        for chain in collinear_chains([*map(Match._make, matches[start : start + count].tolist())], _SPARSE_GAP_COST)
+        if len(chain) >= needed
+    ]
+    yield _chain_rows(keys, found, matching)
+
+
+def _chain_rows(keys: Columns, found: list[tuple[int, list[Match]]], matching: Matching) -> Columns:
+    """Each chain with the documents at its row of ``keys``, and with the ranges of words to align."""
     example = np.array([start for start, _ in found], dtype=np.int64)
     offsets = offsets_of(np.array([len(chain) for _, chain in found], dtype=np.int64))
     chained = np.array([match for _, chain in found for match in chain], dtype="<i4").reshape(-1, 3)
     head, tail = chained[offsets[:-1]], chained[offsets[1:] - 1]
     low, high = np.maximum(head[:, :2] - matching.min_words, 0), tail[:, :2] + tail[:, 2:] + matching.min_words
     chained[:, :2] -= np.repeat(low, np.diff(offsets), axis=0)
-    yield {name: values.take(example) for name, values in keys.items()} | {
+    return {name: values.take(example) for name, values in keys.items()} | {
         **dict(zip(("start", "source_start", "end", "source_end"), (*low.T, *high.T))),
         "matches": binaries(3 * offsets, chained.ravel()),
     }

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from wayweave.llm.arrays import SpanHashes, mix, offsets_of, ranges, run_starts, runs
+from wayweave.llm.arrays import SpanHashes, mix, offsets_of, owners, ranges, run_starts, runs
 from wayweave.llm.batches import Columns
 from wayweave.llm.buckets import PACKED, packed, per_bucket, records_of
 from wayweave.llm.documents import KEY_LAYOUT
@@ -27,6 +27,13 @@ _ANCHOR = np.dtype([*_PLACE, ("source", KEY_LAYOUT), ("source_start", "<i4")])
 # Of the occurrences of a seed in one batch, only the first goes to the seed's bucket, as the delegate of the rest.
 ALONE, _DELEGATE, _FOLLOWER = 0, 1, 2
 
+# Words of a *brief* seed: what is left unchanged where every fifth word is edited. This share of them is sampled.
+_BRIEF_WORDS, _BRIEF_SHARE = 4, 0.4
+# A *linked* seed is the least brief k-mer of a window, together with the least of another some words further on.
+_NEAR_WINDOW, _LINK_DISTANCE, _FAR_WINDOW = 5, 20, 16
+# It claims fewer words than it has, by which it can be told from a brief one.
+LINKED_WORDS = _BRIEF_WORDS - 1
+
 
 def minimizers(
     hashes: SpanHashes, firsts: np.ndarray, n_words: np.ndarray, k: int, window: int
@@ -54,6 +61,36 @@ def minimizers(
     return text[is_needed], start[is_needed], seed[is_needed]
 
 
+def hardy_seeds(codes: np.ndarray, n_words: np.ndarray, is_open: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The text, start, hash and length of the seeds that hold an open word. They serve where minimizers fail.
+
+    Brief seeds are chosen by their own hash, whatever the edits around them. Linked seeds lead past the first
+    holders of common lines, to the first document that has two of them together. A k-mer that a text repeats counts
+    only once there, so a text of few different words has few seeds.
+    """
+    n_kmers = np.maximum(n_words - _BRIEF_WORDS + 1, 0)
+    text, start, offsets = owners(n_kmers), ranges(0, n_kmers), offsets_of(n_words)
+    values = SpanHashes(codes).of(offsets[text] + start, _BRIEF_WORDS)
+    is_wanted = is_open[offsets[text] + start]
+
+    def first_in_text(kmers: np.ndarray) -> np.ndarray:
+        return kmers[~pd.Index(values[kmers] + text[kmers].astype(np.uint64)).duplicated()]
+
+    brief = first_in_text(np.flatnonzero(is_wanted & (values < np.uint64(_BRIEF_SHARE * 2**64))))
+    yield text[brief], start[brief], values[brief], _BRIEF_WORDS
+
+    padded = np.pad(values, (_NEAR_WINDOW - 1, _LINK_DISTANCE + _FAR_WINDOW))
+    # Windows that would start in the text before choose nothing.
+    least = _sliding(np.minimum, padded, _NEAR_WINDOW)
+    least[: len(values)] *= start >= _NEAR_WINDOW - 1
+    least_around = _sliding(np.maximum, least, _NEAR_WINDOW)[: len(values)]
+    has_room = start + _LINK_DISTANCE + _FAR_WINDOW <= n_kmers[text]
+    near = np.flatnonzero((values == least_around) & has_room)
+    near = first_in_text(near[is_wanted[near] | is_wanted[near + _LINK_DISTANCE + _FAR_WINDOW - 1]])
+    far = _sliding(np.minimum, padded, _FAR_WINDOW)[near + _NEAR_WINDOW - 1 + _LINK_DISTANCE]
+    yield text[near], start[near], mix(values[near]) ^ far, LINKED_WORDS
+
+
 def delegated(occurrences: np.ndarray, n_buckets: int) -> Columns:
     """Pack a batch's occurrences so that even a seed that is in every document sends just one to its bucket.
 
