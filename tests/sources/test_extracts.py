@@ -1,6 +1,8 @@
+import random
+from itertools import product
+
 import pyarrow as pa
-import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -9,11 +11,8 @@ from tests.helpers import assert_rows, rows_of
 from tests.model import files
 from wayweave.session import SPLIT_BYTES
 from wayweave.sources import osm_xml, pbf
-from wayweave.sources.elements import DamagedFile
 from wayweave.sources.extracts import read_osm_pbf, read_osm_xml
 
-pytestmark = pytest.mark.usefixtures("spark")
-
 IDS = st.integers(-(2**61), 2**61)
 TEXT = st.text(st.characters(exclude_categories=["Cs", "Cc", "Cn"]) | st.sampled_from("\n\r\t"), max_size=6)
 COMMON = {
@@ -29,74 +28,80 @@ STREET = [files.element("node", key, 1, 10 * key, -key, tags={"n": str(key)}) fo
 STREET.append(files.element("way", 1, 2, nodes=list(range(1, 60))))
 
 
-def decoded(codec, body, split_bytes=10**9, spark=None):
-    """The elements in file order. XML needs a session to read its numbers."""
-    file = pa.BufferReader(body)
-    starts = codec.split_points(file, split_bytes)
-    ddl = f"part int, position bigint, reason string, element string, {codec.COLUMNS}, tags map<string, string>"
-    parts = ((file, start, end) for start, end in zip(starts, [*starts[1:], len(body)]))
-    rows = [row for columns in codec.decode(parts) for row in pa.table(columns).to_pylist()]
-    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl)))
-    table = codec.with_numbers(spark.createDataFrame(table)).toArrow() if spark else table
-    if table["reason"].null_count < len(table):
-        raise DamagedFile(table["reason"])
-    return [(*row[3:-1], dict(row[-1] or ())) for row in sorted(zip(*table.to_pydict().values()))]
+def decoded(spark, codec, bodies, split_bytes=10**9):
+    """Per file, its nodes and then its ways in the file's order, or None if it is rejected. One job reads them all."""
+    ddl = f"path int, part_start int, position bigint, reason string, element string, {codec.COLUMNS}"
+    rows = []
+    for number, body in enumerate(bodies):
+        file = pa.BufferReader(body)
+        starts = codec.split_points(file, split_bytes)
+        for columns in codec.decode((file, start, end) for start, end in zip(starts, [*starts[1:], len(body)])):
+            rows += (row | {"path": number, "part_start": row["part"]} for row in pa.table(columns).to_pylist())
+    unpacked = spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl))))
+    found = [[] for _ in bodies]
+    for row in rows_of(codec.elements(unpacked).orderBy("element", "part_start", "position")):
+        found[row.path].append(None if row.reason else (*row[4:-1], dict(row.tags)))
+    return [None if None in own else own for own in found]
 
 
 def as_tuples(elements):
-    return [tuple(vars(item).values()) for item in elements]
+    return [tuple(vars(item).values()) for item in sorted(elements, key=lambda item: item.kind)]
+
+
+@settings(deadline=None, database=None, max_examples=12, suppress_health_check=list(HealthCheck))
+@given(st.lists(ELEMENTS, min_size=8, max_size=8), st.integers(1, 400))
+def test_pbf_survives_encoding_and_splitting(spark, contents, split_bytes):
+    styles = [*product([True, False], [True, False], [(100, 0), (1, 77), (50, -12_300)])]
+    bodies = [files.write_pbf(own, dense, compress, *scale) for own in contents for dense, compress, scale in styles]
+    assert decoded(spark, pbf, bodies, split_bytes) == [as_tuples(own) for own in contents for _ in styles]
 
 
-@settings(deadline=None, database=None)
-@given(ELEMENTS, st.booleans(), st.booleans(), st.sampled_from([(100, 0), (1, 77), (50, -12_300)]), st.integers(1, 400))
-def test_pbf_survives_encoding_and_splitting(elements, dense, compress, scale, split_bytes):
-    assert decoded(pbf, files.write_pbf(elements, dense, compress, *scale), split_bytes) == as_tuples(elements)
+@settings(deadline=None, database=None, max_examples=13, suppress_health_check=list(HealthCheck))
+@given(st.lists(ELEMENTS, min_size=8, max_size=8), st.integers(20, 900))
+def test_xml_survives_encoding_and_splitting(spark, contents, split_bytes):
+    bodies = [files.write_xml(own).encode() for own in contents]
+    assert decoded(spark, osm_xml, bodies, split_bytes) == [*map(as_tuples, contents)]
 
 
-@settings(deadline=None, database=None)
-@given(ELEMENTS, st.integers(20, 900))
-def test_xml_survives_encoding_and_splitting(spark, elements, split_bytes):
-    assert decoded(osm_xml, files.write_xml(elements).encode(), split_bytes, spark) == as_tuples(elements)
+def test_garbled_pbf_is_read_or_rejected_but_never_crashes(spark):
+    draw, bodies = random.Random(0), []
+    for _ in range(600):
+        # One byte is deliberately corrupted.
+        body = bytearray(files.write_pbf(STREET[-draw.choice([5, 60]) :], draw.random() < 0.5, compress=False))
+        body[draw.randrange(len(body))] = draw.randrange(256)
+        bodies.append(bytes(body))
+    assert 100 < decoded(spark, pbf, bodies).count(None) < 550
 
 
-@settings(deadline=None, database=None, max_examples=400)
-@given(st.data(), st.booleans(), st.sampled_from([5, 60]))
-def test_garbled_pbf_is_read_or_rejected_but_never_crashes(data, dense, n_elements):
-    # One byte is deliberately corrupted.
-    body = bytearray(files.write_pbf(STREET[-n_elements:], dense, compress=False))
-    body[data.draw(st.integers(0, len(body) - 1))] = data.draw(st.integers(0, 255))
-    try:
-        elements = decoded(pbf, bytes(body))
-    except DamagedFile:
-        elements = []
-    assert pa.array([item[1] for item in elements], pa.int64()) is not None
+def test_pbf_numbers_out_of_range(spark):
+    nodes = [files.element("node", 1, version, lon, 0) for version, lon in ((1, 2**31 - 1), (1, 2**31), (2**31, 0))]
+    assert decoded(spark, pbf, [files.write_pbf([node]) for node in nodes]) == [as_tuples(nodes[:1]), None, None]
 
 
-@pytest.mark.parametrize("dense", [True, False])
-def test_many_elements_are_decoded_in_step(dense):
+def test_many_elements_are_decoded_in_step(spark):
     elements = [files.element("node", 3**(key % 39), key % 3 or None, -key, key, tags={"": "é"}) for key in range(200)]
     elements += [files.element("way", -key, key, nodes=[*range(2**40, 2**40 + key)]) for key in range(200)]
-    assert decoded(pbf, files.write_pbf(elements, dense, block_size=90)) == as_tuples(elements)
+    bodies = [files.write_pbf(elements, dense, block_size=90) for dense in (True, False)]
+    assert decoded(spark, pbf, bodies) == [as_tuples(elements)] * 2
 
 
-@pytest.mark.parametrize(
-    ("content", "expected"),
-    [
-        ('<node id="1" lon="1e-7" lat="-0.00000016"/>', ("node", 1, None, 1, -2, None, {})),
-        (
-            '<way id="2" version="x"><tag k="a" v="1"/><tag k="a" v=" &lt;"/></way>',
-            ("way", 2, None, None, None, [], {"a": " <"}),
+def test_xml_details(spark):
+    cases = {
+        '<osm><node id="1" lon="1e-7" lat="-0.00000016"/></osm>': ("node", 1, None, 1, -2, None, {}),
+        '<osm><way id="2" version="x"><tag k="a" v="1"/><tag k="" v=""/><tag k="a" v=" &lt;"/></way></osm>': (
+            ("way", 2, None, None, None, [], {"a": " <", "": ""})
         ),
-        ('<note><node id="9"/></note><way id="3"/>', ("way", 3, None, None, None, [], {})),
-    ],
-)
-def test_xml_details(spark, content, expected):
-    assert decoded(osm_xml, f"<osm>{content}</osm>".encode(), spark=spark) == [expected]
+        '<osm><note><node id="9"/></note><way id="3"/></osm>': ("way", 3, None, None, None, [], {}),
+        '\ufeff<?xml version="1.0"?><!DOCTYPE osm><osm x:y="">a<way id="4">b<nd ref="5">c</nd><x><nd/></x><nd ref="6">'
+        '</nd><tag v="keyless"/><tag k="null"/><?pi?></way></osm><!-- end -->': (
+            ("way", 4, None, None, None, [5, 6], {"null": ""})
+        ),
+    }
+    assert decoded(spark, osm_xml, [*map(str.encode, cases)]) == [[expected] for expected in cases.values()]
 
 
-@pytest.mark.parametrize(
-    "content",
-    [
+def test_xml_damage(spark):
+    contents = [
         '<node id="1" lon="NaN" lat="0"/>',
         '<node id="1" lon="0" lat="215"/>',
         '<way id="1_0"/>',
@@ -105,11 +110,18 @@ def test_xml_details(spark, content, expected):
         '<way id="1"><nd/></way>',
         '<relation id="1"><member ref="x"/></relation>',
         "<way",
-    ],
-)
-def test_xml_damage(spark, content):
-    with pytest.raises(DamagedFile):
-        decoded(osm_xml, f"<osm>{content}</osm>".encode(), spark=spark)
+        "<way/>",
+        "</osm><osm>",
+    ]
+    assert decoded(spark, osm_xml, [f"<osm>{content}</osm>".encode() for content in contents]) == [None] * 10
+
+
+def test_a_long_xml_file_reaches_spark_in_bounded_frames(spark, monkeypatch):
+    monkeypatch.setattr(osm_xml, "_FRAME_BYTES", 300)
+    body = files.write_xml(STREET[:-1]).replace('<node id="7" ', '<!-- <node/> --><node id="7" ').encode()
+    frames = [columns["frame"][0] for columns in osm_xml.decode([(pa.BufferReader(body), 0, len(body))])]
+    assert len(frames) > 9 and max(map(len, frames)) < 900
+    assert decoded(spark, osm_xml, [body]) == [as_tuples(STREET[:-1])]
 
 
 def test_a_large_pbf_file_is_read_in_parts_and_damage_discards_all_of_it(configure, tmp_path):

@@ -1,9 +1,15 @@
 """Many short ranges as flat NumPy arrays, so that a task needs no Python loop over them."""
 
 import numpy as np
+import pyarrow as pa
 
 
 def spans(starts: np.ndarray | int, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For all numbers in the ranges, one range after the other: which range each is in, and the number."""
     owner = np.repeat(np.arange(len(lengths)), lengths)
     return owner, np.arange(len(owner)) + (starts - np.cumsum(lengths) + lengths)[owner]
+
+
+def lists_of(owner: np.ndarray, n_lists: int, values: pa.Array | np.ndarray) -> pa.ListArray:
+    """Lists from their values and the ascending numbers of the lists that own them."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n_lists + 1)), pa.int32()), values)

@@ -1,14 +1,18 @@
 """What the decoders of map files have in common.
 
-A decoder takes *parts* of files and yields batches of columns with a row per ``element``: a node, a way
-or a relation, which is only counted. ``part`` numbers the parts, and ``position`` grows through each.
-Damage becomes a row with a ``reason``. Errors of the file system fail the task, which Spark retries.
+A decoder has two halves. In a task, ``decode`` unpacks *parts* of files into rows that each hold many elements.
+``part`` numbers the parts. Damage becomes a row with a ``reason``, while errors of the file system fail the task, which
+Spark retries. In Spark, ``elements`` then makes a row for each ``element``: a node, a way or a relation, which is
+only counted. Among the elements of one kind, ``position`` grows through a part.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Mapping
+
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # An open file, and two of its split points.
 Part = tuple[pa.NativeFile, int, int]
@@ -30,13 +34,19 @@ def failure(part: int, error: Exception) -> dict:
     return {"part": [part], "element": [element], "reason": [str(error)]}
 
 
-def list_offsets(owner: np.ndarray, n_elements: int) -> pa.Array:
-    """The offsets of a list per element, from the ascending numbers of the elements that own its values."""
-    return pa.array(np.searchsorted(owner, np.arange(n_elements + 1)), pa.int32())
+def tag_map(keys: str, values: str) -> str:
+    """SQL for the map of two arrays, which is empty if they are null. A repeated key keeps its last value."""
+    distinct = f"array_distinct({keys})"
+    last_values = f"transform({distinct}, key -> element_at({values}, -int(array_position(reverse({keys}), key))))"
+    return f"""CASE
+        WHEN {keys} IS NULL THEN map()
+        WHEN size({distinct}) = size({keys}) THEN map_from_arrays({keys}, {values})
+        ELSE map_from_arrays({distinct}, {last_values}) END"""
 
 
-def tag_maps(owner: np.ndarray, keys: pa.Array, values: pa.Array, n_elements: int) -> pa.MapArray:
-    """The tags of each element. A repeated key keeps its last value."""
-    pairs = owner * len(keys) + keys.dictionary_encode().indices.to_numpy()
-    last = np.sort(len(pairs) - 1 - np.unique(pairs[::-1], return_index=True)[1])
-    return pa.MapArray.from_arrays(list_offsets(owner[last], n_elements), keys.take(last), values.take(last))
+def checked_elements(rows: DataFrame, columns: Mapping[str, str], faults: Mapping[str, str]) -> DataFrame:
+    """Compute an element's ``columns``, and give it the first reason among ``faults`` whose SQL holds of them."""
+    reasons = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()}).selectExpr(
+        "path", "part_start", "position", f"coalesce(reason, CASE {reasons} END) AS reason", "element", *columns
+    )

@@ -28,7 +28,7 @@ COPY_RANK = f"struct(coalesce(version, 0) AS version, {_IS_PBF} AS is_pbf, file_
 
 _FORMATS = {"pbf": pbf, "xml": osm_xml}
 _PART_SCHEMA = "path string, part_start bigint, part_end bigint"
-_ELEMENTS = "path string, part_start bigint, position bigint, reason string, element string, tags map<string, string>"
+_UNPACKED = "path string, part_start bigint, position bigint, reason string, element string"
 _FILE_ID = r"try_cast(regexp_extract(path, '/(-?[0-9]+)[.][^/]*$') AS bigint) AS file_id"
 _ORIGIN = ("version", "file_id", "path", "part_start", "position")
 _PARTS_PER_TASK = 32
@@ -71,11 +71,11 @@ def decode_files(files: DataFrame, file_format: str) -> Extracts:
     split_bytes = SPLIT_BYTES.read(spark)
     total_bytes, largest = files.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
     n_tasks = task_count(spark, total_bytes, split_bytes * _PARTS_PER_TASK)
-    schema = StructType.fromDDL(f"{_ELEMENTS}, {codec.COLUMNS}")
+    schema = StructType.fromDDL(f"{_UNPACKED}, {codec.COLUMNS}")
 
     def decoded(parts: DataFrame) -> DataFrame:
         decode = partial(_decode_parts, codec.decode, to_arrow_schema(schema))
-        return codec.with_numbers(parts.repartition(n_tasks, "path", "part_start").mapInArrow(decode, schema))
+        return codec.elements(parts.repartition(n_tasks, "path", "part_start").mapInArrow(decode, schema))
 
     parts = whole_files = files.selectExpr("path", "0L AS part_start", "length AS part_end")
     if largest > split_bytes:

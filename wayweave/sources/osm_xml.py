@@ -1,40 +1,40 @@
-"""Decoding a byte range of an OSM XML file.
+"""Reading byte ranges of an OSM XML file with Spark's own parser.
 
-Spark's XML source reads a file in one task and skips over damage instead of rejecting the file.
-Here a range is moved to the next opening tag of an element and parsed between the file's own
-head and a closing tag. If every range is well-formed in that frame, so is the file. A tag that
-turns out to stand in a comment or inside another element makes the frame fail, and is reported
-as an unsure split rather than as damage.
+Spark's XML source reads a file in one task and skips over damage instead of rejecting the file. So a task only cuts
+its range into *frames*: runs of whole elements, wrapped in a root of their own. If every frame is well-formed, so is
+the file. ``from_xml`` then takes the frames apart in the JVM, and no element ever becomes a Python object.
 
-Numbers leave the parser as text, and Spark reads them.
+A frame ends at an opening tag. If that turns out to stand in a comment or inside another element, the frame grows.
+At the end of a range it cannot, which is reported as an unsure split rather than as damage.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Iterable, Iterator
 from xml.parsers import expat
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.functions.geometry import UNITS_PER_DEGREE
-from wayweave.sources.elements import EMPTY_FILE, DamagedFile, Part, UnsureSplit, failure, list_offsets, tag_maps
+from wayweave.sources.elements import EMPTY_FILE, DamagedFile, Part, UnsureSplit, checked_elements, failure, tag_map
 
-COLUMNS = "id string, version string, lon string, lat string, nodes array<string>"
+COLUMNS = "frame string"
 
 _OPENING_TAG = re.compile(rb"<(?:node|way|relation)[\s/>]")
 _LONGEST_OPENING_TAG = len(b"<relation ")
-_CLOSING_TAG = b"</osm>"
+_FRAME_BYTES = 256 * 1024
 _INTEGER = r"^\s*[+-]?\d{1,40}\s*\z"
 _DECIMAL = r"^\s*[+-]?(\d{1,40}(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\s*\z"
-# The child through which each kind of element refers to others.
-_REFERRING_CHILD = {"node": None, "way": "nd", "relation": "member"}
-_ATTRIBUTES = pa.struct(dict.fromkeys(("id", "version", "lon", "lat"), pa.string()))
-_CHUNK_BYTES = 256 * 1024
-_BATCH_ELEMENTS = 20_000
+_KINDS = ("node", "way", "relation")
+_REFS = "array<struct<_ref: string>>"
+_ELEMENT = (
+    "struct<_id: string, _version: string, _lon: string, _lat: string, "
+    f"nd: {_REFS}, member: {_REFS}, tag: array<struct<_k: string, _v: string>>>"
+)
 
 
 def split_points(file: pa.NativeFile, split_bytes: int) -> list[int]:
@@ -42,131 +42,97 @@ def split_points(file: pa.NativeFile, split_bytes: int) -> list[int]:
 
 
 def decode(parts: Iterable[Part]) -> Iterator[dict]:
-    """The elements whose opening tag begins in one of the parts."""
+    """The frames of the elements whose opening tag begins in one of the parts."""
     for part, (file, start, end) in enumerate(parts):
         try:
-            for columns in _decode_part(file, start, end):
-                yield columns | {"part": np.full(len(columns["element"]), part)}
+            for position, frame in _frames(file, start, end):
+                yield {"part": [part], "position": [position], "frame": [frame]}
         except (DamagedFile, UnsureSplit) as error:
             yield failure(part, error)
 
 
-def _decode_part(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
-    if not end:
-        raise DamagedFile(EMPTY_FILE)
-    start, end = (_next_opening_tag(file, start) if start else 0), _next_opening_tag(file, end)
-    if start == end:
-        return
-    reader = _Reader()
-    if start:
-        head = file.read_at(_next_opening_tag(file, 0), 0)
-        _Reader().finish_part(head)
-        reader.feed(head)
-    for offset in range(start, end, _CHUNK_BYTES):
-        yield from reader.feed(file.read_at(min(_CHUNK_BYTES, end - offset), offset))
-    yield from reader.feed(b"", is_final=True) if end == file.size() else reader.finish_part()
-
-
-def with_numbers(rows: DataFrame) -> DataFrame:
-    """Read the numbers of decoded rows. A row that lacks one where it belongs gets a ``reason``."""
+def elements(frames: DataFrame) -> DataFrame:
+    """One row for each element of the frames. One that lacks a number where it belongs gets a ``reason``."""
 
     def units(axis: str) -> str:
-        degrees = f"try_cast({axis} AS decimal(10, 7))"
-        is_wanted = f"element = 'node' AND {axis} RLIKE r'{_DECIMAL}'"
-        return f"IF({is_wanted}, try_cast({degrees} * {UNITS_PER_DEGREE} AS int), NULL)"
-
-    numbers = {
-        "id": "try_cast(id AS bigint)",
-        "version": "try_cast(version AS int)",
+        is_wanted = f"element = 'node' AND _{axis} RLIKE r'{_DECIMAL}'"
+        return f"IF({is_wanted}, try_cast(try_cast(_{axis} AS decimal(10, 7)) * {UNITS_PER_DEGREE} AS int), NULL)"
+
+    schema = ", ".join([*(f"{kind} array<{_ELEMENT}>" for kind in _KINDS), "_unparsed string"])
+    options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unparsed"}
+    by_kind = ", ".join(f"'{kind}', osm.{kind}" for kind in _KINDS)
+    unparsed = "IF(osm._unparsed IS NULL, NULL, 'the XML uses entities or markup that Spark does not read')"
+    rows = (
+        frames.withColumn("osm", F.from_xml("frame", schema, options))
+        .withColumn("reason", F.expr(f"coalesce(reason, {unparsed})"))
+        .selectExpr("* EXCEPT (frame, osm)", f"stack({len(_KINDS)}, {by_kind}) AS (kind, items)")
+        .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (pos, item)")
+        .where("pos IS NOT NULL OR reason IS NOT NULL")
+        .withColumns({"element": F.coalesce("element", "kind"), "position": F.expr("position + pos")})
+        .select("*", "item.*")
+        .withColumn("tag", F.expr("filter(tag, entry -> entry._k IS NOT NULL)"))
+    )
+    columns = {
+        "id": "try_cast(_id AS bigint)",
+        "version": "try_cast(_version AS int)",
         "lon": units("lon"),
         "lat": units("lat"),
-        "nodes": "try_cast(nodes AS array<bigint>)",
-        "has_wild_version": f"try_cast(version AS int) IS NULL AND version RLIKE r'{_INTEGER}'",
+        "nodes": "IF(element = 'way', try_cast(coalesce(nd._ref, array()) AS array<bigint>), NULL)",
+        "tags": tag_map("tag._k", "transform(tag, entry -> coalesce(entry._v, ''))"),
     }
-    reason = """CASE
-        WHEN reason IS NOT NULL THEN reason
-        WHEN id IS NULL THEN 'an element lacks a numeric id'
-        WHEN element = 'node' AND (lon IS NULL OR lat IS NULL) THEN 'a node lacks a numeric position in range'
-        WHEN exists(nodes, ref -> ref IS NULL) THEN 'an element lacks a numeric ref'
-        WHEN has_wild_version THEN 'a version is out of range' END"""
-    return (
-        rows.withColumns({name: F.expr(sql) for name, sql in numbers.items()})
-        .withColumns({"reason": F.expr(reason), "nodes": F.expr("IF(element = 'way', nodes, NULL)")})
-        .drop("has_wild_version")
-    )
-
-
-class _Reader:
-    """Collects the children of the root, column by column, while bytes are fed to it."""
+    members = "IF(element = 'relation', try_cast(member._ref AS array<bigint>), nodes)"
+    faults = {
+        "an element lacks a numeric id": "id IS NULL",
+        "a node lacks a numeric position in range": "element = 'node' AND (lon IS NULL OR lat IS NULL)",
+        "an element lacks a numeric ref": f"exists({members}, ref -> ref IS NULL)",
+        "a version is out of range": f"version IS NULL AND _version RLIKE r'{_INTEGER}'",
+    }
+    return checked_elements(rows, columns, faults)
 
-    def __init__(self) -> None:
-        self._parser = expat.ParserCreate("utf-8")
-        self._parser.StartElementHandler = self._open
-        self._parser.EndElementHandler = self._close
-        self._depth, self._n_done, self._kind = 0, 0, None
-        self._complete: list[dict] = []
-        self._begin_batch()
 
-    def feed(self, data: bytes, is_final: bool = False) -> list[dict]:
-        try:
-            self._parser.Parse(data, is_final)
-        except expat.ExpatError as error:
-            raise DamagedFile(f"not well-formed: {expat.ErrorString(error.code)}") from error
-        if is_final:
-            self._end_batch()
-        complete, self._complete = self._complete, []
-        return complete
-
-    def finish_part(self, data: bytes = b"") -> list[dict]:
-        try:
-            return self.feed(data + _CLOSING_TAG, is_final=True)
-        except DamagedFile as error:
-            raise UnsureSplit(str(error)) from error
-
-    def _open(self, name: str, attributes: dict[str, str]) -> None:
-        self._depth = depth = self._depth + 1
-        if depth == 3 and self._kind:
-            if name == _REFERRING_CHILD[self._kind]:
-                self._refs.append(attributes.get("ref"))
-                self._ref_owners.append(len(self._kinds) - 1)
-            elif name == "tag" and "k" in attributes:
-                self._tags += attributes["k"], attributes.get("v", "")
-                self._tag_owners.append(len(self._kinds) - 1)
-        elif depth == 2:
-            if len(self._kinds) == _BATCH_ELEMENTS:
-                self._end_batch()
-            self._kind = name if name in _REFERRING_CHILD else None
-            if self._kind:
-                self._kinds.append(name)
-                self._attributes.append(attributes)
-        elif depth == 1 and name != "osm":
+def _frames(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+    if not end:
+        raise DamagedFile(EMPTY_FILE)
+    start, end = (_next_opening_tag(file, start) if start else 0), _next_opening_tag(file, end)
+    n_bytes = _FRAME_BYTES
+    while start < end:
+        stop = _next_opening_tag(file, start + n_bytes) if start + n_bytes < end else end
+        head, foot = b"<osm>" * (start > 0), b"</osm>" * (stop < file.size())
+        if _is_whole(file, head, start, stop, foot):
+            yield start, head + file.read_at(stop - start, start).removeprefix(codecs.BOM_UTF8) + foot
+            start, n_bytes = stop, _FRAME_BYTES
+        elif stop < end:
+            n_bytes *= 2
+        else:
+            raise UnsureSplit("the part does not end between two elements")
+
+
+def _is_whole(file: pa.NativeFile, head: bytes, start: int, stop: int, foot: bytes) -> bool:
+    """Whether a frame is well-formed. Only an error in its made-up ``foot`` may not be the file's fault."""
+
+    def check_root(name: str, _: dict) -> None:
+        parser.StartElementHandler = None
+        if name != "osm":
             raise DamagedFile(f"the root is {name}, not osm")
 
-    def _close(self, _: str) -> None:
-        self._depth -= 1
-
-    def _end_batch(self) -> None:
-        size, tags = len(self._kinds), pa.array(self._tags, pa.string())
-        tag_owners, ref_owners = (np.array(owners, dtype=np.int64) for owners in (self._tag_owners, self._ref_owners))
-        columns = {
-            "position": self._n_done + np.arange(size),
-            "element": pa.array(self._kinds, pa.string()),
-            "nodes": pa.ListArray.from_arrays(list_offsets(ref_owners, size), pa.array(self._refs, pa.string())),
-            "tags": tag_maps(tag_owners, tags[0::2], tags[1::2], size),
-        }
-        self._complete.append(columns | dict(zip(_ATTRIBUTES.names, pa.array(self._attributes, _ATTRIBUTES).flatten())))
-        self._n_done += size
-        self._begin_batch()
-
-    def _begin_batch(self) -> None:
-        self._kinds, self._attributes = [], []
-        self._tags, self._tag_owners = [], []
-        self._refs, self._ref_owners = [], []
+    parser, is_at_foot = expat.ParserCreate("utf-8"), False
+    parser.StartElementHandler = check_root
+    try:
+        parser.Parse(head)
+        for offset in range(start, stop, _FRAME_BYTES):
+            parser.Parse(file.read_at(min(_FRAME_BYTES, stop - offset), offset))
+        is_at_foot = bool(foot)
+        parser.Parse(foot, True)
+    except expat.ExpatError as error:
+        if is_at_foot:
+            return False
+        raise DamagedFile(f"not well-formed: {expat.ErrorString(error.code)}") from error
+    return True
 
 
 def _next_opening_tag(file: pa.NativeFile, offset: int) -> int:
-    for start in range(offset, file.size(), _CHUNK_BYTES):
-        found = _OPENING_TAG.search(file.read_at(_CHUNK_BYTES + _LONGEST_OPENING_TAG, start))
+    for start in range(offset, file.size(), _FRAME_BYTES):
+        found = _OPENING_TAG.search(file.read_at(_FRAME_BYTES + _LONGEST_OPENING_TAG, start))
         if found:
             return start + found.start()
     return file.size()

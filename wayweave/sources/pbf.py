@@ -2,6 +2,9 @@
 
 A file is a sequence of independent blocks, each a length, a header and a blob of protocol buffer
 messages. The numbers in this module are the field numbers of the published format.
+
+A task only frames and inflates the blocks and unpacks their varints into lists of numbers. Spark looks up
+the strings, builds the tags, scales the coordinates and checks all ranges.
 """
 
 from __future__ import annotations
@@ -14,11 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wayweave.functions.ragged import spans
-from wayweave.sources.elements import EMPTY_FILE, DamagedFile, Part, failure, list_offsets, tag_maps
+from wayweave.functions.ragged import lists_of, spans
+from wayweave.sources.elements import EMPTY_FILE, DamagedFile, Part, checked_elements, failure, tag_map
 from wayweave.sources.protobuf import Messages, single_message
 
-COLUMNS = "id bigint, version int, lon int, lat int, nodes array<bigint>"
+# ``words`` are the places of an element's keys and values in ``strings``.
+_ITEM = {"place": "bigint", "raw_id": "bigint", "raw_version": "bigint", "raw_lon": "bigint", "raw_lat": "bigint"}
+_ITEM |= {"refs": "array<bigint>", "words": "array<struct<k: bigint, v: bigint>>"}
+COLUMNS = (
+    "strings array<string>, granularity bigint, lon_offset bigint, lat_offset bigint, "
+    f"items array<struct<{', '.join(f'{name}: {kind}' for name, kind in _ITEM.items())}>>"
+)
 
 # Size limits of the format.
 _MAX_HEADER_BYTES = 64 * 1024
@@ -46,7 +55,7 @@ def split_points(file: pa.NativeFile, split_bytes: int) -> list[int]:
 
 
 def decode(parts: Iterable[Part]) -> Iterator[dict]:
-    """The elements of some parts. Small blocks are decoded together, also those of different files."""
+    """A row for each block and kind of element. Small blocks are decoded together, even of different files."""
     waiting, n_bytes, numbers = [], 0, count()
     for part, (file, start, end) in enumerate(parts):
         try:
@@ -61,9 +70,34 @@ def decode(parts: Iterable[Part]) -> Iterator[dict]:
         yield from _decode_blocks(waiting)
 
 
-def with_numbers(rows: DataFrame) -> DataFrame:
-    """Decoded rows have their numbers already."""
-    return rows
+def elements(blocks: DataFrame) -> DataFrame:
+    """One row for each element of the blocks. One with a number out of range gets a ``reason``."""
+
+    def units(axis: str) -> str:
+        nanodegrees = f"try_add({axis}_offset, try_multiply(granularity, raw_{axis}))"
+        half = f"IF({nanodegrees} < 0, -1, 1) * {_NANODEGREES_PER_UNIT // 2}"
+        return f"try_cast(try_add({nanodegrees}, {half}) div {_NANODEGREES_PER_UNIT} AS int)"
+
+    # Strings are looked up before the block is taken apart, or each element would get a copy of them all.
+    key, value = (f"get(strings, try_cast(word.{part} AS int)) AS {part}" for part in "kv")
+    spelled = f"transform(items, item -> struct(item, transform(item.words, word -> struct({key}, {value})) AS tag))"
+    rows = blocks.selectExpr("* EXCEPT (strings, items)", f"inline_outer({spelled})")
+    columns = {
+        "id": "raw_id",
+        "version": f"try_cast(nullif(raw_version, {_NO_VERSION}) AS int)",
+        "lon": units("lon"),
+        "lat": units("lat"),
+        "nodes": "refs",
+        "tags": f"IF(lacks_string, NULL, {tag_map('tag.k', 'tag.v')})",
+    }
+    faults = {
+        "a tag is not in the string table": "lacks_string",
+        "a coordinate is out of range": "element = 'node' AND (lon IS NULL OR lat IS NULL)",
+        "a version is out of range": f"version IS NULL AND raw_version != {_NO_VERSION}",
+    }
+    unknown = "exists(tag, entry -> entry.k IS NULL OR entry.v IS NULL) AS lacks_string"
+    rows = rows.selectExpr("* EXCEPT (position)", "position + item.place AS position", "item.*", unknown)
+    return checked_elements(rows, columns, faults)
 
 
 def _data_blocks(file: pa.NativeFile, offset: int, end: int) -> Iterator[bytes]:
@@ -86,98 +120,93 @@ def _decode_blocks(blocks: list[tuple[int, int, bytes]]) -> list[dict]:
     """Blocks are given with their part and a running number. Halving finds those that are damaged."""
     parts, numbers, contents = zip(*blocks)
     try:
-        messages = Messages.of(contents)
-        batches = list(_Blocks(messages).elements())
+        batches = list(_Blocks(Messages.of(contents)).by_kind())
     except _DECODING_ERRORS as error:
         if len(blocks) == 1:
             return [failure(parts[0], DamagedFile(f"undecodable block: {error}"))]
         return _decode_blocks(blocks[: len(blocks) // 2]) + _decode_blocks(blocks[len(blocks) // 2 :])
-    for columns in batches:
-        block = np.searchsorted(messages.starts, columns["position"]) - 1
-        columns["part"] = np.array(parts)[block]
-        columns["position"] = np.array(numbers)[block] << 32 | columns["position"] - messages.starts[block]
-    return batches
+    return [own | {"part": np.take(parts, block), "position": np.take(numbers, block) << 32} for block, own in batches]
 
 
 class _Blocks:
-    """Data blocks with their string tables and coordinate scales. ``block`` says which one each element is in."""
+    """Data blocks with their string tables and coordinate scales."""
 
     def __init__(self, blocks: Messages):
-        self.groups, self.block_of_group = blocks.nested(2)
+        self._starts = blocks.starts
+        self._groups, _ = blocks.nested(2)
         tables, block_of_table = blocks.nested(1)
-        self.strings, table = tables.texts(1)
-        self.first_string = np.searchsorted(block_of_table[table], np.arange(len(blocks) + 1))
-        self.granularity = blocks.last(17, 100)
-        self.offsets = {"lat": blocks.last(19, 0), "lon": blocks.last(20, 0)}
+        strings, table = tables.texts(1)
+        self._shared = {
+            "strings": lists_of(block_of_table[table], len(blocks), strings),
+            "granularity": blocks.last(17, 100),
+            "lat_offset": blocks.last(19, 0),
+            "lon_offset": blocks.last(20, 0),
+        }
 
-    def elements(self) -> Iterator[dict]:
-        readers = ("node", self._nodes), ("node", self._dense_nodes), ("way", self._ways), ("relation", None)
+    def by_kind(self) -> Iterator[tuple[np.ndarray, dict]]:
+        """The blocks that hold each kind of message, and a row for each of them."""
+        readers = ("node", _nodes), ("node", _dense_nodes), ("way", _ways), ("relation", lambda _: {})
         for number, (kind, read) in enumerate(readers, 1):
-            messages, group = self.groups.nested(number)
+            messages, _ = self._groups.nested(number)
             if len(messages):
-                columns = {"position": messages.starts} | (read(messages, self.block_of_group[group]) if read else {})
-                yield columns | {"element": pa.repeat(kind, len(columns["position"]))}
-
-    def _nodes(self, nodes: Messages, block: np.ndarray) -> dict:
-        ids, lat, lon = (_unzigzag(nodes.last(number)) for number in (1, 8, 9))
-        return {"id": ids, **self._units(block, lon=lon, lat=lat), **self._version_and_tags(nodes, block)}
-
-    def _ways(self, ways: Messages, block: np.ndarray) -> dict:
-        nodes, way = _running_sums(*ways.numbers(8))
-        lists = pa.ListArray.from_arrays(list_offsets(way, len(ways)), nodes)
-        return {"id": ways.last(1), "nodes": lists, **self._version_and_tags(ways, block)}
-
-    def _dense_nodes(self, dense: Messages, block: np.ndarray) -> dict:
-        (ids, run), (lat, lat_run), (lon, lon_run) = (_running_sums(*dense.numbers(number)) for number in (1, 8, 9))
-        infos, run_of_info = dense.nested(5)
-        stated, info = infos.numbers(1)
-        words, word_run = dense.numbers(10)
-        # Each node's keys and values alternate and end with a zero, so a key is due after every zero.
-        place = np.arange(len(words))
-        is_key_place = (place - np.maximum.accumulate(np.where(np.append(0, words)[:-1] == 0, place, 0))) % 2 == 0
-        is_end, key = is_key_place & (words == 0), np.flatnonzero(is_key_place & (words != 0))
-        versioned, tagged = (np.flatnonzero(np.isin(run, runs)) for runs in (run_of_info[info], word_run))
-        counted = (lat_run, run), (lon_run, run), (run_of_info[info], run[versioned]), (word_run[is_end], run[tagged])
-        if not all(np.array_equal(*pair) for pair in counted) or not is_end[np.diff(word_run, append=-1) != 0].all():
-            raise DamagedFile("the columns of dense nodes differ in length")
-
-        versions = np.full(len(ids), _NO_VERSION)
-        versions[versioned] = stated
-        keys, values = (self._strings(words[at], block[word_run[key]]) for at in (key, key + 1))
-        return {
-            "position": spans(dense.starts, np.bincount(run, minlength=len(dense)))[1],
-            "id": ids,
-            "version": _known_versions(versions),
-            "tags": tag_maps(tagged[np.cumsum(is_end)[key]], keys, values, len(ids)),
-            **self._units(block[run], lon=lon, lat=lat),
-        }
-
-    def _version_and_tags(self, elements: Messages, block: np.ndarray) -> dict:
-        infos, element_of_info = elements.nested(4)
-        stated, info = infos.numbers(1, may_be_packed=False)
-        versions = np.full(len(elements), _NO_VERSION)
-        versions[element_of_info[info]] = stated
-        (keys, owner), (values, value_owner) = elements.numbers(2), elements.numbers(3)
-        if not np.array_equal(owner, value_owner):
-            raise DamagedFile("keys and values differ in number")
-        tags = tag_maps(owner, self._strings(keys, block[owner]), self._strings(values, block[owner]), len(elements))
-        return {"version": _known_versions(versions), "tags": tags}
-
-    def _strings(self, numbers: np.ndarray, block: np.ndarray) -> pa.Array:
-        if ((numbers < 0) | (numbers >= np.diff(self.first_string)[block])).any():
-            raise DamagedFile("a tag is not in the string table")
-        return self.strings.take(self.first_string[block] + numbers)
-
-    def _units(self, block: np.ndarray, **axes: np.ndarray) -> dict[str, pa.Array]:
-        units = {}
-        for axis, values in axes.items():
-            offset, granularity = self.offsets[axis][block], self.granularity[block]
-            if (np.abs(offset + granularity * values.astype(float)) > (2**31 - 1) * _NANODEGREES_PER_UNIT).any():
-                raise DamagedFile("a coordinate is out of range")
-            exact = offset + granularity * values
-            rounded = np.sign(exact) * ((np.abs(exact) + _NANODEGREES_PER_UNIT // 2) // _NANODEGREES_PER_UNIT)
-            units[axis] = pa.array(rounded, pa.int32())
-        return units
+                fields = {"place": messages.starts} | read(messages)
+                block, row = np.unique(np.searchsorted(self._starts, fields["place"]) - 1, return_inverse=True)
+                fields["place"] = fields["place"] - self._starts[block[row]]
+                items = pa.record_batch({name: fields.get(name, pa.nulls(len(row))) for name in _ITEM})
+                own = {name: values.take(block) for name, values in self._shared.items()}
+                own["items"] = lists_of(row, len(block), items.to_struct_array())
+                yield block, own | {"element": pa.repeat(kind, len(block))}
+
+
+def _nodes(nodes: Messages) -> dict:
+    ids, lat, lon = (_unzigzag(nodes.last(number)) for number in (1, 8, 9))
+    return {"raw_id": ids, "raw_lon": lon, "raw_lat": lat, **_version_and_words(nodes)}
+
+
+def _ways(ways: Messages) -> dict:
+    refs, way = _running_sums(*ways.numbers(8))
+    return {"raw_id": ways.last(1), "refs": lists_of(way, len(ways), refs), **_version_and_words(ways)}
+
+
+def _dense_nodes(dense: Messages) -> dict:
+    (ids, run), (lat, lat_run), (lon, lon_run) = (_running_sums(*dense.numbers(number)) for number in (1, 8, 9))
+    infos, run_of_info = dense.nested(5)
+    stated, info = infos.numbers(1)
+    words, word_run = dense.numbers(10)
+    # Each node's keys and values alternate and end with a zero, so a key is due after every zero.
+    place = np.arange(len(words))
+    is_key_place = (place - np.maximum.accumulate(np.where(np.append(0, words)[:-1] == 0, place, 0))) % 2 == 0
+    is_end, key = is_key_place & (words == 0), np.flatnonzero(is_key_place & (words != 0))
+    versioned, tagged = (np.flatnonzero(np.isin(run, runs)) for runs in (run_of_info[info], word_run))
+    counted = (lat_run, run), (lon_run, run), (run_of_info[info], run[versioned]), (word_run[is_end], run[tagged])
+    if not all(np.array_equal(*pair) for pair in counted) or not is_end[np.diff(word_run, append=-1) != 0].all():
+        raise DamagedFile("the columns of dense nodes differ in length")
+
+    versions = np.full(len(ids), _NO_VERSION)
+    versions[versioned] = stated
+    return {
+        "place": spans(dense.starts, np.bincount(run, minlength=len(dense)))[1],
+        "raw_id": ids,
+        "raw_version": versions,
+        "raw_lon": lon,
+        "raw_lat": lat,
+        "words": _word_pairs(tagged[np.cumsum(is_end)[key]], len(ids), words[key], words[key + 1]),
+    }
+
+
+def _version_and_words(messages: Messages) -> dict:
+    infos, owner_of_info = messages.nested(4)
+    stated, info = infos.numbers(1, may_be_packed=False)
+    versions = np.full(len(messages), _NO_VERSION)
+    versions[owner_of_info[info]] = stated
+    (keys, owner), (values, value_owner) = messages.numbers(2), messages.numbers(3)
+    if not np.array_equal(owner, value_owner):
+        raise DamagedFile("keys and values differ in number")
+    return {"raw_version": versions, "words": _word_pairs(owner, len(messages), keys, values)}
+
+
+def _word_pairs(owner: np.ndarray, n_elements: int, keys: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return lists_of(owner, n_elements, pa.StructArray.from_arrays([keys, values], ["k", "v"]))
 
 
 def _read_frame(file: pa.NativeFile, offset: int, end: int) -> tuple[bytes, int, int]:
