@@ -1,6 +1,7 @@
 import pytest
 
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, files_read, plan_of, rows_of
+from wayweave.operators.network import read_network_table, replace_network_table, stored_networks
 from wayweave.sources.spatial import scan_around, scan_bbox, write_spatial
 from wayweave.sources.store import Store
 from wayweave.sources.tables import SchemaMismatch, check_schema
@@ -82,7 +83,7 @@ def test_a_small_area_lies_in_few_files_and_its_bounds_reach_the_scan(spark, sto
     points = spark.range(10_000).selectExpr(
         "id", f"{lon} min_lon", f"{lat} min_lat", f"{lon} max_lon", f"{lat} max_lat"
     )
-    stored = write_spatial(store, "points", points)
+    stored = write_spatial(store, "points", points, tile_rows=300)
     found = scan_bbox(stored, [(9000, 9000, 36_000, 36_000)])
     assert found.count() == 16 and len(stored.inputFiles()) > 30
     assert found.selectExpr("input_file_name()").distinct().count() <= 2
@@ -91,15 +92,20 @@ def test_a_small_area_lies_in_few_files_and_its_bounds_reach_the_scan(spark, sto
 
     corners = [(x, y, x + 9000, y + 9000) for x in (-450_000, 432_000) for y in (-450_000, 432_000)]
     around = scan_around(store, "points", spark.createDataFrame(corners, points.drop("id").schema))
-    assert len(around.inputFiles()) == 4 and scan_bbox(around, corners).count() == 16
+    assert files_read(around, "points") == 4 and scan_bbox(around, corners).count() == 16
+    assert "PartitionFilters: [tile" in plan_of(around)
 
 
-def test_namespaces_are_replaced_and_read_one_at_a_time(spark, store):
-    odd_names = ["", "a b+c", "{*}/%41", "é"]
-    store.replace("a", pairs(spark, *enumerate(odd_names), (9, "gone")))
+def test_networks_with_odd_names_are_replaced_and_read_one_at_a_time(spark, store):
+    odd_names = ["", "a b+c", "{*}/%41", "é", "..", "007"]
     with store.transaction() as transaction:
-        wider = pairs(spark, (7, "a b+c")).selectExpr("*", "true AS is_new")
-        transaction.replace_namespaces("a", wider, "value", ["a b+c", "gone"])
-    assert_rows(rows_of(store.read("a")), [(0, "", None), (7, "a b+c", True), (2, "{*}/%41", None), (3, "é", None)])
+        together = pairs(spark, *enumerate(odd_names)).toDF("key", "network")
+        replace_network_table(transaction, odd_names, "edges", together)
+        wider = spark.sql("SELECT 7 AS key, 'a b+c' AS network, true AS is_new")
+        replace_network_table(transaction, ["a b+c"], "edges", wider)
+    snapshot = store.snapshot()
+    expected = [(7, name, True) if name == "a b+c" else (key, name, None) for key, name in enumerate(odd_names)]
+    assert_rows(rows_of(read_network_table(snapshot, stored_networks(snapshot), "edges")), expected)
     for name in odd_names:
-        assert [row.value for row in rows_of(store.snapshot().read("a", "value", [name]))] == [name]
+        own = read_network_table(snapshot, [name], "edges")
+        assert [row.network for row in rows_of(own)] == [name] and files_read(own, "edges") == 1

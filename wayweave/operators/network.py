@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +26,15 @@ from wayweave.operators.profiles import (
 )
 from wayweave.operators.roads import corrected_costs, road_vertex_table, standard_costs
 from wayweave.scratch import materialize
-from wayweave.sources.store import Store, Transaction
+from wayweave.sources.store import Snapshot, Store, Transaction
 
 # What the stored tables of general networks call an edge's ends.
 NODE_ID_NAMES = {"source": "source_node_id", "target": "target_node_id"}
 ROAD_NETWORKS = (ROUTING.name, CORRECTED_ROUTING.name)
+# The partition column of a road network that has been laid out for edits.
+TILE = "tile"
 
-_COLUMNS = "columns_of_networks"
+_PREFIX = "network-"
 
 
 @dataclass(frozen=True)
@@ -77,11 +82,11 @@ def road_edge_table(
 def write_networks(store: Store, staged: DataFrame, nodes: DataFrame, names: Collection[str]) -> Network:
     """Build general networks from staged ways, and replace the stored networks of these ``names`` with them.
 
-    Each network has a folder of its own in each table, and others stay as they are. Nothing is
+    Whatever was derived from the old ones goes with them, and other networks stay as they are. Nothing is
     published unless all keys are sound.
     """
     with store.transaction() as transaction:
-        replace = partial(_replace_networks, transaction, names)
+        replace = _renewal(transaction, names, names)
         staged = replace("ways", staged)
         vertices = replace("vertices", noding.with_node_tags(noding.find_vertices(staged), nodes))
         edges = replace("edges", general_edge_table(staged, vertices))
@@ -110,7 +115,7 @@ def write_road_network(
     """
     profile = CORRECTED_ROUTING if corrected else ROUTING
     with store.transaction() as transaction:
-        replace = partial(_replace_networks, transaction, ROAD_NETWORKS)
+        replace = _renewal(transaction, ROAD_NETWORKS, [profile.name])
         staged = replace("ways", stage_ways(nodes, ways, [profile]))
         vertices = replace("vertices", noding.with_node_tags(road_vertex_table(noding.find_vertices(staged)), nodes))
         edges = replace("edges", road_edge_table(staged, vertices, corrected, by_node_id))
@@ -121,15 +126,8 @@ def write_road_network(
 def read_network(store: Store, *names: str) -> Network:
     """The three tables of the stored networks, or of those with these names, all from the same commit."""
     snapshot = store.snapshot()
-
-    def read(table: str) -> DataFrame:
-        if not names:
-            return snapshot.read(table)
-        rows = snapshot.read(table, "network", names).where(F.col("network").isin(*names))
-        own = [snapshot.marks.get(_COLUMNS, {}).get(name, {}).get(table, rows.columns) for name in names]
-        return rows.select(*dict.fromkeys(column for columns in own for column in columns))
-
-    return Network(*map(read, ("ways", "vertices", "edges")))
+    names = names or stored_networks(snapshot)
+    return Network(*(read_network_table(snapshot, names, table).drop(TILE) for table in ("ways", "vertices", "edges")))
 
 
 def read_road_network(store: Store) -> Network:
@@ -137,8 +135,56 @@ def read_road_network(store: Store) -> Network:
     return read_network(store, *ROAD_NETWORKS)
 
 
-def _replace_networks(transaction: Transaction, names: Collection[str], table: str, rows: DataFrame) -> DataFrame:
-    """Networks of different kinds share a table but not all its columns, so each remembers its own."""
+def stored_networks(snapshot: Snapshot) -> list[str]:
+    found = (re.fullmatch(f"{_PREFIX}([^/]*)/edges", table) for table in snapshot.tables)
+    return [unquote(match[1]) for match in found if match]
+
+
+def network_table(name: str, table: str) -> str:
+    """What a table of one network is called in a store."""
+    return f"{_folder(name)}/{table}"
+
+
+def read_network_table(snapshot: Snapshot, names: Collection[str], table: str) -> DataFrame:
+    """One table of those of the networks that have it. Networks that were written together are scanned together."""
+    owners = defaultdict(list)
+    for name in names:
+        if stored := snapshot.tables.get(network_table(name, table)):
+            owners[tuple(stored["rows"])].append(name)
+    if not owners:
+        raise LookupError(f"{snapshot.location} has no table {table} for {', '.join(names) or 'any network'}")
+    parts = (_named(snapshot.read(network_table(own[0], table)), own) for own in owners.values())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def replace_network_table(
+    transaction: Transaction, names: Collection[str], table: str, rows: DataFrame, partition_by: str | None = None
+) -> DataFrame:
+    """Write the rows of several networks in one pass, as that table of each of them, and return them as stored."""
+    shared = f"networks/{table}"
+    stored = transaction.replace(shared, rows, partition_by or ("network" if len(names) > 1 else None))
     for name in names:
-        transaction.marks.setdefault(_COLUMNS, {}).setdefault(name, {})[table] = rows.columns
-    return transaction.replace_namespaces(table, rows, "network", names)
+        transaction.link(network_table(name, table), shared)
+    del transaction.tables[shared]
+    return _named(stored, names)
+
+
+def edge_columns(edges: DataFrame) -> tuple[str, str, str]:
+    """What a table of stored edges calls their id, their source and their target."""
+    return ("gid", *NODE_ID_NAMES) if "gid" in edges.columns else ("id", *NODE_ID_NAMES.values())
+
+
+def _renewal(transaction: Transaction, old: Collection[str], new: Collection[str]) -> Callable[..., DataFrame]:
+    for name in old:
+        transaction.clear(_folder(name))
+    return partial(replace_network_table, transaction, new)
+
+
+def _named(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    # As the value of a partition, an empty name reads as null.
+    rows = rows.fillna("", ["network"]) if "" in names else rows
+    return rows.where(F.col("network").isin(*names))
+
+
+def _folder(name: str) -> str:
+    return _PREFIX + quote(name, safe="")

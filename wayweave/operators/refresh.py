@@ -1,7 +1,8 @@
 """Bringing a stored road network in line with an edited map, rewriting only what the edits affect.
 
-The first refresh lays the stored tables out in square *tiles*. From then on a refresh opens only the
-tiles around the edited ways, and one narrow table that tells where each way is.
+The stored tables are first laid out in square *tiles*, beside an index from each node to the roads that list it.
+From then on a refresh asks that index which roads the edited nodes affect. It opens only the tiles around those
+and the edited ways, and one narrow table that tells where each way is.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayweave.operators import noding
 from wayweave.operators.changes import NODES, WAYS, applying_changes, patched
+from wayweave.operators.listings import index_ways, ways_listing
+from wayweave.operators.network import TILE, network_table
 from wayweave.operators.noding import EDGE_KEY, WAY_KEY
 from wayweave.operators.numbering import number_rows
 from wayweave.operators.profiles import ROUTING, stage_ways
@@ -21,6 +24,7 @@ from wayweave.operators.roads import road_vertex_table, standard_costs
 from wayweave.scratch import materialize, materialize_and_count
 from wayweave.session import side_by_side
 from wayweave.sources.store import Store, Transaction
+from wayweave.sources.tables import read_map, read_table
 
 # All other columns of an edge follow from these.
 _EDGE_CONTENT = "struct(geom, sort_array(map_entries(tags)) AS tags)"
@@ -35,6 +39,10 @@ _LINE_TILE = f"""IF(
 _POINT_TILE = f"concat(geom.lon >> {_TILE_BITS}, '_', geom.lat >> {_TILE_BITS})"
 _TILE_OF = {"ways": _LINE_TILE, "vertices": _POINT_TILE, "edges": _LINE_TILE}
 
+_table = partial(network_table, ROUTING.name)
+_WAY_TILES, _LISTINGS = _table("way_tiles"), _table("listings")
+_KEPT = (*map(_table, _TILE_OF), _WAY_TILES, _LISTINGS)
+
 
 @dataclass(frozen=True)
 class EditedMap:
@@ -56,29 +64,38 @@ class EditedMap:
         )
         return cls(patched(NODES, nodes, node_edits), patched(WAYS, ways, way_edits), node_edits, way_edits)
 
-    def touched_roads(self) -> DataFrame:
-        """The ``id`` of each way that was edited, and of each road that lists an edited node."""
-        listings = self.ways.where(ROUTING.accepts(F.col("tags"))).selectExpr("id AS way", "explode(nodes) AS id")
-        through_nodes = listings.join(self.edited_nodes, "id", "left_semi").select("way")
-        return self.edited_ways.select("id").union(through_nodes).distinct()
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> EditedMap:
+        """A folder's snapshot with both its change feeds applied."""
+        feeds = (read_table(spark, data_dir, name) for name in ("node_changes", "way_changes"))
+        return cls.from_feeds(*read_map(spark, data_dir), *feeds)
 
 
 def refresh_road_network(store: Store, edited: EditedMap) -> None:
     """Make a stored standard road network equal to a fresh build of the edited map, in one commit.
 
-    An edge that still exists keeps its ``gid``; new edges get numbers that were never used.
+    An edge that still exists keeps its ``gid``; new edges get numbers that were never used. Tables that were
+    derived from the old edges, such as those for lookups by id, are forgotten.
     Running it again with the same edits changes nothing.
     """
-    touched = materialize(edited.touched_roads())
-    touched_keys = touched.selectExpr(f"'{ROUTING.name}' AS network", "id AS osm_id")
     with store.transaction() as transaction:
-        if transaction.tables["ways"].get("split_by") != _TILE_OF["ways"]:
-            lay_out_in_tiles(transaction)
-        homes = transaction.read("way_tiles").join(touched_keys, WAY_KEY, "left_semi").select("tile").distinct()
+        if _LISTINGS not in transaction.tables:
+            prepare_for_edits(transaction, edited.ways)
+        for table in [table for table in transaction.tables if table.startswith(_table("")) and table not in _KEPT]:
+            transaction.clear(table)
+        through_nodes = ways_listing(transaction, _LISTINGS, edited.edited_nodes.select("id"))
+        touched = materialize(edited.edited_ways.select("id").union(through_nodes).distinct())
+        touched_keys = touched.selectExpr(f"'{ROUTING.name}' AS network", "id AS osm_id")
+        current = materialize(edited.ways.join(touched, "id", "left_semi"))
+
+        homes = transaction.read(_WAY_TILES).join(touched_keys, WAY_KEY, "left_semi").select(TILE).distinct()
         before = _roads(transaction, "ways", {tile for (tile,) in homes.collect()}).join(touched_keys, WAY_KEY)
-        restaged = stage_ways(edited.nodes, edited.ways.join(touched, "id", "left_semi"), [ROUTING])
-        after = transaction.upsert("ways", restaged, WAY_KEY, delete=touched_keys)
-        transaction.upsert("way_tiles", _way_tiles(after), WAY_KEY, delete=touched_keys)
+        after, _ = side_by_side(
+            store.spark,
+            lambda: _upsert(transaction, "ways", stage_ways(edited.nodes, current, [ROUTING]), WAY_KEY, touched_keys),
+            lambda: index_ways(transaction, _LISTINGS, _routable(current), replaced=touched_keys),
+        )
+        transaction.upsert(_WAY_TILES, after.select(*WAY_KEY, TILE), WAY_KEY, delete=touched_keys)
 
         both_states = materialize(before.select("nodes", "geom").union(after.select("nodes", "geom")))
         tiles = _tiles_around(both_states)
@@ -89,25 +106,36 @@ def refresh_road_network(store: Store, edited: EditedMap) -> None:
         _refresh_edges(transaction, tiles, ways, materialize(touched_keys.union(bystanders).distinct()))
 
 
-def lay_out_in_tiles(transaction: Transaction) -> None:
-    """Rewrite a network's tables by tile. A refresh does so itself if nobody has yet."""
+def prepare_for_edits(transaction: Transaction, map_ways: DataFrame) -> None:
+    """Rewrite the road network's tables by tile, and index the nodes of the map's roads, also those without a line.
+
+    A refresh does so itself if nobody has yet.
+    """
 
     def lay_out(name: str) -> DataFrame:
-        rows = transaction.read(name).withColumn("tile", F.expr(_TILE_OF[name])).hint("rebalance", "tile")
-        return transaction.replace(name, rows.drop("tile"), _TILE_OF[name])
+        rows = transaction.read(_table(name)).withColumn(TILE, F.expr(_TILE_OF[name])).hint("rebalance", TILE)
+        return transaction.replace(_table(name), rows, TILE)
+
+    def index() -> None:
+        index_ways(transaction, _LISTINGS, _routable(map_ways))
 
-    ways, _, edges = side_by_side(transaction.spark, *(partial(lay_out, name) for name in _TILE_OF))
-    transaction.replace("way_tiles", _way_tiles(ways))
+    transaction.clear(_LISTINGS)
+    ways, _, edges, _ = side_by_side(transaction.spark, *(partial(lay_out, name) for name in _TILE_OF), index)
+    transaction.replace(_WAY_TILES, ways.select(*WAY_KEY, TILE))
     last_gid = edges.selectExpr("coalesce(max(gid), 0)").first()[0]
     transaction.marks["last_gid"] = max(transaction.marks.get("last_gid", 0), last_gid)
 
 
-def _way_tiles(ways: DataFrame) -> DataFrame:
-    return ways.selectExpr(*WAY_KEY, f"{_TILE_OF['ways']} AS tile")
+def _routable(map_ways: DataFrame) -> DataFrame:
+    return map_ways.where(ROUTING.accepts(F.col("tags"))).selectExpr("id AS osm_id", "nodes")
 
 
 def _roads(transaction: Transaction, name: str, tiles: set[str]) -> DataFrame:
-    return transaction.read(name, _TILE_OF[name], tiles).where(F.col("network") == ROUTING.name)
+    return transaction.read(_table(name)).where(F.col(TILE).isin(sorted(tiles))).drop(TILE)
+
+
+def _upsert(transaction: Transaction, name: str, rows: DataFrame, key: list[str], delete: DataFrame) -> DataFrame:
+    return transaction.upsert(_table(name), rows.withColumn(TILE, F.expr(_TILE_OF[name])), key, delete)
 
 
 def _tiles_around(lines: DataFrame) -> set[str]:
@@ -138,7 +166,7 @@ def _refresh_vertices(
         .withColumn("tags", F.map_from_entries("entries"))
     )
     current = road_vertex_table(shifted.where("is_current"), "tags")
-    transaction.upsert("vertices", current, ["network", "id"], delete=shifted)
+    _upsert(transaction, "vertices", current, ["network", "id"], delete=shifted)
     return shifted
 
 
@@ -158,4 +186,4 @@ def _refresh_edges(transaction: Transaction, tiles: set[str], ways: DataFrame, r
     added = number_rows(differing.where("gid IS NULL").drop("gid"), "gid", EDGE_KEY, within=["network"])
     edges = standard_costs(altered.unionByName(added.withColumn("gid", F.col("gid") + transaction.marks["last_gid"])))
     transaction.marks["last_gid"] += n_added
-    transaction.upsert("edges", edges, ["network", "gid"], delete=differing.where("geom IS NULL"))
+    _upsert(transaction, "edges", edges, ["network", "gid"], delete=differing.where("geom IS NULL"))

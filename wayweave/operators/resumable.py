@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wayweave.operators import noding
 from wayweave.operators.keys import require_keys
-from wayweave.operators.network import general_edge_table, road_edge_table
+from wayweave.operators.network import general_edge_table, network_table, road_edge_table
 from wayweave.operators.profiles import CORRECTED_ROUTING, ROUTING, Profile, stage_ways
 from wayweave.operators.roads import road_vertex_table
 from wayweave.session import side_by_side
@@ -29,11 +29,12 @@ def build_missing_stages(
     def complete(profile: Profile) -> None:
         namespace = store.namespace(profile.name)
         for stage in STAGES[: STAGES.index(last_stage) + 1]:
-            if stage in namespace.snapshot().tables:
+            table = network_table(profile.name, stage)
+            if table in namespace.snapshot().tables:
                 continue
             with namespace.transaction() as transaction:
                 rows, key = _stage_rows(stage, transaction, nodes, ways, profile)
-                require_keys({stage: (transaction.replace(stage, rows), [key])})
+                require_keys({stage: (transaction.replace(table, rows), [key])})
 
     side_by_side(store.spark, *(partial(complete, profile) for profile in profiles))
 
@@ -45,10 +46,11 @@ def _stage_rows(
     if stage == "ways":
         return stage_ways(nodes, ways, [profile]), "osm_id"
     is_road = profile in (ROUTING, CORRECTED_ROUTING)
-    staged = done.read("ways")
+    staged = done.read(network_table(profile.name, "ways"))
     if stage == "vertices":
         vertices = noding.find_vertices(staged)
         return noding.with_node_tags(road_vertex_table(vertices) if is_road else vertices, nodes), "id"
+    vertices = done.read(network_table(profile.name, "vertices"))
     if is_road:
-        return road_edge_table(staged, done.read("vertices"), corrected=profile == CORRECTED_ROUTING), "gid"
-    return general_edge_table(staged, done.read("vertices")), "id"
+        return road_edge_table(staged, vertices, corrected=profile == CORRECTED_ROUTING), "gid"
+    return general_edge_table(staged, vertices), "id"

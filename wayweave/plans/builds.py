@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayweave.functions.geometry import planar_length
-from wayweave.operators.network import write_profile_networks, write_road_network, write_rule_networks
+from wayweave.operators.network import network_table, write_profile_networks, write_road_network, write_rule_networks
 from wayweave.operators.profiles import ALL_PROFILES, PEDESTRIAN, POWER, WATERWAY, Profile
 from wayweave.operators.resumable import STAGES, build_missing_stages
 from wayweave.sources.store import Store
@@ -100,7 +100,7 @@ def resume_network_build(spark: SparkSession, data_dir: str, output: str | None
     length = planar_length()
     sizes = [
         store.namespace(profile.name)
-        .read(stage)
+        .read(network_table(profile.name, stage))
         .withColumn("length", F.lit(0.0) if stage == "vertices" else length)
         .selectExpr(
             f"'{profile.name}' AS network",

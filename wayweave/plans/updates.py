@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wayweave.functions.tags import tags_text
 from wayweave.operators import changes
 from wayweave.operators.changes import NODES, WAYS, ElementKind
-from wayweave.operators.network import write_road_network
+from wayweave.operators.listings import listings
+from wayweave.operators.network import read_road_network, write_road_network
 from wayweave.operators.noding import EDGE_KEY
 from wayweave.operators.profiles import ROUTING, stage_lines
-from wayweave.operators.refresh import EditedMap, refresh_road_network
+from wayweave.operators.refresh import EditedMap, prepare_for_edits, refresh_road_network
 from wayweave.scratch import materialize
 from wayweave.session import side_by_side
 from wayweave.sources.store import Store
@@ -34,19 +35,27 @@ def merge_way_changes(spark: SparkSession, data_dir: str, output: str | None = N
 def update_routing_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the snapshot's road network, update it in place from both feeds and report its edges."""
     store = Store(spark, output)
-    _, edited = side_by_side(
-        spark, lambda: write_road_network(store, *read_map(spark, data_dir)), lambda: _edited_map(spark, data_dir)
-    )
+    nodes, ways = read_map(spark, data_dir)
+
+    def build() -> None:
+        write_road_network(store, nodes, ways)
+        with store.transaction() as transaction:
+            prepare_for_edits(transaction, ways)
+
+    _, edited = side_by_side(spark, build, lambda: EditedMap.read(spark, data_dir))
     refresh_road_network(store, edited)
-    return store.read("edges").select(
+    return read_road_network(store).edges.select(
         "gid", *EDGE_KEY, "name", "one_way", "length", "length_m", "cost_s", "reverse_cost_s"
     )
 
 
 def ways_touched_by_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads that the feeds added, removed or altered, also through moved or deleted nodes."""
-    edited = _edited_map(spark, data_dir)
-    touched = materialize(edited.touched_roads())
+    edited = EditedMap.read(spark, data_dir)
+    # Nothing is stored, so one pass over the lists is cheaper than an index of them.
+    roads = edited.ways.where(ROUTING.accepts(edited.ways.tags)).withColumnRenamed("id", "osm_id")
+    through_nodes = listings(roads).join(edited.edited_nodes.selectExpr("id AS node"), "node").select("osm_id")
+    touched = materialize(edited.edited_ways.select("id").union(through_nodes).distinct())
 
     def staged(nodes: DataFrame, ways: DataFrame, name: str) -> DataFrame:
         lines = stage_lines(nodes, ways.join(touched, "id", "left_semi"), [ROUTING], with_tags=True)
@@ -66,12 +75,6 @@ def ways_touched_by_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _edited_map(spark: SparkSession, data_dir: str) -> EditedMap:
-    """The snapshot with both change feeds applied."""
-    feeds = (read_table(spark, data_dir, name) for name in ("node_changes", "way_changes"))
-    return EditedMap.from_feeds(*read_map(spark, data_dir), *feeds)
-
-
 def _merge_in_batches(
     store: Store, kind: ElementKind, snapshot: DataFrame, feed: DataFrame, n_batches: int
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -49,10 +49,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_and_measure(df: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, and evaluate a SQL aggregate over the rows as they are written."""
+def materialize_and_measure(
+    df: DataFrame, aggregate: str, write: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize` or another ``write``, and evaluate a SQL aggregate over the rows on their way."""
     observation = Observation()
-    stored = materialize(df.observe(observation, F.expr(f"{aggregate} AS measure")))
+    stored = write(df.observe(observation, F.expr(f"{aggregate} AS measure")))
     return stored, observation.get["measure"]
 
 

@@ -36,9 +36,6 @@ class Folder:
         """Remove the folder with all it holds. Only for folders that this run has made."""
         self._files.delete(self._path, True)
 
-    def subfolders(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path) if entry.isDirectory()]
-
     def holds(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 

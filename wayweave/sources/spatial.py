@@ -1,13 +1,12 @@
 """Tables that can be searched by area.
 
 Rows are sorted along a space-filling curve and carry their bounding rectangle in plain columns. Equally
-long runs of them form *tiles*, each in a folder of its own, and a small second table tells which
-ground each tile covers. A lookup opens only the tiles that it touches.
+long runs of them form *tiles*, which are the table's partitions, and a small second table tells which
+ground each tile covers. A lookup filters on the tiles that it touches, and Spark prunes the others.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,20 +18,20 @@ from wayweave.scratch import materialize_and_count, release
 from wayweave.session import task_count
 from wayweave.sources.store import Store
 
+# Lines of roads take about 100 MB in such a tile.
 _TILE_ROWS = 1_000_000
 # The curve jumps, so a tile's ground is recorded separately for squares of 2 ** 20 coordinate units.
 _SQUARE_BITS = 20
 
 
-def write_spatial(store: Store, name: str, rows: DataFrame) -> DataFrame:
+def write_spatial(store: Store, name: str, rows: DataFrame, tile_rows: int = _TILE_ROWS) -> DataFrame:
     """Replace a table with rows of ``min_lon, min_lat, max_lon, max_lat``, adding ``place`` and ``tile``."""
     # Range partitioning reads its input twice.
     placed, n_rows = materialize_and_count(rows.withColumn("place", z_order("min_lon", "min_lat")))
-    # The square root lets neither the number of tiles nor their size grow as fast as the table.
-    n_tiles = max(task_count(store.spark, n_rows, _TILE_ROWS), math.isqrt(n_rows) // 3)
+    n_tiles = task_count(store.spark, n_rows, tile_rows)
     tiled = placed.repartitionByRange(n_tiles, "place", *BOUNDS).withColumn("tile", F.spark_partition_id())
     with store.transaction() as transaction:
-        stored = transaction.replace(name, tiled, "tile", order=["place"])
+        stored = transaction.replace(name, tiled.sortWithinPartitions("tile", "place"), "tile")
         squares = stored.groupBy("tile", *(F.shiftright(axis, _SQUARE_BITS) for axis in BOUNDS[:2]))
         ground = squares.agg(*(F.expr(f"{bound[:3]}({bound}) AS {bound}") for bound in BOUNDS))
         transaction.replace(f"{name}_tiles", ground.select("tile", *BOUNDS))
@@ -41,10 +40,11 @@ def write_spatial(store: Store, name: str, rows: DataFrame) -> DataFrame:
 
 
 def scan_around(store: Store, name: str, boxes: DataFrame) -> DataFrame:
-    """The rows of all tiles that touch any of a table of valid boxes. Other tiles are not even listed."""
+    """The rows of all tiles that touch any of a table of valid boxes."""
     snapshot = store.snapshot()
     touched = overlapping_boxes(snapshot.read(f"{name}_tiles"), boxes.select(*BOUNDS)).select("tile").distinct()
-    return snapshot.read(name, "tile", {str(tile) for (tile,) in touched.collect()})
+    # That is one number for each partition at most, and Spark's driver lists the partitions anyway.
+    return snapshot.read(name).where(F.col("tile").isin([tile for (tile,) in touched.collect()]))
 
 
 def scan_bbox(table: DataFrame, boxes: Iterable[Sequence[int]]) -> DataFrame:

@@ -1,9 +1,11 @@
 """A folder of Parquet tables that change together.
 
-Every write goes to a new subfolder, and a small commit file then names the subfolders that make
-up each table. Readers follow the latest commit, so they never see a half-written table, or the
+Every write goes to a new subfolder that never changes again, and a small commit file then names the subfolders
+that make up each table. Readers follow the latest commit, so they never see a half-written table, or the
 vertices of one state with the edges of another. A stopped job leaves the previous state intact.
-Nothing is ever deleted. A store has one writer at a time.
+
+A subfolder is ordinary Parquet, perhaps written with ``partitionBy``; finding and pruning its partitions is left
+to Spark. Nothing is ever deleted. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,10 +13,10 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
-from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,6 @@ from wayweave.sources.filesystem import Folder
 # Upserts after which a table is rewritten whole.
 _MAX_PATCHES = 64
 _PATCH = "_patch"
-_NAMESPACE = "namespace"
 
 
 class Snapshot:
@@ -38,52 +39,34 @@ class Snapshot:
         self.tables: dict[str, dict[str, Any]] = state["tables"]
         self.marks: dict[str, Any] = state["marks"]
 
-    def read(self, name: str, namespace: str | None = None, only: Collection[str] = ()) -> DataFrame:
-        """A table. If it is split by ``namespace``, just the subfolders of ``only`` these values are opened."""
+    def read(self, name: str) -> DataFrame:
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
-        folders = _subfolders(table, table["rows"], only if namespace and namespace == table.get("split_by") else None)
         if not table["removed"]:
-            return self._scan(folders, schema)
+            return self._scan(table, table["rows"], schema)
         key = table["key"]
-        rows = self._scan(folders, StructType([*schema]).add(_PATCH, "integer"))
-        key_schema = StructType([schema[k] for k in key]).add(_PATCH, "integer")
-        removed = self._scan(_subfolders(table, table["removed"]), key_schema)
+        rows = self._scan(table, table["rows"], StructType([*schema]).add(_PATCH, "integer"))
+        removed = self._scan(table, table["removed"], StructType([schema[k] for k in key]).add(_PATCH, "integer"))
         same_key = " AND ".join(f"kept.{k} <=> gone.{k}" for k in key)
         superseded = F.expr(f"{same_key} AND coalesce(kept.{_PATCH}, 0) < gone.{_PATCH}")
         return rows.alias("kept").join(removed.alias("gone"), superseded, "left_anti").drop(_PATCH)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, table: dict[str, Any], folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if not table["partition_by"]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # Spark discovers partitions under one root at a time.
+        scans = (self.spark.read.schema(schema).parquet(path).select(*schema.names) for path in paths)
+        return reduce(DataFrame.union, scans)
 
 
 class Transaction(Snapshot):
-    """Writes that become visible together. Each returns the rows it wrote, read back.
-
-    A table may be split by a ``namespace``: SQL for a value of each row that names its subfolder.
-    """
+    """Writes that become visible together. Each returns the rows it wrote, read back."""
 
-    def replace(self, name: str, rows: DataFrame, namespace: str | None = None, order: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. The files of a split table are sorted by ``order``."""
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table."""
         self.tables.pop(name, None)
-        return self._add(name, self._table(name, rows, namespace), rows, order)
-
-    def replace_namespaces(self, name: str, rows: DataFrame, namespace: str, values: Collection[str]) -> DataFrame:
-        """Make ``rows`` all that the table holds for these values. The rest stays, and may have other columns."""
-        if name not in self.tables:
-            return self.replace(name, rows, namespace)
-        if self.tables[name].get("split_by") != namespace or self.tables[name]["patches"]:
-            self.replace(name, self.read(name), namespace)
-        table = self.tables[name]
-        for subfolders in table["subfolders"].values():
-            for value in values:
-                subfolders.pop(value, None)
-        if not any(table["subfolders"].values()):
-            return self.replace(name, rows, namespace)
-        fields = [*table["schema"]["fields"], *rows.schema.jsonValue()["fields"]]
-        table["schema"]["fields"] = [*{field["name"]: field for field in fields}.values()]
-        return self._add(name, table, rows).select(*rows.columns)
+        return self._add(name, self._table(name, rows, partition_by), rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if needed."""
@@ -97,16 +80,16 @@ class Transaction(Snapshot):
         return written
 
     def exchange(
-        self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None, namespace: str | None = None
+        self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None, partition_by: str | None = None
     ) -> DataFrame:
-        """Drop the stored rows whose key is in ``delete``, and add ``rows``. A new table is split by ``namespace``.
+        """Drop the stored rows whose key is in ``delete``, and add ``rows``. ``partition_by`` applies to a new table.
 
         Only the new rows and the dropped keys are written. Now and then they are folded in.
         """
         is_new = name not in self.tables
         if not is_new and self.tables[name]["patches"] >= _MAX_PATCHES:
             self.compact(name)
-        table = self._table(name, rows, namespace)
+        table = self._table(name, rows, partition_by)
         if table.setdefault("key", list(key)) != list(key):
             raise ValueError(f"{name} is keyed by {table['key']}, not {list(key)}")
         table["patches"] += not is_new
@@ -116,33 +99,30 @@ class Transaction(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many upserts have made slow to read."""
-        self.replace(name, self.read(name), self.tables[name].get("split_by"))
+        self.replace(name, self.read(name), self.tables[name]["partition_by"])
+
+    def link(self, name: str, existing: str) -> None:
+        """Start a table from the present rows of another, without copying them."""
+        self.tables[name] = copy.deepcopy(self.tables[existing])
 
     def clear(self, name: str) -> None:
-        """Forget the table, if there is one."""
-        self.tables.pop(name, None)
+        """Forget the table of this name, and all whose name goes on from it with a slash."""
+        for table in [table for table in self.tables if f"{table}/".startswith(f"{name}/")]:
+            del self.tables[table]
 
-    def _table(self, name: str, rows: DataFrame, namespace: str | None = None) -> dict[str, Any]:
+    def _table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> dict[str, Any]:
         empty = {"schema": rows.schema.jsonValue(), "rows": [], "removed": [], "patches": 0}
-        return self.tables.setdefault(name, empty | {"split_by": namespace, "subfolders": {}})
+        return self.tables.setdefault(name, empty | {"partition_by": partition_by})
 
-    def _add(self, name: str, table: dict[str, Any], rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    def _add(self, name: str, table: dict[str, Any], rows: DataFrame) -> DataFrame:
         if table["patches"]:
             rows = rows.withColumn(_PATCH, F.lit(table["patches"]))
-        if table.get("split_by"):
-            # Encoded, no value can be mistaken for a pattern of paths. The dash keeps it from being empty.
-            rows = rows.withColumn(_NAMESPACE, F.expr(f"concat_ws('', url_encode(string({table['split_by']})), '-')"))
-            folder = self._write(name, rows.sortWithinPartitions(_NAMESPACE, *order), _NAMESPACE)
-            written = Folder(self.spark, f"{self.location}/{folder}").subfolders()
-            table["subfolders"][folder] = {unquote_plus(unquote(sub.partition("=")[2][:-1])): sub for sub in written}
-        else:
-            folder = self._write(name, rows)
-        table["rows"].append(folder)
-        return self._scan([folder], StructType.fromJson(table["schema"]))
-
-    def _write(self, name: str, rows: DataFrame, split_by: str | None = None) -> str:
+        table["rows"].append(self._write(name, rows, table["partition_by"]))
+        return self._scan(table, table["rows"][-1:], StructType.fromJson(table["schema"]))
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=split_by)
+        rows.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
         return folder
 
 
@@ -167,10 +147,10 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
-    def replace(self, name: str, rows: DataFrame, namespace: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table in a commit of its own and return it as stored."""
         with self.transaction() as transaction:
-            return transaction.replace(name, rows, namespace)
+            return transaction.replace(name, rows, partition_by)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -194,13 +174,5 @@ class Store:
         return copy.deepcopy(self._state)
 
 
-def _subfolders(table: dict[str, Any], folders: Sequence[str], only: Collection[str] | None = None) -> list[str]:
-    """The parts of a table's folders that are still current; of a split one, those of ``only`` some values."""
-    if not table.get("split_by"):
-        return list(folders)
-    parts = ((folder, *part) for folder in folders for part in table["subfolders"].get(folder, {"": ""}).items())
-    return [f"{folder}/{subfolder}" for folder, value, subfolder in parts if only is None or value in only]
-
-
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayweave.functions.geometry import planar_length
 from wayweave.operators.changes import in_order_of_arrival
 from wayweave.operators.lines import locate_nodes
+from wayweave.operators.listings import index_ways, ways_listing
 from wayweave.operators.versions import upsert_newer
 from wayweave.session import side_by_side
 from wayweave.sources.extracts import COPY_RANK, decode_files, report_empty
@@ -49,7 +50,10 @@ def follow_downloads(store: Store, folder: str, file_format: str) -> None:
 
 
 def import_files(file_format: str, transaction: Transaction, files: DataFrame) -> None:
-    """Upsert the elements of a batch of files and redraw the lines of the ways that they affect."""
+    """Upsert the elements of a batch of files and redraw the lines of the ways that they affect.
+
+    An index of the nodes that each way lists tells which earlier ways those are.
+    """
     extracts = decode_files(files, file_format)
     new_nodes, new_ways, _ = side_by_side(
         transaction.spark,
@@ -58,8 +62,10 @@ def import_files(file_format: str, transaction: Transaction, files: DataFrame) -
         lambda: transaction.upsert("damaged_files", extracts.damaged, ["path"]),
     )
     ways = transaction.read("map_ways").selectExpr("id AS osm_id", "file_id", "version", "nodes")
-    through_nodes = ways.selectExpr("osm_id", "explode(nodes) AS id").join(new_nodes, "id", "left_semi")
-    affected = ways.join(through_nodes.select("osm_id").union(new_ways.select("id")), "osm_id", "left_semi")
+    new_ways = new_ways.selectExpr("id AS osm_id", "nodes")
+    index_ways(transaction, "listings", new_ways, replaced=new_ways)
+    through_nodes = ways_listing(transaction, "listings", new_nodes.select("id"))
+    affected = ways.join(through_nodes.union(new_ways.select("osm_id")), "osm_id", "left_semi")
     lines = (
         locate_nodes(affected, transaction.read("map_nodes"))
         .withColumn("length", planar_length())

@@ -68,20 +68,22 @@ def update_edit_activity(transaction: Transaction, node_changes: DataFrame) -> N
         f"int(floor(lon / {UNITS_PER_DEGREE})) AS tile_x",
         f"int(floor(lat / {UNITS_PER_DEGREE})) AS tile_y",
         f"unix_micros(received_at) - {edited} > {_HOUR_MICROS} AS is_late",
-    )
+    ).withColumn("day", F.expr(f"unix_micros(window_start) div {24 * _HOUR_MICROS}"))
     stored = transaction.read("edits") if "edits" in transaction.tables else offers.limit(0)
-    rivals = stored.join(offers, _EDIT_KEY, "left_semi").selectExpr(*_EDIT_KEY, "(change_id, window_start) AS rival")
+    rivals = stored.join(offers, _EDIT_KEY, "left_semi")
+    rivals = rivals.selectExpr(*_EDIT_KEY, "(change_id, window_start, day) AS rival")
     contests = newest(offers, _EDIT_KEY, _FIRST_SENT).join(rivals, _EDIT_KEY, "left")
     accepted, days = materialize_and_measure(
         contests.where("rival IS NULL OR change_id < rival.change_id"),
-        f"concat(collect_set({_day('window_start')}), collect_set({_day('rival.window_start')}))",
+        "concat(collect_set(day), collect_set(rival.day))",
     )
     replaced = accepted.where("rival IS NOT NULL").select(*_EDIT_KEY, "rival.window_start")
     accepted = accepted.drop("rival")
-    transaction.exchange("edits", accepted, _EDIT_KEY, delete=replaced, namespace=_day("window_start"))
+    transaction.exchange("edits", accepted, _EDIT_KEY, delete=replaced, partition_by="day")
     hours = accepted.select("window_start").union(replaced.select("window_start")).distinct()
     counts = (
-        transaction.read("edits", _day("window_start"), set(days))
+        transaction.read("edits")
+        .where(F.col("day").isin(days))
         .join(hours, "window_start", "left_semi")
         .groupBy("window_start", "tile_x", "tile_y")
         .agg(*map(F.expr, ("count(*) AS n_edits", "count(DISTINCT id) AS n_nodes", "count_if(is_late) AS n_late")))
@@ -91,7 +93,3 @@ def update_edit_activity(transaction: Transaction, node_changes: DataFrame) -> N
         lambda: transaction.upsert("edit_activity", counts, ["window_start"], delete=replaced),
         lambda: transaction.upsert("untimed_edits", accepted.where("window_start IS NULL"), _EDIT_KEY, delete=replaced),
     )
-
-
-def _day(instant: str) -> str:
-    return f"string(unix_micros({instant}) div {24 * _HOUR_MICROS})"

@@ -1,7 +1,7 @@
 """Running a stream into a store, with each micro-batch applied exactly once.
 
-Edits and requests may arrive any time late, so no watermark could drop state safely. The state
-therefore lives in the stored tables themselves, where others can read it too.
+Edits and requests may arrive any time late, so no watermark could drop state safely. What a stream only has
+to recognise is kept in Spark's state store. What others want to read is kept in the stored tables themselves.
 """
 
 from __future__ import annotations
@@ -42,18 +42,28 @@ def exactly_once(store: Store, handle: BatchHandler) -> Callable[[DataFrame, int
             with scratch_scope(), store.transaction() as transaction:
                 handle(transaction, batch)
                 transaction.marks[_LAST_BATCH] = batch_id
+        else:
+            # Spark stopped between the store's commit and its own. The state store still has to see the batch.
+            batch.write.format("noop").mode("append").save()
 
     return apply
 
 
-def follow_feed(store: Store, folder: str, table: str, handle: BatchHandler) -> None:
-    """Process the Parquet files of a feed that have landed in ``folder`` since the last call."""
-    run_available(store.spark.readStream.schema(SCHEMAS[table]).parquet(folder), store, handle)
+def follow_feed(store: Store, folder: str, table: str, handle: BatchHandler, once_per: str | None = None) -> None:
+    """Process the Parquet files of a feed that have landed in ``folder`` since the last call.
+
+    With ``once_per``, Spark's state store remembers each value of that column, also across restarts, and lets only
+    its first row through. ``handle`` must then read its batch whole, and should read it only once.
+    """
+    stream = store.spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+    run_available(stream.dropDuplicates([once_per]) if once_per else stream, store, handle)
 
 
-def replay_feed(store: Store, data_dir: str, table: str, handle: BatchHandler, n_deliveries: int) -> None:
+def replay_feed(
+    store: Store, data_dir: str, table: str, handle: BatchHandler, n_deliveries: int, once_per: str | None = None
+) -> None:
     """Deliver a recorded feed in its order of arrival, restarting the stream for each delivery."""
     inbox = f"{store.location}/inbox"
     for delivery in in_order_of_arrival(read_table(store.spark, data_dir, table), "received_at", n_deliveries):
         delivery.write.mode("append").parquet(inbox)
-        follow_feed(store, inbox, table, handle)
+        follow_feed(store, inbox, table, handle, once_per)
