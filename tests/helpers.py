@@ -6,6 +6,8 @@ from itertools import pairwise
 
 import pytest
 
+from tests.model import graphs
+from wayweave.operators.graph.routes import shortest_paths
 from wayweave.operators.network import read_network
 
 
@@ -32,6 +34,18 @@ def rows_of(df):
     return [row(*values) for values in zip(*table.to_pydict().values())]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def files_read(df, table):
+    """How many files of a stored table are left to read once Spark has pruned its partitions."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if leaves.apply(at).nodeName().startswith("Scan parquet")]
+    own = [scan for scan in scans if f"/{table}/" in scan.relation().location().rootPaths().head().toString()]
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in own)
+
+
 def close(a, b):
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=2e-8, abs_tol=1e-14) or (b > 1e-3 and abs(a - b) < 1e-8)
@@ -105,6 +119,18 @@ def assert_path(graph, nodes, edges, ends, total_cost):
     assert close(total_cost, sum(costs))
 
 
+def assert_routed(overlay, edges, pairs):
+    """Each connected pair gets a cheapest path over the edges; returns how many labels that took in all."""
+    model, spark = graphs.graph_of(edge[:5] for edge in edges), overlay.levels[0].edges.sparkSession
+    found = rows_of(shortest_paths(overlay, spark.createDataFrame(pairs, "from_node bigint, to_node bigint")))
+    costs = {origin: graphs.distances(model, origin) for origin in {pair[0] for pair in pairs} & model.keys()}
+    assert_rows([row[:3] for row in found], [(a, b, costs[a][b]) for a, b in pairs if a != b and b in costs.get(a, ())])
+    for row in found:
+        nodes, used = ([step[part] for step in row.steps] for part in ("node", "edge"))
+        assert_path(model, [*nodes, row.to_node], used, row[:2], row.total_cost)
+    return sum(row.n_labels for row in found)
+
+
 def assert_path_trees(graph, rows, start_of):
     """Rows of ``root, node, pred, edge, depth, agg_cost`` form a tree per root."""
     by_key = {(row.root, row.node): row for row in rows}

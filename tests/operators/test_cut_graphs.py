@@ -6,16 +6,17 @@ from itertools import pairwise
 
 import pytest
 
-from tests.helpers import assert_depth_first, assert_path, assert_path_trees, assert_rows, close, rows_of
+from tests.helpers import assert_depth_first, assert_path_trees, assert_routed, assert_rows, close, rows_of
 from tests.model import graphs
+from tests.model.grids import SCHEMA, city
 from wayweave.operators import rivers
-from wayweave.operators.graph import routes, search, trees
+from wayweave.operators.graph import search, trees
 from wayweave.operators.graph.cells import divide
 from wayweave.operators.graph.components import connected_components
+from wayweave.operators.graph.overlay import Overlay, customize
 from wayweave.operators.graph.strong import vertex_zones, with_zones
 from wayweave.session import CELL_EDGES, HOT_KEY_ROWS, side_by_side
 
-SCHEMA = "edge bigint, source bigint, target bigint, cost double, reverse_cost double, place bigint"
 CELL = 40
 
 
@@ -59,12 +60,16 @@ def undirected(spark):
 
 def test_cells_are_bounded_and_portals_are_the_shared_vertices(streets):
     edges = rows_of(streets.graph.edges)
-    cells_of = Counter(
-        vertex for vertex, _ in {(end, edge.cell) for edge in edges for end in (edge.source, edge.target)}
-    )
+    cells_of = {end: sorted({e.cell for e in edges if end in (e.source, e.target)}) for end in streets.model}
     assert streets.graph.is_cut and len(edges) == len(streets.edges)
     assert max(Counter(edge.cell for edge in edges).values()) <= CELL
-    assert all((e.source_portal, e.target_portal) == (cells_of[e.source] > 1, cells_of[e.target] > 1) for e in edges)
+    assert_rows(rows_of(streets.graph.vertices), [(end, cells, len(cells) > 1) for end, cells in cells_of.items()])
+
+
+def test_one_island_is_shared_out_among_the_cores_by_default(spark):
+    graph = divide(spark.createDataFrame(city(50), SCHEMA))
+    sizes = Counter(edge.cell for edge in rows_of(graph.edges))
+    assert graph.is_cut and len(sizes) == spark.sparkContext.defaultParallelism and max(sizes.values()) < 2200
 
 
 def test_a_hot_vertex_is_spread_over_cells(spark):
@@ -96,16 +101,16 @@ def test_nearest_root(streets):
     assert all(close(row.agg_cost, graphs.distances(streets.model, row.root)[row.node]) for row in found)
 
 
-def test_paths_between_all_pairs(streets, monkeypatch):
-    monkeypatch.setattr(routes, "_SEARCH_GOALS", 5)
+@pytest.mark.parametrize("kind", ["bare", "landmarks", "shortcuts", "nested"])
+def test_paths_between_all_pairs(spark, streets, kind):
+    prepare = {
+        "bare": lambda: Overlay([streets.graph]),
+        "landmarks": lambda: Overlay([streets.graph]).with_landmarks(2),
+        "shortcuts": lambda: customize(streets.graph),
+        "nested": lambda: customize(divide(spark.createDataFrame(streets.edges, SCHEMA), 6)).with_landmarks(2),
+    }
     pairs = [(a, b) for a in [*streets.model, None, 9999] for b in streets.model]
-    requests = streets.spark.createDataFrame(pairs, "from_node bigint, to_node bigint")
-    found = rows_of(routes.shortest_paths(streets.graph, requests))
-    expected = [(a, b, cost) for a in streets.model for b, cost in graphs.distances(streets.model, a).items() if a != b]
-    assert_rows([row[:3] for row in found], expected)
-    for row in found:
-        nodes, edges = ([step[part] for step in row.steps] for part in ("node", "edge"))
-        assert_path(streets.model, [*nodes, row.to_node], edges, row[:2], row.total_cost)
+    assert_routed(prepare[kind](), streets.edges, pairs)
 
 
 def test_zones_of_mostly_two_way_streets(streets):

@@ -1,43 +1,80 @@
 """A retried task gets its rows in another order, and must still break every tie in the same way."""
 
+import math
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
 
-from wayweave.operators.graph import strong, trees, waves
+from wayweave.operators.graph import frontier, routes, shortcuts, strong, trees
+from wayweave.operators.graph.trails import GOAL, LABEL
+from wayweave.operators.graph.waves import Cell
 
 LINKS = [(at, at + step) for at in range(30) for step in (1, 6)]
 TREE = [((at - 1) // 3, at) for at in range(1, 30)]
+PORTALS = (7, 20, 33)
+START = {"role": LABEL, "cost": 0.0, "bound": math.inf}
 SEEDS = [
-    {"search": 0, "node": node, "start_cost": 0.0, "bound": 99.0, "n_goals": 0, "depth": 0, "trail": node}
+    {"search": 0, "node": node, "root": node, **START, "n_lanes": 1, "depth": 0, "sender": -1, "turn": 0, "key": 0.0}
     for node in (0, 2, 12, 14, 28)
 ]
-GOALS = [{"search": origin, "node": goal} for origin in (0, 9) for goal in range(20, 30)]
+PAIRS = [(origin, goal) for origin in (0, 9) for goal in range(20, 30)]
+LEGS = [{"search": search, "from_node": a, "to_node": b} for search, (a, b) in enumerate(PAIRS)]
+ENDS = [
+    {"search": search, "node": node, **START, "role": role, "n_labels": 0}
+    | {"trail": [{"level": 0, "cell": 0, "from_node": node, "to_node": node}]}
+    for search, pair in enumerate(PAIRS)
+    for role, node in zip((LABEL, GOAL), pair)
+]
+
+
+def edge_rows(links):
+    alike = {"cost": 1.0, "reverse_cost": 1.0, "place": 0, "root": 0}
+    return [
+        {"edge": edge, "source": a, "target": b, "source_portal": a in PORTALS, "target_portal": b in PORTALS, **alike}
+        for edge, (a, b) in enumerate(links)
+    ]
+
+
+def shuffled(seed, *kinds_of_rows):
+    tables = [pa.Table.from_pylist([{"cell": 0, **row} for row in rows]) for rows in kinds_of_rows]
+    rows = pa.concat_tables(tables, promote_options="default")
+    return rows.take(random.Random(seed).sample(range(len(rows)), len(rows)))
 
 
-def task_rows(links, requests):
-    alike = {"cost": 1.0, "reverse_cost": 1.0, "source_portal": False, "target_portal": False, "root": 0}
-    edges = [{"edge": edge, "source": a, "target": b, **alike} for edge, (a, b) in enumerate(links)]
-    tables = [pa.Table.from_pylist([{"cell": 0, **row} for row in rows]) for rows in (edges, requests)]
-    return pa.concat_tables(tables, promote_options="default")
+def outcome(batches):
+    return sorted(repr(row) for columns in batches for row in pa.table(columns).to_pylist())
 
 
 @pytest.mark.parametrize(
-    ("kernel", "links", "requests"),
+    ("kernel", "links"),
     [
-        (waves.find_labels, LINKS, SEEDS),
-        (waves.find_paths, LINKS, GOALS),
-        (strong._zone_edges, LINKS, []),
-        (trees._settle_edges, LINKS, []),
-        (trees._walk_cell, TREE, []),
+        (strong._zone_edges, LINKS),
+        (trees._settle_edges, LINKS),
+        (trees._walk_cell, TREE),
+        (shortcuts.shorten_cell, LINKS),
     ],
 )
-def test_row_order_does_not_matter(kernel, links, requests):
-    rows = task_rows(links, requests)
+def test_the_order_of_edges_does_not_matter(kernel, links):
+    first, *others = (outcome(kernel(shuffled(seed, edge_rows(links)))) for seed in range(3))
+    assert first and others == [first] * 2
 
-    def attempt(seed):
-        shuffled = rows.take(random.Random(seed).sample(range(len(rows)), len(rows)))
-        return sorted(repr(row) for columns in kernel(shuffled) for row in pa.table(columns).to_pylist())
 
-    assert attempt(1) == attempt(2) == attempt(3) != []
+@pytest.mark.parametrize(
+    ("kernel", "requests"),
+    [
+        (partial(frontier.advance, turn=1, limit=math.inf, level=0, as_trees=True), SEEDS),
+        (partial(frontier.fill_in, as_trees=True), SEEDS),
+        (partial(frontier.fill_in, as_trees=False), SEEDS),
+        (partial(routes.climb_out, level=0), ENDS),
+        (partial(routes.follow_legs, level=0), LEGS),
+    ],
+)
+def test_the_order_of_searches_does_not_matter(kernel, requests):
+    addresses = [{"portal": portal, "neighbour": cell} for portal in PORTALS for cell in (0, 1)]
+    first, *others = (
+        outcome(kernel(Cell.of(shuffled(seed, edge_rows(LINKS), addresses)), shuffled(seed, requests)))
+        for seed in range(3)
+    )
+    assert first and others == [first] * 2

@@ -1,7 +1,7 @@
 from tests.helpers import assert_rows, map_tables, rows_of
 from wayweave.operators import naive_bayes, trials
 from wayweave.operators.graph import routes
-from wayweave.operators.graph.cells import divide
+from wayweave.operators.graph.overlay import overlay_of
 from wayweave.plans import learning
 from wayweave.sources.store import Store
 
@@ -12,7 +12,7 @@ def test_path_steps_end_with_an_arrival(spark):
         "edge bigint, source bigint, target bigint, cost double, reverse_cost double, place bigint",
     )
     requests = spark.createDataFrame([(7, 1, 3), (8, 1, 1)], "trial bigint, from_node bigint, to_node bigint")
-    steps = routes.path_steps(routes.shortest_paths(divide(edges), requests), "trial")
+    steps = routes.path_steps(routes.shortest_paths(overlay_of(edges), requests), "trial")
     assert_rows(rows_of(steps), [(7, 1, 1, 10, 1.0, 0.0), (7, 2, 2, 11, 2.0, 1.0), (7, 3, 3, -1, 0.0, 3.0)])
 
 

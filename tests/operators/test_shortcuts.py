@@ -1,65 +1,77 @@
-import random
-
-import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_path, close, rows_of
+from tests.helpers import assert_routed, assert_rows, rows_of
 from tests.model import graphs
-from wayweave.operators.graph import shortcuts
-from wayweave.operators.graph.index import narrowed_to, route_index, route_with_index
-from wayweave.operators.graph.tasks import LocalGraph
+from tests.model.grids import SCHEMA, city, random_pairs
+from wayweave.operators.graph.index import Preparation, read_route_index, route_index, stored_division
+from wayweave.operators.graph.overlay import Overlay
+from wayweave.operators.graph.shortcuts import shorten_cell
+from wayweave.session import side_by_side
 from wayweave.sources.store import Store
 
-SCHEMA = "edge bigint, source bigint, target bigint, cost double, reverse_cost double, place bigint"
 VERTEX, COST = st.integers(0, 14), st.sampled_from([-1.0, 0.0, 1.0, 1.0, 2.0, 5.0])
-
-
-def country(n_towns=12, side=9):
-    """Square towns along one road."""
-    draw, size = random.Random(0), side * side
-    streets = [(at, at + 1) for at in range(size) if (at + 1) % side] + [(at, at + side) for at in range(size - side)]
-    links = [(town * size + a, town * size + b) for town in range(n_towns) for a, b in [*streets, (size - 1, size)]]
-    return [(edge, a, b, *[draw.uniform(1, 9)] * 2, a) for edge, (a, b) in enumerate(links)]
+SMALL_CELLS = Preparation(cell_edges=60, n_landmarks=0)
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.tuples(VERTEX, VERTEX, COST, COST), min_size=1, max_size=40), st.sets(VERTEX, max_size=5))
-def test_shortcuts_are_real_paths_that_keep_the_least_costs(links, kept):
-    edges = [(edge, *link, 0, 0, False, False) for edge, link in enumerate(links)]
+def test_shortcuts_keep_the_least_costs_between_portals(links, portals):
+    edges = [(edge, *link, 0, 3, link[0] in portals, link[1] in portals) for edge, link in enumerate(links)]
     names = "edge source target cost reverse_cost place cell source_portal target_portal".split()
-    graph, model = LocalGraph(pa.table([*map(list, zip(*edges))], names)), graphs.graph_of(e[:5] for e in edges)
-    paths = shortcuts._Paths(graph)
-    left = paths.contract(np.isin(graph.ids, list(kept)))
-    rows = pa.table(paths.as_links(left)).to_pylist()
-    assert len(left) <= len(paths.direct)
-
-    overlay = graphs.graph_of((0, row["source"], row["target"], row["cost"], row["reverse_cost"]) for row in rows)
-    for start in kept:
+    (columns,) = shorten_cell(pa.table([*map(list, zip(*edges))], names))
+    shortcuts = [tuple(row.values()) for row in pa.table(columns).to_pylist()]
+    model, overlay = (graphs.graph_of(edge[:5] for edge in rows) for rows in (edges, shortcuts))
+    assert sum(map(len, overlay.values())) <= sum(map(len, model.values()))
+    assert portals & model.keys() <= overlay.keys() and all(edge[0] >> 32 == 3 for edge in shortcuts)
+    for start in portals:
         found, real = (graphs.distances(network, start) for network in (overlay, model))
-        assert [found.get(end) for end in kept] == [real.get(end) for end in kept]
-    for row in rows:
-        for prefix, start, end in (("", row["source"], row["target"]), ("reverse_", row["target"], row["source"])):
-            steps = row[f"{prefix}steps"]
-            nodes = [*(step["node"] for step in steps), end]
-            assert all((to, step["cost"], step["edge"]) in model[step["node"]] for step, to in zip(steps, nodes[1:]))
-            assert row[f"{prefix}cost"] == (sum(step["cost"] for step in steps) if nodes[0] == start else -1)
+        assert [found.get(end) for end in portals] == [real.get(end) for end in portals]
+    for start, arcs in overlay.items():
+        assert all(graphs.least_cost(model, start, end) <= cost for end, cost, _ in arcs)
+
+
+@pytest.fixture(scope="module")
+def indexed(spark, tmp_path_factory):
+    """A store with the overlays of two metrics, and the edges of each."""
+    store, metrics = Store(spark, str(tmp_path_factory.mktemp("index"))), {"distance": city(40), "time": city(40, 1)}
+    for metric, edges in metrics.items():
+        route_index(store, metric, spark.createDataFrame(edges, SCHEMA), SMALL_CELLS)
+    return store, metrics
+
+
+def test_two_metrics_share_one_division_and_route_exactly_on_its_levels(spark, indexed):
+    store, metrics = indexed
+    distance, time = overlays = [read_route_index(store.snapshot(), metric) for metric in metrics]
+    assert distance.levels[0].vertices.inputFiles() == time.levels[0].vertices.inputFiles()
+    assert_rows(*(rows_of(overlay.levels[0].edges.select("edge", "cell")) for overlay in overlays))
+    for overlay in overlays:
+        assert [level.n_cells for level in overlay.levels] == [54, 4, 1]
+        assert sorted((level.n_edges for level in overlay.levels), reverse=True) == [v.n_edges for v in overlay.levels]
+    pairs = random_pairs(metrics["time"], 300)
+    side_by_side(spark, *(lambda o=o, e=e: assert_routed(o, e, pairs) for o, e in zip(overlays, metrics.values())))
+
+
+def test_long_routes_take_a_fraction_of_the_labels_of_a_search_on_the_bare_graph(indexed):
+    store, metrics = indexed
+    overlay, across = read_route_index(store.snapshot(), "distance"), [(at, 1599 - at) for at in range(0, 40, 4)]
+    nested, bare = (assert_routed(each, metrics["distance"], across) for each in (overlay, Overlay(overlay.levels[:1])))
+    assert nested < bare / 2
 
 
-def test_a_long_route_needs_few_edges_and_a_stale_index_is_rebuilt(spark, tmp_path):
-    store, edges = Store(spark, str(tmp_path)), country()
-    requests = spark.createDataFrame([(0, 972)], "from_node bigint, to_node bigint")
-    route_index(store, spark.createDataFrame([(*edge[:3], 1.0, *edge[4:]) for edge in edges], SCHEMA))
-    index = route_index(store, spark.createDataFrame(edges, SCHEMA))
-    assert narrowed_to(index, requests).edges.count() < len(edges) / 2
+def test_only_what_is_stale_is_built_again(spark, tmp_path):
+    store, edges = Store(spark, str(tmp_path)), city(9)
 
-    (route,) = rows_of(route_with_index(index, requests))
-    model = graphs.graph_of(edge[:5] for edge in edges)
-    nodes, used = ([step[part] for step in route.steps] for part in ("node", "edge"))
-    assert_path(model, [*nodes, 972], used, (0, 972), route.total_cost)
-    assert close(route.total_cost, graphs.least_cost(model, 0, 972))
+    def renewed(metric, rows, build=route_index):
+        before, frame = store.snapshot().tables, spark.createDataFrame(rows, SCHEMA)
+        build(store, metric, frame, *[SMALL_CELLS] * (build is route_index))
+        return {name.split("/")[-2] for name, table in store.snapshot().tables.items() if before.get(name) != table}
 
-    built = store.snapshot().tables
-    route_index(store, spark.createDataFrame(edges[::-1], SCHEMA))
-    assert store.snapshot().tables == built
+    assert renewed("time", city(9, seed=1), stored_division) == {"division", "time"}
+    assert renewed("distance", city(9, seed=2)) == renewed("distance", edges) == {"distance"}
+    assert renewed("distance", edges[::-1]) == renewed("distance", edges, stored_division) == set()
+    assert_routed(read_route_index(store.snapshot(), "distance"), edges, [(0, 80)])
+    assert renewed("distance", edges[1:]) == {"division", "distance"}
+    assert not any("time" in name for name in store.snapshot().tables)

@@ -1,10 +1,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.helpers import assert_rows, rows_of
+from tests.model.grids import SCHEMA, city
 from wayweave.operators import naive_bayes
-from wayweave.operators.graph import routes, search
+from wayweave.operators.graph.cells import divide
+from wayweave.operators.graph.lanes import Lanes
 from wayweave.operators.skew import salted_join, with_group_totals
 from wayweave.session import HOT_KEY_ROWS
 
@@ -33,16 +36,18 @@ def assert_spread(result, n_rows, by="spark_partition_id()"):
     assert shares.total() == n_rows and max(shares.values()) < n_rows / 2
 
 
-def test_the_labels_of_a_single_search_are_spread(rows):
-    labels = rows.selectExpr("id div 1000 AS search", "id AS node")
-    assert_spread(search.still_moving(labels, labels.where("node < 5")), 900)
+def lane_sizes(graph, requests):
+    """How many of the requests each lane receives."""
+    lanes = Lanes(graph, graph.at_home(requests))
+    sizes = lanes.cogroup(lanes.requests, lambda _, lane: [{"size": [len(lane)]}], StructType().add("size", "long"))
+    return [size for (size,) in rows_of(sizes)]
 
 
-def test_the_destinations_of_a_hot_origin_are_spread(rows, monkeypatch):
-    monkeypatch.setattr(routes, "_SEARCH_GOALS", 100)
-    searches = routes.as_searches(rows.selectExpr("id div 1000 AS from_node", "id AS to_node"))
-    assert_spread(searches, 900)
-    assert_spread(searches, 900, by="search")
+def test_the_labels_of_a_single_search_and_the_searches_of_a_hot_origin_are_spread(rows):
+    graph = divide(rows.sparkSession.createDataFrame(city(30), SCHEMA), cell_edges=300)
+    for search, node in (("0L", "id"), ("id", "0L")):
+        sizes = lane_sizes(graph, rows.selectExpr(f"{search} AS search", f"{node} AS node"))
+        assert sum(sizes) == 900 and max(sizes) < 900 / 2
 
 
 def test_a_feature_that_all_examples_have_is_spread(rows):

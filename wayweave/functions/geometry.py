@@ -61,6 +61,12 @@ def z_order(lon: str, lat: str) -> Column:
     return F.expr(f"{spread(lon)} + 2 * {spread(lat)}")
 
 
+def z_order_square(place: str) -> Point:
+    """SQL for the column and the row of the square at a position on the curve of :func:`z_order`."""
+    x, y = (" | ".join(f"(({place} >> {bit + axis}) & {1 << bit})" for bit in range(19)) for axis in (0, 1))
+    return Point(f"({x})", f"({y})")
+
+
 def squared_gap(p: Point, q: Point) -> str:
     """SQL for the squared distance of two points: a double, exact up to nine degrees."""
     return f"(pow(double({p.x}) - {q.x}, 2) + pow(double({p.y}) - {q.y}, 2))"

@@ -5,11 +5,17 @@ A graph is a DataFrame with the columns
 * ``edge``: a unique bigint;
 * ``source`` and ``target``: vertex ids, never null;
 * ``cost`` and ``reverse_cost``: doubles; null or negative closes that direction;
-* ``place``: a bigint under which nearby edges sort together. It affects speed only.
+* ``place``: a position on a Z-shaped curve, under which nearby edges sort together. It affects speed only.
 
 Road and river networks are thousands of edges deep, so one join per edge travelled is far too
 slow. Instead Spark divides the edges into *cells* of bounded size. A task advances an algorithm
-as far as it can inside its cell, and Spark then joins and groups what concerns the *portals*,
-the vertices that belong to several cells. The number of passes follows the number of cells that
-a path crosses, not its number of edges.
+as far as it can inside its cell, and Spark then moves what concerns the *portals*, the vertices
+that belong to several cells. The number of passes follows the number of cells that a path
+crosses, not its number of edges.
+
+* ``cells`` divides a graph, and ``lanes`` brings searches to its cells.
+* ``frontier`` carries searches from cell to cell; ``search`` grows trees with it.
+* ``overlay`` nests the cells into levels of ``shortcuts``, and ``landmarks`` bounds the cost ahead.
+  ``routes`` uses both, and ``index`` stores both.
+* ``components``, ``strong``, ``trees`` and ``sweep`` answer questions of structure.
 """

@@ -1,47 +1,82 @@
-"""Dividing a graph into cells that each fit one task."""
+"""Dividing a graph into cells: equally long runs of edges along ``place``.
+
+There is a cell for each core, or as many more as keep each within ``CELL_EDGES``. Cells are numbered along the
+curve, so those whose numbers agree but for the last bits form a compact region. The division is therefore a
+whole hierarchy of regions, and it does not depend on costs.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayweave.operators.graph.components import tile_and_label
 from wayweave.operators.graph.tasks import Kernel, per_group
-from wayweave.scratch import materialize, materialize_and_count
+from wayweave.scratch import materialize, materialize_and_count, materialize_and_measure, release
 from wayweave.session import CELL_EDGES, task_count
 
 GRAPH_COLUMNS = ("edge", "source", "target", "cost", "reverse_cost", "place")
 
+# Writes a table of the given name, and returns it as stored.
+Keeper = Callable[[str, DataFrame], DataFrame]
+
+# Fewer edges are not worth a task of their own.
+_LEAST_TASK_EDGES = 1024
+
 
 @dataclass(frozen=True)
 class CellGraph:
-    """Edges with their ``cell`` and the flags ``source_portal`` and ``target_portal``.
+    """``edges`` with their ``cell``, and ``vertices``: each ``node``, its sorted ``cells``, and ``is_portal``.
 
-    ``is_cut`` says whether any island spans several cells; if not, there are no portals.
+    ``cut_bits`` is the number of last bits in which cells that share a vertex may differ.
     """
 
     edges: DataFrame
+    vertices: DataFrame
     n_edges: int
     n_cells: int
-    is_cut: bool
-    stored_members: DataFrame | None = None
+    cut_bits: int
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether there are portals."""
+        return self.cut_bits > 0
+
+    @property
+    def n_tasks(self) -> int:
+        spark = self.edges.sparkSession
+        return task_count(spark, self.n_edges, CELL_EDGES.read(spark))
 
     @property
-    def members(self) -> DataFrame:
-        """``node, cell`` for each vertex and each cell that holds one of its edges."""
-        return self.stored_members or self.edges.selectExpr("explode(array(source, target)) AS node", "cell").distinct()
+    def portals(self) -> DataFrame:
+        """``node, cells, cell`` for each portal and each of its cells."""
+        return self.vertices.where("is_portal" if self.is_cut else "false").selectExpr(
+            "node", "cells", "explode(cells) AS cell"
+        )
 
     @property
     def islands(self) -> DataFrame:
-        """``node, island`` for each vertex."""
+        """``node, island`` for each vertex of a graph that came from :meth:`with_islands`."""
         return self.edges.selectExpr("explode(array(source, target)) AS node", "island").distinct()
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``cell`` that holds its ``node``."""
-        return rows.join(self.members, "node")
+        return rows.join(self.vertices, "node").selectExpr(*rows.columns, "explode(cells) AS cell")
+
+    def at_home(self, rows: DataFrame) -> DataFrame:
+        """Add the first ``cell`` that holds each row's ``node``; null if it is no vertex."""
+        return rows.join(self.vertices.selectExpr("node", "cells[0] AS cell"), "node", "left")
+
+    def with_islands(self) -> CellGraph:
+        """The same cells, with each edge's connected component as ``island``."""
+        return replace(self, edges=materialize(tile_and_label(self.edges, self.n_edges, self.n_tasks).drop("tile")))
 
     def with_costs(self, cost: str, reverse_cost: str = "NULL") -> CellGraph:
         """The same cells with other costs, given as SQL over the edge columns."""
@@ -57,60 +92,79 @@ class CellGraph:
         return self.with_costs("reverse_cost", "cost")
 
     def with_edges(self, edges: DataFrame) -> CellGraph:
-        """The same cells holding fewer edges, or edges whose ends were merged."""
-        return replace(self, edges=_mark_portals(edges, self.is_cut))
+        """The same cells holding other edges, and no more than before."""
+        return _of_cells(materialize(edges), self.n_edges, self.n_cells, in_scratch)
+
+    def merged(self, edges: DataFrame, n_edges: int, bits: int) -> CellGraph:
+        """The regions of ``2 ** bits`` cells each, holding edges that stand in for those of their ``cell``.
+
+        Only the portals of this graph are listed as its ``vertices``.
+        """
+        regions = f"array_distinct(transform(cells, cell -> cell >> {bits})) AS cells"
+        vertices = self.vertices.where("is_portal").selectExpr("node", regions)
+        return CellGraph(
+            edges.withColumn("cell", F.shiftright("cell", bits)),
+            vertices.selectExpr("*", "size(cells) > 1 AS is_portal"),
+            n_edges,
+            n_cells=((self.n_cells - 1) >> bits) + 1,
+            cut_bits=max(self.cut_bits - bits, 0),
+        )
 
     def per_cell(self, kernel: Kernel, schema: StructType, extra: DataFrame | None = None) -> DataFrame:
-        """Run ``kernel`` on the edges of each cell, followed by the rows of ``extra`` for that cell."""
-        rows = self.edges if extra is None else self.edges.unionByName(extra, allowMissingColumns=True)
-        return per_group(rows.repartitionById(self.n_cells, "cell"), ["cell"], kernel, schema)
-
+        """Run ``kernel`` on each cell's edges, flagged by ``source_portal, target_portal``, and rows of ``extra``."""
+        rows = self.edges.unionByName(self.portals.selectExpr("cell", "node AS portal"), allowMissingColumns=True)
+        rows = rows if extra is None else rows.unionByName(extra, allowMissingColumns=True)
+        return per_group(rows.repartitionById(self.n_tasks, "cell"), ["cell"], partial(_flagging, kernel), schema)
 
-def divide(edges: DataFrame) -> CellGraph:
-    """Divide a graph into cells and add each edge's ``island``.
 
-    Islands that fit a cell stay whole and share cells with others. Larger ones are cut into
-    compact tiles along ``place``.
-    """
-    return divide_counted(*materialize_and_count(edges))
+def in_scratch(name: str, rows: DataFrame) -> DataFrame:
+    """The keeper of tables that need not outlive the application."""
+    return materialize(rows)
 
 
-def divide_counted(edges: DataFrame, n_edges: int) -> CellGraph:
-    """:func:`divide` for edges that are already stored and counted."""
-    spark = edges.sparkSession
-    cell_edges = CELL_EDGES.read(spark)
-    n_tiles = task_count(spark, n_edges, cell_edges)
-    # Shared cells are filled to a quarter on average, which leaves room for uneven hashing.
-    n_shared = task_count(spark, 4 * n_edges, cell_edges)
-    shared_cell = f"pmod(hash(island), {n_shared})"
-    labelled = tile_and_label(edges, n_edges, n_tiles)
-    if n_edges <= cell_edges:
-        placed = materialize(labelled.selectExpr("* EXCEPT (tile)", f"{shared_cell} AS cell"))
-        return CellGraph(_mark_portals(placed, is_cut=False), n_edges, n_shared, is_cut=False)
-
-    # There are fewer such islands than tiles.
-    too_large = labelled.groupBy("island").agg(F.expr(f"count(*) > {cell_edges} AS is_large")).where("is_large")
-    placed, n_cut_edges = materialize_and_count(
-        labelled.join(F.broadcast(too_large), "island", "left").selectExpr(
-            "* EXCEPT (tile, is_large)", f"IF(is_large, {n_shared} + tile, {shared_cell}) AS cell"
-        ),
-        where=f"cell >= {n_shared}",
-    )
-    is_cut = n_cut_edges > 0
-    return CellGraph(_mark_portals(placed, is_cut), n_edges, n_shared + n_tiles * is_cut, is_cut)
+def divide(edges: DataFrame, cell_edges: int | None = None) -> CellGraph:
+    """Divide a graph into cells. With ``cell_edges``, a task's share is divided further into cells of that size."""
+    edges, n_edges = materialize_and_count(edges)
+    graph = divide_counted(edges, n_edges, cell_edges)
+    release(edges)
+    return graph
 
 
-def _mark_portals(edges: DataFrame, is_cut: bool) -> DataFrame:
-    edges = edges.drop("source_portal", "target_portal")
-    if not is_cut:
-        return edges.selectExpr("*", "false AS source_portal", "false AS target_portal")
-    portals = materialize(
+def divide_counted(
+    edges: DataFrame, n_edges: int, cell_edges: int | None = None, keep: Keeper = in_scratch
+) -> CellGraph:
+    """:func:`divide` for edges that are stored and counted. ``keep`` gets the tables ``edges`` and ``vertices``."""
+    spark = edges.sparkSession
+    n_busy = min(spark.sparkContext.defaultParallelism, n_edges // _LEAST_TASK_EDGES)
+    n_shares = max(n_busy, -(-n_edges // CELL_EDGES.read(spark)), 1)
+    per_share = max(-(-n_edges // (n_shares * cell_edges)), 1) if cell_edges else 1
+    # The edge id divides even a hot vertex's parallel edges between cells.
+    order = ("place", "source", "target", "edge")
+    placed = edges.repartitionByRange(n_shares, *order).withColumn("cell", F.spark_partition_id())
+    if per_share > 1:
+        part = f"ntile({per_share}) OVER (PARTITION BY cell ORDER BY {', '.join(order)})"
+        placed = placed.withColumn("cell", F.expr(f"cell * {per_share} + {part} - 1"))
+    return _of_cells(keep("edges", placed), n_edges, n_shares * per_share, keep)
+
+
+def _of_cells(edges: DataFrame, n_edges: int, n_cells: int, keep: Keeper) -> CellGraph:
+    vertices, differing_bits = materialize_and_measure(
         edges.selectExpr("explode(array(source, target)) AS node", "cell")
         .groupBy("node")
-        .agg(F.expr("min(cell) != max(cell) AS is_portal"))
-        .where("is_portal")
+        .agg(F.expr("sort_array(collect_set(cell)) AS cells"))
+        .selectExpr("*", "size(cells) > 1 AS is_portal")
+        # A scan for the few portals can then skip nearly all pages.
+        .sortWithinPartitions("is_portal"),
+        "coalesce(max(cells[0] ^ element_at(cells, -1)), 0)",
+        partial(keep, "vertices"),
     )
+    return CellGraph(edges, vertices, n_edges, n_cells, differing_bits.bit_length())
+
+
+def _flagging(kernel: Kernel, rows: pa.Table) -> Iterator[dict]:
+    portals = rows["portal"].drop_null().combine_chunks()
+    rows = rows.filter(rows["portal"].is_null())
     for end in ("source", "target"):
-        edges = edges.join(portals.withColumnRenamed("node", end), end, "left")
-        edges = edges.selectExpr("* EXCEPT (is_portal)", f"is_portal IS NOT NULL AS {end}_portal")
-    return materialize(edges)
+        rows = rows.append_column(f"{end}_portal", pc.is_in(rows[end], portals))
+    if rows["source"].null_count < len(rows):
+        yield from kernel(rows)

@@ -6,48 +6,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.operators.graph.cells import CellGraph
+from wayweave.operators.graph.overlay import customize
 from wayweave.operators.graph.routes import PAIR, least_costs, shortest_paths
 from wayweave.operators.numbering import number_rows
 from wayweave.operators.skew import salted_join, with_group_totals
 from wayweave.scratch import materialize
 
-# Origins share a hub if their ``place`` agrees except in these bits: a square of about 700 m.
+# Ends share a hub if their ``place`` agrees except in these bits: a square of about 700 m.
 _HUB_PLACE_BITS = 6
 
 
 def estimate_route_costs(graph: CellGraph, requests: DataFrame, stretch: float = 1.2) -> DataFrame:
     """The connected requests with an ``estimate`` from the least cost up to ``stretch`` times that.
 
-    Neighbouring origins go by way of one of them, their hub, so a single search serves them all.
-    The triangle inequality bounds the error of that detour. Where the bound is too loose the trip
+    Neighbouring ends go by way of one of them, their hub, so all trips between two neighbourhoods share one long
+    route. The triangle inequality bounds the error of that detour. Where the bound is too loose the trip
     is short, and is routed exactly. Both orders of a pair get the same estimate.
     """
+    overlay, trip = customize(graph), ["origin", "destination"]
     requests = requests.where("from_node != to_node").selectExpr(
         "*", "least(from_node, to_node) AS origin", "greatest(from_node, to_node) AS destination"
     )
-    squares = (
-        graph.edges.selectExpr("explode(array(source, target)) AS origin", "place")
-        .groupBy("origin")
+    trips = routed = materialize(requests.select(*trip).distinct())
+    ends = materialize(
+        graph.edges.selectExpr("explode(array(source, target)) AS node", "place")
+        .join(trips.selectExpr("explode(array(origin, destination)) AS node"), "node", "left_semi")
+        .groupBy("node")
         .agg(F.expr(f"coalesce(shiftright(min(place), {_HUB_PLACE_BITS}), -1) AS square"))
     )
-    pairs = requests.select("origin", "destination").distinct()
-    trips = materialize(salted_join(pairs, squares, "origin", spread_by="destination"))
-    legs = with_group_totals(trips, "square", "destination", "min(origin) AS from_node").selectExpr(
-        "origin", "destination", "from_node", "explode(array(origin, destination)) AS to_node"
+    hubs = materialize(with_group_totals(ends, "square", "node", "min(node) AS hub").select("node", "hub"))
+    for end, other in (trip, trip[::-1]):
+        routed = salted_join(routed, hubs.toDF(end, f"{end}_hub"), end, spread_by=other)
+    legs = materialize(routed).selectExpr(
+        *trip,
+        """stack(3, false, origin_hub, origin, true, origin_hub, destination_hub, false, destination_hub, destination)
+            AS (is_long, from_node, to_node)""",
     )
-    at_hub = legs.where("from_node = to_node").selectExpr("*", "0D AS total_cost")
-    via_hub = materialize(
-        least_costs(graph, legs)
-        .unionByName(at_hub)
-        .groupBy("origin", "destination")
-        .agg(*map(F.expr, ("count(*) AS n_ends", "min(total_cost) AS near", "max(total_cost) AS far")))
-        .where(f"n_ends = 1 OR far + near <= {stretch} * (far - near)")
+    estimated = materialize(
+        least_costs(overlay, legs)
+        .select(*trip, "is_long", "total_cost")
+        .union(legs.where("from_node = to_node").selectExpr(*trip, "is_long", "0D"))
+        .groupBy(*trip)
+        .agg(
+            F.expr("count(*) AS n_legs"),
+            F.expr("sum(total_cost) AS estimate"),
+            F.expr("sum(IF(is_long, total_cost, -total_cost)) AS lower_bound"),
+        )
+        .where(f"n_legs = 3 AND estimate <= {stretch} * lower_bound")
+        .select(*trip, "estimate")
     )
-    # A hub that reaches only one of the ends proves that they are not connected.
-    estimated = via_hub.where("n_ends = 2").selectExpr("origin", "destination", "far + near AS estimate")
-    open_trips = trips.join(via_hub, ["origin", "destination"], "left_anti").select("origin", "destination")
-    exact = least_costs(graph, open_trips.toDF(*PAIR)).select(*PAIR, "total_cost")
-    return requests.join(estimated.union(exact), ["origin", "destination"]).drop("origin", "destination")
+    exact = least_costs(overlay, trips.join(estimated, trip, "left_anti").toDF(*PAIR)).select(*PAIR, "total_cost")
+    return requests.join(estimated.union(exact), trip).drop(*trip)
 
 
 def estimate_betweenness(graph: CellGraph, n_pairs: int = 2500, seed: int = 0) -> DataFrame:
@@ -56,7 +65,7 @@ def estimate_betweenness(graph: CellGraph, n_pairs: int = 2500, seed: int = 0) -
     Each island routes ``n_pairs`` random pairs, so a share's standard error is at most
     ``0.5 / sqrt(n_pairs)``. An island with no more pairs than that gets exact shares.
     """
-    vertices = materialize(number_rows(graph.islands, "rank", ["node"], within=["island"]))
+    vertices = materialize(number_rows(graph.with_islands().islands, "rank", ["node"], within=["island"]))
     all_pairs = f"IF(n > {n_pairs}, {n_pairs + 1}, n * (n - 1) div 2)"
     is_sampled = f"{all_pairs} > {n_pairs}"
     first = f"pmod(IF({is_sampled}, xxhash64({seed}, island, draw, 'first'), draw), n)"
@@ -73,7 +82,7 @@ def estimate_betweenness(graph: CellGraph, n_pairs: int = 2500, seed: int = 0) -
         named = vertices.selectExpr("island", f"rank AS {end}_rank", f"node AS {end}_node")
         draws = draws.join(named, ["island", f"{end}_rank"])
     shares = (
-        shortest_paths(graph, materialize(draws.select(*PAIR, "n_draws")))
+        shortest_paths(customize(graph), materialize(draws.select(*PAIR, "n_draws")))
         .selectExpr("n_draws", "explode(steps.edge) AS edge")
         .groupBy("edge")
         .agg(F.expr("count(*) / max(n_draws) AS share"))

@@ -1,47 +1,112 @@
-"""Dividing the searches within each cell into *lanes*, each with its own copy of the cell's edges.
+"""Bringing searches to the cells of a graph.
 
-A cell that holds most of the searches therefore still uses many tasks, and a cell that holds
-none is not shuffled at all.
+Each cell is packed into one row of ready arrays. The searches within it are divided into *lanes*, each with its
+own copy of that row, so a cell that holds most of the searches still uses many tasks. Rows of searches name their
+``cell``, their ``search`` and the cell's ``n_lanes``, and are cogrouped with the copy of their lane.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wayweave.operators.graph.cells import CellGraph
-from wayweave.operators.graph.tasks import Kernel, per_group
+from wayweave.operators.graph.tasks import as_table, per_group
+from wayweave.operators.graph.waves import Cell
 from wayweave.session import shuffle_partitions
 
-_MAX_LANE_UNITS = 4096
-_EDGE_COLUMNS = ("cell", "edge", "source", "target", "cost", "reverse_cost", "source_portal", "target_portal")
+# Receives a cell and the rows of one of its lanes, and yields batches of result columns.
+LaneKernel = Callable[[Cell, pa.Table], Iterator[Mapping[str, Any]]]
+
+_MAX_LANE_SEARCHES = 4096
+_BROADCAST_CELLS = 1_000_000
+_LANE = ["lane", "cell"]
+_PACKED = StructType().add("cell", "integer").add("n_lanes", "integer").add("arrays", "binary")
 
 
-def in_lanes(
-    graph: CellGraph,
-    requests: DataFrame,
-    kernel: Kernel,
-    schema: StructType,
-    unit: str = "search",
-    common: DataFrame | None = None,
-) -> DataFrame:
-    """Run ``kernel`` on each cell's edges together with each lane of its ``requests``.
+class Lanes:
+    """The cells of a graph, laid out for the stored ``requests``, which are offered with ``n_lanes`` added.
 
-    Requests that agree in the column ``unit`` share a lane. Rows of ``common`` go to all lanes of their cell.
+    Cells without requests are left out, unless searches may move ``everywhere``. ``named`` lists vertices
+    (``cell, node``) that matter to all searches, perhaps with their ``potentials``.
     """
-    spark = requests.sparkSession
-    n_cores = spark.sparkContext.defaultParallelism
-    edges = graph.edges.select(*_EDGE_COLUMNS)
-    edges = edges if common is None else edges.unionByName(common, allowMissingColumns=True)
-    one_per_cell = F.broadcast(requests.groupBy("cell").agg(F.expr(f"approx_count_distinct({unit}, 0.2) AS n_units")))
-    edges, requests = (side.join(one_per_cell, "cell") for side in (edges, requests))
-
-    # The square root balances the cost of copying the edges against that of the searches.
-    n_lanes = f"int(ceil(greatest(1, least(sqrt(n_units) / 4, {n_cores}), n_units / {_MAX_LANE_UNITS})))"
-    copies = edges.selectExpr("* EXCEPT (n_units)", f"explode(sequence(cell, cell + {n_lanes} - 1)) AS lane")
-    shares = requests.selectExpr("* EXCEPT (n_units)", f"cell + pmod(hash({unit}), {n_lanes}) AS lane")
-    # A cell's lanes have consecutive numbers, which puts them in different tasks.
-    n_tasks = max(graph.n_cells, n_cores, shuffle_partitions(spark))
-    rows = copies.unionByName(shares, allowMissingColumns=True).repartitionById(n_tasks, "lane")
-    return per_group(rows, ["lane", "cell"], kernel, schema)
+
+    def __init__(
+        self, graph: CellGraph, requests: DataFrame, named: DataFrame | None = None, everywhere: bool = False
+    ):
+        spark = requests.sparkSession
+        self._n_tasks = max(graph.n_tasks, shuffle_partitions(spark))
+        n_searches, n_cores = "approx_count_distinct(search, 0.2)", spark.sparkContext.defaultParallelism
+        # The square root balances the cost of copying a cell against that of the searches.
+        n_lanes = f"greatest(least(sqrt({n_searches}) / 4, {n_cores}), {n_searches} / {_MAX_LANE_SEARCHES}, 1)"
+        counts = requests.groupBy("cell").agg(F.expr(f"int(ceil({n_lanes})) AS n_lanes"))
+        counts = F.broadcast(counts) if graph.n_cells <= _BROADCAST_CELLS else counts
+        self.requests = requests.join(counts, "cell")
+
+        addresses = graph.portals.selectExpr("cell", "node AS portal", "explode(cells) AS neighbour")
+        if everywhere:
+            addresses = addresses.join(counts.toDF("neighbour", "neighbour_lanes"), "neighbour", "left")
+        rows = graph.edges.select("cell", "edge", "source", "target", "cost", "reverse_cost")
+        for more in (addresses, named):
+            rows = rows if more is None else rows.unionByName(more, allowMissingColumns=True)
+        rows = rows.join(counts, "cell", "left" if everywhere else "inner").repartitionById(graph.n_tasks, "cell")
+        # A cell's lanes have consecutive numbers, which puts them in different tasks.
+        self._copies = (
+            per_group(rows, ["cell"], _pack, _PACKED)
+            .selectExpr("explode(sequence(cell, cell + coalesce(n_lanes, 1) - 1)) AS lane", "cell", "arrays")
+            .repartitionById(self._n_tasks, "lane")
+        )
+
+    @contextmanager
+    def resident(self) -> Iterator[None]:
+        """Keep the packed cells in their partitions, so that only the rows of searches are shuffled to them.
+
+        What a lost executor held is packed again from the graph's stored tables.
+        """
+        self._copies.persist()
+        try:
+            yield
+        finally:
+            self._copies.unpersist()
+
+    def cogroup(self, rows: DataFrame, kernel: LaneKernel, schema: StructType) -> DataFrame:
+        """Run ``kernel`` on each lane of ``rows``. All that it yields for one lane must fit in memory."""
+        fields = to_arrow_schema(schema)
+
+        def run(copy, lane):
+            results = kernel(_unpack(copy["arrays"][0]), lane) if lane.num_rows else ()
+            return pa.concat_tables([fields.empty_table(), *(as_table(columns, fields) for columns in results)])
+
+        return self._copies.groupBy(_LANE).cogroup(self._dealt(rows).groupBy(_LANE)).applyInArrow(run, schema)
+
+    def expand(self, rows: DataFrame, kernel: LaneKernel, schema: StructType) -> DataFrame:
+        """Like :meth:`cogroup`, for a kernel that makes any number of rows out of few. They leave as they come."""
+        fields = to_arrow_schema(schema)
+
+        def run(batches):
+            for batch in batches:
+                for arrays, lane in zip(batch["arrays"], batch["rows"]):
+                    for columns in kernel(_unpack(arrays), pa.Table.from_struct_array(lane.values)):
+                        yield from as_table(columns, fields).to_batches(max_chunksize=65_536)
+
+        gathered = self._dealt(rows).groupBy(_LANE).agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
+        return self._copies.join(gathered.hint("shuffle_hash"), _LANE).mapInArrow(run, schema)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "cell + pmod(hash(search), n_lanes) AS lane").repartitionById(self._n_tasks, "lane")
+
+
+def _pack(rows: pa.Table) -> Iterator[dict]:
+    yield {"cell": rows["cell"][:1], "n_lanes": rows["n_lanes"][:1], "arrays": [pickle.dumps(vars(Cell.of(rows)))]}
+
+
+def _unpack(arrays: pa.BinaryScalar) -> Cell:
+    return Cell(**pickle.loads(arrays.as_buffer()))

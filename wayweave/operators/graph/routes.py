@@ -1,47 +1,55 @@
-"""Cheapest paths between the pairs of a table.
-
-Each pair is first searched for in the cell of its origin. That settles it unless the search meets a
-portal before it meets the destination. For the pairs that remain, the cells are reduced to shortcuts
-between the portals and those pairs' ends. The search goes on over that much smaller *overlay*, and
-only the shortcuts that it chooses are spelled out.
+"""Cheapest paths between the pairs of a table, on an :class:`~wayweave.operators.graph.overlay.Overlay`.
+
+1. **Up.** On each level a pair searches forwards through the cell of its origin and backwards through that of its
+   destination, and takes the portals that it reaches up to the next. Where both ends are in one cell they may meet.
+   A short trip drops out as soon as no portal is closer than its destination.
+2. **Across.** On the highest level the frontier carries the search from the one side to the other, directed by
+   landmarks if there are any.
+3. **Down.** Each leg of the best trail is searched again in its own cell. That gives the legs on the level below,
+   and in the end the edges.
+
+So passes follow the number of levels rather than the length of the routes. Work is dealt by pair, which spreads
+a hot origin or a busy motorway like anything else.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wayweave.operators.graph.cells import GRAPH_COLUMNS, CellGraph, divide_counted
-from wayweave.operators.graph.lanes import in_lanes
-from wayweave.operators.graph.search import explore
-from wayweave.operators.graph.shortcuts import shortcuts
-from wayweave.operators.graph.tasks import STEPS_TYPE
-from wayweave.operators.graph.waves import find_paths
-from wayweave.operators.skew import salted_join
-from wayweave.scratch import materialize, materialize_and_count
+from wayweave.functions.ragged import lists_of
+from wayweave.operators.graph import trails
+from wayweave.operators.graph.frontier import AIMED_STRETCH, settle
+from wayweave.operators.graph.landmarks import aims
+from wayweave.operators.graph.lanes import Lanes
+from wayweave.operators.graph.overlay import Overlay
+from wayweave.operators.graph.tasks import columns_of, widened
+from wayweave.operators.graph.trails import ANSWER, GOAL, LABEL, TRAIL_TYPE
+from wayweave.operators.graph.waves import Cell, Labels, Searches
+from wayweave.scratch import materialize, materialize_and_count, materialize_and_measure
 
 PAIR = ["from_node", "to_node"]
-
-# An origin with more destinations than this is searched from several times, in different lanes.
-_SEARCH_GOALS = 2048
+STEPS_TYPE = "array<struct<node: bigint, edge: bigint, forward: boolean, cost: double>>"
 
 
-def shortest_paths(graph: CellGraph, requests: DataFrame) -> DataFrame:
-    """The requests (``from_node, to_node``, ...) that have a path, with ``total_cost`` and ``steps``.
+def shortest_paths(overlay: Overlay, requests: DataFrame) -> DataFrame:
+    """The requests (``from_node, to_node``, ...) that have a path, with ``total_cost``, ``n_labels`` and ``steps``.
 
-    Each step names the ``node`` it leaves, its ``edge``, whether that is travelled ``forward``,
-    and its ``cost``. No path repeats a vertex. Null, equal, unknown and unconnected ends give no
-    row. Repeated pairs are routed once, and pairs with one origin share a search.
+    Each step names the ``node`` it leaves, its ``edge``, whether that is travelled ``forward``, and its ``cost``.
+    No path repeats a vertex. ``n_labels`` is the effort: how often a vertex was labelled until the cost was known.
+    Null, equal, unknown and unconnected ends give no row. Repeated pairs are routed once.
     """
-    return requests.join(_route(graph, requests, with_steps=True), PAIR)
+    return requests.join(_spelled_out(overlay, _best_trails(overlay, requests)), PAIR)
 
 
-def least_costs(graph: CellGraph, requests: DataFrame) -> DataFrame:
+def least_costs(overlay: Overlay, requests: DataFrame) -> DataFrame:
     """:func:`shortest_paths` without ``steps``, and without the work of finding them."""
-    return requests.join(_route(graph, requests, with_steps=False), PAIR)
+    return requests.join(_best_trails(overlay, requests).select("route.*"), PAIR)
 
 
 def path_steps(paths: DataFrame, key: str) -> DataFrame:
@@ -58,85 +66,147 @@ def path_steps(paths: DataFrame, key: str) -> DataFrame:
     )
 
 
-def spell_out(paths: DataFrame, links: DataFrame) -> DataFrame:
-    """Stored paths of distinct pairs, with each step over a link replaced by the steps that it stands for."""
-    legs = paths.selectExpr(*PAIR, "total_cost", "posexplode(steps) AS (pos, step)").selectExpr("*", "step.edge")
-    legs = salted_join(legs, links.select("edge", "steps", "reverse_steps"), "edge", ", ".join(PAIR))
-    return _joined(legs.withColumn("steps", F.expr("IF(step.forward, steps, reverse_steps)")))
+def _best_trails(overlay: Overlay, requests: DataFrame) -> DataFrame:
+    """``search, route, trail`` for each distinct pair that has a path. ``route`` holds its ends, cost and effort."""
+    pairs = requests.where("from_node != to_node").select(*PAIR).distinct()
+    homes = overlay.levels[0].vertices.selectExpr("node", "cells[0]")
+    for end in ("from", "to"):
+        pairs = pairs.join(homes.toDF(f"{end}_node", f"{end}_cell"), f"{end}_node")
+    pairs, n_open = materialize_and_count(pairs.withColumn("search", F.monotonically_increasing_id()))
+    rows = pairs.selectExpr(
+        "search",
+        f"stack(2, {LABEL}, from_cell, from_node, {GOAL}, to_cell, to_node) AS (role, cell, node)",
+        "0D AS cost",
+        "double('inf') AS bound",
+        f"CAST(array() AS {TRAIL_TYPE}) AS trail",
+        "0L AS n_labels",
+    )
+    passes, schema = [rows.limit(0)], rows.schema.toNullable()
+    for level, bits in enumerate(overlay.bits):
+        if n_open:
+            lanes = Lanes(overlay.levels[level], rows)
+            climbed = lanes.cogroup(lanes.requests, partial(climb_out, level=level), schema)
+            climbed, n_open = materialize_and_count(climbed, where=f"role = {LABEL}")
+            rows = climbed.where(f"role != {ANSWER}").withColumn("cell", F.shiftright("cell", bits))
+            passes.append(climbed)
+    if n_open:
+        passes.append(_cross(overlay, rows).select(*schema.names))
+
+    ends = "trail[0].from_node, element_at(trail, -1).to_node"
+    return (
+        reduce(DataFrame.union, passes)
+        .where(f"role = {ANSWER}")
+        .groupBy("search")
+        .agg(F.expr("min(struct(cost AS total_cost, trail)) AS best"), F.expr("sum(n_labels) AS n_labels"))
+        .where("best.trail IS NOT NULL")
+        .select("search", "n_labels", "best.*")
+        .selectExpr("search", f"struct({ends}, total_cost, n_labels) AS route", "trail")
+    )
+
 
+def _cross(overlay: Overlay, rows: DataFrame) -> DataFrame:
+    if overlay.landmarks is not None:
+        rows = materialize(rows.join(aims(rows.where(f"role = {GOAL}"), overlay.landmarks), "search"))
+    lanes = Lanes(overlay.levels[-1], rows, overlay.landmarks, everywhere=True)
+    with lanes.resident():
+        return settle(lanes, _steer, level=len(overlay.bits))
 
-def as_searches(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """Add ``search``, which pairs with one origin share unless there are too many, and the columns of ``starts``.
 
-    ``starts`` has one row per ``from_node`` that may be searched from.
-    """
-    origins = pairs.groupBy("from_node").agg(F.expr(f"ceil(count(*) / {_SEARCH_GOALS}) AS n_shares"))
-    origins = origins if starts is None else origins.join(starts, "from_node")
-    return salted_join(pairs, origins, "from_node", "to_node").selectExpr(
-        "* EXCEPT (n_shares)", "xxhash64(pmod(xxhash64(to_node), n_shares), from_node) AS search"
+def _steer(state: DataFrame) -> DataFrame:
+    """Tell all cells the best answer of each search, and forget the searches that cannot beat theirs."""
+    of_search = {
+        "bound": f"min(IF(role = {ANSWER}, least(cost, bound), bound))",
+        "lowest": "min(key)",
+        "has_goal": f"bool_or(role = {GOAL})",
+    }
+    return (
+        state.withColumns({name: F.expr(f"{sql} OVER (PARTITION BY search)") for name, sql in of_search.items()})
+        .where(f"role = {ANSWER} OR (has_goal AND lowest < bound)")
+        .selectExpr(*state.columns, f"lowest * {AIMED_STRETCH}D AS reach")
     )
 
 
-def _route(graph: CellGraph, requests: DataFrame, with_steps: bool) -> DataFrame:
-    pairs = requests.where("from_node != to_node").select(*PAIR).distinct()
-    homes = graph.edges.selectExpr("explode(array(source, target)) AS from_node", "cell")
-    searches = as_searches(pairs, homes.groupBy("from_node").agg(F.min("cell").alias("cell")))
-    found = _search_cells(graph, materialize(searches), with_steps, may_leave=True)
-    found, n_open = materialize_and_count(found.drop("cell"), where="total_cost IS NULL")
-    settled = found.where("total_cost IS NOT NULL")
-    if not n_open:
-        return settled
-    return settled.unionByName(_route_on_overlay(graph, found.where("total_cost IS NULL").select(*PAIR), with_steps))
-
-
-def _search_cells(graph: CellGraph, searches: DataFrame, with_steps: bool, may_leave: bool) -> DataFrame:
-    """Cheapest paths that stay in a ``cell``. If paths ``may_leave`` it, the cost is null where that could pay."""
-    goals = searches.selectExpr("cell", "search AS unit", "from_node AS search", "to_node AS node")
-    schema = "cell int, from_node bigint, to_node bigint, total_cost double" + f", steps {STEPS_TYPE}" * with_steps
-    kernel = partial(find_paths, with_steps=with_steps, may_leave=may_leave)
-    return in_lanes(graph, goals, kernel, StructType.fromDDL(schema), unit="unit")
-
-
-def _route_on_overlay(graph: CellGraph, pairs: DataFrame, with_steps: bool) -> DataFrame:
-    ends = pairs.selectExpr(f"explode(array({', '.join(PAIR)})) AS node").distinct()
-    links, n_links = materialize_and_count(shortcuts(graph, graph.locate(ends)))
-    overlay = divide_counted(links.select(*GRAPH_COLUMNS), n_links)
-
-    searches = as_searches(pairs, overlay.islands.toDF("from_node", "island"))
-    searches = materialize(searches.join(overlay.islands.toDF("to_node", "island"), ["to_node", "island"], "left_semi"))
-    no_entries = "CAST(array() AS array<struct<cell: int, node: bigint>>)"
-    seeds = searches.selectExpr("search", "from_node AS node", "0D AS agg_cost", f"{no_entries} AS trail").distinct()
-    on_entry = "concat(trail, array(struct(cell, node)))"
-    labels = explore(overlay, seeds, goals=searches.selectExpr("search", "to_node AS node"), on_entry=on_entry)
-    trips = labels.selectExpr("get(trail, 0).node AS from_node", "node AS to_node", "agg_cost AS total_cost", "trail")
-    return spell_out(materialize(_fill_in(overlay, trips)), links) if with_steps else trips.drop("trail")
-
-
-def _fill_in(graph: CellGraph, trips: DataFrame) -> DataFrame:
-    """Whole paths for trips whose ``trail`` lists the ``cell`` and ``node`` at which they enter each cell."""
-    legs = materialize(
-        trips.selectExpr("*", "posexplode(trail) AS (pos, entry)").selectExpr(
-            *PAIR,
-            "total_cost",
-            "pos",
-            "(entry.cell, entry.node AS from_node, coalesce(get(trail, pos + 1).node, to_node) AS to_node) AS leg",
-        )
-    )
-    stretches = _search_cells(graph, as_searches(legs.select("leg.*").distinct()), with_steps=True, may_leave=False)
-    stretches = stretches.selectExpr("(cell, from_node, to_node) AS leg", "steps")
-    return _joined(salted_join(legs, stretches, "leg", ", ".join(PAIR)))
+def _spelled_out(overlay: Overlay, routes: DataFrame) -> DataFrame:
+    def legs_of(rows: DataFrame) -> DataFrame:
+        legs = rows.selectExpr("search", "route", "position", "posexplode(trail) AS (pos, leg)")
+        legs = legs.selectExpr("search", "route", "array_append(position, pos) AS position", "leg.*")
+        return legs.where("from_node != to_node")
+
+    def searched(legs: DataFrame, level: int) -> DataFrame:
+        landmarks = overlay.landmarks if level == len(overlay.bits) else None
+        lanes = Lanes(overlay.levels[level], legs, landmarks)
+        added = f"trail {TRAIL_TYPE}" if level else f"steps {STEPS_TYPE}"
+        schema = widened(legs.select("search", "route", "position"), added)
+        return lanes.cogroup(lanes.requests, partial(follow_legs, level=level), schema)
+
+    legs, level = materialize_and_measure(legs_of(routes.selectExpr("*", "array(0) AS position")), "max(level)")
+    while level:
+        lower = legs_of(searched(legs.where(f"level = {level}"), level))
+        legs, level = materialize_and_measure(legs.where(f"level < {level}").union(lower), "max(level)")
+    return _joined(searched(legs, 0))
 
 
 def _joined(legs: DataFrame) -> DataFrame:
-    """Whole paths from the ``steps`` at each ``pos`` of ``from_node, to_node, total_cost``."""
+    """Whole paths from the ``steps`` at each ``position`` of a ``route``."""
     # Legs are found independently, so on free edges a later one may return to an earlier one.
     without_detours = """aggregate(steps, slice(steps, 1, 0), (path, step) -> concat(
         IF(array_contains(path.node, step.node), slice(path, 1, int(array_position(path.node, step.node)) - 1), path),
         array(step)))"""
     first_arrival = "int(array_position(steps.node, to_node))"
     return (
-        legs.groupBy(*PAIR, "total_cost")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(pos, steps))).steps) AS steps"))
+        legs.groupBy("route")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(position, steps))).steps) AS steps"))
+        .select("route.*", "steps")
         .withColumn("steps", F.expr(f"IF({first_arrival} > 0, slice(steps, 1, {first_arrival} - 1), steps)"))
         .withColumn("steps", F.expr(f"IF(size(array_distinct(steps.node)) < size(steps), {without_detours}, steps)"))
     )
+
+
+def climb_out(cell: Cell, rows: pa.Table, level: int) -> Iterator[dict]:
+    """Let the labels and goals of a lane meet, and move both to the portals through which they could do better."""
+    lane = Searches(cell, rows.sort_by([("search", "ascending"), ("node", "ascending")]))
+    seeds, goals = (np.flatnonzero(lane.rows["role"].to_numpy() == role) for role in (LABEL, GOAL))
+
+    def at_portals(found: Labels) -> Labels:
+        return found.only(cell.is_portal(found.node) & (found.cost < lane.bound[lane.search[found.seed]]))
+
+    def stuck(ends: np.ndarray, leaving: list[Labels]) -> np.ndarray:
+        """Whether each search has these ends in the cell, but no way out for them."""
+        flags = np.bincount(lane.search[ends], minlength=len(lane.bound)) > 0
+        for found in leaving:
+            flags[lane.search[found.seed]] = False
+        return flags
+
+    exits = []
+    for waves in lane.spread(cell, seeds, goals):
+        yield from trails.answers(lane, cell, waves, level)
+        exits.append(at_portals(waves.labels()))
+    open_goals = goals[~stuck(seeds, exits)[lane.search[goals]]]
+    entries = [at_portals(waves.labels()) for waves in lane.spread(cell.backwards(), open_goals)]
+    is_over = stuck(goals, entries)
+    for backwards, side in enumerate((exits, entries)):
+        for found in side:
+            found = found.only(~is_over[lane.search[found.seed]])
+            moved = {"node": cell.ids[found.node], "cost": found.cost, "bound": lane.bound[lane.search[found.seed]]}
+            yield lane.copies(found.seed, **moved, trail=trails.extended(lane, cell, found, level, bool(backwards)))
+
+
+def follow_legs(cell: Cell, rows: pa.Table, level: int) -> Iterator[dict]:
+    """The ``steps`` of each leg, or above level 0 its ``trail`` on the level below. Equal legs share a search."""
+    start, end = (cell.find(rows[name]) for name in PAIR)
+    ends, leg_of_row = np.unique(start * len(cell.ids) + end, return_inverse=True)
+    node, leg = np.concatenate(np.divmod(ends, len(cell.ids))), np.arange(len(ends))
+    limits = {"cost": np.zeros(len(node)), "bound": np.full(len(node), np.inf)}
+    lane = Searches(cell, pa.table({"search": np.tile(leg, 2), "node": cell.ids[node], **limits}))
+    lane.aim = None if cell.potentials is None else cell.potentials[node[len(leg) :]]
+    for waves in lane.spread(cell, leg, len(leg) + leg):
+        goals, _ = waves.best_goals()
+        _, path, arc = waves.paths(goals)
+        if level:
+            paths = trails.legs_below(cell, level, path, arc, len(goals))
+        else:
+            steps = [cell.ids[cell.tail[arc]], cell.edge[arc], cell.forward[arc], cell.cost[arc]]
+            paths = lists_of(path, len(goals), pa.StructArray.from_arrays(steps, ["node", "edge", "forward", "cost"]))
+        served = np.flatnonzero(np.isin(leg_of_row, lane.search[goals]))
+        paths = paths.take(np.searchsorted(lane.search[goals], leg_of_row[served]))
+        yield columns_of(rows.take(served)) | {"trail" if level else "steps": paths}

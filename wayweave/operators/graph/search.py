@@ -1,173 +1,76 @@
-"""Cheapest-path searches for whole tables of roots."""
+"""Cheapest-path searches for whole tables of roots.
+
+The :mod:`~wayweave.operators.graph.frontier` settles the portals. One more pass then labels all other vertices,
+each exactly once, so the bulk of an answer is never shuffled.
+"""
 
 from __future__ import annotations
 
-import logging
 import math
-from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wayweave.operators.graph.cells import CellGraph
-from wayweave.operators.graph.forests import sum_to_root
-from wayweave.operators.graph.lanes import in_lanes
-from wayweave.operators.graph.waves import find_labels
-from wayweave.operators.skew import salted_join
-from wayweave.scratch import materialize, materialize_and_count, release
-
-_log = logging.getLogger(__name__)
-
-_LABEL_SCHEMA = (
-    "search bigint, node bigint, agg_cost double, depth bigint, pred bigint, edge bigint, "
-    "edge_cost double, is_portal boolean, found_in int, trail {trail}"
-)
+from wayweave.operators.graph.frontier import fill_in, settle
+from wayweave.operators.graph.lanes import Lanes
+from wayweave.operators.graph.trails import LABEL
+from wayweave.scratch import materialize, release
 
 
 def driving_distance(graph: CellGraph, roots: DataFrame, max_cost: float = math.inf) -> DataFrame:
     """The tree of cheapest paths from each distinct ``root``, as far as ``max_cost``.
 
-    Columns are ``root, node, pred, edge, cost, depth, agg_cost``. Every root has a row with itself
-    as ``pred`` and an ``edge`` of -1, even if no edge touches it.
+    Columns are ``root, node, pred, edge, cost, depth, agg_cost``. Of equally cheap paths, one with the fewest
+    edges is taken. Every root has a row with itself as ``pred`` and an ``edge`` of -1, even if no edge touches it.
     """
-    tree = _grow_trees(graph, roots, max_cost)
-    if graph.is_cut:
-        tree = _with_true_depths(materialize(tree))
-    return tree.selectExpr("root", "node", "pred", "edge", "edge_cost AS cost", "int(depth) AS depth", "agg_cost")
+    return explore(graph, _one_search_each(roots), max_cost, as_trees=True).drop("search")
 
 
 def reachable(
     graph: CellGraph, roots: DataFrame, max_cost: float = math.inf, among: DataFrame | None = None
 ) -> DataFrame:
-    """``root, node, pred, edge, agg_cost`` of :func:`driving_distance`; leaving out depths saves work.
+    """``root, node, agg_cost`` of :func:`driving_distance`; leaving out the trees saves work.
 
-    ``among`` restricts the answer to a table of ``node``, before it leaves the tasks.
+    ``among`` restricts the answer to a table of distinct ``node``, before it leaves the tasks.
     """
-    return _grow_trees(graph, roots, max_cost, among).selectExpr("root", "node", "pred", "edge", "agg_cost")
+    return explore(graph, _one_search_each(roots), max_cost, among).select("root", "node", "agg_cost")
 
 
-def nearest_root(graph: CellGraph, roots: DataFrame, head_start: str | None = None) -> DataFrame:
+def nearest_root(graph: CellGraph, roots: DataFrame, head_start: str = "0") -> DataFrame:
     """``node, root, agg_cost`` for each vertex reached: one of the distinct roots that is closest.
 
     ``head_start`` is SQL over ``roots`` for the cost with which each sets out.
     """
-    seeds = roots.selectExpr("0L AS search", "root AS node", f"double({head_start or 0}) AS agg_cost", "root AS trail")
-    labels = explore(graph, seeds)
-    if head_start:
-        # Only then can one root beat another at that root's own vertex.
-        labels = _cheapest(labels)
-    return labels.selectExpr("node", "trail AS root", "agg_cost")
+    seeds = roots.selectExpr("0L AS search", "root", f"double({head_start}) AS cost")
+    return explore(graph, seeds).select("node", "root", "agg_cost")
 
 
 def explore(
     graph: CellGraph,
     seeds: DataFrame,
     max_cost: float = math.inf,
-    goals: DataFrame | None = None,
     among: DataFrame | None = None,
-    on_entry: str = "trail",
+    as_trees: bool = False,
 ) -> DataFrame:
-    """Spread searches from seeds (``search, node, agg_cost, trail``) until no better label reaches a portal.
+    """Spread each ``search`` from all its seeds, which start at a ``root`` with a ``cost``.
 
-    Each label carries the ``trail`` of the seed it stems from; ``on_entry`` is SQL that rewrites
-    it whenever the search enters a ``cell`` at a ``node``. With ``goals`` (``search, node``), a
-    search goes no further than its dearest goal and returns only their labels. With ``among``
-    (``node``), all searches return only the labels of those vertices.
+    Returns ``search`` and the columns of :func:`driving_distance` once per search and vertex reached. The last
+    step and the depth mean something only ``as_trees``.
     """
-    start = seeds.selectExpr(
-        "search",
-        "node",
-        "agg_cost",
-        "0L AS depth",
-        "node AS pred",
-        "-1L AS edge",
-        "0D AS edge_cost",
-        "true AS is_portal",
-        "-1 AS found_in",
-        "trail",
+    start = materialize(graph.at_home(seeds.selectExpr("search", "root", "root AS node", "cost")))
+    isolated = start.where("cell IS NULL").selectExpr(
+        "search", "root", "node", "node AS pred", "-1L AS edge", "0D AS cost", "0 AS depth", "cost AS agg_cost"
     )
-    fresh = best = start
-    found = [start]
-    while True:
-        arrivals, n_arrivals = materialize_and_count(_arrivals(graph, fresh, best, max_cost, goals, on_entry))
-        _log.info("search pass %d: %d labels enter a cell", len(found), n_arrivals)
-        if not n_arrivals:
-            break
-        labels, n_at_portals = materialize_and_count(_label(graph, arrivals, goals, among), where="is_portal")
-        found.append(labels)
-        if not n_at_portals:
-            break
-        # Only portals and goals steer later passes.
-        offered = labels.where("is_portal" if goals is None else "true").withColumn("is_fresh", F.lit(True))
-        known = still_moving(best, arrivals).withColumn("is_fresh", F.lit(False))
-        superseded, best = best, materialize(_cheapest(known.unionByName(offered), tie_break="is_fresh"))
-        fresh = best.where("is_fresh AND is_portal")
-        release(arrivals, superseded)
-        graph = replace(graph, stored_members=graph.stored_members or materialize(graph.members))
-    release(arrivals, best, graph.members)
-    labels = reduce(DataFrame.union, found)
-    for wanted in (goals, among):
-        labels = labels if wanted is None else labels.join(wanted, wanted.columns, "left_semi")
-    # Only a later pass can label a vertex again.
-    return _cheapest(labels) if len(found) > 2 else labels
-
-
-def still_moving(labels: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The labels of the searches that have arrivals. A search from many roots may have all the labels."""
-    return salted_join(labels, arrivals.select("search").distinct(), "search", spread_by="node")
-
-
-def _grow_trees(graph: CellGraph, roots: DataFrame, max_cost: float, among: DataFrame | None = None) -> DataFrame:
-    seeds = roots.selectExpr("root AS search", "root AS node", "0D AS agg_cost", "false AS trail")
-    return explore(graph, seeds, max_cost, among=among).withColumnRenamed("search", "root")
-
-
-def _with_true_depths(tree: DataFrame) -> DataFrame:
-    """Recount the trees in which a portal changed to an equally cheap path after passing its depth on."""
-    parents = tree.selectExpr("root", "node AS pred", "depth AS pred_depth")
-    stale = materialize(
-        tree.join(parents, ["root", "pred"]).where("node != pred AND depth != pred_depth + 1").select("root").distinct()
-    )
-    links = tree.join(stale, "root", "left_semi").selectExpr(
-        "* EXCEPT (depth)", "nullif(pred, node) AS parent", "bigint(pred != node) AS weight"
-    )
-    recounted = sum_to_root(links, within=["root"]).withColumnRenamed("weight", "depth")
-    return tree.join(stale, "root", "left_anti").unionByName(recounted)
-
-
-def _arrivals(
-    graph: CellGraph, fresh: DataFrame, best: DataFrame, max_cost: float, goals: DataFrame | None, on_entry: str
-) -> DataFrame:
-    """Fresh labels as seeds of the other cells at their vertex, if they can still be of use."""
-    arrivals = graph.locate(fresh).where("cell != found_in")
-    limit = f"double('{max_cost!r}')"
-    if goals is None:
-        arrivals = arrivals.selectExpr("*", f"{limit} AS bound", "0L AS n_goals")
-    else:
-        bounds = (
-            goals.join(best, ["search", "node"], "left")
-            .groupBy("search")
-            .agg(F.expr(f"max(coalesce(agg_cost, {limit})) AS bound"), F.expr("count(*) AS n_goals"))
-        )
-        arrivals = arrivals.join(bounds, "search").where("agg_cost <= bound")
-    return arrivals.selectExpr(
-        "cell", "search", "node", "agg_cost AS start_cost", "depth", "bound", "n_goals", f"{on_entry} AS trail"
-    )
-
-
-def _label(graph: CellGraph, arrivals: DataFrame, goals: DataFrame | None, among: DataFrame | None) -> DataFrame:
-    schema = StructType.fromDDL(_LABEL_SCHEMA.format(trail=arrivals.schema["trail"].dataType.simpleString()))
-    if goals is not None:
-        in_reach = graph.locate(goals).join(arrivals, ["cell", "search"], "left_semi")
-        arrivals = arrivals.unionByName(in_reach, allowMissingColumns=True)
-    kernel = partial(find_labels, report_all=goals is None and among is None)
-    return in_lanes(graph, arrivals, kernel, schema, common=None if among is None else graph.locate(among))
+    requests = start.withColumns({"role": F.lit(LABEL), "bound": F.lit(float(max_cost))})
+    lanes = Lanes(graph, requests, None if among is None else graph.locate(among), everywhere=True)
+    with lanes.resident():
+        portals = settle(lanes, as_trees=as_trees)
+        labels = materialize(lanes.expand(portals, partial(fill_in, as_trees=as_trees), isolated.schema.toNullable()))
+    release(portals)
+    return labels.unionByName(isolated if among is None else isolated.join(among, "node", "left_semi"))
 
 
-def _cheapest(labels: DataFrame, tie_break: str = "depth") -> DataFrame:
-    """One label per search and vertex. Preferring the shallower keeps free edges from forming a cycle."""
-    # A vertex has at most one label per cell and pass, so the windows are small.
-    rank = f"row_number() OVER (PARTITION BY search, node ORDER BY agg_cost, {tie_break}, found_in, edge)"
-    return labels.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+def _one_search_each(roots: DataFrame) -> DataFrame:
+    return roots.selectExpr("root AS search", "root", "0D AS cost")

@@ -1,149 +1,95 @@
-"""Replacing the edges of a cell by far fewer *shortcuts* that keep all least costs between some vertices.
+"""Replacing the edges of a cell by far fewer *shortcuts* that keep all least costs between its portals.
 
 The other vertices are bypassed in rounds, as in contraction hierarchies (Geisberger et al. 2008), but
-only while that adds no more arcs than it removes. So the result is never larger than the cell.
-
-A *link* is an edge that lists the ``steps`` and ``reverse_steps`` for which it stands.
+only while that adds no more arcs than it removes. A table of all pairs of portals could be larger than the
+cell itself; this never is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wayweave.functions.ragged import spans
-from wayweave.operators.graph.cells import CellGraph
-from wayweave.operators.graph.tasks import STEPS_TYPE, Arcs, LocalGraph
+from wayweave.operators.graph.cells import GRAPH_COLUMNS, CellGraph
+from wayweave.operators.graph.tasks import Arcs, LocalGraph
+from wayweave.operators.graph.trails import SHORTCUT_BITS
+
+# Tails, heads and costs, sorted by the ends and without parallel arcs.
+_Arcs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-_LINK_SCHEMA = (
-    "cell int, block int, source bigint, target bigint, cost double, reverse_cost double, place bigint, "
-    f"source_portal boolean, target_portal boolean, steps {STEPS_TYPE}, reverse_steps {STEPS_TYPE}"
-)
 # A vertex with more ways through it is never worth bypassing.
 _MAX_PASSAGES = 144
 # Rounds end once they remove less than this share of the arcs.
 _MIN_PROGRESS = 0.01
 
 
-def shortcuts(graph: CellGraph, kept: DataFrame) -> DataFrame:
-    """Links that keep the least costs between the portals and the vertices in ``kept`` (``cell, node``)."""
-    return _numbered(graph.per_cell(_shorten_cell, StructType.fromDDL(_LINK_SCHEMA), extra=kept))
-
-
-def blocks_and_shortcuts(graph: CellGraph, block_edges: int) -> DataFrame:
-    """Each edge as a link in a compact ``block``, and shortcuts (with a null block) between the blocks' borders."""
-    kernel = partial(_shorten_blocks, block_edges=block_edges)
-    return _numbered(graph.per_cell(kernel, StructType.fromDDL(_LINK_SCHEMA)))
-
-
-def _numbered(links: DataFrame) -> DataFrame:
-    return links.withColumn("edge", F.monotonically_increasing_id())
-
-
-def _shorten_cell(rows: pa.Table) -> Iterator[dict]:
-    graph = LocalGraph(rows.filter(rows["edge"].is_valid()).sort_by("edge"))
-    is_kept = graph.portals() | np.isin(graph.ids, rows["node"].drop_null().to_numpy())
-    if is_kept.any():
-        paths = _Paths(graph)
-        yield paths.as_links(paths.contract(is_kept))
-
-
-def _shorten_blocks(edges: pa.Table, block_edges: int) -> Iterator[dict]:
-    graph = LocalGraph(edges.sort_by([("place", "ascending"), ("edge", "ascending")]))
-    paths = _Paths(graph)
-    block = np.argsort(np.argsort(graph.part_start[graph.source], kind="stable")) // block_edges
-    ends, blocks = np.append(graph.source, graph.target), np.tile(block, 2)
-    some_block, is_kept = np.empty(graph.size, dtype=np.int64), graph.portals()
-    some_block[ends] = blocks
-    is_kept[ends[some_block[ends] != blocks]] = True
-    yield paths.as_links(paths.direct, block[paths.arcs.row])
-    yield paths.as_links(paths.contract(is_kept))
-
-
-class _Paths:
-    """The arcs of a cell, followed by the paths that are made of two earlier ones, ``first`` and ``second``.
-
-    ``direct`` has the cheapest arc from each vertex to each other one. Like all lists of paths here,
-    it is sorted by their ends.
-    """
-
-    def __init__(self, graph: LocalGraph):
-        self.graph, self.arcs = graph, Arcs(graph)
-        self.tail, self.head, self.cost = self.arcs.tail, self.arcs.head, self.arcs.cost
-        self.first = self.second = np.full(len(self.cost), -1)
-        direct = _cheapest(self.tail * graph.size + self.head, self.cost)
-        self.direct = direct[self.tail[direct] != self.head[direct]]
-
-    def contract(self, is_kept: np.ndarray) -> np.ndarray:
-        """The paths that are left when other vertices have been bypassed."""
-        matters = np.bincount(self.graph.part_start, is_kept)[self.graph.part_start] > 0
-        live = self.direct[matters[self.tail[self.direct]]]
-        lot = np.random.default_rng(0).random(self.graph.size)
-        while len(live):
-            live, n_removed = self._bypass_some(live, is_kept, lot)
-            if n_removed <= _MIN_PROGRESS * len(live):
-                break
-        return live
-
-    def as_links(self, paths: np.ndarray, block_of_arc: np.ndarray | None = None) -> dict:
-        """One link for each pair of vertices that the paths join in one direction or both."""
-        graph, tail, head = self.graph, self.tail[paths], self.head[paths]
-        ends = np.minimum(tail, head) * graph.size + np.maximum(tail, head)
-        ends, example, link = np.unique(ends, return_index=True, return_inverse=True)
-        edge_at = np.empty(graph.size, dtype=np.int64)
-        edge_at[graph.target] = edge_at[graph.source] = np.arange(len(graph.source))
-        columns = {"block": pa.nulls(len(ends)) if block_of_arc is None else block_of_arc[paths[example]]}
-        columns |= {name: graph.edges[name].take(edge_at[ends // graph.size]) for name in ("cell", "place")}
-        for name, vertex in zip(("source", "target"), np.divmod(ends, graph.size)):
-            columns |= {name: graph.ids[vertex], f"{name}_portal": graph.portals()[vertex]}
-        for prefix, is_this_way in (("", tail < head), ("reverse_", tail > head)):
-            path = np.full(len(ends), -1)
-            path[link[is_this_way]] = paths[is_this_way]
-            columns |= {f"{prefix}cost": np.where(path < 0, -1, self.cost[path]), f"{prefix}steps": self._steps(path)}
-        return columns
-
-    def _bypass_some(self, live: np.ndarray, is_kept: np.ndarray, lot: np.ndarray) -> tuple[np.ndarray, int]:
-        """Bypass vertices of which no two are neighbours; return the paths then left and how many went."""
-        size, tail, head = self.graph.size, self.tail[live], self.head[live]
-        n_out, n_in = np.bincount(tail, minlength=size), np.bincount(head, minlength=size)
-        is_small = n_in * n_out <= _MAX_PASSAGES
-        into, out_of = (live[side] for side in spans((np.cumsum(n_out) - n_out)[head], (n_out * is_small)[head]))
-        into, out_of = (side[self.tail[into] != self.head[out_of]] for side in (into, out_of))
-
-        # A passage through a vertex is needed only if it beats the direct path and all other passages.
-        ends = np.append(tail, self.tail[into]) * size + np.append(head, self.head[out_of])
-        best = _cheapest(ends, np.append(self.cost[live], self.cost[into] + self.cost[out_of]))
-        into, out_of = (side[best[best >= len(live)] - len(live)] for side in (into, out_of))
-        growth = np.bincount(self.head[into], minlength=size) - n_in - n_out
-        turn = np.where(is_small & ~is_kept & (growth <= 0), growth + lot, np.inf)
-        goes = turn < np.inf
-        goes[np.where(turn[tail] < turn[head], head, tail)] = False
-
-        into, out_of = into[goes[self.head[into]]], out_of[goes[self.head[into]]]
-        added = len(self.cost) + np.arange(len(into))
-        self.tail, self.head = np.append(self.tail, self.tail[into]), np.append(self.head, self.head[out_of])
-        self.cost = np.append(self.cost, self.cost[into] + self.cost[out_of])
-        self.first, self.second = np.append(self.first, into), np.append(self.second, out_of)
-        unbeaten = best[best < len(live)]
-        staying = live[unbeaten[~(goes[tail] | goes[head])[unbeaten]]]
-        left = np.append(staying, added)
-        return left[np.argsort(self.tail[left] * size + self.head[left], kind="stable")], len(live) - len(staying)
-
-    def _steps(self, paths: np.ndarray) -> pa.ListArray:
-        """The arcs of each path in order; none for -1."""
-        owner = np.flatnonzero(paths >= 0)
-        parts = paths[owner]
-        while (is_joined := self.first[parts] >= 0).any():
-            whole, half = spans(0, 1 + is_joined)
-            halves = np.where(half, self.second[parts[whole]], self.first[parts[whole]])
-            owner, parts = owner[whole], np.where(is_joined[whole], halves, parts[whole])
-        return self.arcs.as_steps(parts, np.bincount(owner, minlength=len(paths)))
+def shortcuts(graph: CellGraph) -> DataFrame:
+    """The shortcuts of each ``cell``, as edges. A portal that has none stays a vertex through a closed loop."""
+    return graph.per_cell(shorten_cell, graph.edges.select(*GRAPH_COLUMNS, "cell").schema.toNullable())
+
+
+def shorten_cell(edges: pa.Table) -> Iterator[dict]:
+    graph = LocalGraph(edges.sort_by("edge"))
+    tail, head, cost = _contract(graph)
+    lonely = np.setdiff1d(np.flatnonzero(graph.portals()), np.append(tail, head))
+    ends = np.minimum(tail, head) * graph.size + np.maximum(tail, head)
+    ends, link = np.unique(np.append(ends, lonely * (graph.size + 1)), return_inverse=True)
+    costs = np.full((2, len(ends)), -1.0)
+    costs[(tail > head).astype(int), link[: len(tail)]] = cost
+
+    source, target = np.divmod(ends, graph.size)
+    edge_at = np.empty(graph.size, dtype=np.int64)
+    edge_at[graph.target] = edge_at[graph.source] = np.arange(edges.num_rows)
+    yield {
+        "edge": (edges["cell"][0].as_py() << SHORTCUT_BITS) + np.arange(len(ends)),
+        "source": graph.ids[source],
+        "target": graph.ids[target],
+        "cost": costs[0],
+        "reverse_cost": costs[1],
+        **{name: graph.edges[name].take(edge_at[source]) for name in ("place", "cell")},
+    }
+
+
+def _contract(graph: LocalGraph) -> _Arcs:
+    all_arcs, is_kept = Arcs(graph), graph.portals()
+    leads_out = np.bincount(graph.part_start, is_kept)[graph.part_start] > 0
+    best = _cheapest(all_arcs.tail * graph.size + all_arcs.head, all_arcs.cost)
+    best = best[leads_out[all_arcs.tail[best]] & (all_arcs.tail[best] != all_arcs.head[best])]
+    arcs = all_arcs.tail[best], all_arcs.head[best], all_arcs.cost[best]
+    lot = np.random.default_rng(0).random(graph.size)
+    while n_before := len(arcs[0]):
+        arcs, n_removed = _bypass_some(arcs, is_kept, lot)
+        if n_removed <= _MIN_PROGRESS * n_before:
+            break
+    return arcs
+
+
+def _bypass_some(arcs: _Arcs, is_kept: np.ndarray, lot: np.ndarray) -> tuple[_Arcs, int]:
+    """Bypass vertices of which no two are neighbours; return the arcs then left and how many went."""
+    (tail, head, cost), size = arcs, len(lot)
+    n_out, n_in = np.bincount(tail, minlength=size), np.bincount(head, minlength=size)
+    is_small = n_in * n_out <= _MAX_PASSAGES
+    into, out_of = spans((np.cumsum(n_out) - n_out)[head], (n_out * is_small)[head])
+    into, out_of = (side[tail[into] != head[out_of]] for side in (into, out_of))
+
+    # A passage through a vertex is needed only if it beats the direct arc and all other passages.
+    ends = np.append(tail, tail[into]) * size + np.append(head, head[out_of])
+    costs = np.append(cost, cost[into] + cost[out_of])
+    best = _cheapest(ends, costs)
+    is_direct = best < len(tail)
+    passed = head[into[best[~is_direct] - len(tail)]]
+    growth = np.bincount(passed, minlength=size) - n_in - n_out
+    turn = np.where(is_small & ~is_kept & (growth <= 0), growth + lot, np.inf)
+    goes = turn < np.inf
+    goes[np.where(turn[tail] < turn[head], head, tail)] = False
+
+    stays = np.empty(len(best), dtype=bool)
+    stays[is_direct], stays[~is_direct] = ~(goes[tail] | goes[head])[best[is_direct]], goes[passed]
+    return (*np.divmod(ends[best[stays]], size), costs[best[stays]]), len(tail) - stays[is_direct].sum()
 
 
 def _cheapest(keys: np.ndarray, cost: np.ndarray) -> np.ndarray:

@@ -1,8 +1,11 @@
 """Strongly connected components ("zones"), each named by its lowest vertex id.
 
-Every cell first merges the cycles that it holds. What remains of cut islands is a graph between
-those partial zones, which is solved in the same way while it keeps shrinking. Otherwise it is
-broken up by comparing what can reach, and be reached from, each vertex.
+Vertices are ranked at random. Two can share a zone only if the same vertex ranks first among those that reach
+them, and likewise among those that they reach. If both are one vertex, they are in its zone. Each such round of
+*pivots* settles some zones and cuts the rest of the graph apart.
+
+Every cell first merges the cycles that it holds. What leads from portal to portal is a graph between those
+partial zones, which is solved in the same way while it keeps shrinking. Otherwise a round runs across all cells.
 """
 
 from __future__ import annotations
@@ -17,19 +20,21 @@ from pyspark.sql import functions as F
 from wayweave.operators.graph.cells import CellGraph, divide
 from wayweave.operators.graph.components import shared_vertex_links
 from wayweave.operators.graph.search import nearest_root
-from wayweave.operators.graph.tasks import Arcs, LocalGraph, columns_of, lowest_connected, peel, widened
+from wayweave.operators.graph.tasks import Arcs, LocalGraph, columns_of, least_reaching, lowest_connected, widened
 from wayweave.operators.numbering import number_rows
 from wayweave.operators.skew import with_group_totals
 from wayweave.scratch import materialize
 
 _ENDS = ("source", "target")
+_FLAGS = ("source_portal", "target_portal", "leads_through")
 
 
 def with_zones(graph: CellGraph) -> DataFrame:
     """The graph's edges with ``source_zone`` and ``target_zone``."""
-    zoned = graph.per_cell(_zone_edges, widened(graph.edges, "source_zone bigint, target_zone bigint"))
+    added = ", ".join(["source_zone bigint, target_zone bigint", *(f"{flag} boolean" for flag in _FLAGS)])
+    zoned = graph.per_cell(_zone_edges, widened(graph.edges, added))
     if not graph.is_cut:
-        return zoned
+        return zoned.drop(*_FLAGS)
     zoned = materialize(zoned)
     remainder = divide(_between_partial_zones(zoned))
     if not remainder.is_cut or 2 * remainder.n_edges <= graph.n_edges:
@@ -40,7 +45,7 @@ def with_zones(graph: CellGraph) -> DataFrame:
     for end in _ENDS:
         zoned = zoned.join(merged.withColumnRenamed("node", f"{end}_zone"), f"{end}_zone", "left")
         zoned = zoned.withColumn(f"{end}_zone", F.coalesce("zone", f"{end}_zone")).drop("zone")
-    return zoned
+    return zoned.drop(*_FLAGS)
 
 
 def vertex_zones(zoned: DataFrame) -> DataFrame:
@@ -54,14 +59,12 @@ def _zoned_ends(zoned: DataFrame) -> DataFrame:
 
 
 def _between_partial_zones(zoned: DataFrame) -> DataFrame:
-    """A graph of the partial zones of cut islands, in which those that share a portal reach each other."""
+    """A graph of the partial zones between portals, in which those that share a portal reach each other."""
     at_portals = zoned.where("source_portal OR target_portal")
-    # There are fewer cut islands than cells.
-    zoned = zoned.join(F.broadcast(at_portals.select("island").distinct()), "island", "left_semi")
     places = zoned.groupBy(F.col("source_zone").alias("target")).agg(F.expr("min(place) AS place"))
     overlaps = shared_vertex_links(_zoned_ends(at_portals).withColumnRenamed("zone", "label"))
     return (
-        zoned.where("source_zone != target_zone AND (cost >= 0 OR reverse_cost >= 0)")
+        zoned.where("source_zone != target_zone AND leads_through")
         .selectExpr("source_zone AS source", "target_zone AS target", "place", "cost", "reverse_cost")
         .union(overlaps.join(places, "target", "left").selectExpr("source", "target", "place", "0D", "0D"))
         .groupBy(*_ENDS)
@@ -71,14 +74,8 @@ def _between_partial_zones(zoned: DataFrame) -> DataFrame:
 
 
 def _zones_by_pivots(graph: CellGraph) -> DataFrame:
-    """``node, zone``, leaving out some vertices that are a zone alone.
-
-    Vertices are ranked at random. Two can share a zone only if the same vertex ranks first among
-    those that reach them, and likewise among those they reach. If both are one vertex, they are
-    in its zone.
-    """
-    vertices = graph.members.selectExpr("node AS root").distinct()
-    ranked = materialize(number_rows(vertices, "rank", ["root"]))
+    """``node, zone``, leaving out some vertices that are a zone alone."""
+    ranked = materialize(number_rows(graph.vertices.selectExpr("node AS root"), "rank", ["root"]))
     upstream = nearest_root(graph.with_free_travel(), ranked, head_start="rank")
     downstream = nearest_root(graph.with_free_travel().backwards(), ranked, head_start="rank")
     pivots = materialize(
@@ -94,51 +91,25 @@ def _zones_by_pivots(graph: CellGraph) -> DataFrame:
 
 
 def _zone_edges(edges: pa.Table) -> Iterator[dict]:
-    """Two-way edges are merged and vertices off any cycle are trimmed in bulk; little is left to search."""
+    """Two-way edges are merged in bulk, which leaves little for the rounds of pivots."""
     graph = LocalGraph(edges)
     arcs = Arcs(graph)
     is_two_way = np.bincount(arcs.row, minlength=edges.num_rows) == 2
-    part = lowest_connected(graph.size, graph.source[is_two_way], graph.target[is_two_way])
-    tail, head = (part[end][part[arcs.tail] != part[arcs.head]] for end in (arcs.tail, arcs.head))
-    # Trimming goes forwards and then backwards; zones do not depend on the direction.
-    for _ in range(2):
-        remains = np.ones(graph.size, dtype=bool)
-        for layer in peel(graph.size, tail, head):
-            remains[layer] = False
-        tail, head = head[remains[tail]], tail[remains[tail]]
-
-    vertices, ends = np.unique(np.stack([tail, head])[:, np.argsort(tail)], return_inverse=True)
-    lowest = np.arange(graph.size)
-    lowest[vertices] = vertices[_lowest_in_zone(np.searchsorted(ends[0], np.arange(len(vertices) + 1)), ends[1])]
-    zone = graph.ids[lowest[part]]
-    yield columns_of(edges) | {"source_zone": zone[graph.source], "target_zone": zone[graph.target]}
-
-
-def _lowest_in_zone(first_arc: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """Path-based depth-first search for strong components (Gabow 2000), without recursion."""
-    head, next_arc, stop = heads.tolist(), first_arc[:-1].tolist(), first_arc[1:].tolist()
-    zone, height = [-1] * len(stop), [-1] * len(stop)
-    unassigned, boundaries = [], []
-    for start in range(len(stop)):
-        path = [start] if height[start] < 0 else []
-        while path:
-            vertex = path[-1]
-            if height[vertex] < 0:
-                height[vertex] = len(unassigned)
-                boundaries.append(len(unassigned))
-                unassigned.append(vertex)
-            if next_arc[vertex] < stop[vertex]:
-                neighbour = head[next_arc[vertex]]
-                next_arc[vertex] += 1
-                if height[neighbour] < 0:
-                    path.append(neighbour)
-                elif zone[neighbour] < 0:
-                    while boundaries[-1] > height[neighbour]:
-                        boundaries.pop()
-            elif boundaries[-1] == height[path.pop()]:
-                members = unassigned[boundaries.pop() :]
-                del unassigned[-len(members) :]
-                lowest = min(members)
-                for member in members:
-                    zone[member] = lowest
-    return np.array(zone, dtype=np.int64)
+    zone = lowest_connected(graph.size, graph.source[is_two_way], graph.target[is_two_way])
+    tail, head = zone[arcs.tail], zone[arcs.head]
+    is_open, rank = tail != head, np.random.default_rng(0).permutation(graph.size)
+    while is_open.any():
+        tail, head = tail[is_open], head[is_open]
+        up, down = least_reaching(rank, tail, head), least_reaching(rank, head, tail)
+        is_alike, has_pivot = (up[tail] == up[head]) & (down[tail] == down[head]), up[tail] == down[tail]
+        zone = lowest_connected(graph.size, tail[is_alike & has_pivot], head[is_alike & has_pivot])[zone]
+        is_open = is_alike & ~has_pivot
+
+    inside = np.where(graph.portals(), 0, np.inf)
+    entered, left = least_reaching(inside, arcs.tail, arcs.head), least_reaching(inside, arcs.head, arcs.tail)
+    is_passed = entered[arcs.tail] + left[arcs.head] == 0
+    yield columns_of(edges) | {
+        "source_zone": graph.ids[zone[graph.source]],
+        "target_zone": graph.ids[zone[graph.target]],
+        "leads_through": np.bincount(arcs.row[is_passed], minlength=edges.num_rows) > 0,
+    }

@@ -29,12 +29,14 @@ class Flow:
     A vertex's value is the ``merge`` of the ``load`` of all edges that end there, and of what other
     vertices ``send`` along them, given their values, their results and their numbers of outgoing edges.
     ``merge`` gets the numbers sorted by vertex and size, and must accept any grouping of its inputs.
-    ``finish`` turns the values of so many vertices into the results that are reported.
+    ``finish`` turns the values of so many vertices into a number each. That is what is reported as their
+    result, unless the flow ``reports_values`` themselves.
     """
 
     merge: Callable[[np.ndarray, np.ndarray], Bags]
     finish: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
     send: Callable[[Bags, np.ndarray, np.ndarray], Bags]
+    reports_values: bool = False
 
 
 def sweep(graph: CellGraph, flow: Flow) -> DataFrame:
@@ -43,7 +45,8 @@ def sweep(graph: CellGraph, flow: Flow) -> DataFrame:
     Each cell gets as far as it can. Once it knows its whole ``share`` of a portal's value, that
     goes to the portal's other cells, and those take another turn.
     """
-    schema = StructType.fromDDL("cell int, node bigint, result double, share array<double>")
+    result_type = "array<double>" if flow.reports_values else "double"
+    schema = StructType.fromDDL(f"cell int, node bigint, result {result_type}, share array<double>")
     kernel = partial(_sweep_cell, flow)
     portals = materialize(_portal_plan(graph))
     turn, mail = graph, portals.selectExpr("*", "CAST(NULL AS array<double>) AS share")
@@ -67,13 +70,10 @@ def sweep(graph: CellGraph, flow: Flow) -> DataFrame:
 
 def _portal_plan(graph: CellGraph) -> DataFrame:
     """Per portal and cell: its edges out in all cells, and how many other cells will send a share."""
-    ends = """inline(array(
-        struct(source AS node, source_portal AS is_portal, int(source != target) AS n_out, 0 AS feeds),
-        struct(target AS node, target_portal AS is_portal, 0 AS n_out, 1 AS feeds)))"""
+    ends = "stack(2, source, int(source != target), 0, target, 0, 1) AS (node, n_out, feeds)"
     return (
-        graph.edges.where("source_portal OR target_portal")
-        .selectExpr("cell", ends)
-        .where("is_portal")
+        graph.edges.selectExpr("cell", ends)
+        .join(graph.portals, ["node", "cell"], "left_semi")
         .groupBy("node", "cell")
         .agg(F.expr("sum(n_out) AS n_out"), F.expr("max(feeds) AS feeds"))
         .selectExpr(
@@ -108,7 +108,7 @@ def _sweep_cell(flow: Flow, rows: pa.Table) -> Iterator[dict]:
         both = np.sort(np.concatenate([vertex + 1j * value for vertex, value in bags]), kind="stable")
         return flow.merge(both.real.astype(np.int64), both.imag)
 
-    result, shares = np.zeros(graph.size), []
+    result, shares, values = np.zeros(graph.size), [], []
     heading_for, travelling = np.zeros(0, dtype=np.int64), np.zeros(0)
     loads = _by_level(number[graph.target], edges["load"], bounds)
     for low, high, load, sent_in in zip(bounds, bounds[1:], loads, _by_level(addressee, mail["share"], bounds)):
@@ -116,6 +116,7 @@ def _sweep_cell(flow: Flow, rows: pa.Table) -> Iterator[dict]:
         vertex, value = np.append(load[0], heading_for[arrives]), np.append(load[1], travelling[arrives])
         shares.append((vertex[is_portal[vertex]], value[is_portal[vertex]]))
         vertex, value = merged((vertex, value), sent_in)
+        values += [(vertex, value)] * flow.reports_values
         result[low:high] = flow.finish(vertex - low, value, high - low)
         vertex, value = flow.send((vertex - low, value), result[low:high], np.maximum(n_out[low:high], 1))
 
@@ -126,14 +127,18 @@ def _sweep_cell(flow: Flow, rows: pa.Table) -> Iterator[dict]:
         heading_for = np.append(heading_for[~arrives], target[leaving][edge])
         travelling = np.append(travelling[~arrives], value[item])
 
-    vertex, value = merged(*shares)
+    def by_vertex(bags: list[Bags], is_known: np.ndarray) -> pa.ListArray:
+        vertex, value = merged(*bags)
+        offsets = pa.array(np.searchsorted(vertex, np.arange(graph.size + 1)), pa.int32())
+        return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(value), mask=pa.array(~is_known))
+
     has_share = is_portal & ~awaits_edge & (np.bincount(number[graph.target], minlength=graph.size) > 0)
-    offsets = pa.array(np.searchsorted(vertex, np.arange(graph.size + 1)), pa.int32())
+    is_settled = ~(awaits_share | awaits_edge)
     yield {
         "cell": pa.repeat(edges["cell"][0], graph.size),
         "node": graph.ids[order],
-        "result": pa.array(result, mask=awaits_share | awaits_edge),
-        "share": pa.ListArray.from_arrays(offsets, np.ascontiguousarray(value), mask=pa.array(~has_share)),
+        "result": by_vertex(values, is_settled) if flow.reports_values else pa.array(result, mask=~is_settled),
+        "share": by_vertex(shares, has_share),
     }
 
 

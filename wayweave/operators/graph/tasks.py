@@ -15,8 +15,6 @@ from wayweave.functions.ragged import spans
 # on the order of the rows: after an executor is lost, parts of two attempts may be combined.
 Kernel = Callable[[pa.Table], Iterator[Mapping[str, Any]]]
 
-STEPS_TYPE = "array<struct<node: bigint, edge: bigint, forward: boolean, cost: double>>"
-
 
 def per_group(df: DataFrame, keys: Sequence[str], kernel: Kernel, schema: StructType) -> DataFrame:
     return df.groupBy(*keys).applyInArrow(_over_batches(kernel, schema), schema)
@@ -35,6 +33,10 @@ def columns_of(table: pa.Table) -> dict[str, Any]:
     return dict(zip(table.column_names, table.columns))
 
 
+def as_table(columns: Mapping[str, Any], schema: pa.Schema) -> pa.Table:
+    return pa.table({name: columns[name] for name in schema.names}).cast(schema)
+
+
 class LocalGraph:
     """The edges of one task, with their vertices renumbered from 0.
 
@@ -82,15 +84,21 @@ class Arcs:
         self.row = order % n_edges
         self.edge = graph.edges["edge"].to_numpy()[self.row]
         self.forward = order < n_edges
-        self.degree = np.bincount(self.tail, minlength=graph.size)
-        self.first = np.cumsum(self.degree) - self.degree
-        self._ids = graph.ids
 
-    def as_steps(self, arcs: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-        """Paths of the given lengths from their arcs, which are listed one path after the other."""
-        fields = [self._ids[self.tail[arcs]], self.edge[arcs], self.forward[arcs], self.cost[arcs]]
-        steps = pa.StructArray.from_arrays(fields, ["node", "edge", "forward", "cost"])
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), steps)
+
+def least_reaching(values: np.ndarray, tail: np.ndarray, head: np.ndarray, step: int = 0) -> np.ndarray:
+    """For each vertex the least value of any that reaches it, itself included, plus ``step`` for each arc."""
+    n_out = np.bincount(tail, minlength=len(values))
+    head, first = head[np.argsort(tail, kind="stable")], np.cumsum(n_out) - n_out
+    least, changed = values.copy(), np.flatnonzero(values < np.inf)
+    while len(changed):
+        owner, arc = spans(first[changed], n_out[changed])
+        offer, entered = least[changed][owner] + step, head[arc]
+        is_better = offer < least[entered]
+        np.minimum.at(least, entered[is_better], offer[is_better])
+        changed = np.sort(entered[is_better])
+        changed = changed[np.diff(changed, prepend=-1) > 0]
+    return least
 
 
 def peel(size: int, tail: np.ndarray, head: np.ndarray) -> Iterator[np.ndarray]:
@@ -131,7 +139,6 @@ def _over_batches(kernel: Kernel, schema: StructType) -> Callable:
         rows = [batch for batch in batches if batch.num_rows]
         if rows:
             for columns in kernel(pa.Table.from_batches(rows)):
-                result = pa.table({name: columns[name] for name in arrow_schema.names})
-                yield from result.cast(arrow_schema).to_batches(max_chunksize=65_536)
+                yield from as_table(columns, arrow_schema).to_batches(max_chunksize=65_536)
 
     return run

@@ -59,6 +59,7 @@ def spanning_trees(graph: CellGraph, roots: DataFrame) -> DataFrame:
     Columns are ``node, root, tree_cost, seq, depth, pred, cost, agg_cost, edge``. A root has itself
     as ``pred`` and an ``edge`` of -1.
     """
+    graph = graph.with_islands()
     lowest_roots = graph.islands.join(roots, F.expr("node = root")).groupBy("island").agg(F.expr("min(root) AS root"))
     rooted = replace(graph, edges=salted_join(graph.edges, lowest_roots, "island", spread_by="edge"))
     tour = _tour(graph.with_edges(minimum_spanning_forest(rooted)))
@@ -82,6 +83,20 @@ def spanning_trees(graph: CellGraph, roots: DataFrame) -> DataFrame:
     )
 
 
+def preorder(forest: CellGraph) -> DataFrame:
+    """``node, first, last`` for all vertices but the ``root`` of each tree, whose edges name it.
+
+    A walk from the root numbers the vertices from 1 as it first meets them. ``first`` is a vertex's own number,
+    and its descendants have those up to ``last``.
+    """
+    return (
+        _along_tour(_tour(forest), {"n_met": "int(is_down)"})
+        .groupBy("edge")
+        .agg(F.expr("min_by(head, position) AS node"), F.expr("min(n_met) AS first"), F.expr("max(n_met) AS last"))
+        .drop("edge")
+    )
+
+
 def bridges(graph: CellGraph) -> DataFrame:
     """The edges whose removal splits their island, with the vertex count on either side.
 
@@ -90,6 +105,7 @@ def bridges(graph: CellGraph) -> DataFrame:
     its ends' positions, and of their squares. Over an interval both sums vanish only if no such
     edge leaves it, since the parabola through the interval's ends is positive exactly outside.
     """
+    graph = graph.with_islands()
     tour = _tour(graph.with_edges(minimum_spanning_forest(graph).withColumn("root", F.col("island"))))
     totals = {f"{name}_sum": f"coalesce({name}, 0)" for name in ("linear", "quadratic")}
     balanced = " AND ".join(f"min({total} - {own}) = max({total} - {own})" for total, own in totals.items())

@@ -1,231 +1,283 @@
 """What one task does in a search: spread many cheapest-path waves through its cell at once.
 
-A *wave* is one search within one connected part of the cell. All waves of a batch advance in
-the same NumPy operations, a band of costs at a time (delta-stepping, Meyer and Sanders 2003).
-
-A task receives the cell's edges and rows of ``search, node``. Those with a ``start_cost`` are
-seeds; they also have the search's cost ``bound`` and its total number of goals, ``n_goals``.
-Those without are goals. Rows without a ``search`` name vertices that all searches report.
+A *wave* is one search within one connected part of the cell. All waves of a batch advance in the same NumPy
+operations, a band at a time (delta-stepping, Meyer and Sanders 2003). Labels take their turn by *key*: their
+cost, plus a lower bound on what is still ahead if the search has an ``aim``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from wayweave.functions.ragged import spans
-from wayweave.operators.graph.tasks import Arcs, LocalGraph, climb
+from wayweave.operators.graph.tasks import Arcs, LocalGraph, columns_of, least_reaching
 
-# Labels that a task holds at a time, at twenty bytes each.
+# Labels that a task holds at a time, at sixteen bytes each.
 _BATCH_LABELS = 8_000_000
-# Paths that a task spells out at a time.
-_BATCH_PATHS = 2048
-# Width of a band, in typical arc costs.
-_BAND_ARCS = 6
-
-
-def find_labels(rows: pa.Table, report_all: bool = True) -> Iterator[dict]:
-    """The vertices that the seeds reach: all, or else only goals, named vertices and portals."""
-    lane = _Lane(rows)
-    portals = lane.graph.portals()
-    named = rows["node"].filter(rows["search"].is_null()).drop_null().to_numpy()
-    is_reported = report_all | portals | np.isin(lane.graph.ids, named)
-    for batch in lane.batches():
-        slot, wave, node, parent = batch.trees(lane.arcs)
-        arc = batch.via[slot]
-        top, depth = climb(parent)
-        seed_of_row = np.empty(len(slot), dtype=np.int64)
-        seed_of_row[np.searchsorted(slot, batch.seed_slot)] = batch.seeds
-
-        wanted = is_reported[node] | np.isin(slot, batch.goal_slot)
-        keep = np.flatnonzero(wanted & (arc >= 0) & (batch.cost[slot] <= batch.bound[wave]))
-        seed, node, arc = seed_of_row[top[keep]], node[keep], arc[keep]
-        yield {
-            "search": lane.requests["search"].take(seed),
-            "node": lane.graph.ids[node],
-            "agg_cost": batch.cost[slot[keep]],
-            "depth": lane.requests["depth"].take(seed).to_numpy() + depth[keep],
-            "pred": lane.graph.ids[lane.arcs.tail[arc]],
-            "edge": lane.arcs.edge[arc],
-            "edge_cost": lane.arcs.cost[arc],
-            "is_portal": portals[node],
-            "found_in": lane.requests["cell"].take(seed),
-            "trail": lane.requests["trail"].take(seed),
-        }
-
-
-def find_paths(rows: pa.Table, with_steps: bool = True, may_leave: bool = False) -> Iterator[dict]:
-    """A cheapest path inside the cell to each goal that can be reached from the vertex ``search``.
-
-    If paths ``may_leave`` the cell, a goal that is further away than a portal gets a null cost instead.
-    """
-    goals = rows.filter(rows["search"].is_valid()).select(["cell", "search", "node"]).combine_chunks()
-    origins, origin = np.unique(goals["search"].to_numpy(), return_inverse=True)
-    zero = np.zeros(len(origins))
-    # A goal outside its origin's wave is out of its reach, so the wave need not wait for it.
-    seeds = pa.table(
-        {"search": origins, "node": origins, "start_cost": zero, "bound": zero + np.inf, "n_goals": zero + 1}
-    )
-    numbered = goals.append_column("number", pa.array(np.arange(len(goals))))
-    lane = _Lane(pa.concat_tables([rows.filter(rows["search"].is_null()), numbered, seeds], promote_options="default"))
-    exits = lane.graph.portals() & may_leave
-    # A wave that is not run knows only whether its part has a way out.
-    may_exit = np.isin(lane.graph.part_start, lane.graph.part_start[exits])[lane.graph.find(origins)]
-    is_open = may_exit[origin]
-
-    def answers(chosen: np.ndarray, total_cost: Any, steps: Any) -> dict:
-        ends = dict(zip(("cell", "from_node", "to_node"), goals.take(chosen).columns))
-        return ends | {"total_cost": total_cost, "steps": steps}
-
-    for batch in lane.batches(np.unique(lane.wave[~lane.is_seed]), exits):
-        cost = batch.cost[batch.goal_slot]
-        reached = np.flatnonzero((batch.via[batch.goal_slot] >= 0) & (cost <= batch.bound[batch.goal_wave]))
-        for start in range(0, len(reached), _BATCH_PATHS):
-            chosen = reached[start : start + _BATCH_PATHS]
-            found, slot = batch.goals[chosen], batch.goal_slot[chosen]
-            steps = _steps(lane, batch.via, slot, slot - lane.node[found]) if with_steps else None
-            numbers = lane.requests["number"].take(found).to_numpy()
-            is_open[numbers] = False
-            yield answers(numbers, cost[chosen], steps)
-    yield answers(np.flatnonzero(is_open), *[pa.nulls(is_open.sum())] * 2)
-
-
-def _steps(lane: _Lane, via: np.ndarray, slot: np.ndarray, shift: np.ndarray) -> pa.ListArray:
-    """Walk back from all the labels in step, then put each path's arcs in travelling order."""
-    arcs = lane.arcs
-    path, arc, walked = np.arange(len(slot)), via[slot], []
-    while len(path):
-        walked.append((path, arc))
-        arc = via[shift[path] + arcs.tail[arc]]
-        path, arc = path[arc >= 0], arc[arc >= 0]
-    path, arc = (np.concatenate(parts[::-1]) for parts in zip(*walked))
-    return arcs.as_steps(arc[np.argsort(path, kind="stable")], np.bincount(path))
-
-
-class _Lane:
-    """A cell's edges and one share of its seeds and goals, grouped into waves.
-
-    ``node``, ``is_seed``, ``wave`` and ``start_cost`` have an entry per row of ``requests``;
-    ``first_node``, ``bound`` and ``n_goals`` have one per wave.
+# Width of a band in typical arc costs, without an aim and with one.
+_BAND_ARCS, _AIMED_BAND_ARCS = 6, 1.5
+_NO_ROWS = np.zeros(0, dtype=np.int64)
+
+
+@dataclass(frozen=True)
+class Cell:
+    """A cell as arrays: by vertex, by arc in the order of ``tail``, and by portal and cell that shares it."""
+
+    ids: np.ndarray
+    by_id: np.ndarray
+    part_start: np.ndarray
+    is_named: np.ndarray
+    potentials: np.ndarray | None
+    tail: np.ndarray
+    head: np.ndarray
+    cost: np.ndarray
+    edge: np.ndarray
+    forward: np.ndarray
+    portal: np.ndarray
+    neighbour: np.ndarray
+    neighbour_lanes: np.ndarray
+    typical_cost: float
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Cell:
+        """From rows of edges, of ``portal`` and ``neighbour``, and of a named ``node``."""
+        graph = LocalGraph(rows.filter(rows["edge"].is_valid()).sort_by("edge"))
+        arcs, is_named, potentials = Arcs(graph), np.ones(graph.size, dtype=bool), None
+        if "node" in rows.column_names:
+            named = rows.filter(rows["node"].is_valid())
+            is_named = np.isin(graph.ids, named["node"].to_numpy())
+            if "potentials" in rows.column_names:
+                potentials = matrix_of(named["potentials"])[np.argsort(graph.find(named["node"].to_numpy()))]
+        addresses = rows.filter(rows["portal"].is_valid())
+        portal = graph.find(addresses["portal"].to_numpy())
+        addresses = columns_of(addresses.take(np.argsort(portal)))
+        n_lanes = addresses.get("neighbour_lanes", pa.nulls(len(portal), pa.int32())).fill_null(1)
+        positive = arcs.cost[arcs.cost > 0]
+        return cls(
+            *(graph.ids, np.argsort(graph.ids), graph.part_start, is_named, potentials),
+            *(arcs.tail, arcs.head, arcs.cost, arcs.edge, arcs.forward),
+            *(np.sort(portal), addresses["neighbour"].to_numpy(), n_lanes.to_numpy()),
+            typical_cost=np.median(positive) if len(positive) else np.inf,
+        )
+
+    def find(self, ids: pa.ChunkedArray) -> np.ndarray:
+        """The numbers of vertices of this cell."""
+        return self.by_id[np.searchsorted(self.ids, ids.to_numpy(), sorter=self.by_id)]
+
+    def is_portal(self, node: np.ndarray) -> np.ndarray:
+        return np.bincount(self.portal, minlength=len(self.ids)).astype(bool)[node]
+
+    def backwards(self) -> Cell:
+        order = np.argsort(self.head, kind="stable")
+        arcs = {name: getattr(self, name)[order] for name in ("cost", "edge", "forward")}
+        return replace(self, tail=self.head[order], head=self.tail[order], **arcs)
+
+
+class Labels(NamedTuple):
+    """Reached vertices. ``seed`` is the row that each stems from, and ``via`` its last arc, or -1 at the seed."""
+
+    seed: np.ndarray
+    node: np.ndarray
+    cost: np.ndarray
+    via: np.ndarray
+    depth: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> Labels:
+        return Labels(*(values[chosen] for values in self))
+
+
+class Searches:
+    """Rows of ``search, node, cost`` in a cell, each with the ``bound`` of its search and perhaps its ``aim``."""
+
+    def __init__(self, cell: Cell, rows: pa.Table):
+        self.rows = rows = rows.combine_chunks()
+        _, first_row, self.search = np.unique(rows["search"].to_numpy(), return_index=True, return_inverse=True)
+        self.node, self.cost = cell.find(rows["node"]), rows["cost"].to_numpy()
+        self.wave = self.search * len(cell.ids) + cell.part_start[self.node]
+        # An infinite key says that no goal lies ahead, and must exceed any bound.
+        self.bound = np.minimum(rows["bound"].to_numpy()[first_row], np.finfo(float).max)
+        self.aim = matrix_of(rows["aim"].take(first_row)) if "aim" in rows.column_names else None
+        self._potentials = cell.potentials
+
+    def copies(self, rows: np.ndarray, **changes: Any) -> dict:
+        """The columns of some rows, with others in the place of a few. A single value stands for a column."""
+        filled = {name: np.full(len(rows), new) if np.isscalar(new) else new for name, new in changes.items()}
+        return columns_of(self.rows.take(rows)) | filled
+
+    def ahead(self, search: np.ndarray, node: np.ndarray) -> np.ndarray | float:
+        """A lower bound on the cost from vertices to the goals of their search."""
+        if self.aim is None:
+            return 0.0
+        # A landmark that is out of reach of both says nothing.
+        with np.errstate(invalid="ignore"):
+            return np.fmax.reduce(self.aim[search] - self._potentials[node], axis=1, initial=0.0)
+
+    def spread(
+        self, cell: Cell, seeds: np.ndarray, goals: np.ndarray = _NO_ROWS, reach: np.ndarray | None = None
+    ) -> Iterator[Waves]:
+        """Spread from the rows ``seeds``, as many waves at a time as the budget of labels allows.
+
+        Reaching one of ``goals`` lowers the bound to the cost so far plus the goal's own. A wave
+        leaves the labels whose key exceeds the ``reach`` of its rows for later. Batches share their slots and
+        clear only those they used, so a short search is cheap in a large cell.
+        """
+        seeds = seeds[np.lexsort((self.cost[seeds], self.node[seeds], self.wave[seeds]))]
+        seeds = seeds[np.diff(self.search[seeds] * len(cell.ids) + self.node[seeds], prepend=-1) > 0]
+        goals = goals[np.isin(self.wave[goals], self.wave[seeds])]
+        goals = goals[np.argsort(self.wave[goals], kind="stable")]
+        first_arc = np.append(0, np.cumsum(np.bincount(cell.tail, minlength=len(cell.ids))))
+
+        waves = np.unique(self.wave[seeds])
+        start = waves % len(cell.ids)
+        n_nodes = np.searchsorted(cell.part_start, start, side="right") - start
+        weight = np.maximum(n_nodes, (first_arc[start + n_nodes] - first_arc[start]) // 4)
+        cuts = np.flatnonzero(np.diff(np.cumsum(weight) // _BATCH_LABELS)) + 1
+        sizes = np.split(n_nodes, cuts)
+        n_slots = max(map(np.sum, sizes))
+        slots = np.full(n_slots, np.inf), np.empty(n_slots, dtype=np.int32), np.empty(n_slots, dtype=np.int32)
+        shares = (np.split(rows, np.searchsorted(self.wave[rows], waves[cuts])) for rows in (seeds, goals))
+        for own_seeds, own_goals, own_sizes in zip(*shares, sizes):
+            if len(own_seeds):
+                batch = Waves(self, cell, first_arc, own_seeds, own_goals, own_sizes, slots)
+                batch.run(reach)
+                yield batch
+                slots[0][batch.used] = np.inf
+
+
+class Waves:
+    """The labels of some waves. Wave ``w`` keeps that of vertex ``v`` in slot ``shift[w] + v``.
+
+    ``leaders`` has a seed row of each wave, and ``postponed`` the lowest key that it left for later.
     """
 
-    def __init__(self, rows: pa.Table):
-        self.graph = LocalGraph(rows.filter(rows["edge"].is_valid()).sort_by("edge"))
-        self.arcs = Arcs(self.graph)
-        positive = self.arcs.cost[self.arcs.cost > 0]
-        self.band = _BAND_ARCS * np.median(positive) if len(positive) else np.inf
-
-        requests = rows.filter(rows["search"].is_valid())
-        node = self.graph.find(requests["node"].to_numpy())
-        is_seed = requests["start_cost"].is_valid().to_numpy()
-        # A wave is named by its search and the first vertex of its part, and exists only if it has a seed.
-        search = np.unique(requests["search"].to_numpy(), return_inverse=True)[1]
-        key = search * self.graph.size + self.graph.part_start[node]
-        waves = np.unique(key[is_seed & (node >= 0)])
-        usable = np.flatnonzero((node >= 0) & np.isin(key, waves))
-        usable = usable[np.lexsort((node[usable], key[usable]))]
-
-        self.requests, self.node, self.is_seed = requests.take(usable), node[usable], is_seed[usable]
-        self.wave, self.n_waves = np.searchsorted(waves, key[usable]), len(waves)
-        self.first_node = waves % self.graph.size
-        self.start_cost = self.requests["start_cost"].to_numpy()
-        self.bound, self.n_goals = (self._per_wave(name) for name in ("bound", "n_goals"))
-
-    def batches(self, waves: np.ndarray | None = None, exits: np.ndarray | None = None) -> Iterator[_Batch]:
-        """Run some waves or all, as many at a time as the budget of labels allows. They stop at any of ``exits``.
-
-        Batches share their slots and clear only those they used, so a short search is cheap in a large cell.
+    def __init__(
+        self,
+        searches: Searches,
+        cell: Cell,
+        first_arc: np.ndarray,
+        seeds: np.ndarray,
+        goals: np.ndarray,
+        n_nodes: np.ndarray,
+        slots: tuple[np.ndarray, ...],
+    ):
+        self._searches, self._cell, self._first_arc, self._seeds, self._goals = searches, cell, first_arc, seeds, goals
+        self._names, first = np.unique(searches.wave[seeds], return_index=True)
+        self.leaders, self.postponed = seeds[first], np.full(len(first), np.inf)
+        self._shift = np.cumsum(n_nodes) - n_nodes - self._names % len(cell.ids)
+        self._cost, self._via, self._seed = slots
+        self.used = self._used_by = _NO_ROWS
+
+    def run(self, reach: np.ndarray | None) -> None:
+        searches = self._searches
+        search = searches.search[self.leaders]
+        band = self._cell.typical_cost * (_BAND_ARCS if searches.aim is None else _AIMED_BAND_ARCS)
+        (wave, slot), (goal_wave, goal_slot) = self._places(self._seeds), self._places(self._goals)
+        cost, goal_search, goal_cost = searches.cost[self._seeds], search[goal_wave], searches.cost[self._goals]
+        self._cost[slot], self._via[slot], self._seed[slot] = cost, -1, self._seeds
+        used, waiting = [(wave, slot)], (_NO_ROWS,) * 4
+        while len(slot) or len(waiting[0]):
+            key = cost + searches.ahead(search[wave], slot - self._shift[wave])
+            wave, slot, cost, key = queue = [*map(np.concatenate, zip(waiting, (wave, slot, cost, key)))]
+            np.minimum.at(searches.bound, goal_search, self._cost[goal_slot] + goal_cost)
+            is_open = (cost == self._cost[slot]) & (key <= searches.bound[search][wave])
+            if reach is not None:
+                is_beyond = is_open & (key > reach[self.leaders][wave])
+                np.minimum.at(self.postponed, wave[is_beyond], key[is_beyond])
+                is_open &= ~is_beyond
+            lowest = np.full(len(search), np.inf)
+            np.minimum.at(lowest, wave, key)
+            is_due = key <= (lowest + band)[wave]
+            due, later = np.flatnonzero(is_open & is_due), np.flatnonzero(is_open & ~is_due)
+            waiting = [values[later] for values in queue]
+            wave, slot, cost, is_new = self._relax(wave[due], slot[due], cost[due])
+            used.append((wave[is_new], slot[is_new]))
+        self._used_by, self.used = map(np.concatenate, zip(*used))
+
+    @property
+    def n_labels(self) -> np.ndarray:
+        """How many vertices each wave has labelled."""
+        return np.bincount(self._used_by)
+
+    def labels(self) -> Labels:
+        """All labels within the bound of their search, without depths."""
+        slot = self.used
+        node, depth = slot - self._shift[self._used_by], np.zeros(len(slot), dtype=np.int32)
+        found = Labels(self._seed[slot], node, self._cost[slot], self._via[slot], depth)
+        return found.only(found.cost <= self._searches.bound[self._searches.search[found.seed]])
+
+    def trees(self, depth_of_row: np.ndarray) -> Labels:
+        """:meth:`labels`, each hung under the shallowest vertex from which it is reached at its cost.
+
+        That choice is the same in every pass and cell, so free edges cannot close a circle. A seed gets an arc
+        too if the cell leads to it as cheaply, unless it is a root.
         """
-        waves = np.arange(self.n_waves) if waves is None else waves
-        n_nodes = np.bincount(self.graph.part_start)[self.first_node[waves]]
-        n_arcs = np.bincount(self.graph.part_start, self.arcs.degree)[self.first_node[waves]]
-        number = np.cumsum(np.maximum(n_nodes, n_arcs // 4)) // _BATCH_LABELS
-        groups = np.split(np.arange(len(waves)), np.flatnonzero(np.diff(number)) + 1)
-        n_slots = max(n_nodes[members].sum() for members in groups)
-        cost, via = np.full(n_slots, np.inf), np.full(n_slots, -1, dtype=np.int32)
-        for members in filter(len, groups):
-            batch = _Batch(self, waves[members], n_nodes[members], cost, via)
-            batch.spread(self.arcs, self.band, exits)
-            yield batch
-            cost[batch.used], via[batch.used] = np.inf, -1
-
-    def _per_wave(self, name: str) -> np.ndarray:
-        values = np.empty(self.n_waves)
-        values[self.wave[self.is_seed]] = self.requests[name].to_numpy()[self.is_seed]
-        return values
-
-
-class _Batch:
-    """The labels of some waves. Wave ``w`` keeps that of vertex ``v`` in slot ``shift[w] + v``."""
-
-    def __init__(self, lane: _Lane, waves: np.ndarray, n_nodes: np.ndarray, cost: np.ndarray, via: np.ndarray):
-        self.start = np.cumsum(n_nodes) - n_nodes
-        self.shift = self.start - lane.first_node[waves]
-        self.bound = lane.bound[waves]
-        self.cost, self.via = cost, via
-
-        first_row, end_row = (np.searchsorted(lane.wave, waves, side) for side in ("left", "right"))
-        wave, rows = spans(first_row, end_row - first_row)
-        slot, is_seed = self.shift[wave] + lane.node[rows], lane.is_seed[rows]
-        self.seeds, self.seed_slot, self._seed_wave = rows[is_seed], slot[is_seed], wave[is_seed]
-        self.goals, self.goal_slot, self.goal_wave = rows[~is_seed], slot[~is_seed], wave[~is_seed]
-        # Only a wave that holds all goals of its search may stop at the furthest of them.
-        n_goals = np.bincount(self.goal_wave, minlength=len(waves))
-        self._beyond_goals = np.where((n_goals > 0) & (n_goals >= lane.n_goals[waves]), 0.0, np.inf)
-        self.cost[self.seed_slot] = lane.start_cost[self.seeds]
-        self._used = [self.seed_slot]
-
-    @cached_property
-    def used(self) -> np.ndarray:
-        """The slots that hold a label once the waves have spread."""
-        return np.concatenate(self._used)
-
-    def trees(self, arcs: Arcs) -> tuple[np.ndarray, ...]:
-        """The slot, wave and vertex of each label, and the index of the label it came from."""
-        slot = np.sort(self.used)
-        wave = np.searchsorted(self.start, slot, side="right") - 1
-        parent = np.arange(len(slot))
-        moved = np.flatnonzero(self.via[slot] >= 0)
-        parent[moved] = np.searchsorted(slot, self.shift[wave[moved]] + arcs.tail[self.via[slot[moved]]])
-        return slot, wave, slot - self.shift[wave], parent
-
-    def spread(self, arcs: Arcs, band: float, exits: np.ndarray | None) -> None:
-        wave, slot, queued_cost = self._seed_wave, self.seed_slot, self.cost[self.seed_slot]
-        while len(slot):
-            furthest_goal = self._beyond_goals.copy()
-            np.maximum.at(furthest_goal, self.goal_wave, self.cost[self.goal_slot])
-            self.bound = np.minimum(self.bound, furthest_goal)
-            lowest = np.full(len(self.start), np.inf)
-            np.minimum.at(lowest, wave, queued_cost)
-
-            is_current = (queued_cost == self.cost[slot]) & (queued_cost <= self.bound[wave])
-            is_due = queued_cost <= (lowest + band)[wave]
-            due, later = np.flatnonzero(is_current & is_due), np.flatnonzero(is_current & ~is_due)
-            if exits is not None:
-                leaving = due[exits[slot[due] - self.shift[wave[due]]]]
-                np.minimum.at(self.bound, wave[leaving], queued_cost[leaving])
-            improved = self._relax(arcs, wave[due], slot[due], queued_cost[due])
-            wave, slot, queued_cost = (
-                np.concatenate([old[later], new]) for old, new in zip((wave, slot, queued_cost), improved)
-            )
-
-    def _relax(self, arcs: Arcs, wave: np.ndarray, slot: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Follow all arcs out of the given labels; return the wave, slot and cost of those improved."""
-        shift = self.shift[wave]
-        node = slot - shift
-        owner, arc = spans(arcs.first[node], arcs.degree[node])
-        offer, head = cost[owner] + arcs.cost[arc], shift[owner] + arcs.head[arc]
-
-        better = np.flatnonzero(offer < self.cost[head])
+        found, cell = self.labels(), self._cell
+        found = found.only(np.argsort(self._places(found.seed, found.node)[1]))
+        slot = self._places(found.seed, found.node)[1]
+        tail, arc = self._arcs_from(found.node)
+        reached = (slot - found.node)[tail] + cell.head[arc]
+        head = np.minimum(np.searchsorted(slot, reached), len(slot) - 1)
+        is_tight = (slot[head] == reached) & (found.cost[tail] + cell.cost[arc] == found.cost[head])
+        tail, arc, head = tail[is_tight], arc[is_tight], head[is_tight]
+
+        depth = least_reaching(np.where(found.via < 0, depth_of_row[found.seed], np.inf), tail, head, step=1)
+        order = np.lexsort((depth[tail], head))
+        best = order[(np.diff(head[order], prepend=-1) > 0) & (depth[head[order]] > 0)]
+        found.via[head[best]], depth[head[best]] = arc[best], depth[tail[best]] + 1
+        return found._replace(depth=depth.astype(np.int32))
+
+    def best_goals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the total cost of each wave's cheapest goal, if that is within the bound of its search."""
+        wave, slot = self._places(self._goals)
+        total = self._cost[slot] + self._searches.cost[self._goals]
+        order = np.lexsort((total, wave))
+        best = order[np.diff(wave[order], prepend=-1) > 0]
+        best = best[total[best] <= self._searches.bound[self._searches.search[self._goals[best]]]]
+        return self._goals[best], total[best]
+
+    def paths(self, goals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The seed of each reached goal, and all arcs in between in travelling order, with the number of their path."""
+        wave, slot = self._places(goals)
+        path, walked = np.arange(len(goals)), [(_NO_ROWS, _NO_ROWS)]
+        while len(path := path[self._via[slot[path]] >= 0]):
+            walked.append((path, self._via[slot[path]]))
+            slot[path] = self._shift[wave[path]] + self._cell.tail[walked[-1][1]]
+        path, arc = (np.concatenate(parts[::-1]) for parts in zip(*walked))
+        order = np.argsort(path, kind="stable")
+        return self._seed[slot], path[order], arc[order]
+
+    def _places(self, rows: np.ndarray, node: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The wave of each row, and the slot of its own vertex or of another."""
+        wave = np.searchsorted(self._names, self._searches.wave[rows])
+        return wave, self._shift[wave] + (self._searches.node[rows] if node is None else node)
+
+    def _arcs_from(self, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = self._first_arc[node]
+        return spans(first, self._first_arc[node + 1] - first)
+
+    def _relax(self, wave: np.ndarray, slot: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Follow all arcs out of some labels. Return wave, slot and cost of those improved, and which are new."""
+        shift = self._shift[wave]
+        owner, arc = self._arcs_from(slot - shift)
+        offer, head = cost[owner] + self._cell.cost[arc], shift[owner] + self._cell.head[arc]
+
+        better = np.flatnonzero(offer < self._cost[head])
         owner, arc, offer, head = owner[better], arc[better], offer[better], head[better]
-        is_new = self.cost[head] == np.inf
-        np.minimum.at(self.cost, head, offer)
-        cheapest = offer == self.cost[head]
-        self.via[head[cheapest]] = arc[cheapest]
-        won = np.flatnonzero(self.via[head] == arc)
-        self._used.append(head[won[is_new[won]]])
-        return wave[owner[won]], head[won], offer[won]
+        is_new = self._cost[head] == np.inf
+        np.minimum.at(self._cost, head, offer)
+        cheapest = offer == self._cost[head]
+        self._via[head[cheapest]] = arc[cheapest]
+        won = np.flatnonzero(self._via[head] == arc)
+        owner, head = owner[won], head[won]
+        self._seed[head] = self._seed[slot[owner]]
+        return wave[owner], head, offer[won], is_new[won]
+
+
+def matrix_of(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)

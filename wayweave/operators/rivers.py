@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.operators.graph.cells import CellGraph
-from wayweave.operators.graph.search import reachable
+from wayweave.operators.graph.search import driving_distance, reachable
 from wayweave.operators.graph.strong import vertex_zones, with_zones
 from wayweave.operators.graph.sweep import Bags, Flow, sweep
 from wayweave.operators.skew import salted_join
@@ -22,7 +22,8 @@ _SKETCH_SIZE = 4096
 
 def watershed(graph: CellGraph, outlets: DataFrame, max_cost: float = WATERSHED_MAX_COST) -> DataFrame:
     """``root, edge, agg_cost``: for each vertex upstream of an outlet, the first edge of its cheapest way there."""
-    return reachable(graph.backwards(), outlets, max_cost).where("node != root").select("root", "edge", "agg_cost")
+    trees = driving_distance(graph.backwards(), outlets, max_cost)
+    return trees.where("node != root").select("root", "edge", "agg_cost")
 
 
 def catchment(graph: CellGraph, outlets: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from wayweave.functions.geodesy import geodesic_length
 from wayweave.functions.geometry import planar_length
 from wayweave.operators.graph.cells import divide
 from wayweave.operators.graph.estimates import estimate_betweenness, estimate_route_costs
+from wayweave.operators.graph.overlay import ROUTING_CELL_EDGES
 from wayweave.operators.network import build_network
 from wayweave.operators.noding import EDGE_KEY
 from wayweave.operators.profiles import ALL_PROFILES, ROUTING
@@ -61,7 +62,7 @@ def approx_tag_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road distance of each connected request in metres: never too low, and at most a fifth too high."""
     edges = build_network(*read_map(spark, data_dir), [ROUTING]).edges
-    graph = divide(as_graph(edges, geodesic_length(), "cost"))
+    graph = divide(as_graph(edges, geodesic_length(), "cost"), ROUTING_CELL_EDGES)
     estimates = estimate_route_costs(graph, read_requests(spark, data_dir))
     return estimates.selectExpr("trial", "from_node", "to_node", "estimate AS estimate_m")
 
@@ -69,5 +70,5 @@ def approx_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each road edge, about what share of all cheapest routes on its island use it."""
     edges = build_network(*read_map(spark, data_dir), [ROUTING]).edges
-    graph = divide(as_graph(edges, planar_length(), "cost", keep=["osm_id", "piece"]))
+    graph = divide(as_graph(edges, planar_length(), "cost", keep=["osm_id", "piece"]), ROUTING_CELL_EDGES)
     return estimate_betweenness(graph).select(*EDGE_KEY, "share")

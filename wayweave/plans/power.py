@@ -19,7 +19,7 @@ from wayweave.sources.tables import read_map, read_roots
 def power_supply_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vertex of the grid: how many plants it is connected to, and the closest of them."""
     edges = build_network(*read_map(spark, data_dir), [POWER]).edges
-    graph = divide(as_graph(edges, geodesic_length(), "cost"))
+    graph = divide(as_graph(edges, geodesic_length(), "cost")).with_islands()
     plants = read_roots(spark, data_dir, "plant")
     plants_per_island = graph.islands.join(plants.toDF("node"), "node").groupBy("island").count()
     return (

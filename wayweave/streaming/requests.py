@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayweave.operators.graph.cells import CellGraph, divide
+from wayweave.operators.graph.index import FOR_ONE_BATCH, route_index
+from wayweave.operators.graph.overlay import Overlay
 from wayweave.operators.graph.routes import shortest_paths
 from wayweave.operators.legacy import LegacyNetwork
 from wayweave.operators.trials import ROUTE_TABLE, edges_on_paths
@@ -19,22 +20,22 @@ from wayweave.streaming.sink import replay_feed
 def stream_route_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, n_deliveries: int = 3
 ) -> DataFrame:
-    """Stream the requests and store, once per trial, its status, its quickest time and its route."""
+    """Stream the requests and store, once per trial, its status, its quickest time and its route.
+
+    All batches route on one stored overlay. The trials already seen are in Spark's state store, so no batch reads
+    the earlier answers.
+    """
     legacy = LegacyNetwork.read(spark, data_dir)
     store = Store(spark, output)
-    handle = partial(answer_requests, legacy, divide(legacy.graph("time")))
-    replay_feed(store, data_dir, "route_requests", handle, n_deliveries)
+    handle = partial(answer_requests, legacy, route_index(store, "time", legacy.graph("time"), FOR_ONE_BATCH))
+    replay_feed(store, data_dir, "route_requests", handle, n_deliveries, once_per="trial")
     return store.read("answers")
 
 
-def answer_requests(legacy: LegacyNetwork, graph: CellGraph, transaction: Transaction, batch: DataFrame) -> None:
-    """Append answers and route edges for the trials of a batch that have no answer yet."""
-    requests = batch.select("trial", "from_node", "to_node").distinct()
-    if "answers" in transaction.tables:
-        answered = transaction.read("answers").join(batch, "trial", "left_semi")
-        requests = requests.join(answered, "trial", "left_anti")
-    requests = materialize(legacy.translate_requests(requests))
-    paths = materialize(shortest_paths(graph, requests).selectExpr("trial", "total_cost AS seconds", "steps"))
+def answer_requests(legacy: LegacyNetwork, overlay: Overlay, transaction: Transaction, batch: DataFrame) -> None:
+    """Append answers and route edges for a batch of trials that are all new."""
+    requests = materialize(legacy.translate_requests(materialize(batch.select("trial", "from_node", "to_node"))))
+    paths = materialize(shortest_paths(overlay, requests).selectExpr("trial", "total_cost AS seconds", "steps"))
     status = "CASE WHEN status != 'ready' THEN status WHEN seconds IS NULL THEN 'unreachable' ELSE 'routed' END"
     answers = requests.join(paths, "trial", "left").selectExpr("trial", f"{status} AS status", "seconds")
     side_by_side(
