@@ -1,10 +1,11 @@
 import math
 from collections import Counter, defaultdict
 from graphlib import TopologicalSorter
+from itertools import pairwise
 
 import pytest
 
-from tests.helpers import assert_depth_first, assert_rows, close, job, rows_of
+from tests.helpers import assert_depth_first, assert_numbered, assert_rows, close, job, rows_of
 from tests.model import graphs
 from tests.model.networks import Edge
 from tests.model.world import both_ways, downstream, upstream
@@ -41,8 +42,30 @@ def test_watersheds_are_trees_of_cheapest_paths(report, world, rivers, stored):
         assert [tuple(point.values()) for point in row.geom] == line and dict(row.tags) == rivers.ways[row.osm_id].tags
 
 
-@job(waterways.full_catchments, cut="waterway")
-def test_full_catchments(report, world, rivers):
+@job(waterways.build_catchment_index, cut="waterway")
+def test_ranges_cover_exactly_the_labels_upstream(report, rivers):
+    graph, label = upstream(rivers.length), {row.id: row.label for row in report}
+    forks = {tail for tail, arcs in downstream(rivers.length).items() if len({arc[0] for arc in arcs} - {tail}) > 1}
+    assert label.keys() == graph.keys()
+    assert_numbered(row.label for row in report)
+    for row in report:
+        above = graphs.distances(graph, row.id).keys()
+        ranges = [tuple(map(int, pair.split("-"))) for pair in row.ranges.split(",")]
+        assert [at for low, high in ranges for at in range(low, high + 1)] == sorted(map(label.get, above))
+        assert all(before[1] + 1 < after[0] for before, after in pairwise(ranges))
+        assert above & forks or len(ranges) == 1
+        lengths = [length for vertex in above for _, length, _ in graph[vertex]]
+        assert_rows([row[3:]], [(len(above), len(lengths), math.fsum(lengths))])
+
+
+@pytest.mark.parametrize(
+    "method",
+    [
+        pytest.param("search", marks=job(waterways.full_catchments, cut="waterway")),
+        pytest.param("index", marks=job(waterways.indexed_catchments)),
+    ],
+)
+def test_full_catchments(method, report, world, rivers):
     graph = upstream(rivers.length)
     expected = [
         (root, *edge, length)

@@ -7,6 +7,7 @@ from tests.model import files
 from tests.model.odd_tables import write_tables
 from wayweave.catalog import JOBS
 from wayweave.cli import main
+from wayweave.operators.network import read_network
 from wayweave.sources.store import Store
 
 
@@ -44,7 +45,7 @@ def test_a_folder_of_files_becomes_a_stored_network(spark, tmp_path, capsys):
     (tmp_path / "town.osm").write_text(files.write_xml(elements))
     main(["import", "corrected_routing", str(tmp_path), str(tmp_path / "roads"), "--format", "xml"])
     assert "edges: 1 rows" in capsys.readouterr().out
-    (edge,) = Store(spark, str(tmp_path / "roads")).read("edges").collect()
+    (edge,) = read_network(Store(spark, str(tmp_path / "roads"))).edges.collect()
     assert (edge.tag_id, edge.cost, edge.reverse_cost) == (106, 0.0009, -0.0009)
 
 

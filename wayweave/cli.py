@@ -9,12 +9,14 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from wayweave.catalog import JOBS
+from wayweave.operators.catchments import has_catchment_index, index_catchments, look_up_catchments
 from wayweave.operators.legacy import LegacyNetwork
-from wayweave.operators.network import ROAD_NETWORKS
+from wayweave.operators.network import ROAD_NETWORKS, read_network
 from wayweave.operators.profiles import CORRECTED_ROUTING, GENERAL_PROFILES
 from wayweave.plans.imports import import_networks, import_road_network, import_rule_networks
 from wayweave.plans.publishing import export_routes, export_watersheds, publish_drop_in
 from wayweave.session import build_session
+from wayweave.sources.geoparquet import export_georeferenced
 from wayweave.sources.store import Store
 
 _GENERAL = {profile.name: profile for profile in GENERAL_PROFILES}
@@ -50,6 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     rivers = on_stored_network("watersheds", _watersheds, "export the watersheds of outlets as map layers")
     rivers.add_argument("outlets", nargs="+", type=int, metavar="node_id")
+    basins = on_stored_network("catchments", _catchments, "export whole catchments from an index, as GeoParquet")
+    basins.add_argument("outlets", nargs="+", type=int, metavar="node_id")
+    on_stored_network("layers", _layers, "export vertices and edges as GeoParquet")
     routes = on_stored_network("routes", _routes, "export the routes of requests as map layers")
     routes.add_argument("requests", help="a Parquet table of trial, from_node, to_node")
     routes.add_argument("--legacy", help="a folder with a legacy network to route on as well")
@@ -94,6 +99,17 @@ def _watersheds(options: argparse.Namespace, stored: Store, export: Store) -> st
     return export_watersheds(stored, options.outlets, export)
 
 
+def _catchments(options: argparse.Namespace, stored: Store, export: Store) -> str:
+    if not has_catchment_index(stored):
+        index_catchments(stored)
+    return export_georeferenced(export, {"catchments": look_up_catchments(stored, options.outlets)})
+
+
+def _layers(_: argparse.Namespace, stored: Store, export: Store) -> str:
+    network = read_network(stored)
+    return export_georeferenced(export, {"vertices": network.vertices, "edges": network.edges})
+
+
 def _routes(options: argparse.Namespace, stored: Store, export: Store) -> str:
     legacy = LegacyNetwork.read(stored.spark, options.legacy) if options.legacy else None
     return export_routes(stored, stored.spark.read.parquet(options.requests), export, legacy)
@@ -109,5 +125,7 @@ def _import_files(options: argparse.Namespace) -> None:
         import_networks(store, options.folder, options.format, [_GENERAL[options.profile]])
     else:
         import_road_network(store, options.folder, options.format, options.profile == CORRECTED_ROUTING.name)
-    for table in ("vertices", "edges", "damaged_files"):
-        print(f"{table}: {store.read(table).count()} rows")
+    network = read_network(store)
+    tables = {"vertices": network.vertices, "edges": network.edges, "damaged_files": store.read("damaged_files")}
+    for name, table in tables.items():
+        print(f"{name}: {table.count()} rows")

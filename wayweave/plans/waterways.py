@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayweave.functions.geodesy import geodesic_length
 from wayweave.functions.geometry import planar_length
 from wayweave.operators import rivers
+from wayweave.operators.catchments import index_catchments, look_up_catchments
 from wayweave.operators.graph.cells import divide
 from wayweave.operators.graph.components import with_islands
 from wayweave.operators.graph.search import reachable
@@ -41,6 +42,25 @@ def full_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.selectExpr("root", *EDGE_KEY, "cost AS length").withColumnsRenamed(NODE_ID_NAMES)
 
 
+def build_catchment_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the waterway network with an index of what lies upstream of each vertex, and list that.
+
+    ``ranges`` joins the ``low-high`` of the labels of a vertex and of all that drain to it.
+    """
+    store = Store(spark, output)
+    write_profile_networks(store, *read_map(spark, data_dir), [WATERWAY])
+    as_text = F.expr("array_join(transform(ranges, range -> concat(range.low, '-', range.high)), ',')")
+    return index_catchments(store).withColumn("ranges", as_text)
+
+
+def indexed_catchments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The rows of :func:`full_catchments`, looked up in the index of :func:`build_catchment_index`."""
+    store = Store(spark, output)
+    build_catchment_index(spark, data_dir, store.location)
+    edges = look_up_catchments(store, read_roots(spark, data_dir, "outlet"))
+    return edges.select("root", "osm_id", "piece", *NODE_ID_NAMES.values(), planar_length().alias("length"))
+
+
 def waterway_spanning_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum spanning tree of each river system with an outlet, listed depth first."""
     graph = divide(_waterway_graph(spark, data_dir, planar_length()))
