@@ -1,6 +1,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.model import files
@@ -70,3 +71,9 @@ def test_files_are_imported_once_and_watersheds_exported_from_the_store(spark, t
     assert [(row["root"], row["wkt"], row["tags_json"]) for row in edges] == [("2", line, '{"waterway":"river"}')]
     assert sorted(row["tags_json"] for row in vertices) == ['{"ref":"1"}', '{"ref":"2"}']
     assert Store(spark, network).snapshot().tables == imported
+
+    main(["catchments", network, export, "3"])
+    catchments = pq.read_table(Path(capsys.readouterr().out.strip(), "catchments"))
+    assert sorted(catchments["osm_id"].to_pylist()) == [1, 2] and b"geo" in catchments.schema.metadata
+    main(["layers", network, export])
+    assert len(pq.read_table(Path(capsys.readouterr().out.strip(), "vertices"))) == 3

@@ -42,10 +42,10 @@ def fetch(table: DataFrame, key: str, ids: Ids) -> DataFrame:
 
 
 def id_table(spark: SparkSession, ids: Ids, name: str) -> DataFrame:
-    """The ids, but for nulls, as a table with the one column ``name``."""
+    """The distinct ids, but for null, as a table with the one column ``name``."""
     if not isinstance(ids, DataFrame):
         ids = spark.createDataFrame(pa.table({name: pa.array(ids, pa.int64())}))
-    return ids.toDF(name).selectExpr(f"bigint({name}) AS {name}").dropna()
+    return ids.toDF(name).selectExpr(f"bigint({name}) AS {name}").dropna().distinct()
 
 
 def _shard_of(key: str, column: str) -> Column:

@@ -33,8 +33,8 @@ def stream_route_requests(
 
 
 def answer_requests(legacy: LegacyNetwork, overlay: Overlay, transaction: Transaction, batch: DataFrame) -> None:
-    """Append answers and route edges for a batch of trials that are all new."""
-    requests = materialize(legacy.translate_requests(materialize(batch.select("trial", "from_node", "to_node"))))
+    """Append a batch of trials that are all new, with their answers and route edges."""
+    requests = materialize(legacy.translate_requests(transaction.append("requests", batch)))
     paths = materialize(shortest_paths(overlay, requests).selectExpr("trial", "total_cost AS seconds", "steps"))
     status = "CASE WHEN status != 'ready' THEN status WHEN seconds IS NULL THEN 'unreachable' ELSE 'routed' END"
     answers = requests.join(paths, "trial", "left").selectExpr("trial", f"{status} AS status", "seconds")
