@@ -1,7 +1,10 @@
 """The ready-made jobs and the pipeline, on whole tables."""
 
+import hashlib
 import os
 import zlib
+from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -12,7 +15,7 @@ import pytest
 
 import corpus_pipeline
 from tests.helpers import assert_rows, rows_of
-from tests.llm.corpus import CLASHING, edited, odd_documents, prose
+from tests.llm.corpus import CLASHING, edited, findings, odd_documents, prose, table
 from tests.llm.test_personal_data import by_definition
 from tests.llm.test_toxicity import INSULTS, comments
 from wayweave.llm import jobs, statements
@@ -98,7 +101,9 @@ def test_personal_data_is_listed_with_the_seed_entities_first(reports, texts):
     assert len(reports[jobs.personal_data_spans]) == len(texts)
     for row in reports[jobs.personal_data_spans]:
         seeds = by_definition(texts[row.doc_id])
-        assert sum(row[1:5]) == len(seeds) and row.spans.startswith(",".join(":".join(map(str, s)) for s in seeds))
+        listed = ",".join(":".join(map(str, seed)) for seed in seeds)
+        assert list(row[1:5]) == [sum(seed[0] == kind for seed in seeds) for kind in ("email", "ip", "card", "phone")]
+        assert row.spans.startswith(listed) and row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
 
 
 def test_toxicity_is_found_in_held_out_documents(reports):
@@ -123,3 +128,22 @@ def test_the_pipeline_packs_just_the_clean_and_distinct_documents(reports):
     packed = [(piece.doc_id,) for piece in reports["planted"] if piece.start == 0]
     assert_rows(packed, [(key,) for key in (*clean, 1001, *odd)])
     assert reports["empty"] == []
+
+
+def test_each_stage_alone_keeps_odd_rows_and_extra_columns_as_they_are(cluster, tmp_path):
+    spark, labels = cluster(), [(key, int(key % 4 == 0)) for key in range(200)]
+    folder = write_corpus(tmp_path, comments(range(200), INSULTS), labels, [(1, QUESTION)])
+    rows = [*comments([400, 401], INSULTS), *PLANTED, *odd_documents()]
+    stages = (partial(stage, spark, table(spark, rows), folder) for _, stage in corpus_pipeline.STAGES)
+    *filtered, packed = side_by_side(spark, *stages)
+
+    rejected = [[400], [1000, 9000, 9001, 9020, None, None], [1001, 1002, 9005, 9020, None], [1003]]
+    for kept, keys in zip(filtered, rejected):
+        kept = Counter(findings(kept))
+        assert kept <= Counter(rows) and Counter(key for key, _ in (Counter(rows) - kept).elements()) == Counter(keys)
+
+    tokenizer, expected = Vocabulary.named("byte_bpe_50k.json").tokenizer, []
+    for key, text in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        expected += [(key, start, ids[start : start + 1024].tobytes()) for start in range(0, len(ids), 1024)]
+    assert_rows(rows_of(packed.select("doc_id", "start", "ids")), expected)

@@ -2,11 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_rows
 from tests.llm.corpus import findings, odd_documents, prose, table
 from wayweave.llm import toxicity
+from wayweave.llm.arrays import SpanHashes
+from wayweave.llm.texts import Texts
 from wayweave.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 
 INSULTS = ["zorblaxian", "quibbertwit", "snarflewump"]
@@ -75,3 +79,34 @@ def test_labelled_texts_without_words_teach_only_the_bias(spark):
     docs = table(spark, [(1, None), (2, " ")])
     bare = fit_toxicity(docs, spark.createDataFrame([(1, 0), (2, 1)], LABELS))
     assert [row[2] for row in findings(score_toxicity(docs, bare), "score")] == pytest.approx([0.3] * 2, abs=0.02)
+
+
+def test_a_score_is_the_softmax_of_the_average_of_all_subword_vectors(model):
+    vector_of = dict(zip(model.slots.tolist(), model.embeddings))
+
+    def slot(gram):
+        key = SpanHashes(np.array([*map(ord, gram)])).of(np.array([0]), len(gram))
+        return int(key[0]) % toxicity._N_SLOTS
+
+    def by_definition(text):
+        words = [f"<{word.lower().rstrip('!')}>" for word in text.split()]
+        grams = [word[at : at + n] for word in words for n in (3, 4, 5, 6) for at in range(len(word) - n + 1)]
+        total = sum((vector_of.get(slot(gram), 0) for gram in words + grams), np.zeros(len(model.weights)))
+        clean, toxic = total / (len(words) + 20) @ model.weights + model.bias
+        return np.exp(toxic - np.logaddexp(clean, toxic))
+
+    texts = ["", *(text for _, text in comments(range(2000, 2012), MISSPELLED))]
+    assert np.allclose(model.probabilities(Texts(pa.array(texts))), [*map(by_definition, texts)], rtol=1e-3)
+
+
+def test_gradients_are_carried_back_as_finite_differences_say():
+    bags = toxicity._Bags(Texts(pa.array([text for _, text in comments(range(8), INSULTS)])))
+    draw, is_toxic = np.random.default_rng(0), np.arange(8) % 4 == 0
+    log_odds, direction = draw.normal(size=(2, toxicity._N_SLOTS))
+
+    def loss(by_slot):
+        return np.logaddexp(0, np.where(is_toxic, -1, 1) * bags.average(by_slot)).sum()
+
+    gradient = bags.spread(toxicity._softmax(bags.average(log_odds)) - is_toxic, toxicity._N_SLOTS)
+    slope = (loss(log_odds + 1e-5 * direction) - loss(log_odds - 1e-5 * direction)) / 2e-5
+    assert gradient @ direction == pytest.approx(slope, rel=1e-6)
