@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -101,16 +102,17 @@ def test_nearest_root(streets):
     assert all(close(row.agg_cost, graphs.distances(streets.model, row.root)[row.node]) for row in found)
 
 
-@pytest.mark.parametrize("kind", ["bare", "landmarks", "shortcuts", "nested"])
-def test_paths_between_all_pairs(spark, streets, kind):
-    prepare = {
-        "bare": lambda: Overlay([streets.graph]),
-        "landmarks": lambda: Overlay([streets.graph]).with_landmarks(2),
-        "shortcuts": lambda: customize(streets.graph),
-        "nested": lambda: customize(divide(spark.createDataFrame(streets.edges, SCHEMA), 6)).with_landmarks(2),
-    }
+def test_paths_between_all_pairs(spark, streets):
     pairs = [(a, b) for a in [*streets.model, None, 9999] for b in streets.model]
-    assert_routed(prepare[kind](), streets.edges, pairs)
+    check = partial(assert_routed, edges=streets.edges, pairs=pairs)
+    side_by_side(
+        spark,
+        lambda: check(Overlay([streets.graph])),
+        lambda: check(Overlay([streets.graph]).with_landmarks(2)),
+        # These cells are full, so their shortcuts are not merged into regions. The next are, on two levels.
+        lambda: check(customize(streets.graph)),
+        lambda: check(customize(divide(spark.createDataFrame(streets.edges, SCHEMA), 6)).with_landmarks(2)),
+    )
 
 
 def test_zones_of_mostly_two_way_streets(streets):

@@ -170,25 +170,28 @@ def climb_out(cell: Cell, rows: pa.Table, level: int) -> Iterator[dict]:
     def at_portals(found: Labels) -> Labels:
         return found.only(cell.is_portal(found.node) & (found.cost < lane.bound[lane.search[found.seed]]))
 
-    def stuck(ends: np.ndarray, leaving: list[Labels]) -> np.ndarray:
-        """Whether each search has these ends in the cell, but no way out for them."""
-        flags = np.bincount(lane.search[ends], minlength=len(lane.bound)) > 0
+    def way_out(ends: np.ndarray, leaving: list[Labels]) -> np.ndarray:
+        """The least that it costs each search to leave the cell from these ends; 0 if they are in another."""
+        least = np.zeros(len(lane.bound))
+        least[lane.search[ends]] = np.inf
         for found in leaving:
-            flags[lane.search[found.seed]] = False
-        return flags
+            np.minimum.at(least, lane.search[found.seed], found.cost)
+        return least
 
     exits = []
     for waves in lane.spread(cell, seeds, goals):
         yield from trails.answers(lane, cell, waves, level)
         exits.append(at_portals(waves.labels()))
-    open_goals = goals[~stuck(seeds, exits)[lane.search[goals]]]
+    # A route that leaves the cell has to pay for the way out and for the way back in.
+    best, lane.bound = lane.bound, lane.bound - way_out(seeds, exits)
+    open_goals = goals[lane.cost[goals] < lane.bound[lane.search[goals]]]
     entries = [at_portals(waves.labels()) for waves in lane.spread(cell.backwards(), open_goals)]
-    is_over = stuck(goals, entries)
-    for backwards, side in enumerate((exits, entries)):
+    affordable = best - way_out(goals, entries)
+    exits = [found.only(found.cost < affordable[lane.search[found.seed]]) for found in exits]
+    for backwards, side in ((False, exits), (True, entries)):
         for found in side:
-            found = found.only(~is_over[lane.search[found.seed]])
-            moved = {"node": cell.ids[found.node], "cost": found.cost, "bound": lane.bound[lane.search[found.seed]]}
-            yield lane.copies(found.seed, **moved, trail=trails.extended(lane, cell, found, level, bool(backwards)))
+            moved = {"node": cell.ids[found.node], "cost": found.cost, "bound": best[lane.search[found.seed]]}
+            yield lane.copies(found.seed, **moved, trail=trails.extended(lane, cell, found, level, backwards))
 
 
 def follow_legs(cell: Cell, rows: pa.Table, level: int) -> Iterator[dict]:

@@ -35,8 +35,11 @@ class LegacyNetwork:
 
     def graph(self, metric: str) -> DataFrame:
         """The edges that have both ends, as a graph weighted by ``distance`` or ``time``."""
-        starts = self.vertices.selectExpr("id AS source", "struct(lon, lat) AS start")
-        return _as_graph(_with_both_ends(self.edges).join(starts, "source", "left"), metric)
+        edges, placed = _with_both_ends(self.edges), self.vertices.dropna(subset=["lon", "lat"])
+        for end in ("source", "target"):
+            edges = edges.join(placed.selectExpr(f"id AS {end}", f"struct(lon, lat) AS at_{end}"), end, "left")
+        # An edge without a place would lie far from its neighbours, and every search over it would take a detour.
+        return _as_graph(edges.selectExpr("*", "coalesce(at_source, at_target) AS start"), metric)
 
     def with_map_nodes(self, rows: DataFrame, **vertex_ids: str) -> DataFrame:
         """Add, per keyword, the map node for a column of vertex ids; null where there is none."""
