@@ -2,8 +2,8 @@
 
 Each task builds an FM-index over the words of one *shard* of documents at a time, searches it for all
 windows of the benchmark, locates the occurrences and merges them into spans. Words are compared by
-spelling, not by hash. Documents are never shuffled, and the benchmark is read from the shared folder
-a block at a time, so neither side has to fit any memory.
+spelling, not by hash. Documents are never shuffled. The benchmark is split into numbered words once, and read
+from the shared folder a block at a time, so neither side has to fit any memory.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayweave.llm.arrays import distinct, group_sums, offsets_of, owners, ranges, run_starts
-from wayweave.llm.batches import Columns, lists, with_text_columns
+from wayweave.llm.batches import Columns, lists, map_batches, with_text_columns
 from wayweave.llm.fm_index import FmIndex
 from wayweave.llm.spans import merge_ranges, replace_spans
 from wayweave.llm.texts import Texts, Words, in_batches
@@ -29,6 +29,9 @@ from wayweave.sources.files import open_file, stored_files
 _SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _END, _BORDER, _FIRST_WORD = 0, 1, 2
 _BLOCK_ITEMS = 8192
+# Items whose words are ``codes``: their places in the block's own ``vocabulary``.
+_BLOCKS = "item_ids array<string>, n_words array<bigint>, vocabulary array<string>, codes binary"
+_PAIR_BITS = 23
 
 _FINDINGS = "n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<start: bigint, end: bigint>>"
 
@@ -47,13 +50,13 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
     benchmark = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
-    files = stored_files(materialize(benchmark.distinct()))
+    files = stored_files(materialize(map_batches(benchmark.distinct(), _encode_items, _BLOCKS)))
 
-    def blocks() -> Iterator[tuple[pa.Array, Texts]]:
+    def blocks() -> Iterator[pa.StructScalar]:
         for uri in files:
             with open_file(uri) as file:
-                for items in pq.ParquetFile(file).iter_batches(_BLOCK_ITEMS, use_threads=False):
-                    yield from ((items["item_id"][rows], texts) for rows, texts in in_batches(items["text"]))
+                for rows in pq.ParquetFile(file).iter_batches(1, use_threads=False):
+                    yield from rows.to_struct_array()
 
     return with_text_columns(docs, lambda texts: [_Shard(texts).findings(blocks(), window)], _FINDINGS)
 
@@ -71,6 +74,22 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return marked.select(cleaned.alias("row")).select("row.*")
 
 
+def _encode_items(batch: pa.RecordBatch) -> Iterator[Columns]:
+    for items in (batch[start : start + _BLOCK_ITEMS] for start in range(0, len(batch), _BLOCK_ITEMS)):
+        for rows, texts in in_batches(items["text"]):
+            words = Words(texts, _SEPARATORS)
+            encoded = words.spellings().dictionary_encode()
+            listed = {"item_ids": items["item_id"][rows], "n_words": words.counts, "vocabulary": encoded.dictionary}
+            block = {name: lists(np.array([0, len(values)]), values) for name, values in listed.items()}
+            yield block | {"codes": [encoded.indices.to_numpy().astype("<i4").tobytes()]}
+
+
+def _pair_slots(symbols: np.ndarray) -> np.ndarray:
+    """A hash of each two neighbouring symbols."""
+    symbols = symbols.astype(np.uint32)
+    return (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA6B)) >> (32 - _PAIR_BITS)
+
+
 class _Shard:
     """The index of some texts. A border symbol follows each text, so that no match runs into the next."""
 
@@ -80,15 +99,17 @@ class _Shard:
         self._vocabulary = encoded.dictionary
         bordered = np.insert(encoded.indices.to_numpy() + _FIRST_WORD, self._words.offsets[1:], _BORDER)
         self._index = FmIndex(np.append(bordered, _END))
+        self._has_pair = np.zeros(1 << _PAIR_BITS, dtype=bool)
+        self._has_pair[_pair_slots(bordered)] = True
         self._text_starts = self._words.offsets + np.arange(len(texts) + 1)
 
-    def findings(self, benchmark: Iterable[tuple[pa.Array, Texts]], window: int) -> Columns:
+    def findings(self, benchmark: Iterable[pa.StructScalar], window: int) -> Columns:
         starts = ends = np.zeros(0, dtype=np.int64)
         hits = [pa.table({"row": starts, "item_id": pa.array([], pa.string())})]
-        for item_ids, items in benchmark:
-            found_starts, found_ends, row, item = self._search(Words(items, _SEPARATORS), window)
+        for block in benchmark:
+            found_starts, found_ends, row, item = self._search(block, window)
             starts, ends = merge_ranges(np.append(starts, found_starts), np.append(ends, found_ends))
-            hits.append(pa.table({"row": row, "item_id": item_ids.take(item)}).drop_null())
+            hits.append(pa.table({"row": row, "item_id": block["item_ids"].values.take(item)}).drop_null())
 
         hits = pa.concat_tables(hits).sort_by([("row", "ascending"), ("item_id", "ascending")])
         row, item_ids = hits["row"].to_numpy(), hits["item_id"].combine_chunks()
@@ -102,14 +123,29 @@ class _Shard:
             "spans": lists(span_offsets, self._in_code_points(starts, ends, owners(np.diff(span_offsets)))),
         }
 
-    def _search(self, items: Words, window: int) -> tuple[np.ndarray, ...]:
+    def _windows(self, block: pa.StructScalar, window: int) -> tuple[np.ndarray, ...]:
+        """The block in this shard's symbols, and the item, end and length of each window that is worth a search.
+
+        Nearly every window of a large benchmark has two neighbouring words that are nowhere neighbours here.
+        """
+        known = pc.index_in(block["vocabulary"].values, self._vocabulary).fill_null(-1).to_numpy()
+        symbols = np.where(known < 0, -1, known + _FIRST_WORD).take(np.frombuffer(block["codes"].as_buffer(), "<i4"))
+        n_words, is_present = block["n_words"].values.to_numpy(), self._has_pair.take(_pair_slots(symbols))
+        offsets, goes_on = offsets_of(n_words), np.pad(is_present, (0, window + 1))
+        goes_on[offsets[1:] - 1] = False
+        may_start = np.ones(len(symbols), dtype=bool)
+        for skipped in range(window - 1):
+            may_start &= goes_on[skipped : skipped + len(symbols)]
+        may_start[offsets[:-1][(n_words > 0) & (n_words < window)]] = True
+        starts = np.flatnonzero(may_start)
+        item = np.searchsorted(offsets, starts, side="right") - 1
+        length = np.minimum(n_words, window)[item]
+        return symbols, item, starts + length, length
+
+    def _search(self, block: pa.StructScalar, window: int) -> tuple[np.ndarray, ...]:
         """The starts and ends of all occurrences of the items' windows, and the pairs of text and item that meet."""
-        known = pc.index_in(items.spellings(), self._vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-        n_windows = np.maximum(items.counts - window + 1, items.counts > 0)
-        item = owners(n_windows)
-        length = np.minimum(items.counts, window)[item]
-        symbols = np.where(known < 0, -1, known + _FIRST_WORD)
-        low, high = self._index.search(symbols, ranges(items.offsets[:-1], n_windows) + length, length)
+        symbols, item, ends, length = self._windows(block, window)
+        low, high = self._index.search(symbols, ends, length)
 
         # Equal windows have equal rows, and are located once however many items hold them.
         found = np.flatnonzero(low < high)
