@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
 from functools import partial
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,9 @@ from hypothesis import strategies as st
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import edited, findings, odd_documents, prose, table, words_of
 from tests.model import graphs
-from wayweave.llm import set_index
+from wayweave.llm import jaccard, set_index
+from wayweave.llm.batches import map_partitions
+from wayweave.llm.documents import keyed_texts
 from wayweave.llm.jaccard import drop_near_duplicates, mark_near_duplicates, similar_pairs
 from wayweave.llm.set_answers import TILE_SETS, overlaps
 from wayweave.session import HOT_KEY_ROWS, side_by_side
@@ -117,3 +120,18 @@ def test_skipping_blocks_passes_exactly_the_entries_with_room_for_the_overlap(th
     share = threshold / (1 + threshold)
     with_room = ((a, b) for a, b in combinations(entries, 2) if min(a[3], b[3]) >= share * (a[2] + b[2]))
     assert found == {(a[1], b[1]) for a, b in with_room if a[0] == b[0]}
+
+
+def test_a_shingle_that_is_rare_everywhere_but_frequent_overall_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TALLIED_TOKENS", 200)
+    monkeypatch.setattr(jaccard, "_SAMPLE_EVERY", 13)
+    texts = [prose(key, 20) + " all rights reserved" * (key % 5 == 0) for key in range(2000)]
+    docs = keyed_texts(table(spark, [*enumerate(texts)]))
+    scan = map_partitions(docs, partial(jaccard._scan, width=3), jaccard._SCAN)
+    assert scan.where("n_rows IS NOT NULL").count() == 0
+    hot = jaccard._hottest(scan)
+    assert len(hot) == 1 and 200 < hot.iloc[0] < 600
+
+    order, batch = set_index.TokenOrder(Fraction(1, 100), hot), pa.record_batch({"text": texts})
+    (packed,) = set_index._leading_levels(batch, 3, order, n_buckets=4000)
+    assert max(map(len, packed["records"].to_pylist())) < 50 * set_index._HOLDING.itemsize

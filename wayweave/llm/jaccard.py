@@ -14,6 +14,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ from wayweave.scratch import materialize, materialize_and_count, materialize_and
 
 # A token is hot if so many rows hold it among ``_TALLIED_TOKENS`` in a row. At most ``_HOT_TOKENS`` are set apart.
 _HOT_ROWS, _TALLIED_TOKENS, _HOT_TOKENS = 16, 4 << 20, 200_000
+# In a large corpus a token can be rare everywhere and still fill a task. So it is hot too if a sample of one in
+# ``_SAMPLE_EVERY`` tokens holds it ``_HOT_SAMPLES`` times. Which tokens are hot affects no link.
+_SAMPLE_EVERY, _HOT_SAMPLES = 1021, 8
+_SCAN = f"doc {KEY_TYPE}, set bigint, size bigint, token bigint, n_rows bigint"
 
 
 def mark_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -69,13 +74,10 @@ class _Join:
         if width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         texts = keyed_texts(docs)
-        schema = f"doc {KEY_TYPE}, set bigint, size bigint, token bigint, n_rows bigint"
-        scan = map_partitions(texts, partial(_scan, width=width), schema)
+        scan = map_partitions(texts, partial(_scan, width=width), _SCAN)
         scan, n_tokens = materialize_and_measure(scan, "sum(size)")
         self.sets = scan.where("set IS NOT NULL").select("doc", "set", "size")
-        hot = scan.where("token IS NOT NULL").groupBy("token").agg(F.sum("n_rows").alias("n_rows"))
-        hot = hot.orderBy(F.desc("n_rows"), "token").limit(_HOT_TOKENS).toArrow().to_pandas()
-        order = TokenOrder(self.threshold, hot.set_index("token")["n_rows"])
+        order = TokenOrder(self.threshold, _hottest(scan))
 
         entries, n_entries = materialize_and_count(index_entries(texts.select("text"), width, order, n_tokens or 0))
         families = materialize(entries.selectExpr("family AS group", "set", "size").distinct())
@@ -96,12 +98,13 @@ class _Join:
 
 
 def _scan(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
-    """A row for each document's set, and one for each token that is hot in a stretch of the partition."""
+    """A row for each document's set, each sampled token, and each token that is hot in a stretch of the partition."""
     seen, n_seen = np.empty(_TALLIED_TOKENS, dtype=np.int64), 0
     for batch in batches:
         for rows, texts in in_batches(batch["text"]):
             sets = ShingleSets(texts, width)
             yield {"doc": batch["doc"][rows], "set": sets.ids, "size": sets.sizes}
+            yield {"token": sets.tokens[sets.ids.sum() % _SAMPLE_EVERY :: _SAMPLE_EVERY].astype(np.int64)}
             for start in range(0, len(sets.tokens), len(seen)):
                 tokens = sets.tokens[start : start + len(seen)].view(np.int64)
                 if n_seen + len(tokens) > len(seen):
@@ -120,6 +123,19 @@ def _hot_tokens(tokens: np.ndarray) -> Columns:
     return {"token": surplus[first], "n_rows": lengths + _HOT_ROWS - 1}
 
 
+def _hottest(scan: DataFrame) -> pd.Series:
+    """About how many rows hold each of the hot tokens."""
+    hot = (
+        scan.where("token IS NOT NULL")
+        .groupBy("token")
+        .agg(F.expr("sum(n_rows) AS n_tallied"), F.expr("count_if(n_rows IS NULL) AS n_sampled"))
+        .selectExpr("*", f"IF(n_sampled >= {_HOT_SAMPLES}, n_sampled * {_SAMPLE_EVERY}, NULL) AS n_estimated")
+        .selectExpr("token", "greatest(n_tallied, n_estimated) AS n_rows")
+        .where("n_rows IS NOT NULL")
+    )
+    return hot.orderBy(F.desc("n_rows"), "token").limit(_HOT_TOKENS).toArrow().to_pandas().set_index("token")["n_rows"]
+
+
 def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """``doc, n_rows, n_shingles``, and its group's ``keeper`` and ``component_id``."""
     join = _Join(docs, width, threshold)
