@@ -169,3 +169,25 @@ def test_large_upstream_sizes_are_estimated_closely(spark):
     )
     sizes = rows_of(rivers.estimate_upstream_size(divide(ladder)))
     assert len(sizes) == 30_002 and all(abs(row.n_upstream - row.id - 1) <= 0.1 * (row.id + 1) for row in sizes)
+
+
+def test_hundreds_of_tangled_islands_that_are_scattered_over_the_cells(spark):
+    draw, costs = random.Random(7), [None, -1.0, 0.0, 0.0, 0.1, 0.2, 0.3, 1.0, 100.0]
+    links = [(10 * island + draw.randrange(8), 10 * island + draw.randrange(8)) for island in [*range(200)] * 14]
+    edges = [(edge, *link, *draw.choices(costs, k=2), draw.randrange(999)) for edge, link in enumerate(links)]
+    table, model = spark.createDataFrame(edges, SCHEMA), graphs.graph_of(edge[:5] for edge in edges)
+    graph, pairs = divide(table), [(a, a // 10 * 10 + b) for a in model for b in range(0, 8, 2)]
+
+    def check_trees():
+        found = rows_of(search.driving_distance(graph, graph.vertices.selectExpr("node AS root")))
+        expected = [(root, *item) for root in model for item in graphs.distances(model, root).items()]
+        assert_rows([(row.root, row.node, row.agg_cost) for row in found], expected)
+        assert_path_trees(model, found, {root: root for root in model})
+
+    side_by_side(
+        spark,
+        check_trees,
+        lambda: assert_routed(Overlay([graph]).with_landmarks(2), edges, pairs),
+        lambda: assert_routed(customize(divide(table, 150)), edges, pairs),
+        lambda: assert_rows(rows_of(vertex_zones(with_zones(graph))), graphs.zones(model).items()),
+    )
