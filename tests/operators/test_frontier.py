@@ -10,6 +10,7 @@ from pathlib import Path
 from tests.helpers import assert_path_trees, assert_rows, rows_of
 from tests.model import graphs
 from tests.model.grids import SCHEMA, city
+from wayweave.operators.graph import lanes
 from wayweave.operators.graph.cells import divide
 from wayweave.operators.graph.search import driving_distance, reachable
 from wayweave.session import build_session
@@ -55,6 +56,16 @@ def test_a_dear_label_waits_for_the_cheap_one_that_replaces_it(spark, caplog):
     assert sum(highest == 515 for _, _, highest in rounds) >= 2 and all(max(limits) < 515 for limits, *_ in rounds)
 
 
+def test_searches_that_crowd_into_a_far_cell_get_more_lanes_there(spark, monkeypatch):
+    monkeypatch.setattr(lanes, "_LANE_ROWS", 20)
+    edges, seen, expand = city(8), [], lanes.Lanes.expand
+    monkeypatch.setattr(lanes.Lanes, "expand", lambda *args: seen.extend(rows_of(args[1])) or expand(*args))
+    graph, model = divide(spark.createDataFrame(edges, SCHEMA), cell_edges=56), graphs.graph_of(e[:5] for e in edges)
+    found = rows_of(reachable(graph, spark.range(8).toDF("root")))
+    assert_rows(found, [(root, *item) for root in range(8) for item in graphs.distances(model, root).items()])
+    assert min(row.n_lanes for row in seen if row.cell == 1) > 2
+
+
 def test_depths_follow_a_cheaper_path_whose_gain_is_rounded_away(spark):
     # The long way round saves 2 ** -54 at vertex 9, which no longer shows beyond the dear edge.
     edges = [(0, 0, 9, 0.1 + 0.2, None, 0), (1, 0, 1, 0.3, None, 1)]

@@ -101,6 +101,7 @@ def test_xml_details(spark):
 
 
 def test_xml_damage(spark):
+    # Each is deliberately damaged.
     contents = [
         '<node id="1" lon="NaN" lat="0"/>',
         '<node id="1" lon="0" lat="215"/>',

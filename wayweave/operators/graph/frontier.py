@@ -1,8 +1,9 @@
 """Carrying searches from cell to cell.
 
 The cells are packed and partitioned once, and then stay where they are. The state of all searches is one table
-of the labels at portals. A pass cogroups it with the cells. Wherever labels are due, a cell spreads their search
-on, and *offers* each portal whose label changed to the other cells that share it.
+of the labels at portals. A pass cogroups it with the cells. Wherever labels are due, a cell carries their search
+on, and *offers* each portal whose label changed to the other cells that share it. Only if labels come to crowd
+a task are the cells dealt out again, to more lanes.
 
 A label waits for its turn under a ``key``, which becomes infinite once it has had it. Turns are given in global
 bands: a pass takes only the keys within about one crossing of a cell of the lowest key anywhere. So a dear
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from wayweave.functions.ragged import spans
 from wayweave.operators.graph import trails
 from wayweave.operators.graph.lanes import Lanes
+from wayweave.operators.graph.tasks import columns_of
 from wayweave.operators.graph.trails import GOAL, LABEL, REMINDER
 from wayweave.operators.graph.waves import Cell, Labels, Searches
 from wayweave.scratch import materialize_and_measure, release
@@ -35,7 +37,7 @@ AIMED_STRETCH = 1.2
 
 # The ``sender`` of a label that no cell has offered.
 _CALLER = -1
-_WAITING_KEYS = "array(min(nullif(key, double('inf'))), max(nullif(key, double('inf'))))"
+_PROGRESS = "array(min(nullif(key, double('inf'))), max(nullif(key, double('inf'))), coalesce(max(lane_rows), 0))"
 # The limits of the passes that run before the state is written again, in bands above the lowest key.
 _BAND_SHARES = (1, 1.5, 2)
 # A band widens by this factor while labels wait beyond it, so that scattered keys take few passes.
@@ -51,17 +53,17 @@ def settle(
     ``steer`` revises the state before each pass. It gives searches with an ``aim`` their own ``reach``, the
     highest key that is due, in the place of the global band. Only labels ``as_trees`` get a ``depth``.
     """
-    state = lanes.requests.selectExpr(
-        "*", "0 AS depth", f"{_CALLER} AS sender", "0 AS turn", f"IF(role = {LABEL}, cost, double('inf')) AS key"
-    )
+    key = f"IF(role = {LABEL}, cost, double('inf')) AS key"
+    state = lanes.requests.selectExpr("*", "0 AS depth", f"{_CALLER} AS sender", "0 AS turn", key, "0 AS lane_rows")
     schema, turns, limits, crossing, band = state.schema.toNullable(), count(1), [math.inf], 0.0, 0.0
     while True:
         superseded = state
         for limit in limits:
             kernel = partial(advance, turn=next(turns), limit=limit, level=level, as_trees=as_trees)
             state = lanes.cogroup(steer(state) if steer else state, kernel, schema)
-        state, (lowest, highest) = materialize_and_measure(state, _WAITING_KEYS)
+        state, (lowest, highest, most_in_a_lane) = materialize_and_measure(state, _PROGRESS)
         release(superseded)
+        state = lanes.relieved(state, most_in_a_lane)
         _log.info("search passes took the keys up to %s and left those from %s to %s", limits, lowest, highest)
         if lowest is None:
             return state
@@ -73,7 +75,7 @@ def settle(
 
 def advance(cell: Cell, rows: pa.Table, turn: int, limit: float, level: int, as_trees: bool) -> Iterator[dict]:
     """One pass in one lane: the rows that still matter, new offers, and what became of any goals."""
-    lane = Searches(cell, current(rows))
+    lane = Searches(cell, current(pa.table(columns_of(rows) | {"lane_rows": np.full(len(rows), len(rows))})))
     role, sender, key, depth = (lane.rows[name].to_numpy() for name in ("role", "sender", "key", "depth"))
     is_own = (role == LABEL) & (sender == lane.rows["cell"].to_numpy())
     is_waiting, reach = key <= lane.bound[lane.search], None

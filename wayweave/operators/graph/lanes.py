@@ -26,7 +26,8 @@ from wayweave.session import shuffle_partitions
 # Receives a cell and the rows of one of its lanes, and yields batches of result columns.
 LaneKernel = Callable[[Cell, pa.Table], Iterator[Mapping[str, Any]]]
 
-_MAX_LANE_SEARCHES = 4096
+# What a lane is laid out to hold at most.
+_LANE_SEARCHES, _LANE_ROWS = 4096, 500_000
 _BROADCAST_CELLS = 1_000_000
 _LANE = ["lane", "cell"]
 _PACKED = StructType().add("cell", "integer").add("n_lanes", "integer").add("arrays", "binary")
@@ -42,28 +43,9 @@ class Lanes:
     def __init__(
         self, graph: CellGraph, requests: DataFrame, named: DataFrame | None = None, everywhere: bool = False
     ):
-        spark = requests.sparkSession
-        self._n_tasks = max(graph.n_tasks, shuffle_partitions(spark))
-        n_searches, n_cores = "approx_count_distinct(search, 0.2)", spark.sparkContext.defaultParallelism
-        # The square root balances the cost of copying a cell against that of the searches.
-        n_lanes = f"greatest(least(sqrt({n_searches}) / 4, {n_cores}), {n_searches} / {_MAX_LANE_SEARCHES}, 1)"
-        counts = requests.groupBy("cell").agg(F.expr(f"int(ceil({n_lanes})) AS n_lanes"))
-        counts = F.broadcast(counts) if graph.n_cells <= _BROADCAST_CELLS else counts
-        self.requests = requests.join(counts, "cell")
-
-        addresses = graph.portals.selectExpr("cell", "node AS portal", "explode(cells) AS neighbour")
-        if everywhere:
-            addresses = addresses.join(counts.toDF("neighbour", "neighbour_lanes"), "neighbour", "left")
-        rows = graph.edges.select("cell", "edge", "source", "target", "cost", "reverse_cost")
-        for more in (addresses, named):
-            rows = rows if more is None else rows.unionByName(more, allowMissingColumns=True)
-        rows = rows.join(counts, "cell", "left" if everywhere else "inner").repartitionById(graph.n_tasks, "cell")
-        # A cell's lanes have consecutive numbers, which puts them in different tasks.
-        self._copies = (
-            per_group(rows, ["cell"], _pack, _PACKED)
-            .selectExpr("explode(sequence(cell, cell + coalesce(n_lanes, 1) - 1)) AS lane", "cell", "arrays")
-            .repartitionById(self._n_tasks, "lane")
-        )
+        self._graph, self._named, self._everywhere = graph, named, everywhere
+        self._n_tasks = max(graph.n_tasks, shuffle_partitions(requests.sparkSession))
+        self.requests, self._copies = self._laid_out(requests)
 
     @contextmanager
     def resident(self) -> Iterator[None]:
@@ -77,6 +59,14 @@ class Lanes:
         finally:
             self._copies.unpersist()
 
+    def relieved(self, rows: DataFrame, most_in_a_lane: int) -> DataFrame:
+        """Stored rows of resident lanes. Where searches have come to crowd a lane, all are laid out anew for them."""
+        if most_in_a_lane > 2 * _LANE_ROWS:
+            self._copies.unpersist()
+            rows, self._copies = self._laid_out(rows.drop("n_lanes"))
+            self._copies.persist()
+        return rows
+
     def cogroup(self, rows: DataFrame, kernel: LaneKernel, schema: StructType) -> DataFrame:
         """Run ``kernel`` on each lane of ``rows``. All that it yields for one lane must fit in memory."""
         fields = to_arrow_schema(schema)
@@ -100,6 +90,30 @@ class Lanes:
         gathered = self._dealt(rows).groupBy(_LANE).agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
         return self._copies.join(gathered.hint("shuffle_hash"), _LANE).mapInArrow(run, schema)
 
+    def _laid_out(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The requests with ``n_lanes``, and a copy of each cell for each of its lanes."""
+        graph, n_cores = self._graph, requests.sparkSession.sparkContext.defaultParallelism
+        n_searches = "approx_count_distinct(search, 0.2)"
+        # The square root balances the cost of copying a cell against that of the searches.
+        worthwhile = f"least(sqrt({n_searches}) / 4, {n_cores})"
+        needed = f"{n_searches} / {_LANE_SEARCHES}, count(*) / {_LANE_ROWS}"
+        counts = requests.groupBy("cell").agg(F.expr(f"int(ceil(greatest({worthwhile}, {needed}))) AS n_lanes"))
+        counts = F.broadcast(counts) if graph.n_cells <= _BROADCAST_CELLS else counts
+
+        addresses = graph.portals.selectExpr("cell", "node AS portal", "explode(cells) AS neighbour")
+        if self._everywhere:
+            addresses = addresses.join(counts.toDF("neighbour", "neighbour_lanes"), "neighbour", "left")
+        rows = graph.edges.select("cell", "edge", "source", "target", "cost", "reverse_cost")
+        for more in (addresses, self._named):
+            rows = rows if more is None else rows.unionByName(more, allowMissingColumns=True)
+        rows = rows.join(counts, "cell", "left" if self._everywhere else "inner").repartitionById(graph.n_tasks, "cell")
+        # A cell's lanes have consecutive numbers, which puts them in different tasks.
+        return requests.join(counts, "cell"), (
+            per_group(rows, ["cell"], _pack, _PACKED)
+            .selectExpr("explode(sequence(cell, cell + coalesce(n_lanes, 1) - 1)) AS lane", "cell", "arrays")
+            .repartitionById(self._n_tasks, "lane")
+        )
+
     def _dealt(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "cell + pmod(hash(search), n_lanes) AS lane").repartitionById(self._n_tasks, "lane")
 
