@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from wayweave.scratch import materialize, materialize_and_count, release, scratch_scope
+from wayweave.scratch import materialize, materialize_and_count, materialize_result, release, scratch_scope
 from wayweave.session import shared_folder, side_by_side
 
 
@@ -51,3 +51,15 @@ def test_the_session_keeps_its_settings(spark):
     session = spark.newSession()
     side_by_side(session, *[lambda: materialize(session.range(9).repartition(2))] * 3)
     assert session.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_a_result_outlives_the_tables_behind_it_but_not_its_own_scope(spark):
+    def compute():
+        steps.append(folder_of(step := materialize(spark.range(5))))
+        return step.where("id > 2")
+
+    steps = []
+    with scratch_scope():
+        result = materialize_result(compute)
+        assert result.count() == 2 and not steps[0].exists()
+    assert not folder_of(result).exists()

@@ -11,7 +11,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -82,6 +82,13 @@ def scratch_scope() -> Iterator[None]:
         release(*frames)
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and release every table that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute())
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the folder that this application made for itself and removes at its end."""
     parent = shared_folder(spark)
