@@ -1,7 +1,6 @@
 import random
 from fractions import Fraction
 from functools import partial
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -18,6 +17,7 @@ from wayweave.llm.batches import map_partitions
 from wayweave.llm.documents import keyed_texts
 from wayweave.llm.jaccard import drop_near_duplicates, mark_near_duplicates, similar_pairs
 from wayweave.llm.set_answers import TILE_SETS, overlaps
+from wayweave.llm.shingles import ShingleSets
 from wayweave.session import HOT_KEY_ROWS, side_by_side
 
 TINY = {TILE_SETS: 8, set_index.LIST_ENTRIES: 4, HOT_KEY_ROWS: 30}
@@ -135,3 +135,16 @@ def test_a_shingle_that_is_rare_everywhere_but_frequent_overall_is_spread(spark,
     order, batch = set_index.TokenOrder(Fraction(1, 100), hot), pa.record_batch({"text": texts})
     (packed,) = set_index._leading_levels(batch, 3, order, n_buckets=4000)
     assert max(map(len, packed["records"].to_pylist())) < 50 * set_index._HOLDING.itemsize
+
+
+def test_sets_whose_digests_agree_in_the_first_half_stay_apart(cluster, monkeypatch):
+    class NamedBySize(ShingleSets):
+        def first_halves(self):
+            return self.sizes.astype(np.int64)
+
+    for module in (jaccard, set_index):
+        monkeypatch.setattr(module, "ShingleSets", NamedBySize)
+    docs = table(cluster(), ROWS)
+    assert jaccard._clashing_ids(map_partitions(keyed_texts(docs), partial(jaccard._scan, width=3), jaccard._SCAN))
+    marks = findings(mark_near_duplicates(docs, 3, 0.9), "n_shingles", "component_id")
+    assert_rows(marks, [(*row, size, first[0]) for row, size, first in groups(3, Fraction(9, 10))])

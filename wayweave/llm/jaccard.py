@@ -4,7 +4,8 @@ Documents with equal sets are joined once. :mod:`~wayweave.llm.set_index` skips
 find the families of sets that may link, and :mod:`~wayweave.llm.set_answers` derives the links of a
 family's sets from those of one of them. No list, family or number of partners is capped.
 
-Shingles and sets are compared by 64-bit hashes, which confuses about one pair in six billion sets.
+Shingles are compared by 64-bit hashes. Sets are told apart by 128 bits, of which only the half that names
+them travels through the join.
 """
 
 from __future__ import annotations
@@ -29,13 +30,14 @@ from wayweave.llm.texts import Texts, in_batches
 from wayweave.operators.graph.components import connected_components
 from wayweave.operators.skew import salted_join
 from wayweave.scratch import materialize, materialize_and_count, materialize_and_measure, release
+from wayweave.session import side_by_side
 
 # A token is hot if so many rows hold it among ``_TALLIED_TOKENS`` in a row. At most ``_HOT_TOKENS`` are set apart.
 _HOT_ROWS, _TALLIED_TOKENS, _HOT_TOKENS = 16, 4 << 20, 200_000
 # In a large corpus a token can be rare everywhere and still fill a task. So it is hot too if a sample of one in
 # ``_SAMPLE_EVERY`` tokens holds it ``_HOT_SAMPLES`` times. Which tokens are hot affects no link.
 _SAMPLE_EVERY, _HOT_SAMPLES = 1021, 8
-_SCAN = f"doc {KEY_TYPE}, set bigint, size bigint, token bigint, n_rows bigint"
+_SCAN = f"doc {KEY_TYPE}, set bigint, second_half bigint, size bigint, token bigint, n_rows bigint"
 
 
 def mark_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -76,10 +78,12 @@ class _Join:
         texts = keyed_texts(docs)
         scan = map_partitions(texts, partial(_scan, width=width), _SCAN)
         scan, n_tokens = materialize_and_measure(scan, "sum(size)")
-        self.sets = scan.where("set IS NOT NULL").select("doc", "set", "size")
-        order = TokenOrder(self.threshold, _hottest(scan))
+        hot, clashing = side_by_side(docs.sparkSession, partial(_hottest, scan), partial(_clashing_ids, scan))
+        set_id = F.when(F.col("set").isin(clashing), F.col("second_half")).otherwise(F.col("set"))
+        self.sets = scan.where("set IS NOT NULL").select("doc", set_id.alias("set"), "size")
 
-        entries, n_entries = materialize_and_count(index_entries(texts.select("text"), width, order, n_tokens or 0))
+        entries = index_entries(texts.select("text"), width, TokenOrder(self.threshold, hot), n_tokens or 0, clashing)
+        entries, n_entries = materialize_and_count(entries)
         families = materialize(entries.selectExpr("family AS group", "set", "size").distinct())
         with_itself = families.groupBy("group").count().where("count > 1").select("group", "group")
         self.pairs = materialize(family_pairs(entries, n_entries, self.threshold).union(with_itself))
@@ -103,7 +107,7 @@ def _scan(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
     for batch in batches:
         for rows, texts in in_batches(batch["text"]):
             sets = ShingleSets(texts, width)
-            yield {"doc": batch["doc"][rows], "set": sets.ids, "size": sets.sizes}
+            yield {"doc": batch["doc"][rows], "set": sets.ids, "second_half": sets.second_halves(), "size": sets.sizes}
             yield {"token": sets.tokens[sets.ids.sum() % _SAMPLE_EVERY :: _SAMPLE_EVERY].astype(np.int64)}
             for start in range(0, len(sets.tokens), len(seen)):
                 tokens = sets.tokens[start : start + len(seen)].view(np.int64)
@@ -136,6 +140,12 @@ def _hottest(scan: DataFrame) -> pd.Series:
     return hot.orderBy(F.desc("n_rows"), "token").limit(_HOT_TOKENS).toArrow().to_pandas().set_index("token")["n_rows"]
 
 
+def _clashing_ids(scan: DataFrame) -> list[int]:
+    """The first halves that different digests share: about n² / 2**65 among n sets, or 27,000 in a trillion."""
+    halves = scan.where("set IS NOT NULL").groupBy("set").agg(F.expr("min(second_half) != max(second_half) AS clashes"))
+    return [row.set for row in halves.where("clashes").collect()]
+
+
 def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """``doc, n_rows, n_shingles``, and its group's ``keeper`` and ``component_id``."""
     join = _Join(docs, width, threshold)

@@ -14,7 +14,7 @@ near copies adds a few entries to each list instead of one per copy.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -64,13 +64,16 @@ class TokenOrder:
         return level << _LEVEL_SHIFT | tokens & (1 << _LEVEL_SHIFT) - 1
 
 
-def index_entries(texts: DataFrame, width: int, order: TokenOrder, n_tokens: int) -> DataFrame:
+def index_entries(
+    texts: DataFrame, width: int, order: TokenOrder, n_tokens: int, clashing: Sequence[int]
+) -> DataFrame:
     """``set, family, size, token, rest`` for each prefix token that another set may hold as well.
 
     ``rest`` is the position counted from the end: the number of tokens from this one on.
     """
     n_buckets = bucket_count(texts.sparkSession, n_tokens / order.n_levels)
-    holdings = map_batches(texts, partial(_leading_levels, width=width, order=order, n_buckets=n_buckets), PACKED)
+    leading = partial(_leading_levels, width=width, order=order, n_buckets=n_buckets, clashing=clashing)
+    holdings = map_batches(texts, leading, PACKED)
     shared = per_bucket(holdings, _HOLDING, partial(_count_holders, n_buckets=n_buckets), PACKED)
     schema = "set bigint, family bigint, size bigint, token bigint, rest bigint"
     return per_bucket(shared, _HOLDING, partial(_prefixes, threshold=order.threshold), schema)
@@ -101,10 +104,12 @@ def _at_least(sizes: np.ndarray, share: Fraction) -> np.ndarray:
     return -(-sizes.astype(np.int64) * share.numerator // share.denominator)
 
 
-def _leading_levels(batch: pa.RecordBatch, width: int, order: TokenOrder, n_buckets: int) -> Iterator[Columns]:
+def _leading_levels(
+    batch: pa.RecordBatch, width: int, order: TokenOrder, n_buckets: int, clashing: Sequence[int] = ()
+) -> Iterator[Columns]:
     """Send each distinct set's tokens to be counted, on all levels that its prefix reaches."""
     for _, texts in in_batches(batch["text"]):
-        sets = ShingleSets(texts, width)
+        sets = ShingleSets(texts, width, clashing)
         chosen = np.flatnonzero(~pd.Index(sets.ids).duplicated() & (sets.sizes > 0))
         sizes = sets.sizes[chosen]
         tokens, offsets = order.with_levels(sets.tokens[ranges(sets.offsets[chosen], sizes)]), offsets_of(sizes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,10 +15,13 @@ class ShingleSets:
     """Set ``i`` is ``tokens[offsets[i]:offsets[i + 1]]``, sorted. Equal sets have equal ``ids``.
 
     A text with fewer words than ``width`` has its whole sequence as one shingle, and a text without
-    words has none. Tokens and ids are 64-bit hashes.
+    words has none. Tokens are 64-bit hashes.
+
+    A set has a digest of 128 bits. Its id is the first half, or the second where the first is among
+    the ``clashing`` ones that different sets of the corpus have in common.
     """
 
-    def __init__(self, texts: Texts, width: int):
+    def __init__(self, texts: Texts, width: int, clashing: Sequence[int] = ()):
         words = Words(texts)
         counts = np.maximum(words.counts - width + 1, words.counts > 0)
         text = owners(counts)
@@ -27,7 +31,15 @@ class ShingleSets:
         is_first = run_starts(text, tokens)
         self.tokens, self.sizes = tokens[is_first], np.bincount(text[is_first], minlength=len(texts))
         self.offsets = offsets_of(self.sizes)
-        self.ids = mix(group_sums(self.tokens, self.offsets)).view(np.int64)
+        self.ids = self.first_halves()
+        if (clashes := np.isin(self.ids, clashing)).any():
+            self.ids[clashes] = self.second_halves()[clashes]
+
+    def first_halves(self) -> np.ndarray:
+        return mix(group_sums(self.tokens, self.offsets)).view(np.int64)
+
+    def second_halves(self) -> np.ndarray:
+        return mix(group_sums(mix(self.tokens), self.offsets)).view(np.int64)
 
 
 def sort_groups(values: np.ndarray, offsets: np.ndarray) -> None:
