@@ -6,14 +6,18 @@ patterns and distinct instances, a pattern is trusted as far as its instances ar
 far as its best pattern. A few rounds of that discover identifiers that no format describes.
 
 The rounds are joins on the mentions alone. The accepted patterns are then applied to all lines, where
-any word may fill their slot. Python reads the texts where they lie.
+any word may fill their slot. Python reads the texts where they lie, and an instance leaves it only as a digest
+under a key that is drawn for the call and never stored.
 """
 
 from __future__ import annotations
 
+import hashlib
+import secrets
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +40,9 @@ from wayweave.llm.mentions import (
 from wayweave.llm.spans import replace_spans
 from wayweave.llm.texts import in_batches, is_among
 from wayweave.operators.skew import salted_join
-from wayweave.scratch import materialize, materialize_and_count, release
+from wayweave.scratch import materialize, materialize_and_count, materialize_result, release
 
-_MENTIONS = f"doc {KEY_TYPE}, kind string, start bigint, end bigint, instance string, patterns array<string>"
+_MENTIONS = f"doc {KEY_TYPE}, kind string, start bigint, end bigint, instance binary, patterns array<string>"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _CUE_BYTES = 1 << 18
 
@@ -65,12 +69,26 @@ def mark_personal_data(
     something else elsewhere, is marked in the slot of a pattern that stays trusted with all its words counted.
     No identifier overlaps a seed entity. Null and empty texts have no spans.
     Copies of a text or a row add no evidence, as the graph holds each pattern and instance once.
+    Only the positions of the spans stay in the shared folder.
     """
-    texts = keyed_texts(docs)
-    mentions = map_batches(texts, _mentions, _MENTIONS)
+    spans = materialize_result(partial(_find_spans, keyed_texts(docs), bootstrap, seeds))
+    return with_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+
+
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with each span replaced by its kind in angle brackets."""
+    return replace_spans(text, spans, "<{kind}>")
+
+
+def _find_spans(texts: DataFrame, bootstrap: Bootstrap, seeds: DataFrame | None) -> DataFrame:
+    """``doc, spans`` of the texts that have any."""
+    # Without a key, the digest of a card or phone number could be undone by trying all numbers.
+    secret = secrets.token_bytes(16)
+    mentions = map_batches(texts, partial(_mentions, secret=secret), _MENTIONS)
     if seeds:
-        given = seeds.select("instance").dropna().distinct()
-        words = _plain_words(texts, given, instance_cues)
+        given = seeds.select("instance").dropna()
+        words = _plain_words(texts, given, instance_cues, secret)
+        given = map_batches(given, lambda batch: [_digests(batch[0].to_pylist(), secret)], "instance binary").distinct()
         mentions = mentions.unionByName(salted_join(words, given, "instance", "doc"))
     mentions = materialize(mentions)
     known = mentions.where(F.col("kind").isin(*SEED_KINDS))
@@ -80,25 +98,29 @@ def mark_personal_data(
 
     rank = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind"))
     in_order = F.sort_array(F.collect_set(F.struct(rank, F.struct("kind", "start", "end").alias("span"))))
-    found = known.unionByName(discovered.drop("trust")).unionByName(_in_slots(texts, patterns, trusted, bootstrap))
-    spans = found.groupBy("doc").agg(in_order["span"].alias("spans"))
-    return with_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    in_slots = _in_slots(texts, patterns, trusted, bootstrap, secret)
+    found = known.unionByName(discovered.drop("trust")).unionByName(in_slots)
+    return found.groupBy("doc").agg(in_order["span"].alias("spans"))
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in angle brackets."""
-    return replace_spans(text, spans, "<{kind}>")
-
-
-def _mentions(batch: pa.RecordBatch) -> Iterator[Columns]:
+def _mentions(batch: pa.RecordBatch, secret: bytes) -> Iterator[Columns]:
     for rows, texts in in_batches(batch["text"]):
         worth_reading = np.flatnonzero(group_sums(is_among(texts.data, TELLTALES), texts.offsets)).tolist()
         found = ((row, *mention) for row in worth_reading for mention in find_mentions(texts.column[row].as_py()))
-        columns = by_column(found, "row", *Mention._fields)
-        yield {"doc": batch["doc"][rows].take(pa.array(columns["row"], pa.int64())), **columns}
+        yield _mention_columns(batch["doc"][rows], found, secret)
+
 
+def _mention_columns(docs: pa.Array, found: Iterable[tuple], secret: bytes) -> Columns:
+    """Rows of ``_MENTIONS`` from mentions that are each preceded by the number of one of the ``docs``."""
+    columns = by_column(found, "row", *Mention._fields)
+    return {"doc": docs.take(pa.array(columns["row"], pa.int64())), **columns, **_digests(columns["instance"], secret)}
 
-def _plain_words(texts: DataFrame, wanted: DataFrame, cues_of: Callable[[str], list[str]]) -> DataFrame:
+
+def _digests(instances: Iterable[str], secret: bytes) -> Columns:
+    return {"instance": [hashlib.blake2b(text.encode(), digest_size=16, key=secret).digest() for text in instances]}
+
+
+def _plain_words(texts: DataFrame, wanted: DataFrame, cues_of: Callable[[str], list[str]], secret: bytes) -> DataFrame:
     """The mentions of plain words that are, or fit, one of the ``wanted`` instances or patterns, and some more.
 
     Tasks know the cues by a Bloom filter of bounded size. As it fills up, it only lets more words through.
@@ -116,8 +138,7 @@ def _plain_words(texts: DataFrame, wanted: DataFrame, cues_of: Callable[[str], l
         for rows, some in in_batches(batch["text"]):
             numbered = enumerate(some.column.to_pylist())
             found = ((row, *mention) for row, text in numbered for mention in find_plain_words(text, is_cue))
-            columns = by_column(found, "row", *Mention._fields)
-            yield {"doc": batch["doc"][rows].take(pa.array(columns["row"], pa.int64())), **columns}
+            yield _mention_columns(batch["doc"][rows], found, secret)
 
     cues, by_byte = bytearray(_CUE_BYTES), map_batches(wanted, places, "place int").groupBy(F.expr("place div 8"))
     for byte, bits in by_byte.agg(F.expr("bit_or(shiftleft(1, place % 8))")).collect():
@@ -125,14 +146,16 @@ def _plain_words(texts: DataFrame, wanted: DataFrame, cues_of: Callable[[str], l
     return materialize(map_batches(texts if any(cues) else texts.limit(0), read, _MENTIONS))
 
 
-def _in_slots(texts: DataFrame, patterns: DataFrame, trusted: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _in_slots(
+    texts: DataFrame, patterns: DataFrame, trusted: DataFrame, bootstrap: Bootstrap, secret: bytes
+) -> DataFrame:
     """The plain words that patterns extract. Each counts against its pattern, so ``at _`` takes none in prose.
 
     A pattern that fails on a part of the texts fails on all of them, so growing parts drop such patterns cheaply.
     """
     for n_parts in 64, 8, 1:
         part = texts.where(f"pmod(xxhash64(doc), {n_parts}) = 0")
-        words = _plain_words(part, patterns.select("pattern"), pattern_cues)
+        words = _plain_words(part, patterns.select("pattern"), pattern_cues, secret)
         words = salted_join(words.withColumn("pattern", F.explode("patterns")), patterns, "pattern", "doc")
         words = salted_join(words, trusted, "instance", "doc", "left").where("trust IS NULL")
         counts = words.groupBy("pattern", "total", "size").agg(F.count_distinct("instance").alias("n_words"))
