@@ -29,6 +29,7 @@ Keeper = Callable[[str, DataFrame], DataFrame]
 
 # Fewer edges are not worth a task of their own.
 _LEAST_TASK_EDGES = 1024
+_BROADCAST_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,14 @@ class CellGraph:
         """Add the first ``cell`` that holds each row's ``node``; null if it is no vertex."""
         return rows.join(self.vertices.selectExpr("node", "cells[0] AS cell"), "node", "left")
 
+    def by_cell(self, rows: DataFrame) -> DataFrame:
+        """At most one small row for each cell, to be broadcast in a join unless there are too many cells."""
+        return F.broadcast(rows) if self.n_cells <= _BROADCAST_CELLS else rows
+
+    def within(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
+        """The rows whose ``cell`` is one of the distinct ``cells``."""
+        return rows.join(self.by_cell(cells.select("cell")), "cell", "left_semi").select(rows.columns)
+
     def with_islands(self) -> CellGraph:
         """The same cells, with each edge's connected component as ``island``."""
         return replace(self, edges=materialize(tile_and_label(self.edges, self.n_edges, self.n_tasks).drop("tile")))
@@ -110,10 +119,16 @@ class CellGraph:
             cut_bits=max(self.cut_bits - bits, 0),
         )
 
-    def per_cell(self, kernel: Kernel, schema: StructType, extra: DataFrame | None = None) -> DataFrame:
-        """Run ``kernel`` on each cell's edges, flagged by ``source_portal, target_portal``, and rows of ``extra``."""
+    def per_cell(
+        self, kernel: Kernel, schema: StructType, extra: DataFrame | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Run ``kernel`` on each cell's edges, flagged by ``source_portal, target_portal``, and rows of ``extra``.
+
+        ``only`` restricts that to a table of ``cell``.
+        """
         rows = self.edges.unionByName(self.portals.selectExpr("cell", "node AS portal"), allowMissingColumns=True)
         rows = rows if extra is None else rows.unionByName(extra, allowMissingColumns=True)
+        rows = rows if only is None else self.within(rows, only)
         return per_group(rows.repartitionById(self.n_tasks, "cell"), ["cell"], partial(_flagging, kernel), schema)
 
 

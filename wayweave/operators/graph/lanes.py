@@ -28,7 +28,6 @@ LaneKernel = Callable[[Cell, pa.Table], Iterator[Mapping[str, Any]]]
 
 # What a lane is laid out to hold at most.
 _LANE_SEARCHES, _LANE_ROWS = 4096, 500_000
-_BROADCAST_CELLS = 1_000_000
 _LANE = ["lane", "cell"]
 _PACKED = StructType().add("cell", "integer").add("n_lanes", "integer").add("arrays", "binary")
 
@@ -98,7 +97,7 @@ class Lanes:
         worthwhile = f"least(sqrt({n_searches}) / 4, {n_cores})"
         needed = f"{n_searches} / {_LANE_SEARCHES}, count(*) / {_LANE_ROWS}"
         counts = requests.groupBy("cell").agg(F.expr(f"int(ceil(greatest({worthwhile}, {needed}))) AS n_lanes"))
-        counts = F.broadcast(counts) if graph.n_cells <= _BROADCAST_CELLS else counts
+        counts = graph.by_cell(counts)
 
         addresses = graph.portals.selectExpr("cell", "node AS portal", "explode(cells) AS neighbour")
         if self._everywhere:

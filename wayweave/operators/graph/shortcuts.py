@@ -27,9 +27,9 @@ _MAX_PASSAGES = 144
 _MIN_PROGRESS = 0.01
 
 
-def shortcuts(graph: CellGraph) -> DataFrame:
-    """The shortcuts of each ``cell``, as edges. A portal that has none stays a vertex through a closed loop."""
-    return graph.per_cell(shorten_cell, graph.edges.select(*GRAPH_COLUMNS, "cell").schema.toNullable())
+def shortcuts(graph: CellGraph, only: DataFrame | None = None) -> DataFrame:
+    """The shortcuts of each ``cell``, or ``only`` of some, as edges. A portal without any gets a closed loop."""
+    return graph.per_cell(shorten_cell, graph.edges.select(*GRAPH_COLUMNS, "cell").schema.toNullable(), only=only)
 
 
 def shorten_cell(edges: pa.Table) -> Iterator[dict]:
