@@ -109,3 +109,16 @@ def test_an_empty_table_has_a_root_and_verifies_nothing(manifests):
 def test_a_parent_needs_two_children():
     with pytest.raises(ValueError, match="arity"):
         Layout(arity=1)
+
+
+def test_two_manifests_show_lost_repeated_moved_and_forged_rows(manifests):
+    spark, built = manifests
+    forged, moved, nameless = (*ROWS[0][:4], "forged"), (ROWS[1][0], "pair", *ROWS[1][2:]), (None, "new", None, 0, "")
+    rows = [forged, moved, *ROWS[3:], ROWS[3], ROWS[3], nameless]
+    later = build_manifest(table(spark, rows, SCHEMA), built[5].layout)
+    expected = [(0, "altered", 1, 1), (-7, "altered", 1, 1), (-14, "removed", 0, 1), (-21, "added", 2, 0)]
+    assert_rows(rows_of(later.changes_since(built[5])), [*expected, (None, "added", 1, 0)])
+    assert rows_of(later.changes_since(later)) == []
+    assert sum(row.n_removed for row in rows_of(built["empty"].changes_since(built[3]))) == len(ROWS)
+    with pytest.raises(ValueError, match="layouts"):
+        built[2].changes_since(built[3])

@@ -103,6 +103,33 @@ class Manifest:
             .drop("shown")
         )
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each key whose rows differ between two manifests: ``change``, ``n_added`` and ``n_removed``.
+
+        Unlike :meth:`verify`, this also finds rows that a copy lacks or repeats. ``change`` is ``added`` or
+        ``removed`` if the key has only gained or only lost rows, and ``altered`` otherwise. Null keys count as one
+        key. No text is needed, and groups with equal subroots are not compared.
+        """
+        if json.dumps(asdict(self.layout)) != json.dumps(asdict(earlier.layout)):
+            raise ValueError("manifests with different layouts cannot be compared")
+
+        def signed(rows_of: Callable[[Manifest], DataFrame]) -> DataFrame:
+            return rows_of(self).withColumn("gain", F.lit(1)).union(rows_of(earlier).withColumn("gain", F.lit(-1)))
+
+        def unmatched(rows: DataFrame, *alike: str) -> DataFrame:
+            return rows.groupBy(*alike).agg(F.sum("gain").alias("gain")).where("gain != 0")
+
+        subroots = signed(lambda manifest: manifest.top_levels[0].selectExpr("key AS tree", "digest"))
+        trees = materialize(unmatched(subroots, "tree", "digest").select("tree").distinct())
+        leaves = signed(lambda manifest: manifest.group_levels[0].select("tree", "key", "digest"))
+        change = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'altered' END AS change"
+        return (
+            unmatched(salted_join(leaves, trees, "tree", "digest"), "key", "digest")
+            .groupBy("key")
+            .agg(F.expr("sum(greatest(gain, 0)) AS n_added"), F.expr("sum(greatest(-gain, 0)) AS n_removed"))
+            .select(F.col("key.value").alias(self.layout.key), F.expr(change), "n_added", "n_removed")
+        )
+
     def write(self, folder: str) -> None:
         """Keep the manifest in a new folder, beyond the application that built it."""
         tiers = {"groups": self.group_levels, "top": self.top_levels}
