@@ -33,6 +33,28 @@ def test_shortcuts_keep_the_least_costs_between_portals(links, portals):
         assert all(graphs.least_cost(model, start, end) <= cost for end, cost, _ in arcs)
 
 
+def shortcuts_across(edges, portals):
+    names = "edge source target cost reverse_cost place cell source_portal target_portal".split()
+    flagged = [(*edge, 0, edge[1] in portals, edge[2] in portals) for edge in edges]
+    (columns,) = shorten_cell(pa.table([*map(list, zip(*flagged))], names))
+    links = [tuple(row.values()) for row in pa.table(columns).to_pylist()]
+    for start in portals:
+        found, real = (graphs.distances(graphs.graph_of(e[:5] for e in rows), start) for rows in (links, edges))
+        assert [found.get(end) for end in portals] == pytest.approx([real.get(end) for end in portals])
+    return links
+
+
+@pytest.mark.parametrize("side", [20, 60])
+def test_a_town_of_any_size_leaves_only_its_through_roads(side):
+    assert len(shortcuts_across(city(side), (0, side - 1, side * (side - 1), side * side - 1))) <= 12
+
+
+def test_a_part_too_dear_to_thin_out_keeps_its_least_costs(monkeypatch):
+    monkeypatch.setattr("wayweave.operators.graph.shortcuts._MAX_THROUGH_LABELS", 400)
+    links = shortcuts_across([*city(30), *city(10, first_id=5000)], (0, 29, 870, 899, 5000, 5099))
+    assert sum(link[1] < 5000 for link in links) > 100 and sum(link[1] >= 5000 for link in links) == 1
+
+
 @pytest.fixture(scope="module")
 def indexed(spark, tmp_path_factory):
     """A store with the overlays of two metrics, and the edges of each."""
