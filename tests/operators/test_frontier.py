@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import subprocess
 import sys
 from collections import Counter
@@ -66,6 +67,23 @@ def test_searches_that_crowd_into_a_far_cell_get_more_lanes_there(spark, monkeyp
     assert min(row.n_lanes for row in seen if row.cell == 1) > 2
 
 
+def test_vertices_are_counted_by_band_before_they_leave_their_cell(spark):
+    edges, roots = city(12), (0, 77, 9999)
+    graph, model = divide(spark.createDataFrame(edges, SCHEMA), cell_edges=140), graphs.graph_of(e[:5] for e in edges)
+    found = rows_of(reachable(graph, spark.createDataFrame([(root,) for root in roots], "root bigint"), band=10))
+
+    def by_band(rows):
+        totals = {}
+        for root, cost, n_vertices in rows:
+            n_before, furthest = totals.get(key := (root, math.ceil(cost / 10)), (0, 0.0))
+            totals[key] = n_before + n_vertices, max(furthest, cost)
+        return [(*key, *total) for key, total in totals.items()]
+
+    reached = [(root, cost, 1) for root in roots[:2] for cost in graphs.distances(model, root).values()]
+    assert_rows(by_band(found), by_band([*reached, (9999, 0.0, 1)]))
+    assert graph.is_cut and len(found) <= graph.n_cells * len(by_band(found))
+
+
 def test_depths_follow_a_cheaper_path_whose_gain_is_rounded_away(spark):
     # The long way round saves 2 ** -54 at vertex 9, which no longer shows beyond the dear edge.
     edges = [(0, 0, 9, 0.1 + 0.2, None, 0), (1, 0, 1, 0.3, None, 1)]
