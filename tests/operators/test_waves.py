@@ -1,5 +1,6 @@
 """The steps and the memory that the searches within one cell take."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,8 @@ import pytest
 
 from tests.model import graphs
 from tests.model.grids import city
+from wayweave.operators.graph.routes import climb_out
+from wayweave.operators.graph.trails import GOAL, LABEL
 from wayweave.operators.graph.waves import Cell, Searches, Waves
 
 
@@ -33,3 +36,23 @@ def test_an_aimed_wave_crosses_a_cell_without_its_goal_in_one_sweep(monkeypatch)
     costs = dict(zip(cell.ids[found.node], found.cost))
     assert {node: costs[node] for node in expected} == pytest.approx(expected)
     assert len(steps) <= 100
+
+
+def rows_and_peak_mb(batches):
+    tracemalloc.start()
+    try:
+        return sum(len(columns["node"]) for columns in batches), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def two_way_city(side):
+    return [(*edge[:4], edge[3], edge[5]) for edge in city(side)]
+
+
+@pytest.mark.parametrize("role", [LABEL, GOAL])
+def test_thousands_of_routes_leave_a_cell_in_little_memory(role):
+    cell, trail = cell_of(two_way_city(40), range(0, 1600, 4)), [{"level": 0, "cell": 0, "from_node": 0, "to_node": 0}]
+    ends = starts([at % 1600 for at in range(2500)], role=role, n_labels=0, trail=trail)
+    n_rows, peak_mb = rows_and_peak_mb(climb_out(cell, ends, level=0))
+    assert n_rows == 2500 * (400 + (role == LABEL)) and peak_mb < 120
