@@ -113,8 +113,7 @@ def prepare_for_edits(transaction: Transaction, map_ways: DataFrame) -> None:
     """
 
     def lay_out(name: str) -> DataFrame:
-        rows = transaction.read(_table(name)).withColumn(TILE, F.expr(_TILE_OF[name])).hint("rebalance", TILE)
-        return transaction.replace(_table(name), rows, TILE)
+        return transaction.replace(_table(name), _tiled(name, transaction.read(_table(name))), TILE)
 
     def index() -> None:
         index_ways(transaction, _LISTINGS, _routable(map_ways))
@@ -135,7 +134,12 @@ def _roads(transaction: Transaction, name: str, tiles: set[str]) -> DataFrame:
 
 
 def _upsert(transaction: Transaction, name: str, rows: DataFrame, key: list[str], delete: DataFrame) -> DataFrame:
-    return transaction.upsert(_table(name), rows.withColumn(TILE, F.expr(_TILE_OF[name])), key, delete)
+    return transaction.upsert(_table(name), _tiled(name, rows), key, delete)
+
+
+def _tiled(name: str, rows: DataFrame) -> DataFrame:
+    """The rows with their tile, gathered by it. Otherwise every task would write a file into every tile."""
+    return rows.withColumn(TILE, F.expr(_TILE_OF[name])).hint("rebalance", TILE)
 
 
 def _tiles_around(lines: DataFrame) -> set[str]:
