@@ -9,6 +9,7 @@ import pytest
 
 from tests.model import graphs
 from tests.model.grids import city
+from wayweave.operators.graph.frontier import fill_in
 from wayweave.operators.graph.routes import climb_out
 from wayweave.operators.graph.trails import GOAL, LABEL
 from wayweave.operators.graph.waves import Cell, Searches, Waves
@@ -56,3 +57,10 @@ def test_thousands_of_routes_leave_a_cell_in_little_memory(role):
     ends = starts([at % 1600 for at in range(2500)], role=role, n_labels=0, trail=trail)
     n_rows, peak_mb = rows_and_peak_mb(climb_out(cell, ends, level=0))
     assert n_rows == 2500 * (400 + (role == LABEL)) and peak_mb < 120
+
+
+def test_the_labels_of_a_large_cell_leave_it_in_little_memory():
+    cell = cell_of(two_way_city(250), [0])
+    roots = starts(range(0, 48_000, 1000), sender=-1, turn=0, depth=0, role=LABEL)
+    n_rows, peak_mb = rows_and_peak_mb(fill_in(cell, roots, as_trees=False))
+    assert n_rows == 48 * 250 * 250 and peak_mb < 160
