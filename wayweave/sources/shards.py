@@ -21,6 +21,10 @@ Ids = DataFrame | Iterable[int]
 
 _SHARD = "shard_of_"
 _SHARD_ROWS = 1_000_000
+# Spark broadcasts so few ids by itself.
+_FEW_IDS = 100_000
+# A Bloom filter has a word of 64 bits for so many ids, up to a size that is safe to broadcast.
+_IDS_PER_WORD, _MAX_WORDS = 8, 2_000_000
 
 
 def shard_column(spark: SparkSession, n_rows: int) -> str:
@@ -37,8 +41,21 @@ def fetch(table: DataFrame, key: str, ids: Ids) -> DataFrame:
     """The rows of a sharded table whose ``key`` is among the ids. Null and repeated ids do no harm."""
     (column,) = (name for name in table.columns if name.startswith(_SHARD))
     wanted = id_table(table.sparkSession, ids, key).withColumn(column, _shard_of(key, column))
-    wanted, shards = materialize_and_measure(wanted, f"collect_set({column})")
-    return table.where(F.col(column).isin(shards)).join(wanted, key, "left_semi").drop(column)
+    wanted, (n_ids, *shards) = materialize_and_measure(wanted, f"array(count(*)) || collect_set(bigint({column}))")
+    rows = table.where(F.col(column).isin(shards))
+    if n_ids > _FEW_IDS:
+        rows = sifted(rows, key, wanted, n_ids)
+    # Spark would move a semi join ahead of the sifting. The ids are distinct, so this gives the same rows.
+    return rows.join(wanted.select(key), key).drop(column)
+
+
+def sifted(rows: DataFrame, key: str, wanted: DataFrame, n_ids: int) -> DataFrame:
+    """All rows whose ``key`` is ``wanted``, and a few others, so that a join need not shuffle the whole table."""
+    word = f"pmod(xxhash64({key}, 0), {min(n_ids // _IDS_PER_WORD + 1, _MAX_WORDS)}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, hash({key}, {salt}) & 63)" for salt in range(3))
+    words = wanted.selectExpr(key, word).groupBy("_word").agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    return probed.where(f"(({bits}) & ~_bits) = 0").select(rows.columns)
 
 
 def id_table(spark: SparkSession, ids: Ids, name: str) -> DataFrame:
