@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_routed
+from tests.helpers import assert_path, assert_routed
 from tests.model import graphs
 from tests.model.grids import SCHEMA, city
 from tests.operators.test_waves import cell_of, two_way_city
@@ -14,7 +14,7 @@ from wayweave.operators.graph import matrices
 from wayweave.operators.graph.bundles import unbundled
 from wayweave.operators.graph.cells import divide
 from wayweave.operators.graph.overlay import customize
-from wayweave.operators.graph.routes import climb_in_bundles, climb_out
+from wayweave.operators.graph.routes import _joined, climb_in_bundles, climb_out, follow_legs
 from wayweave.operators.graph.tasks import as_table
 from wayweave.operators.graph.trails import ANSWER, GOAL, LABEL
 from wayweave.operators.graph.waves import Waves
@@ -101,6 +101,33 @@ def test_shared_matrices_give_what_separate_searches_give_in_any_order_of_rows(l
     assert outcome(shared, unbundled(at_portals(shared))) == outcome(separate, at_portals(separate))
 
 
+@pytest.mark.parametrize("outwards", [True, False])
+def test_all_legs_from_a_portal_or_to_it_share_one_search(outwards, waves_run):
+    edges, portals = two_way_city(40), (0, 20, 39)
+    model = graphs.graph_of(edge[:5] for edge in edges)
+    costs = {portal: graphs.distances(model, portal) for portal in portals}
+    pairs = [(portal, node)[:: 1 if outwards else -1] for portal in portals for node in range(1000, 1600)]
+    legs = pa.table([*map(list, zip(*pairs))], ["from_node", "to_node"])
+    found = pa.concat_tables(map(pa.table, follow_legs(cell_of(edges, portals), legs, level=0))).to_pylist()
+    assert sum(waves_run) == 3 and sorted((row["from_node"], row["to_node"]) for row in found) == sorted(pairs)
+    for row in found:
+        ends, steps = (row["from_node"], row["to_node"]), row["steps"]
+        nodes, used = ([step[part] for step in steps] for part in ("node", "edge"))
+        assert_path(model, [*nodes, ends[1]], used, ends, costs[min(ends)][max(ends)])
+        assert all(step["forward"] == (edges[step["edge"]][1] == step["node"]) for step in steps)
+
+
+def test_a_detour_is_cut_out_of_a_very_long_route(spark):
+    nodes = "IF(id = 0, sequence(0L, 20001L), sequence(20000L, 39999L))"
+    legs = spark.range(2).selectExpr(
+        "struct(0L AS from_node, 40000L AS to_node) AS route",
+        "array(id) AS position",
+        f"transform({nodes}, node -> struct(node, id AS edge, true AS forward, 0D AS cost)) AS steps",
+    )
+    nodes, used = _joined(legs).select("steps.node", "steps.edge").first()
+    assert nodes == list(range(40_000)) and used == [0] * 20_000 + [1] * 20_000
+
+
 def test_crowds_of_routes_across_a_city_are_exact_on_all_levels(spark):
     edges = city(60)
     overlay = customize(divide(spark.createDataFrame(edges, SCHEMA), cell_edges=300))
