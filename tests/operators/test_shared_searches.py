@@ -14,7 +14,7 @@ from wayweave.operators.graph import matrices
 from wayweave.operators.graph.bundles import unbundled
 from wayweave.operators.graph.cells import divide
 from wayweave.operators.graph.overlay import customize
-from wayweave.operators.graph.routes import _joined, climb_in_bundles, climb_out, follow_legs
+from wayweave.operators.graph.routes import _joined, climb_in_bundles, climb_out, follow_legs, least_costs
 from wayweave.operators.graph.tasks import as_table
 from wayweave.operators.graph.trails import ANSWER, GOAL, LABEL
 from wayweave.operators.graph.waves import Waves
@@ -128,6 +128,14 @@ def test_a_detour_is_cut_out_of_a_very_long_route(spark):
     assert nodes == list(range(40_000)) and used == [0] * 20_000 + [1] * 20_000
 
 
+def test_many_pairs_within_a_town_take_one_search_an_origin(spark):
+    town, beyond = two_way_city(14), [(*edge[:5], edge[5] + 1000) for edge in city(36, first_id=1000)]
+    overlay = customize(divide(spark.createDataFrame(town + beyond, SCHEMA)))
+    pairs = spark.range(196 * 196).selectExpr("id div 196 AS from_node", "id % 196 AS to_node")
+    n_routes, n_labels = least_costs(overlay, pairs).selectExpr("count(*)", "sum(n_labels)").first()
+    assert n_routes == 196 * 195 and n_labels <= 2 * n_routes
+
+
 def test_crowds_of_routes_across_a_city_are_exact_on_all_levels(spark):
     edges = city(60)
     overlay = customize(divide(spark.createDataFrame(edges, SCHEMA), cell_edges=300))
