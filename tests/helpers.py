@@ -119,6 +119,14 @@ def assert_path(graph, nodes, edges, ends, total_cost):
     assert close(total_cost, sum(costs))
 
 
+def most_tasks_in_a_stage(spark, group):
+    """Of the jobs that have run in a job group."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def assert_routed(overlay, edges, pairs):
     """Each connected pair gets a cheapest path over the edges; returns how many labels that took in all."""
     model, spark = graphs.graph_of(edge[:5] for edge in edges), overlay.levels[0].edges.sparkSession
