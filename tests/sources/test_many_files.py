@@ -1,8 +1,11 @@
 """The number of tasks follows the data and the cores, not the number of files."""
 
+from pyspark.sql.streaming import StreamingQuery
+
 from tests.helpers import most_tasks_in_a_stage
 from wayweave.session import side_by_side
 from wayweave.sources.store import Store
+from wayweave.streaming.downloads import follow_downloads
 
 
 def test_a_table_of_many_tiles_is_opened_without_a_task_for_each(spark, tmp_path):
@@ -17,3 +20,15 @@ def test_a_table_of_many_tiles_is_opened_without_a_task_for_each(spark, tmp_path
     assert side_by_side(spark, count) == [50]
     assert most_tasks_in_a_stage(spark, str(tmp_path)) <= spark.sparkContext.defaultParallelism
     assert spark.conf.get(key) == own_value
+
+
+def test_a_batch_of_many_small_downloads_takes_few_tasks(spark, tmp_path, monkeypatch):
+    (inbox := tmp_path / "inbox").mkdir()
+    for number in range(1500):
+        # Made up for the test: files that hold one node each.
+        (inbox / f"{number}.xml").write_text(f'<osm version="0.6"><node id="{number}" lat="1" lon="2"/></osm>')
+    store, runs, wait = Store(spark, str(tmp_path / "store")), [], StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda query: runs.append(query.runId) or wait(query))
+    follow_downloads(store, str(inbox), "xml")
+    assert store.read("map_nodes").count() == 1500
+    assert most_tasks_in_a_stage(spark, *runs) < 30

@@ -11,7 +11,8 @@ from wayweave.operators.changes import in_order_of_arrival
 from wayweave.operators.lines import locate_nodes
 from wayweave.operators.listings import index_ways, ways_listing
 from wayweave.operators.versions import upsert_newer
-from wayweave.session import side_by_side
+from wayweave.scratch import materialize
+from wayweave.session import listing_by_core, side_by_side
 from wayweave.sources.extracts import COPY_RANK, decode_files, report_empty
 from wayweave.sources.files import land_files, list_files
 from wayweave.sources.store import Store, Transaction
@@ -38,7 +39,8 @@ def follow_downloads(store: Store, folder: str, file_format: str) -> None:
     spark = store.spark
     # Downloads may keep the date they had on their server, so no file is too old to count as new.
     files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, maxFileAge="36500d")
-    run_available(files.select("path", "length"), store, partial(import_files, file_format))
+    with listing_by_core(spark):
+        run_available(files.select("path", "length"), store, partial(import_files, file_format))
 
     # Spark's file source passes over empty files, which have to be set aside too.
     empty_files = list_files(spark, folder).where("length = 0")
@@ -54,6 +56,8 @@ def import_files(file_format: str, transaction: Transaction, files: DataFrame) -
 
     An index of the nodes that each way lists tells which earlier ways those are.
     """
+    # Every pass over the file source would take a task for each few files, however small they are.
+    files = materialize(files.coalesce(transaction.spark.sparkContext.defaultParallelism))
     extracts = decode_files(files, file_format)
     new_nodes, new_ways, _ = side_by_side(
         transaction.spark,
