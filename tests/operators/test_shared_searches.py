@@ -35,7 +35,8 @@ def bundle(search, role, labels, bound=np.inf):
 
 
 def climbed(kernel, cell, rows):
-    return pa.concat_tables(as_table(columns, rows.schema) for columns in kernel(cell, rows, level=0))
+    found = (as_table(columns, rows.schema) for columns in kernel(cell, rows, level=0))
+    return pa.concat_tables([rows.schema.empty_table(), *found])
 
 
 def at_portals(rows):
