@@ -1,18 +1,21 @@
 """Crowds of routes are swept through a cell together, exactly and in little memory."""
 
+from itertools import permutations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.helpers import assert_path
 from tests.model import graphs
 from tests.model.grids import city
 from tests.operators.test_shared_searches import COST, SIDE, VERTEX, at_portals, bundle, climbed
 from tests.operators.test_waves import cell_of, rows_and_peak_mb, two_way_city
 from wayweave.operators.graph import elimination
 from wayweave.operators.graph.bundles import unbundled
-from wayweave.operators.graph.routes import climb_in_bundles, climb_out
+from wayweave.operators.graph.routes import PAIR, climb_in_bundles, climb_out, follow_legs
 from wayweave.operators.graph.trails import ANSWER, GOAL, LABEL
 from wayweave.operators.graph.waves import Waves
 
@@ -99,3 +102,29 @@ def test_the_memory_of_a_lane_does_not_grow_with_its_pairs_of_ends():
     cell, pairs = cell_of(two_way_city(60), range(60)), [(at % 1000, at * 7 % 3600) for at in range(3600)]
     n_rows, peak_mb = rows_and_peak_mb(climb_in_bundles(cell, trips(pairs), level=0))
     assert n_rows >= 2 * 3600 and peak_mb < 45
+
+
+def assert_followed(edges, portals, pairs, stride=1):
+    model, legs = graphs.graph_of(edge[:5] for edge in edges), pa.table([*map(list, zip(*pairs))], PAIR)
+    costs = {start: graphs.distances(model, start) for start in {start for start, _ in pairs[::stride]}}
+    found = [row for part in follow_legs(cell_of(edges, portals), legs, level=0) for row in pa.table(part).to_pylist()]
+    found = [row for row in found if row["from_node"] in costs]
+    ends = [(row["from_node"], row["to_node"]) for row in found]
+    assert sorted(ends) == sorted((start, end) for start, end in pairs if end in costs.get(start, ()))
+    for (start, end), row in zip(ends, found):
+        nodes, used = ([step[part] for step in row["steps"]] for part in ("node", "edge"))
+        assert_path(model, [*nodes, end], used, (start, end), costs[start][end])
+
+
+def test_the_legs_of_hundreds_of_portals_need_no_search_of_their_own(no_waves):
+    pairs = [(portal, 3599 - portal) for portal in range(600)] + [(node, 0) for node in range(2000, 2100)]
+    assert_followed(two_way_city(60), range(600), pairs, stride=20)
+
+
+@settings(deadline=None, database=None, max_examples=100)
+@given(LINKS, st.integers(0, 10))
+def test_swept_legs_are_cheapest_and_repeat_no_vertex_on_free_edges(links, n_in_core):
+    with pytest.MonkeyPatch.context() as patch:
+        for name, value in {"_LEAST_SPARED_LABELS": 0, "_CORE_VERTICES": n_in_core, "_SWEPT_SEARCHES": 3}.items():
+            patch.setattr(elimination, name, value)
+        assert_followed(with_all_vertices(links), [0], [*permutations(range(10), 2)])
