@@ -1,5 +1,6 @@
 """Crowds of routes are swept through a cell together, exactly and in little memory."""
 
+from functools import partial
 from itertools import permutations
 
 import numpy as np
@@ -128,3 +129,18 @@ def test_swept_legs_are_cheapest_and_repeat_no_vertex_on_free_edges(links, n_in_
         for name, value in {"_LEAST_SPARED_LABELS": 0, "_CORE_VERTICES": n_in_core, "_SWEPT_SEARCHES": 3}.items():
             patch.setattr(elimination, name, value)
         assert_followed(with_all_vertices(links), [0], [*permutations(range(10), 2)])
+
+
+def test_routes_that_need_only_their_costs_leave_in_one_row_a_side(monkeypatch):
+    monkeypatch.setattr(elimination, "_LEAST_SPARED_LABELS", 0)
+    cell, sides = cell_of(two_way_city(20), range(20)), {LABEL: range(40, 60), GOAL: range(380, 400)}
+    ends = [(0, LABEL), (1, GOAL), (2, LABEL), (2, GOAL)]
+    rows = table_of([bundle(at, role, dict.fromkeys(sides[role], 1.0)) for at, role in ends])
+    traced, plain = (climbed(partial(climb_in_bundles, traced=flag), cell, rows) for flag in (True, False))
+
+    def labels(found):
+        names = ["search", "role", "node", "cost"]
+        return unbundled(at_portals(found)).select(names).sort_by([(name, "ascending") for name in names])
+
+    assert labels(plain).equals(labels(traced)) and best_answers(plain) == best_answers(traced) != {}
+    assert len(at_portals(plain)) == 2 and len(at_portals(traced)) > 10
