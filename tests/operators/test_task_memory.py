@@ -4,8 +4,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from wayweave.operators.graph import shortcuts
+from tests.operators.test_sweeps import assert_followed
+from tests.operators.test_waves import cell_of, two_way_city
+from wayweave.operators.graph import elimination, shortcuts
+from wayweave.operators.graph.routes import follow_legs
 
 
 def streets(width, height, portals):
@@ -42,3 +46,21 @@ def test_shortcuts_do_not_depend_on_how_many_arcs_are_compared_at_a_time(monkeyp
     at_once = shortened(edges)
     monkeypatch.setattr(shortcuts, "_BLOCK_ARCS", 7)
     assert shortened(edges).equals(at_once)
+
+
+def test_a_thousand_long_routes_are_spelled_out_in_little_memory():
+    road = cell_of([(at, at, at + 1, 1.0, 1.0, 0) for at in range(4000)], [0])
+    legs = pa.table({"from_node": [0] * 1000, "to_node": range(3000, 4000)})
+
+    def lengths():
+        return [n for found in follow_legs(road, legs, level=0) for n in found["steps"].value_lengths().to_pylist()]
+
+    n_steps, peak_mb = with_peak_mb(lengths)
+    assert n_steps == [*range(3000, 4000)] and peak_mb < 50
+
+
+@pytest.mark.parametrize("least_spared", [0, np.inf], ids=["swept", "searched"])
+def test_routes_longer_than_a_whole_portion_of_steps_lose_none(least_spared, monkeypatch):
+    monkeypatch.setattr("wayweave.operators.graph.walks._WALKED_STEPS", 9)
+    monkeypatch.setattr(elimination, "_LEAST_SPARED_LABELS", least_spared)
+    assert_followed(two_way_city(10), [0], [(start, end) for start in (0, 99) for end in range(1, 99)])
