@@ -1,6 +1,8 @@
 """What a routing task holds beside its cell stays small, however large the region or long the routes."""
 
+import mmap
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from tests.operators.test_sweeps import assert_followed
 from tests.operators.test_waves import cell_of, two_way_city
 from wayweave.operators.graph import elimination, shortcuts
 from wayweave.operators.graph.routes import follow_legs
+from wayweave.operators.graph.tasks import per_group, widened
 
 
 def streets(width, height, portals):
@@ -64,3 +67,16 @@ def test_routes_longer_than_a_whole_portion_of_steps_lose_none(least_spared, mon
     monkeypatch.setattr("wayweave.operators.graph.walks._WALKED_STEPS", 9)
     monkeypatch.setattr(elimination, "_LEAST_SPARED_LABELS", least_spared)
     assert_followed(two_way_city(10), [0], [(start, end) for start in (0, 99) for end in range(1, 99)])
+
+
+def test_a_worker_does_not_keep_the_memory_of_a_finished_group(spark):
+    groups, survivors = spark.range(2).coalesce(1), []
+
+    def kernel(rows):
+        n_pages = int(Path("/proc/self/statm").read_text().split()[1])
+        # A few arrays that stay keep the heap from shrinking by itself.
+        survivors.extend([np.ones(10_000) for _ in range(2500)][99::100])
+        yield {"id": rows["id"], "mb_at_start": [n_pages * mmap.PAGESIZE / 1e6]}
+
+    mb_at_start = dict(per_group(groups, ["id"], kernel, widened(groups, "mb_at_start double")).collect())
+    assert mb_at_start[1] - mb_at_start[0] < 50
