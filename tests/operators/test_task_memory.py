@@ -10,7 +10,7 @@ import pytest
 
 from tests.operators.test_sweeps import assert_followed
 from tests.operators.test_waves import cell_of, two_way_city
-from wayweave.operators.graph import elimination, shortcuts
+from wayweave.operators.graph import elimination, lanes, shortcuts
 from wayweave.operators.graph.routes import follow_legs
 from wayweave.operators.graph.tasks import per_group, widened
 
@@ -80,3 +80,12 @@ def test_a_worker_does_not_keep_the_memory_of_a_finished_group(spark):
 
     mb_at_start = dict(per_group(groups, ["id"], kernel, widened(groups, "mb_at_start double")).collect())
     assert mb_at_start[1] - mb_at_start[0] < 50
+
+
+def test_a_cell_is_packed_with_few_copies_of_it():
+    edges = streets(300, 300, portals=[])
+    rows = pa.concat_tables([pa.table({"portal": [7], "neighbour": [1]}), edges], promote_options="default")
+    packed, peak_mb = with_peak_mb(lambda: pa.table(next(lanes._pack(rows.append_column("n_lanes", rows["cell"])))))
+    cell = lanes._unpack(packed["arrays"][0])
+    assert len(cell.tail) == 2 * len(edges) and cell.ids[cell.portal].tolist() == [7]
+    assert peak_mb < 2.7 * packed.nbytes / 1e6
