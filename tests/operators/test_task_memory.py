@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 
 from tests.operators.test_sweeps import assert_followed
-from tests.operators.test_waves import cell_of, two_way_city
+from tests.operators.test_waves import cell_of, rows_and_peak_mb, starts, two_way_city
 from wayweave.operators.graph import elimination, lanes, shortcuts
-from wayweave.operators.graph.routes import follow_legs
+from wayweave.operators.graph.routes import climb_out, follow_legs
 from wayweave.operators.graph.tasks import per_group, widened
+from wayweave.operators.graph.trails import GOAL
 
 
 def streets(width, height, portals):
@@ -89,3 +90,10 @@ def test_a_cell_is_packed_with_few_copies_of_it():
     cell = lanes._unpack(packed["arrays"][0])
     assert len(cell.tail) == 2 * len(edges) and cell.ids[cell.portal].tolist() == [7]
     assert peak_mb < 2.7 * packed.nbytes / 1e6
+
+
+def test_routes_leave_a_region_of_four_times_the_size_in_hardly_more_memory():
+    trail = [{"level": 0, "cell": 0, "from_node": 0, "to_node": 0}]
+    ends = starts(range(1, 49), role=GOAL, n_labels=0, trail=trail)
+    small, large = (rows_and_peak_mb(climb_out(cell_of(two_way_city(side), [0]), ends, 0)) for side in (140, 280))
+    assert small[0] == large[0] == 48 and large[1] < 2 * small[1]
